@@ -1,0 +1,13 @@
+"""Combine DataFrames."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from functools import reduce
+
+from pyspark.sql import DataFrame
+
+
+def stack(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all frames, matched by column name; a column that a frame lacks is null."""
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)

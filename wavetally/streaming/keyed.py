@@ -1,0 +1,86 @@
+"""A stored table with one row per key, into which batches are upserted.
+
+Rewriting the table for every batch would cost as much as the table is large. Instead a batch
+appends only what it changes: each new row with ``sign`` 1, and the row that it replaces with
+``sign`` -1. Readers leave withdrawn rows out, and aggregates are kept current by adding up the
+signs. Now and then the table is rewritten without its history.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from wavetally.functions.sql import derive, named
+from wavetally.operators.frames import stack
+from wavetally.sources.releases import Draft, Release
+
+BATCHES_PER_REWRITE = 64
+
+
+@dataclass(frozen=True)
+class Merge:
+    """How rows of one key become one, which is a struct of ``columns``.
+
+    ``within_batch`` is an aggregate over a batch's rows. ``across_batches`` combines its result,
+    ``arrived``, with the ``stored`` row.
+    """
+
+    columns: Sequence[str]
+    within_batch: str
+    across_batches: str
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """The table ``name`` of a stream's releases. Its ``keys`` are never null."""
+
+    name: str
+    keys: Sequence[str]
+    batches_per_rewrite: int = BATCHES_PER_REWRITE
+
+    def read(self, release: Release) -> DataFrame:
+        """The current row of every key."""
+        return self._standing(release).drop("revision", "sign")
+
+    def upsert(
+        self, rows: DataFrame, merge: Merge, earlier: Release | None, draft: Draft
+    ) -> DataFrame:
+        """Merge a batch into the table, and return the rows added and withdrawn with their ``sign``."""
+        row = f"struct({', '.join(merge.columns)})"
+        if earlier is None:
+            known = derive(rows.limit(0), revision="0L")
+        else:
+            added = earlier.read(self.name).where("sign > 0")
+            known = added.join(rows.select(*self.keys).distinct(), list(self.keys), "left_semi")
+        by_key = (
+            stack([rows, known.selectExpr(*self.keys, "revision", f"{row} AS stored")])
+            .groupBy(*self.keys)
+            .agg(
+                *named(
+                    stored="max_by(stored, revision)",
+                    revision="coalesce(max(revision), 0)",
+                    arrived=merge.within_batch,
+                )
+            )
+        )
+        merged = derive(by_key, merged=f"if(stored IS NULL, arrived, {merge.across_batches})")
+        changes = merged.where("NOT merged <=> stored").selectExpr(
+            *self.keys,
+            """inline(array(
+                struct(merged AS row, revision + 1 AS revision, 1 AS sign),
+                struct(stored AS row, revision, -1 AS sign)))""",
+        )
+        flat = changes.where("row IS NOT NULL").select(*self.keys, "row.*", "revision", "sign")
+        written = draft.append(self.name, flat, earlier)
+        if len(draft.folders(self.name)) > self.batches_per_rewrite:
+            draft.write(self.name, self._standing(draft).select(*flat.columns))
+        return written
+
+    def _standing(self, release: Release) -> DataFrame:
+        history = release.read(self.name)
+        identity = [*self.keys, "revision"]
+        withdrawn = history.where("sign < 0").select(*identity)
+        return history.where("sign > 0").join(withdrawn, identity, "left_anti")
