@@ -2,21 +2,43 @@
 
 from __future__ import annotations
 
+import codecs
+import csv
+import io
 import os
+import shutil
 from collections.abc import Mapping
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
+from wavetally import session_builder
 from wavetally.queries import statements
 
 STATEMENTS = statements.load(statements.FOLDER)
 
 
+def local_session() -> SparkSession:
+    """The session that tests share. Its time zone is far from UTC, which must not matter."""
+    spark = (
+        session_builder("wavetally-tests")
+        .master("local[*]")
+        .config("spark.driver.memory", "4g")
+        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.session.timeZone", "Asia/Seoul")
+        .config("spark.ui.showConsoleProgress", "false")
+        .getOrCreate()
+    )
+    spark.sparkContext.setLogLevel("ERROR")
+    return spark
+
+
 def sample_folder(name: str = "sf0.001") -> str:
     """One of the sample studies in ``TEST_DATA_DIR``."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
@@ -71,3 +93,34 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """Some columns of a small frame as sorted tuples, nulls first."""
     rows = [tuple(row) for row in frame.select(*(columns or frame.columns)).collect()]
     return sorted(rows, key=lambda row: [(cell is not None, cell) for cell in row])
+
+
+def read_csv_files(folder: str) -> tuple[list[str], list[list[str]]]:
+    """The header and rows of a CSV table, read without Spark. Each file must have the same start."""
+    headers, rows = set(), []
+    for path in sorted(Path(folder).glob("part-*")):
+        assert path.read_bytes().startswith(codecs.BOM_UTF8)
+        with path.open(encoding="utf-8-sig", newline="") as file:
+            header, *body = csv.reader(file)
+        headers.add(tuple(header))
+        rows += body
+    (header,) = headers
+    return list(header), rows
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
+def copy_study(source: str, target: Path, **replacements: str) -> str:
+    """Copy a study's folder, with some tables replaced by the result of SQL over the originals."""
+    target.mkdir(parents=True)
+    for path in Path(source).glob("*.parquet"):
+        if path.stem in replacements:
+            pq.write_table(expected_rows(replacements[path.stem], source), target / path.name)
+        else:
+            shutil.copyfile(path, target / path.name)
+    return str(target)

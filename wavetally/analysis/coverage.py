@@ -10,6 +10,7 @@ from wavetally.functions.sql import derive, is_in, named
 from wavetally.operators.catalog import classify_links
 from wavetally.operators.checks import repeated_keys
 from wavetally.operators.frames import stack
+from wavetally.operators.items import Item, attach_items
 from wavetally.operators.joins import Lookup
 from wavetally.operators.micro import microdata
 from wavetally.schemas import ANSWER_KEY, SCHOOL_KEY
@@ -45,6 +46,19 @@ def respondent_counts(study: Study) -> DataFrame:
     return counts.selectExpr(*_FILE_KEY, "n_respondents", "n_schools", f"{n_rows} AS n_rows")
 
 
+def microdata_key_counts(study: Study) -> DataFrame:
+    """How many microdata rows ``n`` have each indicator, wave and school, without making them."""
+    items = study.items()
+    forms = study.select_forms(items, lambda asked: [f"{len(asked.items)} AS n_items"])
+    by_school = forms.groupBy("respondent", "first_slot", "n_items", "school_id").count()
+    by_item = by_school.selectExpr(
+        "explode(sequence(first_slot, first_slot + n_items - 1)) AS slot",
+        "school_id",
+        f"if(respondent = '{SCHOOL}', 1, count) AS n",
+    )
+    return attach_items(by_item, items, "indicator_id", "survey_year").drop("slot")
+
+
 def school_response_rates(study: Study) -> DataFrame:
     """For each registered school and wave, how many people answered, against its enrollment."""
     people = stack(_ids(study, respondent) for respondent in PEOPLE).dropna().distinct()
@@ -62,7 +76,7 @@ def school_response_rates(study: Study) -> DataFrame:
 
 
 def _mapped_variables(study: Study) -> DataFrame:
-    def variables(items: list, respondent: str, year: int) -> int:
+    def variables(items: list[Item], respondent: str, year: int) -> int:
         of_file = (it for it in items if (it.respondent, it.survey_year) == (respondent, year))
         return len({item.source_var for item in of_file})
 

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from wavetally.analysis.batteries import MIN_ITEMS, Battery, batteries_of, item_key, rating_items
 from wavetally.analysis.moments import Rows, analyse_blocks
 from wavetally.functions.sql import derive
+from wavetally.operators.items import Item
 from wavetally.study import Study
 
 # An item with a weaker loading says too little about the trait to serve as an anchor.
@@ -83,7 +84,7 @@ def _cross_tables(battery: Battery, answers: np.ndarray) -> tuple[str, np.ndarra
     return "options", indicators.T @ indicators
 
 
-def _calibrate(battery: Battery, matrices: Mapping[str, np.ndarray]) -> Rows:
+def _fit_battery(battery: Battery, matrices: Mapping[str, np.ndarray]) -> Rows:
     tables = matrices["options"]
     counts = tables.diagonal()
     ends = np.cumsum([len(item.codes) for item in battery.items])
@@ -109,11 +110,9 @@ def _calibrate(battery: Battery, matrices: Mapping[str, np.ndarray]) -> Rows:
     ]
 
 
-def calibrate_waves(study: Study, years: Sequence[int]) -> DataFrame:
-    """Each labelled rating item's ``loading`` and ``cuts`` on its own wave's standard scale."""
-    items = [item for item in rating_items(study) if item.codes and item.survey_year in years]
-    forms = study.cleaned_forms(items)
-    return analyse_blocks(forms, batteries_of(items), _cross_tables, _calibrate, _CALIBRATION)
+def calibrate(forms: DataFrame, items: Sequence[Item]) -> DataFrame:
+    """From cleaned forms, each item's ``loading`` and ``cuts`` on its own wave's standard scale."""
+    return analyse_blocks(forms, batteries_of(items), _cross_tables, _fit_battery, _CALIBRATION)
 
 
 def _mean_of(numbers: str) -> str:
@@ -204,4 +203,5 @@ def item_response_linking(study: Study) -> DataFrame:
     wave of a topic without anchors, and so are its item parameters.
     """
     years = study.years[-2:]
-    return link_waves(calibrate_waves(study, years), years)
+    items = [item for item in rating_items(study) if item.codes and item.survey_year in years]
+    return link_waves(calibrate(study.cleaned_forms(items), items), years)

@@ -48,18 +48,23 @@ def topic_score(items: Sequence[Item]) -> str:
     return f"try_divide({total}, {answered_count(items)})"
 
 
-def respondent_topic_scores(study: Study) -> DataFrame:
-    """One row per form and topic with at least one answer, computed in place without a shuffle."""
+def topics_by_form(study: Study, items: Sequence[Item], scored: bool = False) -> DataFrame:
+    """People's forms with an array of ``topics``: how many items each answers, and its score."""
 
     def topics(asked: Questionnaire) -> list[str]:
-        scores = array_of(
-            f"struct({literal(code)}, {answered_count(items)}, {topic_score(items)})"
-            for code, items in asked.topics().items()
+        entries = array_of(
+            f"struct({literal(code)}, {answered_count(own)}, {topic_score(own if scored else ())})"
+            for code, own in asked.topics().items()
         )
         layout = "ARRAY<STRUCT<topic_code: STRING, n_items: INT, score: DOUBLE>>"
-        return [f"CAST({scores} AS {layout}) AS topics"]
+        return [f"CAST({entries} AS {layout}) AS topics"]
+
+    return study.select_forms(items, topics)
 
-    forms = study.select_forms(scored_items(study), topics)
+
+def respondent_topic_scores(study: Study) -> DataFrame:
+    """One row per form and topic with at least one answer, computed in place without a shuffle."""
+    forms = topics_by_form(study, scored_items(study), scored=True)
     return forms.selectExpr(*FORM_COLUMNS, "inline_outer(topics)").where("n_items > 0")
 
 

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from wavetally.functions.sql import array_of, named
-from wavetally.operators.cleaning import clean_cells
+from wavetally.analysis.scores import topics_by_form
+from wavetally.config import PEOPLE, SCHOOL
+from wavetally.functions.sql import array_of, derive, named
 from wavetally.operators.forms import unpivot
+from wavetally.operators.frames import stack
+from wavetally.operators.items import attach_items
 from wavetally.operators.statistics import also_overall
 from wavetally.schemas import INDICATOR_KEY
 from wavetally.study import Study
@@ -44,18 +47,19 @@ def approximate_respondent_counts(study: Study) -> DataFrame:
     Theta sketches keep the smallest hashes, so neither order nor repetition changes an estimate.
     The regions' sketches are merged into the overall one.
     """
-    items = study.items(where=lambda item: not item.is_hidden)
-    cells = clean_cells(unpivot(study.attach_schools(study.forms(items))), items, "topic_code")
+    own = study.items([SCHOOL], lambda item: not item.is_hidden)
+    school_cells = attach_items(unpivot(study.forms(own)), own, "topic_code")
+    of_schools = derive(school_cells.where("raw_value IS NOT NULL"), n_items="1")
+    forms = topics_by_form(study, study.items(PEOPLE, lambda item: not item.is_hidden))
+    of_people = study.attach_schools(forms).selectExpr("*", "inline_outer(topics)")
+
     key = ("topic_code", "respondent", "survey_year", "region_code")
-    regional = (
-        cells.where("value IS NOT NULL")
-        .groupBy(*key)
-        .agg(
-            *named(
-                n_answers="count(*)",
-                respondents=f"theta_sketch_agg(id_no, {SKETCH_BITS})",
-                schools=f"theta_sketch_agg(school_id, {SKETCH_BITS})",
-            )
+    answered = stack([of_people.where("n_items > 0"), study.attach_schools(of_schools)])
+    regional = answered.groupBy(*key).agg(
+        *named(
+            n_answers="sum(n_items)",
+            respondents=f"theta_sketch_agg(id_no, {SKETCH_BITS})",
+            schools=f"theta_sketch_agg(school_id, {SKETCH_BITS})",
         )
     )
     estimates = {

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
-from dataclasses import dataclass
+from collections.abc import Collection, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 from wavetally import schemas
+from wavetally.config import Wave
 from wavetally.functions.sql import is_in
 from wavetally.operators import catalog, dimensions
 from wavetally.operators.items import Item, derive_items
@@ -22,14 +23,43 @@ from wavetally.sources.small import fetch_table
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
 class Catalog:
-    """The finished catalog. Its size has been checked, so its tables may be broadcast."""
+    """The finished catalog, held in memory. Its size has been checked, so it may be broadcast."""
 
-    indicators: DataFrame
-    value_labels: DataFrame
-    items: list[Item]
-    repeated_ids: list[str]
+    def __init__(self, spark: SparkSession, table: pa.Table, waves: Sequence[Wave]) -> None:
+        self._spark = spark
+        self._table = table
+        self._waves = waves
+
+    @cached_property
+    def small(self) -> Catalog:
+        """The same catalog in the session for small tables."""
+        return Catalog(small_table_session(self._spark), self._table, self._waves)
+
+    @cached_property
+    def indicators(self) -> DataFrame:
+        """The published columns, one row per indicator."""
+        return self._frame(schemas.indicator_columns(self._waves))
+
+    @cached_property
+    def value_labels(self) -> DataFrame:
+        """The answer options of each indicator and wave."""
+        options = self._frame(["indicator_id", "origin", *map(catalog.options_column, self._waves)])
+        return dimensions.value_label_dimension(options, self._waves)
+
+    @cached_property
+    def items(self) -> list[Item]:
+        """Every indicator in every wave that asked it."""
+        return [Item(**item) for items in self._table["items"].to_pylist() for item in items]
+
+    @cached_property
+    def repeated_ids(self) -> list[str]:
+        """The ids that are defined more than once."""
+        rows = self._table.select(["indicator_id", "n_definitions"]).to_pylist()
+        return sorted(row["indicator_id"] for row in rows if row["n_definitions"] > 1)
+
+    def _frame(self, columns: Sequence[str]) -> DataFrame:
+        return self._spark.createDataFrame(self._table.select(columns))
 
 
 class Definitions:
@@ -82,7 +112,8 @@ class Definitions:
     @property
     def linked(self) -> DataFrame:
         """The classified indicators of the link sheet."""
-        return catalog.linked_indicators(self.links, self.taxonomy, self.rules, self.waves)
+        classified = catalog.classify_links(self.links, self.taxonomy, self.waves)
+        return catalog.settle_definitions(classified, self.rules)
 
     @cached_property
     def indicators(self) -> DataFrame:
@@ -98,23 +129,13 @@ class Definitions:
 
     def fetch_catalog(self) -> Catalog:
         """Compute the catalog in one small job, and report ids that are defined more than once."""
-        published = schemas.indicator_columns(self.waves)
-        options = ["origin", *map(catalog.options_column, self.waves)]
-        complete = derive_items(self.small.indicators, self.small.rules, self.waves)
-        table = fetch_table(
-            catalog.publish_columns(complete, [*published, *options, "n_definitions", "items"]),
-            "indicators",
-        )
-        rows = table.select(["indicator_id", "n_definitions", "items"]).to_pylist()
-        repeated = sorted(row["indicator_id"] for row in rows if row["n_definitions"] > 1)
-        if repeated:
-            log.warning("Defined more than once; the first counts: %s", ", ".join(repeated))
-        spark = self.sources.spark
-        return Catalog(
-            indicators=spark.createDataFrame(table.select(published)),
-            value_labels=dimensions.value_label_dimension(
-                spark.createDataFrame(table.select(["indicator_id", *options])), self.waves
-            ),
-            items=[Item(**item) for row in rows for item in row["items"]],
-            repeated_ids=repeated,
-        )
+        columns = [
+            *schemas.indicator_columns(self.waves),
+            *map(catalog.options_column, self.waves),
+            *("origin", "n_definitions", "items"),
+        ]
+        complete = catalog.publish_columns(derive_items(self.small.indicators, self.waves), columns)
+        fetched = Catalog(self.sources.spark, fetch_table(complete, "indicators"), self.waves)
+        for indicator_id in fetched.repeated_ids:
+            log.warning("%s is defined more than once; its first definition counts", indicator_id)
+        return fetched

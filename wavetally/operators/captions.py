@@ -26,9 +26,9 @@ class Captions:
             lists.setdefault(entry["list_name"], {})[entry["code"]] = entry["label"]
         return cls(lists)
 
-    def with_defaults(self, list_name: str, labels: Mapping[str, str]) -> Captions:
-        """The same captions, plus ``labels`` for the codes of one list that have none yet."""
-        return Captions({**self.lists, list_name: {**labels, **self.lists.get(list_name, {})}})
+    def extended(self, list_name: str, labels: Mapping[str, str]) -> Captions:
+        """The same captions, with further labels in one list."""
+        return Captions({**self.lists, list_name: {**self.lists.get(list_name, {}), **labels}})
 
     def label(self, list_name: str, code: str) -> str:
         """An expression for the label of the expression ``code``; null if it has none."""

@@ -10,13 +10,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wavetally import schemas
 from wavetally.config import FORM_WAVES, Wave
 from wavetally.functions.sql import derive, is_in, literal, named, yes_no
 from wavetally.functions.text import blank_to_null, scrub_note
-from wavetally.operators.rules import attach_indicator_rules, rule_list, rules_of_kind
+from wavetally.operators.rules import attach_rules
 
 QUESTION_KEY = ["respondent", "area", "question_name"]
 
@@ -124,26 +123,18 @@ def first_definitions(definitions: DataFrame) -> DataFrame:
     return ranked.where("place = 1").drop("place")
 
 
-def split_subscales(indicators: DataFrame, rules: DataFrame) -> DataFrame:
+def split_subscales(indicators: DataFrame) -> DataFrame:
     """Move the linked items ``PREFIX_NN`` that a subscale rule covers into that rule's topic."""
-    subscales = rule_list(
-        rules.where("topic_code IS NOT NULL"),
-        "subscale",
-        "struct(rule_no, target, first_no, last_no, topic_code, topic_name)",
-    )
     item_no = "try_cast(substring_index(indicator_id, '_', -1) AS INT)"
-    covering = f"""filter(subscales, rule ->
-        origin = 'linked'
+    subscale = f"""array_max(filter(rules.subscale, rule ->
+        origin = 'linked' AND rule.topic_code IS NOT NULL
         AND {item_no} >= rule.first_no AND {item_no} <= rule.last_no
-        AND indicator_id = format_string('%s_%02d', rule.target, {item_no}))"""
-    matched = derive(
-        indicators.withColumn("subscales", subscales), subscale=f"array_max({covering})"
-    )
+        AND indicator_id = format_string('%s_%02d', rule.target, {item_no})))"""
     return derive(
-        matched,
-        topic_code="coalesce(subscale.topic_code, topic_code)",
-        topic_name="if(subscale IS NULL, topic_name, subscale.topic_name)",
-    ).drop("subscales", "subscale")
+        indicators,
+        topic_code=f"coalesce({subscale}.topic_code, topic_code)",
+        topic_name=f"if({subscale} IS NULL, topic_name, {subscale}.topic_name)",
+    )
 
 
 def attach_options(
@@ -208,18 +199,16 @@ def scale_bounds(indicators: DataFrame, waves: Sequence[Wave] = FORM_WAVES) -> D
     )
 
 
-def positive_code(indicators: DataFrame, rules: DataFrame) -> DataFrame:
+def positive_code(indicators: DataFrame) -> DataFrame:
     """Add the answer that a binary item counts: the largest code worded with a positive word.
 
     Words match as substrings, so a negated label such as "does not participate" matches too.
     """
-    positive = "filter(scale, option -> exists(words, word -> contains(option.label, word)))"
+    is_positive = "exists(rules.positive_word, word -> contains(option.label, word))"
+    largest = f"array_max(filter(scale, option -> {is_positive}).code)"
     return derive(
-        indicators.withColumn("words", rule_list(rules, "positive_word")),
-        positive_code=(
-            f"if(origin = 'linked' AND stat_type = 'binary', array_max({positive}.code), NULL)"
-        ),
-    ).drop("words")
+        indicators, positive_code=f"if(origin = 'linked' AND stat_type = 'binary', {largest}, NULL)"
+    )
 
 
 def grade_comparability(indicators: DataFrame) -> DataFrame:
@@ -250,16 +239,17 @@ def grade_comparability(indicators: DataFrame) -> DataFrame:
     )
 
 
-def display_scope(indicators: DataFrame, rules: DataFrame) -> DataFrame:
+def display_scope(indicators: DataFrame) -> DataFrame:
     """Add how the dashboard shows an indicator: ``series``, ``single_year`` or ``hidden``."""
     return derive(
-        indicators.withColumn("prefixes", rule_list(rules, "single_year")),
+        indicators,
         display_scope="""CASE
-            WHEN exists(prefixes, prefix -> startswith(indicator_id, prefix)) THEN 'single_year'
+            WHEN exists(rules.single_year, prefix -> startswith(indicator_id, prefix))
+                THEN 'single_year'
             WHEN comparable = 'N' THEN 'hidden'
             ELSE 'series'
         END""",
-    ).drop("prefixes")
+    )
 
 
 def topic_eligibility(indicators: DataFrame) -> DataFrame:
@@ -293,34 +283,28 @@ def annotate_indicators(indicators: DataFrame) -> DataFrame:
     )
 
 
-def linked_indicators(
-    links: DataFrame, taxonomy: DataFrame, rules: DataFrame, waves: Sequence[Wave] = FORM_WAVES
-) -> DataFrame:
-    """One classified row per indicator of the link sheet."""
-    return split_subscales(first_definitions(classify_links(links, taxonomy, waves)), rules)
+def settle_definitions(definitions: DataFrame, rules: DataFrame) -> DataFrame:
+    """One row per indicator in its final topic, with the rules that the later steps need."""
+    return split_subscales(attach_rules(first_definitions(definitions), rules))
 
 
 def describe_scales(
-    indicators: DataFrame,
-    variables: DataFrame,
-    rules: DataFrame,
-    waves: Sequence[Wave] = FORM_WAVES,
+    indicators: DataFrame, variables: DataFrame, waves: Sequence[Wave] = FORM_WAVES
 ) -> DataFrame:
     """Add everything that follows from the codebook."""
     return (
         attach_options(indicators, variables, waves)
         .transform(complete_declared, waves)
         .transform(scale_bounds, waves)
-        .transform(positive_code, rules)
+        .transform(positive_code)
     )
 
 
-def apply_decisions(indicators: DataFrame, rules: DataFrame) -> DataFrame:
+def apply_decisions(indicators: DataFrame) -> DataFrame:
     """Add everything that follows from the decisions on single indicators."""
     return (
-        attach_indicator_rules(indicators, rules)
-        .transform(grade_comparability)
-        .transform(display_scope, rules)
+        grade_comparability(indicators)
+        .transform(display_scope)
         .transform(topic_eligibility)
         .transform(annotate_indicators)
     )
@@ -338,10 +322,9 @@ def build_catalog(
     return (
         classify_links(links, taxonomy, waves)
         .transform(append_declared, declared, waves)
-        .transform(first_definitions)
-        .transform(split_subscales, rules)
-        .transform(describe_scales, variables, rules, waves)
-        .transform(apply_decisions, rules)
+        .transform(settle_definitions, rules)
+        .transform(describe_scales, variables, waves)
+        .transform(apply_decisions)
     )
 
 

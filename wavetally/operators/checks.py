@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wavetally.config import OVERALL
 from wavetally.errors import ValidationError
@@ -55,12 +55,15 @@ def repeated_keys(table: DataFrame, keys: Sequence[str], **aggregates: str) -> D
 
 
 def check_relationships(
-    tables: Mapping[str, DataFrame], relationships: Sequence[Relationship] = RELATIONSHIPS
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    relationships: Sequence[Relationship] = RELATIONSHIPS,
 ) -> DataFrame:
     """For each relationship, its child rows, orphans, orphaned keys and repeated parent keys.
 
     Children and parents are counted by key in one aggregation instead of being joined, so neither
     a hot key nor a repeated parent multiplies rows. A null in a child's key makes it an orphan.
+    A child table may come already counted, with a column ``n``.
     """
 
     def side(link: Relationship, table: str, *flags: str) -> DataFrame:
@@ -70,10 +73,11 @@ def check_relationships(
     sides = []
     for link in relationships:
         whole_key = " AND ".join(f"{key} IS NOT NULL" for key in link.keys)
-        sides.append(side(link, link.child, "true AS is_child", f"{link.exempt} AS is_covered"))
-        sides.append(side(link, link.parent, "false AS is_child", f"{whole_key} AS is_covered"))
+        weight = "n" if "n" in tables[link.child].columns else "1L"
+        sides.append(side(link, link.child, f"{weight} AS n", f"{link.exempt} AS is_covered"))
+        sides.append(side(link, link.parent, "true AS is_parent", f"{whole_key} AS is_covered"))
     listed = small_frame(
-        sides[0].sparkSession,
+        spark,
         [{"child_table": link.child, "parent_table": link.parent} for link in relationships],
         "child_table string, parent_table string",
     )
@@ -83,9 +87,9 @@ def check_relationships(
         .groupBy("child_table", "parent_table", *keys)
         .agg(
             *named(
-                n_children="count_if(is_child)",
-                n_parents="count_if(NOT is_child)",
-                is_orphan="count_if(is_child) > 0 AND count_if(is_covered) = 0",
+                n_children="coalesce(sum(n), 0)",
+                n_parents="count(is_parent)",
+                is_orphan="count(n) > 0 AND count_if(is_covered) = 0",
             )
         )
     )

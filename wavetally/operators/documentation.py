@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from wavetally import schemas
 from wavetally.functions.numeric import is_whole
-from wavetally.functions.sql import array_of, literal, named, quoted, yes_no
-from wavetally.functions.text import DECIMAL_NUMBER, WHOLE_NUMBER, matches, number_text
+from wavetally.functions.sql import array_of, derive, literal, named, quoted, yes_no
+from wavetally.functions.text import DECIMAL_NUMBER, WHOLE_NUMBER, matches
 from wavetally.operators.frames import stack
 
 EXAMPLE_LENGTH = 38
-
-COLUMN_PROFILE = (
-    "table_name string, column_name string, col_no int, data_type string, nullable string, "
-    "example string, n_rows bigint"
-)
+_ROWS_PER_SEARCH = 1_000
 
 # Kinds of cell, from the narrowest. A column has the type of its widest cell.
 _INTEGER, _REAL, _TEXT = 1, 2, 3
@@ -43,39 +39,38 @@ def _cell_kind(column: str, data_type: str) -> str:
     return f"CASE WHEN {column} IS NULL THEN NULL WHEN {whole} THEN {_INTEGER} ELSE {_REAL} END"
 
 
-def profile_columns(table: DataFrame, name: str) -> DataFrame:
-    """One ``COLUMN_PROFILE`` row per column, judged by all its cells in one pass.
+def profile_columns(table: DataFrame) -> DataFrame:
+    """Each column's ``data_type`` and ``nullable``, judged by all its cells in one pass.
 
     The type goes by content, so whole doubles and strings of digits are ``integer``.
     """
-
-    def profile(col_no: int, column: str, data_type: str) -> str:
-        cell = quoted(column)
-        example = number_text(f"min({cell})") if data_type == "double" else f"string(min({cell}))"
-        return f"""struct(
-            {literal(column)} AS column_name,
-            {col_no} AS col_no,
-            max({_cell_kind(cell, data_type)}) AS widest,
-            count({cell}) AS n_filled,
-            {example} AS example)"""
-
-    columns = array_of(profile(col_no, *column) for col_no, column in enumerate(table.dtypes, 1))
-    return (
-        table.selectExpr("count(*) AS n_rows", f"{columns} AS columns")
-        .selectExpr("n_rows", "inline(columns)")
-        .selectExpr(
-            f"{literal(name)} AS table_name",
-            "column_name",
-            "col_no",
-            f"""CASE widest WHEN {_INTEGER} THEN 'integer' WHEN {_TEXT} THEN 'text' ELSE 'real' END
-                AS data_type""",
-            f"{yes_no('n_filled < n_rows')} AS nullable",
-            f"left(example, {EXAMPLE_LENGTH}) AS example",
-            "n_rows",
-        )
+    columns = array_of(
+        f"""struct({literal(column)} AS column_name, {col_no} AS col_no,
+            max({_cell_kind(quoted(column), data_type)}) AS widest,
+            count({quoted(column)}) AS n_filled)"""
+        for col_no, (column, data_type) in enumerate(table.dtypes, 1)
+    )
+    counted = table.selectExpr("count(*) AS n_rows", f"{columns} AS columns")
+    return derive(
+        counted.selectExpr("n_rows", "inline(columns)"),
+        data_type=f"CASE widest WHEN {_INTEGER} THEN 'integer' WHEN {_TEXT} THEN 'text' ELSE 'real' END",
+        nullable=yes_no("n_filled < n_rows"),
     )
 
 
+def find_examples(texts: DataFrame, filled: Sequence[str]) -> dict[str, str]:
+    """The start of one non-blank cell for each of the ``filled`` columns of a table of text.
+
+    Each search ends with the first few rows that have one, so hardly anything is read.
+    """
+    examples: dict[str, str] = {}
+    while wanted := [column for column in filled if column not in examples]:
+        candidates = texts.select(*map(quoted, wanted)).dropna("all")
+        for row in reversed(candidates.take(_ROWS_PER_SEARCH)):
+            examples |= {column: cell[:EXAMPLE_LENGTH] for column, cell in row.asDict().items() if cell}
+    return examples
+
+
 def column_dictionary(profiles: DataFrame, headers: DataFrame) -> DataFrame:
     """Column profiles with each column's local header and description."""
     return profiles.join(headers, "column_name", "left").selectExpr(

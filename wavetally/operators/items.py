@@ -21,7 +21,6 @@ from wavetally.functions.numeric import nan_to_null
 from wavetally.functions.sql import array_of, derive
 from wavetally.functions.text import blank_to_null, number_text
 from wavetally.operators.catalog import options_column
-from wavetally.operators.rules import rule_list
 from wavetally.sources.small import small_frame
 
 CODED_TYPES = ("likert", "binary")
@@ -166,7 +165,7 @@ def attach_items(rows: DataFrame, items: Sequence[Item], *attributes: str) -> Da
     return rows.join(F.broadcast(table), "slot")
 
 
-def derive_items(catalog: DataFrame, rules: DataFrame, waves: Sequence[Wave]) -> DataFrame:
+def derive_items(catalog: DataFrame, waves: Sequence[Wave]) -> DataFrame:
     """Add to the catalog ``items``: the fields of ``Item`` for each wave that asked the indicator."""
     gate_value = nan_to_null("base_align_rule.gate_value")
 
@@ -193,14 +192,11 @@ def derive_items(catalog: DataFrame, rules: DataFrame, waves: Sequence[Wave]) ->
             coalesce(cost_rule, data_issue_rule, base_align_rule, conditional_base_rule)
                 IS NOT NULL AS has_base_rule,
             {options_column(wave)}.code AS codes,
-            stat_type = 'binary' AND respondent != '{SCHOOL}' AND exists(zero_rules, rule ->
+            stat_type = 'binary' AND respondent != '{SCHOOL}' AND exists(rules.fill_zero, rule ->
                 rule.target <=> {variable} AND rule.survey_year <=> {wave.year}) AS fill_zero,
             if({gated}, base_align_rule.gate_var, NULL) AS gate_var,
             {gate_value} AS gate_value,
             {number_text(gate_value)} AS gate_text)"""
 
-    zero_rules = rule_list(rules, "fill_zero", "struct(target, survey_year)")
-    return derive(
-        catalog.withColumn("zero_rules", zero_rules),
-        items=f"filter({array_of(map(item, waves))}, item -> item.source_var IS NOT NULL)",
-    ).drop("zero_rules")
+    asked = f"filter({array_of(map(item, waves))}, item -> item.source_var IS NOT NULL)"
+    return derive(catalog, items=asked)

@@ -8,62 +8,86 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wavetally.functions.sql import derive
+from wavetally.operators.frames import stack
 from wavetally.sources.scratch import pin
-from wavetally.sources.small import has_at_most
+from wavetally.sources.small import fetch_rows, has_at_most, small_frame
 
-# Lookup rows are a few short keys and numbers, so this many hash into well under 200 MB.
-MAX_BROADCAST_ROWS = 1_000_000
+# Lookup rows are a few short keys and numbers, so this many hash into well under 100 MB.
+MAX_BROADCAST_ROWS = 500_000
 
 # Any key outside the heaviest thousand holds less than a thousandth of the rows.
 HEAVY_KEYS = 1_000
 
+# Salts are hashed to partitions, so it takes many per partition to fill those evenly.
+SALTS_PER_PARTITION = 32
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    allowed = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
+    return allowed and has_at_most(table, MAX_BROADCAST_ROWS)
+
 
 class Lookup:
     """A stored or pinned table with one row per key, to be joined to many rows.
 
-    It is broadcast if it is found small enough and the session allows broadcasts. Otherwise the
-    join is salted, which gives the same rows. ``skewed_by`` names the keys among which to look
-    for heavy values, all of them by default.
+    The table is counted, and then joined in the cheapest way that its size allows. All three give
+    the same rows:
+
+    * A small table is broadcast.
+    * If only its ``leading`` keys are few, such as the respondents behind many answers, those are
+      broadcast. Rows that they rule out skip the shuffle.
+    * Whatever is left goes through a salted shuffle join.
     """
 
     def __init__(
-        self, table: DataFrame, keys: Sequence[str], skewed_by: Sequence[str] | None = None
+        self, table: DataFrame, keys: Sequence[str], leading: Sequence[str] | None = None
     ) -> None:
         self._table = table
         self._keys = list(keys)
-        self._skewed_by = list(skewed_by or keys)
-        allowed = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
-        self.is_broadcast = allowed and has_at_most(table, MAX_BROADCAST_ROWS)
+        self._leading = list(leading or keys)
+        self._is_small = _fits_broadcast(table)
 
     def join(self, rows: DataFrame, how: str) -> DataFrame:
-        """A left, inner, semi or anti join of ``rows`` to the table."""
-        if self.is_broadcast:
+        """A ``left``, ``left_semi`` or ``left_anti`` join of ``rows`` to the table."""
+        if self._is_small:
             return rows.join(F.broadcast(self._table), self._keys, how)
         if rows.isStreaming:
             # A stream cannot be counted ahead. Its batches are bounded, and so is a hot key's share.
             return rows.join(self._table, self._keys, how)
+        if self._leading != self._keys:
+            present = pin(self._table.select(*self._leading).distinct())
+            if _fits_broadcast(present):
+                candidates = rows.join(F.broadcast(present), self._leading, "left_semi")
+                others = rows.join(F.broadcast(present), self._leading, "left_anti")
+                joined = self._salted_join(candidates, how)
+                return joined if how == "left_semi" else stack([joined, others])
         return self._salted_join(rows, how)
 
+    def _heavy_keys(self, rows: DataFrame, salts: int) -> DataFrame:
+        """The heaviest leading keys, with ``salts`` shared out among them by weight as ``n_salts``."""
+        weights = rows.groupBy(*self._leading).count().dropna()
+        heaviest = fetch_rows(weights.orderBy(F.desc("count")).limit(HEAVY_KEYS), "heavy keys")
+        total = max(sum(key["count"] for key in heaviest), 1)
+        heavy = small_frame(rows.sparkSession, heaviest, weights.schema)
+        return heavy.selectExpr(*self._leading, f"ceil(count / {total} * {salts}) AS n_salts")
+
     def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
-        """A shuffle join in which null keys and the heaviest keys use all partitions.
+        """A shuffle join in which null keys and heavy keys are spread over the partitions.
 
-        Only the table rows of heavy keys are repeated, once per partition. The salt is a hash of
-        a form's ``case_no``, or else of the number of the input partition, so a retried task sends
+        Only the table rows of heavy keys are repeated, once per salt. The salt is a hash of a
+        form's ``case_no``, or else of the number of the input partition, so a retried task sends
         each row where the first attempt sent it.
         """
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        weights = rows.groupBy(*self._skewed_by).count().where("count > 1")
-        heaviest = weights.orderBy(F.desc("count")).limit(HEAVY_KEYS)
-        heavy = F.broadcast(pin(heaviest.selectExpr(*self._skewed_by, "true AS is_heavy")))
-
+        salts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        heavy = F.broadcast(self._heavy_keys(rows, salts))
         source = "case_no" if "case_no" in rows.columns else "spark_partition_id()"
-        spread = " OR ".join(["is_heavy", *(f"{key} IS NULL" for key in self._keys)])
+        matches_nothing = " OR ".join(f"{key} IS NULL" for key in self._keys)
         salted_rows = derive(
-            rows.join(heavy, self._skewed_by, "left"),
-            salt=f"if({spread}, pmod(hash({source}), {partitions}), 0)",
-        ).drop("is_heavy")
+            rows.join(heavy, self._leading, "left"),
+            salt=f"pmod(hash({source}), if({matches_nothing}, {salts}, coalesce(n_salts, 1)))",
+        ).drop("n_salts")
         salted_table = derive(
-            self._table.join(heavy, self._skewed_by, "left"),
-            salt=f"explode(sequence(0, if(is_heavy, {partitions - 1}, 0)))",
-        ).drop("is_heavy")
+            self._table.join(heavy, self._leading, "left"),
+            salt="explode(sequence(0, coalesce(n_salts, 1) - 1))",
+        ).drop("n_salts")
         return salted_rows.join(salted_table, [*self._keys, "salt"], how).drop("salt")

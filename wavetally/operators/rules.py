@@ -7,44 +7,52 @@ kind collide, the one with the highest ``rule_no`` holds.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from wavetally.functions.sql import is_in, literal, named
+from wavetally.functions.sql import named
 from wavetally.functions.text import blank_to_null
 
 # Kinds whose target is an indicator id.
 INDICATOR_KINDS = ("reverse", "misfit", "cost", "data_issue", "conditional_base", "base_align")
 
+# Kinds whose target is a pattern, with the fields that matching needs.
+PATTERN_KINDS = {
+    "subscale": "struct(rule_no, target, first_no, last_no, topic_code, topic_name)",
+    "fill_zero": "struct(target, survey_year)",
+    "single_year": "target",
+    "positive_word": "target",
+    "banned_suffix": "target",
+    "banned_variable": "struct(target, respondent)",
+}
+
+
+def _rule_lists(rules: DataFrame) -> Column:
+    lists = ", ".join(
+        f"collect_set(if(kind = '{kind}', {entry}, NULL)) AS {kind}"
+        for kind, entry in PATTERN_KINDS.items()
+    )
+    return rules.selectExpr(f"struct({lists})").scalar()
 
-def rules_of_kind(rules: DataFrame, kind: str) -> DataFrame:
-    """The rules of one kind."""
-    return rules.where(f"kind = {literal(kind)}")
-
-
-def rule_list(rules: DataFrame, kind: str, entry: str = "target") -> Column:
-    """All rules of a kind as one array, for matches by prefix, suffix or substring."""
-    return rules_of_kind(rules, kind).agg(F.expr(f"collect_set({entry})")).scalar()
 
+def attach_rules(indicators: DataFrame, rules: DataFrame) -> DataFrame:
+    """Give each indicator the rules that may concern it.
 
-def attach_indicator_rules(indicators: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add a ``<kind>_rule`` struct per kind: the rule that holds, or null if there is none."""
+    For each of ``INDICATOR_KINDS`` that is a struct ``<kind>_rule``, null if there is no such
+    rule. The others are matched by prefix, range or the like, and come as arrays ``rules.<kind>``.
+    """
     details = "struct(note, respondent, survey_year, gate_var, gate_value)"
     winners = {
         f"{kind}_rule": f"max_by({details}, if(kind = '{kind}', rule_no, NULL))"
         for kind in INDICATOR_KINDS
     }
-    by_indicator = (
-        rules.where(is_in("kind", INDICATOR_KINDS))
-        .groupBy(*named(indicator_id="target"))
-        .agg(*named(**winners))
-    )
-    return indicators.join(by_indicator, "indicator_id", "left")
+    by_indicator = rules.groupBy(*named(indicator_id="target")).agg(*named(**winners))
+    ruled = indicators.join(by_indicator, "indicator_id", "left")
+    return ruled.withColumn("rules", _rule_lists(rules))
 
 
 def topic_notes(rules: DataFrame) -> DataFrame:
     """The ``caution`` to show with each topic and respondent type."""
     return (
-        rules_of_kind(rules, "topic_note")
+        rules.where("kind = 'topic_note'")
         .selectExpr("target AS topic_code", "respondent", "note", "rule_no")
         .groupBy("topic_code", "respondent")
         .agg(*named(caution=blank_to_null("max_by(note, rule_no)")))

@@ -23,13 +23,22 @@ from wavetally.schemas import ANSWER_KEY
 ACCEPTED = "accepted"
 VERDICTS = (ACCEPTED, "missing_key", "unknown_wave", "unknown_indicator", "out_of_range")
 
+# The table in which a judged line is stored.
+DESTINATIONS = {"accepted": f"verdict = '{ACCEPTED}'", "quarantine": f"verdict != '{ACCEPTED}'"}
+
 # Of two lines for one answer, the one that is greater in these columns is the newer.
 VERSION = ("exported_at", "line_id")
 
 
+def _first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """One row per key. Spark keeps only each task's first before it shuffles, so no key runs hot."""
+    place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})"
+    return derive(rows, place=place).where("place = 1").drop("place")
+
+
 def distinct_lines(uploads: DataFrame) -> DataFrame:
-    """Each line once."""
-    return uploads.dropDuplicates(["line_id"])
+    """Each line once. Rows with the same ``line_id`` are copies."""
+    return _first_per_key(uploads, ["line_id"], "line_id")
 
 
 def _judged(uploads: DataFrame, indicators: DataFrame, years: Sequence[int]) -> DataFrame:
@@ -62,6 +71,14 @@ def judge_lines(uploads: DataFrame, indicators: DataFrame, years: Sequence[int])
     return _judged(uploads, indicators, years).selectExpr(*uploads.columns, "verdict")
 
 
+def screen_lines(
+    uploads: DataFrame, indicators: DataFrame, years: Sequence[int]
+) -> dict[str, DataFrame]:
+    """The distinct judged lines of each of ``DESTINATIONS``."""
+    judged = judge_lines(uploads, indicators, years)
+    return {name: distinct_lines(judged.where(chosen)) for name, chosen in DESTINATIONS.items()}
+
+
 def upload_receipts(judged: DataFrame) -> DataFrame:
     """For each upload, how many of its distinct lines got each verdict."""
     by_verdict = {f"n_{verdict}": f"count_if(verdict = '{verdict}')" for verdict in VERDICTS}
@@ -82,20 +99,13 @@ def accepted_answers(uploads: DataFrame, indicators: DataFrame, years: Sequence[
 
 
 def current_answers(accepted: DataFrame) -> DataFrame:
-    """The newest line for each respondent, indicator and wave, whenever it arrived.
-
-    Spark keeps only each task's newest line per key before it shuffles, so an answer that was
-    sent very often does not burden one task.
-    """
-    newest_first = ", ".join(f"{column} DESC" for column in VERSION)
-    window = f"PARTITION BY {', '.join(ANSWER_KEY)} ORDER BY {newest_first}"
-    return derive(accepted, age=f"row_number() OVER ({window})").where("age = 1").drop("age")
+    """The newest line for each respondent, indicator and wave, whenever it arrived."""
+    return _first_per_key(accepted, ANSWER_KEY, ", ".join(f"{column} DESC" for column in VERSION))
 
 
 def answer_lookup(answers: DataFrame) -> Lookup:
-    """The keys of stored or pinned current answers. Microdata joined to it gets ``is_replaced``."""
-    keys = answers.selectExpr(*ANSWER_KEY, "true AS is_replaced")
-    return Lookup(keys, ANSWER_KEY, skewed_by=["respondent_id"])
+    """The keys of stored or pinned current answers, to find the microdata rows that they replace."""
+    return Lookup(answers.select(*ANSWER_KEY), ANSWER_KEY, leading=["respondent_id", "survey_year"])
 
 
 def merge_answers(stored: DataFrame, answers: DataFrame) -> DataFrame:
@@ -104,26 +114,23 @@ def merge_answers(stored: DataFrame, answers: DataFrame) -> DataFrame:
     return stack(rows.selectExpr(*schemas.MICRO.names) for rows in (kept, answers))
 
 
-def merge_report(before: DataFrame, answers: DataFrame, after: DataFrame) -> DataFrame:
-    """Per indicator and wave, what a merge inserted, updated and kept, and what it left."""
-    key = ("indicator_id", "survey_year")
-    matches = named(
-        n_updated="count(DISTINCT if(is_replaced, respondent_id, NULL))",
-        n_kept="count_if(is_replaced IS NULL)",
+def count_matches(stored: DataFrame, answers: DataFrame) -> DataFrame:
+    """Per indicator and wave, the answers (``n_uploaded``) and those that replace stored rows."""
+    replaced = answer_lookup(answers).join(stored.select(*ANSWER_KEY), "left_semi").distinct()
+    both = stack([derive(replaced, is_match="true"), answers.select(*ANSWER_KEY)])
+    return both.groupBy("indicator_id", "survey_year").agg(
+        *named(n_uploaded="count(*) - count(is_match)", n_updated="count(is_match)")
     )
-    contents = named(n_rows="count(*)", n_valid="count(value)", value_sum=accurate_sum("value"))
-    parts = stack(
-        [
-            answer_lookup(answers).join(before, "left").groupBy(*key).agg(*matches),
-            answers.groupBy(*key).agg(*named(n_uploaded="count(*)")),
-            after.groupBy(*key).agg(*contents),
-        ]
+
+
+def merge_report(matches: DataFrame, merged: DataFrame) -> DataFrame:
+    """Per indicator and wave, what a merge inserted, updated and kept, and what it left."""
+    key = ["indicator_id", "survey_year"]
+    contents = merged.groupBy(*key).agg(
+        *named(n_rows="count(*)", n_valid="count(value)", value_sum=accurate_sum("value"))
     )
-    counts = ("n_updated", "n_kept", "n_rows", "n_valid")
-    return parts.groupBy(*key).agg(
-        *named(
-            n_inserted="coalesce(sum(n_uploaded), 0) - coalesce(sum(n_updated), 0)",
-            **{count: f"coalesce(sum({count}), 0)" for count in counts},
-            value_sum="sum(value_sum)",
-        )
+    return contents.join(matches, key, "left").fillna(0, ["n_uploaded", "n_updated"]).selectExpr(
+        *key,
+        *("n_uploaded - n_updated AS n_inserted", "n_updated", "n_rows - n_uploaded AS n_kept"),
+        *("n_rows", "n_valid", "value_sum"),
     )

@@ -42,8 +42,8 @@ def write_catalog(study: Study, draft: Draft) -> None:
     without any of the study's sources.
     """
     support = {
-        "code_lists": study.definitions.code_lists.drop("origin"),
-        "topic_notes": topic_notes(study.definitions.rules),
+        "code_lists": study.definitions.small.code_lists.drop("origin"),
+        "topic_notes": topic_notes(study.definitions.small.rules),
     }
     concurrently(
         study.spark,
@@ -56,7 +56,7 @@ def write_catalog(study: Study, draft: Draft) -> None:
 
 def write_findings(study: Study, draft: Draft) -> None:
     """Report what the build left out: unclassified questions and contradicting school answers."""
-    definitions = study.definitions
+    definitions = study.definitions.small
     findings = {
         "unmapped_questions": unmapped_questions(definitions.links, definitions.taxonomy),
         "school_conflicts": conflict_counts(study.forms(study.items([SCHOOL]))),

@@ -16,8 +16,9 @@ from wavetally.operators.headers import header_entries
 from wavetally.plans.microdata import micro_table_names
 from wavetally.plans.star import write_tables
 from wavetally.session import concurrently
+from wavetally.sources.csv_tables import read_csv, text_schema
 from wavetally.sources.releases import Draft, Release, current_release
-from wavetally.sources.small import fetch_rows, small_frame
+from wavetally.sources.small import fetch_rows, in_session, small_frame
 
 DOCUMENTS = (
     "table_list",
@@ -27,6 +28,9 @@ DOCUMENTS = (
     "category_counts",
 )
 
+_COLUMN_PROFILE = """table_name string, column_name string, col_no int, data_type string,
+    nullable string, example string"""
+
 
 def data_table_names(delivery: Release) -> list[str]:
     """The dimensions, facts and microdata tables that a delivery has."""
@@ -35,9 +39,21 @@ def data_table_names(delivery: Release) -> list[str]:
 
 
 def _profile_tables(delivery: Release) -> list[dict[str, Any]]:
-    def profile(name: str) -> list[dict[str, Any]]:
-        return fetch_rows(documentation.profile_columns(delivery.read(name), name), "columns")
+    small = delivery.small
 
+    def profile(name: str) -> list[dict[str, Any]]:
+        grows = name == "dim_school" or documentation.table_kind(name) == "micro"
+        table = (delivery if grows else small).read(name)
+        columns = fetch_rows(documentation.profile_columns(table), "columns")
+        filled = [column["column_name"] for column in columns if column["n_filled"]]
+        texts = read_csv(small.spark, small.folders(name), text_schema(table.columns))
+        examples = documentation.find_examples(texts, filled)
+        return [
+            {**column, "table_name": name, "example": examples.get(column["column_name"])}
+            for column in columns
+        ]
+
+    # The microdata comes last in the documents, but takes longest and so starts first.
     tasks = [partial(profile, name) for name in reversed(data_table_names(delivery))]
     return [column for table in reversed(concurrently(delivery.spark, tasks)) for column in table]
 
@@ -61,8 +77,9 @@ def describe_delivery(delivery: Release) -> dict[str, DataFrame]:
 
     The two summaries for the handover note need all dimensions and facts, and are otherwise left out.
     """
-    spark = delivery.spark
     columns = _profile_tables(delivery)
+    small = delivery.small
+    spark = small.spark
     table_list = small_frame(
         spark, _table_list(columns), "table_name string, kind string, n_rows bigint, n_columns int"
     )
@@ -73,8 +90,8 @@ def describe_delivery(delivery: Release) -> dict[str, DataFrame]:
     documents = {
         "table_list": table_list,
         "column_dictionary": documentation.column_dictionary(
-            small_frame(spark, columns, documentation.COLUMN_PROFILE),
-            header_entries(delivery.read("code_lists")),
+            small_frame(spark, columns, _COLUMN_PROFILE),
+            header_entries(small.read("code_lists")),
         ),
         "relationships": small_frame(
             spark, links, "child_table string, parent_table string, keys string"
@@ -82,7 +99,7 @@ def describe_delivery(delivery: Release) -> dict[str, DataFrame]:
     }
     star = [*schemas.DIMENSIONS, *schemas.FACTS]
     if all(name in delivery for name in star):
-        tables = {name: delivery.read(name) for name in star}
+        tables = {name: small.read(name) for name in star}
         micro_sizes = table_list.where("kind = 'micro'")
         documents["handover_summary"] = documentation.handover_figures(tables, micro_sizes)
         documents["category_counts"] = category_counts(
@@ -92,9 +109,9 @@ def describe_delivery(delivery: Release) -> dict[str, DataFrame]:
 
 
 def write_documents(draft: Draft) -> dict[str, DataFrame]:
-    """Describe the tables of a draft, and write each document, a few rows, as a single file."""
+    """Describe the tables of a draft, and write the documents beside them."""
     documents = describe_delivery(draft)
-    write_tables(draft, {name: rows.coalesce(1) for name, rows in documents.items()})
+    write_tables(draft, documents)
     return documents
 
 
@@ -105,4 +122,4 @@ def document_delivery(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     draft.keep(delivery, delivery.tables.keys() - set(DOCUMENTS))
     documents = write_documents(draft)
     draft.publish(**delivery.notes)
-    return documents
+    return {name: in_session(rows, spark) for name, rows in documents.items()}

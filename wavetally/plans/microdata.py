@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 
 from wavetally import schemas
 from wavetally.config import RESPONDENTS
+from wavetally.errors import ValidationError
 from wavetally.functions.sql import literal
 from wavetally.operators.items import Questionnaire, questionnaires
-from wavetally.operators.uploads import merge_answers, merge_report
+from wavetally.operators.uploads import count_matches, merge_answers, merge_report
 from wavetally.session import concurrently
 from wavetally.sources.releases import Draft, Release, current_release
 from wavetally.sources.scratch import pin, scratch_folder
@@ -87,25 +88,37 @@ def split_answers(answers: DataFrame) -> Iterator[SplitAnswers]:
         yield SplitAnswers(rows, splits)
 
 
-def merge_uploads(answers: DataFrame, folder: str) -> DataFrame:
-    """Upsert current answers into published microdata, and return what changed by indicator.
+def write_merged(answers: DataFrame, earlier: Release, draft: Draft) -> DataFrame:
+    """Upsert current answers into the microdata of ``earlier``, and return what that changed.
 
-    Only the tables that get answers are rewritten, and all of them become visible at once. So a
-    merge can be stopped and run again, or repeated, without losing or doubling a row.
+    Only the tables that get answers are written into the draft; the others are kept as they are.
     """
-    spark = answers.sparkSession
-    earlier = current_release(spark, folder)
     stored_names = micro_table_names(earlier)
     format = earlier.tables[stored_names[0]].format if stored_names else "parquet"
-    draft = Draft(spark, folder)
-    draft.keep(earlier, earlier.tables)
+    draft.keep(earlier, stored_names)
 
     def merge(name: str, split: DataFrame) -> None:
         merged = merge_answers(earlier.read(name), split) if name in earlier else split
         draft.write(name, merged, format)
 
     with split_answers(answers) as uploaded:
-        concurrently(spark, [partial(merge, *split) for split in uploaded.splits.items()])
-        report = pin(merge_report(read_microdata(earlier), uploaded.rows, read_microdata(draft)))
-    draft.publish(**earlier.notes)
+        merges = [partial(merge, *split) for split in uploaded.splits.items()]
+        matches, *_ = concurrently(
+            draft.spark, [lambda: pin(count_matches(read_microdata(earlier), uploaded.rows)), *merges]
+        )
+    return pin(merge_report(matches, read_microdata(draft)))
+
+
+def merge_uploads(answers: DataFrame, folder: str) -> DataFrame:
+    """Upsert current answers into a folder of ``publish_microdata``, and return what that changed.
+
+    All rewritten tables become visible at once. So a merge can be stopped and run again, or be
+    repeated, without losing or doubling a row.
+    """
+    earlier = current_release(answers.sparkSession, folder)
+    if earlier.tables.keys() != set(micro_table_names(earlier)):
+        raise ValidationError(f"{folder} holds more than microdata; use apply_corrections on it")
+    draft = Draft(earlier.spark, folder)
+    report = write_merged(answers, earlier, draft)
+    draft.publish()
     return report

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame
 from wavetally.operators import dimensions, facts
 from wavetally.operators.captions import Captions
 from wavetally.operators.rules import topic_notes
-from wavetally.operators.statistics import all_statistics
+from wavetally.operators.statistics import all_statistics, summary_statistics
 from wavetally.session import concurrently
 from wavetally.sources.releases import Draft, Release
 from wavetally.sources.scratch import pin
-from wavetally.sources.small import hold
+from wavetally.sources.small import hold, pin_summary
 from wavetally.study import Study
 
 SORT_ORDERS = {**dimensions.SORT_ORDERS, **facts.SORT_ORDERS}
@@ -68,7 +68,7 @@ class FactBuilder:
     def all_facts(self, tally: DataFrame) -> dict[str, DataFrame]:
         """The five facts by name. The tally is computed once, right away, for all of them."""
         tally = pin(tally)
-        statistics = pin(all_statistics(tally, self.indicators))
+        statistics = pin_summary(all_statistics(tally, self.indicators))
         by_indicator = self.indicator_fact(statistics)
         topics = facts.topic_scores(statistics)
         return {
@@ -86,9 +86,16 @@ def fact_tables(study: Study) -> dict[str, DataFrame]:
     return FactBuilder.of_study(study).all_facts(study.tally(study.items()))
 
 
+def topic_scores(study: Study, year: int | None = None) -> DataFrame:
+    """The topic scores of all waves or of one, for which only the member items are read."""
+    items = study.items(where=lambda item: item.in_topic_mean and year in (None, item.survey_year))
+    tally = study.tally(items, by_region=False)
+    return facts.topic_scores(summary_statistics(tally, study.catalog.indicators))
+
+
 def code_tables(study: Study) -> dict[str, DataFrame]:
     """The three dimensions that follow from the code lists."""
-    code_lists = study.definitions.code_lists
+    code_lists = study.definitions.small.code_lists
     return {
         "dim_category": dimensions.category_dimension(code_lists),
         "dim_wave": dimensions.wave_dimension(code_lists, study.captions),
@@ -98,12 +105,13 @@ def code_tables(study: Study) -> dict[str, DataFrame]:
 
 def catalog_tables(study: Study) -> dict[str, DataFrame]:
     """The seven dimensions that follow from the definitions alone."""
+    catalog = study.catalog.small
     return {
         **code_tables(study),
-        "dim_topic": dimensions.topic_dimension(study.catalog.indicators),
-        "dim_indicator": study.catalog.indicators,
-        "dim_value_label": study.catalog.value_labels,
-        "dim_cross_respondent": study.definitions.cross_respondent,
+        "dim_topic": dimensions.topic_dimension(catalog.indicators),
+        "dim_indicator": catalog.indicators,
+        "dim_value_label": catalog.value_labels,
+        "dim_cross_respondent": study.definitions.small.cross_respondent,
     }
 
 

@@ -7,8 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from wavetally.config import UPLOAD_WAVES
-from wavetally.operators import facts, uploads
-from wavetally.operators.statistics import summary_statistics
+from wavetally.operators import uploads
 from wavetally.plans.star import write_tables
 from wavetally.sources.releases import Draft, Release
 from wavetally.sources.scratch import lasting_scratch_folder
@@ -29,13 +28,6 @@ def as_published(spark: SparkSession, name: str, table: DataFrame) -> DataFrame:
     return publish_in_scratch(spark, {name: table}).read(name)
 
 
-def topic_scores(study: Study, year: int | None = None) -> DataFrame:
-    """The topic scores of all waves or of one, for which only the member items are read."""
-    items = study.items(where=lambda item: item.in_topic_mean and year in (None, item.survey_year))
-    tally = study.tally(items, by_region=False)
-    return facts.topic_scores(summary_statistics(tally, study.catalog.indicators))
-
-
 def uploaded_answers(study: Study) -> DataFrame:
     """The current answers among a study's uploads."""
     lines = study.sources.table("micro_uploads")

@@ -47,14 +47,13 @@ def unmapped_questions(spark: SparkSession, folder: str) -> DataFrame:
 def catalog_scales(spark: SparkSession, folder: str) -> DataFrame:
     """Each linked indicator's scale bounds, end labels and positive code."""
     definitions = _definitions(spark, folder)
-    scaled = catalog.describe_scales(definitions.linked, definitions.variables, definitions.rules)
+    scaled = catalog.describe_scales(definitions.linked, definitions.variables)
     return scaled.select("indicator_id", *_SCALE, "positive_code")
 
 
 def catalog_comparability(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each linked indicator is comparable over time, shown, and part of its topic's mean."""
-    definitions = _definitions(spark, folder)
-    return catalog.apply_decisions(definitions.linked, definitions.rules).selectExpr(
+    return catalog.apply_decisions(_definitions(spark, folder).linked).selectExpr(
         "indicator_id",
         "comparable",
         "issue_note AS data_issue",
@@ -65,12 +64,11 @@ def catalog_comparability(spark: SparkSession, folder: str) -> DataFrame:
 
 def catalog_notes(spark: SparkSession, folder: str) -> DataFrame:
     """Each linked indicator's name, reversal flags and notes, as they are published."""
-    definitions = _definitions(spark, folder)
     columns = (
         *("indicator_id", "indicator_name", "source_area", "reverse_item", "reverse_scope"),
         *("response_base", "data_issue", "caution"),
     )
-    decided = catalog.apply_decisions(definitions.linked, definitions.rules)
+    decided = catalog.apply_decisions(_definitions(spark, folder).linked)
     return catalog.publish_columns(decided, columns)
 
 

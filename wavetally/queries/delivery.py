@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wavetally.analysis import coverage
 from wavetally.config import OVERALL, SCHOOL
 from wavetally.functions.sql import named
-from wavetally.operators import checks, documentation, micro
+from wavetally.operators import checks, documentation
 from wavetally.plans import audit, documents, exports, publication, star
 from wavetally.plans.delivery import publish_delivery, publish_facts
+from wavetally.session import concurrently
 from wavetally.sources.scratch import pin, scratch_folder
+from wavetally.sources.small import in_session
 from wavetally.study import Study
 
 
@@ -36,15 +39,21 @@ def handover_summary(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("respondent", "survey_year")
         .agg(*named(n_rows="sum(n_valid + n_missing)"))
     )
-    return documentation.handover_figures(tables, micro_sizes)
+    return in_session(pin(documentation.handover_figures(tables, micro_sizes)), spark)
 
 
 def relationship_check(spark: SparkSession, folder: str) -> DataFrame:
     """The orphans and repeated parent keys in each relationship of the star schema."""
-    study = Study.from_folder(spark, folder)
-    tables = {**star.fact_tables(study), **star.dimension_tables(study)}
-    items = study.items()
-    return checks.check_relationships({**tables, "micro": micro.microdata(study.forms(items), items)})
+    study = Study.from_folder(spark, folder).prepare(schools=True, captions=True)
+    facts, dimensions, micro = concurrently(
+        spark,
+        [
+            lambda: star.fact_tables(study),
+            lambda: {name: pin(table) for name, table in star.dimension_tables(study).items()},
+            lambda: pin(coverage.microdata_key_counts(study)),
+        ],
+    )
+    return checks.check_relationships(spark, {**facts, **dimensions, "micro": micro})
 
 
 def source_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,7 +68,7 @@ def publication_rules_check(spark: SparkSession, folder: str) -> DataFrame:
     study = Study.from_folder(spark, folder)
     with scratch_folder(spark) as output:
         delivery = publish_facts(study, output)
-        return pin(publication.check_publication_rules(delivery, study.definitions.rules))
+        return publication.check_publication_rules(delivery, study.definitions.rules)
 
 
 def raw_export_coded(spark: SparkSession, folder: str) -> DataFrame:

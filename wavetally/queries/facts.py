@@ -11,8 +11,8 @@ from wavetally.config import RESPONDENTS, SCHOOL
 from wavetally.operators import facts
 from wavetally.operators.items import Item
 from wavetally.operators.statistics import RATE_COLUMNS, all_statistics, summary_statistics
-from wavetally.plans.star import FactBuilder
-from wavetally.queries._support import as_published, publish_in_scratch, topic_scores
+from wavetally.plans.star import FactBuilder, topic_scores
+from wavetally.queries._support import as_published, publish_in_scratch
 from wavetally.schemas import INDICATOR_KEY
 from wavetally.sources.scratch import pin
 from wavetally.study import Study

@@ -13,7 +13,9 @@ WITH links (link, child_table, parent_table) AS (
     UNION ALL SELECT 5, [category_code, topic_code, respondent] FROM fact_indicator_wave
     UNION ALL SELECT 6, [category_code, topic_code, respondent] FROM fact_topic_wave
     UNION ALL SELECT 7, [category_code, topic_code, respondent] FROM fact_headline
-    UNION ALL SELECT 8, [indicator_id, survey_year::VARCHAR, code::VARCHAR] FROM fact_indicator_dist
+    -- An answer of -0 equals the code 0, but would print differently.
+    UNION ALL SELECT 8, [indicator_id, survey_year::VARCHAR, if(code = 0, 0, code)::VARCHAR]
+    FROM fact_indicator_dist
     UNION ALL SELECT 9, [indicator_id] FROM micro_publish
     UNION ALL SELECT 10, [survey_year::VARCHAR, school_id::VARCHAR] FROM micro_publish
 ), parent_rows (parent_table, parts) AS (

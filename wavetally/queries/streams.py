@@ -2,64 +2,53 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from wavetally import schemas
 from wavetally.config import PEOPLE, SCHOOL
 from wavetally.functions.numeric import accurate_sum
 from wavetally.functions.sql import named
-from wavetally.queries._support import UPLOAD_YEARS, topic_scores
-from wavetally.sources.releases import current_release
+from wavetally.queries._support import UPLOAD_YEARS
+from wavetally.sources.releases import Release, current_release
 from wavetally.sources.scratch import lasting_scratch_folder, pin, scratch_folder
-from wavetally.sources.small import hold
 from wavetally.streaming import answers, fieldwork, intake
+from wavetally.streaming.jobs import upload_job
 from wavetally.streaming.replay import replay
 from wavetally.study import Study
 
 
-def _replay_uploads(study: Study, job: Callable[[DataFrame], DataStreamWriter]) -> None:
-    lines = study.sources.table("micro_uploads")
-    replay({"lines": lines}, "upload_id", lambda streams: job(streams["lines"]))
-
-
-def _replay_against_catalog(
-    study: Study, job: Callable[..., DataStreamWriter], output: str
-) -> None:
-    _replay_uploads(study, lambda lines: job(lines, study.catalog.indicators, UPLOAD_YEARS, output))
+def _replay_uploads(spark: SparkSession, folder: str, job: str, output: str) -> Release:
+    study = Study.from_folder(spark, folder)
+    replay(
+        {"lines": study.sources.table("micro_uploads")},
+        "upload_id",
+        lambda streams: upload_job(job, study, streams["lines"], output, UPLOAD_YEARS),
+    )
+    return current_release(spark, output)
 
 
 def stream_upload_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The lines that the intake stream accepted and quarantined, by day of arrival and verdict."""
     with scratch_folder(spark) as output:
-        _replay_against_catalog(Study.from_folder(spark, folder), intake.ingest_lines, output)
-        return pin(intake.intake_by_day(spark, output))
+        return pin(intake.intake_by_day(_replay_uploads(spark, folder, "ingest", output)))
 
 
 def stream_upload_activity(spark: SparkSession, folder: str) -> DataFrame:
     """The collection day by day in event time: lines, files, schools and late arrivals."""
-    study = Study.from_folder(spark, folder)
     with scratch_folder(spark) as output:
-        _replay_uploads(study, lambda lines: intake.track_activity(lines, output))
-        return pin(current_release(spark, output).read("activity"))
+        return pin(_replay_uploads(spark, folder, "activity", output).read("activity"))
 
 
 def stream_current_answers(spark: SparkSession, folder: str) -> DataFrame:
     """The table of current answers that a stream of revised and late uploads leaves behind."""
-    output = lasting_scratch_folder(spark)
-    _replay_against_catalog(Study.from_folder(spark, folder), answers.keep_current_answers, output)
-    current = answers.CURRENT_ANSWERS.read(current_release(spark, output))
-    return current.select(*schemas.MICRO.names, "line_id", "exported_at")
+    release = _replay_uploads(spark, folder, "current-answers", lasting_scratch_folder(spark))
+    return answers.CURRENT_ANSWERS.read(release).select(*schemas.MICRO.names, "line_id", "exported_at")
 
 
 def stream_indicator_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Every indicator's counts, mean and headline value, kept current as corrections stream in."""
-    study = Study.from_folder(spark, folder)
     with scratch_folder(spark) as output:
-        _replay_against_catalog(study, answers.keep_indicator_facts, output)
-        facts = current_release(spark, output).read("indicator_facts")
+        facts = _replay_uploads(spark, folder, "indicator-facts", output).read("indicator_facts")
         figures = ("n_valid", "n_missing", "mean", "sd", "headline_value")
         return pin(facts.select(*schemas.INDICATOR_KEY, *figures))
 
@@ -67,22 +56,13 @@ def stream_indicator_facts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_answer_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """The distribution of every coded item's answers, kept current as corrections stream in."""
     with scratch_folder(spark) as output:
-        _replay_against_catalog(Study.from_folder(spark, folder), answers.keep_distribution, output)
-        return pin(current_release(spark, output).read("distribution"))
+        return pin(_replay_uploads(spark, folder, "distribution", output).read("distribution"))
 
 
 def stream_headline(spark: SparkSession, folder: str) -> DataFrame:
     """The ranked headlines of the wave that streams in, against the last published wave."""
-    study = Study.from_folder(spark, folder)
     with scratch_folder(spark) as output:
-
-        def job(lines: DataFrame) -> DataStreamWriter:
-            published = hold(topic_scores(study, study.years[-1]), "topics")
-            indicators = study.catalog.indicators
-            return answers.keep_headlines(lines, indicators, published, UPLOAD_YEARS, output)
-
-        _replay_uploads(study, job)
-        headlines = current_release(spark, output).read("headlines")
+        headlines = _replay_uploads(spark, folder, "headlines", output).read("headlines")
         figures = ("prev_value", "curr_value", "mean_n_valid", "delta", "delta_pct")
         return pin(headlines.select(*schemas.TOPIC_KEY, *figures, "direction", "abs_delta_rank"))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import lru_cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -50,13 +51,16 @@ def prepare_for_wide_tables(spark: SparkSession) -> None:
 
 
 def small_table_session(spark: SparkSession) -> SparkSession:
-    """A sibling of ``spark`` with the same settings, but tuned for the definition tables."""
+    """A sibling of ``spark`` with the same settings, but tuned for tables of a few hundred rows."""
+    return _sibling(spark, frozenset({**spark.conf.getAll, **_SMALL_TABLE_SETTINGS}.items()))
+
+
+@lru_cache(maxsize=4)
+def _sibling(spark: SparkSession, settings: frozenset[tuple[str, str]]) -> SparkSession:
     sibling = spark.newSession()
-    for name, value in spark.conf.getAll.items():
+    for name, value in settings:
         if sibling.conf.get(name, None) != value:
             sibling.conf.set(name, value)
-    for name, value in _SMALL_TABLE_SETTINGS.items():
-        sibling.conf.set(name, value)
     return sibling
 
 

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
+
+from py4j.protocol import Py4JError
 from pyspark.sql import SparkSession
 
 
@@ -52,5 +57,14 @@ class FileSystem:
         if self.exists(target) or not self._hadoop.rename(self._path(source), self._path(target)):
             raise OSError(f"Cannot move {source} to {target}")
 
-    def remove(self, path: str) -> None:
-        self._hadoop.delete(self._path(path), True)
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a new, uniquely named folder, and remove that folder, and nothing else, afterwards."""
+        folder = f"{parent.rstrip('/')}/wavetally-{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        try:
+            yield folder
+        finally:
+            # The JVM may be gone already, and a folder left behind is no reason to fail a job.
+            with suppress(Py4JError, ConnectionError):
+                self._hadoop.delete(self._path(folder), True)

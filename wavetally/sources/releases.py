@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wavetally.errors import SourceError
+from wavetally.session import small_table_session
 from wavetally.sources.csv_tables import read_csv, write_csv
 from wavetally.sources.files import FileSystem
 
@@ -58,6 +59,11 @@ class Release:
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
+    @property
+    def small(self) -> Release:
+        """The same release in a session tuned for small tables: all but schools and microdata."""
+        return Release(small_table_session(self.spark), self.root, self.tables, self.notes)
+
     def folders(self, name: str) -> list[str]:
         """Where a table's files lie."""
         if name not in self.tables:

@@ -4,12 +4,9 @@ from __future__ import annotations
 
 import atexit
 import tempfile
-import uuid
-from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager, suppress
+from contextlib import AbstractContextManager, ExitStack
 from functools import cache
 
-from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from wavetally.errors import SourceError
@@ -41,18 +38,10 @@ def pin(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-@contextmanager
-def scratch_folder(spark: SparkSession) -> Iterator[str]:
-    """Make a new, uniquely named folder inside the shared one, and remove it afterwards."""
-    folder = f"{shared_folder(spark).rstrip('/')}/wavetally-{uuid.uuid4().hex}"
-    files = FileSystem(spark, folder)
-    files.make_folder(folder)
-    try:
-        yield folder
-    finally:
-        # The JVM may be gone already, and a folder left behind is no reason to fail a job.
-        with suppress(Py4JError, ConnectionError):
-            files.remove(folder)
+def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new folder inside the shared one, for the length of a ``with`` block."""
+    parent = shared_folder(spark)
+    return FileSystem(spark, parent).temporary_folder(parent)
 
 
 def lasting_scratch_folder(spark: SparkSession) -> str:

@@ -11,6 +11,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wavetally.errors import TooLargeError
+from wavetally.session import small_table_session
+from wavetally.sources.scratch import pin
 
 MAX_SMALL_ROWS = 100_000
 
@@ -38,6 +40,19 @@ def hold(frame: DataFrame, what: str) -> DataFrame:
     return frame.sparkSession.createDataFrame(fetch_table(frame, what), frame.schema)
 
 
+def in_session(frame: DataFrame, spark: SparkSession) -> DataFrame:
+    """The same frame, to be planned under the settings of another session of its application."""
+    return frame if frame.sparkSession is spark else small_frame(spark, [], frame.schema).union(frame)
+
+
+def pin_summary(frame: DataFrame) -> DataFrame:
+    """Pin an aggregate. If it is as small as expected, what follows is planned for small tables."""
+    pinned = pin(frame)
+    if has_at_most(pinned, MAX_SMALL_ROWS):
+        return in_session(pinned, small_table_session(frame.sparkSession))
+    return pinned
+
+
 def small_frame(
     spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: StructType | str
 ) -> DataFrame:

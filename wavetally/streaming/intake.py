@@ -1,54 +1,69 @@
-"""Take uploaded lines in as they arrive, and watch how the collection is going."""
+"""Take uploaded lines in as they arrive, and watch how the collection is going.
+
+A copy of a line may come weeks after it, so no watermark could ever expire a streaming
+deduplication's state. Copies are looked up among the stored lines instead. They carry the same
+timestamps as their original, which confines that lookup to the days that a batch touches.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StringType, StructField, StructType
 
-from wavetally import schemas
 from wavetally.functions.sql import derive, named
 from wavetally.functions.time import MICROS_PER_DAY, MICROS_PER_SECOND, floor_divide, utc_date
 from wavetally.operators.frames import stack
-from wavetally.operators.uploads import ACCEPTED, distinct_lines, judge_lines
+from wavetally.operators.uploads import DESTINATIONS, distinct_lines, judge_lines
+from wavetally.session import concurrently
 from wavetally.sources.releases import Draft, Release
-from wavetally.streaming.runner import publish_batches, with_checkpoint
-
-QUARANTINE = "quarantine"
+from wavetally.sources.small import fetch_rows
+from wavetally.streaming.runner import publish_batches
 
 # A line that takes longer than this from the sender's export to its arrival is late.
 LATE_AFTER_MICROS = MICROS_PER_DAY
 
 
+def _on_days_of(batch: DataFrame, day: str) -> str:
+    """A condition, which Parquet can skip data by, for the days that occur in a batch."""
+    found = fetch_rows(batch.selectExpr(f"unix_date({day}) AS day").distinct(), "days")
+    days = ", ".join(f"date_from_unix_date({row['day']})" for row in found)
+    return f"{day} IN ({days})" if days else "false"
+
+
+def _append_unseen(
+    lines: DataFrame, same_days: str, name: str, earlier: Release | None, draft: Draft
+) -> DataFrame:
+    """Append to the table ``name`` the lines that it lacks, each once, and return them."""
+    unseen = distinct_lines(lines)
+    if earlier:
+        unseen = unseen.join(earlier.read(name).where(same_days), "line_id", "left_anti")
+    return draft.append(name, unseen, earlier)
+
+
 def ingest_lines(
     lines: DataFrame, indicators: DataFrame, years: Sequence[int], folder: str
 ) -> DataStreamWriter:
-    """Append each line once, with its verdict, to the table ``accepted`` or to ``quarantine``.
-
-    The two are partitions of one file sink, so a batch reaches both or neither.
-    """
-    judged = judge_lines(distinct_lines(lines), indicators, years)
-    routed = derive(judged, table_name=f"if(verdict = '{ACCEPTED}', verdict, '{QUARANTINE}')")
-    writer = routed.writeStream.format("parquet").partitionBy("table_name")
-    return with_checkpoint(writer.option("path", f"{folder}/lines"), folder)
+    """Append each line once, with its verdict, to the table ``accepted`` or to ``quarantine``."""
 
+    def update(batch: DataFrame, earlier: Release | None, draft: Draft) -> None:
+        same_days = _on_days_of(batch, "received_day") if earlier else "true"
+        judged = judge_lines(batch, indicators, years)
+        appends = [
+            partial(_append_unseen, judged.where(chosen), same_days, name, earlier, draft)
+            for name, chosen in DESTINATIONS.items()
+        ]
+        concurrently(batch.sparkSession, appends)
 
-def read_ingested(spark: SparkSession, folder: str, table_name: str) -> DataFrame:
-    """One of the two tables of ``ingest_lines``."""
-    added = [StructField(name, StringType()) for name in ("verdict", "table_name")]
-    schema = StructType([*schemas.INPUTS["micro_uploads"], *added])
-    lines = spark.read.schema(schema).parquet(f"{folder}/lines")
-    return lines.where(lines.table_name == table_name).drop("table_name")
+    return publish_batches(derive(lines, received_day=utc_date("received_at")), folder, update)
 
 
-def intake_by_day(spark: SparkSession, folder: str) -> DataFrame:
+def intake_by_day(ingested: Release) -> DataFrame:
     """The ingested lines and their uploads, counted by day of arrival and verdict."""
-    lines = stack(read_ingested(spark, folder, name) for name in (ACCEPTED, QUARANTINE))
-    return lines.groupBy(*named(received_day=utc_date("received_at")), "verdict").agg(
-        *named(n_lines="count(*)", n_uploads="count(DISTINCT upload_id)")
-    )
+    by_day = ingested.read(*DESTINATIONS).groupBy("received_day", "verdict")
+    return by_day.agg(*named(n_lines="count(*)", n_uploads="count(DISTINCT upload_id)"))
 
 
 def track_activity(lines: DataFrame, folder: str) -> DataStreamWriter:
@@ -57,26 +72,20 @@ def track_activity(lines: DataFrame, folder: str) -> DataStreamWriter:
     Distinct counts cannot be added up, so each batch also appends its totals per day, file and
     school to ``senders``. Only the days that a batch touches, however long ago, are recounted.
     """
-    delay = "unix_micros(received_at) - unix_micros(exported_at)"
-    timed = lines.selectExpr(
-        "line_id",
-        "upload_id",
-        "school_id",
-        f"{utc_date('exported_at')} AS export_day",
-        f"{delay} AS delay",
-    )
 
     def update(batch: DataFrame, earlier: Release | None, draft: Draft) -> None:
-        senders = batch.groupBy("export_day", "upload_id", "school_id").agg(
+        same_days = _on_days_of(batch, "export_day") if earlier else "true"
+        unseen = _append_unseen(batch, same_days, "lines", earlier, draft)
+        senders = unseen.groupBy("export_day", "upload_id", "school_id").agg(
             *named(
                 n_lines="count(*)",
                 n_late=f"count_if(delay > {LATE_AFTER_MICROS})",
                 max_delay="max(delay)",
             )
         )
-        days = draft.append("senders", senders, earlier).select("export_day").distinct()
-        touched = draft.read("senders").join(days, "export_day", "left_semi")
-        activity = touched.groupBy("export_day").agg(
+        draft.append("senders", senders, earlier)
+        touched = draft.read("senders").where(same_days).groupBy("export_day")
+        recounted = touched.agg(
             *named(
                 n_lines="sum(n_lines)",
                 n_uploads="count(DISTINCT upload_id)",
@@ -85,8 +94,14 @@ def track_activity(lines: DataFrame, folder: str) -> DataStreamWriter:
                 max_delay_seconds=floor_divide("max(max_delay)", MICROS_PER_SECOND),
             )
         )
-        if earlier:
-            activity = stack([activity, earlier.read("activity").join(days, "export_day", "left_anti")])
-        draft.write("activity", activity)
+        untouched = [earlier.read("activity").where(f"NOT {same_days}")] if earlier else []
+        draft.write("activity", stack([recounted, *untouched]))
 
-    return publish_batches(distinct_lines(timed), folder, update)
+    timed = lines.selectExpr(
+        "line_id",
+        "upload_id",
+        "school_id",
+        f"{utc_date('exported_at')} AS export_day",
+        "unix_micros(received_at) - unix_micros(exported_at) AS delay",
+    )
+    return publish_batches(timed, folder, update)

@@ -32,17 +32,19 @@ def replay(
     with scratch_folder(spark) as scratch:
         files = FileSystem(spark, scratch)
 
-        def pack(name: str, table: DataFrame) -> DataFrame:
+        def pack(name: str, table: DataFrame) -> None:
             numbered = derive(table, instalment=f"pmod(xxhash64({sent_by}), {instalments})")
             numbered.write.partitionBy("instalment").parquet(f"{scratch}/waiting/{name}")
             if not any("=" in entry for entry in files.names_in(f"{scratch}/waiting/{name}")):
                 # Even an empty table makes one batch, so that the job writes its empty tables.
                 table.write.parquet(f"{scratch}/waiting/{name}/instalment=0")
-            files.make_folder(f"{scratch}/inbox/{name}")
-            return read_inbox(spark, f"{scratch}/inbox/{name}", table.schema)
 
-        streams = concurrently(spark, [partial(pack, *entry) for entry in tables.items()])
-        writer = job(dict(zip(tables, streams, strict=True)))
+        streams = {
+            name: read_inbox(spark, f"{scratch}/inbox/{name}", table.schema)
+            for name, table in tables.items()
+        }
+        packing = [partial(pack, *entry) for entry in tables.items()]
+        writer, *_ = concurrently(spark, [lambda: job(streams), *packing])
         for number in range(instalments):
             for name in tables:
                 waiting = f"{scratch}/waiting/{name}/instalment={number}"

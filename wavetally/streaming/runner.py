@@ -9,18 +9,15 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from wavetally.errors import ValidationError
+from wavetally.sources.files import FileSystem
 from wavetally.sources.releases import Draft, Release, find_release
 
 # Bounds a batch, so that a large backlog is worked off in steps that can each be resumed.
 MAX_BYTES_PER_BATCH = 256 * 2**30
 
-# The ids of all lines ever seen are state, which must not have to fit on the heap.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+# Lets a task append to several partitions of a table at once, instead of sorting its rows first.
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_FILES = 8
 
 # Writes the tables of the next release, given a batch and the release before, if there is one.
 BatchUpdate = Callable[[DataFrame, Release | None, Draft], None]
@@ -29,7 +26,8 @@ BatchUpdate = Callable[[DataFrame, Release | None, Draft], None]
 def read_inbox(
     spark: SparkSession, folder: str, schema: StructType, max_bytes: int = MAX_BYTES_PER_BATCH
 ) -> DataFrame:
-    """The stream of Parquet files that appear anywhere below a folder."""
+    """The stream of Parquet files that appear anywhere below a folder, which need not exist yet."""
+    FileSystem(spark, folder).make_folder(folder)
     reader = spark.readStream.schema(schema)
     return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=max_bytes).parquet(folder)
 
@@ -64,12 +62,12 @@ def publish_batches(stream: DataFrame, folder: str, update: BatchUpdate) -> Data
 
 def start(spark: SparkSession, writer: DataStreamWriter, every: str | None = None) -> StreamingQuery:
     """Start or resume a job. It ends once it has caught up, unless it polls ``every`` interval."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    if spark.conf.get(_OPEN_FILES_SETTING, None) is not None:
+        return writer.start()
+    # A stream copies the session's settings as it starts, so this does not outlast the call.
+    spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES)
     try:
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        return writer.trigger(**trigger).start()
+        return writer.start()
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        spark.conf.unset(_OPEN_FILES_SETTING)

@@ -40,6 +40,7 @@ class Study:
         self.waves = sources.waves
         self.years = [wave.year for wave in self.waves]
         self.definitions = Definitions(sources, ignored_rules)
+        self._prepared: set[str] = set()
         prepare_for_wide_tables(self.spark)
 
     @classmethod
@@ -80,12 +81,14 @@ class Study:
             for year in self.years:
                 self.sources.column_types(respondent, year)
 
-        tasks = [lambda: self.catalog, *(partial(open_files, respondent) for respondent in files)]
+        steps = {"catalog": lambda: self.catalog}
+        steps |= {respondent: partial(open_files, respondent) for respondent in files}
         if schools:
-            tasks.append(lambda: self._school_lookup)
+            steps["schools"] = lambda: self._school_lookup
         if captions:
-            tasks.append(lambda: self.captions)
-        concurrently(self.spark, tasks)
+            steps["captions"] = lambda: self.captions
+        concurrently(self.spark, [step for name, step in steps.items() if name not in self._prepared])
+        self._prepared.update(steps)
         return self
 
     def _has_variable(self, item: Item, name: str | None) -> bool:
