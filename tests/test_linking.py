@@ -43,10 +43,11 @@ def linked(spark):
     forms = []
     for asked in questionnaires(items):
         trait = random.normal(*TRAIT[asked.survey_year], 20_000)
-        responses = {name: slope * trait + random.normal(size=len(trait)) for name, (slope, *_) in TRUTH.items()}
-        answers = np.column_stack(
-            [np.digitize(responses[it.indicator_id], cuts[it.indicator_id, it.survey_year]) for it in asked.items]
-        ).astype(object)
+        columns = []
+        for item in asked.items:
+            response = TRUTH[item.indicator_id][0] * trait + random.normal(size=len(trait))
+            columns.append(np.digitize(response, cuts[item.indicator_id, item.survey_year]))
+        answers = np.column_stack(columns).astype(object)
         answers[random.random(answers.shape) < 0.1] = None
         forms += [{"first_slot": asked.first_slot, "answers": row} for row in answers.tolist()]
     calibrated = linking.calibrate(small_frame(spark, forms, "first_slot int, answers array<double>"), items)

@@ -11,9 +11,10 @@ import pytest
 
 from tests.support import assert_same_rows, copy_study, expected_rows, rows_of, sample_folder, stated
 from wavetally import Study
-from wavetally.analysis import bootstrap, clusters
+from wavetally.analysis import bootstrap, clusters, logistic
 from wavetally.analysis.panel import SchoolPanel
 from wavetally.queries.registry import REPORTS
+from wavetally.sources.small import small_frame
 
 BATTERY = ["topic_code", "respondent", "survey_year"]
 
@@ -123,13 +124,18 @@ def test_a_regression_on_dependent_predictors_has_no_coefficients(spark, odd_fol
     assert found.loc[2025].coefficient.notna().all()
 
 
+def raking_frame(folder):
+    schools = table("school_attributes", folder).merge(table("registry_rows", folder))
+    schools = schools.dropna(subset="enrollment").query("region_code in (1, 2)")
+    students = """SELECT case_no, survey_year, schid AS school_id, grade, sex FROM student_answers
+        WHERE grade IN (1, 2, 3) AND sex IN (1, 2)"""
+    return schools, expected_rows(students, folder).to_pandas().merge(schools)
+
+
 def test_raking_weights(spark, folder):
     margins = ["region_code", "grade", "sex"]
     found = report(spark, "raking_weights", folder, "survey_year", *margins)
-    schools = table("school_attributes", folder).merge(table("registry_rows", folder))
-    schools = schools.dropna(subset="enrollment").query("region_code in (1, 2)")
-    students = expected_rows("SELECT survey_year, schid AS school_id, grade, sex FROM student_answers", folder)
-    forms = students.to_pandas().merge(schools).query("grade in (1, 2, 3) and sex in (1, 2)")
+    schools, forms = raking_frame(folder)
     for year, sample in forms.groupby("survey_year"):
         pupils = pd.DataFrame(
             (school.region_code, grade, sex, count)
@@ -144,6 +150,18 @@ def test_raking_weights(spark, folder):
         assert found.loc[year].to_numpy() == close(expected.to_numpy())
 
 
+def test_weighted_topic_scores(spark, folder):
+    found = report(spark, "weighted_topic_scores", folder, "topic_code", "survey_year")
+    forms = raking_frame(folder)[1].merge(REPORTS["raking_weights"](spark, folder).toPandas())
+    answers = table("scored_answers", folder).query("respondent == 'student'").merge(forms)
+    items = answers.eval("product = score * weight").groupby(["topic_code", "survey_year", "indicator_id"])
+    means = {"plain": items.score.mean(), "weighted": items["product"].sum() / items.weight.sum()}
+    expected = pd.DataFrame(means).groupby(["topic_code", "survey_year"]).mean()
+    assert list(found.index) == list(expected.index)
+    assert found[["unweighted_score", "weighted_score"]].to_numpy() == close(expected.to_numpy())
+    assert found.bias.to_numpy() == close((expected.plain - expected.weighted).to_numpy())
+
+
 def test_parent_response_model_is_the_maximum_likelihood_fit(spark, folder):
     found = report(spark, "parent_response_model", folder, "survey_year", "stuid").reset_index()
     eligible = """SELECT survey_year, case_no AS student_case_no, schid AS school_id, sex, grade,
@@ -168,12 +186,32 @@ def test_parent_response_model_survives_when_no_parent_answers(spark, odd_folder
     assert len(chances) and chances.between(0, 1e-6).all()
 
 
-def test_approximate_quantiles_stay_within_their_ranks(spark):
-    folder = sample_folder("sf0.01")
+def test_a_logistic_fit_recovers_when_only_its_coarse_table_is_separable(spark):
+    """The two middle rows overlap, but fall into one coarse cell. The last term is redundant."""
+    scores, labels = np.array([-0.5, -0.02, -0.001, 0.001, 0.02, 0.5]), np.array([0, 0, 1, 0, 1, 1])
+    terms = np.column_stack([np.ones(6), scores, np.ones(6)])
+    rows = [{"label": bool(label), "terms": own} for label, own in zip(labels, terms, strict=True)]
+    coefficients = logistic.fit(small_frame(spark, rows, "label boolean, terms array<double>"), 3)
+    assert terms.T @ (labels - 1 / (1 + np.exp(-terms @ coefficients))) == close(np.zeros(3))
+
+
+@pytest.fixture(scope="module")
+def crowded(odd_folder, tmp_path_factory):
+    """The odd study with so many students and distinct scores that the sketches have to estimate."""
+    students = """SELECT s.* REPLACE (
+            case_no * 200 + copy AS case_no, case_no * 200 + copy AS stuid,
+            cc_conversion + copy / 7 AS cc_conversion)
+        FROM student_answers s, range(200) copies(copy)"""
+    folder = copy_study(odd_folder, tmp_path_factory.mktemp("crowded") / "study", student_answers=students)
+    described = table("dim_indicator", folder)[["indicator_id", "topic_code", "stat_type", "display_scope"]]
+    return folder, with_overall(table("micro_publish", folder).merge(described))
+
+
+def test_approximate_quantiles_stay_within_their_ranks(spark, crowded):
+    folder, micro = crowded
     key = ["indicator_id", "survey_year", "region_code"]
     found = report(spark, "approx_quantiles", folder, *key)
-    chosen = table("dim_indicator", folder).query("stat_type in ('continuous', 'score100')")
-    groups = with_overall(table("micro_publish", folder).merge(chosen.indicator_id)).groupby(key)
+    groups = micro.query("stat_type in ('continuous', 'score100')").groupby(key)
     assert len(found) == len(groups)
     for group, rows in groups:
         values = np.sort(rows.value.dropna())
@@ -188,15 +226,18 @@ def test_approximate_quantiles_stay_within_their_ranks(spark):
             assert low <= estimate <= high
 
 
-def test_approximate_respondent_counts_are_exact_while_they_are_small(spark, folder):
+def test_approximate_counts_are_exact_while_small_and_close_beyond(spark, crowded):
+    folder, micro = crowded
     key = [*BATTERY, "region_code"]
-    visible = table("dim_indicator", folder).query("display_scope != 'hidden'")
-    answers = table("micro_publish", folder).dropna(subset="value").merge(visible)
-    counts = {"value": "size", "respondent_id": "nunique", "school_id": "nunique"}
-    expected = with_overall(answers).groupby(key).agg(counts)
+    answers = micro.query("display_scope != 'hidden'").dropna(subset="value")
+    expected = answers.groupby(key).agg({"value": "size", "respondent_id": "nunique", "school_id": "nunique"})
     found = report(spark, "approx_respondent_counts", folder, *key)
     assert list(found.index) == list(expected.index)
-    assert (found.to_numpy() == expected.to_numpy()).all()
+    assert list(found.n_answers) == list(expected.value)
+    assert list(found.approx_schools) == list(expected.school_id)
+    errors = abs(found.approx_respondents.to_numpy() - expected.respondent_id)
+    assert errors.any()
+    assert (errors <= np.where(expected.respondent_id > 2**14, 0.05 * expected.respondent_id, 0)).all()
 
 
 def plain_bootstrap(folder, topics, replicates):

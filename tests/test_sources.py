@@ -17,7 +17,7 @@ from wavetally.operators.headers import unambiguous_headers
 from wavetally.operators.micro import net_tally
 from wavetally.plans.star import topic_scores
 from wavetally.sources.csv_tables import read_csv, read_header, text_schema, write_csv
-from wavetally.sources.releases import Draft, find_release
+from wavetally.sources.releases import Draft, find_release, unused_folders
 from wavetally.sources.scratch import scratch_folder, shared_folder
 from wavetally.sources.small import small_frame
 
@@ -67,6 +67,9 @@ def test_a_release_counts_only_once_it_is_published(spark, tmp_path):
     assert rows_of(latest.read("kept")) == [(0,), (1,), (5,)]
     assert earlier.read("dropped").count() == 2
 
+    Draft(spark, root).write("under_way", spark.range(1))
+    assert unused_folders(spark, root) == [f"{root}/release-000001/dropped", f"{root}/release-000002/kept"]
+
 
 def test_scratch_folders_lie_in_the_shared_folder_and_remove_only_themselves(spark):
     with scratch_folder(spark) as outer:

@@ -38,7 +38,7 @@ class Fieldwork:
 
     def run(self):
         writer = jobs.from_inbox(self.job, self.study, str(self.inbox), self.output, YEARS)
-        runner.start(self.study.spark, writer).awaitTermination()
+        runner.start(writer).awaitTermination()
         return find_release(self.study.spark, self.output)
 
     def crash(self, monkeypatch, *, after_publishing):

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from wavetally.config import CITY, OVERALL, RURAL
 from wavetally.functions.numeric import round_exact, round_scaled
 from wavetally.functions.sql import derive, is_in, named
+from wavetally.operators.joins import attach_totals
 
 
 def _with_series_change(rows: DataFrame, name: str, column: str) -> DataFrame:
@@ -55,12 +56,11 @@ def distribution_shift(
     by_year = {f"pct_{year}": f"max(if(survey_year = {year}, pct, NULL))" for year in (before, after)}
     shares = distribution.where(in_years).groupBy("indicator_id", "code").agg(*named(**by_year))
     shift = round_scaled(f"coalesce({new}, 0) - coalesce({old}, 0)", 2)
-    whole = "OVER (PARTITION BY indicator_id)"
-    shifts = derive(
-        shares,
-        shift=shift,
-        total_shift=f"sum(rint(abs({shift}) * 100)) {whole} / 200",
-        in_both=f"count({old}) {whole} > 0 AND count({new}) {whole} > 0",
+    shifts = attach_totals(
+        derive(shares, shift=shift),
+        ["indicator_id"],
+        total_shift="sum(rint(abs(shift) * 100)) / 200",
+        in_both=f"count({old}) > 0 AND count({new}) > 0",
     )
     labels = (
         value_labels.where(f"{in_years} AND label IS NOT NULL")

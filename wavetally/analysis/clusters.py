@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -21,9 +22,12 @@ from wavetally.sources.small import fetch_rows, small_frame
 
 CLUSTERS = 4
 SUMMARY_SIZE = 4_096
-STARTS = 64
+STARTS = 100
 MAX_ITERATIONS = 100
 
+# A competing start is followed only while a step still saves this share of its cost.
+TRIAL_GAIN = 0.001
+
 # Refining ends once at most this share of the schools would still change cluster.
 SETTLED_SHARE = 0.002
 
@@ -59,8 +63,9 @@ def school_profiles(topic_scores: DataFrame) -> Profiles:
     )
     topics = fetch_rows(numbered, "topics")
     width = max((topic["n_topics"] for topic in topics), default=1)
+    places = small_frame(scores.sparkSession, topics, numbered.schema)
     rows = (
-        scores.join(small_frame(scores.sparkSession, topics, numbered.schema), ["survey_year", "topic_code"])
+        scores.join(F.broadcast(places), ["survey_year", "topic_code"])
         .groupBy("survey_year", "school_id")
         .agg(
             *named(
@@ -96,33 +101,41 @@ def summarise(profiles: Profiles, size: int) -> dict[int, tuple[np.ndarray, np.n
     return summaries
 
 
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.einsum("ij,ij->i", gaps, gaps) for gaps in points - centres[:, None]])
+def _seed(points: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator) -> np.ndarray:
+    """Starting centres by k-means++ (Arthur and Vassilvitskii, 2007)."""
+    centres, odds, nearest = [], weights, np.inf
+    for _ in range(clusters):
+        centres.append(random.choice(points, p=odds / odds.sum()))
+        nearest = np.minimum(nearest, ((points - centres[-1]) ** 2).sum(axis=1))
+        odds = weights * nearest
+    return np.array(centres)
+
+
+def _descend(
+    points: np.ndarray, weights: np.ndarray, centres: np.ndarray, min_gain: float
+) -> tuple[float, np.ndarray]:
+    """Lloyd's algorithm on a summary, until a step saves less than the share ``min_gain`` of the cost."""
+    squares = weights @ (points**2).sum(axis=1)
+    best = np.inf, centres
+    for _ in range(MAX_ITERATIONS):
+        closeness = 2 * centres @ points.T - (centres**2).sum(axis=1, keepdims=True)
+        members = (closeness.argmax(axis=0) == np.arange(len(centres))[:, None]) * weights
+        cost = squares - weights @ closeness.max(axis=0)
+        if cost >= best[0] * (1 - min_gain) or not members.any(axis=1).all():
+            break
+        best = cost, centres
+        centres = members @ points / members.sum(axis=1, keepdims=True)
+    return best
 
 
 def best_centres(points: np.ndarray, weights: np.ndarray, clusters: int) -> np.ndarray:
-    """The best of many k-means++ starts (Arthur and Vassilvitskii, 2007) on distinct points."""
+    """The centres that the best of many starts reaches on distinct, weighted points."""
     if len(points) <= clusters:
         return points
     random = np.random.default_rng(0)
-
-    def attempt() -> tuple[float, np.ndarray]:
-        centres, odds = points[:0], weights
-        for _ in range(clusters):
-            centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
-            odds = weights * _squared_distances(points, centres).min(axis=1)
-        best = np.inf, centres
-        for _ in range(MAX_ITERATIONS):
-            distances = _squared_distances(points, centres)
-            members = np.eye(clusters)[distances.argmin(axis=1)].T * weights
-            cost = weights @ distances.min(axis=1)
-            if cost >= best[0] or not members.any(axis=1).all():
-                break
-            best = cost, centres
-            centres = members @ points / members.sum(axis=1, keepdims=True)
-        return best
-
-    return min((attempt() for _ in range(STARTS)), key=lambda outcome: outcome[0])[1]
+    seeds = (_seed(points, weights, clusters, random) for _ in range(STARTS))
+    _, winner = min((_descend(points, weights, seed, TRIAL_GAIN) for seed in seeds), key=itemgetter(0))
+    return _descend(points, weights, winner, 0)[1]
 
 
 def _squared_distance(centre: str, width: int) -> str:

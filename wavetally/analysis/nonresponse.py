@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from itertools import combinations_with_replacement
+from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wavetally.analysis import logistic, scores
 from wavetally.analysis.families import link_families
 from wavetally.analysis.workers import ship_code_with_tasks
 from wavetally.config import CITY, REGISTRY, RURAL
@@ -17,14 +18,17 @@ from wavetally.functions.sql import array_of, derive, is_in, named
 from wavetally.operators import schools
 from wavetally.operators.forms import doubles
 from wavetally.operators.frames import stack
+from wavetally.session import concurrently
 from wavetally.sources.scratch import pin
-from wavetally.sources.small import fetch_rows, small_frame
 from wavetally.study import Study
 
 MARGINS = ("region_code", "grade", "sex")
 MAX_RAKING_PASSES = 200
 RAKING_TOLERANCE = 1e-9
 
+# The schools whose pupils the registry can place on every margin.
+_IN_FRAME = f"enrollment IS NOT NULL AND region_code IN ({CITY}, {RURAL})"
+
 # The terms of the parent response model. The test score is centred to keep the fit well scaled.
 RESPONSE_TERMS = (
     "1",
@@ -34,10 +38,6 @@ RESPONSE_TERMS = (
     "int(student_grade = 3)",
     f"int(region_code <=> {RURAL})",
 )
-MAX_NEWTON_STEPS = 50
-
-# A step that promises less log-likelihood per student than this has nothing left to gain.
-_CONVERGED = 1e-18
 
 
 def _in_sample(prefix: str = "") -> str:
@@ -69,7 +69,6 @@ def raking_weights(study: Study) -> DataFrame:
     Forms of one region, grade and sex get the same weight, so the fit needs only their counts:
     twelve cells per wave.
     """
-    in_frame = f"enrollment IS NOT NULL AND region_code IN ({CITY}, {RURAL})"
     registry = derive(
         schools.current_registry(study.sources.raw_table(REGISTRY), study.waves),
         region_code=schools.registry_code(schools.CODE_VARIABLES["region_code"]),
@@ -79,14 +78,14 @@ def raking_weights(study: Study) -> DataFrame:
         f"struct({grade} AS grade, {sex} AS sex, {variable} AS pupils)"
         for (grade, sex), variable in schools.PUPIL_VARIABLES.items()
     )
-    pupils = registry.where(in_frame).selectExpr("survey_year", "region_code", f"inline({counts})")
+    pupils = registry.where(_IN_FRAME).selectExpr("survey_year", "region_code", f"inline({counts})")
     by_school = (
         study.sources.raw_table("student")
         .where(_in_sample())
         .groupBy("survey_year", *named(school_id="schid", grade="int(grade)", sex="int(sex)"))
         .agg(*named(n_students="count(*)"))
     )
-    sample = by_school.join(registry.where(in_frame), ["school_id", "survey_year"])
+    sample = by_school.join(registry.where(_IN_FRAME), ["school_id", "survey_year"])
     cells = (
         stack([pupils, sample.select("survey_year", *MARGINS, "n_students")])
         .groupBy("survey_year", *MARGINS)
@@ -104,82 +103,27 @@ def raking_weights(study: Study) -> DataFrame:
     return cells.groupBy("survey_year").applyInArrow(fit, schema).where("n_students > 0")
 
 
-def _newton_step(gradient: np.ndarray, curvature: np.ndarray) -> tuple[np.ndarray, float]:
-    """The step to take, the shortest one if terms are redundant, and the gain that it promises."""
-    step = np.linalg.lstsq(curvature, gradient, rcond=1e-12)[0]
-    return step, gradient @ step
+def weighted_topic_scores(study: Study) -> DataFrame:
+    """Each student topic's score over the raked forms, with and without their weights.
 
-
-def _fit_coarse_cells(cells: DataFrame) -> dict[int, np.ndarray]:
-    """A first fit per year, on terms rounded to hundredths, of which there are a few thousand."""
-    size = len(RESPONSE_TERMS)
-    coarse = cells.groupBy("survey_year", F.expr("transform(terms, term -> rint(term * 100))")).agg(
-        *named(
-            terms=array_of(f"sum(terms[{at}] * n) / sum(n)" for at in range(size)),
-            n="sum(n)",
-            n_true="sum(n_true)",
-        )
-    )
-    rows = fetch_rows(coarse.select("survey_year", "terms", "n", "n_true"), "coarse cells")
-    fits = {}
-    for year in {row["survey_year"] for row in rows}:
-        terms, n, n_true = (
-            np.array([row[name] for row in rows if row["survey_year"] == year])
-            for name in ("terms", "n", "n_true")
+    ``bias`` is how far leaving the weights out, as the published figures do, raises the score.
+    """
+    items = scores.scored_items(study.prepare(["student"], schools=True), ["student"])
+    forms = study.attach_schools(study.cleaned_forms(items, "grade", "sex").where(_in_sample()))
+    cells = scores.item_scores(scores.answer_totals(forms.where(_IN_FRAME), items, *MARGINS), items)
+    by_item = (
+        cells.join(F.broadcast(raking_weights(study)), ["survey_year", *MARGINS])
+        .groupBy("topic_code", "survey_year", "slot")
+        .agg(
+            *named(
+                plain="sum(score * n_answers) / sum(n_answers)",
+                weighted="try_divide(sum(score * n_answers * weight), sum(n_answers * weight))",
+            )
         )
-        fits[year] = np.zeros(size)
-        for _ in range(MAX_NEWTON_STEPS):
-            chance = (1 + np.tanh(terms @ fits[year] / 2)) / 2
-            curvature = (terms.T * n * chance * (1 - chance)) @ terms
-            step, gain = _newton_step(terms.T @ (n_true - n * chance), curvature)
-            fits[year] += step
-            if gain <= _CONVERGED * n.sum():
-                break
-    return fits
-
-
-def _with_probability(rows: DataFrame, fits: Mapping[int, np.ndarray]) -> DataFrame:
-    coefficients = small_frame(
-        rows.sparkSession,
-        [{"survey_year": year, "fit": fit.tolist()} for year, fit in fits.items()],
-        "survey_year int, fit array<double>",
     )
-    log_odds = " + ".join(f"terms[{at}] * fit[{at}]" for at in range(len(RESPONSE_TERMS)))
-    return derive(
-        rows.join(F.broadcast(coefficients), "survey_year"),
-        probability=f"1 / (1 + exp(-({log_odds})))",
-    )
-
-
-def _fit_logistic(cells: DataFrame) -> dict[int, np.ndarray]:
-    """Maximum likelihood coefficients per year, for rows of ``terms``, ``n`` and ``n_true``.
-
-    Each Newton step is one aggregation over all rows. The coarse start leaves one or two to take.
-    """
-    size = len(RESPONSE_TERMS)
-    products = list(combinations_with_replacement(range(size), 2))
-    sums = named(
-        n="sum(n)",
-        gradient=array_of(f"sum((n_true - n * probability) * terms[{at}])" for at in range(size)),
-        curvature=array_of(
-            f"sum(n * probability * (1 - probability) * terms[{i}] * terms[{j}])" for i, j in products
-        ),
+    return by_item.groupBy("topic_code", "survey_year").agg(
+        *named(unweighted_score="avg(plain)", weighted_score="avg(weighted)", bias="avg(plain - weighted)")
     )
-    fits = _fit_coarse_cells(cells)
-    unsettled = set(fits)
-    for _ in range(MAX_NEWTON_STEPS):
-        if not unsettled:
-            break
-        predicted = _with_probability(cells, {year: fits[year] for year in unsettled})
-        for wave in fetch_rows(predicted.groupBy("survey_year").agg(*sums), "waves"):
-            curvature = np.zeros((size, size))
-            for (i, j), value in zip(products, wave["curvature"], strict=True):
-                curvature[i, j] = curvature[j, i] = value
-            step, gain = _newton_step(np.array(wave["gradient"]), curvature)
-            fits[wave["survey_year"]] += step
-            if gain <= _CONVERGED**0.5 * 1e-3 * wave["n"]:
-                unsettled.remove(wave["survey_year"])
-    return fits
 
 
 def parent_response_model(study: Study) -> DataFrame:
@@ -195,10 +139,12 @@ def parent_response_model(study: Study) -> DataFrame:
     located = study.attach_schools(
         eligible.withColumnsRenamed({"student_schid": "school_id", "student_case_no": "case_no"})
     )
-    rows = pin(
-        located.selectExpr(
-            "survey_year", "stuid", "status = 'both' AS has_parent", f"{doubles(RESPONSE_TERMS)} AS terms"
-        )
-    )
-    fits = _fit_logistic(derive(rows, n="1", n_true="int(has_parent)"))
-    return _with_probability(rows, fits).select("survey_year", "stuid", "has_parent", "probability")
+    labelled = ("survey_year", "stuid", "status = 'both' AS label")
+    rows = pin(located.selectExpr(*labelled, f"{doubles(RESPONSE_TERMS)} AS terms"))
+
+    def predict(year: int) -> DataFrame:
+        wave = rows.where(f"survey_year = {year}")
+        chance = logistic.probability(logistic.fit(wave, len(RESPONSE_TERMS)))
+        return wave.selectExpr("survey_year", "stuid", "label AS has_parent", f"{chance} AS probability")
+
+    return stack(concurrently(study.spark, [partial(predict, year) for year in study.years]))

@@ -12,6 +12,7 @@ from wavetally.config import PEOPLE
 from wavetally.functions.numeric import accurate_sum, round_exact
 from wavetally.functions.sql import derive, named
 from wavetally.operators.items import Item
+from wavetally.operators.joins import attach_totals
 from wavetally.schemas import TOPIC_KEY
 from wavetally.sources.scratch import pin
 from wavetally.study import Study
@@ -52,7 +53,7 @@ class SchoolPanel:
 
     @cached_property
     def item_scores(self) -> DataFrame:
-        return scores.school_item_scores(self.totals, self.items)
+        return scores.item_scores(self.totals, self.items)
 
     def _prev(self, column: str) -> str:
         return f"if(survey_year = {self.prev_year}, {column}, NULL)"
@@ -76,12 +77,8 @@ class SchoolPanel:
             )
         )
         changes = both_waves.where("delta IS NOT NULL")
-        averages = changes.groupBy(*TOPIC_KEY).agg(
-            *named(average=f"{accurate_sum('delta')} / count(*)")
-        )
-        compared = changes.join(F.broadcast(averages), list(TOPIC_KEY)).selectExpr(
-            *changes.columns, "delta - average AS delta_vs_average"
-        )
+        averaged = attach_totals(changes, TOPIC_KEY, average=f"{accurate_sum('delta')} / count(*)")
+        compared = averaged.selectExpr(*changes.columns, "delta - average AS delta_vs_average")
         return _rounded(compared, "delta", "delta_vs_average")
 
     def balanced_changes(self) -> DataFrame:

@@ -14,11 +14,18 @@ from wavetally.functions.text import nfc
 from wavetally.operators.cleaning import clean_cells
 from wavetally.operators.frames import stack
 from wavetally.operators.items import Item, attach_items
+from wavetally.operators.statistics import also_overall
+from wavetally.schemas import INDICATOR_KEY
 from wavetally.sources.scratch import pin
 
 # A blank share that moves by this many points suggests a changed response base.
 SUSPICIOUS_SHIFT = 10
 
+# Customary limits of disclosure control for a published cell.
+MIN_ANSWERS = 10
+MIN_SCHOOLS = 3
+MAX_SCHOOL_PCT = 50
+
 _ITEM_KEY = ("indicator_id", "survey_year")
 
 
@@ -178,6 +185,27 @@ def quality_matrix(statistics: DataFrame, indicators: DataFrame, years: Sequence
     return described.join(by_year, "indicator_id", "left")
 
 
+def small_cells(micro: DataFrame) -> DataFrame:
+    """What each indicator fact rests on, and whether it could give a person or a school away.
+
+    ``problem`` is the first that fits of ``few_answers``, ``few_schools`` and ``dominant_school``,
+    or null.
+    """
+    by_school = micro.where("value IS NOT NULL").groupBy(*INDICATOR_KEY, "school_id").count()
+    largest = "coalesce(max(if(school_id IS NOT NULL, count, NULL)), 0)"
+    sizes = named(
+        n_valid="sum(count)", n_schools="count(school_id)", largest_school_pct=percent(largest, "sum(count)")
+    )
+    return derive(
+        also_overall(by_school).groupBy(*INDICATOR_KEY).agg(*sizes),
+        problem=f"""CASE
+            WHEN n_valid < {MIN_ANSWERS} THEN 'few_answers'
+            WHEN n_schools < {MIN_SCHOOLS} THEN 'few_schools'
+            WHEN largest_school_pct > {MAX_SCHOOL_PCT} THEN 'dominant_school'
+        END""",
+    )
+
+
 def normalize_remarks(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The whole free text of each form in Unicode NFC, and whether that changed it."""
     remarks = stack(

@@ -10,10 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from wavetally.config import PEOPLE
-from wavetally.functions.sql import array_of, literal, named
+from wavetally.functions.sql import array_of, derive, literal, named
 from wavetally.operators.cleaning import cleaned_answer
 from wavetally.operators.forms import FORM_COLUMNS, doubles
-from wavetally.operators.items import Item, Questionnaire, attach_items, questionnaires
+from wavetally.operators.items import Item, Questionnaire, attach_items, longest_questionnaire
 from wavetally.study import Study
 
 SCHOOL_TOPIC_KEY = ("school_id", "survey_year", "respondent", "topic_code")
@@ -68,26 +68,21 @@ def respondent_topic_scores(study: Study) -> DataFrame:
     return forms.selectExpr(*FORM_COLUMNS, "inline_outer(topics)").where("n_items > 0")
 
 
-def school_totals(study: Study, items: Sequence[Item]) -> DataFrame:
-    """Per school and questionnaire, the arrays ``counts`` and ``sums`` of its cleaned answers.
+def answer_totals(forms: DataFrame, items: Sequence[Item], *keys: str) -> DataFrame:
+    """Per questionnaire and value of ``keys``, the arrays ``counts`` and ``sums`` of cleaned forms.
 
-    Forms are added up side by side as they are scanned, so a school of any size sends one row per
+    Forms are added up side by side as they are scanned, so a group of any size sends one row per
     task into the shuffle.
     """
-    width = max((len(asked.items) for asked in questionnaires(items)), default=0)
-    answers = [f"get(answers, {place})" for place in range(width)]
-    counts = array_of(f"count({answer})" for answer in answers)
-    return (
-        study.cleaned_forms(items)
-        .where("school_id IS NOT NULL")
-        .groupBy("school_id", "first_slot")
-        .agg(
-            *named(
-                counts=f"CAST({counts} AS ARRAY<BIGINT>)",
-                sums=doubles([f"sum({answer})" for answer in answers]),
-            )
-        )
-    )
+    answers = [f"get(answers, {place})" for place in range(longest_questionnaire(items))]
+    counts = f"CAST({array_of(f'count({answer})' for answer in answers)} AS ARRAY<BIGINT>)"
+    sums = doubles([f"sum({answer})" for answer in answers])
+    return forms.groupBy(*keys, "first_slot").agg(*named(counts=counts, sums=sums))
+
+
+def school_totals(study: Study, items: Sequence[Item]) -> DataFrame:
+    """The ``answer_totals`` of each school."""
+    return answer_totals(study.cleaned_forms(items).where("school_id IS NOT NULL"), items, "school_id")
 
 
 def score_totals(totals: DataFrame, items: Sequence[Item]) -> DataFrame:
@@ -98,21 +93,45 @@ def score_totals(totals: DataFrame, items: Sequence[Item]) -> DataFrame:
     return described.selectExpr("*", f"{score} AS score").drop("total", *scale)
 
 
-def school_item_scores(totals: DataFrame, items: Sequence[Item]) -> DataFrame:
-    """``school_totals`` as one row per school and answered item, with its mean ``score``."""
+def item_scores(totals: DataFrame, items: Sequence[Item]) -> DataFrame:
+    """``answer_totals`` as one row per group and answered item, with its mean ``score``."""
     cells = totals.selectExpr("*", "posexplode(counts) AS (place, n_answers)").where("n_answers > 0")
-    return score_totals(
-        cells.selectExpr(
-            "school_id", "first_slot", "first_slot + place AS slot", "n_answers", "sums[place] AS total"
-        ),
-        items,
-    )
+    by_slot = derive(cells, slot="first_slot + place", total="sums[place]")
+    return score_totals(by_slot.drop("place", "counts", "sums"), items)
 
 
-def school_topic_scores(item_scores: DataFrame) -> DataFrame:
+def school_topic_scores(study: Study, respondents: Sequence[str] = PEOPLE) -> DataFrame:
     """Each school's topic scores, in which every answered indicator weighs the same."""
+    items = scored_items(study, respondents)
+    by_item = item_scores(school_totals(study, items), items)
     # Keeping first_slot in the key lets this reuse the partitioning of the school totals.
-    scores = item_scores.groupBy("first_slot", *SCHOOL_TOPIC_KEY).agg(
+    scores = by_item.groupBy("first_slot", *SCHOOL_TOPIC_KEY).agg(
         *named(n_indicators="int(count(*))", n_answers="sum(n_answers)", score="avg(score)")
     )
     return scores.drop("first_slot")
+
+
+def school_variance_share(form_scores: DataFrame) -> DataFrame:
+    """Per topic and wave, how much of the variance of ``respondent_topic_scores`` lies between schools.
+
+    ``icc`` is the one-way analysis of variance estimate, which can fall below 0. ``design_effect``
+    is how many times more forms the clustered sample needs than a simple random one (Kish, 1965).
+    """
+    key = ("topic_code", "respondent", "survey_year")
+    schools = form_scores.where("school_id IS NOT NULL").groupBy(*key, "school_id")
+    by_school = schools.agg(*named(n="count(*)", mean="avg(score)", squares="var_pop(score) * count(*)"))
+    sums = by_school.groupBy(*key).agg(
+        *named(
+            n_forms="sum(n)",
+            n_schools="count(*)",
+            within="try_divide(sum(squares), sum(n) - count(*))",
+            across="try_divide(sum(n * mean * mean) - pow(sum(n * mean), 2) / sum(n), count(*) - 1)",
+            typical_size="sum(pow(n, 2)) / sum(n)",
+            varies="sum(squares) > 1e-12 OR max(mean) - min(mean) > 1e-9",
+        )
+    )
+    balanced_size = "try_divide(n_forms - typical_size, n_schools - 1)"
+    icc = f"if(varies, try_divide(across - within, across + ({balanced_size} - 1) * within), NULL)"
+    return sums.selectExpr(
+        *key, "n_forms", "n_schools", f"{icc} AS icc", f"1 + (typical_size - 1) * {icc} AS design_effect"
+    )

@@ -24,7 +24,7 @@ from wavetally.queries.registry import REPORTS
 from wavetally.session import session_builder
 from wavetally.sources.csv_tables import write_csv
 from wavetally.sources.inputs import Sources
-from wavetally.sources.releases import current_release
+from wavetally.sources.releases import current_release, unused_folders
 from wavetally.streaming import jobs, runner
 from wavetally.study import Study
 
@@ -134,7 +134,7 @@ def correct(spark: SparkSession, args: Namespace) -> None:
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Start or resume a streaming job on the Parquet files that arrive in an inbox."""
     writer = jobs.from_inbox(args.job, _study(spark, args), args.inbox, args.output, args.years)
-    runner.start(spark, writer, args.every).awaitTermination()
+    runner.start(writer, args.every).awaitTermination()
 
 
 def report(spark: SparkSession, args: Namespace) -> None:
@@ -146,6 +146,19 @@ def report(spark: SparkSession, args: Namespace) -> None:
         _show(rows)
 
 
+def tables(spark: SparkSession, args: Namespace) -> None:
+    """List where the tables of a folder's current release lie."""
+    release = current_release(spark, args.folder)
+    for name in release.tables:
+        print(name, *release.folders(name), sep="\t")
+
+
+def unused(spark: SparkSession, args: Namespace) -> None:
+    """List what earlier and stopped runs left in a folder and is no longer needed."""
+    for folder in unused_folders(spark, args.folder):
+        print(folder)
+
+
 def _years_option(parser: argparse.ArgumentParser, flag: str, waves: Sequence[Wave], what: str) -> None:
     default = [wave.year for wave in waves]
     parser.add_argument(
@@ -178,6 +191,8 @@ def _parser() -> argparse.ArgumentParser:
     add("export", export, "study", "output")
     add("export-local", export_local, "study", "output")
     add("correct", correct, "uploads", "delivery")
+    add("tables", tables, "folder")
+    add("unused", unused, "folder")
     streaming = add("stream", stream, "study", "inbox", "output")
     streaming.add_argument("--job", required=True, choices=jobs.NAMES)
     streaming.add_argument("--every", help="keep polling at this interval, such as '10 minutes'")

@@ -30,14 +30,15 @@ def round_exact(x: str, digits: int) -> str:
     Spark's ``round`` and ``bround`` work on the printed digits instead. Here, if the scaled value
     lands on a half, the error of that multiplication says on which side the true value lies. The
     error is recovered by splitting ``x`` into its leading 24 bits and the rest, both of which
-    scale exactly for up to 10 digits (Dekker, 1971). ``x`` is repeated, so pass a column name.
+    scale exactly for up to 10 digits (Dekker, 1971).
     """
-    x = f"({x})"
     scale = f"1e{digits}D"
-    scaled = f"{x} * {scale}"
-    error = f"(float({x}) * {scale} - {scaled}) + ({x} - float({x})) * {scale}"
+    scaled = f"x * {scale}"
+    error = f"(float(x) * {scale} - {scaled}) + (x - float(x)) * {scale}"
     nudge = f"if(abs({scaled} % 1) = 0.5D, signum({error}) / 2, 0D)"
-    return f"(if(abs({scaled}) < {2**53}D, rint({scaled} + {nudge}) / {scale}, {x}) + 0D)"
+    rounded = f"if(abs({scaled}) < {2**53}D, rint({scaled} + {nudge}) / {scale}, x) + 0D"
+    # The lambda only serves to name the value, which is then computed once.
+    return f"transform(array({x}), x -> {rounded})[0]"
 
 
 def accurate_sum(x: str, weight: str = "1") -> str:

@@ -18,6 +18,7 @@ from wavetally.functions.numeric import mean_of_hundredths, percent, round_scale
 from wavetally.functions.sql import derive, is_in, named
 from wavetally.operators.captions import Captions
 from wavetally.operators.items import CODED_TYPES
+from wavetally.operators.joins import attach_totals
 from wavetally.schemas import TOPIC_KEY
 
 CANDIDATE = "candidate"
@@ -44,8 +45,9 @@ def answer_distribution(tally: DataFrame, indicators: DataFrame) -> DataFrame:
         .groupBy("indicator_id", "survey_year", *named(code="value"))
         .agg(*named(n_valid="sum(n)"))
     )
-    total = "sum(n_valid) OVER (PARTITION BY indicator_id, survey_year)"
-    return derive(counts, pct=round_scaled(percent("n_valid", total), 2))
+    # An item without labels may have any number of codes, which rules out a window.
+    with_totals = attach_totals(counts, ["indicator_id", "survey_year"], total="sum(n_valid)")
+    return derive(with_totals, pct=round_scaled(percent("n_valid", "total"), 2)).drop("total")
 
 
 def label_distribution(

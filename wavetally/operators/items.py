@@ -151,6 +151,11 @@ def questionnaires(items: Sequence[Item]) -> list[Questionnaire]:
     return runs
 
 
+def longest_questionnaire(items: Sequence[Item]) -> int:
+    """The most answers that one packed form of these items can hold."""
+    return max((len(asked.items) for asked in questionnaires(items)), default=0)
+
+
 def attach_items(rows: DataFrame, items: Sequence[Item], *attributes: str) -> DataFrame:
     """Add attributes of the item in each row's ``slot``. The catalog's bound limits the broadcast."""
     attributes = tuple(name for name in attributes if name not in rows.columns)

@@ -1,4 +1,4 @@
-"""A many-to-one join for when both sides grow and a single key may hold much of the data."""
+"""Many-to-one joins for when a single key may hold much of the data."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wavetally.functions.sql import derive
+from wavetally.functions.sql import derive, named
 from wavetally.operators.frames import stack
 from wavetally.sources.scratch import pin
 from wavetally.sources.small import fetch_rows, has_at_most, small_frame
@@ -22,6 +22,15 @@ HEAVY_KEYS = 1_000
 SALTS_PER_PARTITION = 32
 
 
+def attach_totals(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
+    """Give each row ``aggregates`` of its group, without bringing a group into one task.
+
+    The totals are broadcast, so the keys must be few by nature, such as indicators or topics.
+    """
+    rows = pin(rows)
+    return rows.join(F.broadcast(rows.groupBy(*keys).agg(*named(**aggregates))), list(keys))
+
+
 def _fits_broadcast(table: DataFrame) -> bool:
     allowed = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
     return allowed and has_at_most(table, MAX_BROADCAST_ROWS)

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 
 from wavetally.config import FORM_WAVES, SCHOOL, Wave
 from wavetally.functions.numeric import is_whole, nan_to_null
-from wavetally.functions.sql import array_of, is_in, named
+from wavetally.functions.sql import derive, is_in, named
 from wavetally.operators.forms import doubles
-from wavetally.operators.items import Item, questionnaires
+from wavetally.operators.items import Item, longest_questionnaire
 from wavetally.schemas import SCHOOL_KEY
 
 # Registry variables, after their wave's prefix. Pupils are counted by grade and sex code.
@@ -61,47 +61,42 @@ def school_attributes(registry: DataFrame, waves: Sequence[Wave] = FORM_WAVES) -
     )
 
 
-def _places(items: Sequence[Item]) -> range:
-    lengths = [len(asked.items) for asked in questionnaires(items) if asked.respondent == SCHOOL]
-    return range(max(lengths, default=0))
-
-
-def answer_spans(forms: DataFrame, items: Sequence[Item]) -> DataFrame:
+def answer_spans(forms: DataFrame) -> DataFrame:
     """Restate packed school forms as the ``lowest`` and ``highest`` valid answer to each item.
 
     A valid answer is a count: a whole number that is not negative. Spans can be merged in any
     order and in any number of steps, which is what lets a stream keep them up to date.
     """
-    answers = [f"get(answers, {place})" for place in _places(items)]
-    valid = doubles([f"if({x} >= 0 AND {is_whole(x)}, {x} + 0D, NULL)" for x in answers])
-    return forms.selectExpr(
+    valid = f"transform(answers, x -> if(x >= 0 AND {is_whole('x')}, x + 0D, NULL))"
+    return derive(forms, valid=valid).selectExpr(
         *SCHOOL_KEY,
         "first_slot",
         "size(answers) AS n_items",
         "1L AS n_forms",
-        f"{valid} AS lowest",
-        f"{valid} AS highest",
+        "valid AS lowest",
+        "valid AS highest",
     )
 
 
 def span_aggregates(items: Sequence[Item]) -> dict[str, str]:
     """The aggregates that merge several rows of ``answer_spans`` into one."""
+    places = range(longest_questionnaire([item for item in items if not item.is_personal]))
     return {
         "first_slot": "max(first_slot)",
         "n_items": "max(n_items)",
         "n_forms": "sum(n_forms)",
-        "lowest": doubles([f"min(lowest[{place}])" for place in _places(items)]),
-        "highest": doubles([f"max(highest[{place}])" for place in _places(items)]),
+        "lowest": doubles([f"min(get(lowest, {place}))" for place in places]),
+        "highest": doubles([f"max(get(highest, {place}))" for place in places]),
     }
 
 
-def settle_spans(spans: DataFrame, items: Sequence[Item], *kept: str) -> DataFrame:
+def settle_spans(spans: DataFrame, *kept: str) -> DataFrame:
     """Turn merged spans into one packed form per school, which keeps the answers that agree.
 
     ``conflicts`` lists the slots on which the school's forms contradict each other.
     """
-    agreed = [f"if(lowest[{at}] = highest[{at}], lowest[{at}], NULL)" for at in _places(items)]
-    conflicts = [f"if(lowest[{at}] < highest[{at}], first_slot + {at}, -1)" for at in _places(items)]
+    agreed = "zip_with(lowest, highest, (low, high) -> if(low = high, low, NULL))"
+    contradicted = "transform(lowest, (low, at) -> if(low < highest[at], first_slot + at, NULL))"
     return spans.selectExpr(
         f"'{SCHOOL}' AS respondent",
         "bigint(NULL) AS case_no",
@@ -110,18 +105,17 @@ def settle_spans(spans: DataFrame, items: Sequence[Item], *kept: str) -> DataFra
         "string(school_id) AS respondent_id",
         "school_id",
         "first_slot",
-        f"slice({doubles(agreed)}, 1, n_items) AS answers",
+        f"slice({agreed}, 1, n_items) AS answers",
         "CAST(array() AS ARRAY<INT>) AS off_base",
         "n_forms",
-        f"CAST({array_of(conflicts)} AS ARRAY<INT>) AS conflicts",
+        f"array_compact({contradicted}) AS conflicts",
         *kept,
     )
 
 
 def collapse_duplicates(forms: DataFrame, items: Sequence[Item]) -> DataFrame:
     """Merge the packed forms that a school sent in a wave into one, whatever their order."""
-    spans = answer_spans(forms, items).groupBy(*SCHOOL_KEY).agg(*named(**span_aggregates(items)))
-    return settle_spans(spans, items)
+    return settle_spans(answer_spans(forms).groupBy(*SCHOOL_KEY).agg(*named(**span_aggregates(items))))
 
 
 def duplicate_note() -> str:
@@ -131,13 +125,12 @@ def duplicate_note() -> str:
 
 def conflict_counts(merged_forms: DataFrame) -> DataFrame:
     """Per wave, how many schools answered more than once and how many answers conflict."""
-    n_conflicts = "size(array_remove(conflicts, -1))"
     return merged_forms.groupBy("survey_year").agg(
         *named(
             n_forms="sum(n_forms)",
             n_schools="count(*)",
             n_repeating_schools="count_if(n_forms > 1)",
-            n_conflicts=f"sum({n_conflicts})",
-            n_conflict_schools=f"count_if({n_conflicts} > 0)",
+            n_conflicts="sum(size(conflicts))",
+            n_conflict_schools="count_if(size(conflicts) > 0)",
         )
     )

@@ -18,7 +18,7 @@ from wavetally.functions.sql import derive, is_in, named
 from wavetally.functions.text import blank_to_null
 from wavetally.operators.frames import stack
 from wavetally.operators.joins import Lookup
-from wavetally.schemas import ANSWER_KEY
+from wavetally.schemas import ANSWER_KEY, PERSON_KEY
 
 ACCEPTED = "accepted"
 VERDICTS = (ACCEPTED, "missing_key", "unknown_wave", "unknown_indicator", "out_of_range")
@@ -105,7 +105,7 @@ def current_answers(accepted: DataFrame) -> DataFrame:
 
 def answer_lookup(answers: DataFrame) -> Lookup:
     """The keys of stored or pinned current answers, to find the microdata rows that they replace."""
-    return Lookup(answers.select(*ANSWER_KEY), ANSWER_KEY, leading=["respondent_id", "survey_year"])
+    return Lookup(answers.select(*ANSWER_KEY), ANSWER_KEY, leading=PERSON_KEY)
 
 
 def merge_answers(stored: DataFrame, answers: DataFrame) -> DataFrame:

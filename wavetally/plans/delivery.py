@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from wavetally.config import RAW_SOURCES, RESPONDENTS, SCHOOL
+from wavetally.config import RAW_SOURCES, SCHOOL
 from wavetally.errors import ValidationError
 from wavetally.operators.catalog import unmapped_questions
 from wavetally.operators.checks import require_none
 from wavetally.operators.rules import topic_notes
 from wavetally.operators.schools import conflict_counts
-from wavetally.plans.documents import write_documents
+from wavetally.plans.documents import Profiles, profile_tables, write_documents
 from wavetally.plans.microdata import write_microdata
 from wavetally.plans.star import catalog_tables, fact_tables, school_table, write_tables
 from wavetally.session import concurrently
@@ -103,15 +103,21 @@ def publish_delivery(
     if strict:
         require_sound_sources(study)
     draft = Draft(study.spark, folder)
+
+    def microdata() -> Profiles:
+        # Profiling these at once keeps the cluster busy while the facts take their small last steps.
+        names = write_microdata(study, draft)
+        return profile_tables(draft, names if documented else [])
+
     steps = [
+        microdata,
         lambda: write_tables(draft, fact_tables(study)),
-        lambda: write_microdata(study, draft, RESPONDENTS),
         lambda: write_tables(draft, {"dim_school": school_table(study)}),
         lambda: write_catalog(study, draft),
     ]
     if documented:
         steps.append(lambda: write_findings(study, draft))
-    concurrently(study.spark, steps)
+    profiles, *_ = concurrently(study.spark, steps)
     if documented:
-        write_documents(draft)
+        write_documents(draft, profiles)
     return draft.publish(years=study.years)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Sequence
 from functools import partial
 from typing import Any
 
@@ -28,6 +29,9 @@ DOCUMENTS = (
     "category_counts",
 )
 
+# For each table, one entry per column.
+Profiles = dict[str, list[dict[str, Any]]]
+
 _COLUMN_PROFILE = """table_name string, column_name string, col_no int, data_type string,
     nullable string, example string"""
 
@@ -38,7 +42,8 @@ def data_table_names(delivery: Release) -> list[str]:
     return [*star, *micro_table_names(delivery)]
 
 
-def _profile_tables(delivery: Release) -> list[dict[str, Any]]:
+def profile_tables(delivery: Release, names: Sequence[str]) -> Profiles:
+    """Profile the columns of some tables, in one pass over each."""
     small = delivery.small
 
     def profile(name: str) -> list[dict[str, Any]]:
@@ -53,9 +58,20 @@ def _profile_tables(delivery: Release) -> list[dict[str, Any]]:
             for column in columns
         ]
 
-    # The microdata comes last in the documents, but takes longest and so starts first.
-    tasks = [partial(profile, name) for name in reversed(data_table_names(delivery))]
-    return [column for table in reversed(concurrently(delivery.spark, tasks)) for column in table]
+    profiles = concurrently(delivery.spark, [partial(profile, name) for name in names])
+    return dict(zip(names, profiles, strict=True))
+
+
+def kept_profiles(earlier: Release, draft: Draft) -> Profiles:
+    """What the documents of ``earlier`` say about the tables that a draft has kept unchanged."""
+    small = earlier.small
+    documented = small.read("column_dictionary").join(small.read("table_list"), "table_name")
+    profiles: Profiles = {}
+    for column in fetch_rows(documented.orderBy("col_no"), "columns"):
+        name = column["table_name"]
+        if draft.tables.get(name) == earlier.tables[name]:
+            profiles.setdefault(name, []).append(column)
+    return profiles
 
 
 def _table_list(columns: list[dict[str, Any]]) -> list[dict[str, Any]]:
@@ -72,12 +88,14 @@ def _table_list(columns: list[dict[str, Any]]) -> list[dict[str, Any]]:
     ]
 
 
-def describe_delivery(delivery: Release) -> dict[str, DataFrame]:
-    """The documents by name, from one pass over each table. Absent tables are skipped.
+def describe_delivery(delivery: Release, known: Profiles) -> dict[str, DataFrame]:
+    """The documents by name. Absent tables are skipped, and ``known`` ones are not read again.
 
     The two summaries for the handover note need all dimensions and facts, and are otherwise left out.
     """
-    columns = _profile_tables(delivery)
+    names = data_table_names(delivery)
+    profiles = known | profile_tables(delivery, [name for name in names if name not in known])
+    columns = [column for name in names for column in profiles[name]]
     small = delivery.small
     spark = small.spark
     table_list = small_frame(
@@ -108,9 +126,9 @@ def describe_delivery(delivery: Release) -> dict[str, DataFrame]:
     return documents
 
 
-def write_documents(draft: Draft) -> dict[str, DataFrame]:
+def write_documents(draft: Draft, known: Profiles) -> dict[str, DataFrame]:
     """Describe the tables of a draft, and write the documents beside them."""
-    documents = describe_delivery(draft)
+    documents = describe_delivery(draft, known)
     write_tables(draft, documents)
     return documents
 
@@ -120,6 +138,6 @@ def document_delivery(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     delivery = current_release(spark, folder)
     draft = Draft(spark, folder)
     draft.keep(delivery, delivery.tables.keys() - set(DOCUMENTS))
-    documents = write_documents(draft)
+    documents = write_documents(draft, {})
     draft.publish(**delivery.notes)
     return {name: in_session(rows, spark) for name, rows in documents.items()}

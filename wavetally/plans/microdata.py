@@ -44,16 +44,18 @@ def read_microdata(release: Release, respondent: str | None = None) -> DataFrame
 
 def write_microdata(
     study: Study, draft: Draft, respondents: Sequence[str] = RESPONDENTS, format: str = "csv"
-) -> None:
-    """Clean each raw file into its own table, skipping empty ones. No cell is ever shuffled."""
+) -> list[str]:
+    """Clean each raw file that has rows into its own table, and name those. No cell is shuffled."""
 
-    def write(asked: Questionnaire) -> None:
-        if not study.sources.raw_file(asked.respondent, asked.survey_year).isEmpty():
-            rows = study.microdata(asked.items, study.sources.spread_raw_file)
-            draft.write(micro_table_name(asked.respondent, asked.survey_year), rows, format)
+    def write(asked: Questionnaire) -> str | None:
+        if study.sources.raw_file(asked.respondent, asked.survey_year).isEmpty():
+            return None
+        name = micro_table_name(asked.respondent, asked.survey_year)
+        draft.write(name, study.microdata(asked.items, study.sources.spread_raw_file), format)
+        return name
 
     files = questionnaires(study.prepare(respondents, schools=True).items(respondents))
-    concurrently(study.spark, [partial(write, asked) for asked in files])
+    return [name for name in concurrently(study.spark, [partial(write, asked) for asked in files]) if name]
 
 
 def publish_microdata(study: Study, folder: str, format: str = "csv") -> Release:

@@ -81,6 +81,12 @@ def spending_blank_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
     return quality.blank_sensitivity(study.raw_counts(items), items)
 
 
+def small_cell_check(spark: SparkSession, folder: str) -> DataFrame:
+    """The answers and schools behind each visible figure, with those too few to publish marked."""
+    study = Study.from_folder(spark, folder).prepare(schools=True)
+    return quality.small_cells(study.microdata(study.items(where=lambda item: not item.is_hidden)))
+
+
 def remarks_normalize(spark: SparkSession, folder: str) -> DataFrame:
     """The free text of all forms in composed Unicode, so that equal words compare equal."""
     sources = Sources.from_folder(spark, folder)

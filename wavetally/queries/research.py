@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from wavetally.analysis import (
@@ -17,20 +15,13 @@ from wavetally.analysis import (
     scores,
 )
 from wavetally.analysis.panel import SchoolPanel
-from wavetally.config import PEOPLE
 from wavetally.sources.inputs import Sources
 from wavetally.study import Study
 
 
-def _school_scores(study: Study, respondents: Sequence[str]) -> DataFrame:
-    items = scores.scored_items(study, respondents)
-    item_scores = scores.school_item_scores(scores.school_totals(study, items), items)
-    return scores.school_topic_scores(item_scores)
-
-
 def school_topic_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every topic's score for every school and wave."""
-    return _school_scores(Study.from_folder(spark, folder), PEOPLE)
+    return scores.school_topic_scores(Study.from_folder(spark, folder))
 
 
 def school_panel_change(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,7 +46,7 @@ def headline_rank_bootstrap(spark: SparkSession, folder: str) -> DataFrame:
 
 def school_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of schools with similar student topic scores, so that each has peers to compare with."""
-    return clusters.cluster_schools(_school_scores(Study.from_folder(spark, folder), ["student"]))
+    return clusters.cluster_schools(scores.school_topic_scores(Study.from_folder(spark, folder), ["student"]))
 
 
 def respondent_topic_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,6 +54,11 @@ def respondent_topic_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scores.respondent_topic_scores(Study.from_folder(spark, folder))
 
 
+def school_variance_share(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each topic's variance lies between schools, and so whether to compare them on it."""
+    return scores.school_variance_share(scores.respondent_topic_scores(Study.from_folder(spark, folder)))
+
+
 def student_parent_link(spark: SparkSession, folder: str) -> DataFrame:
     """Each student's form linked to their parent's within a wave, and who has no counterpart."""
     sources = Sources.from_folder(spark, folder)
@@ -116,6 +112,11 @@ def raking_weights(spark: SparkSession, folder: str) -> DataFrame:
     return nonresponse.raking_weights(Study.from_folder(spark, folder))
 
 
+def weighted_topic_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Student topic scores with and without raking weights, to see if weighting would matter."""
+    return nonresponse.weighted_topic_scores(Study.from_folder(spark, folder))
+
+
 def parent_response_model(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each student's parent is to answer, which shows who is under-represented."""
     return nonresponse.parent_response_model(Study.from_folder(spark, folder))

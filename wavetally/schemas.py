@@ -132,6 +132,7 @@ FACTS = {
 INDICATOR_KEY = ("indicator_id", "survey_year", "region_code")
 TOPIC_KEY = ("topic_code", "respondent")
 ANSWER_KEY = ("respondent_id", "indicator_id", "survey_year")
+PERSON_KEY = ("respondent_id", "survey_year")
 SCHOOL_KEY = ("school_id", "survey_year")
 
 FACT_KEYS = {

@@ -4,16 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from functools import lru_cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 16
 
+# Settings that change no result, but without which these jobs are several times slower.
+JOB_DEFAULTS = {
+    # A projection of some 35 questions exceeds the 8,000 bytes per method that the JVM compiles.
+    # Under this limit Spark splits such code into small methods instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Microdata has few splits, so a task can write to all of them without sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+}
+
 # For a few hundred rows, compiling code and re-planning take far longer than the work itself.
 _SMALL_TABLE_SETTINGS = {
     "spark.sql.adaptive.enabled": "false",
@@ -33,21 +44,19 @@ def session_builder(name: str = "wavetally") -> SparkSession.Builder:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # Coded answers compress to a few bytes per row, so even a small file is worth splitting.
+        .config("spark.sql.files.openCostInBytes", "512k")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
 
 
-def prepare_for_wide_tables(spark: SparkSession) -> None:
-    """Keep generated code within what the JVM compiles, unless the session sets its own limit.
-
-    A projection of some 35 questions already exceeds HotSpot's 8,000 bytes per method, and would
-    then run about ten times slower. Under this limit Spark splits it into small methods instead.
-    """
-    setting = "spark.sql.codegen.hugeMethodLimit"
-    if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, "8000")
+def apply_job_defaults(spark: SparkSession) -> None:
+    """Give a session those of ``JOB_DEFAULTS`` that it does not set itself."""
+    for name, value in JOB_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def small_table_session(spark: SparkSession) -> SparkSession:
@@ -60,7 +69,9 @@ def _sibling(spark: SparkSession, settings: frozenset[tuple[str, str]]) -> Spark
     sibling = spark.newSession()
     for name, value in settings:
         if sibling.conf.get(name, None) != value:
-            sibling.conf.set(name, value)
+            # Settings that a session may not change belong to the application, and are shared anyway.
+            with suppress(AnalysisException):
+                sibling.conf.set(name, value)
     return sibling
 
 

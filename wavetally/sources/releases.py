@@ -126,13 +126,12 @@ class Draft(Release):
 def find_release(spark: SparkSession, root: str) -> Release | None:
     """The current release of a folder, if it has one."""
     files = FileSystem(spark, root)
-    for number in sorted(_release_numbers(files, root), reverse=True):
-        path = f"{root}/{_release_name(number)}/{MANIFEST}"
-        if files.exists(path):
-            manifest = json.loads(files.read_text(path))
-            tables = {name: StoredTable(**entry) for name, entry in manifest["tables"].items()}
-            return Release(spark, root, tables, manifest["notes"])
-    return None
+    number = _current_number(files, root)
+    if not number:
+        return None
+    manifest = json.loads(files.read_text(f"{root}/{_release_name(number)}/{MANIFEST}"))
+    tables = {name: StoredTable(**entry) for name, entry in manifest["tables"].items()}
+    return Release(spark, root, tables, manifest["notes"])
 
 
 def current_release(spark: SparkSession, root: str) -> Release:
@@ -143,6 +142,20 @@ def current_release(spark: SparkSession, root: str) -> Release:
     return release
 
 
+def unused_folders(spark: SparkSession, root: str) -> list[str]:
+    """The table folders of earlier and of stopped runs that the current release does not list.
+
+    They are safe to remove once nobody reads them any more, which only their owner can know.
+    """
+    files = FileSystem(spark, root)
+    latest = _current_number(files, root)
+    names = [_release_name(number) for number in _release_numbers(files, root) if number < latest]
+    current = current_release(spark, root)
+    in_use = {folder for name in current.tables for folder in current.folders(name)}
+    found = [f"{root}/{name}/{entry}" for name in names for entry in files.names_in(f"{root}/{name}")]
+    return [folder for folder in found if folder not in in_use and not folder.endswith(MANIFEST)]
+
+
 def _release_name(number: int) -> str:
     return f"release-{number:06d}"
 
@@ -150,3 +163,9 @@ def _release_name(number: int) -> str:
 def _release_numbers(files: FileSystem, root: str) -> list[int]:
     matches = (_RELEASE_NAME.fullmatch(name) for name in files.names_in(root))
     return [int(match[1]) for match in matches if match]
+
+
+def _current_number(files: FileSystem, root: str) -> int:
+    """The number of the highest release that has a manifest, or 0."""
+    latest_first = sorted(_release_numbers(files, root), reverse=True)
+    return next((n for n in latest_first if files.exists(f"{root}/{_release_name(n)}/{MANIFEST}")), 0)

@@ -20,12 +20,12 @@ from wavetally.operators.items import CODED_TYPES
 from wavetally.operators.micro import TALLY_KEY, net_tally
 from wavetally.operators.statistics import STATISTICS, all_statistics, summary_statistics
 from wavetally.operators.uploads import VERSION, accepted_answers
-from wavetally.schemas import ANSWER_KEY, INDICATOR_KEY
+from wavetally.schemas import ANSWER_KEY, INDICATOR_KEY, PERSON_KEY
 from wavetally.sources.releases import Draft, Release
 from wavetally.streaming.keyed import KeyedTable, Merge
 from wavetally.streaming.runner import publish_batches
 
-CURRENT_ANSWERS = KeyedTable("current_answers", ANSWER_KEY)
+CURRENT_ANSWERS = KeyedTable("current_answers", ANSWER_KEY, leading=PERSON_KEY)
 
 
 def newest_wins(answers: DataFrame) -> Merge:

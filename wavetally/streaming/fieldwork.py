@@ -56,7 +56,7 @@ def _widen_spans(items: Sequence[Item]) -> Merge:
 
 def _school_values(study: Study, spans: DataFrame, *kept: str) -> DataFrame:
     items = study.items([SCHOOL])
-    return microdata(study.attach_schools(schools.settle_spans(spans, items, *kept)), items, *kept)
+    return microdata(study.attach_schools(schools.settle_spans(spans, *kept)), items, *kept)
 
 
 def read_school_values(study: Study, release: Release) -> DataFrame:
@@ -88,4 +88,4 @@ def keep_incident_rates(study: Study, forms: DataFrame, folder: str) -> DataStre
         draft.write("incident_rates", rates.join(conflicts, list(INDICATOR_KEY)))
 
     packed = pack_forms(study.spark, _by_wave({SCHOOL: forms}), questionnaires(items))
-    return publish_batches(schools.answer_spans(packed, items), folder, update)
+    return publish_batches(schools.answer_spans(packed), folder, update)

@@ -13,9 +13,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from wavetally.functions.sql import derive, named
+from wavetally.functions.sql import derive, literal, named
 from wavetally.operators.frames import stack
+from wavetally.operators.joins import Lookup
 from wavetally.sources.releases import Draft, Release
+from wavetally.sources.scratch import pin
 
 BATCHES_PER_REWRITE = 64
 
@@ -35,50 +37,61 @@ class Merge:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """The table ``name`` of a stream's releases. Its ``keys`` are never null."""
+    """The table ``name`` of a stream's releases. Its ``keys`` are never null.
+
+    Stored rows are looked up by the ``leading`` keys, all of them by default. The files are sorted
+    by key, so Parquet skips what lies outside a batch's range. If a batch has few leading keys they
+    are broadcast, and the rest of the table is not shuffled either.
+    """
 
     name: str
     keys: Sequence[str]
+    leading: Sequence[str] | None = None
     batches_per_rewrite: int = BATCHES_PER_REWRITE
 
     def read(self, release: Release) -> DataFrame:
         """The current row of every key."""
         return self._standing(release).drop("revision", "sign")
 
-    def upsert(
-        self, rows: DataFrame, merge: Merge, earlier: Release | None, draft: Draft
-    ) -> DataFrame:
+    def upsert(self, rows: DataFrame, merge: Merge, earlier: Release | None, draft: Draft) -> DataFrame:
         """Merge a batch into the table, and return the rows added and withdrawn with their ``sign``."""
-        row = f"struct({', '.join(merge.columns)})"
-        if earlier is None:
-            known = derive(rows.limit(0), revision="0L")
-        else:
-            added = earlier.read(self.name).where("sign > 0")
-            known = added.join(rows.select(*self.keys).distinct(), list(self.keys), "left_semi")
-        by_key = (
-            stack([rows, known.selectExpr(*self.keys, "revision", f"{row} AS stored")])
-            .groupBy(*self.keys)
-            .agg(
-                *named(
-                    stored="max_by(stored, revision)",
-                    revision="coalesce(max(revision), 0)",
-                    arrived=merge.within_batch,
-                )
-            )
+        known = self._stored_for(rows, earlier).selectExpr(
+            *self.keys, "revision", f"struct({', '.join(merge.columns)}) AS stored"
         )
-        merged = derive(by_key, merged=f"if(stored IS NULL, arrived, {merge.across_batches})")
+        by_key = stack([rows, known]).groupBy(*self.keys)
+        touched = by_key.agg(
+            *named(
+                is_touched="count(revision) < count(*)",
+                stored="max_by(stored, revision)",
+                revision="coalesce(max(revision), 0)",
+                arrived=merge.within_batch,
+            )
+        ).where("is_touched")
+        merged = derive(touched, merged=f"if(stored IS NULL, arrived, {merge.across_batches})")
         changes = merged.where("NOT merged <=> stored").selectExpr(
             *self.keys,
             """inline(array(
                 struct(merged AS row, revision + 1 AS revision, 1 AS sign),
                 struct(stored AS row, revision, -1 AS sign)))""",
         )
-        flat = changes.where("row IS NOT NULL").select(*self.keys, "row.*", "revision", "sign")
+        flat = changes.where("row IS NOT NULL").selectExpr(*self.keys, "row.*", "revision", "sign")
         written = draft.append(self.name, flat, earlier)
         if len(draft.folders(self.name)) > self.batches_per_rewrite:
             draft.write(self.name, self._standing(draft).select(*flat.columns))
         return written
 
+    def _stored_for(self, rows: DataFrame, earlier: Release | None) -> DataFrame:
+        """Every stored revision that a batch's rows may concern."""
+        if earlier is None:
+            return derive(rows.limit(0), revision="0L")
+        leading = self.leading or self.keys
+        wanted = pin(rows.select(*leading).distinct())
+        ranges = wanted.selectExpr(*[f"struct(min({key}), max({key}))" for key in leading]).first()
+        stored = earlier.read(self.name).where("sign > 0")
+        for key, (lowest, highest) in zip(leading, ranges, strict=True):
+            stored = stored.where(f"{key} >= {literal(lowest)} AND {key} <= {literal(highest)}")
+        return Lookup(wanted, leading).join(stored, "left_semi")
+
     def _standing(self, release: Release) -> DataFrame:
         history = release.read(self.name)
         identity = [*self.keys, "revision"]

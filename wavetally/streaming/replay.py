@@ -50,4 +50,4 @@ def replay(
                 waiting = f"{scratch}/waiting/{name}/instalment={number}"
                 if files.exists(waiting):
                     files.move(waiting, f"{scratch}/inbox/{name}/{number}")
-            start(spark, writer).awaitTermination()
+            start(writer).awaitTermination()

@@ -15,10 +15,6 @@ from wavetally.sources.releases import Draft, Release, find_release
 # Bounds a batch, so that a large backlog is worked off in steps that can each be resumed.
 MAX_BYTES_PER_BATCH = 256 * 2**30
 
-# Lets a task append to several partitions of a table at once, instead of sorting its rows first.
-_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
-_OPEN_FILES = 8
-
 # Writes the tables of the next release, given a batch and the release before, if there is one.
 BatchUpdate = Callable[[DataFrame, Release | None, Draft], None]
 
@@ -60,14 +56,6 @@ def publish_batches(stream: DataFrame, folder: str, update: BatchUpdate) -> Data
     return with_checkpoint(stream.writeStream.foreachBatch(publish), folder)
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, every: str | None = None) -> StreamingQuery:
+def start(writer: DataStreamWriter, every: str | None = None) -> StreamingQuery:
     """Start or resume a job. It ends once it has caught up, unless it polls ``every`` interval."""
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    if spark.conf.get(_OPEN_FILES_SETTING, None) is not None:
-        return writer.start()
-    # A stream copies the session's settings as it starts, so this does not outlast the call.
-    spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES)
-    try:
-        return writer.start()
-    finally:
-        spark.conf.unset(_OPEN_FILES_SETTING)
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

@@ -20,7 +20,7 @@ from wavetally.operators.items import Item, Questionnaire, questionnaires
 from wavetally.operators.joins import Lookup
 from wavetally.operators.schools import collapse_duplicates, school_attributes
 from wavetally.schemas import SCHOOL_KEY
-from wavetally.session import concurrently, prepare_for_wide_tables
+from wavetally.session import apply_job_defaults, concurrently
 from wavetally.sources.inputs import Sources
 from wavetally.sources.scratch import pin
 
@@ -41,7 +41,7 @@ class Study:
         self.years = [wave.year for wave in self.waves]
         self.definitions = Definitions(sources, ignored_rules)
         self._prepared: set[str] = set()
-        prepare_for_wide_tables(self.spark)
+        apply_job_defaults(self.spark)
 
     @classmethod
     def from_folder(
@@ -139,11 +139,14 @@ class Study:
         """The ids of each raw form, and any columns that ``contents`` makes of its wide file."""
         return select_forms(self.spark, self.sources.raw_file, questionnaires(items), contents)
 
-    def cleaned_forms(self, items: Sequence[Item]) -> DataFrame:
-        """People's forms with their cleaned ``answers``, still one row each."""
-        return self.select_forms(
-            items, lambda asked: [f"{doubles(list(map(cleaned_answer, asked.items)))} AS answers"]
-        )
+    def cleaned_forms(self, items: Sequence[Item], *kept: str) -> DataFrame:
+        """People's forms with their cleaned ``answers`` and some raw variables, still one row each."""
+
+        def contents(asked: Questionnaire) -> list[str]:
+            variables = kept if asked.items else [f"double(NULL) AS {name}" for name in kept]
+            return [f"{doubles(list(map(cleaned_answer, asked.items)))} AS answers", *variables]
+
+        return self.select_forms(items, contents)
 
     def attach_schools(self, forms: DataFrame) -> DataFrame:
         """Add the ``region_code`` and ``enrollment`` that a form's school had in the same wave."""
