@@ -58,6 +58,11 @@ def test_accurate_sum_does_not_depend_on_order(spark):
         assert evaluate(spark, numeric.accurate_sum("x"), amounts) == [math.fsum(amounts)]
 
 
+@pytest.mark.parametrize("extreme", [1e308, math.inf, -math.inf])
+def test_accurate_sum_of_extreme_values(spark, extreme):
+    assert evaluate(spark, numeric.accurate_sum("x"), [0.1, extreme, None]) == [extreme]
+
+
 @pytest.mark.parametrize(
     ("scores", "mean"), [([10.01, 10.02], 10.02), ([10.02, 10.03, None], 10.02), ([None], None)]
 )

@@ -11,7 +11,7 @@ from wavetally.config import PEOPLE
 from wavetally.operators.forms import pack_forms
 from wavetally.operators.items import Item, attach_items, questionnaires
 from wavetally.operators.micro import microdata, net_tally, tally_microdata
-from wavetally.operators.schools import CONFLICT, MERGED, collapse_duplicates
+from wavetally.operators.schools import CONFLICT, MERGED, collapse_duplicates, conflict_counts
 from wavetally.sources.small import small_frame
 
 
@@ -79,3 +79,4 @@ def test_absent_variables_are_reported_and_skipped(study, caplog):
 def test_no_items_give_no_rows(study):
     assert study.tally([]).isEmpty()
     assert study.microdata([]).isEmpty()
+    assert conflict_counts(study.school_forms([])).isEmpty()

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import csv
 import json
 import random
 from pathlib import Path
 
 import pytest
 
+from tests.odd_study import CROSS, LINKS
 from tests.support import assert_same_rows, copy_study, read_csv_files, rows_of, stated
-from wavetally import Sources, Study, current_release, schemas, waves_of
+from wavetally import RawFile, Sources, Study, current_release, schemas, waves_of
 from wavetally.analysis.coverage import preflight
 from wavetally.errors import SourceError
 from wavetally.operators.facts import headlines
@@ -107,6 +109,17 @@ def test_a_manifest_may_list_one_file_per_wave_in_any_format(spark, study, tmp_p
     assert_same_rows(*tallies)
 
 
+def test_the_workbook_may_be_saved_as_a_csv_file_per_sheet(spark, odd_folder, tmp_path):
+    for name, rows in {"link": LINKS, "cross": CROSS}.items():
+        with (tmp_path / f"{name}.csv").open("w", encoding="utf-8-sig", newline="") as file:
+            csv.writer(file).writerows([["Title"], ["id", "who"], *rows])
+    sheets = {name: f"{tmp_path}/{name}.csv" for name in ("link", "cross")}
+    files = [RawFile("student", year, "never read") for year in (2021, 2025)]
+    definitions = Study(Sources(spark, files, {"mapping_sheets": sheets})).definitions
+    assert_same_rows(definitions.links, stated("link_sheet_read", odd_folder))
+    assert_same_rows(definitions.cross_respondent, stated("dim_cross_respondent", odd_folder))
+
+
 def test_a_third_wave_of_forms_needs_only_more_definitions(spark, odd_folder, tmp_path):
     """The second wave is repeated as a third, so every topic stays flat.
 

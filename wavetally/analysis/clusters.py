@@ -49,8 +49,9 @@ class Profiles:
 
 
 def school_profiles(topic_scores: DataFrame) -> Profiles:
-    """The profiles of the schools that have a score on every topic of their wave."""
-    scores = pin(topic_scores.select("survey_year", "school_id", "topic_code", "score"))
+    """The profiles of the schools that have a finite score on every topic of their wave."""
+    finite = topic_scores.where("abs(score) < double('inf')")
+    scores = pin(finite.select("survey_year", "school_id", "topic_code", "score"))
     by_topic = scores.groupBy("survey_year", "topic_code").agg(
         *named(mean=round_scaled("avg(score)", 3), variance=round_scaled("var_pop(score)", 3))
     )

@@ -48,7 +48,7 @@ def accurate_sum(x: str, weight: str = "1") -> str:
     on a rounding boundary. Multiples of 1/1024 add up exactly, so only the small remainders can
     pick up an error, and that stays far below the last bit of the total.
     """
-    coarse = f"rint(({x}) * 1024) / 1024"
+    coarse = f"if(abs({x}) < 1e15D, rint(({x}) * 1024) / 1024, {x})"
     return f"(sum({coarse} * {weight}) + sum(nanvl(({x}) - {coarse}, 0D) * {weight}))"
 
 

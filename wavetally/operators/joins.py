@@ -66,7 +66,7 @@ class Lookup:
         if self._leading != self._keys:
             present = pin(self._table.select(*self._leading).distinct())
             if _fits_broadcast(present):
-                candidates = rows.join(F.broadcast(present), self._leading, "left_semi")
+                candidates = pin(rows.join(F.broadcast(present), self._leading, "left_semi"))
                 others = rows.join(F.broadcast(present), self._leading, "left_anti")
                 joined = self._salted_join(candidates, how)
                 return joined if how == "left_semi" else stack([joined, others])

@@ -48,12 +48,15 @@ def count_raw_answers(forms: DataFrame, items: Sequence[Item]) -> DataFrame:
     tasks, so neither a hot answer nor a hot school reaches the shuffle, and it leaves cleaning
     until there are only counts left to clean.
     """
-    # Spark's fastest aggregation map takes no null keys, so nulls travel as 0 or NaN.
+    # Two details keep the count in Spark's fastest aggregation map, which nearly halves its time.
+    # That map takes no null keys, so nulls travel as 0 or NaN. And it hashes whole doubles all
+    # alike, so a proper hash joins the key.
     keys = named(
         slot="coalesce(slot, -1)",
         region_code="coalesce(region_code, 0)",
         enrollment_denominator="coalesce(enrollment_denominator, 0D)",
         raw_value="coalesce(raw_value, double('NaN'))",
+        spread="hash(raw_value)",
     )
     return (
         _located_cells(forms, items)

@@ -59,7 +59,7 @@ def write_findings(study: Study, draft: Draft) -> None:
     definitions = study.definitions.small
     findings = {
         "unmapped_questions": unmapped_questions(definitions.links, definitions.taxonomy),
-        "school_conflicts": conflict_counts(study.forms(study.items([SCHOOL]))),
+        "school_conflicts": conflict_counts(study.school_forms(study.items([SCHOOL]))),
     }
     write_tables(draft, findings)
 

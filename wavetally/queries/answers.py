@@ -28,7 +28,7 @@ def school_duplicates_collapse(spark: SparkSession, folder: str) -> DataFrame:
     """Each school's own answers, merged over its forms and kept only where those agree."""
     study = Study.from_folder(spark, folder)
     items = study.items([SCHOOL])
-    return micro.microdata(study.forms(items), items, "n_forms").select(
+    return micro.microdata(study.school_forms(items), items, "n_forms").select(
         "survey_year", "school_id", "indicator_id", "value", "missing_fix", "n_forms"
     )
 
@@ -36,7 +36,7 @@ def school_duplicates_collapse(spark: SparkSession, folder: str) -> DataFrame:
 def school_conflict_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per wave, how many schools answered more than once and how many of their answers conflict."""
     study = Study.from_folder(spark, folder)
-    return schools.conflict_counts(study.forms(study.items([SCHOOL])))
+    return schools.conflict_counts(study.school_forms(study.items([SCHOOL])))
 
 
 def answers_long(spark: SparkSession, folder: str) -> DataFrame:

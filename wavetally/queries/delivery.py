@@ -60,7 +60,7 @@ def source_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Published figures beside the same figures worked out anew from the raw files."""
     study = Study.from_folder(spark, folder)
     with scratch_folder(spark) as output:
-        return pin(audit.audit_delivery(study, publish_facts(study, output, microdata=[SCHOOL])))
+        return audit.audit_delivery(study, publish_facts(study, output, microdata=[SCHOOL]))
 
 
 def publication_rules_check(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from wavetally.functions.numeric import nan_to_null
-from wavetally.functions.sql import literal, quoted
+from wavetally.functions.sql import array_of, literal, quoted
 from wavetally.functions.text import number_text
 
 BYTE_ORDER_MARK = "\ufeff"
@@ -71,6 +71,14 @@ def _quoted_lines(cells: DataFrame, headers: Sequence[str], rows_per_file: int)
     )
 
 
+def read_rows_as_cells(spark: SparkSession, path: str, width: int) -> DataFrame:
+    """One small file of ragged rows, as ``row_no`` from 1 and the first ``width`` ``cells``."""
+    names = [f"cell_{at}" for at in range(width)]
+    # A multi-line file is never split, so the ids count its rows in order.
+    rows = spark.read.schema(text_schema(names)).csv(path, multiLine=True, escape='"')
+    return rows.selectExpr("int(monotonically_increasing_id()) + 1 AS row_no", f"{array_of(names)} AS cells")
+
+
 def read_csv(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
     """Read tables of one layout as one. Columns go by position; a malformed row is an error."""
     reader = spark.read.schema(schema).options(multiLine=True, mode="FAILFAST", **_DIALECT)

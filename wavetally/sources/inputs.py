@@ -17,6 +17,10 @@ from wavetally.functions.sql import derive
 from wavetally.operators.frames import stack
 from wavetally.sources.csv_tables import read_csv, read_header
 from wavetally.sources.files import FileSystem
+from wavetally.sources.sheets import read_exported_workbook
+
+# The path of a Parquet table. The workbook may instead be given as a CSV file per sheet name.
+Location = str | Mapping[str, str]
 
 # Raw columns that are not answers. Every other column of a raw CSV file is read as a number.
 _CSV_TYPES = {
@@ -54,7 +58,7 @@ class Sources:
     """The raw files and the other input tables of a study. Nothing is opened until it is needed."""
 
     def __init__(
-        self, spark: SparkSession, raw_files: Iterable[RawFile], tables: Mapping[str, str]
+        self, spark: SparkSession, raw_files: Iterable[RawFile], tables: Mapping[str, Location]
     ) -> None:
         self.spark = spark
         self._raw_files = {(file.respondent, file.survey_year): file for file in raw_files}
@@ -85,7 +89,7 @@ class Sources:
         """The same sources, read through another session."""
         return Sources(spark, self._raw_files.values(), self._tables)
 
-    def location(self, name: str) -> str:
+    def location(self, name: str) -> Location:
         """Where one of the tables in ``schemas.INPUTS`` lies."""
         if name not in self._tables:
             raise SourceError(f"No location is listed for {name}")
@@ -93,14 +97,12 @@ class Sources:
 
     def table(self, name: str) -> DataFrame:
         """One of the tables in ``schemas.INPUTS``, read with its declared schema."""
-        location = self.location(name)
-        if location not in self._opened:
-            reader = self.spark.read.schema(schemas.for_waves(schemas.INPUTS[name], self.waves))
+        if name not in self._opened:
             try:
-                self._opened[location] = reader.parquet(location)
+                self._opened[name] = self._read_table(name, self.location(name))
             except AnalysisException as error:
-                raise SourceError(f"Cannot read {name} at {location}") from error
-        return self._opened[location]
+                raise SourceError(f"Cannot read {name} at {self.location(name)}") from error
+        return self._opened[name]
 
     def listed(self, respondent: str, year: int) -> RawFile:
         """The entry for one raw file."""
@@ -142,6 +144,11 @@ class Sources:
             return self._rows(files[0])
         return stack(self.raw_file(respondent, file.survey_year) for file in files)
 
+    def _read_table(self, name: str, location: Location) -> DataFrame:
+        if isinstance(location, Mapping):
+            return read_exported_workbook(self.spark, location)
+        return self.spark.read.schema(schemas.for_waves(schemas.INPUTS[name], self.waves)).parquet(location)
+
     def _rows(self, file: RawFile) -> DataFrame:
         rows = self._open(file)
         if "survey_year" in rows.columns:
@@ -152,7 +159,7 @@ class Sources:
         if file.location not in self._opened:
             what = f"the {file.respondent} file of {file.survey_year} at {file.location}"
             try:
-                rows = self._read(file)
+                rows = self._read_raw(file)
             except AnalysisException as error:
                 raise SourceError(f"Cannot read {what}") from error
             lacking = {"case_no", "schid", ID_COLUMNS[file.respondent]} - set(rows.columns)
@@ -161,7 +168,7 @@ class Sources:
             self._opened[file.location] = rows
         return self._opened[file.location]
 
-    def _read(self, file: RawFile) -> DataFrame:
+    def _read_raw(self, file: RawFile) -> DataFrame:
         if file.format != "csv":
             return self.spark.read.format(file.format).load(file.location)
         header = read_header(self.spark, file.location)

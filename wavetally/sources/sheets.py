@@ -4,18 +4,31 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wavetally.config import FORM_WAVES, Wave
 from wavetally.functions.sql import literal
 from wavetally.functions.text import nfc
+from wavetally.operators.frames import stack
+from wavetally.sources.csv_tables import read_rows_as_cells
 
 HEADING_ROWS = 2
 
+# Enough for the link sheet of fifty waves.
+MAX_CELLS = 64
+
 # Cell positions in the sheet of comparisons between respondent types, counted from 0.
 CROSS_CELLS = {"status": 1, "pair": 2, "topic": 3, "scale": 13, "note": 14}
 
 
+def read_exported_workbook(spark: SparkSession, sheets: Mapping[str, str]) -> DataFrame:
+    """The workbook from the CSV file that a spreadsheet program saved for each named sheet."""
+    return stack(
+        read_rows_as_cells(spark, path, MAX_CELLS).selectExpr(f"{literal(name)} AS sheet", "*")
+        for name, path in sheets.items()
+    )
+
+
 def read_sheet(workbook: DataFrame, sheet: str, cells: Mapping[str, int]) -> DataFrame:
     """The body of one sheet with ``row_no`` and a text column for each named cell position.
 

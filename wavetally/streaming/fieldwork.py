@@ -11,9 +11,9 @@ from wavetally import schemas
 from wavetally.config import SCHOOL
 from wavetally.functions.sql import named
 from wavetally.operators import schools
-from wavetally.operators.forms import FileReader, pack_forms
+from wavetally.operators.forms import pack_forms
 from wavetally.operators.frames import stack
-from wavetally.operators.items import Item, questionnaires
+from wavetally.operators.items import Item, Questionnaire, questionnaires
 from wavetally.operators.micro import TALLY_KEY, microdata
 from wavetally.operators.statistics import RATE_COLUMNS, also_overall, summary_statistics
 from wavetally.schemas import INDICATOR_KEY, SCHOOL_KEY
@@ -25,13 +25,16 @@ from wavetally.study import Study
 SCHOOL_SPANS = KeyedTable("school_spans", SCHOOL_KEY)
 
 
-def _by_wave(streams: Mapping[str, DataFrame]) -> FileReader:
-    return lambda respondent, year: streams[respondent].where(f"survey_year = {year}")
+def _packed(study: Study, streams: Mapping[str, DataFrame], items: Sequence[Item]) -> DataFrame:
+    # Where the catalog has no item at all, a job still has to consume its stream.
+    files = questionnaires(items) or [Questionnaire(kind, study.years[0], 0, []) for kind in streams]
+    return pack_forms(study.spark, lambda kind, year: streams[kind].where(f"survey_year = {year}"), files)
 
 
 def clean_forms(study: Study, forms: Mapping[str, DataFrame], folder: str) -> DataStreamWriter:
     """Append the microdata of people's ``forms``, a stream per respondent type, to one table."""
-    micro = study.microdata(study.items(list(forms)), _by_wave(forms))
+    items = study.items(list(forms))
+    micro = microdata(study.attach_schools(_packed(study, forms, items)), items)
     writer = micro.writeStream.format("parquet").partitionBy("respondent", "survey_year")
     return with_checkpoint(writer.option("path", f"{folder}/microdata"), folder)
 
@@ -87,5 +90,4 @@ def keep_incident_rates(study: Study, forms: DataFrame, folder: str) -> DataStre
         rates = summary_statistics(tally, indicators).select(*INDICATOR_KEY, *RATE_COLUMNS)
         draft.write("incident_rates", rates.join(conflicts, list(INDICATOR_KEY)))
 
-    packed = pack_forms(study.spark, _by_wave({SCHOOL: forms}), questionnaires(items))
-    return publish_batches(schools.answer_spans(packed), folder, update)
+    return publish_batches(schools.answer_spans(_packed(study, {SCHOOL: forms}, items)), folder, update)

@@ -122,14 +122,19 @@ class Study:
         return sorted(readable, key=lambda it: (it.respondent, it.survey_year, it.indicator_id))
 
     def forms(self, items: Sequence[Item], read: FileReader | None = None) -> DataFrame:
-        """Packed forms: all those of people, and one merged form per school and wave."""
-        read = read or self.sources.raw_file
-        of_people = [asked for asked in questionnaires(items) if asked.respondent != SCHOOL]
-        of_schools = [asked for asked in questionnaires(items) if asked.respondent == SCHOOL]
-        if not of_schools:
-            return pack_forms(self.spark, read, of_people)
-        merged = collapse_duplicates(pack_forms(self.spark, read, of_schools), items)
-        return stack([pack_forms(self.spark, read, of_people), merged]) if of_people else merged
+        """Packed forms: all those of people, and the ``school_forms``."""
+        if items and not any(item.is_personal for item in items):
+            return self.school_forms(items, read)
+        files = [asked for asked in questionnaires(items) if asked.respondent != SCHOOL]
+        of_people = pack_forms(self.spark, read or self.sources.raw_file, files)
+        if all(item.is_personal for item in items):
+            return of_people
+        return stack([of_people, self.school_forms(items, read)])
+
+    def school_forms(self, items: Sequence[Item], read: FileReader | None = None) -> DataFrame:
+        """One packed form per school and wave, merged from all that the school itself sent."""
+        files = [asked for asked in questionnaires(items) if asked.respondent == SCHOOL]
+        return collapse_duplicates(pack_forms(self.spark, read or self.sources.raw_file, files), items)
 
     def select_forms(
         self,
