@@ -91,7 +91,7 @@ def test_scrubbing_a_note(spark):
 
 def test_numbers_as_text(spark):
     written = {3.0: "3", -0.0: "0", 1.5: "1.5", 1e-5: "0.00001", 12345678.5: "12345678.5", None: None}
-    written[1e20] = "1" + "0" * 20
+    written |= {1e20: "1" + "0" * 20, math.nan: None, -math.inf: "-Infinity"}
     assert evaluate(spark, text.number_text("x"), written) == list(written.values())
 
 

@@ -12,6 +12,7 @@ import pytest
 from tests.support import assert_same_rows, copy_study, expected_rows, rows_of, sample_folder, stated
 from wavetally import Study
 from wavetally.analysis import bootstrap, clusters, logistic
+from wavetally.analysis.moments import Moments
 from wavetally.analysis.panel import SchoolPanel
 from wavetally.queries.registry import REPORTS
 from wavetally.sources.small import small_frame
@@ -62,6 +63,17 @@ def test_rule_change_impact(spark, folder):
         assert list(found.status.isin(["both", f"only_{name}"])) == list(found.index.isin(version.index))
 
 
+def test_constant_sums_are_recognised_despite_rounding_errors():
+    """The first two columns add up to 0.7, and the third is always 0.1."""
+    first = np.random.default_rng(9).random(1_000)
+    forms = np.column_stack([np.ones(1_000), first, 0.7 - first, np.full(1_000, 0.1), first**2])
+    moments = Moments(range(4), forms.T @ forms)
+    assert list(moments.spreads > 0) == [True, True, False, True]
+    assert moments.spread_of_sum(np.array([1, 1, 1, 0], dtype=object)) == 0
+    assert [at for at, fit in moments.rest_correlations([1, 1, 1, 1]).items() if fit is None] == [2, 3]
+    assert moments.rest_correlations([1, -1, 0, 0]) == close({0: 1, 1: 1})
+
+
 def test_scale_purification(spark, folder, setting):
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
     found = report(spark, "scale_purification", folder, "indicator_id", "survey_year")

@@ -46,8 +46,8 @@ def test_a_merge_can_be_stopped_and_repeated(spark, study, odd_folder, answers,
 def test_a_refresh_leaves_only_uploaded_answers(odd_folder, uploads, delivery):
     refreshed = refresh.refresh_delivery(uploads, delivery.root)
     current = stated("upload_current_answers", odd_folder).select(schemas.MICRO.names)
-    judged = stated("judged_lines", odd_folder).to_pandas()
-    rejected = judged.query("verdict != 'accepted'")[["line_id", "verdict"]]
+    screened = stated("screened_lines", odd_folder).to_pandas()
+    rejected = screened.query("verdict != 'accepted'")[["line_id", "verdict"]]
     assert_same_rows(read_microdata(refreshed), current)
     assert rows_of(refreshed.read("quarantine"), "line_id", "verdict") == sorted(map(tuple, rejected.values))
     assert verify_delivery(refreshed).passed(allow_repeats=False)

@@ -82,7 +82,7 @@ def _verdict(correlation: float | None) -> str | None:
 
 
 def _item_rest(items: list[Item], moments: Moments) -> Rows:
-    correlations = [moments.correlation(own, 1 - own) for own in moments.units()]
+    correlations = moments.rest_correlations([1] * len(items)).values()
     sizes = {"n_items": len(items), "n_forms": moments.n}
     return [
         {**item_key(item), **sizes, "item_rest_r": correlation, "verdict": _verdict(correlation)}
@@ -101,8 +101,8 @@ def _alpha(items: list[Item], moments: Moments) -> Rows:
     slopes = np.array(
         [(-1 if it.is_reversed else 1) / Fraction(it.scale_max - it.scale_min) for it in items]
     )
-    of_items = sum(moments.spread(own * slopes) for own in moments.units())
-    of_total = moments.spread(slopes)
+    of_items = moments.spreads @ slopes**2
+    of_total = moments.spread_of_sum(slopes)
     size = len(items)
     alpha = float(Fraction(size, size - 1) * (1 - of_items / of_total)) if of_total else None
     return [{**item_key(items[0]), "n_items": size, "n_forms": moments.n, "alpha": alpha}]
@@ -116,19 +116,17 @@ def scale_reliability(study: Study) -> DataFrame:
 
 
 def _purify(items: list[Item], moments: Moments) -> Rows:
-    signed = moments.units() * [-1 if item.is_reversed else 1 for item in items]
+    signs = [-1 if item.is_reversed else 1 for item in items]
     rows = [item_key(item) for item in items]
-    remaining = list(range(len(items)))
     for step in count(1):
-        total = signed[remaining].sum(axis=0)
-        fits = {at: moments.correlation(signed[at], total - signed[at]) for at in remaining}
+        fits = moments.rest_correlations(signs)
         for at, fit in fits.items():
             rows[at]["item_rest_r"] = fit
         lowest, worst = min((-np.inf if fit is None else fit, at) for at, fit in fits.items())
-        if lowest >= GOOD_FIT or len(remaining) <= MIN_ITEMS:
+        if lowest >= GOOD_FIT or len(fits) <= MIN_ITEMS:
             break
         rows[worst]["dropped_round"] = step
-        remaining.remove(worst)
+        signs[worst] = 0
     return rows
 
 
@@ -143,7 +141,7 @@ def scale_purification(study: Study) -> DataFrame:
 
 def _first_component(items: list[Item], moments: Moments) -> Rows:
     rows = [{**item_key(item), "n_forms": moments.n} for item in items]
-    deviations = np.sqrt([float(moments.spread(own)) for own in moments.units()])
+    deviations = np.sqrt(moments.spreads.astype(float))
     if not deviations.all():
         return rows
     correlations = moments.scatter.astype(float) / np.outer(deviations, deviations)

@@ -7,16 +7,19 @@ refined by Lloyd's algorithm over every school. Nothing is random from run to ru
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Sequence
+from functools import partial
 from operator import itemgetter
+from typing import Any
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wavetally.functions.numeric import accurate_sum, round_scaled
-from wavetally.functions.sql import array_of, derive, named
+from wavetally.functions.sql import array_of, derive, literal, named
+from wavetally.operators.frames import stack
+from wavetally.session import concurrently
 from wavetally.sources.scratch import pin
 from wavetally.sources.small import fetch_rows, small_frame
 
@@ -34,72 +37,43 @@ SETTLED_SHARE = 0.002
 # Profiles that agree to this many decimals differ only through the order of their additions.
 _DECIMALS = 9
 
-Centres = Mapping[int, np.ndarray]
+_RESULT = "survey_year int, school_id bigint, cluster_no int, distance double"
 
 
-@dataclass(frozen=True)
-class Profiles:
-    """Rows of ``survey_year``, ``school_id`` and a ``profile`` padded with zeros to ``width``.
+def _squared_distance(point: Sequence[float]) -> str:
+    return " + ".join(f"pow(profile[{at}] - {literal(float(value))}, 2)" for at, value in enumerate(point))
 
-    ``remoteness`` is a school's squared distance from its wave's mean, against the average.
-    """
 
-    rows: DataFrame
-    width: int
+def _nearest(centres: np.ndarray) -> str:
+    options = [f"struct({_squared_distance(centre)}, {at} AS place)" for at, centre in enumerate(centres)]
+    return f"array_min({array_of(options)}).place"
 
 
-def school_profiles(topic_scores: DataFrame) -> Profiles:
-    """The profiles of the schools that have a finite score on every topic of their wave."""
-    finite = topic_scores.where("abs(score) < double('inf')")
-    scores = pin(finite.select("survey_year", "school_id", "topic_code", "score"))
-    by_topic = scores.groupBy("survey_year", "topic_code").agg(
-        *named(mean=round_scaled("avg(score)", 3), variance=round_scaled("var_pop(score)", 3))
-    )
-    wave = "PARTITION BY survey_year"
-    numbered = derive(
-        by_topic,
-        place=f"row_number() OVER ({wave} ORDER BY topic_code) - 1",
-        n_topics=f"count(*) OVER ({wave})",
-        variance=f"sum(variance) OVER ({wave})",
-    )
-    topics = fetch_rows(numbered, "topics")
-    width = max((topic["n_topics"] for topic in topics), default=1)
-    places = small_frame(scores.sparkSession, topics, numbered.schema)
-    rows = (
-        scores.join(F.broadcast(places), ["survey_year", "topic_code"])
-        .groupBy("survey_year", "school_id")
-        .agg(
-            *named(
-                is_complete="count(*) = max(n_topics)",
-                profile=array_of(f"sum(if(place = {at}, score, 0D))" for at in range(width)),
-                remoteness="coalesce(try_divide(sum(pow(score - mean, 2)), max(variance)), 0)",
-            )
-        )
-    )
-    return Profiles(pin(rows.where("is_complete").drop("is_complete")), width)
+def school_profiles(scores: DataFrame, topic_codes: Sequence[str]) -> DataFrame:
+    """The schools of one wave that have a score on every topic, with those as their ``profile``."""
+    profile = array_of(f"max(if(topic_code <=> {literal(code)}, score, NULL))" for code in topic_codes)
+    by_school = scores.groupBy("school_id").agg(*named(n_topics="count(*)", profile=profile))
+    return by_school.where(f"n_topics = {len(topic_codes)}").drop("n_topics")
 
 
-def summarise(profiles: Profiles, size: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """Per year, at most ``size`` distinct profiles with weights that make them stand for all.
+def summarise(
+    profiles: DataFrame, mean: Sequence[float], variance: float, size: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """At most ``size`` distinct profiles, with weights that make them stand for all.
 
     Frequent and remote profiles are favoured and weighted down in return: a lightweight coreset
     (Bachem et al., 2018), drawn by priority sampling (Duffield et al., 2007) from hashes.
     """
-    point = array_of(round_scaled(f"profile[{at}]", _DECIMALS) for at in range(profiles.width))
-    distinct = profiles.rows.groupBy("survey_year", *named(point=point)).agg(
-        *named(n="count(*)", importance=f"count(*) * (1 + {round_scaled('max(remoteness)', 3)})")
+    rounded = array_of(round_scaled(f"profile[{at}]", _DECIMALS) for at in range(len(mean)))
+    distinct = derive(
+        profiles.groupBy(*named(profile=rounded)).count(),
+        importance=f"count * (1 + ({_squared_distance(mean)}) / {literal(variance or 1.0)})",
     )
-    drawn = derive(distinct, priority=f"importance * {2**40} / (1 + pmod(xxhash64(point), {2**40}))")
-    window = "PARTITION BY survey_year ORDER BY priority DESC, point"
-    kept = derive(drawn, place=f"row_number() OVER ({window})").where(f"place <= {size + 1}")
-    rows = sorted(fetch_rows(kept, "summary profiles"), key=lambda row: row["place"])
-    summaries = {}
-    for year in {row["survey_year"] for row in rows}:
-        own = [row for row in rows if row["survey_year"] == year]
-        threshold = own.pop()["priority"] if len(own) > size else 0
-        weights = [row["n"] * max(1, threshold / row["importance"]) for row in own]
-        summaries[year] = np.array([row["point"] for row in own]), np.array(weights, dtype=float)
-    return summaries
+    drawn = derive(distinct, priority=f"importance * {2**40} / (1 + pmod(xxhash64(profile), {2**40}))")
+    rows = fetch_rows(drawn.orderBy(F.desc("priority")).limit(size + 1), "summary profiles")
+    threshold = rows.pop()["priority"] if len(rows) > size else 0
+    weights = [row["count"] * max(1, threshold / row["importance"]) for row in rows]
+    return np.array([row["profile"] for row in rows]), np.array(weights, dtype=float)
 
 
 def _seed(points: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator) -> np.ndarray:
@@ -139,70 +113,54 @@ def best_centres(points: np.ndarray, weights: np.ndarray, clusters: int) -> np.n
     return _descend(points, weights, winner, 0)[1]
 
 
-def _squared_distance(centre: str, width: int) -> str:
-    gaps = [f"(profile[{at}] - {centre}[{at}])" for at in range(width)]
-    return " + ".join(f"{gap} * {gap}" for gap in gaps)
-
-
-def _assign(profiles: Profiles, centres: Centres, means: Centres) -> DataFrame:
-    """Add each school's ``cluster`` by ``centres``, and the one it would join by ``means``."""
-    table = small_frame(
-        profiles.rows.sparkSession,
-        [
-            {"survey_year": year, "centres": centres[year].tolist(), "means": means[year].tolist()}
-            for year in centres
-        ],
-        "survey_year int, centres array<array<double>>, means array<array<double>>",
-    )
-    clusters = range(max(map(len, centres.values()), default=1))
-
-    def nearest(column: str) -> str:
-        distances = array_of(_squared_distance(f"get({column}, {at})", profiles.width) for at in clusters)
-        return f"int(array_position({distances}, array_min({distances}))) - 1"
+def refine(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Lloyd's algorithm over all profiles, ending in each school's ``cluster_no`` and ``distance``."""
+    mean = array_of(f"{accurate_sum(f'profile[{at}]')} / count(*)" for at in range(centres.shape[1]))
 
-    return derive(
-        profiles.rows.join(F.broadcast(table), "survey_year"),
-        cluster=nearest("centres"),
-        next_cluster=nearest("means"),
-    )
+    def split(by: np.ndarray, before: np.ndarray) -> list[dict[str, Any]]:
+        moved = f"count_if(cluster != {_nearest(before)})"
+        members = derive(profiles, cluster=_nearest(by)).groupBy("cluster")
+        found = members.agg(*named(n="count(*)", n_moved=moved, mean=mean, first_school="min(school_id)"))
+        return sorted(fetch_rows(found, "clusters"), key=itemgetter("cluster"))
 
+    clusters = split(centres, centres)
+    for _ in range(MAX_ITERATIONS):
+        means = np.array([cluster["mean"] for cluster in clusters])
+        following = split(means, centres)
+        n, n_moved = (sum(cluster[count] for cluster in following) for count in ("n", "n_moved"))
+        if n_moved <= SETTLED_SHARE * n or len(following) < len(clusters):
+            break
+        centres, clusters = means, following
 
-def refine(profiles: Profiles, start: Centres) -> tuple[Centres, Centres]:
-    """Lloyd's algorithm over all schools: the centres that define the split, and its means."""
-    sums = named(
-        n="count(*)",
-        n_moved="count_if(cluster != next_cluster)",
-        mean=array_of(f"{accurate_sum(f'profile[{at}]')} / count(*)" for at in range(profiles.width)),
+    outcomes = " ".join(
+        f"WHEN {cluster['cluster']} THEN struct({number}, sqrt({_squared_distance(cluster['mean'])}))"
+        for number, cluster in enumerate(sorted(clusters, key=itemgetter("first_school")), 1)
     )
-    centres, means, unsettled = dict(start), dict(start), set(start)
-    for iteration in range(MAX_ITERATIONS):
-        if not unsettled:
-            break
-        assigned = _assign(profiles, {year: centres[year] for year in unsettled}, means)
-        found = fetch_rows(assigned.groupBy("survey_year", "next_cluster").agg(*sums), "clusters")
-        for year in sorted(unsettled):
-            own = {row["next_cluster"]: row for row in found if row["survey_year"] == year}
-            moved = sum(row["n_moved"] for row in own.values()) / sum(row["n"] for row in own.values())
-            if (iteration and moved <= SETTLED_SHARE) or len(own) < len(means[year]):
-                unsettled.remove(year)
-            else:
-                centres[year] = means[year]
-                means[year] = np.array([own[cluster]["mean"] for cluster in sorted(own)])
-    return centres, means
+    assigned = derive(profiles, outcome=f"CASE {_nearest(centres)} {outcomes} END")
+    return assigned.select("school_id", "outcome.*").toDF("school_id", "cluster_no", "distance")
 
 
 def cluster_schools(
     topic_scores: DataFrame, clusters: int = CLUSTERS, summary_size: int = SUMMARY_SIZE
 ) -> DataFrame:
     """Each school's ``cluster_no``, counted by smallest school id, and its distance to the mean."""
-    profiles = school_profiles(topic_scores)
-    summaries = summarise(profiles, summary_size)
-    start = {year: best_centres(*summary, clusters) for year, summary in summaries.items()}
-    assigned = _assign(profiles, *refine(profiles, start))
-    numbers = assigned.groupBy("survey_year", "cluster").agg(
-        *named(cluster_no="row_number() OVER (PARTITION BY survey_year ORDER BY min(school_id))")
-    )
-    distance = f"sqrt({_squared_distance('means[cluster]', profiles.width)})"
-    return assigned.join(F.broadcast(numbers), ["survey_year", "cluster"]).selectExpr(
-        "survey_year", "school_id", "cluster_no", f"{distance} AS distance"
-    )
+    spark = topic_scores.sparkSession
+    scores = pin(topic_scores.where("abs(score) < double('inf')"))
+    moments = named(mean=round_scaled("avg(score)", 3), variance=round_scaled("var_pop(score)", 3))
+    topics = fetch_rows(scores.groupBy("survey_year", "topic_code").agg(*moments), "topics")
+    topics.sort(key=lambda topic: str(topic["topic_code"]))
+    nothing = small_frame(spark, [], _RESULT)
+
+    def cluster_wave(year: int) -> DataFrame:
+        codes, mean, variances = (
+            [topic[column] for topic in topics if topic["survey_year"] == year]
+            for column in ("topic_code", "mean", "variance")
+        )
+        profiles = pin(school_profiles(scores.where(f"survey_year = {year}"), codes))
+        points, weights = summarise(profiles, mean, sum(variances), summary_size)
+        if not len(points):
+            return nothing
+        return derive(refine(profiles, best_centres(points, weights, clusters)), survey_year=str(year))
+
+    years = {topic["survey_year"] for topic in topics}
+    return stack([nothing, *concurrently(spark, [partial(cluster_wave, year) for year in years])])

@@ -56,7 +56,7 @@ def student_parent_link(students: DataFrame, parents: DataFrame) -> DataFrame:
 
 
 def id_reuse_check(students: DataFrame, years: Sequence[int]) -> DataFrame:
-    """Whether an id names the same student in the latest two years, judged by agreement on sex.
+    """Whether an id names the same student in the latest two years, going by agreement on sex.
 
     If ids were dealt anew, ``same_sex_pct`` lies near ``chance_pct`` instead of near 100.
     """

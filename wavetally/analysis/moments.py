@@ -24,7 +24,7 @@ from wavetally.analysis.workers import as_matrix, ship_code_with_tasks
 from wavetally.functions.sql import named
 
 # Sums of fractions carry rounding errors. A spread below this share of the squares is only those.
-_NOISE = Fraction(1, 10**11)
+_NOISE = 1e-11
 
 Rows = list[dict[str, Any]]
 
@@ -101,28 +101,37 @@ class Moments:
             products = np.zeros_like(products)
         exact = np.vectorize(Fraction, otypes=[object])(products)
         self.means = products[0, 1:] / max(self.n, 1)
-        self._squares = exact[1:, 1:] * self.n
-        self._noise = 0 if (products % 1 == 0).all() else _NOISE
-        # The covariance matrix times n squared.
-        self.scatter = self._squares - np.outer(exact[0, 1:], exact[0, 1:])
+        # The covariance matrix times n squared, and how much of each entry may be rounding error.
+        self.scatter = exact[1:, 1:] * self.n - np.outer(exact[0, 1:], exact[0, 1:])
+        self._noise = abs(products[1:, 1:]) * self.n * (0 if (products % 1 == 0).all() else _NOISE)
 
-    def spread(self, weights: np.ndarray) -> Fraction:
+    @property
+    def spreads(self) -> np.ndarray:
+        """Each column's own scatter; exactly 0 if it is constant."""
+        own = self.scatter.diagonal()
+        return np.where(own > self._noise.diagonal(), own, 0)
+
+    def spread_of_sum(self, weights: np.ndarray) -> Fraction:
         """The scatter of a weighted sum of the columns; exactly 0 if that sum is constant."""
         spread = weights @ self.scatter @ weights
-        floor = self._noise and self._noise * (abs(weights) @ abs(self._squares) @ abs(weights))
-        return spread if spread > floor else Fraction(0)
-
-    def correlation(self, left: np.ndarray, right: np.ndarray) -> float | None:
-        """Pearson's correlation between two weighted sums; ``None`` if either is constant."""
-        spreads = self.spread(left) * self.spread(right)
-        if not spreads:
-            return None
-        shared = left @ self.scatter @ right
-        return math.copysign(math.sqrt(shared * shared / spreads), shared)
-
-    def units(self) -> np.ndarray:
-        """One row of weights per column, picking just that column."""
-        return np.eye(len(self.present), dtype=int).astype(object)
+        return spread if spread > abs(weights) @ self._noise @ abs(weights) else Fraction(0)
+
+    def rest_correlations(self, signs: Sequence[int]) -> dict[int, float | None]:
+        """Each column's correlation with the sum of the others; ``None`` if either is constant.
+
+        A column's sign is -1 to turn it round, and 0 to leave it out.
+        """
+        weights = np.array(signs, dtype=object)
+        with_total = weights * (self.scatter @ weights)
+        total, noise = with_total.sum(), abs(weights) @ self._noise @ abs(weights)
+        correlations = {}
+        for at, own in enumerate(self.spreads):
+            if signs[at]:
+                shared = with_total[at] - own
+                rest = total - 2 * shared - own
+                size = math.sqrt(shared * shared / (own * rest)) if own and rest > noise else None
+                correlations[at] = size and math.copysign(size, shared)
+        return correlations
 
 
 def analyse_complete_forms(

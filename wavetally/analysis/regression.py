@@ -39,7 +39,7 @@ def least_squares(moments: Moments) -> tuple[list[float], float | None] | None:
 
     Gives ``None`` if the fit is not unique, and no R squared if the last column is constant.
     """
-    spreads = np.array([float(moments.spread(own)) for own in moments.units()])
+    spreads = moments.spreads.astype(float)
     scales = np.sqrt(spreads[:-1])
     if moments.n < len(spreads) or not scales.all():
         return None

@@ -19,15 +19,15 @@ from wavetally.session import concurrently
 from wavetally.sources.scratch import pin
 from wavetally.study import Study
 
-# The kinds of rule that record a judgement on an item, as opposed to a fact about the files.
-JUDGEMENTS = ("reverse", "misfit", "data_issue", "base_align")
+# The kinds of rule that record an opinion of an item, as opposed to a fact about the files.
+EDITORIAL_KINDS = ("reverse", "misfit", "data_issue", "base_align")
 
 
 def _rating_items(study: Study) -> list[Item]:
     return study.items(where=lambda item: item.stat_type == "likert")
 
 
-def rule_change_impact(study: Study, kinds: Collection[str] = JUDGEMENTS) -> DataFrame:
+def rule_change_impact(study: Study, kinds: Collection[str] = EDITORIAL_KINDS) -> DataFrame:
     """Each topic's headline before and after the decision rules of some ``kinds`` were made.
 
     Rules change how answers are cleaned and scored, not which variables are read. So the raw

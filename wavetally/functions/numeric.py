@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from wavetally.functions.sql import with_x
+
 
 def nan_to_null(x: str) -> str:
     """Read NaN as a missing value. Spark would count it, and sort it above every number."""
@@ -37,8 +39,7 @@ def round_exact(x: str, digits: int) -> str:
     error = f"(float(x) * {scale} - {scaled}) + (x - float(x)) * {scale}"
     nudge = f"if(abs({scaled} % 1) = 0.5D, signum({error}) / 2, 0D)"
     rounded = f"if(abs({scaled}) < {2**53}D, rint({scaled} + {nudge}) / {scale}, x) + 0D"
-    # The lambda only serves to name the value, which is then computed once.
-    return f"transform(array({x}), x -> {rounded})[0]"
+    return with_x(x, rounded)
 
 
 def accurate_sum(x: str, weight: str = "1") -> str:

@@ -40,6 +40,14 @@ def is_in(expression: str, values: Iterable[Scalar]) -> str:
     return f"({expression} IN ({listed}))" if listed else "false"
 
 
+def with_x(value: str, body: str) -> str:
+    """``body`` with ``x`` standing for ``value``, which is computed once however often it is used.
+
+    Spark interprets the body instead of compiling it, so a long one does not bloat generated code.
+    """
+    return f"transform(array({value}), x -> {body})[0]"
+
+
 def yes_no(condition: str) -> str:
     """The published spelling of a flag: ``Y`` if the condition holds, else ``N``."""
     return f"if({condition}, 'Y', 'N')"

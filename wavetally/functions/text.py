@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from wavetally.functions.sql import literal
+from wavetally.functions.sql import literal, with_x
 
 # Editorial marks that are removed or reworded before a note is published.
 REVIEW_MARK = "★"
@@ -60,9 +60,10 @@ def fits_bigint(x: str) -> str:
 
 
 def number_text(x: str) -> str:
-    """A double at full precision, without an exponent, and without a point if it is whole."""
+    """A double at full precision, without exponent, and without a point if it is whole. NaN is null."""
+    prints_plainly = "(abs(x) >= 1e-3D AND abs(x) < 1e7D) OR abs(x) = double('inf')"
+    other = f"if({prints_plainly}, string(x), format_number(x, '{_ALL_DECIMALS}'))"
     return f"""CASE
         WHEN {fits_bigint(x)} THEN string(bigint({x}))
-        WHEN abs({x}) BETWEEN 1e-3D AND 1e7D OR abs({x}) >= double('inf') THEN string({x})
-        ELSE format_number({x}, '{_ALL_DECIMALS}')
+        WHEN {x} <= double('inf') THEN {with_x(x, other)}
     END"""

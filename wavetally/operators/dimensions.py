@@ -66,13 +66,13 @@ def cross_respondent_dimension(cross_sheet: DataFrame) -> DataFrame:
     reason = "status"
     for found, replacement in REASON_EDITS:
         reason = f"replace({reason}, {literal(found)}, {literal(replacement)})"
-    judged = derive(
+    marked = derive(
         cross_sheet,
         is_valid=yes_no(f"status = '{KEPT}'"),
         invalid_reason=f"if(status = '{KEPT}', NULL, {reason})",
         note=strip_white_space(drop_review_marks("note")),
     )
-    return publish_columns(judged, schemas.DIMENSIONS["dim_cross_respondent"].names)
+    return publish_columns(marked, schemas.DIMENSIONS["dim_cross_respondent"].names)
 
 
 def category_dimension(code_lists: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ def _cell_kind(column: str, data_type: str) -> str:
 
 
 def profile_columns(table: DataFrame) -> DataFrame:
-    """Each column's ``data_type`` and ``nullable``, judged by all its cells in one pass.
+    """Each column's ``data_type`` and ``nullable``, from all its cells in one pass.
 
     The type goes by content, so whole doubles and strings of digits are ``integer``.
     """

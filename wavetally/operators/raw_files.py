@@ -92,7 +92,7 @@ def labelled(file: DescribedFile) -> DataFrame:
             f"WHEN {literal(code)} THEN {literal(label)}" for code, label in variable.labels.items()
         )
         is_integer = variable.data_type in INTEGER_TYPES
-        number = f"string({column})" if is_integer else number_text(nan_to_null(column))
+        number = f"string({column})" if is_integer else number_text(column)
         return f"CASE {column} {cases} ELSE {number} END AS {column}"
 
     return file.rows.selectExpr(*map(cell, file.variables))

@@ -23,7 +23,7 @@ from wavetally.schemas import ANSWER_KEY, PERSON_KEY
 ACCEPTED = "accepted"
 VERDICTS = (ACCEPTED, "missing_key", "unknown_wave", "unknown_indicator", "out_of_range")
 
-# The table in which a judged line is stored.
+# The table in which a screened line is stored.
 DESTINATIONS = {"accepted": f"verdict = '{ACCEPTED}'", "quarantine": f"verdict != '{ACCEPTED}'"}
 
 # Of two lines for one answer, the one that is greater in these columns is the newer.
@@ -41,7 +41,7 @@ def distinct_lines(uploads: DataFrame) -> DataFrame:
     return _first_per_key(uploads, ["line_id"], "line_id")
 
 
-def _judged(uploads: DataFrame, indicators: DataFrame, years: Sequence[int]) -> DataFrame:
+def _with_verdict(uploads: DataFrame, indicators: DataFrame, years: Sequence[int]) -> DataFrame:
     rules = indicators.selectExpr(
         "indicator_id", "struct(respondent, stat_type, scale_min, scale_max) AS indicator"
     )
@@ -63,32 +63,32 @@ def _judged(uploads: DataFrame, indicators: DataFrame, years: Sequence[int]) ->
     )
 
 
-def judge_lines(uploads: DataFrame, indicators: DataFrame, years: Sequence[int]) -> DataFrame:
+def assign_verdicts(uploads: DataFrame, indicators: DataFrame, years: Sequence[int]) -> DataFrame:
     """The lines unchanged, each with the first of ``VERDICTS`` against it, or as accepted.
 
     ``indicators`` is broadcast, so take it from a ``Catalog``, which has checked its size.
     """
-    return _judged(uploads, indicators, years).selectExpr(*uploads.columns, "verdict")
+    return _with_verdict(uploads, indicators, years).selectExpr(*uploads.columns, "verdict")
 
 
 def screen_lines(
     uploads: DataFrame, indicators: DataFrame, years: Sequence[int]
 ) -> dict[str, DataFrame]:
-    """The distinct judged lines of each of ``DESTINATIONS``."""
-    judged = judge_lines(uploads, indicators, years)
-    return {name: distinct_lines(judged.where(chosen)) for name, chosen in DESTINATIONS.items()}
+    """The distinct screened lines of each of ``DESTINATIONS``."""
+    screened = assign_verdicts(uploads, indicators, years)
+    return {name: distinct_lines(screened.where(chosen)) for name, chosen in DESTINATIONS.items()}
 
 
-def upload_receipts(judged: DataFrame) -> DataFrame:
+def upload_receipts(screened: DataFrame) -> DataFrame:
     """For each upload, how many of its distinct lines got each verdict."""
     by_verdict = {f"n_{verdict}": f"count_if(verdict = '{verdict}')" for verdict in VERDICTS}
-    return judged.groupBy("upload_id").agg(*named(n_lines="count(*)", **by_verdict))
+    return screened.groupBy("upload_id").agg(*named(n_lines="count(*)", **by_verdict))
 
 
 def accepted_answers(uploads: DataFrame, indicators: DataFrame, years: Sequence[int]) -> DataFrame:
     """The accepted lines as microdata rows with their ``VERSION``, superseded ones included."""
     tidied = derive(
-        _judged(uploads, indicators, years).where(f"verdict = '{ACCEPTED}'"),
+        _with_verdict(uploads, indicators, years).where(f"verdict = '{ACCEPTED}'"),
         respondent="indicator.respondent",
         value=nan_to_null("value"),
         missing_fix=blank_to_null("missing_fix"),

@@ -1,3 +1,5 @@
+-- Values are summed as whole multiples of 2^-60, because even a compensated sum of doubles depends on
+-- the order of the rows, and with it a mean that lies on a rounding boundary.
 -- uses: dim_indicator
 WITH grouped AS (
     SELECT indicator_id, survey_year, 0 AS region_code, value, enrollment_denominator AS pupils FROM micro
@@ -11,15 +13,18 @@ WITH grouped AS (
     FROM grouped GROUP BY indicator_id, survey_year, region_code
 ), sums AS (
     SELECT indicator_id, survey_year, region_code, count(value) AS n_valid, count(*) - count(value) AS n_missing,
-        fsum(value) / count(value) AS average, stddev_samp(value) AS deviation,
+        sum(units)::DOUBLE / 2 ** 60 / count(value) AS average, stddev_samp(value) AS deviation,
         quantile_cont(value, 0.25) AS p25, median(value) AS median, quantile_cont(value, 0.75) AS p75,
         count(*) FILTER (value = scale_max OR value = scale_max - 1) AS n_top,
         count(*) FILTER (value = positive_code) AS n_positive, count(*) FILTER (value > 0) AS payers,
-        fsum(value) FILTER (value > 0) AS paid, median(value) FILTER (value > 0) AS typical,
-        favg(value) FILTER (value BETWEEN lowest_kept AND highest_kept) AS trimmed,
+        (sum(units) FILTER (value > 0))::DOUBLE / 2 ** 60 AS paid, median(value) FILTER (value > 0) AS typical,
+        (sum(units) FILTER (is_kept))::DOUBLE / 2 ** 60 / count(*) FILTER (is_kept) AS trimmed,
         count(value) FILTER (pupils > 0) AS paired, fsum(value) FILTER (pupils > 0) AS incidents,
         fsum(pupils) FILTER (pupils > 0 AND value IS NOT NULL) AS enrolled
-    FROM grouped JOIN bounds USING (indicator_id, survey_year, region_code)
+    FROM (
+        SELECT *, (value * 2 ** 60)::HUGEINT AS units, value BETWEEN lowest_kept AND highest_kept AS is_kept
+        FROM grouped JOIN bounds USING (indicator_id, survey_year, region_code)
+    )
     JOIN dim_indicator USING (indicator_id)
     GROUP BY ALL
 ), typed AS (

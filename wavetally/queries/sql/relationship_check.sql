@@ -26,12 +26,12 @@ WITH links (link, child_table, parent_table) AS (
     UNION ALL SELECT 'dim_school', [survey_year::VARCHAR, school_id::VARCHAR] FROM dim_school
 ), parents AS (
     SELECT parent_table, parts, count(*) AS n FROM parent_rows GROUP BY ALL
-), judged AS (
+), marked AS (
     SELECT *, (n IS NULL OR list_count(parts) < len(parts)) AND NOT (link = 3 AND parts = ['0']) AS is_orphan
     FROM links LEFT JOIN children USING (link) LEFT JOIN parents USING (parent_table, parts)
 )
 SELECT child_table, parent_table, count(parts) AS n_rows, count(parts) FILTER (is_orphan) AS n_orphans,
     count(DISTINCT parts) FILTER (is_orphan) AS n_orphan_keys,
-    (SELECT count(*) FROM parents p WHERE p.parent_table = judged.parent_table AND p.n > 1)
+    (SELECT count(*) FROM parents p WHERE p.parent_table = marked.parent_table AND p.n > 1)
         AS n_repeated_parent_keys
-FROM judged GROUP BY child_table, parent_table
+FROM marked GROUP BY child_table, parent_table

@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from wavetally.functions.numeric import nan_to_null
 from wavetally.functions.sql import array_of, literal, quoted
 from wavetally.functions.text import number_text
 
@@ -33,10 +32,7 @@ _NEEDS_QUOTES = frozenset(',"\r\n')
 def write_csv(table: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write a table into a new folder. Whole numbers are written without a decimal point."""
     cells = table.selectExpr(
-        *[
-            number_text(nan_to_null(quoted(name))) if kind == "double" else quoted(name)
-            for name, kind in table.dtypes
-        ]
+        *[number_text(quoted(name)) if kind == "double" else quoted(name) for name, kind in table.dtypes]
     )
     first, *others = table.columns
     if others and not _NEEDS_QUOTES.intersection(first):

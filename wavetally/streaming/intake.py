@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from wavetally.functions.sql import derive, named
 from wavetally.functions.time import MICROS_PER_DAY, MICROS_PER_SECOND, floor_divide, utc_date
 from wavetally.operators.frames import stack
-from wavetally.operators.uploads import DESTINATIONS, distinct_lines, judge_lines
+from wavetally.operators.uploads import DESTINATIONS, distinct_lines, assign_verdicts
 from wavetally.session import concurrently
 from wavetally.sources.releases import Draft, Release
 from wavetally.sources.small import fetch_rows
@@ -50,9 +50,9 @@ def ingest_lines(
 
     def update(batch: DataFrame, earlier: Release | None, draft: Draft) -> None:
         same_days = _on_days_of(batch, "received_day") if earlier else "true"
-        judged = judge_lines(batch, indicators, years)
+        screened = assign_verdicts(batch, indicators, years)
         appends = [
-            partial(_append_unseen, judged.where(chosen), same_days, name, earlier, draft)
+            partial(_append_unseen, screened.where(chosen), same_days, name, earlier, draft)
             for name, chosen in DESTINATIONS.items()
         ]
         concurrently(batch.sparkSession, appends)
