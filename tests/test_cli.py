@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import shutil
 
-from tests.support import copy_study, read_csv_files, sample_folder
-from wavetally import current_release
+from tests.support import copy_study, read_csv_files, rows_of, sample_folder
+from wavetally import current_release, schemas
 from wavetally.cli import BAD_INPUT, CHECK_FAILED, SUCCESS, main
-from wavetally.functions.sql import derive
+from wavetally.frames import derive
 from wavetally.sources.releases import Draft
 
 
@@ -64,6 +64,15 @@ def test_a_catalog_and_uploads_make_a_delivery(spark, odd_folder, tmp_path):
     assert "micro_student_2025" in tables and "micro_student_2026" not in tables
 
 
+def test_uploads_may_be_microdata_files(spark, delivery, tmp_path):
+    rows = [f"2026,student,1,5,{answer},,1," for answer in ("S_JOY_01,2", "S_JOY_01,4", "UNKNOWN,4")]
+    (tmp_path / "upload.csv").write_text("\r\n".join([",".join(schemas.MICRO.names), *rows]), "utf-8-sig")
+    assert main(["add-waves", f"{tmp_path}/upload.csv", delivery.root, "--csv"]) == SUCCESS
+    extended = current_release(spark, delivery.root)
+    assert rows_of(extended.read("micro_student_2026"), "respondent_id", "value") == [("1", 4)]
+    assert rows_of(extended.read("quarantine"), "verdict") == [("unknown_indicator",)]
+
+
 def test_stream_and_report(spark, odd_folder, tmp_path):
     (tmp_path / "inbox").mkdir()
     shutil.copy(f"{odd_folder}/micro_uploads.parquet", tmp_path / "inbox")

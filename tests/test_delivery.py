@@ -11,7 +11,7 @@ from tests.odd_study import CODE_LISTS
 from tests.support import assert_same_rows, copy_study, read_csv_files, rows_of, sample_folder, stated
 from wavetally import Study, current_release, schemas
 from wavetally.errors import ValidationError
-from wavetally.functions.sql import derive
+from wavetally.frames import derive
 from wavetally.operators.reconcile import reconcile_tables
 from wavetally.plans import delivery as building
 from wavetally.plans.audit import audit_delivery

@@ -105,7 +105,7 @@ def test_topic_factor_loadings(spark, folder):
         if (forms.nunique() < 2).any():
             assert rows.loading.isna().all() and rows.explained_share.isna().all()
             continue
-        _, singular, axes = np.linalg.svd((forms - forms.mean()) / forms.std(ddof=0))
+        _, singular, axes = np.linalg.svd((forms - forms.mean()) / forms.std(ddof=0), full_matrices=False)
         loadings = axes[0] * np.sign(axes[0, 0]) * singular[0] / math.sqrt(len(forms))
         assert rows.loading.to_numpy() == close(loadings)
         assert rows.explained_share.iloc[0] == close(np.mean(loadings**2))

@@ -9,7 +9,7 @@ import pytest
 
 from tests.support import rows_of
 from wavetally import schemas
-from wavetally.functions.sql import named
+from wavetally.frames import named
 from wavetally.operators import facts
 from wavetally.operators.micro import tally_microdata
 from wavetally.operators.ranks import quantile, rank_values, within_percentiles

@@ -13,9 +13,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tests.support import assert_same_rows, rows_of, stated
-from wavetally import current_release, schemas
+from wavetally import Study, current_release, schemas
 from wavetally.config import PEOPLE
-from wavetally.sources.releases import Draft, find_release
+from wavetally.operators import joins
+from wavetally.plans.microdata import read_microdata
+from wavetally.sources.releases import Draft, find_release, unused_folders
 from wavetally.sources.small import small_frame
 from wavetally.streaming import fieldwork, intake, jobs, runner
 from wavetally.streaming.answers import CURRENT_ANSWERS
@@ -112,15 +114,17 @@ def test_school_values_merge_across_batches(study, odd_folder, tmp_path, monkeyp
     assert_same_rows(release.read("incident_rates"), stated("stream_incident_rates", odd_folder))
 
 
-def test_forms_cleaned_on_arrival_equal_the_batch_microdata(study, odd_folder, tmp_path):
-    collection = Fieldwork(study, tmp_path, "cleaning")
+def test_forms_cleaned_on_arrival_equal_the_batch_microdata(study, odd_folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    collection = Fieldwork(Study(study.sources), tmp_path, "cleaning")
     for half in (1, 0):
         for respondent in PEOPLE:
             collection.send(random_halves(odd_folder, f"{respondent}_answers")[half], respondent)
-        collection.run()
-    collection.run()
-    stored = fieldwork.read_cleaned(study.spark, collection.output)
-    assert_same_rows(stored, study.microdata(study.items(PEOPLE)))
+        collection.crash(monkeypatch, after_publishing=bool(half))
+        release = collection.run()
+    assert set(release.tables) == {f"micro_{kind}_{year}" for kind in PEOPLE for year in study.years}
+    assert_same_rows(read_microdata(release), study.microdata(study.items(PEOPLE)))
+    assert unused_folders(study.spark, collection.output) == [f"{collection.output}/release-000002/splits"]
 
 
 def test_a_keyed_table_reports_its_changes_and_survives_being_rewritten(spark, tmp_path):

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from wavetally.analysis import scores
 from wavetally.analysis.panel import DECIMALS, SchoolPanel
 from wavetally.analysis.workers import as_matrix, ship_code_with_tasks
+from wavetally.frames import derive, named
 from wavetally.functions.numeric import round_scaled
-from wavetally.functions.sql import derive, named
 from wavetally.operators.items import Item, questionnaires
 from wavetally.schemas import TOPIC_KEY
 from wavetally.sources.small import hold

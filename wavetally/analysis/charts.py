@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from wavetally.config import CITY, OVERALL, RURAL
+from wavetally.frames import derive, named
 from wavetally.functions.numeric import round_exact, round_scaled
-from wavetally.functions.sql import derive, is_in, named
+from wavetally.functions.sql import is_in
 from wavetally.operators.joins import attach_totals
 
 

@@ -16,9 +16,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wavetally.frames import derive, named, stack
 from wavetally.functions.numeric import accurate_sum, round_scaled
-from wavetally.functions.sql import array_of, derive, literal, named
-from wavetally.operators.frames import stack
+from wavetally.functions.sql import array_of, literal
 from wavetally.session import concurrently
 from wavetally.sources.scratch import pin
 from wavetally.sources.small import fetch_rows, small_frame

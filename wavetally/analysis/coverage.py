@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from wavetally.config import ID_COLUMNS, PEOPLE, RAW_SOURCES, REGISTRY, SCHOOL
+from wavetally.frames import derive, named, stack
 from wavetally.functions.numeric import percent
-from wavetally.functions.sql import derive, is_in, named
+from wavetally.functions.sql import is_in
 from wavetally.operators.catalog import classify_links
 from wavetally.operators.checks import repeated_keys
-from wavetally.operators.frames import stack
 from wavetally.operators.items import Item, attach_items
 from wavetally.operators.joins import Lookup
 from wavetally.operators.micro import microdata

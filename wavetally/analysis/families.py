@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from wavetally.analysis.scores import scored_items, topic_score
+from wavetally.frames import derive, named, stack
 from wavetally.functions.numeric import accurate_sum, percent, round_exact
-from wavetally.functions.sql import array_of, derive, is_in, literal, named
+from wavetally.functions.sql import array_of, is_in, literal
 from wavetally.operators.cleaning import cleaned_answer
-from wavetally.operators.frames import stack
 from wavetally.operators.items import Item
 from wavetally.operators.ranks import rank_values
 from wavetally.study import Study

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 
 from wavetally.analysis.batteries import MIN_ITEMS, Battery, batteries_of, item_key, rating_items
 from wavetally.analysis.moments import Rows, analyse_blocks
-from wavetally.functions.sql import derive
+from wavetally.frames import derive
 from wavetally.operators.items import Item
 from wavetally.study import Study
 

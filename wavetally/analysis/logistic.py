@@ -14,7 +14,8 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
-from wavetally.functions.sql import array_of, derive, literal, named
+from wavetally.frames import derive, named
+from wavetally.functions.sql import array_of, literal
 from wavetally.sources.small import fetch_rows
 
 MAX_STEPS = 100

@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wavetally.analysis.workers import as_matrix, ship_code_with_tasks
-from wavetally.functions.sql import named
+from wavetally.frames import named
 
 # Sums of fractions carry rounding errors. A spread below this share of the squares is only those.
 _NOISE = 1e-11

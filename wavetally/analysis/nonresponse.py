@@ -14,10 +14,10 @@ from wavetally.analysis import logistic, scores
 from wavetally.analysis.families import link_families
 from wavetally.analysis.workers import ship_code_with_tasks
 from wavetally.config import CITY, REGISTRY, RURAL
-from wavetally.functions.sql import array_of, derive, is_in, named
+from wavetally.frames import derive, named, stack
+from wavetally.functions.sql import array_of, is_in
 from wavetally.operators import schools
 from wavetally.operators.forms import doubles
-from wavetally.operators.frames import stack
 from wavetally.session import concurrently
 from wavetally.sources.scratch import pin
 from wavetally.study import Study

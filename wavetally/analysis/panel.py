@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from wavetally.analysis import scores
 from wavetally.config import PEOPLE
+from wavetally.frames import derive, named
 from wavetally.functions.numeric import accurate_sum, round_exact
-from wavetally.functions.sql import derive, named
 from wavetally.operators.items import Item
 from wavetally.operators.joins import attach_totals
 from wavetally.schemas import TOPIC_KEY

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wavetally.config import OVERALL, PEOPLE, Wave
+from wavetally.frames import derive, named, stack
 from wavetally.functions.numeric import accurate_sum, percent
-from wavetally.functions.sql import derive, is_in, literal, named
+from wavetally.functions.sql import is_in, literal
 from wavetally.functions.text import nfc
 from wavetally.operators.cleaning import clean_cells
-from wavetally.operators.frames import stack
 from wavetally.operators.items import Item, attach_items
 from wavetally.operators.statistics import also_overall
 from wavetally.schemas import INDICATOR_KEY

@@ -6,9 +6,8 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
-from wavetally.functions.sql import derive, named
+from wavetally.frames import derive, named, stack
 from wavetally.operators import facts, micro
-from wavetally.operators.frames import stack
 from wavetally.operators.items import Item
 from wavetally.operators.joins import Lookup
 from wavetally.operators.reconcile import reconcile_tables

@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from wavetally.config import PEOPLE
-from wavetally.functions.sql import array_of, derive, literal, named
+from wavetally.frames import derive, named
+from wavetally.functions.sql import array_of, literal
 from wavetally.operators.cleaning import cleaned_answer
 from wavetally.operators.forms import FORM_COLUMNS, doubles
 from wavetally.operators.items import Item, Questionnaire, attach_items, longest_questionnaire

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 
 from wavetally.analysis.scores import topics_by_form
 from wavetally.config import PEOPLE, SCHOOL
-from wavetally.functions.sql import array_of, derive, named
+from wavetally.frames import derive, named, stack
+from wavetally.functions.sql import array_of
 from wavetally.operators.forms import unpivot
-from wavetally.operators.frames import stack
 from wavetally.operators.items import attach_items
 from wavetally.operators.statistics import also_overall
 from wavetally.schemas import INDICATOR_KEY

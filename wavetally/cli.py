@@ -25,6 +25,7 @@ from wavetally.session import session_builder
 from wavetally.sources.csv_tables import write_csv
 from wavetally.sources.inputs import Sources
 from wavetally.sources.releases import current_release, unused_folders
+from wavetally.sources.uploads import read_uploaded_csv
 from wavetally.streaming import jobs, runner
 from wavetally.study import Study
 
@@ -44,6 +45,8 @@ def _study(spark: SparkSession, args: Namespace) -> Study:
 
 
 def _uploads(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.csv:
+        return read_uploaded_csv(spark, args.uploads)
     return Sources(spark, [], {"micro_uploads": args.uploads}).table("micro_uploads")
 
 
@@ -177,6 +180,8 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(path, metavar=path.upper())
         if "study" in paths:
             _years_option(subparser, "--form-years", FORM_WAVES, "the waves in a study's folder")
+        if "uploads" in paths:
+            subparser.add_argument("--csv", action="store_true", help="the uploads are microdata CSV files")
         return subparser
 
     add("build", build, "study", "delivery").add_argument(

@@ -1,13 +1,10 @@
-"""Put names and values safely into Spark SQL expressions, and expressions into DataFrames."""
+"""Put names and values safely into Spark SQL expressions."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
 Scalar = str | float | int | bool | None
 
 
@@ -51,13 +48,3 @@ def with_x(value: str, body: str) -> str:
 def yes_no(condition: str) -> str:
     """The published spelling of a flag: ``Y`` if the condition holds, else ``N``."""
     return f"if({condition}, 'Y', 'N')"
-
-
-def named(**expressions: str) -> list[Column]:
-    """One column per keyword, for ``select`` and ``agg``."""
-    return [F.expr(f"{text} AS {quoted(name)}") for name, text in expressions.items()]
-
-
-def derive(frame: DataFrame, /, **expressions: str) -> DataFrame:
-    """Add or replace one column per keyword."""
-    return frame.withColumns({name: F.expr(text) for name, text in expressions.items()})

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 
 from wavetally import schemas
 from wavetally.config import FORM_WAVES, Wave
-from wavetally.functions.sql import derive, is_in, literal, named, yes_no
+from wavetally.frames import derive, named
+from wavetally.functions.sql import is_in, literal, yes_no
 from wavetally.functions.text import blank_to_null, scrub_note
 from wavetally.operators.rules import attach_rules
 

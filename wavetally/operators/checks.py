@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wavetally.config import OVERALL
 from wavetally.errors import ValidationError
-from wavetally.functions.sql import literal, named
-from wavetally.operators.frames import stack
+from wavetally.frames import named, stack
+from wavetally.functions.sql import literal
 from wavetally.sources.small import small_frame
 
 EXAMPLES_SHOWN = 5

@@ -14,8 +14,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from wavetally.frames import derive
 from wavetally.functions.numeric import nan_to_null
-from wavetally.functions.sql import derive, is_in, literal, quoted
+from wavetally.functions.sql import is_in, literal, quoted
 from wavetally.operators.forms import passes_gate
 from wavetally.operators.items import Item, attach_items
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 
 from wavetally import schemas
 from wavetally.config import FORM_WAVES, RESPONDENTS, Wave
-from wavetally.functions.sql import derive, literal, named, yes_no
+from wavetally.frames import derive, named
+from wavetally.functions.sql import literal, yes_no
 from wavetally.functions.text import drop_review_marks, matches, strip_white_space
 from wavetally.operators.captions import Captions
 from wavetally.operators.catalog import (

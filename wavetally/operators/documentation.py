@@ -7,10 +7,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from wavetally import schemas
+from wavetally.frames import derive, named, stack
 from wavetally.functions.numeric import is_whole
-from wavetally.functions.sql import array_of, derive, literal, named, quoted, yes_no
+from wavetally.functions.sql import array_of, literal, quoted, yes_no
 from wavetally.functions.text import DECIMAL_NUMBER, WHOLE_NUMBER, matches
-from wavetally.operators.frames import stack
 
 EXAMPLE_LENGTH = 38
 _ROWS_PER_SEARCH = 1_000

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from wavetally import schemas
 from wavetally.config import OVERALL
+from wavetally.frames import derive, named
 from wavetally.functions.numeric import mean_of_hundredths, percent, round_scaled
-from wavetally.functions.sql import derive, is_in, named
+from wavetally.functions.sql import is_in
 from wavetally.operators.captions import Captions
 from wavetally.operators.items import CODED_TYPES
 from wavetally.operators.joins import attach_totals

@@ -12,9 +12,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wavetally.config import ID_COLUMNS
+from wavetally.frames import stack
 from wavetally.functions.numeric import nan_to_null
 from wavetally.functions.sql import array_of, literal, quoted
-from wavetally.operators.frames import stack
 from wavetally.operators.items import Item, Questionnaire
 from wavetally.sources.small import small_frame
 

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wavetally.config import SCHOOL, Wave
+from wavetally.frames import derive
 from wavetally.functions.numeric import nan_to_null
-from wavetally.functions.sql import array_of, derive
+from wavetally.functions.sql import array_of
 from wavetally.functions.text import blank_to_null, number_text
 from wavetally.operators.catalog import options_column
 from wavetally.sources.small import small_frame

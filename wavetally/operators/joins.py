@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wavetally.functions.sql import derive, named
-from wavetally.operators.frames import stack
+from wavetally.frames import derive, named, stack
 from wavetally.sources.scratch import pin
 from wavetally.sources.small import fetch_rows, has_at_most, small_frame
 
@@ -60,9 +59,6 @@ class Lookup:
         """A ``left``, ``left_semi`` or ``left_anti`` join of ``rows`` to the table."""
         if self._is_small:
             return rows.join(F.broadcast(self._table), self._keys, how)
-        if rows.isStreaming:
-            # A stream cannot be counted ahead. Its batches are bounded, and so is a hot key's share.
-            return rows.join(self._table, self._keys, how)
         if self._leading != self._keys:
             present = pin(self._table.select(*self._leading).distinct())
             if _fits_broadcast(present):

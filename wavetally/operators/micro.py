@@ -13,8 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from wavetally import schemas
+from wavetally.frames import derive, named
 from wavetally.functions.numeric import nan_to_null
-from wavetally.functions.sql import derive, is_in, named
+from wavetally.functions.sql import is_in
 from wavetally.operators.cleaning import clean_cells
 from wavetally.operators.forms import unpivot
 from wavetally.operators.items import Item

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from wavetally.functions.sql import derive, named
+from wavetally.frames import derive, named
 from wavetally.sources.scratch import pin
 from wavetally.sources.small import has_at_most
 

@@ -9,10 +9,10 @@ from itertools import groupby
 from pyspark.sql import DataFrame, SparkSession
 
 from wavetally.config import RAW_SOURCES
+from wavetally.frames import derive, named, stack
 from wavetally.functions.numeric import accurate_sum, nan_to_null, round_exact
-from wavetally.functions.sql import array_of, derive, is_in, literal, named, quoted
+from wavetally.functions.sql import array_of, is_in, literal, quoted
 from wavetally.functions.text import DECIMAL_NUMBER, matches, number_text
-from wavetally.operators.frames import stack
 from wavetally.sources.codebook import VARIABLE_KEY
 from wavetally.sources.small import fetch_rows, small_frame
 

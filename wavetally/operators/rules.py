@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 
-from wavetally.functions.sql import named
+from wavetally.frames import named
 from wavetally.functions.text import blank_to_null
 
 # Kinds whose target is an indicator id.

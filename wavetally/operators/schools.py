@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from wavetally.config import FORM_WAVES, SCHOOL, Wave
+from wavetally.frames import derive, named
 from wavetally.functions.numeric import is_whole, nan_to_null
-from wavetally.functions.sql import derive, is_in, named
+from wavetally.functions.sql import is_in
 from wavetally.operators.forms import doubles
 from wavetally.operators.items import Item, longest_questionnaire
 from wavetally.schemas import SCHOOL_KEY

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wavetally.config import OVERALL
+from wavetally.frames import derive, named
 from wavetally.functions.numeric import accurate_sum, percent, round_exact
-from wavetally.functions.sql import derive, named
 from wavetally.operators.ranks import quantile, rank_values, within_percentiles
 from wavetally.schemas import INDICATOR_KEY
 

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from wavetally import schemas
 from wavetally.config import OVERALL
+from wavetally.frames import derive, named, stack
 from wavetally.functions.numeric import accurate_sum, nan_to_null
-from wavetally.functions.sql import derive, is_in, named
+from wavetally.functions.sql import is_in
 from wavetally.functions.text import blank_to_null
-from wavetally.operators.frames import stack
 from wavetally.operators.joins import Lookup
 from wavetally.schemas import ANSWER_KEY, PERSON_KEY
 

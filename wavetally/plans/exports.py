@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 
 from wavetally import schemas
 from wavetally.config import RAW_SOURCES
+from wavetally.frames import named
 from wavetally.functions.numeric import accurate_sum
-from wavetally.functions.sql import array_of, is_in, literal, named, quoted
+from wavetally.functions.sql import array_of, is_in, literal, quoted
 from wavetally.functions.text import fits_bigint
 from wavetally.operators import raw_files
 from wavetally.operators.headers import alias_columns

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wavetally import schemas
 from wavetally.config import RESPONDENTS
@@ -58,6 +59,11 @@ def write_microdata(
     return [name for name in concurrently(study.spark, [partial(write, asked) for asked in files]) if name]
 
 
+def append_microdata(rows: DataFrame, earlier: Release | None, draft: Draft) -> None:
+    """Add newly cleaned rows to the tables of their respondent type and wave."""
+    draft.append_splits(rows, F.expr(f"concat('{_PREFIX}', respondent, '_', survey_year)"), earlier)
+
+
 def publish_microdata(study: Study, folder: str, format: str = "csv") -> Release:
     """Publish the microdata alone: as CSV to hand over, or as Parquet to merge uploads into."""
     draft = Draft(study.spark, folder)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wavetally import schemas
 from wavetally.definitions import Definitions
+from wavetally.frames import stack
 from wavetally.operators import catalog, dimensions
-from wavetally.operators.frames import stack
 from wavetally.plans.star import code_tables
 from wavetally.queries._support import as_published, publish_in_scratch
 from wavetally.sources.codebook import read_value_labels

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wavetally.analysis import coverage
 from wavetally.config import OVERALL, SCHOOL
-from wavetally.functions.sql import named
+from wavetally.frames import named
 from wavetally.operators import checks, documentation
 from wavetally.plans import audit, documents, exports, publication, star
 from wavetally.plans.delivery import publish_delivery, publish_facts

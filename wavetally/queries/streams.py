@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wavetally import schemas
 from wavetally.config import PEOPLE, SCHOOL
+from wavetally.frames import named
 from wavetally.functions.numeric import accurate_sum
-from wavetally.functions.sql import named
+from wavetally.plans.microdata import read_microdata
 from wavetally.queries._support import UPLOAD_YEARS
 from wavetally.sources.releases import Release, current_release
 from wavetally.sources.scratch import lasting_scratch_folder, pin, scratch_folder
@@ -94,5 +95,5 @@ def stream_answer_cleaning(spark: SparkSession, folder: str) -> DataFrame:
             n_tagged="count(missing_fix)",
             value_sum=accurate_sum("value"),
         )
-        stored = fieldwork.read_cleaned(spark, output)
+        stored = read_microdata(current_release(spark, output))
         return pin(stored.groupBy(*schemas.INDICATOR_KEY).agg(*totals))

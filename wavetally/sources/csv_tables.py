@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from wavetally.functions.sql import array_of, literal, quoted
@@ -22,7 +22,6 @@ ROWS_PER_FILE = 2**20 - 1
 _DIALECT = {
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -37,7 +36,7 @@ def write_csv(table: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE)
     first, *others = table.columns
     if others and not _NEEDS_QUOTES.intersection(first):
         writer = cells.toDF(BYTE_ORDER_MARK + first, *others).write.format("csv")
-        writer = writer.options(header=True, emptyValue="", **_DIALECT)
+        writer = writer.options(header=True, emptyValue="", lineSep="\n", **_DIALECT)
     else:
         writer = _quoted_lines(cells, table.columns, rows_per_file).write.format("text")
     writer.option("maxRecordsPerFile", rows_per_file).save(folder)
@@ -75,10 +74,14 @@ def read_rows_as_cells(spark: SparkSession, path: str, width: int) -> DataFrame:
     return rows.selectExpr("int(monotonically_increasing_id()) + 1 AS row_no", f"{array_of(names)} AS cells")
 
 
+def _reader(spark: SparkSession) -> DataFrameReader:
+    # Each file's line ending is detected from its header, so files saved on any system can be read.
+    return spark.read.options(header=True, multiLine=True, mode="FAILFAST", **_DIALECT)
+
+
 def read_csv(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
     """Read tables of one layout as one. Columns go by position; a malformed row is an error."""
-    reader = spark.read.schema(schema).options(multiLine=True, mode="FAILFAST", **_DIALECT)
-    return reader.csv(list(folders), header=True)
+    return _reader(spark).schema(schema).csv(list(folders))
 
 
 def text_schema(columns: Sequence[str]) -> StructType:
@@ -88,5 +91,4 @@ def text_schema(columns: Sequence[str]) -> StructType:
 
 def read_header(spark: SparkSession, folder: str) -> list[str]:
     """The headers as found in a table's files, without the byte order mark."""
-    found = spark.read.options(multiLine=True, **_DIALECT).csv(folder, header=True).columns
-    return [name.removeprefix(BYTE_ORDER_MARK) for name in found]
+    return [name.removeprefix(BYTE_ORDER_MARK) for name in _reader(spark).csv(folder).columns]

@@ -13,8 +13,7 @@ from pyspark.sql import types as T
 from wavetally import schemas
 from wavetally.config import FORM_WAVES, ID_COLUMNS, RAW_SOURCES, REGISTRY, Wave, waves_of
 from wavetally.errors import SourceError
-from wavetally.functions.sql import derive
-from wavetally.operators.frames import stack
+from wavetally.frames import derive, stack
 from wavetally.sources.csv_tables import read_csv, read_header
 from wavetally.sources.files import FileSystem
 from wavetally.sources.sheets import read_exported_workbook

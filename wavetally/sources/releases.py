@@ -20,7 +20,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wavetally.errors import SourceError
@@ -103,6 +103,17 @@ class Draft(Release):
         self.tables[name] = replace(added, folders=[*before, *added.folders])
         return self._read(self.folders(name)[-1:], added)
 
+    def append_splits(self, rows: DataFrame, table_name: Column, earlier: Release | None) -> None:
+        """Keep all tables of ``earlier``, and in one pass add each row to the table that it names."""
+        parent = f"{self._name}/splits"
+        rows.withColumn("table", table_name).write.partitionBy("table").parquet(f"{self.root}/{parent}")
+        if earlier:
+            self.keep(earlier, earlier.tables)
+        for entry in self._files.names_in(f"{self.root}/{parent}"):
+            if (name := entry.removeprefix("table=")) != entry:
+                folders = [*(self.tables[name].folders if name in self else []), f"{parent}/{entry}"]
+                self.tables[name] = StoredTable(folders, "parquet", rows.schema.jsonValue())
+
     def _store(self, folder_name: str, table: DataFrame, format: str) -> StoredTable:
         folder = f"{self._name}/{folder_name}"
         if format == "csv":
@@ -150,10 +161,14 @@ def unused_folders(spark: SparkSession, root: str) -> list[str]:
     files = FileSystem(spark, root)
     latest = _current_number(files, root)
     names = [_release_name(number) for number in _release_numbers(files, root) if number < latest]
-    current = current_release(spark, root)
-    in_use = {folder for name in current.tables for folder in current.folders(name)}
-    found = [f"{root}/{name}/{entry}" for name in names for entry in files.names_in(f"{root}/{name}")]
-    return [folder for folder in found if folder not in in_use and not folder.endswith(MANIFEST)]
+    listed = [folder for table in current_release(spark, root).tables.values() for folder in table.folders]
+    in_use = {tuple(folder.split("/")[:2]) for folder in listed}
+    return [
+        f"{root}/{name}/{entry}"
+        for name in names
+        for entry in files.names_in(f"{root}/{name}")
+        if (name, entry) not in in_use and entry != MANIFEST
+    ]
 
 
 def _release_name(number: int) -> str:

@@ -7,9 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wavetally.config import FORM_WAVES, Wave
+from wavetally.frames import stack
 from wavetally.functions.sql import literal
 from wavetally.functions.text import nfc
-from wavetally.operators.frames import stack
 from wavetally.sources.csv_tables import read_rows_as_cells
 
 HEADING_ROWS = 2

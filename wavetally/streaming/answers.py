@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wavetally.functions.sql import derive, is_in
+from wavetally.frames import derive, stack
+from wavetally.functions.sql import is_in
 from wavetally.operators import facts
-from wavetally.operators.frames import stack
 from wavetally.operators.items import CODED_TYPES
 from wavetally.operators.micro import TALLY_KEY, net_tally
 from wavetally.operators.statistics import STATISTICS, all_statistics, summary_statistics

@@ -4,22 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from wavetally import schemas
 from wavetally.config import SCHOOL
-from wavetally.functions.sql import named
+from wavetally.frames import named, stack
 from wavetally.operators import schools
 from wavetally.operators.forms import pack_forms
-from wavetally.operators.frames import stack
 from wavetally.operators.items import Item, Questionnaire, questionnaires
 from wavetally.operators.micro import TALLY_KEY, microdata
 from wavetally.operators.statistics import RATE_COLUMNS, also_overall, summary_statistics
+from wavetally.plans.microdata import append_microdata
 from wavetally.schemas import INDICATOR_KEY, SCHOOL_KEY
 from wavetally.sources.releases import Draft, Release
 from wavetally.streaming.keyed import KeyedTable, Merge
-from wavetally.streaming.runner import publish_batches, with_checkpoint
+from wavetally.streaming.runner import publish_batches
 from wavetally.study import Study
 
 SCHOOL_SPANS = KeyedTable("school_spans", SCHOOL_KEY)
@@ -32,17 +31,13 @@ def _packed(study: Study, streams: Mapping[str, DataFrame], items: Sequence[Item
 
 
 def clean_forms(study: Study, forms: Mapping[str, DataFrame], folder: str) -> DataStreamWriter:
-    """Append the microdata of people's ``forms``, a stream per respondent type, to one table."""
+    """Append people's ``forms``, a stream per respondent type, to the microdata of their type and wave."""
     items = study.items(list(forms))
-    micro = microdata(study.attach_schools(_packed(study, forms, items)), items)
-    writer = micro.writeStream.format("parquet").partitionBy("respondent", "survey_year")
-    return with_checkpoint(writer.option("path", f"{folder}/microdata"), folder)
 
+    def update(batch: DataFrame, earlier: Release | None, draft: Draft) -> None:
+        append_microdata(microdata(study.attach_schools(batch), items), earlier, draft)
 
-def read_cleaned(spark: SparkSession, folder: str) -> DataFrame:
-    """The microdata that ``clean_forms`` has stored so far."""
-    stored = spark.read.schema(schemas.MICRO).parquet(f"{folder}/microdata")
-    return stored.select(*schemas.MICRO.names)
+    return publish_batches(_packed(study, forms, items), folder, update)
 
 
 def _widen_spans(items: Sequence[Item]) -> Merge:

@@ -13,9 +13,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from wavetally.functions.sql import derive, named
+from wavetally.frames import derive, named, stack
 from wavetally.functions.time import MICROS_PER_DAY, MICROS_PER_SECOND, floor_divide, utc_date
-from wavetally.operators.frames import stack
 from wavetally.operators.uploads import DESTINATIONS, distinct_lines, assign_verdicts
 from wavetally.session import concurrently
 from wavetally.sources.releases import Draft, Release

@@ -13,8 +13,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from wavetally.functions.sql import derive, literal, named
-from wavetally.operators.frames import stack
+from wavetally.frames import derive, named, stack
+from wavetally.functions.sql import literal
 from wavetally.operators.joins import Lookup
 from wavetally.sources.releases import Draft, Release
 from wavetally.sources.scratch import pin

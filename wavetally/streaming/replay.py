@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from wavetally.functions.sql import derive
+from wavetally.frames import derive
 from wavetally.session import concurrently
 from wavetally.sources.files import FileSystem
 from wavetally.sources.scratch import scratch_folder

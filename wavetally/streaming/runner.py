@@ -28,13 +28,8 @@ def read_inbox(
     return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=max_bytes).parquet(folder)
 
 
-def with_checkpoint(writer: DataStreamWriter, folder: str) -> DataStreamWriter:
-    """Keep a stream's progress beside its output, so that the two can only move together."""
-    return writer.option("checkpointLocation", f"{folder}/_checkpoint")
-
-
 def publish_batches(stream: DataFrame, folder: str, update: BatchUpdate) -> DataStreamWriter:
-    """Publish one release per batch.
+    """Publish one release per batch of a stateless stream; all state is in the released tables.
 
     A release records its batch. When Spark repeats a batch after a stop, it is applied again only
     if it had not been published, and then to the same earlier release as the first time.
@@ -45,15 +40,13 @@ def publish_batches(stream: DataFrame, folder: str, update: BatchUpdate) -> Data
         last_id = earlier.notes["batch_id"] if earlier else -1
         if last_id > batch_id:
             raise ValidationError(f"The tables in {folder} are ahead of the stream's checkpoint")
-        if last_id == batch_id:
-            # Stateful steps still have to see the batch, in order to commit their state.
-            batch.write.format("noop").mode("append").save()
-            return
-        draft = Draft(batch.sparkSession, folder)
-        update(batch, earlier, draft)
-        draft.publish(batch_id=batch_id)
-
-    return with_checkpoint(stream.writeStream.foreachBatch(publish), folder)
+        if last_id < batch_id:
+            draft = Draft(batch.sparkSession, folder)
+            update(batch, earlier, draft)
+            draft.publish(batch_id=batch_id)
+
+    # The stream's progress lies beside its tables, so that the two can only move together.
+    return stream.writeStream.foreachBatch(publish).option("checkpointLocation", f"{folder}/_checkpoint")
 
 
 def start(writer: DataStreamWriter, every: str | None = None) -> StreamingQuery:

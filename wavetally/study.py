@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wavetally.config import FORM_WAVES, REGISTRY, RESPONDENTS, SCHOOL, Wave
 from wavetally.definitions import Catalog, Definitions
+from wavetally.frames import stack
 from wavetally.operators import micro
 from wavetally.operators.captions import Captions
 from wavetally.operators.cleaning import cleaned_answer
 from wavetally.operators.forms import FileReader, doubles, pack_forms, select_forms
-from wavetally.operators.frames import stack
 from wavetally.operators.items import Item, Questionnaire, questionnaires
 from wavetally.operators.joins import Lookup
 from wavetally.operators.schools import collapse_duplicates, school_attributes
