@@ -22,6 +22,7 @@ def test_build_and_check(spark, tmp_path):
     output = str(tmp_path / "delivery")
     assert main(["build", study, output, "--strict"]) == SUCCESS
     assert main(["verify", output]) == SUCCESS
+    assert main(["coverage", output]) == SUCCESS
     assert main(["audit", study, output]) == SUCCESS
     assert main(["check-rules", study, output]) == SUCCESS
 

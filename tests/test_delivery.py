@@ -19,7 +19,7 @@ from wavetally.plans.documents import DOCUMENTS, data_table_names, document_deli
 from wavetally.plans.microdata import read_microdata
 from wavetally.plans.publication import check_publication_rules
 from wavetally.plans.star import SORT_ORDERS, write_tables
-from wavetally.plans.verification import verify_delivery
+from wavetally.plans.verification import coverage_by_wave, verify_delivery
 from wavetally.sources.releases import Draft
 from wavetally.sources.small import small_frame
 
@@ -133,6 +133,13 @@ def test_an_intact_delivery_verifies_and_its_repeats_are_counted(published):
     assert not outcome.passed(allow_repeats=False)
 
 
+def test_the_facts_account_for_every_microdata_row(published):
+    waves = coverage_by_wave(published).collect()
+    assert len(waves) == 8
+    for wave in waves:
+        assert (wave.fact_valid, wave.fact_valid + wave.fact_missing) == (wave.micro_valid, wave.micro_rows)
+
+
 def test_verification_finds_every_kind_of_fault(delivery):
     one = "indicator_id = 'P_FEES' AND survey_year = 2021 AND region_code = 1"
     top = "abs_delta_rank = 1"

@@ -6,11 +6,12 @@ import csv
 import json
 import random
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
 from tests.odd_study import CROSS, LINKS
-from tests.support import assert_same_rows, copy_study, read_csv_files, rows_of, stated
+from tests.support import assert_same_rows, copy_study, physical_plan, read_csv_files, rows_of, stated
 from wavetally import RawFile, Sources, Study, current_release, schemas, waves_of
 from wavetally.analysis.coverage import preflight
 from wavetally.errors import SourceError
@@ -18,6 +19,7 @@ from wavetally.operators.facts import headlines
 from wavetally.operators.headers import unambiguous_headers
 from wavetally.operators.micro import net_tally
 from wavetally.plans.star import topic_scores
+from wavetally.sources import inputs
 from wavetally.sources.csv_tables import read_csv, read_header, text_schema, write_csv
 from wavetally.sources.releases import Draft, find_release, unused_folders
 from wavetally.sources.scratch import scratch_folder, shared_folder
@@ -82,6 +84,16 @@ def test_scratch_folders_lie_in_the_shared_folder_and_remove_only_themselves(spa
         assert Path(outer.removeprefix("file:")).exists()
 
 
+def test_only_a_single_machine_may_do_without_a_shared_folder():
+    def session_on(master):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf={}, sparkContext=context)
+
+    assert Path(shared_folder(session_on("local[2]"))).is_dir()
+    with pytest.raises(SourceError, match="spark.checkpoint.dir"):
+        shared_folder(session_on("yarn"))
+
+
 def test_a_missing_source_is_named(spark, study, tmp_path):
     files = [study.sources.listed("student", year) for year in study.years]
     tables = {name: study.sources.location(name) for name in schemas.INPUTS}
@@ -109,6 +121,14 @@ def test_a_manifest_may_list_one_file_per_wave_in_any_format(spark, study, tmp_p
     assert_same_rows(*tallies)
 
 
+def test_a_small_raw_file_is_dealt_out_among_the_cores(spark, study, odd_folder, monkeypatch):
+    monkeypatch.setattr(inputs, "_BYTES_PER_TASK", 100)
+    sources = Sources(spark, [RawFile("parent", 2021, f"{odd_folder}/parent_*")], {})
+    spread = sources.spread_raw_file("parent", 2021)
+    assert "REPARTITION_BY_NUM" in physical_plan(spread)
+    assert_same_rows(spread, study.sources.raw_file("parent", 2021))
+
+
 def test_the_workbook_may_be_saved_as_a_csv_file_per_sheet(spark, odd_folder, tmp_path):
     for name, rows in {"link": LINKS, "cross": CROSS}.items():
         with (tmp_path / f"{name}.csv").open("w", encoding="utf-8-sig", newline="") as file:

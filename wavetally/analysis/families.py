@@ -144,31 +144,32 @@ def student_parent_agreement(study: Study) -> DataFrame:
     )
 
 
-def spending_score_gradient(study: Study) -> DataFrame:
-    """Children's test scores by their parents' outlay: band 0 for none, then its quartiles.
-
-    The quartiles are exact, and families with equal outlays share a band.
-    """
+def _families_by_outlay(study: Study, tests: Sequence[Item]) -> DataFrame:
+    """Per year and outlay ``value``, the ``n`` families, and the count and sum of each test's scores."""
     costs = study.items(["parent"], lambda item: item.is_cost and item.stat_type == "continuous")
-    tests = study.items(["student"], lambda item: item.stat_type == "score100")
-    columns = {}
+    columns, score_sums = {}, {}
     for year in study.years:
-        amounts = [f"coalesce({cleaned_answer(it)}, 0)" for it in _of_file(costs, "parent", year)]
+        amounts = [f"coalesce({cleaned_answer(item)}, 0)" for item in _of_file(costs, "parent", year)]
         columns["parent", year] = [f"{' + '.join(['0D', *amounts])} AS outlay"]
-        columns["student", year] = [
-            f"{cleaned_answer(test)} AS score_{at}"
-            for at, test in enumerate(tests)
-            if test.survey_year == year
-        ]
-    score_sums = {}
-    for at in range(len(tests)):
+        columns["student", year] = []
+    for at, test in enumerate(tests):
+        columns["student", test.survey_year].append(f"{cleaned_answer(test)} AS score_{at}")
         score_sums[f"n_scored_{at}"] = f"count(student_score_{at})"
         score_sums[f"score_sum_{at}"] = f"sum(student_score_{at})"
-    by_outlay = (
+    return (
         _complete_families(study, columns)
         .groupBy("survey_year", *named(value=round_exact("parent_outlay", 2)))
         .agg(*named(n="count(*)", **score_sums))
     )
+
+
+def spending_score_gradient(study: Study) -> DataFrame:
+    """Children's test scores by their parents' outlay: band 0 for none, then its quartiles.
+
+    The quartiles are exact, and families with equal outlays share a band.
+    """
+    tests = study.items(["student"], lambda item: item.stat_type == "score100")
+    by_outlay = _families_by_outlay(study, tests)
     ranked = rank_values(by_outlay, ["survey_year"], {"n_without": "if(value = 0, n, 0)"})
     quartile = f"1 + {SPENDING_BANDS} * (n_below - n_without) div (n_total - n_without)"
     by_test = array_of(

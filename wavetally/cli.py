@@ -19,7 +19,7 @@ from wavetally.operators.uploads import DESTINATIONS, upload_receipts
 from wavetally.plans import delivery, exports, refresh
 from wavetally.plans.audit import audit_delivery
 from wavetally.plans.publication import check_publication_rules
-from wavetally.plans.verification import verify_delivery
+from wavetally.plans.verification import coverage_by_wave, verify_delivery
 from wavetally.queries.registry import REPORTS
 from wavetally.session import session_builder
 from wavetally.sources.csv_tables import write_csv
@@ -85,6 +85,11 @@ def verify(spark: SparkSession, args: Namespace) -> bool:
     return outcome.passed(allow_repeats=not args.strict)
 
 
+def coverage(spark: SparkSession, args: Namespace) -> None:
+    """Show a delivery's microdata rows per respondent type and wave, beside what its facts count."""
+    _show(coverage_by_wave(current_release(spark, args.delivery)))
+
+
 def audit(spark: SparkSession, args: Namespace) -> bool:
     """Compare published figures with the same figures worked out from the raw files."""
     return _all_passed(audit_delivery(_study(spark, args), current_release(spark, args.delivery)))
@@ -191,6 +196,7 @@ def _parser() -> argparse.ArgumentParser:
     add("verify", verify, "delivery").add_argument(
         "--strict", action="store_true", help="also fail on repeated keys in the microdata"
     )
+    add("coverage", coverage, "delivery")
     add("audit", audit, "study", "delivery")
     add("check-rules", check_rules, "study", "delivery")
     add("export", export, "study", "output")

@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from wavetally.functions.sql import is_in, literal
+from wavetally.schemas import STAMP_COLUMNS
 from wavetally.sources.small import fetch_rows
 
 CAPTION_LISTS = ("survey", "wave", "region", "foundation", "coed")
@@ -40,4 +41,4 @@ class Captions:
 
     def stamp(self) -> dict[str, str]:
         """Expressions for the two columns that say which study a table belongs to."""
-        return {name: self.label("survey", literal(name)) for name in ("survey_name", "school_level")}
+        return {name: self.label("survey", literal(name)) for name in STAMP_COLUMNS}

@@ -61,13 +61,14 @@ def profile_columns(table: DataFrame) -> DataFrame:
 def find_examples(texts: DataFrame, filled: Sequence[str]) -> dict[str, str]:
     """The start of one non-blank cell for each of the ``filled`` columns of a table of text.
 
-    Each search ends with the first few rows that have one, so hardly anything is read.
+    A search ends with the first few rows that have one, and those serve other columns too.
     """
     examples: dict[str, str] = {}
-    while wanted := [column for column in filled if column not in examples]:
-        candidates = texts.select(*map(quoted, wanted)).dropna("all")
-        for row in reversed(candidates.take(_ROWS_PER_SEARCH)):
-            examples |= {column: cell[:EXAMPLE_LENGTH] for column, cell in row.asDict().items() if cell}
+    for column in filled:
+        if column not in examples:
+            for row in texts.where(f"{quoted(column)} IS NOT NULL").take(_ROWS_PER_SEARCH):
+                found = {name: cell[:EXAMPLE_LENGTH] for name, cell in row.asDict().items() if cell}
+                examples = found | examples
     return examples
 
 

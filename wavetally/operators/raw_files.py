@@ -131,42 +131,33 @@ def cells(
     return stack(frames)
 
 
-def profile_variables(variables: DataFrame, files: Sequence[DescribedFile]) -> DataFrame:
-    """A browsable codebook: each variable's options, counts, range and mean, before cleaning."""
+def _as_number(variable: Variable) -> str:
+    """A cell as a double, in which NaN stands for a text that is an answer but not a number."""
+    column = quoted(variable.name)
+    if not variable.is_text:
+        return nan_to_null(f"double({column})")
+    return f"""CASE
+        WHEN {matches(column, DECIMAL_NUMBER)} THEN double({column})
+        WHEN {column} IS NOT NULL THEN double('NaN')
+    END"""
 
-    def as_number(variable: Variable) -> str:
-        column = quoted(variable.name)
-        if not variable.is_text:
-            return nan_to_null(f"double({column})")
-        # NaN stands for a text that is an answer, but not a number.
-        return f"""CASE
-            WHEN {matches(column, DECIMAL_NUMBER)} THEN double({column})
-            WHEN {column} IS NOT NULL THEN double('NaN')
-        END"""
 
+def profile_variables(variables: DataFrame, files: Sequence[DescribedFile]) -> DataFrame:
+    """A browsable codebook: each variable's options, counts, range and mean, before cleaning."""
     spark = variables.sparkSession
     number = nan_to_null("cell")
-    measured = (
-        cells(spark, files, as_number, "double")
-        .groupBy("slot")
-        .agg(
-            *named(
-                n_valid="count(cell)",
-                n_missing="count(*) - count(cell)",
-                min_value=f"min({number})",
-                max_value=f"max({number})",
-                mean=f"try_divide({accurate_sum(number)}, count({number}))",
-            )
-        )
-    )
-    described = (
-        list_variables(spark, files)
-        .join(variables, list(VARIABLE_KEY))
-        .join(measured, "slot", "left")
+    figures = named(
+        n_valid="count(cell)",
+        n_missing="count(*) - count(cell)",
+        min_value=f"min({number})",
+        max_value=f"max({number})",
+        mean=f"try_divide({accurate_sum(number)}, count({number}))",
     )
+    measured = cells(spark, files, _as_number, "double").groupBy("slot").agg(*figures)
+    described = list_variables(spark, files).join(variables, list(VARIABLE_KEY))
     option = f"concat({number_text('option.code')}, ')', option.label)"
     return derive(
-        described,
+        described.join(measured, "slot", "left"),
         kind="""CASE
             WHEN size(options) > 0 THEN 'categorical'
             WHEN min_value IS NOT NULL THEN 'continuous'

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Sequence
 from functools import partial
 from typing import Any
@@ -74,18 +73,25 @@ def kept_profiles(earlier: Release, draft: Draft) -> Profiles:
     return profiles
 
 
-def _table_list(columns: list[dict[str, Any]]) -> list[dict[str, Any]]:
-    widths = Counter(column["table_name"] for column in columns)
-    lengths = {column["table_name"]: column["n_rows"] for column in columns}
-    return [
+def _table_list(spark: SparkSession, profiles: Profiles) -> DataFrame:
+    rows = [
         {
             "table_name": name,
             "kind": documentation.table_kind(name),
-            "n_rows": lengths[name],
-            "n_columns": width,
+            "n_rows": columns[0]["n_rows"],
+            "n_columns": len(columns),
         }
-        for name, width in widths.items()
+        for name, columns in profiles.items()
     ]
+    return small_frame(spark, rows, "table_name string, kind string, n_rows bigint, n_columns int")
+
+
+def _relationship_list(spark: SparkSession) -> DataFrame:
+    rows = [
+        {"child_table": link.child, "parent_table": link.parent, "keys": " + ".join(link.keys)}
+        for link in RELATIONSHIPS
+    ]
+    return small_frame(spark, rows, "child_table string, parent_table string, keys string")
 
 
 def describe_delivery(delivery: Release, known: Profiles) -> dict[str, DataFrame]:
@@ -95,30 +101,18 @@ def describe_delivery(delivery: Release, known: Profiles) -> dict[str, DataFrame
     """
     names = data_table_names(delivery)
     profiles = known | profile_tables(delivery, [name for name in names if name not in known])
-    columns = [column for name in names for column in profiles[name]]
     small = delivery.small
-    spark = small.spark
-    table_list = small_frame(
-        spark, _table_list(columns), "table_name string, kind string, n_rows bigint, n_columns int"
-    )
-    links = [
-        {"child_table": link.child, "parent_table": link.parent, "keys": " + ".join(link.keys)}
-        for link in RELATIONSHIPS
-    ]
+    columns = small_frame(small.spark, [entry for name in names for entry in profiles[name]], _COLUMN_PROFILE)
+    headers = header_entries(small.read("code_lists"))
     documents = {
-        "table_list": table_list,
-        "column_dictionary": documentation.column_dictionary(
-            small_frame(spark, columns, _COLUMN_PROFILE),
-            header_entries(small.read("code_lists")),
-        ),
-        "relationships": small_frame(
-            spark, links, "child_table string, parent_table string, keys string"
-        ),
+        "table_list": _table_list(small.spark, {name: profiles[name] for name in names}),
+        "column_dictionary": documentation.column_dictionary(columns, headers),
+        "relationships": _relationship_list(small.spark),
     }
     star = [*schemas.DIMENSIONS, *schemas.FACTS]
     if all(name in delivery for name in star):
         tables = {name: small.read(name) for name in star}
-        micro_sizes = table_list.where("kind = 'micro'")
+        micro_sizes = documents["table_list"].where("kind = 'micro'")
         documents["handover_summary"] = documentation.handover_figures(tables, micro_sizes)
         documents["category_counts"] = category_counts(
             tables["dim_category"], tables["dim_indicator"]

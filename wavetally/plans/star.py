@@ -1,4 +1,7 @@
-"""Put the dimensions and facts of the star schema together, and write them in order."""
+"""Put the dimensions and facts of the star schema together, and write them in order.
+
+Most of these tables have a few hundred rows, and belong to the session for small tables.
+"""
 
 from __future__ import annotations
 

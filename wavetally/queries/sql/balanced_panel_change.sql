@@ -5,9 +5,11 @@ WITH items AS (
     FROM scored_answers LEFT JOIN school_panel_change USING (school_id, respondent, topic_code)
     WHERE school_id IS NOT NULL GROUP BY ALL
 ), waves AS (
-    SELECT topic_code, respondent, survey_year, avg(overall) AS overall, avg(panel) AS panel FROM items GROUP BY ALL
+    SELECT topic_code, respondent, survey_year, avg(overall) AS overall, avg(panel) AS panel FROM items
+    GROUP BY ALL
 )
-SELECT topic_code, respondent, n_panel_schools, round(a.panel, 6) AS panel_prev, round(b.panel, 6) AS panel_curr,
+SELECT topic_code, respondent, n_panel_schools, round(a.panel, 6) AS panel_prev,
+    round(b.panel, 6) AS panel_curr,
     round(b.panel - a.panel, 6) AS panel_delta, round(b.overall - a.overall, 6) AS all_delta,
     round(b.overall - a.overall - (b.panel - a.panel), 6) AS mix_effect
 FROM (SELECT topic_code, respondent, count(*) AS n_panel_schools FROM school_panel_change GROUP BY ALL)

@@ -1,6 +1,7 @@
 -- uses: codebook_read, linked_rows
 WITH declared AS (
     SELECT * REPLACE (
+        nullif(respondent, '') AS respondent, nullif(stat_type, '') AS stat_type,
         nullif(nullif(var_w1, ''), '—') AS var_w1, nullif(nullif(var_w2, ''), '—') AS var_w2)
     FROM declared_indicators ANTI JOIN linked_rows USING (indicator_id)
 ), latest AS (

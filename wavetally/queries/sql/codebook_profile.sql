@@ -6,7 +6,8 @@ WITH options AS (
     FROM codebook_read GROUP BY ALL
 )
 SELECT respondent, survey_year, source_var, variable_label,
-    CASE WHEN n_options > 0 THEN 'categorical' WHEN count(number) > 0 THEN 'continuous' ELSE 'text' END AS kind,
+    CASE WHEN n_options > 0 THEN 'categorical' WHEN count(number) > 0 THEN 'continuous' ELSE 'text' END
+        AS kind,
     n_options, option_list, count(cell) AS n_valid, count(*) FILTER (is_cell) - count(cell) AS n_missing,
     min(number) AS min_value, max(number) AS max_value,
     printf('%.3f', fsum(number) / count(number))::DOUBLE AS mean

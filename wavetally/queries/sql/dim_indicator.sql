@@ -22,5 +22,6 @@ WITH graded AS (
 SELECT * REPLACE (
     nullif(category_name, '') AS category_name, nullif(topic_name, '') AS topic_name,
     nullif(question_name, '') AS question_name, nullif(item_name, '') AS item_name,
-    nullif(scale_points, '') AS scale_points)
+    nullif(category_code, '') AS category_code, nullif(topic_code, '') AS topic_code,
+    nullif(respondent, '') AS respondent, nullif(scale_points, '') AS scale_points)
 FROM together

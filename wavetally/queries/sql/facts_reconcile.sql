@@ -1,8 +1,10 @@
 -- uses: published_statistics, merged_microdata
 WITH micro AS (FROM merged_microdata), sides AS (
-    SELECT 'published' AS side, indicator_id, survey_year, region_code, ${statistic_columns} FROM published_statistics
+    SELECT 'published' AS side, indicator_id, survey_year, region_code, ${statistic_columns}
+    FROM published_statistics
     UNION ALL
-    SELECT 'merged', indicator_id, survey_year, region_code, ${statistic_columns} FROM (${statistics_of_micro})
+    SELECT 'merged', indicator_id, survey_year, region_code, ${statistic_columns}
+    FROM (${statistics_of_micro})
 ), cells AS (
     SELECT indicator_id, survey_year, region_code, column_name,
         max(figure) FILTER (side = 'published') AS published_value,

@@ -3,7 +3,8 @@ WITH counted AS (
     SELECT unnest(['survey_year', 'respondent', 'respondent_id', 'school_id', 'indicator_id', 'value',
             'missing_fix', 'region_code', 'enrollment_denominator']) AS column_name,
         unnest(range(1, 10))::INT AS col_no,
-        unnest([count(survey_year), count(respondent), count(respondent_id), count(school_id), count(indicator_id),
+        unnest([count(survey_year), count(respondent), count(respondent_id), count(school_id),
+            count(indicator_id),
             count(value), count(missing_fix), count(region_code), count(enrollment_denominator)]) AS n_filled,
         count(*) AS n
     FROM micro_publish

@@ -6,7 +6,8 @@ WITH shares AS (
     FROM scored_answers WHERE school_id IS NOT NULL
     WINDOW item AS (PARTITION BY indicator_id, survey_year)
 ), schools AS (
-    SELECT topic_code, respondent, school_id, sum(if(survey_year = 2025, pull, -pull)) AS u FROM shares GROUP BY ALL
+    SELECT topic_code, respondent, school_id, sum(if(survey_year = 2025, pull, -pull)) AS u FROM shares
+    GROUP BY ALL
 )
 SELECT topic_code, respondent, count(*) AS n_schools, all_delta AS delta,
     round(sqrt(n_schools / nullif(n_schools - 1, 0) * sum(u * u)), 6) AS standard_error,

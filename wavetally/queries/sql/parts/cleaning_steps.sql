@@ -10,7 +10,8 @@ WITH codes AS (
     FROM winning_rules JOIN personal_cells USING (respondent, survey_year)
     WHERE kind = 'base_align' AND source_var = gate_var AND NOT isnan(gate_value)
 )
-SELECT answers_long.*, nullif(concat(fill_tag, gate_tag), '') AS missing_fix, fill_tag IS NOT NULL AS is_filled,
+SELECT answers_long.*, nullif(concat(fill_tag, gate_tag), '') AS missing_fix,
+    fill_tag IS NOT NULL AS is_filled,
     if(is_filled, coalesce(raw_value, 0), raw_value) AS step1,
     if(stat_type NOT IN ('likert', 'binary') OR codes IS NULL OR step1 IN codes OR (is_filled AND step1 = 0),
         step1, NULL) AS step2,

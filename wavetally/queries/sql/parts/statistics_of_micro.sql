@@ -12,12 +12,14 @@ WITH grouped AS (
         sorted[1 + floor((count(value) - 1) * 99 / 100)::BIGINT] AS highest_kept
     FROM grouped GROUP BY indicator_id, survey_year, region_code
 ), sums AS (
-    SELECT indicator_id, survey_year, region_code, count(value) AS n_valid, count(*) - count(value) AS n_missing,
+    SELECT indicator_id, survey_year, region_code, count(value) AS n_valid,
+        count(*) - count(value) AS n_missing,
         sum(units)::DOUBLE / 2 ** 60 / count(value) AS average, stddev_samp(value) AS deviation,
         quantile_cont(value, 0.25) AS p25, median(value) AS median, quantile_cont(value, 0.75) AS p75,
         count(*) FILTER (value = scale_max OR value = scale_max - 1) AS n_top,
         count(*) FILTER (value = positive_code) AS n_positive, count(*) FILTER (value > 0) AS payers,
-        (sum(units) FILTER (value > 0))::DOUBLE / 2 ** 60 AS paid, median(value) FILTER (value > 0) AS typical,
+        (sum(units) FILTER (value > 0))::DOUBLE / 2 ** 60 AS paid,
+        median(value) FILTER (value > 0) AS typical,
         (sum(units) FILTER (is_kept))::DOUBLE / 2 ** 60 / count(*) FILTER (is_kept) AS trimmed,
         count(value) FILTER (pupils > 0) AS paired, fsum(value) FILTER (pupils > 0) AS incidents,
         fsum(pupils) FILTER (pupils > 0 AND value IS NOT NULL) AS enrolled

@@ -1,10 +1,12 @@
 -- uses: fact_indicator_wave, fact_headline, dim_topic
 SELECT 'banned_suffix' AS rule_name, indicator_id AS subject,
-    NOT EXISTS (FROM decision_rules WHERE kind = 'banned_suffix' AND ends_with(indicator_id, target)) AS passed
+    NOT EXISTS (FROM decision_rules WHERE kind = 'banned_suffix' AND ends_with(indicator_id, target))
+        AS passed
 FROM dim_indicator
 UNION ALL
 SELECT 'banned_variable', indicator_id, NOT EXISTS (
-    FROM decision_rules r WHERE kind = 'banned_variable' AND r.respondent = d.respondent AND starts_with(var_w2, target))
+    FROM decision_rules r WHERE kind = 'banned_variable' AND r.respondent = d.respondent
+        AND starts_with(var_w2, target))
 FROM dim_indicator d
 UNION ALL
 SELECT 'issue_hidden', indicator_id, display_scope = 'hidden'

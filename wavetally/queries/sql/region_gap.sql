@@ -10,5 +10,7 @@ WITH gaps AS (
     WHERE display_scope <> 'hidden'
 )
 SELECT * EXCLUDE (display_scope, earlier),
-    if(survey_year = 2025 AND display_scope = 'series', printf('%.4f', gap - earlier)::DOUBLE, NULL) AS gap_change
-FROM gaps LEFT JOIN (SELECT indicator_id, gap AS earlier FROM gaps WHERE survey_year = 2021) USING (indicator_id)
+    if(survey_year = 2025 AND display_scope = 'series', printf('%.4f', gap - earlier)::DOUBLE, NULL)
+        AS gap_change
+FROM gaps LEFT JOIN (SELECT indicator_id, gap AS earlier FROM gaps WHERE survey_year = 2021)
+    USING (indicator_id)

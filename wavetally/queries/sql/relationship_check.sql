@@ -22,7 +22,8 @@ WITH links (link, child_table, parent_table) AS (
     SELECT 'dim_indicator', [indicator_id] FROM dim_indicator
     UNION ALL SELECT table_name, [code] FROM code_dimensions
     UNION ALL SELECT 'dim_topic', [category_code, topic_code, respondent] FROM dim_topic
-    UNION ALL SELECT 'dim_value_label', [indicator_id, survey_year::VARCHAR, code::VARCHAR] FROM dim_value_label
+    UNION ALL SELECT 'dim_value_label', [indicator_id, survey_year::VARCHAR, code::VARCHAR]
+    FROM dim_value_label
     UNION ALL SELECT 'dim_school', [survey_year::VARCHAR, school_id::VARCHAR] FROM dim_school
 ), parents AS (
     SELECT parent_table, parts, count(*) AS n FROM parent_rows GROUP BY ALL

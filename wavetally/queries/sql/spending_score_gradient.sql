@@ -6,7 +6,8 @@ WITH outlays AS (
     SELECT survey_year, student_case_no AS case_no, printf('%.2f', coalesce(total, 0))::DOUBLE AS outlay
     FROM student_parent_link LEFT JOIN outlays USING (parent_case_no) WHERE status = 'both'
 ), banded AS (
-    SELECT *, if(outlay = 0, 0, 1 + 4 * (rank() OVER (peers ORDER BY outlay) - 1) // count(*) OVER peers) AS band
+    SELECT *, if(outlay = 0, 0, 1 + 4 * (rank() OVER (peers ORDER BY outlay) - 1) // count(*) OVER peers)
+        AS band
     FROM families WINDOW peers AS (PARTITION BY survey_year, outlay = 0)
 ), results AS (
     SELECT survey_year, indicator_id, case_no, value

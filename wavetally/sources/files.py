@@ -21,9 +21,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
-    def size(self, path: str) -> int:
-        """The bytes of a file, or of all files below a folder."""
-        return self._hadoop.getContentSummary(self._path(path)).getLength()
+    def size(self, pattern: str) -> int:
+        """The bytes of all files at or below a path, which may have wildcards."""
+        matches = self._hadoop.globStatus(self._path(pattern)) or []
+        return sum(self._hadoop.getContentSummary(match.getPath()).getLength() for match in matches)
 
     def names_in(self, folder: str) -> list[str]:
         """The sorted names of a folder's entries; none if the folder does not exist."""
