@@ -1,4 +1,4 @@
-"""Three shorthands for building DataFrames out of Spark SQL expressions."""
+"""Shorthands for building DataFrames out of Spark SQL expressions."""
 
 from __future__ import annotations
 
@@ -24,3 +24,11 @@ def derive(frame: DataFrame, /, **expressions: str) -> DataFrame:
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
+
+
+def unused_name(name: str, *frames: DataFrame) -> str:
+    """``name``, lengthened until none of the frames has such a column."""
+    taken = {column.lower() for frame in frames for column in frame.columns}
+    while name in taken:
+        name += "_"
+    return name

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wavetally.frames import derive, named, stack
+from wavetally.frames import named, stack, unused_name
 from wavetally.sources.scratch import pin
 from wavetally.sources.small import fetch_rows, has_at_most, small_frame
 
@@ -21,18 +21,50 @@ HEAVY_KEYS = 1_000
 SALTS_PER_PARTITION = 32
 
 
-def attach_totals(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
-    """Give each row ``aggregates`` of its group, without bringing a group into one task.
+def _fits_broadcast(table: DataFrame) -> bool:
+    allowed = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
+    return allowed and has_at_most(table, MAX_BROADCAST_ROWS)
+
 
-    The totals are broadcast, so the keys must be few by nature, such as indicators or topics.
+class Salts:
+    """Salts shared out among the values of ``keys`` by the part of ``rows`` that each holds.
+
+    The rows are counted once. The salts then serve any number of joins of such rows.
     """
-    rows = pin(rows)
-    return rows.join(F.broadcast(rows.groupBy(*keys).agg(*named(**aggregates))), list(keys))
 
+    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        spark = rows.sparkSession
+        self._keys = list(keys)
+        self._count = SALTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        weights = rows.groupBy(*keys).count().dropna()
+        heaviest = weights.orderBy(F.desc("count")).limit(HEAVY_KEYS)
+        counted = fetch_rows(stack([heaviest, weights.agg(F.sum("count").alias("count"))]), "heavy keys")
+        total = max(row["count"] or 0 for row in counted)
+        heavy = [
+            {**row, "count": -(-row["count"] * self._count // total)}
+            for row in counted
+            if row[keys[0]] is not None and row["count"] * self._count > total
+        ]
+        self._shares = small_frame(spark, heavy, weights.schema)
+
+    def join(self, rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+        """A shuffle join in which null keys and heavy keys are spread over the partitions.
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    allowed = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
-    return allowed and has_at_most(table, MAX_BROADCAST_ROWS)
+        Only the table rows of heavy keys are repeated, once per salt. The salt is a hash of a
+        form's ``case_no``, or else of the number of the input partition, so a retried task sends
+        each row where the first attempt sent it.
+        """
+        salt, share = (unused_name(name, rows, table) for name in ("salt", "n_salts"))
+        shares = F.broadcast(self._shares.withColumnRenamed("count", share))
+        source = "case_no" if ("case_no", "bigint") in rows.dtypes else "spark_partition_id()"
+        matches_nothing = " OR ".join(f"{key} IS NULL" for key in keys)
+
+        def salted(side: DataFrame, value: str) -> DataFrame:
+            return side.join(shares, self._keys, "left").withColumn(salt, F.expr(value)).drop(share)
+
+        one_salt = f"pmod(hash({source}), if({matches_nothing}, {self._count}, coalesce({share}, 1)))"
+        every_salt = f"explode(sequence(0, coalesce({share}, 1) - 1))"
+        return salted(rows, one_salt).join(salted(table, every_salt), [*keys, salt], how).drop(salt)
 
 
 class Lookup:
@@ -45,15 +77,23 @@ class Lookup:
     * If only its ``leading`` keys are few, such as the respondents behind many answers, those are
       broadcast. Rows that they rule out skip the shuffle.
     * Whatever is left goes through a salted shuffle join.
+
+    A lookup that serves many joins may be told the keys of all their rows as ``demand``. Heavy keys
+    are then counted once, and not for each join.
     """
 
     def __init__(
-        self, table: DataFrame, keys: Sequence[str], leading: Sequence[str] | None = None
+        self,
+        table: DataFrame,
+        keys: Sequence[str],
+        leading: Sequence[str] | None = None,
+        demand: Callable[[], DataFrame] | None = None,
     ) -> None:
         self._table = table
         self._keys = list(keys)
         self._leading = list(leading or keys)
         self._is_small = _fits_broadcast(table)
+        self._salts = Salts(demand(), self._leading) if demand and not self._is_small else None
 
     def join(self, rows: DataFrame, how: str) -> DataFrame:
         """A ``left``, ``left_semi`` or ``left_anti`` join of ``rows`` to the table."""
@@ -68,31 +108,14 @@ class Lookup:
                 return joined if how == "left_semi" else stack([joined, others])
         return self._salted_join(rows, how)
 
-    def _heavy_keys(self, rows: DataFrame, salts: int) -> DataFrame:
-        """The heaviest leading keys, with ``salts`` shared out among them by weight as ``n_salts``."""
-        weights = rows.groupBy(*self._leading).count().dropna()
-        heaviest = fetch_rows(weights.orderBy(F.desc("count")).limit(HEAVY_KEYS), "heavy keys")
-        total = max(sum(key["count"] for key in heaviest), 1)
-        heavy = small_frame(rows.sparkSession, heaviest, weights.schema)
-        return heavy.selectExpr(*self._leading, f"ceil(count / {total} * {salts}) AS n_salts")
-
     def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
-        """A shuffle join in which null keys and heavy keys are spread over the partitions.
+        return (self._salts or Salts(rows, self._leading)).join(rows, self._table, self._keys, how)
 
-        Only the table rows of heavy keys are repeated, once per salt. The salt is a hash of a
-        form's ``case_no``, or else of the number of the input partition, so a retried task sends
-        each row where the first attempt sent it.
-        """
-        salts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        heavy = F.broadcast(self._heavy_keys(rows, salts))
-        source = "case_no" if "case_no" in rows.columns else "spark_partition_id()"
-        matches_nothing = " OR ".join(f"{key} IS NULL" for key in self._keys)
-        salted_rows = derive(
-            rows.join(heavy, self._leading, "left"),
-            salt=f"pmod(hash({source}), if({matches_nothing}, {salts}, coalesce(n_salts, 1)))",
-        ).drop("n_salts")
-        salted_table = derive(
-            self._table.join(heavy, self._leading, "left"),
-            salt="explode(sequence(0, coalesce(n_salts, 1) - 1))",
-        ).drop("n_salts")
-        return salted_rows.join(salted_table, [*self._keys, "salt"], how).drop("salt")
+
+def attach_totals(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
+    """Give each row ``aggregates`` of its group, without bringing a group into one task.
+
+    Rows with a null key belong to no group, and are left out.
+    """
+    rows = pin(rows.dropna(subset=list(keys)))
+    return Lookup(rows.groupBy(*keys).agg(*named(**aggregates)), keys).join(rows, "left")
