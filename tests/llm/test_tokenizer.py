@@ -7,6 +7,7 @@ import random
 from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -70,18 +71,21 @@ def test_any_ids_decode_as_in_the_library(spark, model, library):
     assert rows.withColumn("text", decode_ids(F.col("ids"), model)).where("NOT text <=> expected").take(3) == []
 
 
-@settings(max_examples=300, deadline=None, database=None)
+@settings(max_examples=150, deadline=None, database=None)
 @given(
     st.dictionaries(st.text("ab", min_size=2, max_size=5), st.sampled_from([-1.0, -2.0, -3.0, -4.0])),
-    st.text("ab", max_size=30),
+    st.lists(st.text("ab", max_size=30), min_size=12, max_size=20),
 )
-def test_the_prefix_table_equals_plain_merging_even_with_tied_or_unordered_scores(scores, text):
-    symbols = list(text)
-    while merges := [(-scores[a + b], at) for at, (a, b) in enumerate(pairwise(symbols)) if a + b in scores]:
-        at = min(merges)[1]
-        symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+def test_the_prefix_table_equals_plain_merging_even_with_tied_or_unordered_scores(scores, words):
     model = made_up_model({"a": -9.0, "b": -9.0, **scores})
-    assert [model.texts[number] for number in PrefixTableEncoder(model).encode(text)] == symbols
+    content = np.frombuffer("".join(words).encode(), np.uint8)
+    ids, bounds = PrefixTableEncoder(model).encode(content, np.cumsum([0, *map(len, words)]))
+    for word, (start, stop) in zip(words, pairwise(bounds), strict=True):
+        symbols = list(word)
+        while merges := [(-scores[a + b], at) for at, (a, b) in enumerate(pairwise(symbols)) if a + b in scores]:
+            at = min(merges)[1]
+            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+        assert [model.texts[token] for token in ids[start:stop]] == symbols
 
 
 def test_pieces_may_span_words(spark):

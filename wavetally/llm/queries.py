@@ -20,7 +20,7 @@ from wavetally.llm.quality import judge_documents, measure_documents
 from wavetally.llm.sharding import assign_shards
 from wavetally.llm.simhash import group_near_duplicates
 from wavetally.llm.suffixes import kept_bytes, mark_repeats
-from wavetally.llm.tokenizer import PieceModel, decode_ids, encode_text
+from wavetally.llm.tokenizer import PieceModel, encode_and_decode
 from wavetally.llm.toxicity import fit_toxicity, score_toxicity
 from wavetally.llm.url_filters import ALLOW, BLOCK, UNWANTED_PATTERNS, judge_urls, url_rules
 from wavetally.sources.scratch import pin
@@ -73,13 +73,13 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's token ids, and the text that they decode to."""
-    model = standard_tokenizer()
-    encoded = read_table(spark, folder, "documents").select("doc_id", encode_text(F.col("text"), model).alias("ids"))
-    return encoded.select(
+    coded = encode_and_decode(F.col("text"), standard_tokenizer())
+    documents = read_table(spark, folder, "documents").select("doc_id", coded.alias("coded"))
+    return documents.withColumn("listed", F.to_json("coded.ids").cast("binary")).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        _sha256(F.btrim(F.to_json("ids"), F.lit("[]"))).alias("ids_sha256"),
-        _sha256(decode_ids(F.col("ids"), model)).alias("decoded_sha256"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        _sha256(F.substring("listed", 2, F.length("listed") - 2)).alias("ids_sha256"),
+        _sha256(F.col("coded.decoded")).alias("decoded_sha256"),
     )
 
 

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import re
-from array import array
-from functools import cached_property
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -17,16 +16,13 @@ from wavetally.llm.batches import map_batches, sizes_of
 from wavetally.llm.tokenizer.model import CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
 from wavetally.llm.tokenizer.prefix_table import PrefixTableEncoder
 
-# A task forgets the words that it has encoded once they have this many characters together.
-MAX_REMEMBERED_CHARS = 4_000_000
-
+_IDS = pa.list_(pa.int32())
 _BROKEN_BYTE = re.compile("[\udc80-\udcff]")
 
 
 def encode_text(text: Column, model: PieceModel) -> Column:
     """The ids of a text, without begin or end ids. A null or empty text has none."""
-    valid = F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit("")))
-    return map_batches(valid.cast("binary"), _Encoder(model), pa.list_(pa.int32()))
+    return map_batches(_content(text), _encoder_of(model), _IDS)
 
 
 def decode_ids(ids: Column, model: PieceModel) -> Column:
@@ -38,51 +34,55 @@ def decode_ids(ids: Column, model: PieceModel) -> Column:
     return map_batches(ids.cast("array<int>"), _Decoder(model), pa.string())
 
 
+def encode_and_decode(text: Column, model: PieceModel) -> Column:
+    """A struct of a text's ``ids`` and the text ``decoded`` from those, in one visit to Python."""
+    encode, decode = _encoder_of(model), _Decoder(model)
+
+    def both(texts: pa.Array) -> pa.Array:
+        ids = encode(texts)
+        return pa.StructArray.from_arrays([ids, decode(ids)], ["ids", "decoded"])
+
+    return map_batches(_content(text), both, pa.struct({"ids": _IDS, "decoded": pa.string()}))
+
+
+def _content(text: Column) -> Column:
+    return F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit(""))).cast("binary")
+
+
 def _bounds(sizes: np.ndarray | list[int]) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]).astype(np.int32)
 
 
 class _Encoder:
-    """Cuts texts into words that no piece spans, and encodes each distinct word once."""
+    """Cuts texts into words between any two bytes that no piece joins, and encodes each distinct word once."""
 
     def __init__(self, model: PieceModel) -> None:
-        self._model = model
-        self._pieces_span_words = any(" " in text.lstrip(" ") for text in model.ids_of(NORMAL))
-        self._remembered: dict[bytes, bytes] = {}
-        self._remembered_chars = 0
-
-    @cached_property
-    def _table(self) -> PrefixTableEncoder:
-        return PrefixTableEncoder(self._model)
+        self._lead = b" " * model.adds_space
+        self._table = PrefixTableEncoder(model)
+        self._is_apart = np.ones(1 << 16, bool)
+        joined = {one << 8 | other for text in model.ids_of(NORMAL) for one, other in pairwise(text.encode())}
+        self._is_apart[list(joined)] = False
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        lead, mark = b" " * self._model.adds_space, SPACE_MARK.encode()
-        prepared = [text and lead + text.replace(mark, b" ") for text in texts.to_pylist()]
-        content, text_bounds = b"".join(prepared), _bounds(list(map(len, prepared)))
+        prepared = [text and self._lead + text.replace(SPACE_MARK.encode(), b" ") for text in texts.to_pylist()]
+        content, text_bounds = np.frombuffer(b"".join(prepared), np.uint8), _bounds(list(map(len, prepared)))
 
         is_bound = np.zeros(len(content) + 1, bool)
-        if not self._pieces_span_words:
-            is_space = np.frombuffer(content, np.uint8) == ord(" ")
-            is_bound[1:-1] = is_space[1:] & ~is_space[:-1]
+        is_bound[1:-1] = self._is_apart[content[:-1].astype(np.uint16) << 8 | content[1:]]
         is_bound[text_bounds] = True
         word_bounds = np.flatnonzero(is_bound).astype(np.int32)
         buffers = [None, pa.py_buffer(word_bounds), pa.py_buffer(content)]
         words = pa.Array.from_buffers(pa.binary(), len(word_bounds) - 1, buffers).dictionary_encode()
 
-        by_word = self._encode_words(words.dictionary.to_pylist()).take(words.indices)
-        id_bounds = by_word.offsets.take(np.searchsorted(word_bounds, text_bounds))
-        return pa.ListArray.from_arrays(id_bounds, by_word.values)
-
-    def _encode_words(self, words: list[bytes]) -> pa.ListArray:
-        if self._remembered_chars > MAX_REMEMBERED_CHARS:
-            self._remembered, self._remembered_chars = {}, 0
-        for word in words:
-            if word not in self._remembered:
-                self._remembered[word] = array("i", self._table.encode(word.decode())).tobytes()
-                self._remembered_chars += len(word)
-        packed = [self._remembered[word] for word in words]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        return pa.ListArray.from_arrays(_bounds(list(map(len, packed))) // ids.itemsize, ids)
+        bounds = _bounds(sizes_of(words.dictionary))
+        distinct = np.frombuffer(words.dictionary.buffers()[2] or b"", np.uint8, bounds[-1])
+        ids, id_bounds = self._table.encode(distinct, bounds)
+        by_word = pa.ListArray.from_arrays(id_bounds.astype(np.int32), ids).take(words.indices)
+        return pa.ListArray.from_arrays(by_word.offsets.take(np.searchsorted(word_bounds, text_bounds)), by_word.values)
+
+
+# An encoder's tables take a few seconds to build. They are built once, and sent along with the tasks.
+_encoder_of = lru_cache(maxsize=4)(_Encoder)
 
 
 class _Decoder:

@@ -66,6 +66,8 @@ class PieceModel:
             dict(_fields(sections.get(number, b""))) for number in (_TRAINER, _NORMALIZER, _DENORMALIZER)
         )
         kinds = tuple(piece.get(_KIND, NORMAL) for piece in pieces)
+        texts = tuple(piece[_TEXT].decode().replace(SPACE_MARK, " ") for piece in pieces)
+        merged = {text for text, kind in zip(texts, kinds) if kind == NORMAL}
         objections = {
             "is not of type BPE": trainer.get(_MODEL_TYPE) != _BPE,
             "lacks byte fallback": not trainer.get(_BYTE_FALLBACK),
@@ -73,11 +75,12 @@ class PieceModel:
             "squeezes white space": normalizer.get(_SQUEEZE_SPACES, True),
             "marks spaces unusually": trainer.get(_SPACE_AS_SUFFIX) or not normalizer.get(_ESCAPE_SPACES, True),
             "has user-defined or unused pieces": set(kinds) - {NORMAL, UNKNOWN, CONTROL, BYTE},
+            "lacks characters of its own pieces": set("".join(merged)) - merged,
         }
         if reasons := [reason for reason, holds in objections.items() if holds]:
             raise SourceError(f"The model {path} is not supported: it {' and '.join(reasons)}")
         return cls(
-            texts=tuple(piece[_TEXT].decode().replace(SPACE_MARK, " ") for piece in pieces),
+            texts=texts,
             scores=tuple(struct.unpack("<f", piece.get(_SCORE, bytes(4)))[0] for piece in pieces),
             kinds=kinds,
             adds_space=bool(normalizer.get(_DUMMY_PREFIX, True)),

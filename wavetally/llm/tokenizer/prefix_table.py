@@ -3,87 +3,88 @@
 Merging always joins the adjacent pair that makes the best-scored piece, and the leftmost such pair. A
 row of tokens is the outcome of that exactly if every two neighbours, merged on their own, come out as
 those two tokens. Each prefix of a text therefore has one possible last token: the one that ends there
-and is compatible with the last token of the prefix before it.
+and is compatible with the last token of the prefix before it. The ids are read off that table backwards.
 """
 
 from __future__ import annotations
 
-from itertools import pairwise
-from math import inf
+from functools import cache
 
-import ahocorasick
+import numpy as np
+import pandas as pd
 
+from wavetally.llm.tokenizer.automaton import NO_TOKEN, Automaton
+from wavetally.llm.tokenizer.merges import Merges
 from wavetally.llm.tokenizer.model import NORMAL, PieceModel
 
-# A state on the way to a token: the first symbol, the last symbol and the score of the next merge.
-Step = tuple[str, str, float]
+# Words advance side by side, a byte at a time. With fewer left than this, each is faster on its own.
+_MIN_SIDE_BY_SIDE = 8
 
 
 class PrefixTableEncoder:
-    """Encodes a text in time linear in its length."""
+    """Encodes many words at once, in time linear in their length."""
 
     def __init__(self, model: PieceModel) -> None:
-        self._ids = model.ids_of(NORMAL)
-        self._scores = {text: model.scores[number] for text, number in self._ids.items()}
-        self._byte_ids = model.byte_ids()
-        self._histories: dict[str, list[Step]] = {}
-        self._automaton = ahocorasick.Automaton()
-        for text in self._ids:
-            if len(text) > 1:
-                self._automaton.add_word(text, text)
-        self._automaton.make_automaton()
+        self._merges = Merges(model)
+        reachable = {text: token for text, token in model.ids_of(NORMAL).items() if self._merges.reach(token)}
+        self._automaton = Automaton({text.encode(): token for text, token in reachable.items()}, len(model.texts))
+        self._byte_ids = np.array(model.byte_ids(), np.int32)
+        self._lengths = np.ones(len(model.texts), np.int64)
+        # The extra last place answers for NO_TOKEN.
+        self._is_merged = np.zeros(len(model.texts) + 1, bool)
+        for text, token in reachable.items():
+            self._lengths[token], self._is_merged[token] = len(text.encode()), len(text) > 1
 
-    def encode(self, text: str) -> list[int]:
-        """The ids of a text, read off its prefix table from the end. Unknown characters become bytes."""
-        table, ids, end = self.last_tokens(text), [], len(text)
-        while end:
-            token = table[end - 1]
-            if token in self._ids:
-                ids.append(self._ids[token])
-            else:
-                ids += [self._byte_ids[byte] for byte in reversed(token.encode())]
-            end -= len(token)
-        return ids[::-1]
+    def encode(self, content: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words that ``bounds`` cut the UTF-8 bytes ``content`` into, and their bounds."""
+        table, ends_token = self.last_tokens(content, bounds), np.zeros(len(content), bool)
+        starts, ends = bounds[:-1], bounds[1:]
+        while (is_open := ends > starts).any():
+            starts, ends = starts[is_open], ends[is_open]
+            ends_token[ends - 1] = True
+            ends = ends - self._lengths[table[ends - 1]]
+        return table[ends_token], np.append(0, ends_token.cumsum())[bounds]
 
-    def last_tokens(self, text: str) -> list[str]:
-        """The last token of each prefix. It is the last character wherever no longer token fits."""
-        table, settled = list(text), -1
-        for end, token in self._automaton.iter(text) if len(self._automaton) else ():
-            if end != settled and self._can_follow(table[end - len(token)] if end >= len(token) else "", token):
-                table[end], settled = token, end
+    def last_tokens(self, content: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The last token of each prefix of each word. Where no piece ends, that is the last byte's own id."""
+        table = self._byte_ids[content]
+        words = np.zeros((4, len(bounds) - 1), np.int64)
+        words[0], words[1], depth = bounds[:-1], bounds[1:], 0
+        while (words := words[:, words[0] < words[1]]).shape[1] >= _MIN_SIDE_BY_SIDE:
+            at, _, states, prefixes = words
+            # Words that begin alike share their entries, which one of them works out.
+            prefixes[:], distinct = pd.factorize(prefixes << 8 | content[at])
+            chosen = np.empty(len(distinct), np.int64)
+            chosen[prefixes] = np.arange(len(at))
+            reached = self._automaton.step(states[chosen], content[at[chosen]])
+            tokens = self._fitting(self._automaton.longest[reached], table, at[chosen], depth)[prefixes]
+            table[at], states[:] = np.where(tokens == NO_TOKEN, table[at], tokens), reached[prefixes]
+            at += 1
+            depth += 1
+        for at, stop, state, _ in words.T.tolist():
+            self._finish(content[at - depth : stop], table[at - depth : stop], depth, state)
         return table
 
-    def _can_follow(self, left: str, right: str) -> bool:
-        """Replay the merges of both tokens in the order of their scores, and watch the seam."""
-        right_steps = self._histories.get(right) or self._history(right)
-        if right_steps[-1][0] != right:
-            return False
-        if not left:
-            return True
-        left_steps = self._histories.get(left) or self._history(left)
-        score_of, on_left, on_right = self._scores.get, 0, 0
-        while True:
-            _, last, left_score = left_steps[on_left]
-            first, _, right_score = right_steps[on_right]
-            across = score_of(last + first, -inf)
-            if across > left_score and across >= right_score:
-                return False
-            if left_score < right_score:
-                on_right += 1
-            elif left_score == -inf:
-                return True
-            else:
-                on_left += 1
+    def _fitting(self, tokens: np.ndarray, table: np.ndarray, ends: np.ndarray, depth: int) -> np.ndarray:
+        """Go from the longest matches to shorter ones until they fit. A single character needs no test."""
+        untested = np.flatnonzero(self._is_merged[tokens] & (self._lengths[tokens] <= depth))
+        while len(untested):
+            before = table[ends[untested] - self._lengths[tokens[untested]]]
+            untested = untested[~self._merges.are_compatible(before, tokens[untested])]
+            tokens[untested] = self._automaton.shorter[tokens[untested]]
+            untested = untested[self._is_merged[tokens[untested]]]
+        return tokens
 
-    def _history(self, token: str) -> list[Step]:
-        """Work out how a token's own characters merge. For some pieces, this stops short of the whole."""
-        symbols, steps = list(token), []
-        while True:
-            scores = [self._scores.get(one + other, -inf) for one, other in pairwise(symbols)]
-            best = max(scores, default=-inf)
-            steps.append((symbols[0], symbols[-1], best))
-            if best == -inf:
-                self._histories[token] = steps
-                return steps
-            place = scores.index(best)
-            symbols[place : place + 2] = [symbols[place] + symbols[place + 1]]
+    def _finish(self, word: np.ndarray, table: np.ndarray, depth: int, state: int) -> None:
+        """Fill the rest of one word's table. Very long words repeat themselves, so answers are kept."""
+        step = cache(lambda *pair: self._automaton.step(*np.array(pair)[:, None]).item())
+        fits = cache(lambda *pair: self._merges.are_compatible(*np.array(pair)[:, None]).item())
+        for end, byte in enumerate(word[depth:].tolist(), depth):
+            state = step(state, byte)
+            token = self._automaton.longest[state]
+            while self._is_merged[token] and (size := self._lengths[token]) <= end:
+                if fits(table[end - size], token):
+                    break
+                token = self._automaton.shorter[token]
+            if token != NO_TOKEN:
+                table[end] = token
