@@ -29,6 +29,27 @@ _WEIGHTS = pa.schema({"term": pa.string(), "presence": pa.float64(), "toxic": pa
 _ASCII_WORDS = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
 
 
+def _heads_of(terms: pa.Array) -> pa.Array:
+    return pc.utf8_slice_codeunits(terms, 0, STEM_LENGTHS[0])
+
+
+def _terms_of(words: pa.Array) -> Iterator[pa.Array]:
+    """For each kind of term, that term of every word, or null if the word is too short."""
+    lengths = pc.utf8_length(words)
+    yield pc.if_else(pc.greater(lengths, 0), words, None)
+    for length in STEM_LENGTHS:
+        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), "*", "")
+        yield pc.if_else(pc.greater(lengths, length), stems, None)
+
+
+def _tally(rows: np.ndarray, columns: pa.Array) -> np.ndarray:
+    """The distinct pairs of row and column with their counts, leaving out null columns."""
+    cells = rows << 32 | columns.fill_null(-1).to_numpy()
+    cells = np.sort(cells[cells >= 0])
+    starts = run_starts(cells)
+    return np.stack([cells[starts] >> 32, cells[starts] & 0xFFFFFFFF, np.diff(starts, append=len(cells))])
+
+
 class Texts:
     """A slice of texts, split into words once for all that look at it."""
 
@@ -40,36 +61,26 @@ class Texts:
         parts = by_text.flatten().dictionary_encode()
         cleaned = pc.replace_substring_regex(pc.utf8_lower(parts.dictionary), r"[^\pL\pM\pN]", " ")
         by_part = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(cleaned))
-        words = by_part.flatten().dictionary_encode()
-        in_order = pa.ListArray.from_arrays(by_part.offsets, words.indices).take(parts.indices)
-
-        self._words = in_order.values.to_numpy()
-        self.n_words = np.diff(in_order.offsets.take(by_text.offsets).to_numpy())
-        self._rows = np.repeat(np.arange(len(texts)), self.n_words)
-        # For each kind of term, that term of every distinct word, or null if the word is too short.
-        distinct, lengths = words.dictionary, pc.utf8_length(words.dictionary)
-        self._views = {0: pc.if_else(pc.greater(lengths, 0), distinct, None)}
-        for length in STEM_LENGTHS:
-            stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(distinct, 0, length), "*", "")
-            self._views[length] = pc.if_else(pc.greater(lengths, length), stems, None)
+        self._words = by_part.flatten()
+        self._heads = _heads_of(self._words).dictionary_encode()
+        numbered = pa.ListArray.from_arrays(by_part.offsets, np.arange(len(self._words))).take(parts.indices)
+
+        self.n_words = np.diff(numbered.offsets.take(by_text.offsets).to_numpy())
+        # For each word of each text: that text, and the word's place among the distinct ones.
+        self._rows, self._places = np.repeat(np.arange(len(texts)), self.n_words), numbered.values.to_numpy()
 
     def __len__(self) -> int:
         return len(self.original)
 
-    def _tally(self, numbers: pa.Array) -> np.ndarray:
-        """Rows of text, term number and count, given the term number of each distinct word."""
-        found = numbers.fill_null(-1).to_numpy().take(self._words)
-        at = np.flatnonzero(found >= 0)
-        cells = np.sort(self._rows[at] << 32 | found[at])
-        starts = run_starts(cells)
-        return np.stack([cells[starts] >> 32, cells[starts] & 0xFFFFFFFF, np.diff(starts, append=len(cells))])
-
     def count(self, vocabulary: pa.Array) -> np.ndarray:
         """The filled cells of the matrix of texts by ``vocabulary``: their rows, columns and counts."""
-        kinds = pc.if_else(pc.ends_with(vocabulary, "*"), pc.subtract(pc.utf8_length(vocabulary), 1), 0)
-        found = (pc.index_in(self._views[kind], vocabulary) for kind in sorted(kinds.unique().to_pylist()))
-        parts = [self._tally(numbers) for numbers in found if numbers.null_count < len(numbers)]
-        return np.hstack([np.empty((3, 0), np.int64), *parts])
+        # Most words begin like no term at all, and are set aside before any stems are cut.
+        is_known = pc.is_in(self._heads.dictionary, _heads_of(vocabulary))
+        may_match = is_known.take(self._heads.indices).to_numpy(zero_copy_only=False)
+        at = np.flatnonzero(may_match.take(self._places))
+        rows, places = self._rows[at], (may_match.cumsum() - 1)[self._places[at]]
+        found = (pc.index_in(terms, vocabulary) for terms in _terms_of(self._words.filter(may_match)))
+        return np.hstack([_tally(rows, numbers.take(places)) for numbers in found])
 
     def per_passage(self, rows: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Counts in the texts ``rows``, scaled down to ``PASSAGE_WORDS`` where those are longer."""
@@ -77,9 +88,9 @@ class Texts:
 
     def weigh_terms(self, toxic: np.ndarray) -> Iterator[pa.RecordBatch]:
         """Every term's summed presence in the texts, and the part of that in ``toxic`` ones."""
-        for view in self._views.values():
-            terms = view.dictionary_encode()
-            rows, columns, counts = self._tally(terms.indices)
+        for kind in _terms_of(self._words):
+            terms = kind.dictionary_encode()
+            rows, columns, counts = _tally(self._rows, terms.indices.take(self._places))
             presence = np.minimum(self.per_passage(rows, counts), 1)
             sums = (np.bincount(columns, part).astype(float) for part in (presence, presence * toxic[rows]))
             yield pa.record_batch([terms.dictionary, *sums], _WEIGHTS)
@@ -90,13 +101,9 @@ Judge = Callable[[Texts], np.ndarray]
 
 def _weigh_terms(judge: Judge | None, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        weights = []
         for part in slices_of(batch["text"]):
             texts = Texts(batch["text"][part])
-            weights += texts.weigh_terms(judge(texts) if judge else batch["toxic"][part].to_numpy())
-        by_term = pa.Table.from_batches(weights, _WEIGHTS).group_by("term", use_threads=False)
-        sums = by_term.aggregate([("presence", "sum"), ("toxic", "sum")])
-        yield from pa.table([sums["term"], sums["presence_sum"], sums["toxic_sum"]], _WEIGHTS).to_batches()
+            yield from texts.weigh_terms(judge(texts) if judge else batch["toxic"][part].to_numpy())
 
 
 def telling_terms(texts: DataFrame, max_terms: int, min_share: float, judge: Judge | None = None) -> pa.Array:

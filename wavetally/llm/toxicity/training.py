@@ -2,8 +2,7 @@
 
 1. Lexicons are induced from whatever labels there are, and join the hand-written voters.
 2. All voters vote on all documents. The label model is fitted to the counts of the vote patterns.
-3. Its posteriors label every document, and the terms that go with them are counted over all of those.
-4. A linear classifier on these terms learns the posteriors, and so also picks up terms that no voter has.
+3. A linear classifier learns its posterior labels, and so also picks up terms that no voter has.
 """
 
 from __future__ import annotations
@@ -60,8 +59,8 @@ def fit_toxicity(
     """Train on ``documents`` (doc_id, text) and, if there are any, ``labels`` (doc_id, toxic: 0 or 1).
 
     Only texts become features. Lexicons and the classifier each choose among the ``max_terms`` most
-    telling terms. The classifier's weights are fitted to at most ``max_training_rows`` distinct texts,
-    drawn by their hash; all counts cover all documents.
+    telling terms. The classifier is fitted to at most ``max_training_rows`` distinct texts, drawn by
+    their hash. The lexicons rest on all labelled documents, and the label model on all documents.
 
     Null labels, labels without a document and documents without an id count as unlabelled. Repeated
     labels are averaged. With no documents, or no toxic ones, every text scores below the threshold.
@@ -75,11 +74,11 @@ def fit_toxicity(
 
     label_model, n_documents = _fit_to_votes(texts, known, voters)
     judge = partial(_posteriors, voters, label_model)
-    vocabulary = telling_terms(texts.select("text"), max_terms, THRESHOLD, judge)
 
     # The draw is even from 0 to 1. Filtering on it first spares most of a large corpus a visit to Python.
     draw = F.shiftrightunsigned(F.xxhash64("text"), 1) / 2.0**63
     drawn = texts.where(draw <= max_training_rows / max(n_documents, 1)).select(draw.alias("draw"), "text")
+    vocabulary = telling_terms(drawn.select("text"), max_terms, THRESHOLD, judge)
     rows = map_rows(drawn, partial(_training_rows, judge, vocabulary), _TRAINING_ROWS).distinct()
     sample = fetch_table(rows.orderBy("draw").limit(max_training_rows), "training rows", max_training_rows)
     features, targets = sample["features"].combine_chunks(), sample["toxic"].to_numpy()
