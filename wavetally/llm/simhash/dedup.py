@@ -18,7 +18,7 @@ from wavetally.frames import unused_name
 from wavetally.llm.batches import map_values
 from wavetally.llm.columns import attach, document_key
 from wavetally.llm.simhash.components import connected_components
-from wavetally.llm.simhash.pigeonhole import BITS, bit_matrix
+from wavetally.llm.simhash.pigeonhole import BITS
 from wavetally.llm.simhash.search import near_links
 from wavetally.sources.scratch import pin
 
@@ -30,9 +30,9 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
     if not words:
         return 0
     shingles = map(b" ".join, zip(*(words[offset:] for offset in range(min(shingle_words, len(words))))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
-    majority = bit_matrix(hashes).sum(axis=0, dtype=np.uint32) > len(hashes) // 2
-    return int.from_bytes(np.packbits(majority, bitorder="little"), "little", signed=True)
+    hashes = b"".join(map(xxhash.xxh64_digest, shingles, repeat(HASH_SEED)))
+    bits = np.unpackbits(np.frombuffer(hashes, np.uint8)).reshape(-1, BITS)
+    return int.from_bytes(np.packbits(bits.sum(axis=0, dtype=np.uint32) > len(bits) // 2), signed=True)
 
 
 def fingerprint_of(text: Column, shingle_words: int = 3) -> Column:
