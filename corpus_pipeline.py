@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavetally import session_builder
+from wavetally.frames import unused_name
 from wavetally.llm.columns import text_of
 from wavetally.llm.decontamination import drop_contaminated
 from wavetally.llm.queries import read_table, standard_tokenizer, training_labels
 from wavetally.llm.simhash import drop_near_duplicates
 from wavetally.llm.storage import Generations, write_and_read
 from wavetally.llm.suffixes import remove_repeats
-from wavetally.llm.tokenizer import decode_ids, encode_text
+from wavetally.llm.tokenizer import encode_and_decode
 from wavetally.llm.toxicity import drop_toxic, fit_toxicity
 from wavetally.sources.scratch import lasting_scratch_folder
 
@@ -55,13 +56,10 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids``, ``n_tokens``, and whether decoding gives the text back. Null has no tokens."""
-    model = standard_tokenizer()
-    return docs.withColumn("token_ids", encode_text(F.col("text"), model)).withColumns(
-        {
-            "n_tokens": F.size("token_ids").cast("long"),
-            "decodes_exactly": decode_ids(F.col("token_ids"), model) == text_of(),
-        }
-    )
+    coded = unused_name("coded", docs)
+    ids, decoded = F.col(coded).ids, F.col(coded).decoded
+    added = {"token_ids": ids, "n_tokens": F.size(ids).cast("long"), "decodes_exactly": decoded == text_of()}
+    return docs.withColumn(coded, encode_and_decode(F.col("text"), standard_tokenizer())).withColumns(added).drop(coded)
 
 
 STAGES = [
