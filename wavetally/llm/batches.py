@@ -9,7 +9,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
@@ -18,6 +18,18 @@ from wavetally.analysis.workers import ship_code_with_tasks
 # The bytes of text, or elements of lists, that a task works on at once.
 SLICE_SIZE = 4 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Send this code along with the tasks, and keep their batches small unless the session has its own limit.
+
+    Both the JVM and Python hold several copies of a batch, outside the heap that Spark manages.
+    """
+    ship_code_with_tasks()
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(SLICE_SIZE))
+
 
 def even_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut items of the given sizes into runs that exceed ``limit`` by less than their last item."""
@@ -55,7 +67,7 @@ def map_batches(column: Column, convert: Callable[[pa.Array], pa.Array], returns
             for part in slices_of(batch):
                 yield convert(batch[part])
 
-    ship_code_with_tasks()
+    prepare_workers(SparkSession.active())
     # Spark copies a call that it takes for deterministic into every expression that uses its result.
     return F.arrow_udf(run, from_arrow_type(returns)).asNondeterministic()(column)
 
@@ -71,5 +83,5 @@ def map_rows(
     returns: pa.Schema,
 ) -> DataFrame:
     """Turn the batches of each partition into any number of rows of the schema ``returns``."""
-    ship_code_with_tasks()
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(convert, from_arrow_schema(returns))

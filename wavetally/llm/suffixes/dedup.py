@@ -13,12 +13,12 @@ from wavetally.frames import unused_name
 from wavetally.llm.batches import map_values
 from wavetally.llm.columns import attach, document_key, text_of
 from wavetally.llm.storage import Generations
-from wavetally.llm.suffixes.doubling import find_first_owners
+from wavetally.llm.suffixes.doubling import find_first_owners, form_blocks
 from wavetally.llm.suffixes.screen import WORD_BYTES, find_stretches
 from wavetally.sources.scratch import pin
 
 # The positions that a task ranks at once. It needs about a hundred bytes of memory for each.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1_250_000
 
 # Screening keeps one record for a dozen bytes, so its blocks may be this many times as large.
 _SCREEN_FACTOR = 4
@@ -79,7 +79,9 @@ def _attach_spans(documents: DataFrame, column: str, min_bytes: int, block_bytes
     identified = keyed.select("key.*", "content").where("doc_id IS NOT NULL")
     with Generations() as screened, Generations() as rounds:
         stretches = screened.advance(find_stretches(identified, min_bytes, _SCREEN_FACTOR * block_bytes))
-        runs = find_first_owners(stretches, min_bytes, block_bytes, rounds)
+        blocks = rounds.advance(form_blocks(stretches, min_bytes, block_bytes))
+        stretches = screened.advance(stretches.drop("signature", "content"))
+        runs = find_first_owners(blocks, min_bytes, block_bytes, rounds)
         # Both sides are stored, so adaptive execution splits a stretch that very many documents have.
         repeats = stretches.join(runs, "digest").where("first_doc_id < doc_id")
         covered = repeats.selectExpr(

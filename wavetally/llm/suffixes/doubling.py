@@ -5,7 +5,7 @@ position with that of the position one prefix length on, sorts all pairs across
 them anew. The ranks then order the suffixes by a prefix twice as long. A position whose rank is unique
 is done. The last round reaches the threshold, where equal ranks mean equal windows.
 
-Positions stay in blocks of a few megabytes. The sort is a sample sort: Spark orders a sample of the
+Positions stay in blocks of about a megabyte. The sort is a sample sort: Spark orders a sample of the
 pairs into splitters, and shuffles each block's distinct pairs into the ranges between those. However
 common a string is, its range thus gets one pair per block.
 """
@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
-from itertools import count
+from itertools import count, pairwise
 from typing import Any
 
 import numpy as np
@@ -61,9 +61,28 @@ _DONE = -1
 Block = Mapping[str, Any]
 
 
+def _number_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort pairs of small numbers. Returns where each distinct pair stands, in order, and each pair's number."""
+    keys = left.astype(np.int64) << int(right.max(initial=0)).bit_length() | right
+    index_bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + index_bits < 64:
+        # Sorting numbers that carry their own index is several times faster than sorting indices.
+        keys = np.sort(keys << index_bits | np.arange(len(keys)))
+        keys, order = keys >> index_bits, keys & ((1 << index_bits) - 1)
+    else:
+        order = keys.argsort()
+        keys = keys[order]
+    is_new, numbers = np.diff(keys, prepend=-1) != 0, np.empty(len(keys), np.int32)
+    numbers[order] = is_new.cumsum(dtype=np.int32) - 1
+    return order[is_new], numbers
+
+
 @dataclass(frozen=True)
 class Ranking:
-    """The ranks of a block's positions: ``ranks`` in ascending order, and each position's slot in that."""
+    """The ranks of a block's positions: ``ranks`` in ascending order, and each position's slot in that.
+
+    The slots alone order a block's own pairs, so the ranks may be left out where none is sent.
+    """
 
     slots: np.ndarray
     ranks: np.ndarray
@@ -71,7 +90,8 @@ class Ranking:
     @classmethod
     def of(cls, block: Block) -> Ranking:
         if block["content"] is None:
-            return cls(restore(block["slots"], np.int32), restore(block["ranks"], np.uint64).cumsum())
+            steps = restore(block["ranks"], np.uint64) if "ranks" in block else np.empty(0, np.uint64)
+            return cls(restore(block["slots"], np.int32), steps.cumsum())
         padded = np.frombuffer(block["content"] + bytes(WORD_BYTES - 1), np.uint8)
         ranks, slots = np.unique(words_at(padded, ">u8").astype(np.uint64), return_inverse=True)
         slots[np.cumsum(block["sizes"])[:, None] - np.arange(1, WORD_BYTES)] = _DONE
@@ -89,36 +109,48 @@ class Ranking:
         return np.flatnonzero(is_open)
 
     def pair_up(self, offset: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The open positions, their distinct pairs of slots in ascending order, and which pair each has."""
+        """The open positions, one position for each distinct pair in ascending order, and which pair each has."""
         positions = self.open_positions(offset)
-        paired = self.slots[positions].astype(np.int64) << 32 | self.slots[positions + offset]
-        return positions, *np.unique(paired, return_inverse=True)
+        examples, pair_of = _number_pairs(self.slots[positions], self.slots[positions + offset])
+        return positions, positions[examples], pair_of
 
 
-def find_first_owners(stretches: DataFrame, min_bytes: int, block_bytes: int, tables: Generations) -> DataFrame:
-    """Tell for the windows of ``stretches`` in which document each first occurs.
-
-    Returns runs of windows from ``start`` up to ``stop`` within the stretch ``digest``, with the
-    smallest ``first_doc_id`` that has the same bytes. Windows found unique on the way are in no run.
-    Each round is stored in ``tables``.
-    """
+def _offsets(min_bytes: int) -> list[int]:
+    """How far each round looks ahead: the length ranked so far, but no further than the threshold needs."""
     offsets, length = [], WORD_BYTES
     while length < min_bytes:
         offsets.append(min(length, min_bytes - length))
         length += offsets[-1]
-    stride = max(block_bytes // SAMPLES_PER_RANGE, 1)
+    return offsets
 
-    # Equal stretches are ranked once. Similar ones meet in a block, which sends their common pairs once.
+
+def _sample_stride(block_bytes: int) -> int:
+    return max(2 * block_bytes // SAMPLES_PER_RANGE, 1)
+
+
+def form_blocks(stretches: DataFrame, min_bytes: int, block_bytes: int) -> DataFrame:
+    """Gather the distinct ``stretches`` into blocks. Similar ones meet, so their common pairs are sent once."""
     distinct = stretches.groupBy("signature", "digest", "content").agg(
         F.min("doc_id").alias("owners"), (F.min("doc_id") < F.max("doc_id")).alias("copied")
     )
-    form = partial(_form_blocks, block_bytes, offsets[0], stride)
-    blocks = tables.advance(map_rows(distinct.orderBy("signature", "digest"), form, _BLOCKS))
-    for offset, next_offset in zip(offsets, offsets[1:]):
+    form = partial(_form_blocks, block_bytes, _offsets(min_bytes)[0], _sample_stride(block_bytes))
+    return map_rows(distinct.orderBy("signature", "digest"), form, _BLOCKS)
+
+
+def find_first_owners(blocks: DataFrame, min_bytes: int, block_bytes: int, tables: Generations) -> DataFrame:
+    """Tell for the windows of stored ``blocks`` in which document each first occurs.
+
+    Returns runs of windows from ``start`` up to ``stop`` within the stretch ``digest``, with the
+    smallest ``first_doc_id`` that has the same bytes. Windows found unique on the way are in no run.
+    Each round replaces the one before in ``tables``.
+    """
+    offsets = _offsets(min_bytes)
+    for offset, next_offset in pairwise(offsets):
         ranks = _sort_pairs(blocks, offset, is_last=False)
-        blocks = tables.advance(deliver(ranks, blocks, partial(_rerank, offset, next_offset, stride), _BLOCKS))
+        rerank = partial(_rerank, offset, next_offset, _sample_stride(block_bytes))
+        blocks = tables.advance(deliver(ranks, blocks.drop("ranks"), rerank, _BLOCKS))
     owners = _sort_pairs(blocks, offsets[-1], is_last=True)
-    return tables.advance(deliver(owners, blocks, partial(_list_runs, offsets[-1]), _RUNS))
+    return tables.advance(deliver(owners, blocks.drop("ranks"), partial(_list_runs, offsets[-1]), _RUNS))
 
 
 def _form_blocks(
@@ -127,7 +159,8 @@ def _form_blocks(
     numbers = count(TaskContext.get().partitionId() << 32)
     for batch in batches:
         sizes = sizes_of(batch["content"])
-        for part in even_slices(sizes, block_bytes):
+        n_blocks = sizes.sum() // block_bytes + 1
+        for part in even_slices(sizes, sizes.sum() // n_blocks + 1):
             content = b"".join(batch["content"][part].to_pylist())
             sample = [
                 content[at : at + WORD_BYTES] + content[at + offset : at + offset + WORD_BYTES]
@@ -160,9 +193,9 @@ def _send_pairs(
 ) -> Iterator[pa.RecordBatch]:
     for block in (block for batch in batches for block in _rows_of(batch)):
         ranking = Ranking.of(block)
-        positions, paired, pair_of = ranking.pair_up(offset)
-        pairs = np.empty(len(paired), _PAIR)
-        pairs["left"], pairs["right"] = ranking.ranks[paired >> 32], ranking.ranks[paired & 0xFFFFFFFF]
+        positions, examples, pair_of = ranking.pair_up(offset)
+        pairs = np.empty(len(examples), _PAIR)
+        pairs["left"], pairs["right"] = (ranking.ranks[ranking.slots[examples + ahead]] for ahead in (0, offset))
         if is_last:
             pairs["note"] = _smallest(np.repeat(block["owners"], block["sizes"])[positions], pair_of, len(pairs))
         else:
@@ -180,7 +213,7 @@ def _smallest(values: np.ndarray, groups: np.ndarray, n_groups: int) -> np.ndarr
 def _rank_range(is_last: bool, number: int, parcels: pa.Table) -> pa.Table:
     pairs, senders = unpack(parcels, _PAIR)
     left, right = (np.unique(pairs[side], return_inverse=True)[1] for side in ("left", "right"))
-    distinct, place = np.unique(left << 32 | right, return_inverse=True)
+    distinct, place = _number_pairs(left, right)
     if is_last:
         replies = _smallest(pairs["note"].copy(), place, len(distinct))
     else:

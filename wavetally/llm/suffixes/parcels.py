@@ -15,21 +15,21 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wavetally.analysis.workers import ship_code_with_tasks
-from wavetally.llm.batches import run_starts
+from wavetally.llm.batches import prepare_workers, run_starts
 
 PARCELS = pa.schema({"destination": pa.int64(), "sender": pa.int64(), "payload": pa.binary()})
 
 _PLAIN, _COMPRESSED = b"p", b"z"
 _MIN_COMPRESSED_BYTES = 256
+_LEVEL = 1
 
 
-def squeeze(records: np.ndarray) -> bytes:
+def squeeze(records: np.ndarray, compressor: zstandard.ZstdCompressor | None = None) -> bytes:
     """Compress an array. All first bytes come first, and so on, which puts similar bytes together."""
     if records.nbytes < _MIN_COMPRESSED_BYTES:
         return _PLAIN + records.tobytes()
     planes = np.ascontiguousarray(records).view(np.uint8).reshape(len(records), -1).T.copy()
-    stream = zstandard.ZstdCompressor(level=1).compressobj(size=records.nbytes)
+    stream = (compressor or zstandard.ZstdCompressor(_LEVEL)).compressobj(size=records.nbytes)
     blocks = (stream.compress(plane) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes)
     return b"".join([_COMPRESSED, *blocks, stream.flush()])
 
@@ -47,8 +47,8 @@ def pack(records: np.ndarray, destinations: np.ndarray, sender: int = 0) -> pa.T
     if (destinations[1:] < destinations[:-1]).any():
         order = np.argsort(destinations.astype(np.min_scalar_type(destinations.max())), kind="stable")
         records, destinations = records.take(order), destinations[order]
-    starts = run_starts(destinations)
-    payloads = [squeeze(records[start:stop]) for start, stop in pairwise([*starts.tolist(), len(records)])]
+    starts, compressor = run_starts(destinations), zstandard.ZstdCompressor(_LEVEL)
+    payloads = [squeeze(records[start:stop], compressor) for start, stop in pairwise([*starts, len(records)])]
     return pa.table([destinations[starts].astype(np.int64), np.full(len(starts), sender), payloads], PARCELS)
 
 
@@ -63,7 +63,7 @@ def unpack(parcels: pa.Table, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
 
 def answer(parcels: DataFrame, reply: Callable[[int, pa.Table], pa.Table]) -> DataFrame:
     """Bring each destination's parcels to ``reply``, which returns new parcels."""
-    ship_code_with_tasks()
+    prepare_workers(parcels.sparkSession)
     grouped = parcels.groupBy("destination")
     return grouped.applyInArrow(lambda key, table: reply(key[0].as_py(), table), from_arrow_schema(PARCELS))
 
@@ -72,6 +72,6 @@ def deliver(
     parcels: DataFrame, rows: DataFrame, receive: Callable[[pa.Table, pa.Table], pa.Table], returns: pa.Schema
 ) -> DataFrame:
     """Call ``receive`` with the ``rows`` of each ``block`` and the parcels that are addressed to it."""
-    ship_code_with_tasks()
+    prepare_workers(parcels.sparkSession)
     grouped = rows.groupBy("block").cogroup(parcels.groupBy("destination"))
     return grouped.applyInArrow(lambda own, arrived: receive(own, arrived), from_arrow_schema(returns))
