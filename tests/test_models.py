@@ -284,6 +284,11 @@ def test_bootstrap_in_several_blocks_agrees_too_and_is_repeatable(spark):
     check_bootstrap(first.toPandas().set_index(["topic_code", "respondent"]), folder)
 
 
+def test_blocks_of_two_schools_still_give_the_plain_bootstrap(study, odd_folder):
+    found = bootstrap.headline_rank_bootstrap(SchoolPanel(study), schools_per_block=2)
+    check_bootstrap(found.toPandas().set_index(["topic_code", "respondent"]), odd_folder)
+
+
 def check_clusters(found, profiles):
     """Assert the laws of a k-means split, and return its sum of squares."""
     assert list(found.index) == list(profiles.index)
@@ -295,10 +300,10 @@ def check_clusters(found, profiles):
     return (found.distance**2).sum()
 
 
-def clustered(spark, points, **options):
+def clustered(spark, points):
     profiles = pd.DataFrame(points).rename_axis(index="school_id", columns="topic_code")
     scores = profiles.stack().rename("score").reset_index().assign(survey_year=np.int32(2025))
-    found = clusters.cluster_schools(spark.createDataFrame(scores), **options)
+    found = clusters.cluster_schools(spark.createDataFrame(scores))
     return found.toPandas().set_index("school_id").sort_index(), profiles
 
 
@@ -323,12 +328,17 @@ def test_fewer_distinct_profiles_than_clusters(spark):
     assert list(found.cluster_no) == [1, 2, 1]
 
 
-def test_a_small_summary_still_finds_rare_remote_schools(spark):
+def test_an_emptied_cluster_is_seeded_anew(spark):
+    profiles = spark.createDataFrame([(1, [0.0]), (2, [1.0]), (3, [9.0])], "school_id long, profile array<double>")
+    assert rows_of(clusters.refine(profiles, np.array([[2.0], [99.0]]))) == [(1, 1, 0.5), (2, 1, 0.5), (3, 2, 0)]
+
+
+def test_a_few_remote_schools_are_found_among_thousands(spark):
     random = np.random.default_rng(7)
-    blobs = {(40, 40): 1_500, (46, 40): 1_500, (43, 46): 800, (100, 0): 6}
+    blobs = {(40, 40): 2_500, (46, 40): 2_500, (43, 46): 1_300, (100, 0): 6}
     groups = [random.normal(centre, 2, (size, 2)) for centre, size in blobs.items()]
     planted = sum(((group - group.mean(axis=0)) ** 2).sum() for group in groups)
-    assert check_clusters(*clustered(spark, np.vstack(groups), summary_size=100)) <= planted
+    assert check_clusters(*clustered(spark, np.vstack(groups))) <= planted
 
 
 def test_clusters_do_not_depend_on_the_order_of_the_forms(spark, odd_folder, tmp_path):

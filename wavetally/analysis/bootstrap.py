@@ -1,9 +1,8 @@
 """How firmly each topic holds its place among the largest changes when schools are resampled.
 
-Schools are dealt by hash into blocks of a few thousand. In each replicate a block draws, with
-replacement, as many of its schools as it has, so the draws add up to the number of schools. A small
-study is a single block, which is the plain cluster bootstrap. In a large one the blocks are random
-strata, which changes a variance by about one part in the block size.
+This is the plain cluster bootstrap at every size. Schools are dealt by hash into blocks, one per task.
+For each replicate, one multinomial draw tells how many of its draws fall into each block, and the
+block then makes those among its own schools. The block size thus changes nothing but the task size.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from wavetally.frames import derive, named
 from wavetally.functions.numeric import round_scaled
 from wavetally.operators.items import Item, questionnaires
 from wavetally.schemas import TOPIC_KEY
-from wavetally.sources.small import hold
+from wavetally.sources.small import fetch_rows, hold
 
 REPLICATES = 1_000
 TOP_PLACES = 5
@@ -30,19 +29,25 @@ SCHOOLS_PER_BLOCK = 4_096
 
 
 def resample_totals(
-    totals: DataFrame, items: Sequence[Item], replicates: int, seed: int, schools_per_block: int
+    schools: DataFrame, totals: DataFrame, items: Sequence[Item], replicates: int, seed: int, schools_per_block: int
 ) -> DataFrame:
-    """Each item's ``n_answers`` and raw ``total`` in every ``replicate`` of the school totals."""
+    """Each item's ``n_answers`` and raw ``total`` in every ``replicate`` of ``schools`` and their totals."""
+    n_blocks = max(math.ceil(schools.count() / schools_per_block), 1)
+    pool = derive(schools, block=f"pmod(xxhash64(school_id), {n_blocks})")
+    sizes = np.zeros(n_blocks, np.int64)
+    for counted in fetch_rows(pool.groupBy("block").count(), "blocks of schools"):
+        sizes[counted["block"]] = counted["count"]
+    n_draws = np.random.default_rng(seed).multinomial(sizes.sum(), sizes / max(sizes.sum(), 1), replicates)
     widths = {asked.first_slot: len(asked.items) for asked in questionnaires(items)}
     n_items = len(items)
 
     def draw(block: pa.Table) -> pa.Table:
-        schools, school_at = np.unique(block["school_id"].to_numpy(), return_inverse=True)
-        random = np.random.default_rng([seed, block["block"][0].as_py()])
-        size = len(schools)
+        ids, school_at = np.unique(block["school_id"].to_numpy(), return_inverse=True)
+        number, size = block["block"][0].as_py(), len(ids)
+        random = np.random.default_rng([seed, number + 1])
         times_drawn = np.empty((replicates, size))
-        for replicate in range(replicates):
-            times_drawn[replicate] = np.bincount(random.integers(size, size=size), minlength=size)
+        for replicate, count in enumerate(n_draws[:, number]):
+            times_drawn[replicate] = np.bincount(random.integers(size, size=count), minlength=size)
 
         def resampled(column: str) -> np.ndarray:
             by_school = np.zeros((size, n_items))
@@ -62,9 +67,7 @@ def resample_totals(
         )
 
     ship_code_with_tasks()
-    answered = totals.where("array_max(counts) > 0")
-    n_blocks = math.ceil(answered.select("school_id").distinct().count() / schools_per_block)
-    blocks = derive(answered, block=f"pmod(xxhash64(school_id), {max(n_blocks, 1)})")
+    blocks = pool.join(totals, "school_id", "left")
     return (
         blocks.groupBy("block")
         .applyInArrow(draw, "replicate int, slot int, n_answers double, total double")
@@ -82,7 +85,7 @@ def headline_rank_bootstrap(
 ) -> DataFrame:
     """Each topic's change, its spread over the replicates, and how often it is among the top five."""
     observed = hold(panel.balanced_changes().selectExpr(*TOPIC_KEY, "all_delta AS delta"), "topics")
-    totals = resample_totals(panel.totals, panel.items, replicates, seed, schools_per_block)
+    totals = resample_totals(panel.scored_schools, panel.totals, panel.items, replicates, seed, schools_per_block)
     changes = (
         scores.score_totals(totals, panel.items)
         .join(observed, list(TOPIC_KEY), "left_semi")

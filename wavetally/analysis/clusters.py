@@ -1,32 +1,33 @@
 """Group schools with similar student topic scores by k-means, separately in each wave.
 
-A single run of k-means may settle far from the best split, and many runs over all schools are
-costly. So many starts compete on a bounded, weighted summary of the schools, and only the winner is
-refined by Lloyd's algorithm over every school. Nothing is random from run to run.
+A single run of k-means may settle far from the best split, so many starts compete. They advance
+together: each step is one pass over all schools, which returns only sums and centres. The winner is
+then refined until hardly a school would change cluster. Nothing is random from run to run.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from operator import itemgetter
 from typing import Any
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from wavetally.analysis.workers import ship_code_with_tasks
+from wavetally.errors import ValidationError
 from wavetally.frames import derive, named, stack
-from wavetally.functions.numeric import accurate_sum, round_scaled
+from wavetally.functions.numeric import accurate_sum
 from wavetally.functions.sql import array_of, literal
 from wavetally.session import concurrently
 from wavetally.sources.scratch import pin
 from wavetally.sources.small import fetch_rows, small_frame
 
 CLUSTERS = 4
-SUMMARY_SIZE = 4_096
 STARTS = 100
-MAX_ITERATIONS = 100
+MAX_ITERATIONS = 300
 
 # A competing start is followed only while a step still saves this share of its cost.
 TRIAL_GAIN = 0.001
@@ -56,61 +57,81 @@ def school_profiles(scores: DataFrame, topic_codes: Sequence[str]) -> DataFrame:
     return by_school.where(f"n_topics = {len(topic_codes)}").drop("n_topics")
 
 
-def summarise(
-    profiles: DataFrame, mean: Sequence[float], variance: float, size: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """At most ``size`` distinct profiles, with weights that make them stand for all.
+def _scan(profiles: DataFrame, summarise: Callable[[np.ndarray, np.ndarray], dict[str, Any]], schema: str) -> DataFrame:
+    """The rows that ``summarise`` makes of each batch's hashed school ids and profiles."""
 
-    Frequent and remote profiles are favoured and weighted down in return: a lightweight coreset
-    (Bachem et al., 2018), drawn by priority sampling (Duffield et al., 2007) from hashes.
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = batch["profile"].flatten().to_numpy().reshape(len(batch), -1).round(_DECIMALS)
+            yield pa.record_batch(summarise(batch["hashed"].to_numpy().view(np.uint64), points))
+
+    ship_code_with_tasks()
+    return profiles.selectExpr("xxhash64(school_id) AS hashed", "profile").mapInArrow(run, schema)
+
+
+def _gaps(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The squared distances between the centres of one start and some points."""
+    return ((centres[:, None] - points) ** 2).sum(axis=2)
+
+
+def seed_centres(profiles: DataFrame, width: int, clusters: int) -> np.ndarray:
+    """Centres by start and cluster, drawn by k-means++ (Arthur and Vassilvitskii, 2007), a pass for each.
+
+    Schools race with exponential times that their hash decides, each as fast as its squared distance
+    from the centres so far. There are fewer centres if there are fewer distinct profiles.
     """
-    rounded = array_of(round_scaled(f"profile[{at}]", _DECIMALS) for at in range(len(mean)))
-    distinct = derive(
-        profiles.groupBy(*named(profile=rounded)).count(),
-        importance=f"count * (1 + ({_squared_distance(mean)}) / {literal(variance or 1.0)})",
-    )
-    drawn = derive(distinct, priority=f"importance * {2**40} / (1 + pmod(xxhash64(profile), {2**40}))")
-    rows = fetch_rows(drawn.orderBy(F.desc("priority")).limit(size + 1), "summary profiles")
-    threshold = rows.pop()["priority"] if len(rows) > size else 0
-    weights = [row["count"] * max(1, threshold / row["importance"]) for row in rows]
-    return np.array([row["profile"] for row in rows]), np.array(weights, dtype=float)
+    centres = np.empty((STARTS, 0, width))
+    multipliers = np.random.default_rng(0).integers(2**63, size=(clusters, STARTS), dtype=np.uint64) * 2 + 1
 
+    def race(hashes: np.ndarray, points: np.ndarray) -> dict[str, Any]:
+        times = -np.log((((multipliers[centres.shape[1], :, None] * hashes) >> 12) + 0.5) / 2**52)
+        if centres.size:
+            speeds = np.array([_gaps(points, own).min(axis=0) for own in centres])
+            times = np.divide(times, speeds, out=np.full_like(times, np.inf), where=speeds > 0)
+        return {"start": np.arange(STARTS), "time": times.min(axis=1), "profile": list(points[times.argmin(axis=1)])}
 
-def _seed(points: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator) -> np.ndarray:
-    """Starting centres by k-means++ (Arthur and Vassilvitskii, 2007)."""
-    centres, odds, nearest = [], weights, np.inf
     for _ in range(clusters):
-        centres.append(random.choice(points, p=odds / odds.sum()))
-        nearest = np.minimum(nearest, ((points - centres[-1]) ** 2).sum(axis=1))
-        odds = weights * nearest
-    return np.array(centres)
-
-
-def _descend(
-    points: np.ndarray, weights: np.ndarray, centres: np.ndarray, min_gain: float
-) -> tuple[float, np.ndarray]:
-    """Lloyd's algorithm on a summary, until a step saves less than the share ``min_gain`` of the cost."""
-    squares = weights @ (points**2).sum(axis=1)
-    best = np.inf, centres
-    for _ in range(MAX_ITERATIONS):
-        closeness = 2 * centres @ points.T - (centres**2).sum(axis=1, keepdims=True)
-        members = (closeness.argmax(axis=0) == np.arange(len(centres))[:, None]) * weights
-        cost = squares - weights @ closeness.max(axis=0)
-        if cost >= best[0] * (1 - min_gain) or not members.any(axis=1).all():
+        runners = _scan(profiles, race, "start bigint, time double, profile array<double>").where("time < 1e300D")
+        winners = runners.groupBy("start").agg(*named(profile="min(struct(time, profile)).profile"))
+        drawn = sorted(fetch_rows(winners, "centres"), key=itemgetter("start"))
+        if not drawn:
             break
-        best = cost, centres
-        centres = members @ points / members.sum(axis=1, keepdims=True)
-    return best
+        centres = np.concatenate([centres, [[winner["profile"]] for winner in drawn]], axis=1)
+    return centres
+
+
+def lloyd_step(profiles: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each start's cost, and the means of its clusters. An emptied cluster moves to the remotest school."""
+    n_starts, clusters, width = centres.shape
+
+    def sums(_: np.ndarray, points: np.ndarray) -> dict[str, Any]:
+        totals, remotest = [], []
+        for own in centres:
+            gaps = _gaps(points, own)
+            costs, members = gaps.min(axis=0), gaps.argmin(axis=0) == np.arange(clusters)[:, None]
+            totals.extend(members @ np.column_stack([np.ones(len(points)), costs, points]))
+            remotest.extend([np.append(costs.max(), points[costs.argmax()])] * clusters)
+        return {"cell": np.arange(n_starts * clusters), "totals": totals, "remotest": remotest}
+
+    added = named(totals=array_of(accurate_sum(f"totals[{at}]") for at in range(width + 2)), remotest="max(remotest)")
+    by_task = _scan(profiles, sums, "cell bigint, totals array<double>, remotest array<double>")
+    cells = sorted(fetch_rows(by_task.groupBy("cell").agg(*added), "clusters"), key=itemgetter("cell"))
+    totals, remotest = (
+        np.reshape([cell[column] for cell in cells], (n_starts, clusters, -1)) for column in ("totals", "remotest")
+    )
+    sizes = totals[..., :1]
+    means = np.where(sizes > 0, totals[..., 2:] / np.maximum(sizes, 1), remotest[..., 1:])
+    return totals[..., 1].sum(axis=1), means.round(_DECIMALS)
 
 
-def best_centres(points: np.ndarray, weights: np.ndarray, clusters: int) -> np.ndarray:
-    """The centres that the best of many starts reaches on distinct, weighted points."""
-    if len(points) <= clusters:
-        return points
-    random = np.random.default_rng(0)
-    seeds = (_seed(points, weights, clusters, random) for _ in range(STARTS))
-    _, winner = min((_descend(points, weights, seed, TRIAL_GAIN) for seed in seeds), key=itemgetter(0))
-    return _descend(points, weights, winner, 0)[1]
+def best_centres(profiles: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """Follow every start for as long as a step pays, and return the centres of the first best one."""
+    centres, costs, active = centres.copy(), np.full(len(centres), np.inf), np.arange(len(centres))
+    while len(active):
+        reached, centres[active] = lloyd_step(profiles, centres[active])
+        pays = reached < costs[active] * (1 - TRIAL_GAIN)
+        costs[active], active = reached, active[pays]
+    return centres[np.isclose(costs, costs.min(), rtol=1e-9).argmax()]
 
 
 def refine(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
@@ -128,9 +149,14 @@ def refine(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
         means = np.array([cluster["mean"] for cluster in clusters])
         following = split(means, centres)
         n, n_moved = (sum(cluster[count] for cluster in following) for count in ("n", "n_moved"))
-        if n_moved <= SETTLED_SHARE * n or len(following) < len(clusters):
+        if len(clusters) < len(centres):
+            means = lloyd_step(profiles, centres[None])[1][0]
+            following = split(means, centres)
+        elif n_moved <= SETTLED_SHARE * n:
             break
         centres, clusters = means, following
+    else:
+        raise ValidationError(f"The clusters have not settled after {MAX_ITERATIONS} steps")
 
     outcomes = " ".join(
         f"WHEN {cluster['cluster']} THEN struct({number}, sqrt({_squared_distance(cluster['mean'])}))"
@@ -140,27 +166,20 @@ def refine(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
     return assigned.select("school_id", "outcome.*").toDF("school_id", "cluster_no", "distance")
 
 
-def cluster_schools(
-    topic_scores: DataFrame, clusters: int = CLUSTERS, summary_size: int = SUMMARY_SIZE
-) -> DataFrame:
+def cluster_schools(topic_scores: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     """Each school's ``cluster_no``, counted by smallest school id, and its distance to the mean."""
     spark = topic_scores.sparkSession
     scores = pin(topic_scores.where("abs(score) < double('inf')"))
-    moments = named(mean=round_scaled("avg(score)", 3), variance=round_scaled("var_pop(score)", 3))
-    topics = fetch_rows(scores.groupBy("survey_year", "topic_code").agg(*moments), "topics")
-    topics.sort(key=lambda topic: str(topic["topic_code"]))
+    topics = fetch_rows(scores.select("survey_year", "topic_code").distinct(), "topics")
     nothing = small_frame(spark, [], _RESULT)
 
     def cluster_wave(year: int) -> DataFrame:
-        codes, mean, variances = (
-            [topic[column] for topic in topics if topic["survey_year"] == year]
-            for column in ("topic_code", "mean", "variance")
-        )
+        codes = sorted((topic["topic_code"] for topic in topics if topic["survey_year"] == year), key=str)
         profiles = pin(school_profiles(scores.where(f"survey_year = {year}"), codes))
-        points, weights = summarise(profiles, mean, sum(variances), summary_size)
-        if not len(points):
+        starts = seed_centres(profiles, len(codes), clusters)
+        if not starts.size:
             return nothing
-        return derive(refine(profiles, best_centres(points, weights, clusters)), survey_year=str(year))
+        return derive(refine(profiles, best_centres(profiles, starts)), survey_year=str(year))
 
     years = {topic["survey_year"] for topic in topics}
     return stack([nothing, *concurrently(spark, [partial(cluster_wave, year) for year in years])])

@@ -51,6 +51,12 @@ class SchoolPanel:
     def totals(self) -> DataFrame:
         return pin(scores.school_totals(self._study, self.items))
 
+    @cached_property
+    def scored_schools(self) -> DataFrame:
+        """The id of every school with a score on any topic, whether or not that topic has a headline."""
+        totals = scores.school_totals(self._study, scores.scored_items(self._study))
+        return pin(totals.where("array_max(counts) > 0").select("school_id").distinct())
+
     @cached_property
     def item_scores(self) -> DataFrame:
         return scores.item_scores(self.totals, self.items)

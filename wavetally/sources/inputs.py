@@ -145,7 +145,7 @@ class Sources:
 
     def _read_table(self, name: str, location: Location) -> DataFrame:
         if isinstance(location, Mapping):
-            return read_exported_workbook(self.spark, location)
+            return read_exported_workbook(self.spark, location, self.waves)
         return self.spark.read.schema(schemas.for_waves(schemas.INPUTS[name], self.waves)).parquet(location)
 
     def _rows(self, file: RawFile) -> DataFrame:

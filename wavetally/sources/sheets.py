@@ -14,17 +14,27 @@ from wavetally.sources.csv_tables import read_rows_as_cells
 
 HEADING_ROWS = 2
 
-# Enough for the link sheet of fifty waves.
-MAX_CELLS = 64
-
 # Cell positions in the sheet of comparisons between respondent types, counted from 0.
 CROSS_CELLS = {"status": 1, "pair": 2, "topic": 3, "scale": 13, "note": 14}
 
 
-def read_exported_workbook(spark: SparkSession, sheets: Mapping[str, str]) -> DataFrame:
-    """The workbook from the CSV file that a spreadsheet program saved for each named sheet."""
+def link_cells(waves: Sequence[Wave]) -> dict[str, int]:
+    """Cell positions in the link sheet, which has one variable cell for every wave."""
+    names = [
+        *("indicator_id", "respondent", "section", "area", "question_name", "item_name"),
+        *(wave.variable_column for wave in waves),
+        *("link_grade", "scale_points", "cross_respondent", "needs_check", "caution"),
+    ]
+    return {name: at for at, name in enumerate(names)}
+
+
+def read_exported_workbook(
+    spark: SparkSession, sheets: Mapping[str, str], waves: Sequence[Wave] = FORM_WAVES
+) -> DataFrame:
+    """The workbook from the CSV file that was saved for each named sheet, up to the last cell in use."""
+    width = max(*link_cells(waves).values(), *CROSS_CELLS.values()) + 1
     return stack(
-        read_rows_as_cells(spark, path, MAX_CELLS).selectExpr(f"{literal(name)} AS sheet", "*")
+        read_rows_as_cells(spark, path, width).selectExpr(f"{literal(name)} AS sheet", "*")
         for name, path in sheets.items()
     )
 
@@ -46,12 +56,7 @@ def read_sheet(workbook: DataFrame, sheet: str, cells: Mapping[str, int]) -> Dat
 
 def read_link_sheet(workbook: DataFrame, waves: Sequence[Wave] = FORM_WAVES) -> DataFrame:
     """The sheet that names each indicator's variable, with one cell for every wave."""
-    names = [
-        *("indicator_id", "respondent", "section", "area", "question_name", "item_name"),
-        *(wave.variable_column for wave in waves),
-        *("link_grade", "scale_points", "cross_respondent", "needs_check", "caution"),
-    ]
-    return read_sheet(workbook, "link", {name: at for at, name in enumerate(names)})
+    return read_sheet(workbook, "link", link_cells(waves))
 
 
 def read_cross_sheet(workbook: DataFrame) -> DataFrame:
