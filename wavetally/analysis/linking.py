@@ -19,8 +19,9 @@ from statistics import NormalDist
 import numpy as np
 from pyspark.sql import DataFrame
 
-from wavetally.analysis.batteries import MIN_ITEMS, Battery, batteries_of, item_key, rating_items
+from wavetally.analysis.batteries import MIN_ITEMS, Battery, batteries_of, item_key
 from wavetally.analysis.moments import Rows, analyse_blocks
+from wavetally.config import PEOPLE
 from wavetally.frames import derive
 from wavetally.operators.items import Item
 from wavetally.study import Study
@@ -197,11 +198,15 @@ def link_waves(calibrated: DataFrame, years: Sequence[int]) -> DataFrame:
 def item_response_linking(study: Study) -> DataFrame:
     """One row per item and wave on its topic's common scale.
 
+    Every labelled item with ordered options takes part unless it is marked as faulty. That includes
+    the hidden ones, whose options changed or which only one wave asked.
+
     ``role`` is ``anchor``, ``drifting`` (then ``flagged``), ``weak``, ``changed_options`` or
     ``one_wave``. ``drift`` is how much higher the item is answered in the later wave than the
     trait explains. ``latent_mean`` and ``latent_sd`` describe the wave; they are null in the later
     wave of a topic without anchors, and so are its item parameters.
     """
     years = study.years[-2:]
-    items = [item for item in rating_items(study) if item.codes and item.survey_year in years]
+    ordered = study.items(PEOPLE, lambda item: item.is_ordered and not item.is_faulty)
+    items = [item for item in ordered if item.codes and item.survey_year in years]
     return link_waves(calibrate(study.cleaned_forms(items), items), years)

@@ -26,6 +26,9 @@ from wavetally.sources.small import small_frame
 
 CODED_TYPES = ("likert", "binary")
 
+# A scale of three or more points in some wave, such as 5→7, has ordered options even if it cannot be charted.
+_SEVERAL_POINTS = "[3-9]|[1-9][0-9]"
+
 # The values that each numeric statistic type admits, both ends included.
 VALID_RANGES = {
     "continuous": (0.0, math.inf),
@@ -79,6 +82,8 @@ class Item:
     gate_var: str | None = None
     gate_value: float | None = None
     gate_text: str | None = None
+    is_ordered: bool = False
+    is_faulty: bool = False
 
     def __str__(self) -> str:
         return f"{self.source_var} ({self.indicator_id}, {self.respondent} {self.survey_year})"
@@ -202,7 +207,10 @@ def derive_items(catalog: DataFrame, waves: Sequence[Wave]) -> DataFrame:
                 rule.target <=> {variable} AND rule.survey_year <=> {wave.year}) AS fill_zero,
             if({gated}, base_align_rule.gate_var, NULL) AS gate_var,
             {gate_value} AS gate_value,
-            {number_text(gate_value)} AS gate_text)"""
+            {number_text(gate_value)} AS gate_text,
+            (stat_type = 'likert' OR stat_type = 'excluded' AND scale_points RLIKE '{_SEVERAL_POINTS}') <=> true
+                AS is_ordered,
+            data_issue_rule IS NOT NULL AS is_faulty)"""
 
     asked = f"filter({array_of(map(item, waves))}, item -> item.source_var IS NOT NULL)"
     return derive(catalog, items=asked)
