@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from datetime import datetime, timezone
 from itertools import count
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -21,7 +22,7 @@ from wavetally.sources.releases import Draft, find_release, unused_folders
 from wavetally.sources.small import small_frame
 from wavetally.streaming import fieldwork, intake, jobs, runner
 from wavetally.streaming.answers import CURRENT_ANSWERS
-from wavetally.streaming.keyed import KeyedTable, Merge
+from wavetally.streaming.keyed import KeyedTable, Merge, by_id_range
 
 YEARS = [2021, 2025, 2026]
 
@@ -127,6 +128,28 @@ def test_forms_cleaned_on_arrival_equal_the_batch_microdata(study, odd_folder, t
     assert unused_folders(study.spark, collection.output) == [f"{collection.output}/release-000002/splits"]
 
 
+def test_a_batch_reads_only_the_partitions_it_touches_and_their_folders_stay_few(spark, tmp_path):
+    table = KeyedTable("records", ["id", "survey_year"], part=by_id_range("id", 1_000), batches_per_rewrite=2)
+    highest = Merge(["score"], "max(struct(score))", "greatest(stored, arrived)")
+    everyone = spark.range(30_000).selectExpr("id", "2025 AS survey_year")
+    far_apart = everyone.where("id IN (0, 29999)")
+
+    def upsert(rows, score):
+        earlier, draft = find_release(spark, str(tmp_path)), Draft(spark, str(tmp_path))
+        return table.upsert(rows.selectExpr("*", f"{score} AS score"), highest, earlier, draft), draft.publish()
+
+    _, stored = upsert(everyone, 0)
+    touched = tuple(f"={part}" for part in runner.parts_touched(far_apart, table.part))
+    others = [folder for folder in stored.folders("records") if not folder.endswith(touched)]
+    assert len(others) > 20
+    for path in (path for folder in others for path in Path(folder).glob("part-*")):
+        path.write_text("Corrupted for the test, so that any attempt to read this file fails")
+    for score in (1, 2, 3):
+        changes, release = upsert(far_apart, score)
+        assert rows_of(changes, "score", "sign") == [(score - 1, -1)] * 2 + [(score, 1)] * 2
+        assert len(release.folders("records")) <= len(others) + 4
+
+
 def test_a_keyed_table_reports_its_changes_and_survives_being_rewritten(spark, tmp_path):
     table = KeyedTable("records", ["key"], batches_per_rewrite=2)
     highest = Merge(["score"], "max(struct(score))", "greatest(stored, arrived)")

@@ -19,15 +19,17 @@ def rank_values(
     keys: Sequence[str],
     totals: Mapping[str, str] | None = None,
     max_rows_per_sort: int = MAX_ROWS_PER_SORT,
+    *,
+    is_stored: bool = False,
 ) -> DataFrame:
     """Place each distinct ``value`` within its group.
 
     ``counts`` has the non-null ``keys``, ``value``, and columns that add up, among them the number
     of occurrences ``n``. The result has one row per group and value, with ``n_below``, the number
     of smaller values, and ``n_total``, the number of all non-null values. ``totals`` names further
-    expressions to sum over the group. ``counts`` is computed once, right away.
+    expressions to sum over the group. ``counts`` is computed once, right away, unless it ``is_stored``.
     """
-    counts = pin(counts)
+    counts = counts if is_stored else pin(counts)
     totals = {"n_total": "if(value IS NULL, 0, n)", **(totals or {})}
     summed = [name for name in counts.columns if name not in (*keys, "value")]
 

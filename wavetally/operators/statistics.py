@@ -134,12 +134,16 @@ def summary_statistics(tally: DataFrame, indicators: DataFrame) -> DataFrame:
     return _by_type(_aggregate(_grouped_counts(tally), indicators))
 
 
-def all_statistics(tally: DataFrame, indicators: DataFrame) -> DataFrame:
-    """``summary_statistics`` plus spread, exact quantiles, trimmed mean and headline value."""
+def all_statistics(tally: DataFrame, indicators: DataFrame, *, is_stored: bool = False) -> DataFrame:
+    """``summary_statistics`` plus spread, exact quantiles, trimmed mean and headline value.
+
+    The tally is read several times, and so is pinned first unless it ``is_stored`` already.
+    """
     ranked = rank_values(
         _grouped_counts(tally),
         INDICATOR_KEY,
         {"n_not_paying": "if(value <= 0, n, 0)", "value_total": "value * n"},
+        is_stored=is_stored,
     )
     squares = "sum(pow(value - try_divide(value_total, n_total), 2) * n)"
     sums = _aggregate(

@@ -10,13 +10,17 @@ A release counts from the moment its manifest appears, which is written last, an
 is current. A run that stops midway leaves a folder without manifest, which nobody reads. Nothing
 is ever overwritten, so a manifest can list an earlier release's folder for a table that did not
 change. One job at a time may publish into a folder.
+
+Nothing is deleted either. What is no longer current can be set aside in ``_archive``, a name that
+Spark and Hadoop readers skip, where it stays until its owner decides about it.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Any
 
@@ -29,6 +33,11 @@ from wavetally.sources.csv_tables import read_csv, write_csv
 from wavetally.sources.files import FileSystem
 
 MANIFEST = "_manifest.json"
+ARCHIVE = "_archive"
+
+# A partition of a growing table is rewritten as one folder once it has more than this many.
+MAX_FOLDERS_PER_PART = 16
+
 _RELEASE_NAME = re.compile(r"release-(\d+)")
 
 
@@ -75,6 +84,10 @@ class Release:
         folders = [folder for name in names for folder in self.folders(name)]
         return self._read(folders, self.tables[names[0]])
 
+    def read_parts(self, name: str, parts: Collection[int]) -> DataFrame:
+        """Some partitions of a table that ``Draft.append`` wrote. The files of the others are not even listed."""
+        return self._read([folder for folder in self.folders(name) if _part_of(folder) in parts], self.tables[name])
+
     def _read(self, folders: Sequence[str], stored: StoredTable) -> DataFrame:
         schema = StructType.fromJson(stored.schema)
         if stored.format == "csv":
@@ -96,12 +109,35 @@ class Draft(Release):
         """Store a table in full."""
         self.tables[name] = self._store(name, table, format)
 
-    def append(self, name: str, rows: DataFrame, earlier: Release | None) -> DataFrame:
-        """Extend a table of ``earlier`` by writing only ``rows``, and return those as written."""
-        added = self._store(f"{name}_added", rows, "parquet")
+    def append(
+        self,
+        name: str,
+        rows: DataFrame,
+        part: str,
+        earlier: Release | None,
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        max_folders: int = MAX_FOLDERS_PER_PART,
+    ) -> DataFrame:
+        """Extend a table of ``earlier`` by writing only ``rows``, and return those as written.
+
+        The expression ``part`` gives each row's partition, a whole number. Partitions that come to have
+        more than ``max_folders`` are rewritten, and ``condense`` may then leave rows of theirs out.
+        """
+        added = self._store_parts(f"{name}_added", rows, part)
         before = earlier.tables[name].folders if earlier and name in earlier else []
-        self.tables[name] = replace(added, folders=[*before, *added.folders])
-        return self._read(self.folders(name)[-1:], added)
+        table = self.tables[name] = StoredTable([*before, *added], "parquet", rows.schema.jsonValue())
+        n_folders = Counter(map(_part_of, table.folders))
+        if crowded := {number for number, count in n_folders.items() if count > max_folders}:
+            rewritten = self._store_parts(name, condense(self.read_parts(name, crowded)), part)
+            others = [folder for folder in table.folders if _part_of(folder) not in crowded]
+            self.tables[name] = replace(table, folders=[*others, *rewritten])
+        return self._read([f"{self.root}/{folder}" for folder in added], table)
+
+    def _store_parts(self, folder_name: str, rows: DataFrame, part: str) -> list[str]:
+        parent = f"{self._name}/{folder_name}"
+        numbered = rows.selectExpr("*", f"{part} AS _part").hint("rebalance", "_part")
+        numbered.write.partitionBy("_part").parquet(f"{self.root}/{parent}")
+        return [f"{parent}/{entry}" for entry in self._files.names_in(f"{self.root}/{parent}") if "=" in entry]
 
     def append_splits(self, rows: DataFrame, table_name: Column, earlier: Release | None) -> None:
         """Keep all tables of ``earlier``, and in one pass add each row to the table that it names."""
@@ -133,6 +169,12 @@ class Draft(Release):
         self._files.write_text(f"{self.root}/{self._name}/{MANIFEST}", manifest)
         return Release(self.spark, self.root, self.tables, notes)
 
+    def replace_all(self, **notes: Any) -> Release:
+        """Publish, and only then archive what that replaces, so that the folder holds each table once."""
+        release = self.publish(**notes)
+        archive_unused(self.spark, self.root)
+        return release
+
 
 def find_release(spark: SparkSession, root: str) -> Release | None:
     """The current release of a folder, if it has one."""
@@ -171,6 +213,23 @@ def unused_folders(spark: SparkSession, root: str) -> list[str]:
     ]
 
 
+def archive_unused(spark: SparkSession, root: str) -> None:
+    """Move the ``unused_folders`` into the folder's archive, and with them each release left without a table."""
+    files = FileSystem(spark, root)
+    latest = _current_number(files, root)
+    names = [_release_name(number) for number in _release_numbers(files, root) if number < latest]
+    unused = {folder.removeprefix(f"{root}/") for folder in unused_folders(spark, root)} if names else set()
+    for name in names:
+        entries = {f"{name}/{entry}" for entry in files.names_in(f"{root}/{name}") if entry != MANIFEST}
+        for path in [name] if entries <= unused else entries & unused:
+            files.make_folder(f"{root}/{ARCHIVE}")
+            files.move(f"{root}/{path}", f"{root}/{ARCHIVE}/{path.replace('/', '.')}")
+
+
+def _part_of(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
+
+
 def _release_name(number: int) -> str:
     return f"release-{number:06d}"
 

@@ -22,10 +22,10 @@ from wavetally.operators.statistics import STATISTICS, all_statistics, summary_s
 from wavetally.operators.uploads import VERSION, accepted_answers
 from wavetally.schemas import ANSWER_KEY, INDICATOR_KEY, PERSON_KEY
 from wavetally.sources.releases import Draft, Release
-from wavetally.streaming.keyed import KeyedTable, Merge
+from wavetally.streaming.keyed import KeyedTable, Merge, by_id_range
 from wavetally.streaming.runner import publish_batches
 
-CURRENT_ANSWERS = KeyedTable("current_answers", ANSWER_KEY, leading=PERSON_KEY)
+CURRENT_ANSWERS = KeyedTable("current_answers", ANSWER_KEY, PERSON_KEY, by_id_range("respondent_id"))
 
 
 def newest_wins(answers: DataFrame) -> Merge:
@@ -78,7 +78,7 @@ def keep_indicator_facts(
         accepted_answers(lines, indicators, years),
         folder,
         "indicator_facts",
-        lambda tally: all_statistics(tally, indicators).select(*INDICATOR_KEY, *STATISTICS),
+        lambda tally: all_statistics(tally, indicators, is_stored=True).select(*INDICATOR_KEY, *STATISTICS),
     )
 
 

@@ -17,11 +17,11 @@ from wavetally.operators.statistics import RATE_COLUMNS, also_overall, summary_s
 from wavetally.plans.microdata import append_microdata
 from wavetally.schemas import INDICATOR_KEY, SCHOOL_KEY
 from wavetally.sources.releases import Draft, Release
-from wavetally.streaming.keyed import KeyedTable, Merge
+from wavetally.streaming.keyed import KeyedTable, Merge, by_id_range
 from wavetally.streaming.runner import publish_batches
 from wavetally.study import Study
 
-SCHOOL_SPANS = KeyedTable("school_spans", SCHOOL_KEY)
+SCHOOL_SPANS = KeyedTable("school_spans", SCHOOL_KEY, part=by_id_range("school_id"))
 
 
 def _packed(study: Study, streams: Mapping[str, DataFrame], items: Sequence[Item]) -> DataFrame:

@@ -2,44 +2,39 @@
 
 A copy of a line may come weeks after it, so no watermark could ever expire a streaming
 deduplication's state. Copies are looked up among the stored lines instead. They carry the same
-timestamps as their original, which confines that lookup to the days that a batch touches.
+timestamps as their original, and the lines are stored by day, so a batch reads only the days it touches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from wavetally.frames import derive, named, stack
+from wavetally.functions.sql import is_in
 from wavetally.functions.time import MICROS_PER_DAY, MICROS_PER_SECOND, floor_divide, utc_date
 from wavetally.operators.uploads import DESTINATIONS, distinct_lines, assign_verdicts
 from wavetally.session import concurrently
 from wavetally.sources.releases import Draft, Release
-from wavetally.sources.small import fetch_rows
-from wavetally.streaming.runner import publish_batches
+from wavetally.streaming.runner import parts_touched, publish_batches
 
 # A line that takes longer than this from the sender's export to its arrival is late.
 LATE_AFTER_MICROS = MICROS_PER_DAY
 
-
-def _on_days_of(batch: DataFrame, day: str) -> str:
-    """A condition, which Parquet can skip data by, for the days that occur in a batch."""
-    found = fetch_rows(batch.selectExpr(f"unix_date({day}) AS day").distinct(), "days")
-    days = ", ".join(f"date_from_unix_date({row['day']})" for row in found)
-    return f"{day} IN ({days})" if days else "false"
+_BY_ARRIVAL, _BY_EXPORT = "unix_date(received_day)", "unix_date(export_day)"
 
 
 def _append_unseen(
-    lines: DataFrame, same_days: str, name: str, earlier: Release | None, draft: Draft
+    lines: DataFrame, day: str, days: Collection[int], name: str, earlier: Release | None, draft: Draft
 ) -> DataFrame:
-    """Append to the table ``name`` the lines that it lacks, each once, and return them."""
+    """Append to the table ``name`` the lines that its partitions ``days`` lack, each once, and return them."""
     unseen = distinct_lines(lines)
     if earlier:
-        unseen = unseen.join(earlier.read(name).where(same_days), "line_id", "left_anti")
-    return draft.append(name, unseen, earlier)
+        unseen = unseen.join(earlier.read_parts(name, days), "line_id", "left_anti")
+    return draft.append(name, unseen, day, earlier)
 
 
 def ingest_lines(
@@ -48,10 +43,10 @@ def ingest_lines(
     """Append each line once, with its verdict, to the table ``accepted`` or to ``quarantine``."""
 
     def update(batch: DataFrame, earlier: Release | None, draft: Draft) -> None:
-        same_days = _on_days_of(batch, "received_day") if earlier else "true"
+        days = parts_touched(batch, _BY_ARRIVAL) if earlier else ()
         screened = assign_verdicts(batch, indicators, years)
         appends = [
-            partial(_append_unseen, screened.where(chosen), same_days, name, earlier, draft)
+            partial(_append_unseen, screened.where(chosen), _BY_ARRIVAL, days, name, earlier, draft)
             for name, chosen in DESTINATIONS.items()
         ]
         concurrently(batch.sparkSession, appends)
@@ -73,8 +68,8 @@ def track_activity(lines: DataFrame, folder: str) -> DataStreamWriter:
     """
 
     def update(batch: DataFrame, earlier: Release | None, draft: Draft) -> None:
-        same_days = _on_days_of(batch, "export_day") if earlier else "true"
-        unseen = _append_unseen(batch, same_days, "lines", earlier, draft)
+        days = parts_touched(batch, _BY_EXPORT)
+        unseen = _append_unseen(batch, _BY_EXPORT, days, "lines", earlier, draft)
         senders = unseen.groupBy("export_day", "upload_id", "school_id").agg(
             *named(
                 n_lines="count(*)",
@@ -82,8 +77,8 @@ def track_activity(lines: DataFrame, folder: str) -> DataStreamWriter:
                 max_delay="max(delay)",
             )
         )
-        draft.append("senders", senders, earlier)
-        touched = draft.read("senders").where(same_days).groupBy("export_day")
+        draft.append("senders", senders, _BY_EXPORT, earlier)
+        touched = draft.read_parts("senders", days).groupBy("export_day")
         recounted = touched.agg(
             *named(
                 n_lines="sum(n_lines)",
@@ -93,7 +88,7 @@ def track_activity(lines: DataFrame, folder: str) -> DataStreamWriter:
                 max_delay_seconds=floor_divide("max(max_delay)", MICROS_PER_SECOND),
             )
         )
-        untouched = [earlier.read("activity").where(f"NOT {same_days}")] if earlier else []
+        untouched = [earlier.read("activity").where(f"NOT {is_in(_BY_EXPORT, days)}")] if earlier else []
         draft.write("activity", stack([recounted, *untouched]))
 
     timed = lines.selectExpr(

@@ -3,7 +3,8 @@
 Rewriting the table for every batch would cost as much as the table is large. Instead a batch
 appends only what it changes: each new row with ``sign`` 1, and the row that it replaces with
 ``sign`` -1. Readers leave withdrawn rows out, and aggregates are kept current by adding up the
-signs. Now and then the table is rewritten without its history.
+signs. A batch reads only the partitions that it touches, and now and then such a partition is
+rewritten without its history.
 """
 
 from __future__ import annotations
@@ -14,12 +15,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from wavetally.frames import derive, named, stack
-from wavetally.functions.sql import literal
 from wavetally.operators.joins import Lookup
-from wavetally.sources.releases import Draft, Release
+from wavetally.sources.releases import MAX_FOLDERS_PER_PART, Draft, Release
 from wavetally.sources.scratch import pin
+from wavetally.streaming.runner import parts_touched
 
-BATCHES_PER_REWRITE = 64
+
+def by_id_range(id_column: str, ids_per_range: int = 1 << 16, n_parts: int = 256) -> str:
+    """A partitioning in which a wave's neighbouring ids stay together, as those of one upload tend to be.
+
+    The ranges are hashed into ``n_parts``, so that sparse ids cannot make ever more partitions.
+    """
+    return f"pmod(xxhash64(survey_year, try_cast({id_column} AS BIGINT) div {ids_per_range}), {n_parts})"
 
 
 @dataclass(frozen=True)
@@ -39,19 +46,20 @@ class Merge:
 class KeyedTable:
     """The table ``name`` of a stream's releases. Its ``keys`` are never null.
 
-    Stored rows are looked up by the ``leading`` keys, all of them by default. The files are sorted
-    by key, so Parquet skips what lies outside a batch's range. If a batch has few leading keys they
-    are broadcast, and the rest of the table is not shuffled either.
+    Stored rows are looked up by the ``leading`` keys, all of them by default. ``part`` is an expression
+    of those that numbers a row's partition, and must never change for a stored table. If a batch has
+    few leading keys they are broadcast, so that not even the touched partitions are shuffled.
     """
 
     name: str
     keys: Sequence[str]
     leading: Sequence[str] | None = None
-    batches_per_rewrite: int = BATCHES_PER_REWRITE
+    part: str = "0"
+    batches_per_rewrite: int = MAX_FOLDERS_PER_PART
 
     def read(self, release: Release) -> DataFrame:
         """The current row of every key."""
-        return self._standing(release).drop("revision", "sign")
+        return self._standing(release.read(self.name)).drop("revision", "sign")
 
     def upsert(self, rows: DataFrame, merge: Merge, earlier: Release | None, draft: Draft) -> DataFrame:
         """Merge a batch into the table, and return the rows added and withdrawn with their ``sign``."""
@@ -75,10 +83,7 @@ class KeyedTable:
                 struct(stored AS row, revision, -1 AS sign)))""",
         )
         flat = changes.where("row IS NOT NULL").selectExpr(*self.keys, "row.*", "revision", "sign")
-        written = draft.append(self.name, flat, earlier)
-        if len(draft.folders(self.name)) > self.batches_per_rewrite:
-            draft.write(self.name, self._standing(draft).select(*flat.columns))
-        return written
+        return draft.append(self.name, flat, self.part, earlier, self._standing, self.batches_per_rewrite)
 
     def _stored_for(self, rows: DataFrame, earlier: Release | None) -> DataFrame:
         """Every stored revision that a batch's rows may concern."""
@@ -86,14 +91,10 @@ class KeyedTable:
             return derive(rows.limit(0), revision="0L")
         leading = self.leading or self.keys
         wanted = pin(rows.select(*leading).distinct())
-        ranges = wanted.selectExpr(*[f"struct(min({key}), max({key}))" for key in leading]).first()
-        stored = earlier.read(self.name).where("sign > 0")
-        for key, (lowest, highest) in zip(leading, ranges, strict=True):
-            stored = stored.where(f"{key} >= {literal(lowest)} AND {key} <= {literal(highest)}")
+        stored = earlier.read_parts(self.name, parts_touched(wanted, self.part)).where("sign > 0")
         return Lookup(wanted, leading).join(stored, "left_semi")
 
-    def _standing(self, release: Release) -> DataFrame:
-        history = release.read(self.name)
+    def _standing(self, history: DataFrame) -> DataFrame:
         identity = [*self.keys, "revision"]
         withdrawn = history.where("sign < 0").select(*identity)
         return history.where("sign > 0").join(withdrawn, identity, "left_anti")

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from wavetally.errors import ValidationError
 from wavetally.sources.files import FileSystem
 from wavetally.sources.releases import Draft, Release, find_release
+from wavetally.sources.small import fetch_rows
 
 # Bounds a batch, so that a large backlog is worked off in steps that can each be resumed.
 MAX_BYTES_PER_BATCH = 256 * 2**30
@@ -28,6 +29,11 @@ def read_inbox(
     return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=max_bytes).parquet(folder)
 
 
+def parts_touched(rows: DataFrame, part: str) -> set[int]:
+    """The partitions, as the expression ``part`` numbers them, that some rows belong in."""
+    return {row["part"] for row in fetch_rows(rows.selectExpr(f"{part} AS part").distinct(), "partitions")}
+
+
 def publish_batches(stream: DataFrame, folder: str, update: BatchUpdate) -> DataStreamWriter:
     """Publish one release per batch of a stateless stream; all state is in the released tables.
 
