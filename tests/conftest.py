@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from tests.odd_study import write_odd_study
 from tests.support import local_session
+from tests.tiny_study import write_tiny_study
 from wavetally import Release, Study, current_release
 from wavetally.plans.delivery import publish_delivery
 
@@ -41,6 +42,22 @@ def published(study: Study, tmp_path_factory: pytest.TempPathFactory) -> Release
     return publish_delivery(study, str(tmp_path_factory.mktemp("published")))
 
 
+@pytest.fixture(scope="session")
+def tiny_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tiny_study(tmp_path_factory.mktemp("tiny"))
+
+
+@pytest.fixture(scope="session")
+def tiny_study(spark: SparkSession, tiny_folder: str) -> Study:
+    return Study.from_folder(spark, tiny_folder)
+
+
+@pytest.fixture(scope="session")
+def tiny_delivery(tiny_study: Study, tmp_path_factory: pytest.TempPathFactory) -> Release:
+    """A whole delivery of the tiny study, for tests that only read it."""
+    return publish_delivery(tiny_study, str(tmp_path_factory.mktemp("tiny-delivery")))
+
+
 @pytest.fixture
 def delivery(published: Release, tmp_path: Path) -> Release:
     """A copy of that delivery, for a test to publish further releases into."""

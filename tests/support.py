@@ -7,7 +7,7 @@ import csv
 import io
 import os
 import shutil
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from contextlib import redirect_stdout
 from pathlib import Path
 
@@ -16,10 +16,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from wavetally import session_builder
+from wavetally import Release, session_builder
+from wavetally.plans.star import write_tables
 from wavetally.queries import statements
+from wavetally.sources.releases import Draft
 
 STATEMENTS = statements.load(statements.FOLDER)
 
@@ -40,7 +43,9 @@ def local_session() -> SparkSession:
 
 
 def sample_folder(name: str = "sf0.001") -> str:
-    """One of the sample studies in ``TEST_DATA_DIR``."""
+    """One of the sample studies in ``TEST_DATA_DIR``. Without that variable, the test is skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -108,6 +113,14 @@ def read_csv_files(folder: str) -> tuple[list[str], list[list[str]]]:
     return list(header), rows
 
 
+def tampered(delivery: Release, **edits: Callable[[DataFrame], DataFrame]) -> Release:
+    """A further release, in which each named table has gone through its edit."""
+    draft = Draft(delivery.spark, delivery.root)
+    draft.keep(delivery, delivery.tables)
+    write_tables(draft, {name: edit(delivery.read(name)) for name, edit in edits.items()})
+    return draft.publish(**delivery.notes)
+
+
 def physical_plan(frame: DataFrame) -> str:
     """What ``explain`` prints."""
     with redirect_stdout(io.StringIO()) as printed:

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from tests.odd_study import CODE_LISTS
-from tests.support import assert_same_rows, copy_study, read_csv_files, rows_of, sample_folder, stated
+from tests.support import assert_same_rows, copy_study, read_csv_files, rows_of, sample_folder, stated, tampered
 from wavetally import Study, current_release, schemas
 from wavetally.errors import ValidationError
 from wavetally.frames import derive
@@ -18,20 +18,12 @@ from wavetally.plans.audit import audit_delivery
 from wavetally.plans.documents import DOCUMENTS, data_table_names, document_delivery
 from wavetally.plans.microdata import read_microdata
 from wavetally.plans.publication import check_publication_rules
-from wavetally.plans.star import SORT_ORDERS, write_tables
+from wavetally.plans.star import SORT_ORDERS
 from wavetally.plans.verification import coverage_by_wave, verify_delivery
 from wavetally.sources.releases import Draft
 from wavetally.sources.small import small_frame
 
 
-def tampered(delivery, **edits):
-    """A further release, in which each named table has gone through its edit."""
-    draft = Draft(delivery.spark, delivery.root)
-    draft.keep(delivery, delivery.tables)
-    write_tables(draft, {name: edit(delivery.read(name)) for name, edit in edits.items()})
-    return draft.publish(**delivery.notes)
-
-
 def files_of(delivery, name):
     return read_csv_files(delivery.folders(name)[0])
 
@@ -80,7 +72,7 @@ def test_the_dictionary_describes_the_cells_in_the_files(spark, delivery):
 
 
 def test_a_stopped_rebuild_changes_nothing_and_a_restart_replaces_everything(
-    spark, odd_folder, delivery, tmp_path, monkeypatch
+    spark, odd_folder, published, delivery, tmp_path, monkeypatch
 ):
     tables = [path.stem for path in Path(odd_folder).glob("*.parquet")]
     shuffled = {table: f"FROM {table} t ORDER BY hash(t)" for table in tables}
@@ -101,7 +93,11 @@ def test_a_stopped_rebuild_changes_nothing_and_a_restart_replaces_everything(
     rebuilt = current_release(spark, delivery.root)
     assert rebuilt.tables.keys() == delivery.tables.keys()
     for name in data_table_names(delivery):
-        assert sorted(files_of(rebuilt, name)[1]) == sorted(files_of(delivery, name)[1]), name
+        assert sorted(files_of(rebuilt, name)[1]) == sorted(files_of(published, name)[1]), name
+    root = Path(delivery.root)
+    assert sorted(path.name for path in root.glob("release-*/*/")) == sorted(rebuilt.tables)
+    archived = read_csv_files(root / "_archive/release-000001/fact_headline")
+    assert archived == files_of(published, "fact_headline")
 
 
 @pytest.mark.parametrize(

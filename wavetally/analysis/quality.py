@@ -185,21 +185,33 @@ def quality_matrix(statistics: DataFrame, indicators: DataFrame, years: Sequence
     return described.join(by_year, "indicator_id", "left")
 
 
-def small_cells(micro: DataFrame) -> DataFrame:
-    """What each indicator fact rests on, and whether it could give a person or a school away.
+def small_cells(micro: DataFrame, indicators: DataFrame) -> DataFrame:
+    """What each indicator fact's headline value rests on, and whether it could give someone away.
 
-    ``problem`` is the first that fits of ``few_answers``, ``few_schools`` and ``dominant_school``,
-    or null.
+    ``n_base`` counts the answers behind that value: those of payers for an amount that anyone pays,
+    those of schools with a denominator for a rate, and otherwise all valid ones. The schools are
+    those of the base. ``problem`` is the first that fits of ``no_answers``, ``few_answers``,
+    ``few_schools`` and ``dominant_school``, or null. ``indicators`` must be a catalog's.
     """
-    by_school = micro.where("value IS NOT NULL").groupBy(*INDICATOR_KEY, "school_id").count()
-    largest = "coalesce(max(if(school_id IS NOT NULL, count, NULL)), 0)"
-    sizes = named(
-        n_valid="sum(count)", n_schools="count(school_id)", largest_school_pct=percent(largest, "sum(count)")
+    typed = micro.join(F.broadcast(indicators.select("indicator_id", "stat_type")), "indicator_id")
+    counts = named(
+        n_valid="count(value)",
+        n_usable="count_if(value IS NOT NULL AND (NOT stat_type <=> 'school_rate' OR enrollment_denominator > 0))",
+        n_paying="count_if(stat_type = 'continuous' AND value > 0)",
     )
+    by_school = also_overall(typed.groupBy(*INDICATOR_KEY, "school_id").agg(*counts))
+
+    def base(count: str) -> str:
+        largest = percent(f"max(if(school_id IS NULL, 0, {count}))", f"sum({count})")
+        schools = f"count_if(school_id IS NOT NULL AND {count} > 0)"
+        return f"struct(sum({count}) AS n_base, {schools} AS n_schools, {largest} AS largest_school_pct)"
+
+    sizes = named(n_valid="sum(n_valid)", base=f"if(sum(n_paying) > 0, {base('n_paying')}, {base('n_usable')})")
     return derive(
-        also_overall(by_school).groupBy(*INDICATOR_KEY).agg(*sizes),
+        by_school.groupBy(*INDICATOR_KEY).agg(*sizes).select(*INDICATOR_KEY, "n_valid", "base.*"),
         problem=f"""CASE
-            WHEN n_valid < {MIN_ANSWERS} THEN 'few_answers'
+            WHEN n_base = 0 THEN 'no_answers'
+            WHEN n_base < {MIN_ANSWERS} THEN 'few_answers'
             WHEN n_schools < {MIN_SCHOOLS} THEN 'few_schools'
             WHEN largest_school_pct > {MAX_SCHOOL_PCT} THEN 'dominant_school'
         END""",

@@ -16,15 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from wavetally.config import FORM_WAVES, UPLOAD_WAVES, Wave, waves_of
 from wavetally.errors import WavetallyError
 from wavetally.operators.uploads import DESTINATIONS, upload_receipts
-from wavetally.plans import delivery, exports, refresh
+from wavetally.plans import delivery, exports, handover, refresh
 from wavetally.plans.audit import audit_delivery
-from wavetally.plans.publication import check_publication_rules
-from wavetally.plans.verification import coverage_by_wave, verify_delivery
+from wavetally.plans.denominators import audit_denominators
+from wavetally.plans.figures import audit_formulas
+from wavetally.plans.publication import check_indicator_count, check_publication_rules
+from wavetally.plans.verification import check_star_schema, coverage_by_wave, verify_delivery
 from wavetally.queries.registry import REPORTS
 from wavetally.session import session_builder
 from wavetally.sources.csv_tables import write_csv
 from wavetally.sources.inputs import Sources
-from wavetally.sources.releases import current_release, unused_folders
+from wavetally.sources.releases import archive_unused, current_release, unused_folders
 from wavetally.sources.uploads import read_uploaded_csv
 from wavetally.streaming import jobs, runner
 from wavetally.study import Study
@@ -79,9 +81,6 @@ def verify(spark: SparkSession, args: Namespace) -> bool:
     """Recompute a delivery's facts from its own microdata, and compare them."""
     outcome = verify_delivery(current_release(spark, args.delivery))
     _show(outcome.facts)
-    log.info("Microdata rows of unknown indicators: %d", outcome.microdata.n_unknown_indicator)
-    log.info("Microdata rows that repeat a key: %d", outcome.microdata.n_repeated)
-    log.info("Headlines that are not candidates: %d", outcome.n_not_candidate)
     return outcome.passed(allow_repeats=not args.strict)
 
 
@@ -101,6 +100,40 @@ def check_rules(spark: SparkSession, args: Namespace) -> bool:
     return _all_passed(check_publication_rules(current_release(spark, args.delivery), rules))
 
 
+def check_formulas(spark: SparkSession, args: Namespace) -> bool:
+    """Work out every published number with a second implementation, and show those that differ."""
+    outcome = audit_formulas(current_release(spark, args.delivery))
+    log.info("Headlines with another direction: %d", outcome.n_wrong_directions)
+    return _all_passed(outcome.figures.withColumnRenamed("agrees", "passed")) and not outcome.n_wrong_directions
+
+
+def check_denominators(spark: SparkSession, args: Namespace) -> bool:
+    """Compare the schools and pupils behind each published rate with the raw forms and registry."""
+    return _all_passed(audit_denominators(_study(spark, args), current_release(spark, args.delivery)))
+
+
+def check_indicators(spark: SparkSession, args: Namespace) -> bool:
+    """Check that a delivery has each defined indicator once, and the expected number of them."""
+    definitions = _study(spark, args).definitions
+    return _all_passed(check_indicator_count(current_release(spark, args.delivery), definitions, args.expected))
+
+
+def relationships(spark: SparkSession, args: Namespace) -> None:
+    """Show the orphans and repeated parent keys in each relationship of a delivery."""
+    _show(check_star_schema(current_release(spark, args.delivery)))
+
+
+def export_delivery(spark: SparkSession, args: Namespace) -> None:
+    """Export a delivery's dimensions, facts and microdata under local-language headers."""
+    exported = handover.export_local_delivery(current_release(spark, args.delivery), args.output)
+    _show(handover.local_header_report(exported))
+
+
+def export_wide(spark: SparkSession, args: Namespace) -> None:
+    """Export a delivery's microdata with a row per respondent and a column per indicator."""
+    handover.export_analysis_files(current_release(spark, args.delivery), args.output)
+
+
 def export(spark: SparkSession, args: Namespace) -> None:
     """Export the raw files as CSV, with codes and with labels, and a codebook of them."""
     study = _study(spark, args)
@@ -136,7 +169,8 @@ def add_waves(spark: SparkSession, args: Namespace) -> None:
 
 def correct(spark: SparkSession, args: Namespace) -> None:
     """Merge uploaded corrections into a delivery's microdata, and rebuild its facts."""
-    _show(refresh.apply_corrections(_uploads(spark, args), args.delivery).where("n_kept < n_rows"))
+    changes = refresh.apply_corrections(_uploads(spark, args), args.delivery, waves_of(args.years))
+    _show(changes.where("n_kept < n_rows"))
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
@@ -167,6 +201,11 @@ def unused(spark: SparkSession, args: Namespace) -> None:
         print(folder)
 
 
+def archive(spark: SparkSession, args: Namespace) -> None:
+    """Set what is no longer needed aside in a folder's archive, so that the rest holds each table once."""
+    archive_unused(spark, args.folder)
+
+
 def _years_option(parser: argparse.ArgumentParser, flag: str, waves: Sequence[Wave], what: str) -> None:
     default = [wave.year for wave in waves]
     parser.add_argument(
@@ -199,11 +238,20 @@ def _parser() -> argparse.ArgumentParser:
     add("coverage", coverage, "delivery")
     add("audit", audit, "study", "delivery")
     add("check-rules", check_rules, "study", "delivery")
+    add("check-formulas", check_formulas, "delivery")
+    add("check-denominators", check_denominators, "study", "delivery")
+    add("check-indicators", check_indicators, "study", "delivery").add_argument(
+        "--expected", type=int, help="the number of indicators (default: as many as are defined)"
+    )
+    add("relationships", relationships, "delivery")
     add("export", export, "study", "output")
     add("export-local", export_local, "study", "output")
-    add("correct", correct, "uploads", "delivery")
+    add("export-delivery", export_delivery, "delivery", "output")
+    add("export-wide", export_wide, "delivery", "output")
+    _years_option(add("correct", correct, "uploads", "delivery"), "--years", (), "further waves to accept")
     add("tables", tables, "folder")
     add("unused", unused, "folder")
+    add("archive", archive, "folder")
     streaming = add("stream", stream, "study", "inbox", "output")
     streaming.add_argument("--job", required=True, choices=jobs.NAMES)
     streaming.add_argument("--every", help="keep polling at this interval, such as '10 minutes'")

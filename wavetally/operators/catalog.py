@@ -50,6 +50,14 @@ def _graded(mark: str) -> str:
     return f"startswith(link_grade, '{mark}')"
 
 
+def declaring_wave(waves: Sequence[Wave]) -> Wave:
+    """The wave whose codebook names and scales the extra indicators: the second, which asks them all.
+
+    Later waves do not take over, since that would rescale figures that are published already.
+    """
+    return waves[:2][-1]
+
+
 def infer_stat_type(scale_points: str) -> str:
     """The statistic type that a scale allows. One that changed between waves is ``excluded``."""
     return f"""CASE
@@ -144,7 +152,7 @@ def attach_options(
     """Look up every wave's labelled codes, and the latest wave's ``variable_label``."""
     for wave in waves:
         columns = [f"source_var AS {wave.variable_column}", f"options AS {options_column(wave)}"]
-        if wave == waves[-1]:
+        if wave == declaring_wave(waves):
             columns.append("variable_label")
         labels = variables.where(f"survey_year = {wave.year}").selectExpr("respondent", *columns)
         indicators = indicators.join(labels, ["respondent", wave.variable_column], "left")
@@ -162,7 +170,7 @@ def complete_declared(indicators: DataFrame, waves: Sequence[Wave] = FORM_WAVES)
         item_name=f"if(origin = 'linked', item_name, {name})",
         scale_points=f"""CASE
             WHEN origin = 'linked' THEN scale_points
-            WHEN origin = 'extra' AND size({options_column(waves[-1])}) > 0 THEN '5 points'
+            WHEN origin = 'extra' AND size({options_column(declaring_wave(waves))}) > 0 THEN '5 points'
             ELSE '{CONTINUOUS_SCALE}'
         END""",
         link_grade=f"""CASE
@@ -177,7 +185,7 @@ def scale_bounds(indicators: DataFrame, waves: Sequence[Wave] = FORM_WAVES) -> D
     """Add each indicator's ``scale``, an array of (code, label), and its two ends.
 
     A linked indicator's scale has the codes of all waves, each under its latest non-empty label.
-    An extra one's has those of the latest wave. A test score runs from 0 to 100.
+    An extra one's has those of the ``declaring_wave``. A test score runs from 0 to 100.
     """
     latest_first = f"concat({', '.join(options_column(wave) for wave in reversed(waves))})"
     wording = f"filter({latest_first}, option -> option.code = code AND option.label != '')"
@@ -188,7 +196,7 @@ def scale_bounds(indicators: DataFrame, waves: Sequence[Wave] = FORM_WAVES) -> D
         indicators,
         scale=f"""CASE origin
             WHEN 'linked' THEN {merged}
-            WHEN 'extra' THEN {options_column(waves[-1])}
+            WHEN 'extra' THEN {options_column(declaring_wave(waves))}
         END""",
     )
     return derive(

@@ -22,24 +22,29 @@ class Relationship(NamedTuple):
     child: str
     parent: str
     keys: tuple[str, ...]
+    used_for: str
     exempt: str = "false"
 
 
 _TOPIC = ("category_code", "topic_code", "respondent")
+_OPTION = ("indicator_id", "survey_year", "code")
 
 # The relationships of the star schema. All microdata tables together are the child "micro".
 RELATIONSHIPS = (
-    Relationship("fact_indicator_wave", "dim_indicator", ("indicator_id",)),
-    Relationship("fact_indicator_wave", "dim_category", ("category_code",)),
-    Relationship("fact_indicator_wave", "dim_topic", _TOPIC),
-    Relationship("fact_indicator_wave", "dim_region", ("region_code",), f"region_code = {OVERALL}"),
-    Relationship("fact_indicator_wave", "dim_wave", ("survey_year",)),
-    Relationship("fact_indicator_dist", "dim_value_label", ("indicator_id", "survey_year", "code")),
-    Relationship("fact_topic_wave", "dim_topic", _TOPIC),
-    Relationship("fact_headline", "dim_topic", _TOPIC),
-    Relationship("micro", "dim_indicator", ("indicator_id",)),
-    Relationship("micro", "dim_school", ("survey_year", "school_id")),
+    Relationship("fact_indicator_wave", "dim_indicator", ("indicator_id",), "A figure's question, scale and notes"),
+    Relationship("fact_indicator_wave", "dim_category", ("category_code",), "The tab that shows a figure"),
+    Relationship("fact_indicator_wave", "dim_topic", _TOPIC, "The topic under which an item is listed"),
+    Relationship(
+        "fact_indicator_wave", "dim_region", ("region_code",), "The name of a region", f"region_code = {OVERALL}"
+    ),
+    Relationship("fact_indicator_wave", "dim_wave", ("survey_year",), "The labels and order of the time axis"),
+    Relationship("fact_indicator_dist", "dim_value_label", _OPTION, "The legend of a distribution"),
+    Relationship("fact_topic_wave", "dim_topic", _TOPIC, "The topic that a score belongs to"),
+    Relationship("fact_headline", "dim_topic", _TOPIC, "The topic that a headline card leads to"),
+    Relationship("micro", "dim_indicator", ("indicator_id",), "The rules by which an answer is aggregated"),
+    Relationship("micro", "dim_school", ("survey_year", "school_id"), "The kind of school behind an answer"),
 )
+CARDINALITY = "N:1"
 
 
 def require_none(findings: DataFrame, problem: str) -> None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
@@ -10,10 +10,26 @@ from wavetally import schemas
 from wavetally.frames import derive, named, stack
 from wavetally.functions.numeric import is_whole
 from wavetally.functions.sql import array_of, literal, quoted, yes_no
-from wavetally.functions.text import DECIMAL_NUMBER, WHOLE_NUMBER, matches
+from wavetally.functions.text import DECIMAL_NUMBER, WHOLE_NUMBER, matches, number_text
 
 EXAMPLE_LENGTH = 38
-_ROWS_PER_SEARCH = 1_000
+
+# The title and the purpose of each table of the star schema.
+_DESCRIPTIONS = {
+    "dim_category": ("Categories", "The dashboard's main tabs"),
+    "dim_topic": ("Topics", "The menu of topics within each tab"),
+    "dim_indicator": ("Indicators", "Titles, scales and cautions of the charts, and the rules of a refresh"),
+    "dim_value_label": ("Answer options", "The legends of the distribution charts, wave by wave"),
+    "dim_wave": ("Waves", "The time axis and the wave filter"),
+    "dim_region": ("Regions", "The region filter"),
+    "dim_school": ("Schools", "Breakdowns of the microdata by kind of school, and who answered where"),
+    "dim_cross_respondent": ("Comparisons of respondents", "Which respondent types may share a chart"),
+    "fact_indicator_wave": ("Indicator figures", "The trend chart and the figures of each item"),
+    "fact_indicator_wave_region": ("Indicator figures by region", "The chart that compares regions"),
+    "fact_indicator_dist": ("Answer distributions", "The stacked bars of each item"),
+    "fact_topic_wave": ("Topic scores", "The overview chart of each topic"),
+    "fact_headline": ("Headline candidates", "The cards that show which topics moved most"),
+}
 
 # Kinds of cell, from the narrowest. A column has the type of its widest cell.
 _INTEGER, _REAL, _TEXT = 1, 2, 3
@@ -26,6 +42,14 @@ def table_kind(name: str) -> str:
     return "fact" if name in schemas.FACTS else "micro"
 
 
+def describe_table(name: str) -> tuple[str, str]:
+    """A delivered table's title for people, and which part of the dashboard it serves."""
+    if name in _DESCRIPTIONS:
+        return _DESCRIPTIONS[name]
+    respondent, _, year = name.partition("_")[2].rpartition("_")
+    return f"{respondent.capitalize()} answers, {year}", "The cleaned answers from which a refresh rebuilds the facts"
+
+
 def _cell_kind(column: str, data_type: str) -> str:
     if data_type == "string":
         # Numbers start with a digit or a minus, both of which sort before the colon.
@@ -39,15 +63,20 @@ def _cell_kind(column: str, data_type: str) -> str:
     return f"CASE WHEN {column} IS NULL THEN NULL WHEN {whole} THEN {_INTEGER} ELSE {_REAL} END"
 
 
+def _as_text(cell: str, data_type: str) -> str:
+    return f"string({number_text(cell) if data_type == 'double' else cell})"
+
+
 def profile_columns(table: DataFrame) -> DataFrame:
-    """Each column's ``data_type`` and ``nullable``, from all its cells in one pass.
+    """Each column's ``data_type``, ``nullable`` and an ``example``, from all its cells in one pass.
 
     The type goes by content, so whole doubles and strings of digits are ``integer``.
     """
     columns = array_of(
         f"""struct({literal(column)} AS column_name, {col_no} AS col_no,
             max({_cell_kind(quoted(column), data_type)}) AS widest,
-            count({quoted(column)}) AS n_filled)"""
+            count({quoted(column)}) AS n_filled,
+            left({_as_text(f"any_value({quoted(column)}, true)", data_type)}, {EXAMPLE_LENGTH}) AS example)"""
         for col_no, (column, data_type) in enumerate(table.dtypes, 1)
     )
     counted = table.selectExpr("count(*) AS n_rows", f"{columns} AS columns")
@@ -58,20 +87,6 @@ def profile_columns(table: DataFrame) -> DataFrame:
     )
 
 
-def find_examples(texts: DataFrame, filled: Sequence[str]) -> dict[str, str]:
-    """The start of one non-blank cell for each of the ``filled`` columns of a table of text.
-
-    A search ends with the first few rows that have one, and those serve other columns too.
-    """
-    examples: dict[str, str] = {}
-    for column in filled:
-        if column not in examples:
-            for row in texts.where(f"{quoted(column)} IS NOT NULL").take(_ROWS_PER_SEARCH):
-                found = {name: cell[:EXAMPLE_LENGTH] for name, cell in row.asDict().items() if cell}
-                examples = found | examples
-    return examples
-
-
 def column_dictionary(profiles: DataFrame, headers: DataFrame) -> DataFrame:
     """Column profiles with each column's local header and description."""
     return profiles.join(headers, "column_name", "left").selectExpr(

@@ -28,8 +28,12 @@ def unambiguous_headers(columns: Sequence[str], labels: Mapping[str, str]) -> li
     return [header(column) for column in columns]
 
 
+def fetch_labels(code_lists: DataFrame) -> dict[str, str]:
+    """The local header of each column name that has one."""
+    entries = fetch_rows(header_entries(code_lists), "headers")
+    return {entry["column_name"]: entry["local_header"] for entry in entries}
+
+
 def alias_columns(table: DataFrame, code_lists: DataFrame) -> DataFrame:
     """The same table under its local headers."""
-    entries = fetch_rows(header_entries(code_lists), "headers")
-    labels = {entry["column_name"]: entry["local_header"] for entry in entries}
-    return table.toDF(*unambiguous_headers(table.columns, labels))
+    return table.toDF(*unambiguous_headers(table.columns, fetch_labels(code_lists)))

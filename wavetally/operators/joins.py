@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -77,39 +77,32 @@ class Lookup:
     * If only its ``leading`` keys are few, such as the respondents behind many answers, those are
       broadcast. Rows that they rule out skip the shuffle.
     * Whatever is left goes through a salted shuffle join.
-
-    A lookup that serves many joins may be told the keys of all their rows as ``demand``. Heavy keys
-    are then counted once, and not for each join.
     """
 
-    def __init__(
-        self,
-        table: DataFrame,
-        keys: Sequence[str],
-        leading: Sequence[str] | None = None,
-        demand: Callable[[], DataFrame] | None = None,
-    ) -> None:
+    def __init__(self, table: DataFrame, keys: Sequence[str], leading: Sequence[str] | None = None) -> None:
         self._table = table
         self._keys = list(keys)
         self._leading = list(leading or keys)
-        self._is_small = _fits_broadcast(table)
-        self._salts = Salts(demand(), self._leading) if demand and not self._is_small else None
+        self.is_small = _fits_broadcast(table)
+
+    def join(self, rows: DataFrame, how: str, salts: Salts | None = None) -> DataFrame:
+        """A ``left``, ``left_semi`` or ``left_anti`` join of ``rows`` to the table.
+
+        If a shuffle is needed, the leading keys of the rows are counted first, unless ``salts`` are given.
+        """
+
+        def shuffled(side: DataFrame) -> DataFrame:
+            return (salts or Salts(side, self._leading)).join(side, self._table, self._keys, how)
 
-    def join(self, rows: DataFrame, how: str) -> DataFrame:
-        """A ``left``, ``left_semi`` or ``left_anti`` join of ``rows`` to the table."""
-        if self._is_small:
+        if self.is_small:
             return rows.join(F.broadcast(self._table), self._keys, how)
         if self._leading != self._keys:
             present = pin(self._table.select(*self._leading).distinct())
             if _fits_broadcast(present):
-                candidates = pin(rows.join(F.broadcast(present), self._leading, "left_semi"))
+                joined = shuffled(pin(rows.join(F.broadcast(present), self._leading, "left_semi")))
                 others = rows.join(F.broadcast(present), self._leading, "left_anti")
-                joined = self._salted_join(candidates, how)
                 return joined if how == "left_semi" else stack([joined, others])
-        return self._salted_join(rows, how)
-
-    def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
-        return (self._salts or Salts(rows, self._leading)).join(rows, self._table, self._keys, how)
+        return shuffled(rows)
 
 
 def attach_totals(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:

@@ -105,21 +105,22 @@ def current_answers(accepted: DataFrame) -> DataFrame:
 
 def answer_lookup(answers: DataFrame) -> Lookup:
     """The keys of stored or pinned current answers, to find the microdata rows that they replace."""
-    return Lookup(answers.select(*ANSWER_KEY), ANSWER_KEY, leading=PERSON_KEY)
+    return Lookup(answers.selectExpr(*ANSWER_KEY, "true AS is_replaced"), ANSWER_KEY, leading=PERSON_KEY)
 
 
-def merge_answers(stored: DataFrame, answers: DataFrame) -> DataFrame:
-    """Microdata in which each current answer replaces all stored rows of its key, or is added."""
-    kept = answer_lookup(answers).join(stored, "left_anti")
-    return stack(rows.selectExpr(*schemas.MICRO.names) for rows in (kept, answers))
+def merge_answers(marked: DataFrame, answers: DataFrame) -> DataFrame:
+    """Microdata in which each current answer replaces all stored rows of its key, or is added.
+
+    ``marked`` is the stored microdata after a left join to the ``answer_lookup``.
+    """
+    return stack(rows.selectExpr(*schemas.MICRO.names) for rows in (marked.where("is_replaced IS NULL"), answers))
 
 
-def count_matches(stored: DataFrame, answers: DataFrame) -> DataFrame:
-    """Per indicator and wave, the answers (``n_uploaded``) and those that replace stored rows."""
-    replaced = answer_lookup(answers).join(stored.select(*ANSWER_KEY), "left_semi").distinct()
-    both = stack([derive(replaced, is_match="true"), answers.select(*ANSWER_KEY)])
-    return both.groupBy("indicator_id", "survey_year").agg(
-        *named(n_uploaded="count(*) - count(is_match)", n_updated="count(is_match)")
+def count_matches(marked: DataFrame, answers: DataFrame) -> DataFrame:
+    """Per indicator and wave, the answers (``n_uploaded``) and those that replace ``marked`` rows."""
+    replaced = marked.where("is_replaced").select(*ANSWER_KEY, "is_replaced").distinct()
+    return stack([replaced, answers.select(*ANSWER_KEY)]).groupBy("indicator_id", "survey_year").agg(
+        *named(n_uploaded="count(*) - count(is_replaced)", n_updated="count(is_replaced)")
     )
 
 

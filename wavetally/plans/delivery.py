@@ -6,15 +6,13 @@ complete.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from wavetally.config import RAW_SOURCES, SCHOOL
 from wavetally.errors import ValidationError
 from wavetally.operators.catalog import unmapped_questions
 from wavetally.operators.checks import require_none
 from wavetally.operators.rules import topic_notes
 from wavetally.operators.schools import conflict_counts
-from wavetally.plans.documents import Profiles, profile_tables, write_documents
+from wavetally.plans.documents import profile_tables, write_documents
 from wavetally.plans.microdata import write_microdata
 from wavetally.plans.star import catalog_tables, fact_tables, school_table, write_tables
 from wavetally.session import concurrently
@@ -69,55 +67,27 @@ def publish_catalog(study: Study, folder: str) -> Release:
     study.prepare((), captions=True)
     draft = Draft(study.spark, folder)
     write_catalog(study, draft)
-    return draft.publish(years=study.years)
+    return draft.replace_all(years=study.years, form_years=study.years)
 
 
-def publish_facts(study: Study, folder: str, microdata: Sequence[str] = ()) -> Release:
-    """Publish what a dashboard shows, the catalog and the facts, without data on individuals.
-
-    ``microdata`` names respondent types whose microdata goes out all the same.
-    """
-    study.prepare(schools=True, captions=True)
-    draft = Draft(study.spark, folder)
-    concurrently(
-        study.spark,
-        [
-            lambda: write_tables(draft, fact_tables(study)),
-            lambda: write_microdata(study, draft, microdata),
-            lambda: write_catalog(study, draft),
-        ],
-    )
-    return draft.publish(years=study.years)
-
-
-def publish_delivery(
-    study: Study, folder: str, *, strict: bool = False, documented: bool = True
-) -> Release:
-    """Publish the whole delivery.
+def publish_delivery(study: Study, folder: str, *, strict: bool = False) -> Release:
+    """Publish the whole delivery, and then archive whatever earlier and stopped runs left in the folder.
 
     A missing source is always an error. With ``strict``, so is anything that
-    ``require_sound_sources`` finds, before a file is written. Without ``documented``, the findings
-    and the documents are left out, which saves reading every table back.
+    ``require_sound_sources`` finds, before a file is written.
     """
     study.prepare(RAW_SOURCES, schools=True, captions=True)
     if strict:
         require_sound_sources(study)
     draft = Draft(study.spark, folder)
-
-    def microdata() -> Profiles:
-        # Profiling these at once keeps the cluster busy while the facts take their small last steps.
-        names = write_microdata(study, draft)
-        return profile_tables(draft, names if documented else [])
-
     steps = [
-        microdata,
+        # Profiling these at once keeps the cluster busy while the facts take their small last steps.
+        lambda: profile_tables(draft, write_microdata(study, draft)),
         lambda: write_tables(draft, fact_tables(study)),
         lambda: write_tables(draft, {"dim_school": school_table(study)}),
         lambda: write_catalog(study, draft),
+        lambda: write_findings(study, draft),
     ]
-    if documented:
-        steps.append(lambda: write_findings(study, draft))
     profiles, *_ = concurrently(study.spark, steps)
-    if documented:
-        write_documents(draft, profiles)
-    return draft.publish(years=study.years)
+    write_documents(draft, profiles)
+    return draft.replace_all(years=study.years, form_years=study.years)

@@ -9,14 +9,14 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from wavetally import schemas
+from wavetally.frames import derive
 from wavetally.operators import documentation
-from wavetally.operators.checks import RELATIONSHIPS
+from wavetally.operators.checks import CARDINALITY, RELATIONSHIPS
 from wavetally.operators.dimensions import category_counts
 from wavetally.operators.headers import header_entries
 from wavetally.plans.microdata import micro_table_names
 from wavetally.plans.star import write_tables
 from wavetally.session import concurrently
-from wavetally.sources.csv_tables import read_csv, text_schema
 from wavetally.sources.releases import Draft, Release, current_release
 from wavetally.sources.small import fetch_rows, in_session, small_frame
 
@@ -49,13 +49,7 @@ def profile_tables(delivery: Release, names: Sequence[str]) -> Profiles:
         grows = name == "dim_school" or documentation.table_kind(name) == "micro"
         table = (delivery if grows else small).read(name)
         columns = fetch_rows(documentation.profile_columns(table), "columns")
-        filled = [column["column_name"] for column in columns if column["n_filled"]]
-        texts = read_csv(small.spark, small.folders(name), text_schema(table.columns))
-        examples = documentation.find_examples(texts, filled)
-        return [
-            {**column, "table_name": name, "example": examples.get(column["column_name"])}
-            for column in columns
-        ]
+        return [{**column, "table_name": name} for column in columns]
 
     profiles = concurrently(delivery.spark, [partial(profile, name) for name in names])
     return dict(zip(names, profiles, strict=True))
@@ -73,25 +67,38 @@ def kept_profiles(earlier: Release, draft: Draft) -> Profiles:
     return profiles
 
 
-def _table_list(spark: SparkSession, profiles: Profiles) -> DataFrame:
+def _table_list(delivery: Release, profiles: Profiles) -> DataFrame:
     rows = [
         {
             "table_name": name,
             "kind": documentation.table_kind(name),
             "n_rows": columns[0]["n_rows"],
             "n_columns": len(columns),
+            **dict(zip(("title", "purpose"), documentation.describe_table(name), strict=True)),
+            "location": " ".join(delivery.tables[name].folders),
         }
         for name, columns in profiles.items()
     ]
-    return small_frame(spark, rows, "table_name string, kind string, n_rows bigint, n_columns int")
+    sizes = "table_name string, kind string, n_rows bigint, n_columns int"
+    return small_frame(delivery.spark, rows, f"{sizes}, title string, purpose string, location string")
 
 
 def _relationship_list(spark: SparkSession) -> DataFrame:
+    columns = ("child_table", "parent_table", "join_key", "cardinality", "used_for")
     rows = [
-        {"child_table": link.child, "parent_table": link.parent, "keys": " + ".join(link.keys)}
+        dict(zip(columns, (link.child, link.parent, " + ".join(link.keys), CARDINALITY, link.used_for), strict=True))
         for link in RELATIONSHIPS
     ]
-    return small_frame(spark, rows, "child_table string, parent_table string, keys string")
+    return small_frame(spark, rows, ", ".join(f"{column} string" for column in columns))
+
+
+def table_definitions(delivery: Release) -> DataFrame:
+    """From a delivery's documents, each table with its size and purpose, once for each table it refers to."""
+    tables = derive(delivery.read("table_list"), child_table="if(kind = 'micro', 'micro', table_name)")
+    return tables.join(delivery.read("relationships"), "child_table", "left").select(
+        *("table_name", "kind", "title", "purpose", "n_rows", "n_columns"),
+        *("parent_table", "join_key", "cardinality", "used_for"),
+    )
 
 
 def describe_delivery(delivery: Release, known: Profiles) -> dict[str, DataFrame]:
@@ -105,7 +112,7 @@ def describe_delivery(delivery: Release, known: Profiles) -> dict[str, DataFrame
     columns = small_frame(small.spark, [entry for name in names for entry in profiles[name]], _COLUMN_PROFILE)
     headers = header_entries(small.read("code_lists"))
     documents = {
-        "table_list": _table_list(small.spark, {name: profiles[name] for name in names}),
+        "table_list": _table_list(small, {name: profiles[name] for name in names}),
         "column_dictionary": documentation.column_dictionary(columns, headers),
         "relationships": _relationship_list(small.spark),
     }

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from wavetally import schemas
 from wavetally.config import RESPONDENTS
 from wavetally.errors import ValidationError
+from wavetally.frames import stack
 from wavetally.functions.sql import literal
 from wavetally.operators.items import Questionnaire, questionnaires
-from wavetally.operators.uploads import count_matches, merge_answers, merge_report
+from wavetally.operators.uploads import answer_lookup, count_matches, merge_answers, merge_report
 from wavetally.session import concurrently
 from wavetally.sources.releases import Draft, Release, current_release
 from wavetally.sources.scratch import pin, scratch_folder
@@ -104,17 +105,18 @@ def write_merged(answers: DataFrame, earlier: Release, draft: Draft) -> DataFram
     stored_names = micro_table_names(earlier)
     format = earlier.tables[stored_names[0]].format if stored_names else "parquet"
     draft.keep(earlier, stored_names)
+    unmarked = small_frame(draft.spark, [], schemas.MICRO).selectExpr("*", "true AS is_replaced")
 
-    def merge(name: str, split: DataFrame) -> None:
-        merged = merge_answers(earlier.read(name), split) if name in earlier else split
-        draft.write(name, merged, format)
+    def merge(name: str, split: DataFrame) -> DataFrame:
+        # The stored rows are joined once, and that result gives both the kept rows and the counts.
+        marked = pin(answer_lookup(split).join(earlier.read(name), "left")) if name in earlier else unmarked
+        draft.write(name, merge_answers(marked, split), format)
+        return marked
 
     with split_answers(answers) as uploaded:
-        merges = [partial(merge, *split) for split in uploaded.splits.items()]
-        matches, *_ = concurrently(
-            draft.spark, [lambda: pin(count_matches(read_microdata(earlier), uploaded.rows)), *merges]
-        )
-    return pin(merge_report(matches, read_microdata(draft)))
+        marked = concurrently(draft.spark, [partial(merge, *split) for split in uploaded.splits.items()])
+        matches = count_matches(stack([unmarked, *marked]), uploaded.rows)
+        return pin(merge_report(matches, read_microdata(draft)))
 
 
 def merge_uploads(answers: DataFrame, folder: str) -> DataFrame:

@@ -71,7 +71,7 @@ class FactBuilder:
     def all_facts(self, tally: DataFrame) -> dict[str, DataFrame]:
         """The five facts by name. The tally is computed once, right away, for all of them."""
         tally = pin(tally)
-        statistics = pin_summary(all_statistics(tally, self.indicators))
+        statistics = pin_summary(all_statistics(tally, self.indicators, is_stored=True))
         by_indicator = self.indicator_fact(statistics)
         topics = facts.topic_scores(statistics)
         return {
@@ -124,16 +124,15 @@ def school_table(study: Study) -> DataFrame:
     return dimensions.school_dimension(study.schools, forms, study.captions)
 
 
-def dimension_tables(study: Study) -> dict[str, DataFrame]:
-    """All eight dimensions."""
-    return {**catalog_tables(study), "dim_school": school_table(study)}
+def in_published_order(name: str, table: DataFrame) -> DataFrame:
+    """A table of the star schema sorted by its keys, or any other as it is."""
+    return table.orderBy(*SORT_ORDERS[name]) if name in SORT_ORDERS else table
 
 
 def write_tables(draft: Draft, tables: Mapping[str, DataFrame], format: str = "csv") -> None:
     """Write tables side by side, those of the star schema sorted by their keys."""
 
     def write(name: str, table: DataFrame) -> None:
-        ordered = table.orderBy(*SORT_ORDERS[name]) if name in SORT_ORDERS else table
-        draft.write(name, ordered, format)
+        draft.write(name, in_published_order(name, table), format)
 
     concurrently(draft.spark, [partial(write, *entry) for entry in tables.items()])

@@ -2,20 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wavetally.config import UPLOAD_WAVES
 from wavetally.operators import uploads
+from wavetally.plans.delivery import publish_delivery
 from wavetally.plans.star import write_tables
 from wavetally.sources.releases import Draft, Release
-from wavetally.sources.scratch import lasting_scratch_folder
+from wavetally.sources.scratch import lasting_scratch_folder, scratch_folder
 from wavetally.study import Study
 
 UPLOAD_YEARS = [wave.year for wave in UPLOAD_WAVES]
 
 
+@contextmanager
+def scratch_delivery(study: Study) -> Iterator[Release]:
+    """A study's whole delivery, written for the length of a ``with`` block."""
+    with scratch_folder(study.spark) as output:
+        yield publish_delivery(study, output)
+
+
 def publish_in_scratch(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Release:
     """Write tables of the star schema in their sort order, to be read until the program ends."""
     draft = Draft(spark, lasting_scratch_folder(spark))

@@ -4,73 +4,95 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wavetally.analysis import coverage
-from wavetally.config import OVERALL, SCHOOL
-from wavetally.frames import named
-from wavetally.operators import checks, documentation
-from wavetally.plans import audit, documents, exports, publication, star
-from wavetally.plans.delivery import publish_delivery, publish_facts
-from wavetally.session import concurrently
+from wavetally.errors import ValidationError
+from wavetally.plans import audit, denominators, documents, exports, figures, handover, publication, verification
+from wavetally.queries._support import scratch_delivery
 from wavetally.sources.scratch import pin, scratch_folder
-from wavetally.sources.small import in_session
 from wavetally.study import Study
 
 
 def delivery_build(spark: SparkSession, folder: str) -> DataFrame:
     """The tables of a whole delivery, with their rows and columns counted from the files."""
-    with scratch_folder(spark) as output:
-        return pin(publish_delivery(Study.from_folder(spark, folder), output).read("table_list"))
+    with scratch_delivery(Study.from_folder(spark, folder)) as delivery:
+        return pin(delivery.read("table_list").select("table_name", "kind", "n_rows", "n_columns"))
 
 
 def column_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     """Every delivered column's type, nullability, local header, description and an example."""
-    with scratch_folder(spark) as output:
-        publish_delivery(Study.from_folder(spark, folder), output, documented=False)
-        return pin(documents.document_delivery(spark, output)["column_dictionary"])
+    with scratch_delivery(Study.from_folder(spark, folder)) as delivery:
+        return pin(documents.document_delivery(spark, delivery.root)["column_dictionary"])
+
+
+def table_definitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each delivered table's size and purpose, and the key and use of each of its relationships."""
+    with scratch_delivery(Study.from_folder(spark, folder)) as delivery:
+        return pin(documents.table_definitions(delivery))
 
 
 def handover_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """The figures of a delivery's handover note."""
-    study = Study.from_folder(spark, folder)
-    tables = {**star.fact_tables(study), **star.dimension_tables(study)}
-    micro_sizes = (
-        tables["fact_indicator_wave"]
-        .where(f"region_code = {OVERALL}")
-        .groupBy("respondent", "survey_year")
-        .agg(*named(n_rows="sum(n_valid + n_missing)"))
-    )
-    return in_session(pin(documentation.handover_figures(tables, micro_sizes)), spark)
+    """The figures of a delivery's handover note, counted from its written tables."""
+    with scratch_delivery(Study.from_folder(spark, folder)) as delivery:
+        return pin(delivery.read("handover_summary"))
 
 
 def relationship_check(spark: SparkSession, folder: str) -> DataFrame:
-    """The orphans and repeated parent keys in each relationship of the star schema."""
-    study = Study.from_folder(spark, folder).prepare(schools=True, captions=True)
-    facts, dimensions, micro = concurrently(
-        spark,
-        [
-            lambda: star.fact_tables(study),
-            lambda: {name: pin(table) for name, table in star.dimension_tables(study).items()},
-            lambda: pin(coverage.microdata_key_counts(study)),
-        ],
-    )
-    return checks.check_relationships(spark, {**facts, **dimensions, "micro": micro})
+    """The orphans and repeated parent keys in each relationship of a written delivery."""
+    with scratch_delivery(Study.from_folder(spark, folder)) as delivery:
+        return verification.check_star_schema(delivery)
 
 
 def source_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Published figures beside the same figures worked out anew from the raw files."""
     study = Study.from_folder(spark, folder)
-    with scratch_folder(spark) as output:
-        return audit.audit_delivery(study, publish_facts(study, output, microdata=[SCHOOL]))
+    with scratch_delivery(study) as delivery:
+        return audit.audit_delivery(study, delivery)
+
+
+def denominator_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The schools and pupils behind each published rate, beside those in the raw forms and registry."""
+    study = Study.from_folder(spark, folder)
+    with scratch_delivery(study) as delivery:
+        return denominators.audit_denominators(study, delivery)
+
+
+def delivery_formula_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Every number of the five facts beside the same number from a second implementation.
+
+    A direction is no number and has no row, so a wrong one beside numbers that all agree is an error.
+    """
+    with scratch_delivery(Study.from_folder(spark, folder)) as delivery:
+        outcome = figures.audit_formulas(delivery)
+    if outcome.n_wrong_directions and outcome.figures.where("NOT agrees").isEmpty():
+        raise ValidationError(f"{outcome.n_wrong_directions} headlines have the wrong direction")
+    return outcome.figures
 
 
 def publication_rules_check(spark: SparkSession, folder: str) -> DataFrame:
     """Whether a delivery obeys the decisions on hidden, single-year, banned and misfit items."""
     study = Study.from_folder(spark, folder)
-    with scratch_folder(spark) as output:
-        delivery = publish_facts(study, output)
+    with scratch_delivery(study) as delivery:
         return publication.check_publication_rules(delivery, study.definitions.rules)
 
 
+def indicator_count_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether a delivery has the expected indicators, each traced into catalog, microdata and facts."""
+    study = Study.from_folder(spark, folder)
+    with scratch_delivery(study) as delivery:
+        return publication.check_indicator_count(delivery, study.definitions)
+
+
+def delivery_local_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Each delivered column's header and cell counts, read back from a local-language export."""
+    with scratch_delivery(Study.from_folder(spark, folder)) as delivery, scratch_folder(spark) as output:
+        return handover.local_header_report(handover.export_local_delivery(delivery, output))
+
+
+def analysis_file_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Each respondent's row, read back from the wide files for statistical software."""
+    with scratch_delivery(Study.from_folder(spark, folder)) as delivery, scratch_folder(spark) as output:
+        return pin(handover.analysis_file_report(handover.export_analysis_files(delivery, output)))
+
+
 def raw_export_coded(spark: SparkSession, folder: str) -> DataFrame:
     """Control totals of every variable, read back from a CSV export of the raw files."""
     study = Study.from_folder(spark, folder)

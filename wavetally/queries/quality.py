@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wavetally.analysis import coverage, quality
+from wavetally.analysis import coverage, quality, screening
 from wavetally.config import PEOPLE
 from wavetally.operators.statistics import summary_statistics
 from wavetally.sources.inputs import Sources
@@ -84,7 +84,13 @@ def spending_blank_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
 def small_cell_check(spark: SparkSession, folder: str) -> DataFrame:
     """The answers and schools behind each visible figure, with those too few to publish marked."""
     study = Study.from_folder(spark, folder).prepare(schools=True)
-    return quality.small_cells(study.microdata(study.items(where=lambda item: not item.is_hidden)))
+    visible = study.items(where=lambda item: not item.is_hidden)
+    return quality.small_cells(study.microdata(visible), study.catalog.indicators)
+
+
+def form_quality_screen(spark: SparkSession, folder: str) -> DataFrame:
+    """Every person's form with a verdict: a copy, broken off, straight-lined, rushed, or in order."""
+    return screening.screen_forms(screening.raw_forms(Study.from_folder(spark, folder)))
 
 
 def remarks_normalize(spark: SparkSession, folder: str) -> DataFrame:

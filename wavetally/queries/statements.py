@@ -27,9 +27,12 @@ def compose(name: str, statements: Mapping[str, str]) -> str:
     """A statement that runs on its own, with all that it uses as common table expressions."""
     ordered: dict[str, str] = {}
 
+    def expand(part: str) -> str:
+        return _INSERT.sub(lambda found: expand(found[1]), statements[part])
+
     def include(wanted: str) -> None:
         if wanted not in ordered:
-            text = _INSERT.sub(lambda found: statements[found[1]], statements[wanted])
+            text = expand(wanted)
             for listed in _USES.findall(text):
                 for used in listed.split(", "):
                     include(used)

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from wavetally.functions.sql import array_of, literal, quoted
+from wavetally.functions.sql import array_of, literal
 from wavetally.functions.text import number_text
 
 BYTE_ORDER_MARK = "\ufeff"
@@ -30,9 +30,9 @@ _NEEDS_QUOTES = frozenset(',"\r\n')
 
 def write_csv(table: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write a table into a new folder. Whole numbers are written without a decimal point."""
-    cells = table.selectExpr(
-        *[number_text(quoted(name)) if kind == "double" else quoted(name) for name, kind in table.dtypes]
-    )
+    # Headers may hold anything, so expressions refer to the columns by their place.
+    by_place = table.toDF(*(f"cell_{at}" for at in range(len(table.columns))))
+    cells = by_place.selectExpr(*[number_text(name) if kind == "double" else name for name, kind in by_place.dtypes])
     first, *others = table.columns
     if others and not _NEEDS_QUOTES.intersection(first):
         writer = cells.toDF(BYTE_ORDER_MARK + first, *others).write.format("csv")

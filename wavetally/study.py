@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import replace
 from functools import cached_property, partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,7 @@ from wavetally.operators.captions import Captions
 from wavetally.operators.cleaning import cleaned_answer
 from wavetally.operators.forms import FileReader, doubles, pack_forms, select_forms
 from wavetally.operators.items import Item, Questionnaire, questionnaires
-from wavetally.operators.joins import Lookup
+from wavetally.operators.joins import Lookup, Salts
 from wavetally.operators.schools import collapse_duplicates, school_attributes
 from wavetally.schemas import SCHOOL_KEY
 from wavetally.session import apply_job_defaults, concurrently
@@ -41,6 +42,8 @@ class Study:
         self.years = [wave.year for wave in self.waves]
         self.definitions = Definitions(sources, ignored_rules)
         self._prepared: set[str] = set()
+        self._salts: dict[frozenset[str], Salts] = {}
+        self._counting = Lock()
         apply_job_defaults(self.spark)
 
     @classmethod
@@ -153,18 +156,28 @@ class Study:
 
         return self.select_forms(items, contents)
 
-    def attach_schools(self, forms: DataFrame) -> DataFrame:
-        """Add the ``region_code`` and ``enrollment`` that a form's school had in the same wave."""
-        return self._school_lookup.join(forms, "left")
+    def attach_schools(self, forms: DataFrame, items: Sequence[Item] = ()) -> DataFrame:
+        """Add the ``region_code`` and ``enrollment`` that a form's school had in the same wave.
+
+        For forms from the study's own files, name their ``items``. If the registry is too large to
+        broadcast, the heavy schools of those files are then counted once per study, not once per call.
+        """
+        if self._school_lookup.is_small or not items:
+            return self._school_lookup.join(forms, "left")
+        respondents = frozenset(item.respondent for item in items)
+        with self._counting:
+            if respondents not in self._salts:
+                self._salts[respondents] = Salts(self.select_forms(self.items(sorted(respondents))), SCHOOL_KEY)
+        return self._school_lookup.join(forms, "left", self._salts[respondents])
 
     def microdata(self, items: Sequence[Item], read: FileReader | None = None) -> DataFrame:
         """The cleaned long microdata, with regions and denominators."""
-        return micro.microdata(self.attach_schools(self.forms(items, read)), items)
+        return micro.microdata(self.attach_schools(self.forms(items, read), items), items)
 
     def raw_counts(self, items: Sequence[Item], by_region: bool = False) -> DataFrame:
         """How often each uncleaned answer was given."""
         forms = self.forms(items)
-        return micro.count_raw_answers(self.attach_schools(forms) if by_region else forms, items)
+        return micro.count_raw_answers(self.attach_schools(forms, items) if by_region else forms, items)
 
     def tally(self, items: Sequence[Item], by_region: bool = True) -> DataFrame:
         """The tally of the microdata, made without producing the microdata.
