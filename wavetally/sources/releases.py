@@ -38,6 +38,9 @@ ARCHIVE = "_archive"
 # A partition of a growing table is rewritten as one folder once it has more than this many.
 MAX_FOLDERS_PER_PART = 16
 
+# The partitioning of a table that is not split.
+ONE_PART = "0"
+
 _RELEASE_NAME = re.compile(r"release-(\d+)")
 
 
@@ -113,8 +116,8 @@ class Draft(Release):
         self,
         name: str,
         rows: DataFrame,
-        part: str,
         earlier: Release | None,
+        part: str = ONE_PART,
         condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         max_folders: int = MAX_FOLDERS_PER_PART,
     ) -> DataFrame:
@@ -123,8 +126,10 @@ class Draft(Release):
         The expression ``part`` gives each row's partition, a whole number. Partitions that come to have
         more than ``max_folders`` are rewritten, and ``condense`` may then leave rows of theirs out.
         """
-        added = self._store_parts(f"{name}_added", rows, part)
         before = earlier.tables[name].folders if earlier and name in earlier else []
+        if part != ONE_PART and not all("=" in folder for folder in before):
+            raise SourceError(f"The table {name} in {self.root} has no partitions; start anew in another folder")
+        added = self._store_parts(f"{name}_added", rows, part)
         table = self.tables[name] = StoredTable([*before, *added], "parquet", rows.schema.jsonValue())
         n_folders = Counter(map(_part_of, table.folders))
         if crowded := {number for number, count in n_folders.items() if count > max_folders}:
@@ -227,7 +232,7 @@ def archive_unused(spark: SparkSession, root: str) -> None:
 
 
 def _part_of(folder: str) -> int:
-    return int(folder.rpartition("=")[2])
+    return int(folder.partition("=")[2] or ONE_PART)
 
 
 def _release_name(number: int) -> str:

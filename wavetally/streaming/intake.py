@@ -34,7 +34,7 @@ def _append_unseen(
     unseen = distinct_lines(lines)
     if earlier:
         unseen = unseen.join(earlier.read_parts(name, days), "line_id", "left_anti")
-    return draft.append(name, unseen, day, earlier)
+    return draft.append(name, unseen, earlier, day)
 
 
 def ingest_lines(
@@ -77,7 +77,7 @@ def track_activity(lines: DataFrame, folder: str) -> DataStreamWriter:
                 max_delay="max(delay)",
             )
         )
-        draft.append("senders", senders, _BY_EXPORT, earlier)
+        draft.append("senders", senders, earlier, _BY_EXPORT)
         touched = draft.read_parts("senders", days).groupBy("export_day")
         recounted = touched.agg(
             *named(

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from wavetally.frames import derive, named, stack
 from wavetally.operators.joins import Lookup
-from wavetally.sources.releases import MAX_FOLDERS_PER_PART, Draft, Release
+from wavetally.sources.releases import MAX_FOLDERS_PER_PART, ONE_PART, Draft, Release
 from wavetally.sources.scratch import pin
 from wavetally.streaming.runner import parts_touched
 
@@ -54,7 +54,7 @@ class KeyedTable:
     name: str
     keys: Sequence[str]
     leading: Sequence[str] | None = None
-    part: str = "0"
+    part: str = ONE_PART
     batches_per_rewrite: int = MAX_FOLDERS_PER_PART
 
     def read(self, release: Release) -> DataFrame:
@@ -83,7 +83,7 @@ class KeyedTable:
                 struct(stored AS row, revision, -1 AS sign)))""",
         )
         flat = changes.where("row IS NOT NULL").selectExpr(*self.keys, "row.*", "revision", "sign")
-        return draft.append(self.name, flat, self.part, earlier, self._standing, self.batches_per_rewrite)
+        return draft.append(self.name, flat, earlier, self.part, self._standing, self.batches_per_rewrite)
 
     def _stored_for(self, rows: DataFrame, earlier: Release | None) -> DataFrame:
         """Every stored revision that a batch's rows may concern."""
