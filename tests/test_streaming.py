@@ -129,7 +129,7 @@ def test_forms_cleaned_on_arrival_equal_the_batch_microdata(study, odd_folder, t
 
 
 def test_a_batch_reads_only_the_partitions_it_touches_and_their_folders_stay_few(spark, tmp_path):
-    table = KeyedTable("records", ["id", "survey_year"], part=by_id_range("id", 1_000), batches_per_rewrite=2)
+    table = KeyedTable("records", ["id", "survey_year"], part=by_id_range("id", 1_000, 256), batches_per_rewrite=2)
     highest = Merge(["score"], "max(struct(score))", "greatest(stored, arrived)")
     everyone = spark.range(30_000).selectExpr("id", "2025 AS survey_year")
     far_apart = everyone.where("id IN (0, 29999)")

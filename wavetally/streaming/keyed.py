@@ -21,7 +21,7 @@ from wavetally.sources.scratch import pin
 from wavetally.streaming.runner import parts_touched
 
 
-def by_id_range(id_column: str, ids_per_range: int = 1 << 16, n_parts: int = 256) -> str:
+def by_id_range(id_column: str, ids_per_range: int = 1 << 16, n_parts: int = 32) -> str:
     """A partitioning in which a wave's neighbouring ids stay together, as those of one upload tend to be.
 
     The ranges are hashed into ``n_parts``, so that sparse ids cannot make ever more partitions.
