@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import prose, table, with_clashes
-from tests.support import rows_of
-from wavetally.llm.chat import ChatTemplate, expand_replies
+from tests.support import physical_plan, rows_of
+from wavetally.llm.chat import CHARS_PER_TASK, ChatTemplate, expand_by_size, expand_replies
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 TEMPLATE = ChatTemplate()
@@ -24,7 +24,8 @@ def test_each_reply_becomes_an_example_that_trains_on_it_alone(spark):
     assert rows_of(expand_replies(with_clashes(turns, "n_turns", "end"))) == expected
 
 
-def test_any_conversation_reads_back_exactly(spark):
+@pytest.mark.parametrize("chars_per_task", [CHARS_PER_TASK, 100_000, 1])
+def test_any_conversation_reads_back_exactly(spark, chars_per_task):
     chance = random.Random(10)
     parts = [*TEMPLATE.controls, "\\", "<", "|", ">", "<|", "s>", "/", "\n", "$1", "🦩", "a"]
 
@@ -49,7 +50,7 @@ def test_any_conversation_reads_back_exactly(spark):
         if role == "assistant" or count == len(turns)
     }
 
-    examples = expand_replies(table(spark, rows, TURNS), keep_unanswered=True)
+    examples = expand_replies(table(spark, rows, TURNS), keep_unanswered=True, chars_per_task=chars_per_task)
     read = examples.select("*", TEMPLATE.parse(F.col("text")).alias("turns"), TEMPLATE.reply().alias("reply")).collect()
     assert len(read) == len(expected)
     assert {(it.conv_id, it.n_turns): (list(map(tuple, it.turns)), it.reply) for it in read} == expected
@@ -58,6 +59,15 @@ def test_any_conversation_reads_back_exactly(spark):
         assert counts == [1, *[example.n_turns] * 3, *[0] * len(TEMPLATE.reserved)]
 
 
+def test_only_large_conversations_are_shuffled_a_second_time(spark):
+    rows = [(conv_id, turn, "assistant", "ok") for conv_id, count in ((1, 3), (2, 40)) for turn in range(count)]
+    together, spread = expand_by_size(table(spark, rows, TURNS), chars_per_task=10_000)
+    assert rows_of(spread.groupBy("conv_id").count()) == [(2, 40)]
+    counted = together.groupBy("conv_id").count()
+    assert physical_plan(counted).count("Exchange hashpartitioning") == 1
+    assert rows_of(counted) == [(1, 3)]
+
+
 @pytest.mark.parametrize("markers", [{"turn_end": "\n"}, {"turn_start": "##"}, {"role_end": "<|turn|>"}])
 def test_an_ambiguous_template_is_refused(markers):
     with pytest.raises(ValueError):

@@ -7,14 +7,15 @@ covers that reply alone. Only built-in Spark functions are used.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wavetally.llm.columns import text_of
 
-# A conversation with more examples than this is expanded by several tasks.
-EXAMPLES_PER_TASK = 32
+# A conversation whose examples may come to more characters than this is expanded by several tasks.
+CHARS_PER_TASK = 1 << 27
 
 
 def _literally(text: str) -> str:
@@ -60,6 +61,11 @@ class ChatTemplate:
     def unescape(self, text: Column) -> Column:
         return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
+    def render(self, turn: Column) -> Column:
+        """The formatted text of a struct of ``role`` and ``text``."""
+        role, text = self.escape(turn.role), self.escape(turn.text)
+        return F.concat(F.lit(self.turn_start), role, F.lit(self.role_end), text, F.lit(self.turn_end))
+
     def parse(self, example: Column) -> Column:
         """The turns of a formatted example, as an array of ``role`` and ``text``."""
 
@@ -77,12 +83,24 @@ class ChatTemplate:
         return self.unescape(masked)
 
 
+class Examples(NamedTuple):
+    """All examples, in two tables that have no conversation in common.
+
+    ``together`` is partitioned by ``conv_id``, so grouping it by conversation needs no shuffle.
+    ``spread`` has the conversations that were too large for one task.
+    """
+
+    together: DataFrame
+    spread: DataFrame
+
+
 def expand_replies(
     turns: DataFrame,
     template: ChatTemplate = ChatTemplate(),
     *,
     trained_role: str = "assistant",
     keep_unanswered: bool = False,
+    chars_per_task: int = CHARS_PER_TASK,
 ) -> DataFrame:
     """Make one example per reply out of ``turns`` (conv_id, turn, role, text).
 
@@ -94,45 +112,71 @@ def expand_replies(
     Turns are ordered by ``turn`` with nulls last, then by role and text. A null role or text is empty.
     Every row is a turn, even a repeated one, and rows without a ``conv_id`` form one conversation.
     Other columns are ignored, and an empty table gives no examples. A conversation must fit into one
-    row, since its last example is one.
+    row, since its last example is one. ``chars_per_task`` sets the size of tasks, and changes no result.
     """
-    ended = F.col("n_turns") == F.count("*").over(Window.partitionBy("conv_id"))
-    placed = _place_turns(turns, template, trained_role).withColumn("is_whole", ended)
-    ends_example = F.col("is_reply") | (F.col("is_whole") & keep_unanswered)
-    cut = F.struct("n_turns", "end", "loss_start", "loss_end", "is_whole")
-    in_order = F.array_sort(F.collect_list(F.struct("n_turns", "formatted")))
-    transcripts = placed.groupBy("conv_id").agg(
-        F.concat(F.lit(template.begin), F.array_join(in_order["formatted"], "")).alias("transcript"),
-        F.array_sort(F.collect_list(F.when(ends_example, cut))).alias("cuts"),
+    together, spread = expand_by_size(
+        turns, template, trained_role=trained_role, keep_unanswered=keep_unanswered, chars_per_task=chars_per_task
+    )
+    return together.unionByName(spread)
+
+
+def expand_by_size(
+    turns: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    *,
+    trained_role: str = "assistant",
+    keep_unanswered: bool = False,
+    chars_per_task: int = CHARS_PER_TASK,
+) -> Examples:
+    """The rows of ``expand_replies``, for callers that go on to work conversation by conversation.
+
+    A conversation's examples grow with the square of its length. Those of a large one are therefore
+    dealt out in runs, each with just the turns that it needs.
+    """
+    conversations = _gather(turns, template, trained_role, keep_unanswered)
+    per_task = F.greatest(F.floor(chars_per_task / F.col("n_chars")), F.lit(1))
+    fits = F.size("ends") <= per_task
+
+    firsts = F.explode(F.sequence(F.lit(1), F.size("ends"), per_task))
+    runs = conversations.where(~fits).withColumn("first", firsts).withColumn("ends", F.slice("ends", "first", per_task))
+    dealt = runs.withColumn("turns", F.slice("turns", 1, F.array_max("ends"))).repartition("conv_id", "first")
+    return Examples(_cut_examples(conversations.where(fits), template), _cut_examples(dealt, template))
+
+
+def _gather(turns: DataFrame, template: ChatTemplate, trained_role: str, keep_unanswered: bool) -> DataFrame:
+    """Each conversation's formatted ``turns`` in order, their ``n_chars``, and the turns at which examples end."""
+    said = F.struct(text_of("role").alias("role"), text_of().alias("text"))
+    placed = F.struct(F.col("turn").isNull(), "turn", said.alias("said"))
+    markup = len(template.turn_start + template.role_end + template.turn_end)
+    gathered = turns.groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(placed))["said"].alias("said"),
+        F.sum(F.length(said.role) + F.length(said.text) + markup).alias("n_chars"),
+    )
+
+    def formatted(turn: Column) -> Column:
+        return F.struct(template.render(turn).alias("text"), (turn.role == trained_role).alias("is_reply"))
+
+    def ends_example(count: Column) -> Column:
+        return (F.element_at("said", count).role == trained_role) | ((count == F.size("said")) & keep_unanswered)
+
+    ends = F.filter(F.sequence(F.lit(1), F.size("said")), ends_example)
+    derived = {"turns": F.transform("said", formatted), "ends": ends, "n_all": F.size("said")}
+    return gathered.withColumns(derived).drop("said")
+
+
+def _cut_examples(conversations: DataFrame, template: ChatTemplate) -> DataFrame:
+    """An example for each of a row's ``ends``."""
+    prefix = F.array_join(F.slice("turns", 1, "n_turns")["text"], "")
+    examples = conversations.withColumn("n_turns", F.explode("ends")).withColumns(
+        {"text": F.concat(F.lit(template.begin), prefix), "last": F.element_at("turns", F.col("n_turns"))}
+    )
+    # What follows the role of the last turn is its escaped text and the closing marker.
+    closing = len(template.turn_end)
+    trained = F.length(F.substring_index("last.text", template.role_end, -1)) - closing
+    loss_end = F.length("text") - closing
+    return examples.select(
+        *("conv_id", "n_turns", "text"),
+        (loss_end - F.when(F.col("last.is_reply"), trained).otherwise(0)).alias("loss_start"),
+        loss_end.alias("loss_end"),
+        (F.col("n_turns") == F.col("n_all")).alias("is_whole"),
     )
-    examples = _spread_long(transcripts).select("conv_id", "transcript", F.inline("cuts"))
-    text = F.substring("transcript", 1, F.col("end")).alias("text")
-    return examples.select("conv_id", "n_turns", text, "loss_start", "loss_end", "is_whole")
-
-
-def _place_turns(turns: DataFrame, template: ChatTemplate, trained_role: str) -> DataFrame:
-    """Format each turn, and tell where it and its trainable text end within the whole transcript."""
-    rows = turns.select("conv_id", "turn", text_of("role").alias("role"), text_of().alias("text"))
-    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    role, body = template.escape(F.col("role")), template.escape(F.col("text"))
-    escaped = rows.select(
-        "conv_id",
-        F.row_number().over(order).alias("n_turns"),
-        (F.col("role") == trained_role).alias("is_reply"),
-        F.concat(F.lit(template.turn_start), role, F.lit(template.role_end)).alias("header"),
-        body.alias("body"),
-    ).withColumn("formatted", F.concat("header", "body", F.lit(template.turn_end)))
-    so_far = F.sum(F.length("formatted")).over(Window.partitionBy("conv_id").orderBy("n_turns"))
-    placed = escaped.withColumn("end", (so_far + len(template.begin)).cast("int"))
-    loss_end = F.col("end") - len(template.turn_end)
-    trained = F.when(F.col("is_reply"), F.length("body")).otherwise(0)
-    return placed.withColumns({"loss_start": loss_end - trained, "loss_end": loss_end})
-
-
-def _spread_long(transcripts: DataFrame) -> DataFrame:
-    """Deal the cuts of long conversations, whose examples grow quadratically, to several tasks."""
-    is_short = F.size("cuts") <= EXAMPLES_PER_TASK
-    firsts = F.explode(F.sequence(F.lit(1), F.size("cuts"), F.lit(EXAMPLES_PER_TASK)))
-    parts = transcripts.where(~is_short).withColumn("first", firsts)
-    dealt = parts.withColumn("cuts", F.slice("cuts", "first", EXAMPLES_PER_TASK)).repartition("conv_id", "first")
-    return transcripts.where(is_short).unionByName(dealt.drop("first"))

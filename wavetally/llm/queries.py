@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wavetally.llm.chat import ChatTemplate, expand_replies
+from wavetally.llm.chat import ChatTemplate, expand_by_size
 from wavetally.llm.columns import text_of
 from wavetally.llm.decontamination import mark_contamination
 from wavetally.llm.html import extract_text
@@ -149,7 +149,11 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def chat_round_trip(turns: DataFrame) -> DataFrame:
     """Expand conversations into examples, and read each one's turns and trainable text back from those."""
     template = ChatTemplate()
-    examples = expand_replies(turns, template, keep_unanswered=True)
+    together, spread = expand_by_size(turns, template, keep_unanswered=True)
+    return _read_back(together, template).unionByName(_read_back(spread, template))
+
+
+def _read_back(examples: DataFrame, template: ChatTemplate) -> DataFrame:
     parsed = examples.withColumn("turns", F.when(F.col("is_whole"), template.parse(F.col("text"))))
     lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
     read_back = parsed.select(
