@@ -27,6 +27,14 @@ PAGES = {
     "<p hidden>a<p style='DISPLAY: none'>b<p>c<template><td>d</template><dialog>e</dialog><noscript>f</noscript>": "c",
     "<div style='visibility:hidden'>a<i style='visibility: visible'>b</i></div>": "b",
     "<style>.x,#y{display:none}@media print{p{display:none}}</style><p class='w x'>a<p id=y>b<p>c": "c",
+    "<style>.menu{display:block}.off{display:none}</style><p class='off menu'>a<p class='menu off'>b<p>c": "c",
+    "<style>.x{display:none !important}.y{display:none}</style><p class=x style=display:block>a"
+    "<p class=y style=display:block>b": "b",
+    "<style><!-- #y{display:block}P.w.x,.z{display:none}.x{display:block} --></style>"
+    "<p class='w x'>a<p class=x>b<p id=y class=z>c<div class='w x'>d": "b\n\nc\n\nd",
+    "<style>p:hover,nav p,,p[x]{display:none}</style><p>a": "a",
+    "<ol reversed><li>a<li hidden>b<li>c</ol><ol reversed start=9><li>d<li>e</ol>": "2. a\n1. c\n\n9. d\n8. e",
+    f"<title>&#{'9' * 5_000};</title>&#{'9' * 5_000}; &#{'0' * 5_000}65; &#{'0' * 5_000};": "\ufffd A \ufffd",
     "<ol><li hidden>a<li>b</ol><b hidden><div>c</b></div>d": "1. b\n\nd",
     "a<span style='display:block'>b</span><div style='display:inline'>c</div>d": "a\nb\ncd",
     "<svg><defs/><title>tip</title><text>drawn</text></svg><td> loose": "drawn loose",
@@ -62,6 +70,11 @@ def test_deep_nesting_neither_overflows_nor_blows_up(level):
     assert text.count("x") == 10_000 and len(text) < 500_000
 
 
+def test_cells_far_to_the_right_are_kept_without_endless_padding():
+    text = render(parse("<table><tr>" + "<td rowspan=9999>x" * 1_000 + "<tr><td>y" * 1_000))
+    assert text.count("x") == text.count("y") == 1_000 and len(text) < 500_000
+
+
 def test_odd_rows(spark):
     long = prose("long", 200_000)
     expected = [(None, None, ""), ("", None, ""), (f"<p>{long}", None, long)]

@@ -64,6 +64,7 @@ class _Numbering:
     """The number of a list's next item, or None in a list with bullets."""
 
     number: int | None
+    step: int = 1
 
 
 @dataclass(frozen=True)
@@ -135,8 +136,15 @@ def _number(element: Element, attribute: str, default: int) -> int:
 
 
 def _list(element: Element, context: _Context) -> _Step:
-    first = _number(element, "start", 1) if element.name == "ol" else None
-    return _content(element, replace(context, numbering=_Numbering(first)))
+    if element.name != "ol":
+        numbering = _Numbering(None)
+    elif "reversed" in element.attributes:
+        items = (child for child in element.children if not isinstance(child, str) and child.name == "li")
+        n_shown = sum(context.styles.of(item).get("display") != "none" for item in items)
+        numbering = _Numbering(_number(element, "start", n_shown), -1)
+    else:
+        numbering = _Numbering(_number(element, "start", 1))
+    return _content(element, replace(context, numbering=numbering))
 
 
 def _item(element: Element, context: _Context) -> _Step:
@@ -144,7 +152,7 @@ def _item(element: Element, context: _Context) -> _Step:
     if numbering is None or numbering.number is None:
         return _indented(element, context, "- ")
     number = _number(element, "value", numbering.number)
-    numbering.number = number + 1
+    numbering.number = number + numbering.step
     return _indented(element, context, f"{number}. ")
 
 

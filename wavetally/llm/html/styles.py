@@ -3,44 +3,88 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 from wavetally.llm.html import elements
 from wavetally.llm.html.tree import Element
 
-_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
-_DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility|white-space)\s*+:\s*+([a-z-]+)")
+_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)|<!--|-->", re.DOTALL)
+_DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility|white-space)\s*+:\s*+([a-z-]++)[^;!]*+(!\s*+important)?")
+_SELECTOR = re.compile(r"([a-zA-Z][\w-]*+)?((?:[.#][\w-]++)*+)")
+_CLASS_OR_ID = re.compile(r"[.#][\w-]+")
+
+
+class _Declaration(NamedTuple):
+    """Of two that set the same property, the one that compares greater wins."""
+
+    is_important: bool
+    is_inline: bool
+    specificity: tuple[int, ...]
+    order: tuple[int, int]
+    property: str
+    value: str
+
+
+def _declarations(block: str, specificity: tuple[int, ...] = (), number: int = 0) -> Iterator[_Declaration]:
+    """Those of a sheet's rule of this ``number`` or, without a ``specificity``, of a style attribute."""
+    for place, (name, value, important) in enumerate(_DECLARATION.findall(block.lower())):
+        yield _Declaration(bool(important), not specificity, specificity, (number, place), name, value)
+
+
+def _outermost_rules(sheets: Iterable[str]) -> Iterator[tuple[str, str]]:
+    """Each selector outside any at-rule, with its block, if that block matters to the layout."""
+    for sheet in sheets:
+        parts, opened = re.split("([{}])", _COMMENT.sub("", sheet)), []
+        for text, brace in zip(parts[::2], parts[1::2]):
+            if brace == "{":
+                opened.append(text.rpartition(";")[2])
+            elif opened:
+                selectors = opened.pop()
+                if not opened and _DECLARATION.search(text.lower()):
+                    yield from ((selector.strip(), text) for selector in selectors.split(","))
 
 
 class Styles:
-    """The rules of a page's style sheets whose selector is one tag, class or id.
+    """The rules of a page's style sheets that select by an element's own tag, classes and id.
 
-    Rules inside ``@media`` and the like hold only at times, and are left out.
+    They cascade as in a browser: by ``!important``, then by specificity, then by order. Rules inside
+    ``@media`` and the like hold only at times, and are left out.
     """
 
     def __init__(self, sheets: Iterable[str]) -> None:
-        self._rules: dict[str, dict[str, str]] = {}
-        for sheet in sheets:
-            parts, opened = re.split("([{}])", _COMMENT.sub("", sheet)), []
-            for text, brace in zip(parts[::2], parts[1::2]):
-                if brace == "{":
-                    opened.append(text.rpartition(";")[2])
-                elif opened:
-                    selectors, declared = opened.pop(), _DECLARATION.findall(text.lower())
-                    for selector in selectors.split(",") if declared and not opened else ():
-                        self._rules.setdefault(selector.strip(), {}).update(declared)
+        # Filed under the last part of their selector, and then under all of its parts.
+        self._rules: dict[str, dict[frozenset[str], list[_Declaration]]] = {}
+        for number, (selector, block) in enumerate(_outermost_rules(sheets)):
+            if selector and (found := _SELECTOR.fullmatch(selector)):
+                tags = [found[1].lower()] if found[1] else []
+                parts = tags + _CLASS_OR_ID.findall(found[2])
+                specificity = (selector.count("#"), selector.count("."), len(tags))
+                alike = self._rules.setdefault(parts[-1], {}).setdefault(frozenset(parts), [])
+                alike[:] = _winners([*alike, *_declarations(block, specificity, number)])
 
     def of(self, element: Element) -> dict[str, str]:
         """The element's own ``display``, ``visibility`` and ``white-space``, as far as they are set."""
-        name, attributes, style = element.name, element.attributes, {}
+        name, attributes = element.name, element.attributes
         if name in elements.UNRENDERED:
             return {"display": "none"}
-        if "hidden" in attributes or (name == "dialog" and "open" not in attributes):
-            style["display"] = "none"
-        if self._rules:
-            classes = [f".{it}" for it in attributes.get("class", "").split()]
-            for selector in (name, *classes, *(name + it for it in classes), f"#{attributes.get('id', '')}"):
-                style.update(self._rules.get(selector, ()))
+        is_hidden = "hidden" in attributes or (name == "dialog" and "open" not in attributes)
+        style = {"display": "none"} if is_hidden else {}
+        declared = list(self._matching(element)) if self._rules else []
         if "style" in attributes:
-            style.update(_DECLARATION.findall(attributes["style"].lower()))
+            declared += _declarations(attributes["style"])
+        if declared:
+            style.update((it.property, it.value) for it in _winners(declared))
         return style
+
+    def _matching(self, element: Element) -> Iterator[_Declaration]:
+        classes = (f".{it}" for it in element.attributes.get("class", "").split())
+        marks = {element.name, f"#{element.attributes.get('id', '')}", *classes}
+        for mark in marks:
+            for needed, declarations in self._rules.get(mark, {}).items():
+                if needed <= marks:
+                    yield from declarations
+
+
+def _winners(declared: Iterable[_Declaration]) -> list[_Declaration]:
+    return list({it.property: it for it in sorted(declared)}.values())

@@ -11,6 +11,8 @@ GAP = 2
 # A wider cell is written in full and pushes its own row along, without padding all the other rows.
 MAX_COLUMN_WIDTH = 60
 MAX_COLUMN_SPAN = 64
+# A cell after very many empty columns moves closer. Padding on would make the text grow quadratically.
+MAX_PADDING = 480
 
 
 class Cell(NamedTuple):
@@ -44,7 +46,7 @@ def align(rows: list[list[Cell]]) -> list[str]:
         for first, _, lines in row:
             for number, line in enumerate(lines):
                 if line:
-                    padding = max(starts[first] - used[number], GAP if used[number] else 0)
+                    padding = max(min(starts[first] - used[number], MAX_PADDING), GAP if used[number] else 0)
                     parts[number].append(" " * padding + line)
                     used[number] += padding + display_width(line)
         text += map("".join, parts)

@@ -18,6 +18,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
 _RAW_TEXT_ENDS = {name: re.compile(rf"</{name}(?=[\s/>])", re.IGNORECASE) for name in elements.RAW_TEXT}
 # Whatever belongs in the head is hidden wherever it stands, so these tags tell nothing.
 _FRAME = frozenset({"html", "head", "body", "colgroup"})
@@ -41,10 +42,10 @@ class Page:
 
 def parse(html: str) -> Page:
     """The tree of a page, in time linear in its length."""
-    html = html.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     builder, position = _TreeBuilder(), 0
     while markup := _MARKUP.search(html, position):
-        builder.add_text(unescape(html[position : markup.start()]))
+        builder.add_text(_resolve_references(html[position : markup.start()]))
         position, name = markup.end(), (markup["name"] or "").lower()
         if not name or name in _FRAME:
             continue
@@ -56,10 +57,17 @@ def parse(html: str) -> Page:
             position = end
         else:
             builder.start(name, markup["attributes"])
-    builder.add_text(unescape(html[position:]))
+    builder.add_text(_resolve_references(html[position:]))
     return builder.page
 
 
+def _resolve_references(text: str) -> str:
+    """Python refuses numbers of thousands of digits, and eight of them are already beyond Unicode."""
+    if "&" not in text:
+        return text
+    return unescape(_LONG_REFERENCE.sub(lambda found: f"&#0{found[1].lstrip('0')[:8]}", text))
+
+
 def _parse_attributes(source: str) -> dict[str, str]:
     """Of two attributes with one name, the first counts."""
     return {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(source))}
@@ -82,10 +90,10 @@ class _TreeBuilder:
         if name == "style":
             self.page.style_sheets.append(content)
         elif name != "title":
-            text = unescape(content) if name == "textarea" else content
+            text = _resolve_references(content) if name == "textarea" else content
             self._open[-1].children.append(Element(name, _parse_attributes(attributes), [text]))
         elif self.page.title is None and "svg" not in self._depths:
-            self.page.title = " ".join(unescape(content).split())
+            self.page.title = " ".join(_resolve_references(content).split())
 
     def start(self, name: str, attributes: str = "") -> None:
         if name in elements.TABLE_PARTS and "table" not in self._depths:
