@@ -11,7 +11,7 @@ from tests.support import rows_of
 from wavetally import schemas
 from wavetally.frames import named
 from wavetally.operators import facts
-from wavetally.operators.micro import tally_microdata
+from wavetally.operators.micro import as_tally, net_tally, tally_microdata
 from wavetally.operators.ranks import quantile, rank_values, within_percentiles
 from wavetally.operators.statistics import all_statistics
 from wavetally.sources.small import small_frame
@@ -145,3 +145,14 @@ def test_ranks_are_exact_however_the_values_are_sliced(spark, setting, max_rows_
         assert kept == ((low <= values) & (values <= high)).sum()
     if max_rows_per_sort == 10:
         assert ranked.where("name = 'narrow'").select("slice").distinct().count() > 3
+
+
+def test_schools_of_all_sizes_share_a_row_of_the_tally_and_leave_it_exactly(spark):
+    def schools(*sizes):
+        rows = [{"indicator_id": "rate", "value": 1.0, "enrollment_denominator": size} for size in sizes]
+        return small_frame(spark, rows, schemas.MICRO)
+
+    odd = (0.1, 7.3, 1e300, float("inf"), 100.0)
+    tally = tally_microdata(schools(200.0, 300.0, 400.0, 2.5, 4.5, 0.0, -1.0, None, *odd))
+    left = net_tally(tally.unionByName(as_tally(schools(*odd), "-1")))
+    assert rows_of(left, "enrollment_rest", "n", "enrollment") == [(None, 3, 0), (0, 3, 900), (0.5, 2, 6)]

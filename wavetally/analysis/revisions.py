@@ -76,8 +76,8 @@ def upload_impact(study: Study, answers: DataFrame) -> DataFrame:
     )
 
     def merged() -> DataFrame:
-        replaced = derive(micro.tally_microdata(replaced_microdata(study, answers)), n="-n")
-        return micro.net_tally(stack([published, replaced, micro.tally_microdata(answers)]))
+        replaced = micro.as_tally(replaced_microdata(study, answers), "-1")
+        return micro.net_tally(stack([published, replaced, micro.as_tally(answers)]))
 
     def statistics(tally: DataFrame) -> DataFrame:
         return pin(all_statistics(tally, indicators).select(*INDICATOR_KEY, *STATISTICS))

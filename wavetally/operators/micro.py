@@ -4,6 +4,10 @@ A tally is microdata without the ids: the columns of ``TALLY_KEY``, and ``n``, t
 that have them. Every published statistic follows from it. A coded question leaves a few rows per
 region however many people answer, and tallies can be added to and taken from each other. The key
 of a tally need not be unique.
+
+The whole parts of the denominators are summed into ``enrollment``, so schools of all sizes share a
+row. Only what integers cannot add up exactly stays in the key, as ``enrollment_rest``. That is 0
+for a proper count of pupils, and null where there is no positive denominator.
 """
 
 from __future__ import annotations
@@ -21,7 +25,14 @@ from wavetally.operators.forms import unpivot
 from wavetally.operators.items import Item
 from wavetally.operators.schools import duplicate_note
 
-TALLY_KEY = ("indicator_id", "survey_year", "region_code", "value", "enrollment_denominator")
+_ANSWER = ("indicator_id", "survey_year", "region_code", "value")
+
+# The columns of the microdata that a tally is made from, and the key that they become.
+TALLIED_COLUMNS = (*_ANSWER, "enrollment_denominator")
+TALLY_KEY = (*_ANSWER, "enrollment_rest")
+
+_WHOLE_PART = "if(enrollment_denominator BETWEEN 1 AND 1e9D, bigint(enrollment_denominator), 0L)"
+_REST = f"if(enrollment_denominator > 0, enrollment_denominator - {_WHOLE_PART}, NULL)"
 
 
 def _located_cells(forms: DataFrame, items: Sequence[Item]) -> DataFrame:
@@ -43,47 +54,55 @@ def microdata(forms: DataFrame, items: Sequence[Item], *kept: str) -> DataFrame:
 
 
 def count_raw_answers(forms: DataFrame, items: Sequence[Item]) -> DataFrame:
-    """How many cells ``n`` have each slot, region, denominator, ``raw_value`` and ``off_base``.
+    """How many cells ``n`` have each slot, region, ``raw_value`` and ``off_base``, with their denominators.
 
     This is the only step of the fact tables that touches every answer. It counts inside the scan's
     tasks, so neither a hot answer nor a hot school reaches the shuffle, and it leaves cleaning
     until there are only counts left to clean.
     """
     # Two details keep the count in Spark's fastest aggregation map, which nearly halves its time.
-    # That map takes no null keys, so nulls travel as 0 or NaN. And it hashes whole doubles all
+    # That map takes no null keys, so nulls travel as 0, -1 or NaN. And it hashes whole doubles all
     # alike, so a proper hash joins the key.
     keys = named(
         slot="coalesce(slot, -1)",
         region_code="coalesce(region_code, 0)",
-        enrollment_denominator="coalesce(enrollment_denominator, 0D)",
+        enrollment_rest=f"coalesce({_REST}, -1D)",
         raw_value="coalesce(raw_value, double('NaN'))",
         spread="hash(raw_value)",
     )
     return (
         _located_cells(forms, items)
         .groupBy(*keys, "off_base")
-        .count()
+        .agg(*named(n="count(*)", enrollment=f"sum({_WHOLE_PART})"))
         .selectExpr(
             "slot",
             "nullif(region_code, 0) AS region_code",
-            "nullif(enrollment_denominator, 0D) AS enrollment_denominator",
+            "nullif(enrollment_rest, -1D) AS enrollment_rest",
             f"{nan_to_null('raw_value')} AS raw_value",
             "off_base",
-            "count AS n",
+            "n",
+            "enrollment",
         )
     )
 
 
 def clean_counts(raw_counts: DataFrame, items: Sequence[Item]) -> DataFrame:
     """The tally that the result of ``count_raw_answers`` gives once it is cleaned."""
-    return clean_cells(raw_counts, items).selectExpr(*TALLY_KEY, "n")
+    return clean_cells(raw_counts, items).selectExpr(*TALLY_KEY, "n", "enrollment")
+
+
+def as_tally(micro: DataFrame, times: str = "1", *kept: str) -> DataFrame:
+    """Each clean row as a row of a tally, in which it counts ``times``; -1 takes it back."""
+    sums = f"bigint({times}) AS n", f"{_WHOLE_PART} * ({times}) AS enrollment"
+    return micro.selectExpr(*_ANSWER, f"{_REST} AS enrollment_rest", *sums, *kept)
 
 
 def tally_microdata(micro: DataFrame) -> DataFrame:
     """The tally of rows that are already clean, such as published or uploaded microdata."""
-    return micro.groupBy(*TALLY_KEY).agg(*named(n="count(*)"))
+    return net_tally(as_tally(micro))
 
 
-def net_tally(tally: DataFrame) -> DataFrame:
-    """Add up a tally in which a negative ``n`` takes rows back, and drop what nets to nothing."""
-    return tally.groupBy(*TALLY_KEY).agg(*named(n="sum(n)")).where("n != 0")
+def net_tally(tally: DataFrame, *further: str) -> DataFrame:
+    """Add up a tally, and any ``further`` counts in it, and drop the keys whose rows were all taken back."""
+    sums = named(**{name: f"sum({name})" for name in ("n", "enrollment", *further)})
+    return tally.groupBy(*TALLY_KEY).agg(*sums).where("n != 0")

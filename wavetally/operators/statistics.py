@@ -72,13 +72,13 @@ def also_overall(rows: DataFrame) -> DataFrame:
 
 
 def _grouped_counts(tally: DataFrame) -> DataFrame:
-    paired = "value IS NOT NULL AND enrollment_denominator > 0"
+    paired = "value IS NOT NULL AND enrollment_rest IS NOT NULL"
     return also_overall(tally).selectExpr(
         *INDICATOR_KEY,
         "value",
         "n",
         f"if({paired}, n, 0) AS n_paired",
-        f"if({paired}, enrollment_denominator * n, NULL) AS enrollment",
+        f"if({paired}, enrollment + enrollment_rest * n, NULL) AS enrollment",
     )
 
 

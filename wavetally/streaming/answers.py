@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wavetally.frames import derive, stack
+from wavetally.frames import derive
 from wavetally.functions.sql import is_in
 from wavetally.operators import facts
 from wavetally.operators.items import CODED_TYPES
-from wavetally.operators.micro import TALLY_KEY, net_tally
+from wavetally.operators.micro import TALLIED_COLUMNS, as_tally, net_tally
 from wavetally.operators.statistics import STATISTICS, all_statistics, summary_statistics
 from wavetally.operators.uploads import VERSION, accepted_answers
 from wavetally.schemas import ANSWER_KEY, INDICATOR_KEY, PERSON_KEY
@@ -52,13 +52,11 @@ def _keep_from_tally(
 
     def update(batch: DataFrame, earlier: Release | None, draft: Draft) -> None:
         changes = CURRENT_ANSWERS.upsert(batch, newest_wins(batch), earlier, draft)
-        tallies = [changes.selectExpr(*TALLY_KEY, "bigint(sign) AS n")]
-        if earlier:
-            tallies.append(earlier.read("tally"))
-        draft.write("tally", net_tally(stack(tallies)))
+        signed = as_tally(changes, "sign")
+        draft.write("tally", net_tally(signed.unionByName(earlier.read("tally")) if earlier else signed))
         draft.write(name, summarise(draft.read("tally")))
 
-    return publish_batches(answers.select("respondent_id", *TALLY_KEY, *VERSION), folder, update)
+    return publish_batches(answers.select("respondent_id", *TALLIED_COLUMNS, *VERSION), folder, update)
 
 
 def _overall_answers(

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from wavetally.config import SCHOOL
-from wavetally.frames import named, stack
+from wavetally.frames import named
 from wavetally.operators import schools
 from wavetally.operators.forms import pack_forms
 from wavetally.operators.items import Item, Questionnaire, questionnaires
-from wavetally.operators.micro import TALLY_KEY, microdata
+from wavetally.operators.micro import as_tally, microdata, net_tally
 from wavetally.operators.statistics import RATE_COLUMNS, also_overall, summary_statistics
 from wavetally.plans.microdata import append_microdata
 from wavetally.schemas import INDICATOR_KEY, SCHOOL_KEY
@@ -73,15 +73,13 @@ def keep_incident_rates(study: Study, forms: DataFrame, folder: str) -> DataStre
 
     def update(batch: DataFrame, earlier: Release | None, draft: Draft) -> None:
         changes = SCHOOL_SPANS.upsert(batch, _widen_spans(items), earlier, draft)
-        signed = _school_values(study, changes, "sign").selectExpr(
-            *TALLY_KEY, "sign AS n", f"if(missing_fix = '{schools.CONFLICT}', sign, 0) AS n_conflicts"
-        )
-        counts = stack([signed, earlier.read("tally")] if earlier else [signed]).groupBy(*TALLY_KEY)
-        sums = named(n="sum(n)", n_conflicts="sum(n_conflicts)")
-        draft.write("tally", counts.agg(*sums).where("n != 0"))
+        in_conflict = f"if(missing_fix = '{schools.CONFLICT}', sign, 0) AS n_conflicts"
+        signed = as_tally(_school_values(study, changes, "sign"), "sign", in_conflict)
+        counts = signed.unionByName(earlier.read("tally")) if earlier else signed
+        draft.write("tally", net_tally(counts, "n_conflicts"))
 
         tally = draft.read("tally")
-        conflicts = also_overall(tally).groupBy(*INDICATOR_KEY).agg(sums[1])
+        conflicts = also_overall(tally).groupBy(*INDICATOR_KEY).agg(*named(n_conflicts="sum(n_conflicts)"))
         rates = summary_statistics(tally, indicators).select(*INDICATOR_KEY, *RATE_COLUMNS)
         draft.write("incident_rates", rates.join(conflicts, list(INDICATOR_KEY)))
 
