@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from datetime import datetime, timezone
 from itertools import count
@@ -11,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tests.support import assert_same_rows, rows_of, stated
@@ -20,7 +22,7 @@ from wavetally.operators import joins
 from wavetally.plans.microdata import read_microdata
 from wavetally.sources.releases import Draft, find_release, unused_folders
 from wavetally.sources.small import small_frame
-from wavetally.streaming import fieldwork, intake, jobs, runner
+from wavetally.streaming import fieldwork, intake, jobs, replay, runner
 from wavetally.streaming.answers import CURRENT_ANSWERS
 from wavetally.streaming.keyed import KeyedTable, Merge, by_id_range
 
@@ -150,6 +152,52 @@ def test_a_batch_reads_only_the_partitions_it_touches_and_their_folders_stay_few
         assert len(release.folders("records")) <= len(others) + 4
 
 
+def _copy_rows(stream, output):
+    return runner.publish_batches(stream, output, lambda batch, earlier, draft: draft.append("rows", batch, earlier))
+
+
+def test_a_file_that_was_written_weeks_before_it_arrived_is_read(spark, tmp_path):
+    inbox, output = tmp_path / "inbox", str(tmp_path / "output")
+    stream = runner.read_inbox(spark, str(inbox), spark.range(1).schema)
+    for number, month in enumerate((11, 9)):
+        pq.write_table(pa.table({"id": [number]}), inbox / f"{number}.parquet")
+        written = datetime(2026, month, 1, tzinfo=timezone.utc).timestamp()
+        os.utime(inbox / f"{number}.parquet", (written, written))
+        runner.start(_copy_rows(stream, output)).awaitTermination()
+    assert rows_of(current_release(spark, output).read("rows")) == [(0,), (1,)]
+
+
+def test_a_table_of_several_files_is_replayed_where_it_lies_and_resumes(spark, tmp_path, monkeypatch):
+    location, output = str(tmp_path / "table"), str(tmp_path / "output")
+    spark.range(60, numPartitions=3).selectExpr("id", "int(id % 2) AS wave").write.partitionBy("wave").parquet(location)
+    tables = {"rows": replay.Recording(spark.read.parquet(location), location)}
+    monkeypatch.setattr(replay, "scratch_folder", lambda spark: pytest.fail("The table was copied"))
+    publish = Draft.publish
+
+    def first_only(draft, batch_id):
+        if batch_id:
+            raise InterruptedError("made-up crash")
+        publish(draft, batch_id=batch_id)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+        patch.setattr(Draft, "publish", first_only)
+        replay.replay(tables, "id", lambda streams: _copy_rows(streams["rows"], output))
+    assert 0 < current_release(spark, output).read("rows").count() < 60
+    replay.replay(tables, "id", lambda streams: _copy_rows(streams["rows"], output))
+    assert rows_of(current_release(spark, output).read("rows")) == [(number, number % 2) for number in range(60)]
+
+
+def test_appended_splits_keep_few_folders_and_every_row(spark, tmp_path):
+    release, n_folders = None, []
+    for number in range(9):
+        draft = Draft(spark, str(tmp_path))
+        draft.append_splits(spark.range(number, number + 1, numPartitions=1), F.lit("rows"), release, max_folders=2)
+        release = draft.publish()
+        n_folders.append(len(release.folders("rows")))
+    assert n_folders == [1, 2, 1, 2, 3, 2, 3, 4, 1]
+    assert rows_of(release.read("rows")) == [(number,) for number in range(9)]
+
+
 def test_a_keyed_table_reports_its_changes_and_survives_being_rewritten(spark, tmp_path):
     table = KeyedTable("records", ["key"], batches_per_rewrite=2)
     highest = Merge(["score"], "max(struct(score))", "greatest(stored, arrived)")

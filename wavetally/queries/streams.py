@@ -14,20 +14,24 @@ from wavetally.sources.releases import Release, current_release
 from wavetally.sources.scratch import lasting_scratch_folder, pin, scratch_folder
 from wavetally.streaming import answers, fieldwork, intake
 from wavetally.streaming.jobs import upload_job
-from wavetally.streaming.replay import replay
+from wavetally.streaming.replay import Recording, replay
 from wavetally.study import Study
 
 
 def _replay_uploads(spark: SparkSession, folder: str, job: str, output: str) -> Release:
     study = Study.from_folder(spark, folder)
     replay(
-        {"lines": study.sources.table("micro_uploads")},
+        {"lines": Recording(study.sources.table("micro_uploads"), study.sources.location("micro_uploads"))},
         "upload_id",
         lambda streams: upload_job(job, study, streams["lines"], output, UPLOAD_YEARS),
     )
     return current_release(spark, output)
 
 
+def _recorded_forms(study: Study, respondent: str) -> Recording:
+    return Recording(study.sources.raw_table(respondent), study.sources.listed(respondent, study.years[0]).location)
+
+
 def stream_upload_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The lines that the intake stream accepted and quarantined, by day of arrival and verdict."""
     with scratch_folder(spark) as output:
@@ -73,7 +77,7 @@ def stream_incident_rates(spark: SparkSession, folder: str) -> DataFrame:
     study = Study.from_folder(spark, folder).prepare([SCHOOL], schools=True)
     with scratch_folder(spark) as output:
         replay(
-            {SCHOOL: study.sources.raw_table(SCHOOL)},
+            {SCHOOL: _recorded_forms(study, SCHOOL)},
             "case_no",
             lambda forms: fieldwork.keep_incident_rates(study, forms[SCHOOL], output),
         )
@@ -85,7 +89,7 @@ def stream_answer_cleaning(spark: SparkSession, folder: str) -> DataFrame:
     study = Study.from_folder(spark, folder).prepare(PEOPLE, schools=True)
     with scratch_folder(spark) as output:
         replay(
-            {respondent: study.sources.raw_table(respondent) for respondent in PEOPLE},
+            {respondent: _recorded_forms(study, respondent) for respondent in PEOPLE},
             "case_no",
             lambda forms: fieldwork.clean_forms(study, forms, output),
         )

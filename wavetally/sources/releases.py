@@ -41,6 +41,9 @@ MAX_FOLDERS_PER_PART = 16
 # The partitioning of a table that is not split.
 ONE_PART = "0"
 
+# In a folder's name, this is followed by how often its rows have been merged.
+_TIER = ".merged-"
+
 _RELEASE_NAME = re.compile(r"release-(\d+)")
 
 
@@ -144,8 +147,14 @@ class Draft(Release):
         numbered.write.partitionBy("_part").parquet(f"{self.root}/{parent}")
         return [f"{parent}/{entry}" for entry in self._files.names_in(f"{self.root}/{parent}") if "=" in entry]
 
-    def append_splits(self, rows: DataFrame, table_name: Column, earlier: Release | None) -> None:
-        """Keep all tables of ``earlier``, and in one pass add each row to the table that it names."""
+    def append_splits(
+        self, rows: DataFrame, table_name: Column, earlier: Release | None, max_folders: int = MAX_FOLDERS_PER_PART
+    ) -> None:
+        """Keep all tables of ``earlier``, and in one pass add each row to the table that it names.
+
+        More than ``max_folders`` new folders of a table are merged into one, and such merged ones in turn.
+        Both the folders of a table and the times that a row is copied thus grow only logarithmically.
+        """
         parent = f"{self._name}/splits"
         rows.withColumn("table", table_name).write.partitionBy("table").parquet(f"{self.root}/{parent}")
         if earlier:
@@ -154,6 +163,17 @@ class Draft(Release):
             if (name := entry.removeprefix("table=")) != entry:
                 folders = [*(self.tables[name].folders if name in self else []), f"{parent}/{entry}"]
                 self.tables[name] = StoredTable(folders, "parquet", rows.schema.jsonValue())
+                self._merge_folders(name, max_folders)
+
+    def _merge_folders(self, name: str, max_folders: int, tier: int = 0) -> None:
+        table = self.tables[name]
+        alike = [folder for folder in table.folders if int(folder.partition(_TIER)[2] or 0) == tier]
+        if len(alike) > max_folders:
+            rows = self._read([f"{self.root}/{folder}" for folder in alike], table)
+            merged = self._store(f"{name}{_TIER}{tier + 1}", rows, table.format)
+            others = [folder for folder in table.folders if folder not in alike]
+            self.tables[name] = replace(table, folders=[*others, *merged.folders])
+            self._merge_folders(name, max_folders, tier + 1)
 
     def _store(self, folder_name: str, table: DataFrame, format: str) -> StoredTable:
         folder = f"{self._name}/{folder_name}"

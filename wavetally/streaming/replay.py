@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,22 +13,42 @@ from wavetally.frames import derive
 from wavetally.session import concurrently
 from wavetally.sources.files import FileSystem
 from wavetally.sources.scratch import scratch_folder
-from wavetally.streaming.runner import read_inbox, start
+from wavetally.streaming.runner import MAX_BYTES_PER_BATCH, file_reader, read_inbox, start
 
 INSTALMENTS = 3
 
+# Connects streams, by the names of their tables, to an output.
+Job = Callable[[Mapping[str, DataFrame]], DataStreamWriter]
 
-def replay(
-    tables: Mapping[str, DataFrame],
-    sent_by: str,
-    job: Callable[[Mapping[str, DataFrame]], DataStreamWriter],
-    instalments: int = INSTALMENTS,
-) -> None:
-    """Run ``job`` on streams that deliver every row of ``tables``, unchanged, in instalments.
 
-    Rows that agree in the column ``sent_by`` arrive together, in no particular order. The job
-    stops after each instalment and resumes from its checkpoint, as it would under a scheduler.
+class Recording(NamedTuple):
+    """All ``rows`` of the Parquet table at ``location``."""
+
+    rows: DataFrame
+    location: str
+
+
+def replay(tables: Mapping[str, Recording], sent_by: str, job: Job, instalments: int = INSTALMENTS) -> None:
+    """Run ``job`` on streams that deliver every row of ``tables``, unchanged, in several batches.
+
+    Tables with a file for each instalment are streamed where they lie, and a replay that was stopped
+    goes on when it is run again. A stream cannot divide a file, so other tables are first copied into
+    instalments, in which rows that agree in the column ``sent_by`` arrive together.
     """
+    if all(len(table.rows.inputFiles()) >= instalments for table in tables.values()):
+        start(job({name: _in_place(table, instalments) for name, table in tables.items()})).awaitTermination()
+    else:
+        _replay_copies({name: table.rows for name, table in tables.items()}, sent_by, job, instalments)
+
+
+def _in_place(table: Recording, instalments: int) -> DataFrame:
+    spark = table.rows.sparkSession
+    share = FileSystem(spark, table.location).size(table.location) // instalments + 1
+    return file_reader(spark, table.rows.schema, min(share, MAX_BYTES_PER_BATCH)).parquet(table.location)
+
+
+def _replay_copies(tables: Mapping[str, DataFrame], sent_by: str, job: Job, instalments: int) -> None:
+    """The job stops after each instalment and resumes from its checkpoint, as it would under a scheduler."""
     spark = next(iter(tables.values())).sparkSession
     with scratch_folder(spark) as scratch:
         files = FileSystem(spark, scratch)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from wavetally.errors import ValidationError
@@ -16,6 +16,9 @@ from wavetally.sources.small import fetch_rows
 # Bounds a batch, so that a large backlog is worked off in steps that can each be resumed.
 MAX_BYTES_PER_BATCH = 256 * 2**30
 
+# Spark silently skips a file that is this much older than the newest one it has read; by default a week.
+_MAX_FILE_AGE = "36500d"
+
 # Writes the tables of the next release, given a batch and the release before, if there is one.
 BatchUpdate = Callable[[DataFrame, Release | None, Draft], None]
 
@@ -23,10 +26,14 @@ BatchUpdate = Callable[[DataFrame, Release | None, Draft], None]
 def read_inbox(
     spark: SparkSession, folder: str, schema: StructType, max_bytes: int = MAX_BYTES_PER_BATCH
 ) -> DataFrame:
-    """The stream of Parquet files that appear anywhere below a folder, which need not exist yet."""
+    """The stream of Parquet files, of any age, that appear anywhere below a folder, which need not exist yet."""
     FileSystem(spark, folder).make_folder(folder)
-    reader = spark.readStream.schema(schema)
-    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=max_bytes).parquet(folder)
+    return file_reader(spark, schema, max_bytes).parquet(folder, recursiveFileLookup=True)
+
+
+def file_reader(spark: SparkSession, schema: StructType, max_bytes: int) -> DataStreamReader:
+    """Reads every file once, in batches of at most ``max_bytes`` or else of a single file."""
+    return spark.readStream.schema(schema).options(maxBytesPerTrigger=max_bytes, maxFileAge=_MAX_FILE_AGE)
 
 
 def parts_touched(rows: DataFrame, part: str) -> set[int]:
