@@ -173,3 +173,25 @@ def test_a_third_wave_of_forms_needs_only_more_definitions(spark, odd_folder, tm
 def test_ambiguous_local_headers_fall_back_on_the_names():
     labels = {"a": "Same", "b": "same", "c": "D", "d": "", "e": "E"}
     assert unambiguous_headers(list("abcdef"), labels) == ["a", "b", "c", "d", "E", "f"]
+
+
+@pytest.mark.parametrize(
+    ("last_header", "last_cell", "line_breaks", "is_split"),
+    [
+        ("q1", "3", True, True),
+        ("remark", '"a, ""b"""', False, True),
+        ("remark", '"a\r\nb"', True, False),
+        ('"q\r\n1"', "3", True, False),
+    ],
+)
+def test_a_raw_csv_file_is_split_unless_a_cell_may_span_lines(
+    spark, tmp_path, setting, last_header, last_cell, line_breaks, is_split
+):
+    setting("spark.sql.files.maxPartitionBytes", "2000")
+    lines = [f"case_no,schid,{last_header}", *(f"{number},7,{last_cell}" for number in range(500))]
+    (tmp_path / "schools.csv").write_bytes("\r\n".join(lines).encode("utf-8-sig"))
+    file = RawFile("school", 2025, str(tmp_path / "schools.csv"), "csv", line_breaks)
+    rows = Sources(spark, [file], {}).raw_file("school", 2025)
+    assert rows_of(rows, "case_no", "schid") == [(number, 7) for number in range(500)]
+    assert len({row[2] for row in rows.collect()}) == 1
+    assert (len(set(rows.selectExpr("spark_partition_id()").collect())) > 1) == is_split

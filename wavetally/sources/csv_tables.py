@@ -79,9 +79,12 @@ def _reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.options(header=True, multiLine=True, mode="FAILFAST", **_DIALECT)
 
 
-def read_csv(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
-    """Read tables of one layout as one. Columns go by position; a malformed row is an error."""
-    return _reader(spark).schema(schema).csv(list(folders))
+def read_csv(spark: SparkSession, folders: Sequence[str], schema: StructType, *, line_breaks: bool = True) -> DataFrame:
+    """Read tables of one layout as one. Columns go by position; a malformed row is an error.
+
+    A file whose cells may hold ``line_breaks`` is read by one task. Any other is split as its size calls for.
+    """
+    return _reader(spark).schema(schema).csv(list(folders), multiLine=line_breaks)
 
 
 def text_schema(columns: Sequence[str]) -> StructType:

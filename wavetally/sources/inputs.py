@@ -39,13 +39,15 @@ _SMALLEST_SPLIT = 4 * 2**20
 class RawFile:
     """The wide file of one respondent type, or of the registry, in one wave.
 
-    Several waves may share a location, whose ``survey_year`` column then tells them apart.
+    Several waves may share a location, whose ``survey_year`` column then tells them apart. A CSV file is
+    split among tasks if it has numbers only, or if its remarks are declared to have no ``line_breaks``.
     """
 
     respondent: str
     survey_year: int
     location: str
     format: str = "parquet"
+    line_breaks: bool = True
 
 
 def raw_table_name(respondent: str) -> str:
@@ -172,4 +174,6 @@ class Sources:
             return self.spark.read.format(file.format).load(file.location)
         header = read_header(self.spark, file.location)
         fields = [T.StructField(name, _CSV_TYPES.get(name, T.DoubleType())) for name in header]
-        return read_csv(self.spark, [file.location], T.StructType(fields))
+        has_text = any(field.dataType == T.StringType() for field in fields)
+        line_breaks = (file.line_breaks and has_text) or any(mark in "".join(header) for mark in "\r\n")
+        return read_csv(self.spark, [file.location], T.StructType(fields), line_breaks=line_breaks)

@@ -16,8 +16,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 @cache
-def _local_folder() -> str:
-    return tempfile.mkdtemp(prefix="wavetally-")
+def _local_folder() -> tempfile.TemporaryDirectory[str]:
+    """A folder of this program's own, which goes when the program ends."""
+    return tempfile.TemporaryDirectory(prefix="wavetally-", ignore_cleanup_errors=True)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder:
         return folder
     if spark.sparkContext.master.startswith("local"):
-        return _local_folder()
+        return _local_folder().name
     raise SourceError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
 
 
