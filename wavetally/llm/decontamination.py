@@ -39,10 +39,11 @@ def mark_contamination(
     once, and an item without an id hits words but is not listed.
     """
     found = _find_overlaps(documents, benchmark, window_words, gram_words)
-    marked = attach(documents, document_key(), broadcast_if_small(found))
+    # Counting first keeps the texts out of the join for callers who only want the figures.
+    counted = documents.withColumn("n_words", F.regexp_count(text_of(), F.lit(WORD)).cast("long"))
+    marked = attach(counted, document_key(), broadcast_if_small(found))
     return marked.withColumns(
         {
-            "n_words": F.regexp_count(text_of(), F.lit(WORD)).cast("long"),
             "n_hit": F.coalesce("n_hit", F.lit(0)),
             "hit_spans": F.coalesce("hit_spans", F.array()),
             "item_ids": F.coalesce("item_ids", F.array()),
