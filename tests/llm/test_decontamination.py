@@ -90,6 +90,13 @@ def test_dropping_keeps_clean_rows_as_they_are(spark):
     assert sorted(row["doc_id"] for row in collect_intact(kept)) == [2, 3]
 
 
+def test_only_ascii_characters_other_than_letters_and_digits_part_words(spark):
+    texts = [(code, f"one{chr(code)}two") for code in (*range(0x180), 0x2028, 0x3000, 0x1F600)]
+    marked = mark_contamination(table(spark, texts), table(spark, [(1, "one two")], ITEMS))
+    counts = {code: len(words_of(text)) for code, text in texts}
+    assert set(rows_of(marked, "doc_id", "n_words", "contaminated")) == {(*it, it[1] == 2) for it in counts.items()}
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     marked = mark_contamination(table(spark, [(1, "two words")]), table(spark, [], ITEMS))
     assert rows_of(marked, "n_words", "n_hit", "item_ids", "contaminated") == [(2, 0, [], False)]

@@ -20,8 +20,9 @@ from wavetally.llm.columns import ascii_lower, attach, broadcast_if_small, docum
 from wavetally.sources.scratch import pin
 from wavetally.sources.small import fetch_rows
 
-# A run of ASCII letters, digits and characters outside ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A run of ASCII letters, digits and characters outside ASCII. The separators are listed one by one,
+# because the JVM looks such a class up in a table and is several times slower at testing ranges.
+WORD = "[^{}]+".format("".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()))
 
 
 def mark_contamination(
