@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import pytest
@@ -33,6 +34,11 @@ PAGES = {
     "<style><!-- #y{display:block}P.w.x,.z{display:none}.x{display:block} --></style>"
     "<p class='w x'>a<p class=x>b<p id=y class=z>c<div class='w x'>d": "b\n\nc\n\nd",
     "<style>p:hover,nav p,,p[x]{display:none}</style><p>a": "a",
+    "<style>nav .sub{display:none}</style><nav>a<div><p class=sub>b</div></nav><p class=sub>c": "a\n\nc",
+    "<style>.x > b,body>i{display:none}</style><p class=x><b>a</b><u><b>b</b></u><i>c</i></p><i>d</i>": "bc",
+    "<style>.on .x{display:block}.x{display:none}</style><div class=on><p class=x>a</div><p class='on x'>b": "a",
+    "<style>b+i,b~i,b>>i,>i,b>,i.,i#{display:none}</style><b>a<i>b</i></b><i>c</i>": "abc",
+    "<details>a<summary>b</summary><p>c</details><details open><summary>d</summary>e</details>": "b\nd\ne",
     "<ol reversed><li>a<li hidden>b<li>c</ol><ol reversed start=9><li>d<li>e</ol>": "2. a\n1. c\n\n9. d\n8. e",
     f"<title>&#{'9' * 5_000};</title>&#{'9' * 5_000}; &#{'0' * 5_000}65; &#{'0' * 5_000};": "\ufffd A \ufffd",
     "<ol><li hidden>a<li>b</ol><b hidden><div>c</b></div>d": "1. b\n\nd",
@@ -64,9 +70,22 @@ def test_no_jumble_of_visible_tags_loses_or_repeats_a_word(tags):
     assert Counter(words) == Counter(f"w{number}" for number in range(len(tags)))
 
 
+@settings(max_examples=500, deadline=None, database=None)
+@given(
+    st.lists(st.sampled_from("biu"), max_size=8),
+    st.lists(st.tuples(st.sampled_from(" >"), st.sampled_from("biu")), min_size=1, max_size=4),
+)
+def test_nested_selectors_hide_just_the_elements_whose_ancestors_fit(path, steps):
+    selector = "body" + "".join(map("".join, steps))
+    ancestry = re.compile("".join((".*" if combinator == " " else "") + name for combinator, name in steps))
+    html = f"<style>{selector}{{display:none}}</style>" + "".join(f"<{name}>{at}" for at, name in enumerate(path))
+    shown = [at for at in range(len(path)) if not ancestry.match("".join(path[: at + 1]))]
+    assert render(parse(html)) == "".join(map(str, shown))
+
+
 @pytest.mark.parametrize("level", ["<div>x ", "<b>x </i>", "<ul><li>x ", "<table><td>x "])
 def test_deep_nesting_neither_overflows_nor_blows_up(level):
-    text = render(parse(level * 10_000))
+    text = render(parse("<style>nav div, div div > nav {display:none}</style>" + level * 10_000))
     assert text.count("x") == 10_000 and len(text) < 500_000
 
 

@@ -17,8 +17,8 @@ def extract_text(pages: DataFrame, column: str = "html") -> DataFrame:
 
     Blocks start new lines, and paragraphs and headings have a blank line around them. List items are
     marked and indented, table cells are padded into columns, and ``pre`` keeps its white space.
-    Navigation and footers are visible, and so are kept. Scripts, comments, and whatever attributes or
-    simple style rules hide, are not.
+    Navigation and footers are visible, and so are kept. Scripts, comments, the content of closed
+    ``details``, and whatever attributes or style rules hide, are not.
 
     Any string is a page: missing tags are implied, stray ones are ignored, and nesting may be of any
     depth. A null or empty page has the empty text, and repeated rows each get the same result.

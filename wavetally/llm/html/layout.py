@@ -90,7 +90,7 @@ _Step = Iterator["_Step"]
 def render(page: Page) -> str:
     """All visible text of a page."""
     box = _Box()
-    steps = [_content(page.body, _Context(Styles(page.style_sheets), box))]
+    steps = [_content(page.body, _Context(Styles.for_body(page.style_sheets), box))]
     while steps:
         if (inner := next(steps[-1], None)) is None:
             steps.pop()
@@ -115,6 +115,10 @@ def _element(element: Element, context: _Context) -> _Step:
     if name == "br":
         box.end_line(even_if_empty=True)
         return
+    if (styles := context.styles.inside(element)) is not context.styles:
+        context = replace(context, styles=styles)
+    if name == "details" and "open" not in element.attributes:
+        element = replace(element, children=_children(element, "summary")[:1])
     if style.get("visibility") in ("visible", "hidden", "collapse"):
         context = replace(context, visible=style["visibility"] == "visible")
     if name in elements.PREFORMATTED or "white-space" in style:
@@ -130,6 +134,10 @@ def _element(element: Element, context: _Context) -> _Step:
     box.end_line(margin=margin)
 
 
+def _children(element: Element, name: str) -> list[Element]:
+    return [child for child in element.children if not isinstance(child, str) and child.name == name]
+
+
 def _number(element: Element, attribute: str, default: int) -> int:
     found = _NUMBER.match(element.attributes.get(attribute, ""))
     return int(found[1]) if found else default
@@ -139,8 +147,7 @@ def _list(element: Element, context: _Context) -> _Step:
     if element.name != "ol":
         numbering = _Numbering(None)
     elif "reversed" in element.attributes:
-        items = (child for child in element.children if not isinstance(child, str) and child.name == "li")
-        n_shown = sum(context.styles.of(item).get("display") != "none" for item in items)
+        n_shown = sum(context.styles.of(item).get("display") != "none" for item in _children(element, "li"))
         numbering = _Numbering(_number(element, "start", n_shown), -1)
     else:
         numbering = _Numbering(_number(element, "start", 1))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from wavetally.llm.html import elements
@@ -11,8 +12,10 @@ from wavetally.llm.html.tree import Element
 
 _COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)|<!--|-->", re.DOTALL)
 _DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility|white-space)\s*+:\s*+([a-z-]++)[^;!]*+(!\s*+important)?")
-_SELECTOR = re.compile(r"([a-zA-Z][\w-]*+)?((?:[.#][\w-]++)*+)")
-_CLASS_OR_ID = re.compile(r"[.#][\w-]+")
+_COMPOUND = r"[.#a-zA-Z][\w-]*+(?:[.#][\w-]++)*+"
+_SELECTOR = re.compile(rf"{_COMPOUND}(?:\s*+>?\s*+{_COMPOUND})*+")
+_COMBINED = re.compile(rf"\s*+(>?)\s*+({_COMPOUND})")
+_MARK = re.compile(r"[.#][\w-]*|[\w-]+")
 
 
 class _Declaration(NamedTuple):
@@ -45,23 +48,61 @@ def _outermost_rules(sheets: Iterable[str]) -> Iterator[tuple[str, str]]:
                     yield from ((selector.strip(), text) for selector in selectors.split(","))
 
 
+@dataclass(eq=False)
+class _Selector:
+    """What a selector declares, and the longer ones that go on to a child or to any descendant.
+
+    Those are filed under the last tag, class or id that they ask of it, and then under all of them.
+    """
+
+    declarations: list[_Declaration] = field(default_factory=list)
+    children: dict[str, dict[frozenset[str], _Selector]] = field(default_factory=dict)
+    descendants: dict[str, dict[frozenset[str], _Selector]] = field(default_factory=dict)
+
+    def add_rule(self, text: str, block: str, number: int) -> None:
+        selector, n_tags = self, 0
+        for is_child, compound in _COMBINED.findall(text):
+            marks = [mark if mark[0] in ".#" else mark.lower() for mark in _MARK.findall(compound)]
+            longer = selector.children if is_child else selector.descendants
+            selector = longer.setdefault(marks[-1], {}).setdefault(frozenset(marks), _Selector())
+            n_tags += compound[0] not in ".#"
+        declared = _declarations(block, (text.count("#"), text.count("."), n_tags), number)
+        selector.declarations = _winners([*selector.declarations, *declared])
+
+
+@dataclass(frozen=True)
 class Styles:
-    """The rules of a page's style sheets that select by an element's own tag, classes and id.
+    """A page's style rules at one place in its tree: the selectors that its ancestors and its parent fit.
 
-    They cascade as in a browser: by ``!important``, then by specificity, then by order. Rules inside
+    Selectors of tags, classes and ids are understood, with descendant and child combinators. They
+    cascade as in a browser: by ``!important``, then by specificity, then by order. Rules inside
     ``@media`` and the like hold only at times, and are left out.
     """
 
-    def __init__(self, sheets: Iterable[str]) -> None:
-        # Filed under the last part of their selector, and then under all of its parts.
-        self._rules: dict[str, dict[frozenset[str], list[_Declaration]]] = {}
+    of_ancestors: frozenset[_Selector] = frozenset()
+    of_parent: frozenset[_Selector] = frozenset()
+    has_combinators: bool = True
+
+    @classmethod
+    def for_body(cls, sheets: Iterable[str]) -> Styles:
+        """The rules of some style sheets, for the children of the body."""
+        root = _Selector()
         for number, (selector, block) in enumerate(_outermost_rules(sheets)):
-            if selector and (found := _SELECTOR.fullmatch(selector)):
-                tags = [found[1].lower()] if found[1] else []
-                parts = tags + _CLASS_OR_ID.findall(found[2])
-                specificity = (selector.count("#"), selector.count("."), len(tags))
-                alike = self._rules.setdefault(parts[-1], {}).setdefault(frozenset(parts), [])
-                alike[:] = _winners([*alike, *_declarations(block, specificity, number)])
+            if _SELECTOR.fullmatch(selector):
+                root.add_rule(selector, block, number)
+        firsts = [selector for alike in root.descendants.values() for selector in alike.values()]
+        has_combinators = any(selector.children or selector.descendants for selector in firsts)
+        outermost = cls(frozenset([root] if firsts else []), has_combinators=has_combinators)
+        return outermost.inside(Element("html")).inside(Element("body"))
+
+    def inside(self, element: Element) -> Styles:
+        """The rules for an element's children. Handing matches down spares each a search of its ancestors."""
+        fitting = self._fitting(element) if self.has_combinators else []
+        if not fitting and not self.of_parent:
+            return self
+        lasting = {selector for selector in fitting if selector.descendants} - self.of_ancestors
+        of_ancestors = self.of_ancestors | lasting if lasting else self.of_ancestors
+        return Styles(of_ancestors, frozenset(selector for selector in fitting if selector.children))
 
     def of(self, element: Element) -> dict[str, str]:
         """The element's own ``display``, ``visibility`` and ``white-space``, as far as they are set."""
@@ -70,20 +111,22 @@ class Styles:
             return {"display": "none"}
         is_hidden = "hidden" in attributes or (name == "dialog" and "open" not in attributes)
         style = {"display": "none"} if is_hidden else {}
-        declared = list(self._matching(element)) if self._rules else []
+        declared = [it for selector in self._fitting(element) for it in selector.declarations]
         if "style" in attributes:
             declared += _declarations(attributes["style"])
         if declared:
             style.update((it.property, it.value) for it in _winners(declared))
         return style
 
-    def _matching(self, element: Element) -> Iterator[_Declaration]:
-        classes = (f".{it}" for it in element.attributes.get("class", "").split())
-        marks = {element.name, f"#{element.attributes.get('id', '')}", *classes}
-        for mark in marks:
-            for needed, declarations in self._rules.get(mark, {}).items():
-                if needed <= marks:
-                    yield from declarations
+    def _fitting(self, element: Element) -> list[_Selector]:
+        if not self.of_ancestors:
+            return []
+        marks = {element.name, *(f".{it}" for it in element.attributes.get("class", "").split())}
+        if element.attributes.get("id"):
+            marks.add(f"#{element.attributes['id']}")
+        waiting = [*(it.descendants for it in self.of_ancestors), *(it.children for it in self.of_parent)]
+        filed = (entry for longer in waiting for mark in marks for entry in longer.get(mark, {}).items())
+        return [selector for needed, selector in filed if needed <= marks]
 
 
 def _winners(declared: Iterable[_Declaration]) -> list[_Declaration]:
