@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tests.support import assert_same_rows, rows_of, stated
 from wavetally import Study, current_release, schemas
 from wavetally.config import PEOPLE
+from wavetally.errors import SourceError
 from wavetally.operators import joins
 from wavetally.plans.microdata import read_microdata
 from wavetally.sources.releases import Draft, find_release, unused_folders
@@ -152,6 +153,22 @@ def test_a_batch_reads_only_the_partitions_it_touches_and_their_folders_stay_few
         assert len(release.folders("records")) <= len(others) + 4
 
 
+def test_a_keyed_table_refuses_to_go_on_under_another_partitioning(spark, tmp_path):
+    highest = Merge(["score"], "max(struct(score))", "greatest(stored, arrived)")
+    rows = spark.range(20).selectExpr("id", "2025 AS survey_year", "1 AS score")
+
+    def upsert(n_parts):
+        table = KeyedTable("records", ["id", "survey_year"], part=by_id_range("id", 1, n_parts))
+        earlier, draft = find_release(spark, str(tmp_path)), Draft(spark, str(tmp_path))
+        table.upsert(rows, highest, earlier, draft)
+        return table.read(draft.publish())
+
+    upsert(2)
+    with pytest.raises(SourceError, match="is partitioned by"):
+        upsert(3)
+    assert upsert(2).count() == 20
+
+
 def _copy_rows(stream, output):
     return runner.publish_batches(stream, output, lambda batch, earlier, draft: draft.append("rows", batch, earlier))
 

@@ -49,11 +49,15 @@ _RELEASE_NAME = re.compile(r"release-(\d+)")
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A manifest's entry for one table. The folders are relative to the published folder."""
+    """A manifest's entry for one table. The folders are relative to the published folder.
+
+    A table that grows batch by batch also records ``part``, the expression that numbers its partitions.
+    """
 
     folders: Sequence[str]
     format: str
     schema: Mapping[str, Any]
+    part: str | None = None
 
 
 class Release:
@@ -128,12 +132,15 @@ class Draft(Release):
 
         The expression ``part`` gives each row's partition, a whole number. Partitions that come to have
         more than ``max_folders`` are rewritten, and ``condense`` may then leave rows of theirs out.
+        Another ``part`` than the table began with is an error, as lookups would then miss stored rows.
         """
         before = earlier.tables[name].folders if earlier and name in earlier else []
         if part != ONE_PART and not all("=" in folder for folder in before):
             raise SourceError(f"The table {name} in {self.root} has no partitions; start anew in another folder")
+        if before and earlier.tables[name].part not in (None, part):
+            raise SourceError(f"The table {name} in {self.root} is partitioned by {earlier.tables[name].part}")
         added = self._store_parts(f"{name}_added", rows, part)
-        table = self.tables[name] = StoredTable([*before, *added], "parquet", rows.schema.jsonValue())
+        table = self.tables[name] = StoredTable([*before, *added], "parquet", rows.schema.jsonValue(), part)
         n_folders = Counter(map(_part_of, table.folders))
         if crowded := {number for number, count in n_folders.items() if count > max_folders}:
             rewritten = self._store_parts(name, condense(self.read_parts(name, crowded)), part)
