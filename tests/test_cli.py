@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import shutil
 
+import pytest
+
 from tests.support import copy_study, read_csv_files, rows_of, sample_folder
 from wavetally import current_release, schemas
 from wavetally.cli import BAD_INPUT, CHECK_FAILED, SUCCESS, main
@@ -65,10 +67,11 @@ def test_a_catalog_and_uploads_make_a_delivery(spark, odd_folder, tmp_path):
     assert "micro_student_2025" in tables and "micro_student_2026" not in tables
 
 
-def test_uploads_may_be_microdata_files(spark, delivery, tmp_path):
+@pytest.mark.parametrize("options", [[], ["--no-line-breaks"]])
+def test_uploads_may_be_microdata_files(spark, delivery, tmp_path, options):
     rows = [f"2026,student,1,5,{answer},,1," for answer in ("S_JOY_01,2", "S_JOY_01,4", "UNKNOWN,4")]
     (tmp_path / "upload.csv").write_text("\r\n".join([",".join(schemas.MICRO.names), *rows]), "utf-8-sig")
-    assert main(["add-waves", f"{tmp_path}/upload.csv", delivery.root, "--csv"]) == SUCCESS
+    assert main(["add-waves", f"{tmp_path}/upload.csv", delivery.root, "--csv", *options]) == SUCCESS
     extended = current_release(spark, delivery.root)
     assert rows_of(extended.read("micro_student_2026"), "respondent_id", "value") == [("1", 4)]
     assert rows_of(extended.read("quarantine"), "verdict") == [("unknown_indicator",)]

@@ -24,6 +24,7 @@ from wavetally.sources.csv_tables import read_csv, read_header, text_schema, wri
 from wavetally.sources.releases import Draft, find_release, unused_folders
 from wavetally.sources.scratch import scratch_folder, shared_folder
 from wavetally.sources.small import small_frame
+from wavetally.sources.uploads import read_uploaded_csv
 
 
 def garbled_texts():
@@ -195,3 +196,20 @@ def test_a_raw_csv_file_is_split_unless_a_cell_may_span_lines(
     assert rows_of(rows, "case_no", "schid") == [(number, 7) for number in range(500)]
     assert len({row[2] for row in rows.collect()}) == 1
     assert (len(set(rows.selectExpr("spark_partition_id()").collect())) > 1) == is_split
+
+
+def test_uploaded_files_keep_their_row_order_when_they_are_split_among_tasks(spark, setting, tmp_path):
+    setting("spark.sql.files.maxPartitionBytes", "2000")
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    sizes = {"1": 300, "2": 170}
+    for respondent, size in sizes.items():
+        rows = [f"2026,student,{respondent},5,S_JOY_01,{value},,1," for value in range(size)]
+        (tmp_path / f"{respondent}.csv").write_text("\r\n".join([",".join(schemas.MICRO.names), *rows]), "utf-8-sig")
+
+    whole, split = (read_uploaded_csv(spark, str(tmp_path), line_breaks=it) for it in (True, False))
+    assert split.selectExpr("spark_partition_id()").distinct().count() > len(sizes)
+    assert_same_rows(split.drop("line_id"), whole.drop("line_id"))
+    lines = rows_of(split, "line_id", "respondent_id", "value")
+    assert len({line_id for line_id, _, _ in lines}) == sum(sizes.values())
+    for respondent, size in sizes.items():
+        assert [value for _, sender, value in lines if sender == respondent] == list(range(size))

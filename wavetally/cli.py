@@ -48,7 +48,7 @@ def _study(spark: SparkSession, args: Namespace) -> Study:
 
 def _uploads(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.csv:
-        return read_uploaded_csv(spark, args.uploads)
+        return read_uploaded_csv(spark, args.uploads, line_breaks=not args.no_line_breaks)
     return Sources(spark, [], {"micro_uploads": args.uploads}).table("micro_uploads")
 
 
@@ -226,6 +226,9 @@ def _parser() -> argparse.ArgumentParser:
             _years_option(subparser, "--form-years", FORM_WAVES, "the waves in a study's folder")
         if "uploads" in paths:
             subparser.add_argument("--csv", action="store_true", help="the uploads are microdata CSV files")
+            subparser.add_argument(
+                "--no-line-breaks", action="store_true", help="no CSV cell spans lines, so large files may be split"
+            )
         return subparser
 
     add("build", build, "study", "delivery").add_argument(

@@ -7,23 +7,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wavetally import schemas
 from wavetally.errors import SourceError
+from wavetally.frames import derive
 from wavetally.sources.csv_tables import read_csv
+from wavetally.sources.scratch import pin
 
 
-def read_uploaded_csv(spark: SparkSession, location: str) -> DataFrame:
+def read_uploaded_csv(spark: SparkSession, location: str, *, line_breaks: bool = True) -> DataFrame:
     """Upload lines from CSV files in the layout of the delivered microdata, under any headers.
 
     Each file is one upload, whose version is the time at which it was last changed. Within a file,
-    a later row supersedes an earlier one.
+    a later row supersedes an earlier one. A file whose cells may hold ``line_breaks`` is read by one
+    task. Any other is split as its size calls for.
     """
     try:
-        rows = read_csv(spark, [location], schemas.MICRO)
+        rows = read_csv(spark, [location], schemas.MICRO, line_breaks=line_breaks)
     except AnalysisException as error:
         raise SourceError(f"Cannot read uploads at {location}") from error
-    return rows.selectExpr(
+    lines = rows.selectExpr(
+        "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS line_id",
         "xxhash64(_metadata.file_path) AS upload_id",
         "_metadata.file_modification_time AS exported_at",
         "_metadata.file_modification_time AS received_at",
         *schemas.MICRO.names,
     )
+    if line_breaks:
+        return lines.drop("split_start")
+    # Tasks take a file's splits in any order, so its lines are numbered again after a distributed sort.
+    in_file_order = lines.orderBy("upload_id", "split_start", "line_id").drop("split_start")
+    return pin(derive(in_file_order, line_id="monotonically_increasing_id()"))
