@@ -54,6 +54,12 @@ def sizes_of(values: pa.Array) -> np.ndarray:
     return sizes.fill_null(0).to_numpy().astype(np.int64)
 
 
+def list_array(values: np.ndarray, sizes: np.ndarray, is_null: np.ndarray | None = None) -> pa.Array:
+    """Lists of the given sizes, cut from ``values`` in order."""
+    offsets = pa.array(np.append(0, np.cumsum(sizes)), pa.int32())
+    return pa.ListArray.from_arrays(offsets, values, mask=None if is_null is None else pa.array(is_null))
+
+
 def slices_of(values: pa.Array) -> Iterator[slice]:
     """The parts of a column to work on one after the other. No value is ever cut."""
     return even_slices(sizes_of(values), SLICE_SIZE)

@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 from wavetally.frames import unused_name
 from wavetally.functions.sql import quoted
 from wavetally.operators.joins import Salts
+from wavetally.sources.scratch import pin
 
 MAX_BROADCAST_BYTES = 32 << 20
 
+# Any key outside this many most frequent ones holds less than a ten-thousandth of the rows.
+FREQUENT_KEYS = 10_000
+
 # About what a row of a hash table takes beyond its content.
 _ROW_OVERHEAD_BYTES = 64
 
@@ -40,6 +44,17 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
 
 
+def join_counted(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """Join stored rows to a stored ``table`` with one short row per key, whose ``count`` says how many have it.
+
+    The rows of the most frequent keys are served by a broadcast of fixed size, and only the others are
+    shuffled. No key that reaches the shuffle can hold more than a sliver of the rows.
+    """
+    frequent = pin(table.orderBy(F.desc("count")).limit(FREQUENT_KEYS))
+    others = rows.join(F.broadcast(frequent.select(*keys)), list(keys), "anti")
+    return rows.join(F.broadcast(frequent), list(keys)).union(others.join(table, list(keys), how))
+
+
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Add each field of a struct expression as a column."""
     name = unused_name("record", rows)
