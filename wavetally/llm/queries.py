@@ -13,16 +13,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavetally.llm.chat import ChatTemplate, expand_by_size
-from wavetally.llm.columns import text_of
+from wavetally.llm.columns import text_of, with_fields
 from wavetally.llm.decontamination import mark_contamination
+from wavetally.llm.digests import digest_id_lists
 from wavetally.llm.html import extract_text
+from wavetally.llm.jaccard import group_similar
 from wavetally.llm.quality import judge_documents, measure_documents
 from wavetally.llm.sharding import assign_shards
 from wavetally.llm.simhash import group_near_duplicates
 from wavetally.llm.suffixes import kept_bytes, mark_repeats
 from wavetally.llm.tokenizer import PieceModel, encode_and_decode
 from wavetally.llm.toxicity import fit_toxicity, score_toxicity
+from wavetally.llm.trie import build_prefix_trie
 from wavetally.llm.url_filters import ALLOW, BLOCK, UNWANTED_PATTERNS, judge_urls, url_rules
+from wavetally.llm.whitening import fit_whitening, identity_error, whiten
 from wavetally.sources.scratch import pin
 
 SQL_FOLDER = Path(__file__).parent / "sql"
@@ -30,6 +34,7 @@ SQL_FOLDER = Path(__file__).parent / "sql"
 TOKENIZER_FILE = "piece_bpe_32k.model"
 N_SHARDS = 8
 N_FOLDS = 5
+N_COMPONENTS = 8
 SITE_RULES = {
     "org/": ALLOW,
     "example.org/es/": BLOCK,
@@ -146,6 +151,38 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return extract_text(read_table(spark, folder, "pages")).select("page_id", "url", "title", "text")
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of 3-word shingles, and the first document that steps of 90 percent overlap lead to."""
+    return group_similar(read_table(spark, folder, "documents"))
+
+
+def whitening_report(vectors: DataFrame) -> DataFrame:
+    """For each sound ``embedding`` and each of eight components, its ``whitened`` value and figures of the fit.
+
+    Other columns of ``vectors`` are repeated for every component.
+    """
+    fitted = fit_whitening(vectors, N_COMPONENTS)
+    whitened = whiten(vectors, fitted)
+    explained = F.array(*map(F.lit, fitted.explained.tolist())).cast("array<double>")
+
+    def entry(value: Column, at: Column) -> Column:
+        return F.struct((at + 1).alias("component"), value.alias("whitened"), explained[at].alias("explained"))
+
+    figures = {"n": F.lit(fitted.n).cast("long"), "identity_error": F.lit(identity_error(whitened))}
+    return with_fields(whitened, F.explode(F.transform("whitened", entry))).withColumns(figures).drop("embedding")
+
+
+def shared_prefixes(turns: DataFrame, conv_ids: DataFrame | None = None) -> DataFrame:
+    """The nodes of the conversations' trie, with a byte counted as a token and a digest of who ends at each."""
+    trie = build_prefix_trie(turns, conv_ids)
+    digests = digest_id_lists(trie.ends, ["conv_id", "depth"], "member_id")
+    return trie.nodes.join(digests, ["conv_id", "depth"], "left").select(
+        *("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves"),
+        F.col("saved_bytes").alias("saved_tokens"),
+        F.coalesce("sha256", _sha256(F.lit(""))).alias("ends_sha256"),
+    )
+
+
 def chat_round_trip(turns: DataFrame) -> DataFrame:
     """Expand conversations into examples, and read each one's turns and trainable text back from those."""
     template = ChatTemplate()
