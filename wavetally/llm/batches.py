@@ -21,12 +21,12 @@ SLICE_SIZE = 4 << 20
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def prepare_workers(spark: SparkSession) -> None:
-    """Send this code along with the tasks, and keep their batches small unless the session has its own limit.
+def limit_batches(spark: SparkSession) -> None:
+    """Have a session send small batches to Python from now on, unless it has its own limit.
 
-    Both the JVM and Python hold several copies of a batch, outside the heap that Spark manages.
+    Both the JVM and Python hold several copies of a batch, outside the heap that Spark manages. This is for
+    whole jobs to call; no operator changes a session's limit.
     """
-    ship_code_with_tasks()
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, str(SLICE_SIZE))
 
@@ -73,7 +73,7 @@ def map_batches(column: Column, convert: Callable[[pa.Array], pa.Array], returns
             for part in slices_of(batch):
                 yield convert(batch[part])
 
-    prepare_workers(SparkSession.active())
+    ship_code_with_tasks()
     # Spark copies a call that it takes for deterministic into every expression that uses its result.
     return F.arrow_udf(run, from_arrow_type(returns)).asNondeterministic()(column)
 
@@ -89,5 +89,5 @@ def map_rows(
     returns: pa.Schema,
 ) -> DataFrame:
     """Turn the batches of each partition into any number of rows of the schema ``returns``."""
-    prepare_workers(rows.sparkSession)
+    ship_code_with_tasks()
     return rows.mapInArrow(convert, from_arrow_schema(returns))

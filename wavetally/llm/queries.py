@@ -12,6 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wavetally.llm.batches import limit_batches
 from wavetally.llm.chat import ChatTemplate, expand_by_size
 from wavetally.llm.columns import text_of, with_fields
 from wavetally.llm.decontamination import mark_contamination
@@ -78,6 +79,7 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's token ids, and the text that they decode to."""
+    limit_batches(spark)
     coded = encode_and_decode(F.col("text"), standard_tokenizer())
     documents = read_table(spark, folder, "documents").select("doc_id", coded.alias("coded"))
     return documents.withColumn("listed", F.to_json("coded.ids").cast("binary")).select(
@@ -90,6 +92,7 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity, by a model that has not seen the labels of those marked ``held_out``."""
+    limit_batches(spark)
     documents = read_table(spark, folder, "documents")
     scored = score_toxicity(documents.select("doc_id", "text"), fit_toxicity(documents, training_labels(spark, folder)))
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
@@ -104,12 +107,14 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash, and the first document that steps of at most three bits lead to."""
+    limit_batches(spark)
     groups = group_near_duplicates(read_table(spark, folder, "documents"))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 50-byte strings that an earlier one has."""
+    limit_batches(spark)
     marked = mark_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
     spans = F.col("repeated_spans")
     return marked.select(
@@ -123,6 +128,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts, and whether it passes the base rules and its source is accepted."""
+    limit_batches(spark)
     documents = read_table(spark, folder, "documents").select("doc_id", "source", "text")
     return judge_documents(pin(measure_documents(documents).drop("text")), F.col("source")).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
@@ -148,11 +154,13 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The title and the visible text of each page."""
+    limit_batches(spark)
     return extract_text(read_table(spark, folder, "pages")).select("page_id", "url", "title", "text")
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of 3-word shingles, and the first document that steps of 90 percent overlap lead to."""
+    limit_batches(spark)
     return group_similar(read_table(spark, folder, "documents"))
 
 
@@ -161,6 +169,7 @@ def whitening_report(vectors: DataFrame) -> DataFrame:
 
     Other columns of ``vectors`` are repeated for every component.
     """
+    limit_batches(vectors.sparkSession)
     fitted = fit_whitening(vectors, N_COMPONENTS)
     whitened = whiten(vectors, fitted)
     explained = F.array(*map(F.lit, fitted.explained.tolist())).cast("array<double>")
@@ -174,6 +183,7 @@ def whitening_report(vectors: DataFrame) -> DataFrame:
 
 def shared_prefixes(turns: DataFrame, conv_ids: DataFrame | None = None) -> DataFrame:
     """The nodes of the conversations' trie, with a byte counted as a token and a digest of who ends at each."""
+    limit_batches(turns.sparkSession)
     trie = build_prefix_trie(turns, conv_ids)
     digests = digest_id_lists(trie.ends, ["conv_id", "depth"], "member_id")
     return trie.nodes.join(digests, ["conv_id", "depth"], "left").select(
