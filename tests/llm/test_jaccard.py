@@ -111,8 +111,9 @@ def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch)
 
 def test_the_boundary_lies_where_the_total_cost_is_least(spark):
     def boundary(*classes):
-        prefixes = [(size, list(range(size, size + length))) for size, length, count in classes for _ in range(count)]
-        return candidates.choose_boundary(table(spark, prefixes, "size bigint, prefix array<bigint>"), Similarity())
+        rows = [(size, [0] * length, length * (count - 1)) for size, length, count in classes for _ in range(count)]
+        prefixes = table(spark, rows, "size bigint, prefix array<bigint>, n_steps bigint")
+        return candidates.choose_boundary(prefixes, Similarity())
 
     short_and_crowded, long_and_rare = (20, 4, 50), (900, 92, 2)
     assert boundary(short_and_crowded, long_and_rare) == 20

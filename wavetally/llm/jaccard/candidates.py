@@ -7,16 +7,14 @@ for which see Deng, Tao and Li, "Overlap Set Similarity Joins with Theoretical G
 * A small set enumerates the subsets of that size, and meets the small sets that have the same subset.
 * A large set scans the inverted list of each shingle, and counts how often it meets every other set.
 
-Both come down to *entries* that meet in the bucket of their ``key``. An entry has a ``weight``, the
-shingles that it stands for, and a ``reach``, the largest partner that is possible if the two sets have
-no more in common before it. Two entries meet only if one of them ``seeks``.
+A *posting* is a shingle of a prefix, under the name ``key``. Its ``reach`` is the largest partner that is
+possible if it is the last of the witnesses. Sets may be grouped into *families* that need no comparing.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -41,90 +39,79 @@ STEPS_PER_SUBSET = 4
 _SIZE_CLASS = "floor(log(1.1, size))"
 
 
-def rare_prefixes(sets: DataFrame, similarity: Similarity, store: Generations) -> DataFrame:
-    """Each set's ``prefix``, without the ``n_own`` shingles at its start that no other set has.
-
-    Sets whose prefix is then too short to bear witness are left out.
-    """
-    held = sets.select("set_no", "size", F.explode("shingles").alias("shingle"))
-    shared = store.advance(held.groupBy("shingle").count().where("count > 1"))
-    by_set = join_counted(held, shared, "shingle").repartition("set_no").groupBy("set_no", "size")
-    ordered = by_set.agg(*named(rare_first="sort_array(collect_list(struct(count, shingle))).shingle"))
-    length = f"greatest({similarity.slack('size')} + {similarity.n_witnesses} - n_own, 0)"
-    prefixes = derive(ordered, n_own="size - size(rare_first)").selectExpr(
-        "set_no", "size", "n_own", f"slice(rare_first, 1, int({length})) AS prefix"
+def inverted_lists(sets: DataFrame, similarity: Similarity, store: Generations) -> DataFrame:
+    """The postings that can meet another, each with its list's ``count`` and most typical set, the ``hub``."""
+    held = sets.select("set_no", "size", F.explode("shingles").alias("key"))
+    shared = store.advance(held.groupBy("key").count().where("count > 1"))
+    by_set = join_counted(held, shared, "key").repartition("set_no").groupBy("set_no", "size")
+    ordered = by_set.agg(*named(rare_first="sort_array(collect_list(struct(count, key))).key"))
+
+    # The shingles that no other set has come first in a prefix, and need no list.
+    length = f"int(greatest({similarity.slack('size')} + {similarity.n_witnesses} - n_own, 0))"
+    prefixes = derive(ordered, n_own="size - size(rare_first)").where(f"{length} >= {similarity.n_witnesses}")
+    listed = prefixes.selectExpr("set_no", "size", "n_own", f"posexplode(slice(rare_first, 1, {length})) AS (at, key)")
+    postings = store.advance(listed.selectExpr("key", "set_no", "size", "n_own + at AS place"))
+
+    # How far a set strays from the others in the list. The fraction breaks ties alike in all lists.
+    oddity = "(place + pmod(hash(set_no), 65536) / 65536) / size"
+    summary = named(count="count(*)", smallest="min(size)", hub=f"min_by(set_no, {oddity})")
+    lists = pin(postings.groupBy("key").agg(*summary).where("count > 1"))
+    reach = similarity.reach("size", most_common=f"size - place + {similarity.n_witnesses - 1}")
+    hopeful = join_counted(derive(postings, reach=reach), lists, "key").where("reach >= smallest")
+    return store.advance(hopeful.drop("smallest"))
+
+
+def pairs_with_hubs(postings: DataFrame, similarity: Similarity) -> DataFrame:
+    """The candidates that pair a set with the hub of some of its lists; never more than there are postings."""
+    meetings = postings.where("set_no != hub").selectExpr(
+        "hub AS node", "set_no AS other", "1 AS n_shingles", f"xxhash64(key, {_own_band('count')}) AS tile"
     )
-    return store.advance(prefixes.where(F.size("prefix") >= similarity.n_witnesses))
+    return _witnessed(meetings, similarity)
+
 
+def pairs_across_families(postings: DataFrame, similarity: Similarity) -> DataFrame:
+    """All candidates whose stored postings differ in the column ``family``."""
+    mixed = _in_mixed_buckets(postings.drop("count", "hub"))
+    per_set = named(
+        prefix="sort_array(collect_list(struct(place, key, reach)))",
+        n_steps="sum(double(if(family = main, n_others, count - 1)))",
+    )
+    prefixes = mixed.groupBy("set_no", "family", "size").agg(*per_set)
+    prefixes = pin(prefixes.where(F.size("prefix") >= similarity.n_witnesses))
+    boundary = choose_boundary(prefixes, similarity)
 
-def cheapest_boundary(classes: Sequence[Mapping[str, float]]) -> int:
-    """The size up to which sets are small, given each size class's ``largest`` set, ``n_subsets`` and ``n_steps``."""
-    ascending = sorted(classes, key=lambda costs: costs["largest"])
-    extra_costs = accumulate((STEPS_PER_SUBSET * it["n_subsets"] - it["n_steps"] for it in ascending), initial=0)
-    return min(zip(extra_costs, [0, *(it["largest"] for it in ascending)]))[1]
+    subsets = _in_mixed_buckets(enumerate_subsets(prefixes.where(f"size <= {boundary}"), similarity.n_witnesses))
+    among_small = derive(subsets, n_shingles=str(similarity.n_witnesses), seeks="true")
+    with_large = derive(mixed.drop("place"), n_shingles="1", seeks=f"size > {boundary}")
+    return _witnessed(_meetings(among_small).union(_meetings(with_large)), similarity)
 
 
 def choose_boundary(prefixes: DataFrame, similarity: Similarity) -> int:
-    """Count what enumerating and what scanning would cost the sets of each size, and find the cheapest split."""
-    postings = prefixes.selectExpr("size", f"{_SIZE_CLASS} AS size_class", "explode(prefix) AS shingle")
-    by_class = postings.groupBy("shingle", "size_class").count()
-    steps = by_class.selectExpr("size_class", "double(count) * (sum(count) OVER (PARTITION BY shingle) - 1) AS n_steps")
+    """The size up to which sets are small: the one at which their subsets and the others' ``n_steps`` cost least."""
     orderings = " * ".join(f"double(size(prefix) - {taken})" for taken in range(similarity.n_witnesses))
-    subsets = prefixes.selectExpr(
-        f"{_SIZE_CLASS} AS size_class", "size", f"{orderings} / {math.factorial(similarity.n_witnesses)} AS n_subsets"
-    )
-    totals = named(largest="max(size)", n_subsets="sum(n_subsets)", n_steps="sum(n_steps)")
-    classes = subsets.unionByName(steps, allowMissingColumns=True).groupBy("size_class").agg(*totals)
-    boundary = cheapest_boundary(fetch_rows(classes, "size classes"))
+    n_subsets = f"{orderings} / {math.factorial(similarity.n_witnesses)}"
+    costs = named(largest="max(size)", extra=f"sum({STEPS_PER_SUBSET} * {n_subsets} - n_steps)")
+    classes = fetch_rows(prefixes.groupBy(F.expr(_SIZE_CLASS)).agg(*costs).orderBy("largest"), "size classes")
+    extra_costs = accumulate((sizes["extra"] for sizes in classes), initial=0)
+    _, boundary = min(zip(extra_costs, [0, *(sizes["largest"] for sizes in classes)]))
     log.info("Sets of up to %d shingles enumerate subsets, and larger ones scan lists", boundary)
     return boundary
 
 
-def _entries(rows: DataFrame, similarity: Similarity, weight: int, seeks: str) -> DataFrame:
-    """Entries from rows with a ``key`` and the ``place`` in the prefix of the last shingle behind it."""
-    most_common = f"size - n_own - place + {similarity.n_witnesses - 1}"
-    return rows.select(
-        *("key", "set_no", "size"),
-        *named(
-            reach=similarity.reach("size", most_common),
-            # How far the set strays from the others in the bucket. The fraction breaks ties alike in all buckets.
-            oddity="(n_own + place + pmod(hash(set_no), 65536) / 65536) / size",
-            weight=str(weight),
-            seeks=seeks,
-        ),
-    )
-
-
-def subset_entries(prefixes: DataFrame, similarity: Similarity, boundary: int) -> DataFrame:
-    """An entry for every subset of ``n_witnesses`` shingles in the prefix of a small set."""
-    subsets = derive(prefixes.where(f"size <= {boundary}"), place="-1", key="0L")
-    for n_left in range(similarity.n_witnesses, 0, -1):
-        longer = derive(subsets, place=f"explode(sequence(place + 1, size(prefix) - {n_left}))")
-        subsets = derive(longer, key="xxhash64(key, prefix[place])")
-    return _entries(subsets, similarity, similarity.n_witnesses, seeks="true")
-
-
-def list_entries(prefixes: DataFrame, similarity: Similarity, boundary: int) -> DataFrame:
-    """The inverted lists of all prefixes, which only the large sets scan."""
-    postings = prefixes.selectExpr("*", "posexplode(prefix) AS (place, key)")
-    return _entries(postings, similarity, 1, seeks=f"size > {boundary}")
+def enumerate_subsets(prefixes: DataFrame, subset_size: int) -> DataFrame:
+    """Something like a posting for every subset of a prefix, whose ``key`` is a hash of its shingles."""
+    subsets = derive(prefixes, at="-1", key="0L")
+    for n_left in range(subset_size, 0, -1):
+        longer = derive(subsets, at=f"explode(sequence(at + 1, size(prefix) - {n_left}))")
+        subsets = derive(longer, key="xxhash64(key, prefix[at].key)")
+    return subsets.selectExpr("key", "set_no", "family", "size", "prefix[at].reach AS reach")
 
 
-def fill_buckets(prefixes: DataFrame, similarity: Similarity, store: Generations) -> DataFrame:
-    """The entries that can meet another, each with its bucket's ``count`` and most typical set, the ``hub``."""
-    boundary = choose_boundary(prefixes, similarity)
-    entries = subset_entries(prefixes, similarity, boundary).union(list_entries(prefixes, similarity, boundary))
-    summary = named(count="count(*)", smallest="min(size)", hub="min_by(set_no, oddity)", is_sought="bool_or(seeks)")
-    with Generations() as counted:
-        buckets = counted.advance(entries.groupBy("key").agg(*summary).where("count > 1 AND is_sought"))
-        hopeful = join_counted(entries, buckets, "key").where("reach >= smallest")
-        return store.advance(hopeful.drop("oddity", "smallest", "is_sought"))
-
-
-def _witnessed(meetings: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each pair of ``node`` and ``other`` that met over enough shingles, once, with one ``tile`` where it met."""
-    pairs = meetings.groupBy("node", "other").agg(*named(weight="sum(weight)", tile="min(tile)"))
-    return pairs.where(F.col("weight") >= similarity.n_witnesses).drop("weight")
+def _in_mixed_buckets(entries: DataFrame) -> DataFrame:
+    """The entries whose key has several families: the ``main`` one, and ``n_others`` of its ``count`` entries."""
+    families = entries.groupBy("key", "family").count().groupBy("key")
+    summary = named(main="max_by(family, count)", n_others="sum(count) - max(count)", count="sum(count)")
+    return pin(join_counted(entries, pin(families.agg(*summary).where("n_others > 0")), "key"))
 
 
 def _own_band(count: str) -> str:
@@ -135,35 +122,27 @@ def _every_band(count: str) -> str:
     return f"explode(sequence(0, ceil({count} / {TILE_SIDE}) - 1))"
 
 
-def pairs_with_hubs(entries: DataFrame, similarity: Similarity) -> DataFrame:
-    """The candidates that pair a set with the hub of one of its buckets; never more than there are entries."""
-    meetings = entries.where("set_no != hub").selectExpr(
-        "hub AS node", "set_no AS other", "weight", f"xxhash64(key, {_own_band('count')}) AS tile"
-    )
-    return _witnessed(meetings, similarity)
-
+def _meetings(entries: DataFrame) -> DataFrame:
+    """Each two entries of a key, of different families and within reach, of which at least one ``seeks``.
 
-def pairs_across_families(entries: DataFrame, similarity: Similarity) -> DataFrame:
-    """All candidates whose entries differ in the column ``family``.
-
-    The entries of a bucket's largest family never meet each other, so a bucket that is mostly one family
-    costs about its size and not the square of it.
+    Those of the main family never visit, so a bucket that is mostly one family costs about its size and
+    not the square of it. The work of a crowded bucket is spread over tiles.
     """
-    families = entries.groupBy("key", "family").count().groupBy("key")
-    summary = named(main="max_by(family, count)", n_others="sum(count) - max(count)", count="sum(count)")
-    mixed = pin(families.agg(*summary).where("n_others > 0"))
-    placed = pin(join_counted(entries.drop("count", "hub"), mixed, "key"))
-
-    visitors = derive(placed.where("family != main"), row=_own_band("n_others"), col=_every_band("count"))
+    visitors = derive(entries.where("family != main"), row=_own_band("n_others"), col=_every_band("count"))
     visitors = derive(visitors, seeks="explode(if(seeks, array(true, false), array(true)))")
-    hosts = derive(placed, row=_every_band("n_others"), col=_own_band("count"))
+    hosts = derive(entries, row=_every_band("n_others"), col=_own_band("count"))
     met = visitors.alias("a").join(hosts.alias("b"), ["key", "row", "col", "seeks"]).where(
         "(b.family = b.main OR a.family < b.family) AND a.size <= b.reach AND b.size <= a.reach"
     )
-    meetings = met.selectExpr(
+    return met.selectExpr(
         "least(a.set_no, b.set_no) AS node",
         "greatest(a.set_no, b.set_no) AS other",
-        "a.weight",
+        "a.n_shingles",
         "xxhash64(key, row, col) AS tile",
     )
-    return _witnessed(meetings, similarity)
+
+
+def _witnessed(meetings: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each pair of ``node`` and ``other`` that met over enough shingles, once, with one ``tile`` where it met."""
+    pairs = meetings.groupBy("node", "other").agg(*named(n_shingles="sum(n_shingles)", tile="min(tile)"))
+    return pairs.where(F.col("n_shingles") >= similarity.n_witnesses).drop("n_shingles")

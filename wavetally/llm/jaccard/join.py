@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from wavetally.frames import derive, named
 from wavetally.llm.columns import join_counted
-from wavetally.llm.jaccard.candidates import fill_buckets, pairs_across_families, pairs_with_hubs, rare_prefixes
+from wavetally.llm.jaccard.candidates import inverted_lists, pairs_across_families, pairs_with_hubs
 from wavetally.llm.jaccard.sets import DIGEST, gather_sets
 from wavetally.llm.jaccard.similarity import Similarity
 from wavetally.llm.simhash.components import connected_components
@@ -44,10 +44,10 @@ class SimilarPairs:
 
 def find_similar_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -> SimilarPairs:
     """Every link between different sets. Many near copies have very many; ``group_similar`` avoids those."""
-    with Generations() as set_store, Generations() as entry_store:
+    with Generations() as set_store, Generations() as list_store:
         members, sets = gather_sets(documents, similarity, set_store)
-        entries = fill_buckets(rare_prefixes(sets, similarity, entry_store), similarity, entry_store)
-        links = pin(_verify(pairs_across_families(derive(entries, family="set_no"), similarity), sets, similarity))
+        postings = inverted_lists(sets, similarity, list_store)
+        links = pin(_verify(pairs_across_families(derive(postings, family="set_no"), similarity), sets, similarity))
         classes = pin(_classes(members).join(sets.select(*DIGEST, "set_no"), DIGEST, "left"))
 
     for end, prefix in (("node", ""), ("other", "other_")):
@@ -71,16 +71,16 @@ def find_similar_pairs(documents: DataFrame, similarity: Similarity = Similarity
 def group_similar(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """A row of ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to, per document.
 
-    The groups are those of all links. But each set is first compared with the hubs of its buckets, and
+    The groups are those of all links. But each set is first compared with the hubs of its lists, and
     sets that this connects are not compared with each other, which spares most pairs of near copies.
     """
-    with Generations() as set_store, Generations() as entry_store:
+    with Generations() as set_store, Generations() as list_store:
         members, sets = gather_sets(documents, similarity, set_store)
-        entries = fill_buckets(rare_prefixes(sets, similarity, entry_store), similarity, entry_store)
-        families = connected_components(_verify(pairs_with_hubs(entries, similarity), sets, similarity))
-        related = entries.join(families.withColumnRenamed("node", "set_no"), "set_no", "left")
-        entries = entry_store.advance(derive(related, family="coalesce(root, set_no)").drop("root"))
-        further = _verify(pairs_across_families(entries, similarity), sets, similarity)
+        postings = inverted_lists(sets, similarity, list_store)
+        families = connected_components(_verify(pairs_with_hubs(postings, similarity), sets, similarity))
+        related = postings.join(families.withColumnRenamed("node", "set_no"), "set_no", "left")
+        postings = list_store.advance(derive(related, family="coalesce(root, set_no)").drop("root"))
+        further = _verify(pairs_across_families(postings, similarity), sets, similarity)
         roots = connected_components(further.select("node", "other").union(families))
 
         nodes = roots.union(roots.select("root", "root").distinct()).withColumnRenamed("node", "set_no")
