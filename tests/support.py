@@ -113,6 +113,11 @@ def read_csv_files(folder: str) -> tuple[list[str], list[list[str]]]:
     return list(header), rows
 
 
+def tables_below(folder: str | Path) -> list[str]:
+    """The relative path of every folder with part files, however deep or hidden."""
+    return sorted({str(path.parent.relative_to(folder)) for path in Path(folder).rglob("part-*")})
+
+
 def tampered(delivery: Release, **edits: Callable[[DataFrame], DataFrame]) -> Release:
     """A further release, in which each named table has gone through its edit."""
     draft = Draft(delivery.spark, delivery.root)

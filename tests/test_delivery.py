@@ -8,7 +8,16 @@ from pathlib import Path
 import pytest
 
 from tests.odd_study import CODE_LISTS
-from tests.support import assert_same_rows, copy_study, read_csv_files, rows_of, sample_folder, stated, tampered
+from tests.support import (
+    assert_same_rows,
+    copy_study,
+    read_csv_files,
+    rows_of,
+    sample_folder,
+    stated,
+    tables_below,
+    tampered,
+)
 from wavetally import Study, current_release, schemas
 from wavetally.errors import ValidationError
 from wavetally.frames import derive
@@ -94,10 +103,9 @@ def test_a_stopped_rebuild_changes_nothing_and_a_restart_replaces_everything(
     assert rebuilt.tables.keys() == delivery.tables.keys()
     for name in data_table_names(delivery):
         assert sorted(files_of(rebuilt, name)[1]) == sorted(files_of(published, name)[1]), name
-    root = Path(delivery.root)
-    assert sorted(path.name for path in root.glob("release-*/*/")) == sorted(rebuilt.tables)
-    archived = read_csv_files(root / "_archive/release-000001/fact_headline")
-    assert archived == files_of(published, "fact_headline")
+    assert tables_below(delivery.root) == sorted(map(rebuilt.path, rebuilt.tables))
+    (archived,) = Path(f"{delivery.root}.history").glob("*/replaced/fact_headline.csv")
+    assert read_csv_files(archived) == files_of(published, "fact_headline")
 
 
 @pytest.mark.parametrize(
@@ -186,7 +194,7 @@ def test_the_audit_finds_wrong_figures_and_wrong_school_values(study, delivery):
     ]
 
 
-def test_publication_rules_find_a_leaked_topic_and_a_settled_status(study, delivery):
+def test_publication_rules_find_a_leaked_topic_and_a_settled_status(study, published, delivery):
     leaky = tampered(
         delivery,
         dim_topic=lambda topics: topics.union(derive(topics.limit(1), topic_code="'T4'")),
@@ -194,7 +202,7 @@ def test_publication_rules_find_a_leaked_topic_and_a_settled_status(study, deliv
     )
     before, after = (
         set(rows_of(check_publication_rules(release, study.definitions.rules).where("NOT passed")))
-        for release in (delivery, leaky)
+        for release in (published, leaky)
     )
     assert after - before == {("hidden_topic", "T4", False), ("status", "dim_category", False)}
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tests.support import read_csv_files, rows_of
+from tests.support import read_csv_files, rows_of, tables_below
 from wavetally.cli import SUCCESS, main
 from wavetally.plans import handover
 from wavetally.plans.documents import data_table_names, table_definitions
@@ -12,7 +12,7 @@ def test_a_local_export_has_the_same_cells_and_replaces_an_earlier_one(published
     assert main(["export-wide", tiny_delivery.root, str(tmp_path)]) == SUCCESS
     export = handover.export_local_delivery(published, str(tmp_path))
     names = sorted(data_table_names(published))
-    assert sorted(path.name for path in tmp_path.glob("release-*/*/")) == names
+    assert tables_below(tmp_path) == [f"{name}.csv" for name in names]
 
     expected = []
     for name in names:

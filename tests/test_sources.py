@@ -12,7 +12,7 @@ import pytest
 
 from tests.odd_study import CROSS, LINKS
 from tests.support import assert_same_rows, copy_study, physical_plan, read_csv_files, rows_of, stated
-from wavetally import RawFile, Sources, Study, current_release, schemas, waves_of
+from wavetally import RawFile, Sources, Study, schemas, waves_of
 from wavetally.analysis.coverage import preflight
 from wavetally.errors import SourceError
 from wavetally.operators.facts import headlines
@@ -21,7 +21,6 @@ from wavetally.operators.micro import net_tally
 from wavetally.plans.star import topic_scores
 from wavetally.sources import inputs
 from wavetally.sources.csv_tables import read_csv, read_header, text_schema, write_csv
-from wavetally.sources.releases import Draft, find_release, unused_folders
 from wavetally.sources.scratch import scratch_folder, shared_folder
 from wavetally.sources.small import small_frame
 from wavetally.sources.uploads import read_uploaded_csv
@@ -53,29 +52,6 @@ def test_an_empty_csv_table_still_has_its_header(spark, tmp_path, headers):
     assert read_csv_files(str(tmp_path / "table")) == (headers, [])
 
 
-def test_a_release_counts_only_once_it_is_published(spark, tmp_path):
-    root = str(tmp_path)
-    first = Draft(spark, root)
-    first.write("kept", spark.range(2))
-    first.write("dropped", spark.range(2))
-    assert find_release(spark, root) is None
-    earlier = first.publish(version=1)
-
-    Draft(spark, root).write("kept", spark.range(100))
-    assert current_release(spark, root).notes == {"version": 1}
-
-    third = Draft(spark, root)
-    third.append("kept", spark.range(5, 6), earlier)
-    third.publish(version=3)
-    latest = current_release(spark, root)
-    assert list(latest.tables) == ["kept"]
-    assert rows_of(latest.read("kept")) == [(0,), (1,), (5,)]
-    assert earlier.read("dropped").count() == 2
-
-    Draft(spark, root).write("under_way", spark.range(1))
-    assert unused_folders(spark, root) == [f"{root}/release-000001/dropped", f"{root}/release-000002/kept"]
-
-
 def test_scratch_folders_lie_in_the_shared_folder_and_remove_only_themselves(spark):
     with scratch_folder(spark) as outer:
         with scratch_folder(spark) as inner:

@@ -55,14 +55,14 @@ def profile_tables(delivery: Release, names: Sequence[str]) -> Profiles:
     return dict(zip(names, profiles, strict=True))
 
 
-def kept_profiles(earlier: Release, draft: Draft) -> Profiles:
-    """What the documents of ``earlier`` say about the tables that a draft has kept unchanged."""
+def kept_profiles(earlier: Release, later: Release) -> Profiles:
+    """What the documents of ``earlier`` say about the tables that ``later`` has kept unchanged."""
     small = earlier.small
     documented = small.read("column_dictionary").join(small.read("table_list"), "table_name")
     profiles: Profiles = {}
     for column in fetch_rows(documented.orderBy("col_no"), "columns"):
         name = column["table_name"]
-        if draft.tables.get(name) == earlier.tables[name]:
+        if later.tables.get(name) == earlier.tables[name]:
             profiles.setdefault(name, []).append(column)
     return profiles
 
@@ -75,7 +75,7 @@ def _table_list(delivery: Release, profiles: Profiles) -> DataFrame:
             "n_rows": columns[0]["n_rows"],
             "n_columns": len(columns),
             **dict(zip(("title", "purpose"), documentation.describe_table(name), strict=True)),
-            "location": " ".join(delivery.tables[name].folders),
+            "location": delivery.path(name),
         }
         for name, columns in profiles.items()
     ]
@@ -136,7 +136,7 @@ def write_documents(draft: Draft, known: Profiles) -> dict[str, DataFrame]:
 
 def document_delivery(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Publish a folder's current delivery again with new documents, and return those."""
-    delivery = current_release(spark, folder)
+    delivery = current_release(spark, folder, settle=True)
     draft = Draft(spark, folder)
     draft.keep(delivery, delivery.tables.keys() - set(DOCUMENTS))
     documents = write_documents(draft, {})

@@ -46,7 +46,7 @@ def export_raw_files(
         draft.write(file.name, render(file), "csv")
 
     concurrently(study.spark, [partial(write, file) for file in files])
-    return draft.replace_all(labelled=labelled)
+    return draft.publish(labelled=labelled)
 
 
 def _exported_cells(
@@ -114,7 +114,7 @@ def publish_codebook(study: Study, files: Sequence[DescribedFile], folder: str)
     }
     draft = Draft(study.spark, folder)
     write_tables(draft, tables)
-    draft.replace_all()
+    draft.publish()
     return profile
 
 
@@ -124,7 +124,7 @@ def export_with_local_headers(study: Study, folder: str) -> Release:
     micro = study.microdata(items, study.sources.spread_raw_file)
     draft = Draft(study.spark, folder)
     draft.write(ALIASED_TABLE, alias_columns(micro, study.definitions.code_lists), "csv")
-    return draft.replace_all()
+    return draft.publish()
 
 
 def read_with_english_names(export: Release) -> DataFrame:

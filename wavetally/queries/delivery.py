@@ -8,6 +8,7 @@ from wavetally.errors import ValidationError
 from wavetally.plans import audit, denominators, documents, exports, figures, handover, publication, verification
 from wavetally.queries._support import scratch_delivery
 from wavetally.sources.scratch import pin, scratch_folder
+from wavetally.sources.small import in_session
 from wavetally.study import Study
 
 
@@ -20,7 +21,8 @@ def delivery_build(spark: SparkSession, folder: str) -> DataFrame:
 def column_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     """Every delivered column's type, nullability, local header, description and an example."""
     with scratch_delivery(Study.from_folder(spark, folder)) as delivery:
-        return pin(documents.document_delivery(spark, delivery.root)["column_dictionary"])
+        described = documents.describe_delivery(delivery, documents.kept_profiles(delivery, delivery))
+        return in_session(pin(described["column_dictionary"]), spark)
 
 
 def table_definitions(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,8 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 16
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+
 # Settings that change no result, but without which these jobs are several times slower.
 JOB_DEFAULTS = {
     # A projection of some 35 questions exceeds the 8,000 bytes per method that the JVM compiles.
@@ -23,6 +25,9 @@ JOB_DEFAULTS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Microdata has few splits, so a task can write to all of them without sorting its rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # The state of a stream grows with the answers. It lives on disk, and a batch saves only what it changed.
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 # For a few hundred rows, compiling code and re-planning take far longer than the work itself.
@@ -64,6 +69,15 @@ def small_table_session(spark: SparkSession) -> SparkSession:
     return _sibling(spark, frozenset({**spark.conf.getAll, **_SMALL_TABLE_SETTINGS}.items()))
 
 
+def bucket_join_session(spark: SparkSession) -> SparkSession:
+    """A sibling of ``spark`` in which tables with the same buckets also join in place on further keys.
+
+    Elsewhere that could lead Spark to join on a partitioning that is far too coarse, hence a session apart.
+    """
+    settings = {**spark.conf.getAll, "spark.sql.requireAllClusterKeysForCoPartition": "false"}
+    return _sibling(spark, frozenset(settings.items()))
+
+
 @lru_cache(maxsize=4)
 def _sibling(spark: SparkSession, settings: frozenset[tuple[str, str]]) -> SparkSession:
     sibling = spark.newSession()

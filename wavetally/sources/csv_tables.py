@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from wavetally.functions.sql import array_of, literal
@@ -25,11 +25,19 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# Each file's line ending is detected from its header, so files saved on any system can be read.
+READ_OPTIONS = {"header": "true", "multiLine": "true", "mode": "FAILFAST", **_DIALECT}
+
 _NEEDS_QUOTES = frozenset(',"\r\n')
 
 
 def write_csv(table: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Write a table into a new folder. Whole numbers are written without a decimal point."""
+    """Write a table into a new folder."""
+    csv_writer(table, rows_per_file).save(folder)
+
+
+def csv_writer(table: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrameWriter:
+    """What writes a table in this dialect. Whole numbers are written without a decimal point."""
     # Headers may hold anything, so expressions refer to the columns by their place.
     by_place = table.toDF(*(f"cell_{at}" for at in range(len(table.columns))))
     cells = by_place.selectExpr(*[number_text(name) if kind == "double" else name for name, kind in by_place.dtypes])
@@ -39,7 +47,7 @@ def write_csv(table: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE)
         writer = writer.options(header=True, emptyValue="", lineSep="\n", **_DIALECT)
     else:
         writer = _quoted_lines(cells, table.columns, rows_per_file).write.format("text")
-    writer.option("maxRecordsPerFile", rows_per_file).save(folder)
+    return writer.option("maxRecordsPerFile", rows_per_file)
 
 
 def _quoted_lines(cells: DataFrame, headers: Sequence[str], rows_per_file: int) -> DataFrame:
@@ -75,8 +83,7 @@ def read_rows_as_cells(spark: SparkSession, path: str, width: int) -> DataFrame:
 
 
 def _reader(spark: SparkSession) -> DataFrameReader:
-    # Each file's line ending is detected from its header, so files saved on any system can be read.
-    return spark.read.options(header=True, multiLine=True, mode="FAILFAST", **_DIALECT)
+    return spark.read.options(**READ_OPTIONS)
 
 
 def read_csv(spark: SparkSession, folders: Sequence[str], schema: StructType, *, line_breaks: bool = True) -> DataFrame:

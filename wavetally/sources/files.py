@@ -9,6 +9,8 @@ from contextlib import contextmanager, suppress
 from py4j.protocol import Py4JError
 from pyspark.sql import SparkSession
 
+from wavetally.errors import SourceError
+
 
 class FileSystem:
     """The file system that holds ``location``: local, HDFS or an object store."""
@@ -21,6 +23,19 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        return self._hadoop.getFileStatus(self._path(path)).isDirectory()
+
+    def absolute(self, path: str) -> str:
+        """A path in full, with its scheme."""
+        return self._hadoop.makeQualified(self._path(path)).toString()
+
+    def beside(self, folder: str, suffix: str) -> str:
+        """The path of a folder's sibling, whose name is longer by a suffix."""
+        if self._path(self.absolute(folder)).isRoot():
+            raise SourceError(f"Nothing can lie beside {folder}; choose a folder within it")
+        return self.absolute(folder) + suffix
+
     def size(self, pattern: str) -> int:
         """The bytes of all files at or below a path, which may have wildcards."""
         matches = self._hadoop.globStatus(self._path(pattern)) or []
@@ -55,9 +70,18 @@ class FileSystem:
 
     def move(self, source: str, target: str) -> None:
         """Give a file or folder a name that is not yet taken."""
+        self._hadoop.mkdirs(self._path(target).getParent())
         if self.exists(target) or not self._hadoop.rename(self._path(source), self._path(target)):
             raise OSError(f"Cannot move {source} to {target}")
 
+    def move_contents(self, source: str, target: str) -> None:
+        """Move what is in one folder into another, merging subfolders. A file whose name is taken stays behind."""
+        for name in self.names_in(source):
+            if not self.exists(f"{target}/{name}"):
+                self.move(f"{source}/{name}", f"{target}/{name}")
+            elif self.is_folder(f"{source}/{name}"):
+                self.move_contents(f"{source}/{name}", f"{target}/{name}")
+
     @contextmanager
     def temporary_folder(self, parent: str) -> Iterator[str]:
         """Make a new, uniquely named folder, and remove that folder, and nothing else, afterwards."""

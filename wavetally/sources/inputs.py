@@ -122,6 +122,11 @@ class Sources:
         """The rows of one raw file."""
         return self._rows(self.listed(respondent, year)).where(f"survey_year = {year}")
 
+    def size(self, files: Iterable[tuple[str, int]]) -> int:
+        """The bytes at the locations of some raw files, each given by respondent type and year."""
+        locations = {self.listed(*file).location for file in files}
+        return sum(FileSystem(self.spark, location).size(location) for location in locations)
+
     def spread_raw_file(self, respondent: str, year: int) -> DataFrame:
         """Like ``raw_file``, for jobs that write out every cell.
 
@@ -129,8 +134,7 @@ class Sources:
         are left as they are, so this never shuffles much.
         """
         rows = self.raw_file(respondent, year)
-        location = self.listed(respondent, year).location
-        size = FileSystem(self.spark, location).size(location)
+        size = self.size([(respondent, year)])
         cores = self.spark.sparkContext.defaultParallelism
         if not _BYTES_PER_TASK < size < cores * _SMALLEST_SPLIT:
             return rows

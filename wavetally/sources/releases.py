@@ -1,108 +1,133 @@
-"""Publish several tables at once, so that readers see all of them change or none.
+"""Publish several tables at once, each at a path that never changes.
 
-A published folder holds numbered releases::
+A published folder holds each current table once, and nothing else of ours::
 
-    release-000001/_manifest.json
-    release-000001/dim_indicator/part-….csv
-    release-000002/…
+    DELIVERY/_manifest.json
+    DELIVERY/dim_wave.csv/part-….csv
+    DELIVERY.history/000002-…/new/        the tables of a release in the making, or of a stopped run
+    DELIVERY.history/000002-…/replaced/   the tables that this release replaced
 
-A release counts from the moment its manifest appears, which is written last, and the highest one
-is current. A run that stops midway leaves a folder without manifest, which nobody reads. Nothing
-is ever overwritten, so a manifest can list an earlier release's folder for a table that did not
-change. One job at a time may publish into a folder.
+A release is written beside the folder, and counts from the moment that its manifest appears there.
+Only renaming is then left: first all old tables move out, then all new ones move in, so the folder
+never mixes two releases. If that is cut short, ``current_release`` still finds the whole new release,
+and the next job to publish finishes the moves. One job at a time may publish into a folder.
 
-Nothing is deleted either. What is no longer current can be set aside in ``_archive``, a name that
-Spark and Hadoop readers skip, where it stays until its owner decides about it.
+Nothing is ever deleted. How long the history is kept is for its owner to decide.
 """
 
 from __future__ import annotations
 
 import json
-import re
-from collections import Counter
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+import uuid
+from collections.abc import Iterable, Mapping, Sequence
+from copy import copy
 from dataclasses import asdict, dataclass, replace
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wavetally.errors import SourceError
+from wavetally.frames import stack
 from wavetally.session import small_table_session
-from wavetally.sources.csv_tables import read_csv, write_csv
+from wavetally.sources.buckets import Buckets
+from wavetally.sources.csv_tables import csv_writer, read_csv
 from wavetally.sources.files import FileSystem
 
 MANIFEST = "_manifest.json"
-ARCHIVE = "_archive"
-
-# A partition of a growing table is rewritten as one folder once it has more than this many.
-MAX_FOLDERS_PER_PART = 16
-
-# The partitioning of a table that is not split.
-ONE_PART = "0"
-
-# In a folder's name, this is followed by how often its rows have been merged.
-_TIER = ".merged-"
-
-_RELEASE_NAME = re.compile(r"release-(\d+)")
+HISTORY_SUFFIX = ".history"
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A manifest's entry for one table. The folders are relative to the published folder.
-
-    A table that grows batch by batch also records ``part``, the expression that numbers its partitions.
-    """
+    """A manifest's entry for one table. ``release`` names the last one that wrote it in full."""
 
-    folders: Sequence[str]
     format: str
     schema: Mapping[str, Any]
-    part: str | None = None
+    release: str
+    buckets: Mapping[str, Any] | None = None
 
 
 class Release:
-    """A consistent set of tables, and ``notes`` in which their publisher says how they came about."""
+    """A consistent set of tables, and ``notes`` in which their publisher says how they came about.
+
+    It reads what lies at the tables' paths, so it is outdated as soon as the next one is published.
+    """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        tables: Mapping[str, StoredTable],
-        notes: Mapping[str, Any],
+        self, spark: SparkSession, root: str, tables: Mapping[str, StoredTable], notes: Mapping[str, Any]
     ) -> None:
         self.spark = spark
         self.root = root
         self.tables = dict(tables)
         self.notes = dict(notes)
+        self._unsettled: dict[str, list[str]] = {}
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
+    def in_session(self, spark: SparkSession) -> Self:
+        """The same release, read through another session."""
+        twin = copy(self)
+        twin.spark = spark
+        return twin
+
     @property
-    def small(self) -> Release:
+    def small(self) -> Self:
         """The same release in a session tuned for small tables: all but schools and microdata."""
-        return Release(small_table_session(self.spark), self.root, self.tables, self.notes)
+        return self.in_session(small_table_session(self.spark))
 
-    def folders(self, name: str) -> list[str]:
-        """Where a table's files lie."""
+    def path(self, name: str) -> str:
+        """A table's fixed path within the folder, such as ``dim_wave.csv``."""
         if name not in self.tables:
-            raise SourceError(f"The current release in {self.root} has no table {name}")
-        return [f"{self.root}/{folder}" for folder in self.tables[name].folders]
+            raise SourceError(f"There is no table {name} in {self.root}")
+        return f"{name}.{self.tables[name].format}"
+
+    def folders(self, name: str) -> list[str]:
+        """Where a table's files lie: at its ``path``, unless some are still to be moved there."""
+        return self._unsettled.get(name) or [f"{self.root}/{self.path(name)}"]
 
     def read(self, *names: str) -> DataFrame:
         """One table, or several of the same layout as one, with the schema they were given."""
-        folders = [folder for name in names for folder in self.folders(name)]
-        return self._read(folders, self.tables[names[0]])
+        return self._read([folder for name in names for folder in self.folders(name)], self.tables[names[0]])
 
-    def read_parts(self, name: str, parts: Collection[int]) -> DataFrame:
-        """Some partitions of a table that ``Draft.append`` wrote. The files of the others are not even listed."""
-        return self._read([folder for folder in self.folders(name) if _part_of(folder) in parts], self.tables[name])
+    def buckets(self, name: str) -> Buckets | None:
+        """The layout of a table that was written in buckets."""
+        layout = self.tables[name].buckets
+        return Buckets(**layout) if layout else None
 
     def _read(self, folders: Sequence[str], stored: StoredTable) -> DataFrame:
         schema = StructType.fromJson(stored.schema)
         if stored.format == "csv":
             return read_csv(self.spark, folders, schema)
-        return self.spark.read.schema(schema).format(stored.format).load(folders)
+        return stack(self.spark.read.schema(schema).format(stored.format).load(folder) for folder in folders)
+
+
+class _Place:
+    """A published folder and its history."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.root = root
+        self.files = FileSystem(spark, root)
+        self.history = self.files.beside(root, HISTORY_SUFFIX)
+
+    def manifest_in(self, folder: str) -> dict[str, Any] | None:
+        path = f"{folder}/{MANIFEST}"
+        return json.loads(self.files.read_text(path)) if self.files.exists(path) else None
+
+    def incoming(self, release: str) -> str:
+        return f"{self.history}/{release}/new"
+
+    def settle(self) -> None:
+        """Move the release whose manifest lies in the history into place. Any step may be repeated."""
+        if manifest := self.manifest_in(self.history):
+            replaced = f"{self.history}/{manifest['release']}/replaced"
+            gone = self.files.names_in(replaced)
+            for entry in manifest["replaces"]:
+                if entry not in gone:
+                    self.files.move(f"{self.root}/{entry}", f"{replaced}/{entry}")
+            self.files.move_contents(self.incoming(manifest["release"]), self.root)
+            self.files.move(f"{self.history}/{MANIFEST}", f"{self.root}/{MANIFEST}")
 
 
 class Draft(Release):
@@ -110,168 +135,104 @@ class Draft(Release):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root, {}, {})
-        self._files = FileSystem(spark, root)
-        taken = _release_numbers(self._files, root)
-        self._name = _release_name(max(taken, default=0) + 1)
-        self._files.make_folder(f"{root}/{self._name}")
+        self._place = _Place(spark, root)
+        self._place.settle()
+        self._before = self._place.manifest_in(root) or {"number": 0, "tables": {}}
+        self._name = f"{self._before['number'] + 1:06d}-{uuid.uuid4().hex[:8]}"
+        self._folder = self._place.incoming(self._name)
 
-    def write(self, name: str, table: DataFrame, format: str = "parquet") -> None:
-        """Store a table in full."""
-        self.tables[name] = self._store(name, table, format)
-
-    def append(
+    def write(
         self,
         name: str,
-        rows: DataFrame,
-        earlier: Release | None,
-        part: str = ONE_PART,
-        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        max_folders: int = MAX_FOLDERS_PER_PART,
-    ) -> DataFrame:
-        """Extend a table of ``earlier`` by writing only ``rows``, and return those as written.
-
-        The expression ``part`` gives each row's partition, a whole number. Partitions that come to have
-        more than ``max_folders`` are rewritten, and ``condense`` may then leave rows of theirs out.
-        Another ``part`` than the table began with is an error, as lookups would then miss stored rows.
-        """
-        before = earlier.tables[name].folders if earlier and name in earlier else []
-        if part != ONE_PART and not all("=" in folder for folder in before):
-            raise SourceError(f"The table {name} in {self.root} has no partitions; start anew in another folder")
-        if before and earlier.tables[name].part not in (None, part):
-            raise SourceError(f"The table {name} in {self.root} is partitioned by {earlier.tables[name].part}")
-        added = self._store_parts(f"{name}_added", rows, part)
-        table = self.tables[name] = StoredTable([*before, *added], "parquet", rows.schema.jsonValue(), part)
-        n_folders = Counter(map(_part_of, table.folders))
-        if crowded := {number for number, count in n_folders.items() if count > max_folders}:
-            rewritten = self._store_parts(name, condense(self.read_parts(name, crowded)), part)
-            others = [folder for folder in table.folders if _part_of(folder) not in crowded]
-            self.tables[name] = replace(table, folders=[*others, *rewritten])
-        return self._read([f"{self.root}/{folder}" for folder in added], table)
-
-    def _store_parts(self, folder_name: str, rows: DataFrame, part: str) -> list[str]:
-        parent = f"{self._name}/{folder_name}"
-        numbered = rows.selectExpr("*", f"{part} AS _part").hint("rebalance", "_part")
-        numbered.write.partitionBy("_part").parquet(f"{self.root}/{parent}")
-        return [f"{parent}/{entry}" for entry in self._files.names_in(f"{self.root}/{parent}") if "=" in entry]
-
-    def append_splits(
-        self, rows: DataFrame, table_name: Column, earlier: Release | None, max_folders: int = MAX_FOLDERS_PER_PART
+        table: DataFrame,
+        format: str = "parquet",
+        *,
+        partition_by: Sequence[str] = (),
+        buckets: Buckets | None = None,
     ) -> None:
-        """Keep all tables of ``earlier``, and in one pass add each row to the table that it names.
-
-        More than ``max_folders`` new folders of a table are merged into one, and such merged ones in turn.
-        Both the folders of a table and the times that a row is copied thus grow only logarithmically.
-        """
-        parent = f"{self._name}/splits"
-        rows.withColumn("table", table_name).write.partitionBy("table").parquet(f"{self.root}/{parent}")
-        if earlier:
-            self.keep(earlier, earlier.tables)
-        for entry in self._files.names_in(f"{self.root}/{parent}"):
-            if (name := entry.removeprefix("table=")) != entry:
-                folders = [*(self.tables[name].folders if name in self else []), f"{parent}/{entry}"]
-                self.tables[name] = StoredTable(folders, "parquet", rows.schema.jsonValue())
-                self._merge_folders(name, max_folders)
-
-    def _merge_folders(self, name: str, max_folders: int, tier: int = 0) -> None:
-        table = self.tables[name]
-        alike = [folder for folder in table.folders if int(folder.partition(_TIER)[2] or 0) == tier]
-        if len(alike) > max_folders:
-            rows = self._read([f"{self.root}/{folder}" for folder in alike], table)
-            merged = self._store(f"{name}{_TIER}{tier + 1}", rows, table.format)
-            others = [folder for folder in table.folders if folder not in alike]
-            self.tables[name] = replace(table, folders=[*others, *merged.folders])
-            self._merge_folders(name, max_folders, tier + 1)
-
-    def _store(self, folder_name: str, table: DataFrame, format: str) -> StoredTable:
-        folder = f"{self._name}/{folder_name}"
-        if format == "csv":
-            write_csv(table, f"{self.root}/{folder}")
+        """Store a table in full: as it is, with a subfolder for each value of ``partition_by``, or in ``buckets``."""
+        folder = f"{self._folder}/{name}.{format}"
+        writer = csv_writer(table) if format == "csv" else table.write.format(format)
+        if buckets:
+            buckets.save(table.sparkSession, writer, folder)
         else:
-            table.write.format(format).save(f"{self.root}/{folder}")
-        return StoredTable([folder], format, table.schema.jsonValue())
+            writer.save(folder, partitionBy=list(partition_by) or None)
+        self._unsettled[name] = [folder]
+        self.tables[name] = StoredTable(format, table.schema.jsonValue(), self._name, buckets and asdict(buckets))
 
     def keep(self, earlier: Release, names: Iterable[str]) -> None:
-        """Take tables over from an earlier release of the same folder, without copying them."""
+        """Leave tables of the folder's current release where they are."""
         self.tables.update({name: earlier.tables[name] for name in names})
 
+    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Add files to a Parquet table that the draft keeps, or begin one. Returns the rows as written."""
+        folder = f"{self._folder}/{name}.parquet"
+        rows.write.parquet(folder, partitionBy=list(partition_by) or None)
+        self._extend(name, rows.schema)
+        return self._read([folder], self.tables[name])
+
+    def append_splits(self, rows: DataFrame, table_name: Column) -> None:
+        """Like ``append``, but in one pass add each row to the table that it names."""
+        splits = f"{self._folder}-splits"
+        rows.withColumn("table", table_name).write.partitionBy("table").parquet(splits)
+        for entry in self._place.files.names_in(splits):
+            if (name := entry.removeprefix("table=")) != entry:
+                self._place.files.move(f"{splits}/{entry}", f"{self._folder}/{name}.parquet")
+                self._extend(name, rows.schema)
+
+    def _extend(self, name: str, schema: StructType) -> None:
+        so_far = self.folders(name) if name in self else []
+        begun = self.tables.get(name) or StoredTable("parquet", schema.jsonValue(), self._name)
+        self.tables[name] = replace(begun, buckets=None)
+        self._unsettled[name] = [*so_far, f"{self._folder}/{self.path(name)}"]
+
     def publish(self, **notes: Any) -> Release:
-        """Make the draft the current release."""
-        tables = {name: asdict(self.tables[name]) for name in sorted(self.tables)}
-        manifest = json.dumps({"notes": notes, "tables": tables}, ensure_ascii=False, indent=1)
-        self._files.write_text(f"{self.root}/{self._name}/{MANIFEST}", manifest)
+        """Make the draft the current release. Tables that it neither wrote nor kept go into the history.
+
+        Files that no release put into the folder stay where they are; one that is in the way is an error.
+        """
+        present = self._place.files.names_in(self.root)
+        ours = [MANIFEST, *(f"{name}.{table['format']}" for name, table in self._before["tables"].items())]
+        kept = {self.path(name) for name, table in self.tables.items() if table.release != self._name}
+        if foreign := sorted(set(map(self.path, self.tables)).intersection(present).difference(ours)):
+            raise SourceError(f"{self.root} already has {', '.join(foreign)}, which no release put there")
+        manifest = {
+            "number": self._before["number"] + 1,
+            "release": self._name,
+            "replaces": [entry for entry in ours if entry in present and entry not in kept],
+            "notes": notes,
+            "tables": {name: asdict(self.tables[name]) for name in sorted(self.tables)},
+        }
+        text = json.dumps(manifest, ensure_ascii=False, indent=1)
+        self._place.files.write_text(f"{self._place.history}/{MANIFEST}", text)
+        self._place.settle()
         return Release(self.spark, self.root, self.tables, notes)
 
-    def replace_all(self, **notes: Any) -> Release:
-        """Publish, and only then archive what that replaces, so that the folder holds each table once."""
-        release = self.publish(**notes)
-        archive_unused(self.spark, self.root)
-        return release
 
+def find_release(spark: SparkSession, root: str, *, settle: bool = False) -> Release | None:
+    """The current release of a folder, if it has one.
 
-def find_release(spark: SparkSession, root: str) -> Release | None:
-    """The current release of a folder, if it has one."""
-    files = FileSystem(spark, root)
-    number = _current_number(files, root)
-    if not number:
+    Nothing is changed, unless a job that is about to publish asks to ``settle`` an unfinished move first.
+    """
+    place = _Place(spark, root)
+    if settle:
+        place.settle()
+    moving_in = place.manifest_in(place.history)
+    manifest = moving_in or place.manifest_in(root)
+    if manifest is None:
         return None
-    manifest = json.loads(files.read_text(f"{root}/{_release_name(number)}/{MANIFEST}"))
     tables = {name: StoredTable(**entry) for name, entry in manifest["tables"].items()}
-    return Release(spark, root, tables, manifest["notes"])
+    release = Release(spark, root, tables, manifest["notes"])
+    for name, table in tables.items() if moving_in else ():
+        if place.files.exists(waiting := f"{place.incoming(manifest['release'])}/{release.path(name)}"):
+            is_extended = table.release != manifest["release"]
+            release._unsettled[name] = [*(release.folders(name) if is_extended else []), waiting]
+    return release
 
 
-def current_release(spark: SparkSession, root: str) -> Release:
-    """The current release of a folder that must have one."""
-    release = find_release(spark, root)
+def current_release(spark: SparkSession, root: str, *, settle: bool = False) -> Release:
+    """Like ``find_release``, for a folder that must have one."""
+    release = find_release(spark, root, settle=settle)
     if release is None:
         raise SourceError(f"Nothing has been published in {root}")
     return release
-
-
-def unused_folders(spark: SparkSession, root: str) -> list[str]:
-    """The table folders of earlier and of stopped runs that the current release does not list.
-
-    They are safe to remove once nobody reads them any more, which only their owner can know.
-    """
-    files = FileSystem(spark, root)
-    latest = _current_number(files, root)
-    names = [_release_name(number) for number in _release_numbers(files, root) if number < latest]
-    listed = [folder for table in current_release(spark, root).tables.values() for folder in table.folders]
-    in_use = {tuple(folder.split("/")[:2]) for folder in listed}
-    return [
-        f"{root}/{name}/{entry}"
-        for name in names
-        for entry in files.names_in(f"{root}/{name}")
-        if (name, entry) not in in_use and entry != MANIFEST
-    ]
-
-
-def archive_unused(spark: SparkSession, root: str) -> None:
-    """Move the ``unused_folders`` into the folder's archive, and with them each release left without a table."""
-    files = FileSystem(spark, root)
-    latest = _current_number(files, root)
-    names = [_release_name(number) for number in _release_numbers(files, root) if number < latest]
-    unused = {folder.removeprefix(f"{root}/") for folder in unused_folders(spark, root)} if names else set()
-    for name in names:
-        entries = {f"{name}/{entry}" for entry in files.names_in(f"{root}/{name}") if entry != MANIFEST}
-        for path in [name] if entries <= unused else entries & unused:
-            files.make_folder(f"{root}/{ARCHIVE}")
-            files.move(f"{root}/{path}", f"{root}/{ARCHIVE}/{path.replace('/', '.')}")
-
-
-def _part_of(folder: str) -> int:
-    return int(folder.partition("=")[2] or ONE_PART)
-
-
-def _release_name(number: int) -> str:
-    return f"release-{number:06d}"
-
-
-def _release_numbers(files: FileSystem, root: str) -> list[int]:
-    matches = (_RELEASE_NAME.fullmatch(name) for name in files.names_in(root))
-    return [int(match[1]) for match in matches if match]
-
-
-def _current_number(files: FileSystem, root: str) -> int:
-    """The number of the highest release that has a manifest, or 0."""
-    latest_first = sorted(_release_numbers(files, root), reverse=True)
-    return next((n for n in latest_first if files.exists(f"{root}/{_release_name(n)}/{MANIFEST}")), 0)

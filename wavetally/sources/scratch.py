@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import atexit
 import tempfile
-from contextlib import AbstractContextManager, ExitStack
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,10 +40,14 @@ def pin(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
-    """A new folder inside the shared one, for the length of a ``with`` block."""
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder inside the shared one, for the length of a ``with`` block. What is put beside it goes with it."""
     parent = shared_folder(spark)
-    return FileSystem(spark, parent).temporary_folder(parent)
+    files = FileSystem(spark, parent)
+    with files.temporary_folder(parent) as own:
+        files.make_folder(f"{own}/work")
+        yield f"{own}/work"
 
 
 def lasting_scratch_folder(spark: SparkSession) -> str:
