@@ -26,6 +26,11 @@ def _fits_broadcast(table: DataFrame) -> bool:
     return allowed and has_at_most(table, MAX_BROADCAST_ROWS)
 
 
+def broadcast_if_few(table: DataFrame) -> DataFrame:
+    """Count a stored or pinned table of short rows, and mark it for broadcast if it fits."""
+    return F.broadcast(table) if _fits_broadcast(table) else table
+
+
 class Salts:
     """Salts shared out among the values of ``keys`` by the part of ``rows`` that each holds.
 

@@ -13,79 +13,102 @@ from wavetally.sources.small import has_at_most
 # Up to this many counted values in all, each group is simply sorted by one task.
 MAX_ROWS_PER_SORT = 500_000
 
+_N_VALUES = "if(value IS NULL, 0, n)"
+
+
+def _distinct(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    summed = [name for name in counts.columns if name not in (*keys, "value")]
+    return counts.groupBy(*keys, "value").agg(*named(**{name: f"sum({name})" for name in summed}))
+
+
+def sort_groups(counts: DataFrame, keys: Sequence[str], totals: Mapping[str, str] | None = None) -> DataFrame:
+    """``rank_values`` for counts that are known to be few."""
+    distinct = _distinct(counts.repartition(*keys), keys)
+    return running_sums(distinct, keys, "value", {"n_total": _N_VALUES, **(totals or {})})
+
 
 def rank_values(
     counts: DataFrame,
     keys: Sequence[str],
     totals: Mapping[str, str] | None = None,
     max_rows_per_sort: int = MAX_ROWS_PER_SORT,
-    *,
-    is_stored: bool = False,
 ) -> DataFrame:
     """Place each distinct ``value`` within its group.
 
     ``counts`` has the non-null ``keys``, ``value``, and columns that add up, among them the number
     of occurrences ``n``. The result has one row per group and value, with ``n_below``, the number
     of smaller values, and ``n_total``, the number of all non-null values. ``totals`` names further
-    expressions to sum over the group. ``counts`` is computed once, right away, unless it ``is_stored``.
-    """
-    counts = counts if is_stored else pin(counts)
-    totals = {"n_total": "if(value IS NULL, 0, n)", **(totals or {})}
-    summed = [name for name in counts.columns if name not in (*keys, "value")]
-
-    def distinct(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys, "value").agg(*named(**{name: f"sum({name})" for name in summed}))
+    expressions to sum over the group. ``counts`` is computed once, right away.
 
+    Where just a few ranks are wanted, ``selection.select_ranks`` finds them with far less work.
+    """
+    counts = pin(counts)
     if has_at_most(counts, max_rows_per_sort):
-        return _running_sums(distinct(counts.repartition(*keys)), keys, "value", totals)
+        return sort_groups(counts, keys, totals)
+    totals = {"n_total": _N_VALUES, **(totals or {})}
 
     # Cut the sorted values into even slices. Only one row per group and slice is then needed to
     # tell where a slice starts. The checkpoint fixes the slices for both of their readers.
-    ordered = distinct(counts).repartitionByRange(*keys, "value")
+    ordered = _distinct(counts, keys).repartitionByRange(*keys, "value")
     sliced = pin(derive(ordered, slice="spark_partition_id()"))
     slice_sums = sliced.groupBy(*keys, "slice").agg(
         *named(**{name: f"sum({expression})" for name, expression in totals.items()})
     )
-    starts = _running_sums(slice_sums, keys, "slice", {name: name for name in totals})
-    within = _sum_before(totals["n_total"], [*keys, "slice"], "value")
+    starts = running_sums(slice_sums, keys, "slice", {name: name for name in totals})
+    within = sum_before(totals["n_total"], [*keys, "slice"], "value")
     return derive(sliced.join(starts, [*keys, "slice"]), n_below=f"n_below + {within}")
 
 
-def _sum_before(expression: str, keys: Sequence[str], order: str) -> str:
+def sum_before(expression: str, keys: Sequence[str], order: str) -> str:
+    """The sum of an expression over the earlier rows of a group; 0 for its first."""
     window = f"PARTITION BY {', '.join(keys)} ORDER BY {order}"
     frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     return f"coalesce(sum({expression}) OVER ({window} {frame}), 0)"
 
 
-def _running_sums(
+def running_sums(
     rows: DataFrame, keys: Sequence[str], order: str, totals: Mapping[str, str]
 ) -> DataFrame:
+    """Add each group's ``totals``, and as ``n_below`` how much of ``n_total`` its earlier rows have."""
     window = f"PARTITION BY {', '.join(keys)} ORDER BY {order}"
     frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     return derive(
         rows,
-        n_below=_sum_before(totals["n_total"], keys, order),
+        n_below=sum_before(totals["n_total"], keys, order),
         **{name: f"sum({term}) OVER ({window} {frame})" for name, term in totals.items()},
     )
 
 
+def _position(share: float, skip: str) -> str:
+    return f"({skip} + {share}D * (n_total - {skip} - 1))"
+
+
+def quantile_places(share: float, skip: str = "0") -> tuple[str, str]:
+    """The places of the two values that a ``quantile`` lies between."""
+    return f"floor({_position(share, skip)})", f"ceil({_position(share, skip)})"
+
+
+def value_at(place: str) -> str:
+    """An aggregate over ``rank_values`` rows: the value at a place among the sorted ones, from 0."""
+    return f"max(if(n_below <= {place}, value, NULL))"
+
+
 def quantile(share: float, skip: str = "0") -> str:
     """An aggregate over ``rank_values`` rows: the exact quantile, interpolated linearly.
 
     It lies at ``share * (count - 1)`` among the sorted values, leaving out the ``skip`` smallest.
     """
-    position = f"({skip} + {share}D * (n_total - {skip} - 1))"
-    lower = f"max(if(n_below <= floor({position}), value, NULL))"
-    upper = f"max(if(n_below <= ceil({position}), value, NULL))"
-    between = f"{lower} + ({upper} - {lower}) * max({position} % 1)"
+    lower, upper = map(value_at, quantile_places(share, skip))
+    between = f"{lower} + ({upper} - {lower}) * max({_position(share, skip)} % 1)"
     return f"CASE WHEN max(n_total - {skip}) > 0 THEN if({lower} = {upper}, {lower}, {between}) END"
 
 
-def within_percentiles(low: int, high: int) -> str:
-    """Whether a ``rank_values`` row lies between two interpolated percentiles, ties included.
+def places_within(low: int, high: int) -> tuple[str, str]:
+    """The first and the last place between two interpolated percentiles. Whole numbers leave no rounding."""
+    return f"({low} * (n_total - 1) + 99) div 100", f"({high} * (n_total - 1)) div 100"
 
-    This is decided on ranks, in whole numbers, so it needs no second pass and has no rounding.
-    """
-    return f"""(value IS NOT NULL
-        AND (n_below + n - 1) * 100 >= {low} * (n_total - 1)
-        AND n_below * 100 <= {high} * (n_total - 1))"""
+
+def within_percentiles(low: int, high: int) -> str:
+    """Whether a ``rank_values`` row lies between two interpolated percentiles, ties included."""
+    first, last = places_within(low, high)
+    return f"(value IS NOT NULL AND n_below + n > {first} AND n_below <= {last})"

@@ -6,14 +6,20 @@ is every statistic but the two counts in a group without a single value.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wavetally.config import OVERALL
 from wavetally.frames import derive, named
 from wavetally.functions.numeric import accurate_sum, percent, round_exact
-from wavetally.operators.ranks import quantile, rank_values, within_percentiles
+from wavetally.operators import ranks
+from wavetally.operators.joins import broadcast_if_few
+from wavetally.operators.selection import select_ranks
 from wavetally.schemas import INDICATOR_KEY
+from wavetally.sources.scratch import pin
+from wavetally.sources.small import has_at_most
 
 MIN_VALUES_TO_TRIM = 20
 TRIM_PERCENTILES = (1, 99)
@@ -52,6 +58,11 @@ HEADLINES = {
     "school_rate": ("rate", "per 100 students"),
 }
 
+# Each quantile's share, and how many of the smallest values it leaves out.
+_QUANTILES = {"p25": (0.25, "0"), "median": (0.5, "0"), "p75": (0.75, "0"), "payer_median": (0.5, "n_not_paying")}
+_TOTALS = {"n_not_paying": "if(value <= 0, n, 0)", "value_total": "value * n"}
+_SD = "sqrt(try_divide(sum(pow(value - try_divide(value_total, n_total), 2) * n), max(n_total) - 1))"
+
 
 def _count(condition: str) -> str:
     return f"sum(if({condition}, n, 0))"
@@ -71,10 +82,10 @@ def also_overall(rows: DataFrame) -> DataFrame:
     return derive(rows, region_code=f"explode({regions})")
 
 
-def _grouped_counts(tally: DataFrame) -> DataFrame:
+def _counts(tally: DataFrame, keys: Sequence[str]) -> DataFrame:
     paired = "value IS NOT NULL AND enrollment_rest IS NOT NULL"
-    return also_overall(tally).selectExpr(
-        *INDICATOR_KEY,
+    return tally.selectExpr(
+        *keys,
         "value",
         "n",
         f"if({paired}, n, 0) AS n_paired",
@@ -82,7 +93,7 @@ def _grouped_counts(tally: DataFrame) -> DataFrame:
     )
 
 
-def _aggregate(counts: DataFrame, indicators: DataFrame, **further: str) -> DataFrame:
+def _aggregate(counts: DataFrame, indicators: DataFrame, keys: Sequence[str], **further: str) -> DataFrame:
     """Sum up each group, whatever its type, and add its indicator's catalog row."""
     codes = F.broadcast(indicators.selectExpr("indicator_id", "scale_max", "positive_code"))
     aggregates = named(
@@ -98,15 +109,15 @@ def _aggregate(counts: DataFrame, indicators: DataFrame, **further: str) -> Data
         enrollment_total=accurate_sum("enrollment"),
         **further,
     )
-    sums = counts.join(codes, "indicator_id").groupBy(*INDICATOR_KEY).agg(*aggregates)
+    sums = counts.join(codes, "indicator_id").groupBy(*keys).agg(*aggregates)
     return sums.join(F.broadcast(indicators), "indicator_id")
 
 
 def _by_type(sums: DataFrame, **further: str) -> DataFrame:
-    """Derive each type's statistics from the unrounded sums, and round them once."""
+    """Derive each type's statistics from the unrounded sums."""
     score = percent("mean - scale_min", "scale_max - scale_min")
     top2 = f"if(scale_max != scale_min, {percent('n_top2', 'n_valid')}, NULL)"
-    exact = derive(
+    return derive(
         sums,
         scaled_100=f"CASE stat_type WHEN 'likert' THEN {score} WHEN 'score100' THEN mean END",
         construct_scaled_100=_only("likert", f"if(reverse_item = 'Y', 100 - {score}, {score})"),
@@ -121,6 +132,9 @@ def _by_type(sums: DataFrame, **further: str) -> DataFrame:
         rate=_only("school_rate", percent("incident_total", "enrollment_total")),
         **further,
     )
+
+
+def _rounded(exact: DataFrame) -> DataFrame:
     present = {name: digits for name, digits in DECIMALS.items() if name in exact.columns}
     return derive(exact, **{name: round_exact(name, digits) for name, digits in present.items()})
 
@@ -131,36 +145,44 @@ def summary_statistics(tally: DataFrame, indicators: DataFrame) -> DataFrame:
     One row per indicator, year and region, 0 being overall, with the indicator's catalog row.
     ``indicators`` is broadcast, so take it from a ``Catalog``, which has checked its size.
     """
-    return _by_type(_aggregate(_grouped_counts(tally), indicators))
+    return _rounded(_by_type(_aggregate(_counts(also_overall(tally), INDICATOR_KEY), indicators, INDICATOR_KEY)))
+
+
+def _sorted_sums(counts: DataFrame, indicators: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For few distinct values: one pass over all of them in order."""
+    ranked = ranks.sort_groups(counts, keys, _TOTALS)
+    quantiles = {name: ranks.quantile(*position) for name, position in _QUANTILES.items()}
+    trimmed_mean = _mean(ranks.within_percentiles(*TRIM_PERCENTILES))
+    return _aggregate(ranked, indicators, keys, sd=_SD, trimmed_mean=trimmed_mean, **quantiles)
+
+
+def _selected_sums(counts: DataFrame, indicators: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same for many: the quantiles and trimming bounds are selected first, and all else is summed in any order."""
+    first, last = ranks.places_within(*TRIM_PERCENTILES)
+    places = [place for position in _QUANTILES.values() for place in ranks.quantile_places(*position)]
+    per_group = named(
+        lowest_kept=ranks.value_at(first),
+        highest_kept=ranks.value_at(last),
+        **{name: ranks.quantile(*position) for name, position in _QUANTILES.items()},
+        **{name: f"max({name})" for name in ("n_total", *_TOTALS)},
+    )
+    marks = pin(select_ranks(counts, keys, [first, last, *places], _TOTALS).groupBy(*keys).agg(*per_group))
+    marked = counts.join(broadcast_if_few(marks), list(keys), "left")
+    quantiles = {name: f"max({name})" for name in _QUANTILES}
+    trimmed_mean = _mean("value BETWEEN lowest_kept AND highest_kept")
+    return _aggregate(marked, indicators, keys, sd=_SD, trimmed_mean=trimmed_mean, **quantiles)
 
 
-def all_statistics(tally: DataFrame, indicators: DataFrame, *, is_stored: bool = False) -> DataFrame:
-    """``summary_statistics`` plus spread, exact quantiles, trimmed mean and headline value.
-
-    The tally is read several times, and so is pinned first unless it ``is_stored`` already.
-    """
-    ranked = rank_values(
-        _grouped_counts(tally),
-        INDICATOR_KEY,
-        {"n_not_paying": "if(value <= 0, n, 0)", "value_total": "value * n"},
-        is_stored=is_stored,
-    )
-    squares = "sum(pow(value - try_divide(value_total, n_total), 2) * n)"
-    sums = _aggregate(
-        ranked,
-        indicators,
-        sd=f"sqrt(try_divide({squares}, max(n_total) - 1))",
-        p25=quantile(0.25),
-        median=quantile(0.5),
-        p75=quantile(0.75),
-        payer_median=quantile(0.5, skip="n_not_paying"),
-        trimmed_mean=_mean(within_percentiles(*TRIM_PERCENTILES)),
-    )
-    statistics = _by_type(
-        sums,
+def _exact_statistics(counts: DataFrame, indicators: DataFrame, keys: Sequence[str]) -> DataFrame:
+    sum_up = _sorted_sums if has_at_most(counts, ranks.MAX_ROWS_PER_SORT) else _selected_sums
+    return _by_type(
+        sum_up(counts, indicators, keys),
         payer_median=_only("continuous", "payer_median"),
         trimmed_mean=_only("continuous", f"if(n_valid >= {MIN_VALUES_TO_TRIM}, trimmed_mean, NULL)"),
     )
+
+
+def _with_headline(statistics: DataFrame) -> DataFrame:
     values = " ".join(f"WHEN '{kind}' THEN {value}" for kind, (value, _) in HEADLINES.items())
     names = " ".join(f"WHEN '{kind}' THEN '{name}'" for kind, (_, name) in HEADLINES.items())
     return derive(
@@ -168,3 +190,17 @@ def all_statistics(tally: DataFrame, indicators: DataFrame, *, is_stored: bool =
         headline_value=f"CASE stat_type {values} END",
         headline_value_type=f"CASE stat_type {names} END",
     )
+
+
+def all_statistics(tally: DataFrame, indicators: DataFrame, *, is_stored: bool = False) -> DataFrame:
+    """``summary_statistics`` plus spread, exact quantiles, trimmed mean and headline value.
+
+    The tally is read several times, and so is pinned first unless it ``is_stored`` already.
+    """
+    counts = _counts(also_overall(tally if is_stored else pin(tally)), INDICATOR_KEY)
+    return _with_headline(_rounded(_exact_statistics(counts, indicators, INDICATOR_KEY)))
+
+
+def unrounded_statistics(tally: DataFrame, indicators: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``all_statistics`` before rounding, for the groups of any non-null ``keys`` of a stored tally."""
+    return _with_headline(_exact_statistics(_counts(tally, keys), indicators, keys))
