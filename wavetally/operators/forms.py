@@ -60,8 +60,8 @@ def select_forms(
     return stack(select(read(asked.respondent, asked.survey_year), asked) for asked in files)
 
 
-def pack_forms(spark: SparkSession, read: FileReader, files: Sequence[Questionnaire]) -> DataFrame:
-    """Forms with their raw ``answers``, and in ``off_base`` the slots whose gate the form fails."""
+def pack_forms(spark: SparkSession, read: FileReader, files: Sequence[Questionnaire], *kept: str) -> DataFrame:
+    """Forms with their raw ``answers``, in ``off_base`` the slots whose gate they fail, and any ``kept`` columns."""
 
     def contents(asked: Questionnaire) -> list[str]:
         failed_gates = [
@@ -72,6 +72,7 @@ def pack_forms(spark: SparkSession, read: FileReader, files: Sequence[Questionna
         return [
             f"{doubles([quoted(item.source_var) for item in asked.items])} AS answers",
             f"CAST({array_of(failed_gates)} AS ARRAY<INT>) AS off_base",
+            *kept,
         ]
 
     return select_forms(spark, read, files, contents)

@@ -97,6 +97,11 @@ class Item:
     def is_coded(self) -> bool:
         return self.stat_type in CODED_TYPES
 
+    @property
+    def is_measured(self) -> bool:
+        """Whether it is an amount or a test score, on which nearly everybody may differ."""
+        return self.is_personal and self.stat_type in VALID_RANGES
+
     @property
     def is_scored(self) -> bool:
         """Whether people's answers have a score from 0 to 100 that counts towards the topic."""

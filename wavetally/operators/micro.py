@@ -13,6 +13,7 @@ for a proper count of pupils, and null where there is no positive denominator.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -35,6 +36,13 @@ _WHOLE_PART = "if(enrollment_denominator BETWEEN 1 AND 1e9D, bigint(enrollment_d
 _REST = f"if(enrollment_denominator > 0, enrollment_denominator - {_WHOLE_PART}, NULL)"
 
 
+class StoredTally(NamedTuple):
+    """A tally that is cheap to read again: the ``whole`` of it, and a part that has all ``coded`` items."""
+
+    whole: DataFrame
+    coded: DataFrame
+
+
 def _located_cells(forms: DataFrame, items: Sequence[Item]) -> DataFrame:
     """Cells with a region and a denominator, both null for forms without school attributes."""
     cells = unpivot(forms)

@@ -11,7 +11,7 @@ from wavetally.frames import derive, named
 from wavetally.functions.numeric import is_whole, nan_to_null
 from wavetally.functions.sql import is_in
 from wavetally.operators.forms import doubles
-from wavetally.operators.items import Item, longest_questionnaire
+from wavetally.operators.items import Item, Questionnaire, longest_questionnaire
 from wavetally.schemas import SCHOOL_KEY
 
 # Registry variables, after their wave's prefix. Pupils are counted by grade and sex code.
@@ -79,16 +79,24 @@ def answer_spans(forms: DataFrame) -> DataFrame:
     )
 
 
-def span_aggregates(items: Sequence[Item]) -> dict[str, str]:
-    """The aggregates that merge several rows of ``answer_spans`` into one."""
+def merge_spans(forms: DataFrame, items: Sequence[Item]) -> DataFrame:
+    """One row of ``answer_spans`` per school and wave, which covers all its packed forms."""
     places = range(longest_questionnaire([item for item in items if not item.is_personal]))
-    return {
-        "first_slot": "max(first_slot)",
-        "n_items": "max(n_items)",
-        "n_forms": "sum(n_forms)",
-        "lowest": doubles([f"min(get(lowest, {place}))" for place in places]),
-        "highest": doubles([f"max(get(highest, {place}))" for place in places]),
-    }
+    merged = named(
+        first_slot="max(first_slot)",
+        n_items="max(n_items)",
+        n_forms="sum(n_forms)",
+        lowest=doubles([f"min(get(lowest, {place}))" for place in places]),
+        highest=doubles([f"max(get(highest, {place}))" for place in places]),
+    )
+    return answer_spans(forms).groupBy(*SCHOOL_KEY).agg(*merged)
+
+
+def select_spans(spans: DataFrame, items: Sequence[Item], asked: Questionnaire) -> DataFrame:
+    """Narrow the spans of one wave's ``items`` to the ones that are ``asked`` for, in the slots of those."""
+    places = [items.index(item) for item in asked.items]
+    ends = {end: doubles([f"{end}[{place}]" for place in places]) for end in ("lowest", "highest")}
+    return derive(spans, first_slot=str(asked.first_slot), n_items=str(len(places)), **ends)
 
 
 def settle_spans(spans: DataFrame, *kept: str) -> DataFrame:
@@ -116,7 +124,7 @@ def settle_spans(spans: DataFrame, *kept: str) -> DataFrame:
 
 def collapse_duplicates(forms: DataFrame, items: Sequence[Item]) -> DataFrame:
     """Merge the packed forms that a school sent in a wave into one, whatever their order."""
-    return settle_spans(answer_spans(forms).groupBy(*SCHOOL_KEY).agg(*named(**span_aggregates(items))))
+    return settle_spans(merge_spans(forms, items))
 
 
 def duplicate_note() -> str:

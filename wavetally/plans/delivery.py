@@ -54,10 +54,11 @@ def write_catalog(study: Study, draft: Draft) -> None:
 
 def write_findings(study: Study, draft: Draft) -> None:
     """Report what the build left out: unclassified questions and contradicting school answers."""
-    definitions = study.definitions.small
+    definitions, items = study.definitions.small, study.items([SCHOOL])
+    school_forms = study.located_forms(items) if items else study.school_forms(items)
     findings = {
         "unmapped_questions": unmapped_questions(definitions.links, definitions.taxonomy),
-        "school_conflicts": conflict_counts(study.school_forms(study.items([SCHOOL]))),
+        "school_conflicts": conflict_counts(school_forms),
     }
     write_tables(draft, findings)
 
@@ -67,11 +68,11 @@ def publish_catalog(study: Study, folder: str) -> Release:
     study.prepare((), captions=True)
     draft = Draft(study.spark, folder)
     write_catalog(study, draft)
-    return draft.replace_all(years=study.years, form_years=study.years)
+    return draft.publish(years=study.years, form_years=study.years)
 
 
 def publish_delivery(study: Study, folder: str, *, strict: bool = False) -> Release:
-    """Publish the whole delivery, and then archive whatever earlier and stopped runs left in the folder.
+    """Publish the whole delivery, in place of all tables of the one before.
 
     A missing source is always an error. With ``strict``, so is anything that
     ``require_sound_sources`` finds, before a file is written.
@@ -90,4 +91,4 @@ def publish_delivery(study: Study, folder: str, *, strict: bool = False) -> Rele
     ]
     profiles, *_ = concurrently(study.spark, steps)
     write_documents(draft, profiles)
-    return draft.replace_all(years=study.years, form_years=study.years)
+    return draft.publish(years=study.years, form_years=study.years)

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 
 from wavetally.operators import dimensions, facts
 from wavetally.operators.captions import Captions
+from wavetally.operators.items import Item
+from wavetally.operators.micro import StoredTally
 from wavetally.operators.rules import topic_notes
 from wavetally.operators.statistics import all_statistics, summary_statistics
 from wavetally.session import concurrently
@@ -68,25 +70,29 @@ class FactBuilder:
         noted = facts.attach_topic_notes(facts.headlines(topics, self.years), self.topic_notes)
         return facts.publish_fact(noted, "fact_headline", self.captions)
 
-    def all_facts(self, tally: DataFrame) -> dict[str, DataFrame]:
-        """The five facts by name. The tally is computed once, right away, for all of them."""
-        tally = pin(tally)
-        statistics = pin_summary(all_statistics(tally, self.indicators, is_stored=True))
+    def all_facts(self, tally: StoredTally) -> dict[str, DataFrame]:
+        """The five facts by name."""
+        statistics = pin_summary(all_statistics(tally.whole, self.indicators, is_stored=True))
         by_indicator = self.indicator_fact(statistics)
         topics = facts.topic_scores(statistics)
         return {
             "fact_indicator_wave": by_indicator,
             "fact_indicator_wave_region": facts.regional_rows(by_indicator),
-            "fact_indicator_dist": self.distribution_fact(tally),
+            "fact_indicator_dist": self.distribution_fact(tally.coded),
             "fact_topic_wave": self.topic_fact(topics),
             "fact_headline": self.headline_fact(topics),
         }
 
 
 def fact_tables(study: Study) -> dict[str, DataFrame]:
-    """The five facts of a study, from one pass over its raw files."""
+    """The five facts of a study, made from its raw files without producing the microdata."""
     study.prepare(schools=True, captions=True)
-    return FactBuilder.of_study(study).all_facts(study.tally(study.items()))
+    return FactBuilder.of_study(study).all_facts(study.stored_tally(study.items()))
+
+
+def item_statistics(study: Study, items: Sequence[Item]) -> DataFrame:
+    """``all_statistics`` of some of a study's items."""
+    return all_statistics(study.stored_tally(items).whole, study.catalog.indicators, is_stored=True)
 
 
 def topic_scores(study: Study, year: int | None = None) -> DataFrame:

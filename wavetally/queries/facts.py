@@ -11,7 +11,7 @@ from wavetally.config import RESPONDENTS, SCHOOL
 from wavetally.operators import facts
 from wavetally.operators.items import Item
 from wavetally.operators.statistics import RATE_COLUMNS, all_statistics, summary_statistics
-from wavetally.plans.star import FactBuilder, topic_scores
+from wavetally.plans.star import FactBuilder, item_statistics, topic_scores
 from wavetally.queries._support import as_published, publish_in_scratch
 from wavetally.schemas import INDICATOR_KEY
 from wavetally.sources.scratch import pin
@@ -28,13 +28,18 @@ def _tally_and_catalog(
     return study.tally(study.items(respondents, where)), study.catalog.indicators
 
 
+def _statistics(spark: SparkSession, folder: str, where: Callable[[Item], bool] | None = None) -> DataFrame:
+    study = Study.from_folder(spark, folder).prepare(schools=True)
+    return item_statistics(study, study.items(where=where))
+
+
 def _of_type(*stat_types: str) -> Callable[[Item], bool]:
     return lambda item: item.stat_type in stat_types
 
 
 def indicator_descriptives(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, mean, standard deviation and exact quartiles, per wave, overall and by region."""
-    return all_statistics(*_tally_and_catalog(spark, folder)).selectExpr(
+    return _statistics(spark, folder).selectExpr(
         *INDICATOR_KEY, "n_valid", "n_missing", "mean", "sd", "p25", "median", "p75"
     )
 
@@ -55,7 +60,7 @@ def binary_shares(spark: SparkSession, folder: str) -> DataFrame:
 
 def spending_stats(spark: SparkSession, folder: str) -> DataFrame:
     """For money and other amounts, statistics of those who pay and a mean without the outliers."""
-    return all_statistics(*_tally_and_catalog(spark, folder, _of_type("continuous"))).selectExpr(
+    return _statistics(spark, folder, _of_type("continuous")).selectExpr(
         *INDICATOR_KEY,
         *("n_valid", "n_missing", "n_payers", "payer_pct", "payer_mean", "payer_median"),
         "trimmed_mean",
@@ -81,7 +86,7 @@ def incident_rates(spark: SparkSession, folder: str) -> DataFrame:
 def fact_indicator_wave(spark: SparkSession, folder: str) -> DataFrame:
     """The main fact table, published along with a copy of its regional rows."""
     study = Study.from_folder(spark, folder).prepare(schools=True, captions=True)
-    statistics = all_statistics(study.tally(study.items()), study.catalog.indicators)
+    statistics = item_statistics(study, study.items())
     table = pin(facts.publish_fact(statistics, "fact_indicator_wave", study.captions))
     tables = {"fact_indicator_wave": table, "fact_indicator_wave_region": facts.regional_rows(table)}
     return publish_in_scratch(spark, tables).read("fact_indicator_wave")
@@ -120,8 +125,7 @@ def indicator_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def region_gap(spark: SparkSession, folder: str) -> DataFrame:
     """For the regional chart: the gap between city and rural schools, and how it moved."""
-    inputs = _tally_and_catalog(spark, folder, lambda item: not item.is_hidden)
-    return charts.region_gap(all_statistics(*inputs))
+    return charts.region_gap(_statistics(spark, folder, lambda item: not item.is_hidden))
 
 
 def distribution_shift(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,20 +13,25 @@ from pyspark.sql import DataFrame, SparkSession
 from wavetally.config import FORM_WAVES, REGISTRY, RESPONDENTS, SCHOOL, Wave
 from wavetally.definitions import Catalog, Definitions
 from wavetally.frames import stack
+from wavetally.located import SCHOOL_ATTRIBUTES, LocatedForms
 from wavetally.operators import micro
 from wavetally.operators.captions import Captions
 from wavetally.operators.cleaning import cleaned_answer
 from wavetally.operators.forms import FileReader, doubles, pack_forms, select_forms
 from wavetally.operators.items import Item, Questionnaire, questionnaires
-from wavetally.operators.joins import Lookup, Salts
+from wavetally.operators.joins import Lookup
 from wavetally.operators.schools import collapse_duplicates, school_attributes
 from wavetally.schemas import SCHOOL_KEY
 from wavetally.session import apply_job_defaults, concurrently
 from wavetally.sources.inputs import Sources
 from wavetally.sources.scratch import pin
+from wavetally.sources.small import in_session
 
 log = logging.getLogger(__name__)
 
+# Amounts and scores in raw files of up to this size are too few to be worth more than one scan.
+MAX_BYTES_TO_COUNT = 64 * 2**20
+
 
 class Study:
     """The starting point of every job. Keep one for several jobs: it builds its catalog once.
@@ -42,8 +47,7 @@ class Study:
         self.years = [wave.year for wave in self.waves]
         self.definitions = Definitions(sources, ignored_rules)
         self._prepared: set[str] = set()
-        self._salts: dict[frozenset[str], Salts] = {}
-        self._counting = Lock()
+        self._locating = Lock()
         apply_job_defaults(self.spark)
 
     @classmethod
@@ -66,10 +70,17 @@ class Study:
         """One row per registered school and wave."""
         return school_attributes(self.sources.raw_table(REGISTRY), self.waves)
 
+    @cached_property
+    def _registry(self) -> DataFrame:
+        return pin(self.schools.select(*SCHOOL_KEY, *SCHOOL_ATTRIBUTES))
+
     @cached_property
     def _school_lookup(self) -> Lookup:
-        located = self.schools.selectExpr(*SCHOOL_KEY, "region_code", "enrollment")
-        return Lookup(pin(located), SCHOOL_KEY)
+        return Lookup(self._registry, SCHOOL_KEY)
+
+    @cached_property
+    def _located(self) -> LocatedForms:
+        return LocatedForms(self.sources, self._registry, lambda respondent: self.items([respondent]))
 
     def prepare(
         self, files: Sequence[str] = RESPONDENTS, *, schools: bool = False, captions: bool = False
@@ -156,28 +167,32 @@ class Study:
 
         return self.select_forms(items, contents)
 
-    def attach_schools(self, forms: DataFrame, items: Sequence[Item] = ()) -> DataFrame:
+    def attach_schools(self, forms: DataFrame) -> DataFrame:
         """Add the ``region_code`` and ``enrollment`` that a form's school had in the same wave.
 
-        For forms from the study's own files, name their ``items``. If the registry is too large to
-        broadcast, the heavy schools of those files are then counted once per study, not once per call.
+        If the registry is too large to broadcast, the forms are shuffled whenever the result is read.
+        """
+        return self._school_lookup.join(forms, "left")
+
+    def located_forms(self, items: Sequence[Item]) -> DataFrame:
+        """The ``forms`` with their schools attached, for the steps of a build, which all read the same forms.
+
+        However large the registry is, people's forms are not shuffled, and a school's own just once per study.
         """
         if self._school_lookup.is_small or not items:
-            return self._school_lookup.join(forms, "left")
-        respondents = frozenset(item.respondent for item in items)
-        with self._counting:
-            if respondents not in self._salts:
-                self._salts[respondents] = Salts(self.select_forms(self.items(sorted(respondents))), SCHOOL_KEY)
-        return self._school_lookup.join(forms, "left", self._salts[respondents])
+            return self.attach_schools(self.forms(items))
+        with self._locating:
+            located = self._located
+        return located.forms(items)
 
     def microdata(self, items: Sequence[Item], read: FileReader | None = None) -> DataFrame:
         """The cleaned long microdata, with regions and denominators."""
-        return micro.microdata(self.attach_schools(self.forms(items, read), items), items)
+        return micro.microdata(self.attach_schools(self.forms(items, read)), items)
 
     def raw_counts(self, items: Sequence[Item], by_region: bool = False) -> DataFrame:
         """How often each uncleaned answer was given."""
         forms = self.forms(items)
-        return micro.count_raw_answers(self.attach_schools(forms, items) if by_region else forms, items)
+        return micro.count_raw_answers(self.attach_schools(forms) if by_region else forms, items)
 
     def tally(self, items: Sequence[Item], by_region: bool = True) -> DataFrame:
         """The tally of the microdata, made without producing the microdata.
@@ -185,3 +200,22 @@ class Study:
         Without ``by_region`` the registry is not read, and there are no regions or denominators.
         """
         return micro.clean_counts(self.raw_counts(items, by_region), items)
+
+    def stored_tally(self, items: Sequence[Item]) -> micro.StoredTally:
+        """The ``tally`` by region, computed right away as far as that makes it cheaper to read again.
+
+        Counting hardly condenses amounts and scores. In large files they are therefore neither shuffled nor
+        stored: each answer is a row of the tally, read from its own column whenever it is needed.
+        """
+
+        def count(chosen: Sequence[Item]) -> DataFrame:
+            raw_counts = micro.count_raw_answers(self.located_forms(chosen), chosen)
+            return in_session(pin(micro.clean_counts(raw_counts, chosen)), self.spark)
+
+        measured = [item for item in items if item.is_measured]
+        if self.sources.size({(item.respondent, item.survey_year) for item in measured}) <= MAX_BYTES_TO_COUNT:
+            counted = count(items)
+            return micro.StoredTally(counted, counted)
+        counted = count([item for item in items if not item.is_measured])
+        singly = micro.as_tally(micro.microdata(self.located_forms(measured), measured))
+        return micro.StoredTally(stack([singly, counted]), counted)
