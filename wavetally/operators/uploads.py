@@ -19,6 +19,7 @@ from wavetally.functions.sql import is_in
 from wavetally.functions.text import blank_to_null
 from wavetally.operators.joins import Lookup
 from wavetally.schemas import ANSWER_KEY, PERSON_KEY
+from wavetally.sources.buckets import Buckets, join_method
 
 ACCEPTED = "accepted"
 VERDICTS = (ACCEPTED, "missing_key", "unknown_wave", "unknown_indicator", "out_of_range")
@@ -105,20 +106,24 @@ def current_answers(accepted: DataFrame) -> DataFrame:
 
 def answer_lookup(answers: DataFrame) -> Lookup:
     """The keys of stored or pinned current answers, to find the microdata rows that they replace."""
-    return Lookup(answers.selectExpr(*ANSWER_KEY, "true AS is_replaced"), ANSWER_KEY, leading=PERSON_KEY)
+    return Lookup(answers.select(*ANSWER_KEY), ANSWER_KEY, leading=PERSON_KEY)
 
 
-def merge_answers(marked: DataFrame, answers: DataFrame) -> DataFrame:
-    """Microdata in which each current answer replaces all stored rows of its key, or is added.
+def match_in_buckets(stored: DataFrame, buckets: Buckets, answers: DataFrame, n_answers: int, how: str) -> DataFrame:
+    """A ``left_semi`` or ``left_anti`` join of microdata, stored in buckets of respondents, to current answers.
 
-    ``marked`` is the stored microdata after a left join to the ``answer_lookup``.
+    Only the answers' keys are shuffled. Each respondent's are packed into one row, no longer than the
+    catalog, which leaves the id as the only key of the join and so lets the microdata stay in place.
     """
-    return stack(rows.selectExpr(*schemas.MICRO.names) for rows in (marked.where("is_replaced IS NULL"), answers))
+    keys = buckets.align(answers.select(*ANSWER_KEY)).groupBy("respondent_id")
+    packed = keys.agg(*named(replaced="collect_list(struct(indicator_id, survey_year))")).toDF("sender_id", "replaced")
+    is_replaced = "respondent_id = sender_id AND array_contains(replaced, struct(indicator_id, survey_year))"
+    return stored.join(packed.hint(join_method(n_answers / buckets.count)), F.expr(is_replaced), how)
 
 
-def count_matches(marked: DataFrame, answers: DataFrame) -> DataFrame:
-    """Per indicator and wave, the answers (``n_uploaded``) and those that replace ``marked`` rows."""
-    replaced = marked.where("is_replaced").select(*ANSWER_KEY, "is_replaced").distinct()
+def count_matches(replaced: DataFrame, answers: DataFrame) -> DataFrame:
+    """Per indicator and wave, the answers (``n_uploaded``) and those that take the place of ``replaced`` rows."""
+    replaced = replaced.selectExpr(*ANSWER_KEY, "true AS is_replaced").distinct()
     return stack([replaced, answers.select(*ANSWER_KEY)]).groupBy("indicator_id", "survey_year").agg(
         *named(n_uploaded="count(*) - count(is_replaced)", n_updated="count(is_replaced)")
     )

@@ -1,12 +1,17 @@
-"""Store the microdata as one table per respondent type and wave, and merge uploads into it."""
+"""Store the microdata as one table per respondent type and wave, and merge uploads into it.
+
+The part files of each table are buckets of respondent ids, whether they are CSV or Parquet. A merge sends
+the uploads to those buckets, and streams the stored rows from their files straight into the new ones.
+"""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,16 +20,19 @@ from wavetally import schemas
 from wavetally.config import RESPONDENTS
 from wavetally.errors import ValidationError
 from wavetally.frames import stack
-from wavetally.functions.sql import literal
+from wavetally.functions.sql import is_in, literal
 from wavetally.operators.items import Questionnaire, questionnaires
-from wavetally.operators.uploads import answer_lookup, count_matches, merge_answers, merge_report
-from wavetally.session import concurrently
+from wavetally.operators.micro import microdata
+from wavetally.operators.uploads import answer_lookup, count_matches, match_in_buckets, merge_report
+from wavetally.session import apply_job_defaults, concurrently
+from wavetally.sources.buckets import Buckets, in_buckets
 from wavetally.sources.releases import Draft, Release, current_release
 from wavetally.sources.scratch import pin, scratch_folder
 from wavetally.sources.small import fetch_rows, small_frame
 from wavetally.study import Study
 
 _PREFIX = "micro_"
+_BUCKETED_BY = "respondent_id"
 
 
 def micro_table_name(respondent: str | None, year: int) -> str:
@@ -47,22 +55,28 @@ def read_microdata(release: Release, respondent: str | None = None) -> DataFrame
 def write_microdata(
     study: Study, draft: Draft, respondents: Sequence[str] = RESPONDENTS, format: str = "csv"
 ) -> list[str]:
-    """Clean each raw file that has rows into its own table, and name those. No cell is shuffled."""
+    """Clean each raw file that has rows into its own table, and name those.
+
+    Forms go to their buckets while they are still whole, so no single cell is shuffled.
+    """
 
     def write(asked: Questionnaire) -> str | None:
-        if study.sources.raw_file(asked.respondent, asked.survey_year).isEmpty():
+        n_forms = study.sources.raw_file(asked.respondent, asked.survey_year).count()
+        if not n_forms:
             return None
         name = micro_table_name(asked.respondent, asked.survey_year)
-        draft.write(name, study.microdata(asked.items, study.sources.spread_raw_file), format)
+        buckets = Buckets.for_rows(study.spark, _BUCKETED_BY, n_forms * len(asked.items))
+        forms = buckets.gather(study.located_forms(asked.items))
+        draft.write(name, microdata(forms, asked.items), format, buckets=buckets)
         return name
 
     files = questionnaires(study.prepare(respondents, schools=True).items(respondents))
     return [name for name in concurrently(study.spark, [partial(write, asked) for asked in files]) if name]
 
 
-def append_microdata(rows: DataFrame, earlier: Release | None, draft: Draft) -> None:
+def append_microdata(rows: DataFrame, draft: Draft) -> None:
     """Add newly cleaned rows to the tables of their respondent type and wave."""
-    draft.append_splits(rows, F.expr(f"concat('{_PREFIX}', respondent, '_', survey_year)"), earlier)
+    draft.append_splits(rows, F.expr(f"concat('{_PREFIX}', respondent, '_', survey_year)"))
 
 
 def publish_microdata(study: Study, folder: str, format: str = "csv") -> Release:
@@ -72,31 +86,75 @@ def publish_microdata(study: Study, folder: str, format: str = "csv") -> Release
     return draft.publish()
 
 
+class Split(NamedTuple):
+    """The stored answers of one respondent type and wave."""
+
+    rows: DataFrame
+    n_rows: int
+
+
 @dataclass(frozen=True)
 class SplitAnswers:
     """Microdata rows, all together and by the name of the table that they belong in."""
 
     rows: DataFrame
-    splits: dict[str, DataFrame]
+    splits: dict[str, Split]
 
 
 @contextmanager
 def split_answers(answers: DataFrame) -> Iterator[SplitAnswers]:
     """Compute answers once into a partitioned scratch table, where each split is read alone."""
     spark = answers.sparkSession
+    apply_job_defaults(spark)
     micro = answers.selectExpr(*schemas.MICRO.names)
     with scratch_folder(spark) as scratch:
         micro.write.partitionBy("respondent", "survey_year").parquet(f"{scratch}/answers")
         stored = spark.read.schema(schemas.MICRO).parquet(f"{scratch}/answers")
         rows = stored.selectExpr(*schemas.MICRO.names)
         splits = {}
-        for split in fetch_rows(rows.select("respondent", "survey_year").distinct(), "splits"):
+        for split in fetch_rows(rows.groupBy("respondent", "survey_year").count(), "splits"):
             respondent, year = split["respondent"], split["survey_year"]
             chosen = f"respondent <=> {literal(respondent)} AND survey_year = {year}"
-            splits[micro_table_name(respondent, year)] = rows.where(chosen)
+            splits[micro_table_name(respondent, year)] = Split(rows.where(chosen), split["count"])
         yield SplitAnswers(rows, splits)
 
 
+def write_splits(answers: SplitAnswers, draft: Draft) -> None:
+    """Write each split as a CSV table, side by side."""
+    concurrently(draft.spark, [partial(_write_split, draft, *entry, "csv") for entry in answers.splits.items()])
+
+
+def _write_split(draft: Draft, name: str, split: Split, format: str) -> None:
+    buckets = Buckets.for_rows(draft.spark, _BUCKETED_BY, split.n_rows)
+    draft.write(name, buckets.gather(split.rows), format, buckets=buckets)
+
+
+def publish_answers(answers: DataFrame, folder: str) -> Release:
+    """Publish clean answers as the only microdata tables of a folder."""
+    draft = Draft(answers.sparkSession, folder)
+    with split_answers(answers) as split:
+        write_splits(split, draft)
+    return draft.publish()
+
+
+def answer_matcher(release: Release, name: str, answers: Split, layout: Buckets) -> Callable[[str], DataFrame]:
+    """What joins a table to the answers for it: ``left_semi`` gives the rows they replace, ``left_anti`` the rest.
+
+    A table that has the buckets of ``layout`` is joined in place. Those that are crowded, as by a placeholder
+    id or by rows without one, are instead read by many tasks, and looked up among their own few answers.
+    """
+    stored, (folder, *_) = release.buckets(name), release.folders(name)
+    if stored is None or stored.count != layout.count:
+        return partial(answer_lookup(answers.rows).join, release.read(name))
+    crowded = stored.crowded(release.spark, folder)
+    table = stored.load(release.spark, folder, schemas.MICRO, release.tables[name].format)
+    ways = [partial(match_in_buckets, table.where(f"NOT {in_buckets(crowded)}"), stored, *answers)]
+    if crowded:
+        theirs = answer_lookup(answers.rows.where(is_in(stored.number, crowded)))
+        ways.append(partial(theirs.join, release.read(name).where(in_buckets(crowded))))
+    return lambda how: stack(join(how) for join in ways)
+
+
 def write_merged(answers: DataFrame, earlier: Release, draft: Draft) -> DataFrame:
     """Upsert current answers into the microdata of ``earlier``, and return what that changed.
 
@@ -105,17 +163,24 @@ def write_merged(answers: DataFrame, earlier: Release, draft: Draft) -> DataFram
     stored_names = micro_table_names(earlier)
     format = earlier.tables[stored_names[0]].format if stored_names else "parquet"
     draft.keep(earlier, stored_names)
-    unmarked = small_frame(draft.spark, [], schemas.MICRO).selectExpr("*", "true AS is_replaced")
-
-    def merge(name: str, split: DataFrame) -> DataFrame:
-        # The stored rows are joined once, and that result gives both the kept rows and the counts.
-        marked = pin(answer_lookup(split).join(earlier.read(name), "left")) if name in earlier else unmarked
-        draft.write(name, merge_answers(marked, split), format)
-        return marked
+    spark, no_rows = draft.spark, small_frame(draft.spark, [], schemas.MICRO)
+
+    def merge(name: str, split: Split) -> DataFrame:
+        if name not in earlier:
+            _write_split(draft, name, split, format)
+            return no_rows
+        before = earlier.buckets(name) or Buckets(_BUCKETED_BY, 0, earlier.read(name).count())
+        after = before.grown(spark, split.n_rows)
+        match = answer_matcher(earlier, name, split, after)
+        kept = match("left_anti").select(*schemas.MICRO.names)
+        is_in_place = after.count == before.count
+        merged = kept.union(after.gather(split.rows)) if is_in_place else after.gather(kept.union(split.rows))
+        draft.write(name, merged, format, buckets=after)
+        return match("left_semi")
 
     with split_answers(answers) as uploaded:
-        marked = concurrently(draft.spark, [partial(merge, *split) for split in uploaded.splits.items()])
-        matches = count_matches(stack([unmarked, *marked]), uploaded.rows)
+        replaced = concurrently(spark, [partial(merge, *split) for split in uploaded.splits.items()])
+        matches = count_matches(stack([no_rows, *replaced]), uploaded.rows)
         return pin(merge_report(matches, read_microdata(draft)))
 
 
@@ -125,7 +190,7 @@ def merge_uploads(answers: DataFrame, folder: str) -> DataFrame:
     All rewritten tables become visible at once. So a merge can be stopped and run again, or be
     repeated, without losing or doubling a row.
     """
-    earlier = current_release(answers.sparkSession, folder)
+    earlier = current_release(answers.sparkSession, folder, settle=True)
     if earlier.tables.keys() != set(micro_table_names(earlier)):
         raise ValidationError(f"{folder} holds more than microdata; use apply_corrections on it")
     draft = Draft(earlier.spark, folder)
