@@ -12,20 +12,19 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tests.support import assert_same_rows, rows_of, stated
 from wavetally import Study, current_release, schemas
+from wavetally.cli import SUCCESS, main
 from wavetally.config import PEOPLE
-from wavetally.errors import SourceError
 from wavetally.operators import joins
 from wavetally.plans.microdata import read_microdata
-from wavetally.sources.releases import Draft, find_release, unused_folders
-from wavetally.sources.small import small_frame
+from wavetally.sources.releases import Draft, find_release
 from wavetally.streaming import fieldwork, intake, jobs, replay, runner
-from wavetally.streaming.answers import CURRENT_ANSWERS
-from wavetally.streaming.keyed import KeyedTable, Merge, by_id_range
+from wavetally.streaming.answers import read_current_answers
+from wavetally.streaming.state import KeyedState
 
 YEARS = [2021, 2025, 2026]
 
@@ -44,7 +43,9 @@ class Fieldwork:
 
     def run(self):
         writer = jobs.from_inbox(self.job, self.study, str(self.inbox), self.output, YEARS)
-        runner.start(writer).awaitTermination()
+        query = runner.start(writer)
+        query.awaitTermination()
+        self.progress = query.lastProgress
         return find_release(self.study.spark, self.output)
 
     def crash(self, monkeypatch, *, after_publishing):
@@ -71,7 +72,7 @@ def random_halves(folder, table):
     [
         ("ingest", "stream_upload_ingest", intake.intake_by_day),
         ("activity", "stream_upload_activity", lambda release: release.read("activity")),
-        ("current-answers", "stream_current_answers", CURRENT_ANSWERS.read),
+        ("current-answers", "stream_current_answers", read_current_answers),
         ("indicator-facts", "upload_refresh", lambda release: release.read("indicator_facts")),
     ],
 )
@@ -128,49 +129,71 @@ def test_forms_cleaned_on_arrival_equal_the_batch_microdata(study, odd_folder, t
         release = collection.run()
     assert set(release.tables) == {f"micro_{kind}_{year}" for kind in PEOPLE for year in study.years}
     assert_same_rows(read_microdata(release), study.microdata(study.items(PEOPLE)))
-    assert unused_folders(study.spark, collection.output) == [f"{collection.output}/release-000002/splits"]
 
 
-def test_a_batch_reads_only_the_partitions_it_touches_and_their_folders_stay_few(spark, tmp_path):
-    table = KeyedTable("records", ["id", "survey_year"], part=by_id_range("id", 1_000, 256), batches_per_rewrite=2)
-    highest = Merge(["score"], "max(struct(score))", "greatest(stored, arrived)")
-    everyone = spark.range(30_000).selectExpr("id", "2025 AS survey_year")
-    far_apart = everyone.where("id IN (0, 29999)")
+def upload_lines(first_line, respondent_ids, day, value):
+    sent = datetime(2026, 10, day, tzinfo=timezone.utc)
+    answer = {"exported_at": sent, "received_at": sent, "survey_year": 2026, "indicator_id": "S_JOY_01", "value": value}
+    lines = [
+        {**answer, "line_id": line_id, "upload_id": day, "respondent_id": str(respondent_id)}
+        for line_id, respondent_id in enumerate(respondent_ids, first_line)
+    ]
+    return pa.Table.from_pylist(lines, to_arrow_schema(schemas.INPUTS["micro_uploads"]))
 
-    def upsert(rows, score):
-        earlier, draft = find_release(spark, str(tmp_path)), Draft(spark, str(tmp_path))
-        return table.upsert(rows.selectExpr("*", f"{score} AS score"), highest, earlier, draft), draft.publish()
 
-    _, stored = upsert(everyone, 0)
-    touched = tuple(f"={part}" for part in runner.parts_touched(far_apart, table.part))
-    others = [folder for folder in stored.folders("records") if not folder.endswith(touched)]
-    assert len(others) > 20
-    for path in (path for folder in others for path in Path(folder).glob("part-*")):
-        path.write_text("Corrupted for the test, so that any attempt to read this file fails")
-    for score in (1, 2, 3):
-        changes, release = upsert(far_apart, score)
-        assert rows_of(changes, "score", "sign") == [(score - 1, -1)] * 2 + [(score, 1)] * 2
-        assert len(release.folders("records")) <= len(others) + 4
+def test_a_batch_of_scattered_ids_costs_what_it_changes(study, tmp_path):
+    def stored_bytes():
+        return sum(path.stat().st_size for path in Path(collection.output).rglob("*.changelog"))
 
-
-def test_a_keyed_table_refuses_to_go_on_under_another_partitioning(spark, tmp_path):
-    highest = Merge(["score"], "max(struct(score))", "greatest(stored, arrived)")
-    rows = spark.range(20).selectExpr("id", "2025 AS survey_year", "1 AS score")
-
-    def upsert(n_parts):
-        table = KeyedTable("records", ["id", "survey_year"], part=by_id_range("id", 1, n_parts))
-        earlier, draft = find_release(spark, str(tmp_path)), Draft(spark, str(tmp_path))
-        table.upsert(rows, highest, earlier, draft)
-        return table.read(draft.publish())
-
-    upsert(2)
-    with pytest.raises(SourceError, match="is partitioned by"):
-        upsert(3)
-    assert upsert(2).count() == 20
+    collection = Fieldwork(study, tmp_path, "distribution")
+    everyone = range(0, 20_000 * 10**6, 10**6)
+    collection.send(upload_lines(0, everyone, day=1, value=2))
+    collection.run()
+    history_bytes = stored_bytes()
+    collection.send(upload_lines(10**6, [*everyone[::20], *[0] * 5_000], day=2, value=5))
+    release = collection.run()
+
+    (state,) = collection.progress.stateOperators
+    assert (state.numRowsTotal, state.numRowsUpdated) == (20_000, 1_000)
+    assert state.customMetrics["rocksdbGetCount"] <= 3_000
+    assert state.customMetrics["rocksdbTotalBytesReadThroughIterator"] == 0
+    assert stored_bytes() - history_bytes < history_bytes / 10
+    assert release.tables.keys() == {"tally", "distribution"}
+    assert rows_of(release.read("distribution"), "code", "n_valid") == [(2, 19_000), (5, 1_000)]
+
+
+def test_the_current_answers_can_be_followed_and_published(spark, study, tmp_path):
+    collection = Fieldwork(study, tmp_path, "current-answers")
+    for first_line, respondent_ids, day in ((0, [1, 2], 2), (10, [2, 3], 4)):
+        collection.send(upload_lines(first_line, respondent_ids, day, value=day))
+        release = collection.run()
+    changes = rows_of(release.read("answer_changes"), "respondent_id", "value", "sign")
+    assert changes == [("1", 2, 1), ("2", 2, -1), ("2", 2, 1), ("2", 4, 1), ("3", 4, 1)]
+    assert main(["snapshot", collection.output, f"{tmp_path}/snapshot"]) == SUCCESS
+    published = current_release(spark, f"{tmp_path}/snapshot").read("micro_student_2026")
+    assert rows_of(published, "respondent_id", "value") == [("1", 2), ("2", 4), ("3", 4)]
+
+
+def test_keyed_state_keeps_awkward_cells_exactly(spark, tmp_path):
+    schema = StructType.fromDDL("owner string, name string, version bigint, amount double")
+    state = KeyedState(schema, lambda one, other: max(one, other, key=lambda row: row["version"]), ["owner"], ["name"])
+    # The keys are made up from what could be taken for a separator, for null, or for each other.
+    keys = [(None, None), ("null", ""), ("", "null"), ('a","b', "\t"), ("a", "\n\r\\"), ("\u2028é", "🙂")]
+    amounts = [None, float("inf"), -0.0, 0.1 + 0.2, 5e-324, 1.7e308]
+    newest = [(*key, 2**62 + 1, amount) for key, amount in zip(keys, amounts)]
+    rows = [dict(zip(schema.names, row)) for row in (*newest, *((*key, 2**62, 1.0) for key in keys))]
+    inbox, output = tmp_path / "inbox", str(tmp_path / "output")
+    stream = runner.read_inbox(spark, str(inbox), schema)
+    for number in range(2):
+        pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema)), inbox / f"{number}.parquet")
+        runner.start(_copy_rows(state.changes(stream), output)).awaitTermination()
+    release = current_release(spark, output)
+    assert set(rows_of(state.read(release))) == set(newest)
+    assert rows_of(release.read("rows"), "sign") == [(1,)] * len(keys)
 
 
 def _copy_rows(stream, output):
-    return runner.publish_batches(stream, output, lambda batch, earlier, draft: draft.append("rows", batch, earlier))
+    return runner.publish_batches(stream, output, lambda batch, draft: draft.append("rows", batch))
 
 
 def test_a_file_that_was_written_weeks_before_it_arrived_is_read(spark, tmp_path):
@@ -204,31 +227,18 @@ def test_a_table_of_several_files_is_replayed_where_it_lies_and_resumes(spark, t
     assert rows_of(current_release(spark, output).read("rows")) == [(number, number % 2) for number in range(60)]
 
 
-def test_appended_splits_keep_few_folders_and_every_row(spark, tmp_path):
-    release, n_folders = None, []
-    for number in range(9):
-        draft = Draft(spark, str(tmp_path))
-        draft.append_splits(spark.range(number, number + 1, numPartitions=1), F.lit("rows"), release, max_folders=2)
-        release = draft.publish()
-        n_folders.append(len(release.folders("rows")))
-    assert n_folders == [1, 2, 1, 2, 3, 2, 3, 4, 1]
-    assert rows_of(release.read("rows")) == [(number,) for number in range(9)]
-
-
-def test_a_keyed_table_reports_its_changes_and_survives_being_rewritten(spark, tmp_path):
-    table = KeyedTable("records", ["key"], batches_per_rewrite=2)
-    highest = Merge(["score"], "max(struct(score))", "greatest(stored, arrived)")
-
-    def upsert(**scores):
-        rows = [{"key": key, "score": score} for key, score in scores.items()]
-        earlier, draft = find_release(spark, str(tmp_path)), Draft(spark, str(tmp_path))
-        changes = table.upsert(small_frame(spark, rows, "key string, score int"), highest, earlier, draft)
-        draft.publish()
-        return rows_of(changes, "key", "score", "sign")
-
-    assert upsert(a=1, b=5) == [("a", 1, 1), ("b", 5, 1)]
-    assert upsert(a=2, b=4) == [("a", 1, -1), ("a", 2, 1)]
-    assert upsert(c=1) == [("c", 1, 1)]
-    assert current_release(spark, str(tmp_path)).read("records").count() == 3
-    assert upsert(a=3) == [("a", 2, -1), ("a", 3, 1)]
-    assert rows_of(table.read(current_release(spark, str(tmp_path)))) == [("a", 3), ("b", 5), ("c", 1)]
+@pytest.mark.parametrize("n_files", [1, 12])
+def test_a_replay_stops_and_resumes_however_many_files_there_are(spark, tmp_path, monkeypatch, n_files):
+    location, output, counts = str(tmp_path / "table"), str(tmp_path / "output"), []
+    spark.range(60, numPartitions=n_files).write.parquet(location)
+
+    def start(writer):
+        query = runner.start(writer)
+        query.awaitTermination()
+        counts.append(current_release(spark, output).read("rows").count())
+        return query
+
+    monkeypatch.setattr(replay, "start", start)
+    tables = {"rows": replay.Recording(spark.read.parquet(location), location)}
+    replay.replay(tables, "id", lambda streams: _copy_rows(streams["rows"], output))
+    assert 0 < counts[0] < counts[1] < counts[2] == 60

@@ -20,15 +20,17 @@ from wavetally.plans import delivery, exports, handover, refresh
 from wavetally.plans.audit import audit_delivery
 from wavetally.plans.denominators import audit_denominators
 from wavetally.plans.figures import audit_formulas
+from wavetally.plans.microdata import publish_answers
 from wavetally.plans.publication import check_indicator_count, check_publication_rules
 from wavetally.plans.verification import check_star_schema, coverage_by_wave, verify_delivery
 from wavetally.queries.registry import REPORTS
 from wavetally.session import session_builder
 from wavetally.sources.csv_tables import write_csv
 from wavetally.sources.inputs import Sources
-from wavetally.sources.releases import archive_unused, current_release, unused_folders
+from wavetally.sources.releases import current_release
 from wavetally.sources.uploads import read_uploaded_csv
 from wavetally.streaming import jobs, runner
+from wavetally.streaming.answers import read_current_answers
 from wavetally.study import Study
 
 log = logging.getLogger("wavetally")
@@ -179,6 +181,11 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     runner.start(writer, args.every).awaitTermination()
 
 
+def snapshot(spark: SparkSession, args: Namespace) -> None:
+    """Publish the answers that the job current-answers holds in a folder as microdata CSV tables."""
+    publish_answers(read_current_answers(current_release(spark, args.folder)), args.output)
+
+
 def report(spark: SparkSession, args: Namespace) -> None:
     """Show the first rows of a report on a study's folder, or write all of it as CSV."""
     rows = REPORTS[args.name](spark, args.folder)
@@ -195,17 +202,6 @@ def tables(spark: SparkSession, args: Namespace) -> None:
         print(name, *release.folders(name), sep="\t")
 
 
-def unused(spark: SparkSession, args: Namespace) -> None:
-    """List what earlier and stopped runs left in a folder and is no longer needed."""
-    for folder in unused_folders(spark, args.folder):
-        print(folder)
-
-
-def archive(spark: SparkSession, args: Namespace) -> None:
-    """Set what is no longer needed aside in a folder's archive, so that the rest holds each table once."""
-    archive_unused(spark, args.folder)
-
-
 def _years_option(parser: argparse.ArgumentParser, flag: str, waves: Sequence[Wave], what: str) -> None:
     default = [wave.year for wave in waves]
     parser.add_argument(
@@ -253,8 +249,7 @@ def _parser() -> argparse.ArgumentParser:
     add("export-wide", export_wide, "delivery", "output")
     _years_option(add("correct", correct, "uploads", "delivery"), "--years", (), "further waves to accept")
     add("tables", tables, "folder")
-    add("unused", unused, "folder")
-    add("archive", archive, "folder")
+    add("snapshot", snapshot, "folder", "output")
     streaming = add("stream", stream, "study", "inbox", "output")
     streaming.add_argument("--job", required=True, choices=jobs.NAMES)
     streaming.add_argument("--every", help="keep polling at this interval, such as '10 minutes'")

@@ -47,7 +47,7 @@ def stream_upload_activity(spark: SparkSession, folder: str) -> DataFrame:
 def stream_current_answers(spark: SparkSession, folder: str) -> DataFrame:
     """The table of current answers that a stream of revised and late uploads leaves behind."""
     release = _replay_uploads(spark, folder, "current-answers", lasting_scratch_folder(spark))
-    return answers.CURRENT_ANSWERS.read(release).select(*schemas.MICRO.names, "line_id", "exported_at")
+    return answers.read_current_answers(release).select(*schemas.MICRO.names, "line_id", "exported_at")
 
 
 def stream_indicator_facts(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,6 +35,13 @@ _MICRO = """survey_year int, respondent string, respondent_id string, school_id
 
 MICRO = _schema(_MICRO)
 
+# The lowest and the highest valid answer that a school gave to each item of a wave.
+SCHOOL_SPANS = (
+    _schema("school_id bigint, survey_year int, first_slot int, n_items int, n_forms bigint")
+    .add("lowest", T.ArrayType(T.DoubleType()))
+    .add("highest", T.ArrayType(T.DoubleType()))
+)
+
 INPUTS = {
     "codebook": _schema(
         "respondent string, survey_year int, source_var string, col_no int, label string"

@@ -1,17 +1,21 @@
 """Keep the current answers, and facts about them, up to date from a stream of uploaded lines.
 
-A newer version of an answer takes back all that the old one contributed. Facts are therefore kept
-through a tally, which the signed changes of each batch are added to. They are then derived from it
-by the same code as in the batch build, exact medians included.
+The state store holds the newest line of every answer. A newer version takes back all that the old one
+contributed, so the facts are kept through a tally, to which the signed changes of each batch are added.
+They are derived from it by the same code as in the batch build, exact medians included. A batch thus
+costs its own lines plus the tally, which has a row per distinct value and not per answer.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
+from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import LongType, StructField, StructType
 
 from wavetally.frames import derive, stack
 from wavetally.functions.sql import is_in
@@ -20,29 +24,51 @@ from wavetally.operators.items import CODED_TYPES
 from wavetally.operators.micro import TALLIED_COLUMNS, as_tally, net_tally
 from wavetally.operators.statistics import STATISTICS, all_statistics, summary_statistics
 from wavetally.operators.uploads import VERSION, accepted_answers
-from wavetally.schemas import ANSWER_KEY, INDICATOR_KEY, PERSON_KEY
+from wavetally.schemas import INDICATOR_KEY, MICRO, PERSON_KEY
 from wavetally.sources.releases import Draft, Release
-from wavetally.streaming.keyed import KeyedTable, Merge, by_id_range
 from wavetally.streaming.runner import publish_batches
+from wavetally.streaming.state import KeyedState
 
-CURRENT_ANSWERS = KeyedTable("current_answers", ANSWER_KEY, PERSON_KEY, by_id_range("respondent_id"))
 
+def _newest_lines(columns: Sequence[str]) -> KeyedState:
+    """For each answer, some microdata columns of the line with the greatest version, whichever batch brought it."""
+    schema = StructType([*(MICRO[name] for name in columns), *(StructField(name, LongType()) for name in VERSION)])
+    return KeyedState(schema, partial(max, key=itemgetter(*VERSION)), PERSON_KEY, ["indicator_id"])
 
-def newest_wins(answers: DataFrame) -> Merge:
-    """Keep the line with the greatest version, whichever batch brought it."""
-    columns = [*VERSION, *(name for name in answers.columns if name not in (*ANSWER_KEY, *VERSION))]
-    return Merge(columns, f"max(struct({', '.join(columns)}))", "greatest(stored, arrived)")
+
+def _answer_changes(answers: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return _with_timestamps(_newest_lines(columns).changes(derive(answers, exported_at="unix_micros(exported_at)")))
+
+
+def _with_timestamps(lines: DataFrame) -> DataFrame:
+    return derive(lines, exported_at="timestamp_micros(exported_at)")
 
 
 def keep_current_answers(
     lines: DataFrame, indicators: DataFrame, years: Sequence[int], folder: str
 ) -> DataStreamWriter:
-    """Upsert the accepted lines into ``CURRENT_ANSWERS``."""
+    """Upsert the accepted lines into the stored answers, which ``read_current_answers`` returns.
+
+    For those who follow along, each batch also appends what it changed to the table ``answer_changes``:
+    the new answers with ``sign`` 1, and those that they replace with -1.
+    """
+
+    def update(changes: DataFrame, draft: Draft) -> None:
+        draft.append("answer_changes", changes)
+
+    return publish_batches(_answer_changes(accepted_answers(lines, indicators, years), MICRO.names), folder, update)
+
+
+def read_current_answers(release: Release) -> DataFrame:
+    """The microdata that ``keep_current_answers`` holds, each row with the version of its line."""
+    return _with_timestamps(_newest_lines(MICRO.names).read(release))
 
-    def update(batch: DataFrame, earlier: Release | None, draft: Draft) -> None:
-        CURRENT_ANSWERS.upsert(batch, newest_wins(batch), earlier, draft)
 
-    return publish_batches(accepted_answers(lines, indicators, years), folder, update)
+def add_to_tally(draft: Draft, signed: DataFrame, *further: str) -> DataFrame:
+    """Add a batch's signed counts, and any ``further`` ones, to the draft's table ``tally``, and return that."""
+    so_far = [draft.read("tally")] if "tally" in draft else []
+    draft.write("tally", net_tally(stack([signed, *so_far]), *further))
+    return draft.read("tally")
 
 
 def _keep_from_tally(
@@ -50,13 +76,10 @@ def _keep_from_tally(
 ) -> DataStreamWriter:
     """After each batch, replace the table ``name`` by a summary of the current answers' tally."""
 
-    def update(batch: DataFrame, earlier: Release | None, draft: Draft) -> None:
-        changes = CURRENT_ANSWERS.upsert(batch, newest_wins(batch), earlier, draft)
-        signed = as_tally(changes, "sign")
-        draft.write("tally", net_tally(signed.unionByName(earlier.read("tally")) if earlier else signed))
-        draft.write(name, summarise(draft.read("tally")))
+    def update(changes: DataFrame, draft: Draft) -> None:
+        draft.write(name, summarise(add_to_tally(draft, as_tally(changes, "sign"))))
 
-    return publish_batches(answers.select("respondent_id", *TALLIED_COLUMNS, *VERSION), folder, update)
+    return publish_batches(_answer_changes(answers, ["respondent_id", *TALLIED_COLUMNS]), folder, update)
 
 
 def _overall_answers(

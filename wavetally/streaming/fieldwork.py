@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,16 +12,28 @@ from wavetally.frames import named
 from wavetally.operators import schools
 from wavetally.operators.forms import pack_forms
 from wavetally.operators.items import Item, Questionnaire, questionnaires
-from wavetally.operators.micro import as_tally, microdata, net_tally
+from wavetally.operators.micro import as_tally, microdata
 from wavetally.operators.statistics import RATE_COLUMNS, also_overall, summary_statistics
 from wavetally.plans.microdata import append_microdata
-from wavetally.schemas import INDICATOR_KEY, SCHOOL_KEY
+from wavetally.schemas import INDICATOR_KEY, SCHOOL_KEY, SCHOOL_SPANS
 from wavetally.sources.releases import Draft, Release
-from wavetally.streaming.keyed import KeyedTable, Merge, by_id_range
+from wavetally.streaming.answers import add_to_tally
 from wavetally.streaming.runner import publish_batches
+from wavetally.streaming.state import KeyedState, Row
 from wavetally.study import Study
 
-SCHOOL_SPANS = KeyedTable("school_spans", SCHOOL_KEY, part=by_id_range("school_id"))
+
+def _widen_spans(one: Row, other: Row) -> Row:
+    """Merge two rows of ``answer_spans`` of one school, as ``merge_spans`` does for many."""
+
+    def bounds(pick: Callable[..., float | None], name: str) -> list[float | None]:
+        return [pick({*pair} - {None}, default=None) for pair in zip(one[name], other[name], strict=True)]
+
+    widened = {"lowest": bounds(min, "lowest"), "highest": bounds(max, "highest")}
+    return one | widened | {"n_forms": one["n_forms"] + other["n_forms"]}
+
+
+_SPANS = KeyedState(SCHOOL_SPANS, _widen_spans, SCHOOL_KEY)
 
 
 def _packed(study: Study, streams: Mapping[str, DataFrame], items: Sequence[Item]) -> DataFrame:
@@ -34,24 +46,12 @@ def clean_forms(study: Study, forms: Mapping[str, DataFrame], folder: str) -> Da
     """Append people's ``forms``, a stream per respondent type, to the microdata of their type and wave."""
     items = study.items(list(forms))
 
-    def update(batch: DataFrame, earlier: Release | None, draft: Draft) -> None:
-        append_microdata(microdata(study.attach_schools(batch), items), earlier, draft)
+    def update(batch: DataFrame, draft: Draft) -> None:
+        append_microdata(microdata(study.attach_schools(batch), items), draft)
 
     return publish_batches(_packed(study, forms, items), folder, update)
 
 
-def _widen_spans(items: Sequence[Item]) -> Merge:
-    aggregates = schools.span_aggregates(items)
-    within = ", ".join(f"{aggregate} AS {name}" for name, aggregate in aggregates.items())
-    across = """struct(
-        stored.first_slot AS first_slot,
-        stored.n_items AS n_items,
-        stored.n_forms + arrived.n_forms AS n_forms,
-        zip_with(stored.lowest, arrived.lowest, (old, new) -> least(old, new)) AS lowest,
-        zip_with(stored.highest, arrived.highest, (old, new) -> greatest(old, new)) AS highest)"""
-    return Merge(list(aggregates), f"struct({within})", across)
-
-
 def _school_values(study: Study, spans: DataFrame, *kept: str) -> DataFrame:
     items = study.items([SCHOOL])
     return microdata(study.attach_schools(schools.settle_spans(spans, *kept)), items, *kept)
@@ -59,28 +59,26 @@ def _school_values(study: Study, spans: DataFrame, *kept: str) -> DataFrame:
 
 def read_school_values(study: Study, release: Release) -> DataFrame:
     """The merged school values that ``keep_incident_rates`` holds, as microdata with their notes."""
-    return _school_values(study, SCHOOL_SPANS.read(release))
+    return _school_values(study, _SPANS.read(release))
 
 
 def keep_incident_rates(study: Study, forms: DataFrame, folder: str) -> DataStreamWriter:
     """Keep the table ``incident_rates`` while the schools' own forms stream in.
 
-    Each school's lowest and highest valid answers are stored. Once they differ the school's value
+    Each school's lowest and highest valid answers are in the state store. Once they differ, its value
     is null for good, and it leaves both the incidents and the pupils of that rate.
     """
     items = study.items([SCHOOL])
     indicators = study.catalog.indicators.where("stat_type = 'school_rate'")
 
-    def update(batch: DataFrame, earlier: Release | None, draft: Draft) -> None:
-        changes = SCHOOL_SPANS.upsert(batch, _widen_spans(items), earlier, draft)
+    def update(batch: DataFrame, draft: Draft) -> None:
+        changes = draft.append("school_changes", batch)
         in_conflict = f"if(missing_fix = '{schools.CONFLICT}', sign, 0) AS n_conflicts"
         signed = as_tally(_school_values(study, changes, "sign"), "sign", in_conflict)
-        counts = signed.unionByName(earlier.read("tally")) if earlier else signed
-        draft.write("tally", net_tally(counts, "n_conflicts"))
-
-        tally = draft.read("tally")
+        tally = add_to_tally(draft, signed, "n_conflicts")
         conflicts = also_overall(tally).groupBy(*INDICATOR_KEY).agg(*named(n_conflicts="sum(n_conflicts)"))
         rates = summary_statistics(tally, indicators).select(*INDICATOR_KEY, *RATE_COLUMNS)
         draft.write("incident_rates", rates.join(conflicts, list(INDICATOR_KEY)))
 
-    return publish_batches(schools.answer_spans(_packed(study, {SCHOOL: forms}, items)), folder, update)
+    spans = schools.answer_spans(_packed(study, {SCHOOL: forms}, items))
+    return publish_batches(_SPANS.changes(spans), folder, update)

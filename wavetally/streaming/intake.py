@@ -1,57 +1,41 @@
 """Take uploaded lines in as they arrive, and watch how the collection is going.
 
-A copy of a line may come weeks after it, so no watermark could ever expire a streaming
-deduplication's state. Copies are looked up among the stored lines instead. They carry the same
-timestamps as their original, and the lines are stored by day, so a batch reads only the days it touches.
+A copy of a line may come weeks after it, so no watermark could ever expire its id. The ids of all lines
+stay in the state store, where a batch looks up just its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wavetally.frames import derive, named, stack
-from wavetally.functions.sql import is_in
 from wavetally.functions.time import MICROS_PER_DAY, MICROS_PER_SECOND, floor_divide, utc_date
-from wavetally.operators.uploads import DESTINATIONS, distinct_lines, assign_verdicts
-from wavetally.session import concurrently
+from wavetally.operators.uploads import DESTINATIONS, assign_verdicts
 from wavetally.sources.releases import Draft, Release
-from wavetally.streaming.runner import parts_touched, publish_batches
+from wavetally.sources.small import fetch_rows, small_frame
+from wavetally.streaming.runner import publish_batches
 
 # A line that takes longer than this from the sender's export to its arrival is late.
 LATE_AFTER_MICROS = MICROS_PER_DAY
 
-_BY_ARRIVAL, _BY_EXPORT = "unix_date(received_day)", "unix_date(export_day)"
-
-
-def _append_unseen(
-    lines: DataFrame, day: str, days: Collection[int], name: str, earlier: Release | None, draft: Draft
-) -> DataFrame:
-    """Append to the table ``name`` the lines that its partitions ``days`` lack, each once, and return them."""
-    unseen = distinct_lines(lines)
-    if earlier:
-        unseen = unseen.join(earlier.read_parts(name, days), "line_id", "left_anti")
-    return draft.append(name, unseen, earlier, day)
-
 
 def ingest_lines(
     lines: DataFrame, indicators: DataFrame, years: Sequence[int], folder: str
 ) -> DataStreamWriter:
     """Append each line once, with its verdict, to the table ``accepted`` or to ``quarantine``."""
+    destination = " ".join(f"WHEN {chosen} THEN '{name}'" for name, chosen in DESTINATIONS.items())
 
-    def update(batch: DataFrame, earlier: Release | None, draft: Draft) -> None:
-        days = parts_touched(batch, _BY_ARRIVAL) if earlier else ()
-        screened = assign_verdicts(batch, indicators, years)
-        appends = [
-            partial(_append_unseen, screened.where(chosen), _BY_ARRIVAL, days, name, earlier, draft)
-            for name, chosen in DESTINATIONS.items()
-        ]
-        concurrently(batch.sparkSession, appends)
+    def update(batch: DataFrame, draft: Draft) -> None:
+        screened = assign_verdicts(derive(batch, received_day=utc_date("received_at")), indicators, years)
+        draft.append_splits(screened, F.expr(f"CASE {destination} END"))
+        for name in DESTINATIONS.keys() - draft.tables.keys():
+            draft.append(name, small_frame(draft.spark, [], screened.schema))
 
-    return publish_batches(derive(lines, received_day=utc_date("received_at")), folder, update)
+    return publish_batches(lines.dropDuplicates(["line_id"]), folder, update)
 
 
 def intake_by_day(ingested: Release) -> DataFrame:
@@ -67,19 +51,13 @@ def track_activity(lines: DataFrame, folder: str) -> DataStreamWriter:
     school to ``senders``. Only the days that a batch touches, however long ago, are recounted.
     """
 
-    def update(batch: DataFrame, earlier: Release | None, draft: Draft) -> None:
-        days = parts_touched(batch, _BY_EXPORT)
-        unseen = _append_unseen(batch, _BY_EXPORT, days, "lines", earlier, draft)
-        senders = unseen.groupBy("export_day", "upload_id", "school_id").agg(
-            *named(
-                n_lines="count(*)",
-                n_late=f"count_if(delay > {LATE_AFTER_MICROS})",
-                max_delay="max(delay)",
-            )
-        )
-        draft.append("senders", senders, earlier, _BY_EXPORT)
-        touched = draft.read_parts("senders", days).groupBy("export_day")
-        recounted = touched.agg(
+    def update(batch: DataFrame, draft: Draft) -> None:
+        totals = named(n_lines="count(*)", n_late=f"count_if(delay > {LATE_AFTER_MICROS})", max_delay="max(delay)")
+        senders = batch.groupBy("export_day", "upload_id", "school_id").agg(*totals)
+        added = draft.append("senders", senders.hint("rebalance", "export_day"), partition_by=["export_day"])
+        days = [row["export_day"] for row in fetch_rows(added.select("export_day").distinct(), "days")]
+        is_touched = F.col("export_day").isin(days)
+        recounted = draft.read("senders").where(is_touched).groupBy("export_day").agg(
             *named(
                 n_lines="sum(n_lines)",
                 n_uploads="count(DISTINCT upload_id)",
@@ -88,7 +66,7 @@ def track_activity(lines: DataFrame, folder: str) -> DataStreamWriter:
                 max_delay_seconds=floor_divide("max(max_delay)", MICROS_PER_SECOND),
             )
         )
-        untouched = [earlier.read("activity").where(f"NOT {is_in(_BY_EXPORT, days)}")] if earlier else []
+        untouched = [draft.read("activity").where(~is_touched)] if "activity" in draft else []
         draft.write("activity", stack([recounted, *untouched]))
 
     timed = lines.selectExpr(
@@ -98,4 +76,4 @@ def track_activity(lines: DataFrame, folder: str) -> DataStreamWriter:
         f"{utc_date('exported_at')} AS export_day",
         "unix_micros(received_at) - unix_micros(exported_at) AS delay",
     )
-    return publish_batches(timed, folder, update)
+    return publish_batches(timed.dropDuplicates(["line_id"]), folder, update)

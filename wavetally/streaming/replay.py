@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping
 from functools import partial
 from typing import NamedTuple
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -17,6 +19,8 @@ from wavetally.streaming.runner import MAX_BYTES_PER_BATCH, file_reader, read_in
 
 INSTALMENTS = 3
 
+_GLOB_MARKS = re.compile(r"[\\{}[\]*?,]")
+
 # Connects streams, by the names of their tables, to an output.
 Job = Callable[[Mapping[str, DataFrame]], DataStreamWriter]
 
@@ -29,26 +33,45 @@ class Recording(NamedTuple):
 
 
 def replay(tables: Mapping[str, Recording], sent_by: str, job: Job, instalments: int = INSTALMENTS) -> None:
-    """Run ``job`` on streams that deliver every row of ``tables``, unchanged, in several batches.
+    """Run ``job`` on streams that deliver every row of ``tables``, unchanged, in several instalments.
 
+    The job stops after each instalment and resumes from its checkpoint, as it would under a scheduler.
     Tables with a file for each instalment are streamed where they lie, and a replay that was stopped
     goes on when it is run again. A stream cannot divide a file, so other tables are first copied into
     instalments, in which rows that agree in the column ``sent_by`` arrive together.
     """
-    if all(len(table.rows.inputFiles()) >= instalments for table in tables.values()):
-        start(job({name: _in_place(table, instalments) for name, table in tables.items()})).awaitTermination()
-    else:
+    patterns = {name: _growing_patterns(table, instalments) for name, table in tables.items()}
+    if not all(patterns.values()):
         _replay_copies({name: table.rows for name, table in tables.items()}, sent_by, job, instalments)
-
-
-def _in_place(table: Recording, instalments: int) -> DataFrame:
-    spark = table.rows.sparkSession
-    share = FileSystem(spark, table.location).size(table.location) // instalments + 1
-    return file_reader(spark, table.rows.schema, min(share, MAX_BYTES_PER_BATCH)).parquet(table.location)
+        return
+    for number in range(instalments):
+        streams = {name: _in_place(table, patterns[name][number]) for name, table in tables.items()}
+        start(job(streams)).awaitTermination()
+
+
+def _growing_patterns(table: Recording, count: int) -> list[str]:
+    """So many short globs, each for more of a table's files and the last for all; none if there are no such."""
+    folder = urlparse(FileSystem(table.rows.sparkSession, table.location).absolute(table.location)).path
+    paths = [unquote(urlparse(file).path) for file in table.rows.inputFiles()]
+    if len({path.count("/") for path in paths}) != 1 or not all(path.startswith(f"{folder}/") for path in paths):
+        return []
+    subfolders = table.location + "/*" * (paths[0].count("/") - folder.count("/") - 1)
+    names = {path.rpartition("/")[2] for path in paths}
+    for length in range(max(map(len, names)) + 1):
+        starts = sorted({_GLOB_MARKS.sub(r"\\\g<0>", name[:length]) + "*" for name in names})
+        if len(starts) >= count:
+            shares = (",".join(starts[: len(starts) * part // count]) for part in range(1, count + 1))
+            return [f"{subfolders}/{{{share}}}" for share in shares]
+    return []
+
+
+def _in_place(table: Recording, pattern: str) -> DataFrame:
+    # As a ``pathGlobFilter``, the pattern would also take files out of a stopped batch when that is repeated.
+    reader = file_reader(table.rows.sparkSession, table.rows.schema, MAX_BYTES_PER_BATCH)
+    return reader.option("basePath", table.location).parquet(pattern)
 
 
 def _replay_copies(tables: Mapping[str, DataFrame], sent_by: str, job: Job, instalments: int) -> None:
-    """The job stops after each instalment and resumes from its checkpoint, as it would under a scheduler."""
     spark = next(iter(tables.values())).sparkSession
     with scratch_folder(spark) as scratch:
         files = FileSystem(spark, scratch)

@@ -9,9 +9,9 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from pyspark.sql.types import StructType
 
 from wavetally.errors import ValidationError
+from wavetally.session import apply_job_defaults
 from wavetally.sources.files import FileSystem
-from wavetally.sources.releases import Draft, Release, find_release
-from wavetally.sources.small import fetch_rows
+from wavetally.sources.releases import Draft, find_release
 
 # Bounds a batch, so that a large backlog is worked off in steps that can each be resumed.
 MAX_BYTES_PER_BATCH = 256 * 2**30
@@ -19,8 +19,8 @@ MAX_BYTES_PER_BATCH = 256 * 2**30
 # Spark silently skips a file that is this much older than the newest one it has read; by default a week.
 _MAX_FILE_AGE = "36500d"
 
-# Writes the tables of the next release, given a batch and the release before, if there is one.
-BatchUpdate = Callable[[DataFrame, Release | None, Draft], None]
+# Applies a batch to a draft, which starts out with the tables of the batch before.
+BatchUpdate = Callable[[DataFrame, Draft], None]
 
 
 def read_inbox(
@@ -36,30 +36,35 @@ def file_reader(spark: SparkSession, schema: StructType, max_bytes: int) -> Data
     return spark.readStream.schema(schema).options(maxBytesPerTrigger=max_bytes, maxFileAge=_MAX_FILE_AGE)
 
 
-def parts_touched(rows: DataFrame, part: str) -> set[int]:
-    """The partitions, as the expression ``part`` numbers them, that some rows belong in."""
-    return {row["part"] for row in fetch_rows(rows.selectExpr(f"{part} AS part").distinct(), "partitions")}
+def checkpoint_folder(folder: str) -> str:
+    """A stream's progress and state lie with its tables, so that they can only move together."""
+    return f"{folder}/_checkpoint"
 
 
 def publish_batches(stream: DataFrame, folder: str, update: BatchUpdate) -> DataStreamWriter:
-    """Publish one release per batch of a stateless stream; all state is in the released tables.
+    """Publish one release per batch of a stream.
 
     A release records its batch. When Spark repeats a batch after a stop, it is applied again only
     if it had not been published, and then to the same earlier release as the first time.
     """
+    apply_job_defaults(stream.sparkSession)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        earlier = find_release(batch.sparkSession, folder)
+        earlier = find_release(batch.sparkSession, folder, settle=True)
         last_id = earlier.notes["batch_id"] if earlier else -1
-        if last_id > batch_id:
-            raise ValidationError(f"The tables in {folder} are ahead of the stream's checkpoint")
-        if last_id < batch_id:
-            draft = Draft(batch.sparkSession, folder)
-            update(batch, earlier, draft)
-            draft.publish(batch_id=batch_id)
-
-    # The stream's progress lies beside its tables, so that the two can only move together.
-    return stream.writeStream.foreachBatch(publish).option("checkpointLocation", f"{folder}/_checkpoint")
+        if last_id not in (batch_id - 1, batch_id):
+            raise ValidationError(f"The tables in {folder} are out of step with the stream's checkpoint")
+        if last_id == batch_id:
+            # The state moves on only while a batch is computed.
+            batch.write.save(format="noop", mode="overwrite")
+            return
+        draft = Draft(batch.sparkSession, folder)
+        if earlier:
+            draft.keep(earlier, earlier.tables)
+        update(batch, draft)
+        draft.publish(batch_id=batch_id)
+
+    return stream.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint_folder(folder))
 
 
 def start(writer: DataStreamWriter, every: str | None = None) -> StreamingQuery:
