@@ -1,6 +1,7 @@
 """Indicators of a multi-wave school survey, from raw forms to a dashboard's tables, on Spark."""
 
 from wavetally.config import Wave, waves_of
+from wavetally.operators.overrides import ScaleOverrides
 from wavetally.session import session_builder
 from wavetally.sources.inputs import RawFile, Sources
 from wavetally.sources.releases import Release, current_release
@@ -9,6 +10,7 @@ from wavetally.study import Study
 __all__ = [
     "RawFile",
     "Release",
+    "ScaleOverrides",
     "Sources",
     "Study",
     "Wave",

@@ -32,7 +32,7 @@ def rule_change_impact(study: Study, kinds: Collection[str] = EDITORIAL_KINDS) -
     Rules change how answers are cleaned and scored, not which variables are read. So the raw
     files are counted once, and each version cleans those counts in its own way.
     """
-    versions = {"before": Study(study.sources, ignored_rules=kinds), "after": study}
+    versions = {"before": Study(study.sources, kinds, study.definitions.overrides), "after": study}
     concurrently(study.spark, [study.prepare, lambda: versions["before"].catalog])
     raw_counts = pin(study.raw_counts(_rating_items(study)))
 

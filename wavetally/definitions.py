@@ -14,6 +14,7 @@ from wavetally.config import Wave
 from wavetally.functions.sql import is_in
 from wavetally.operators import catalog, dimensions
 from wavetally.operators.items import Item, derive_items
+from wavetally.operators.overrides import NO_OVERRIDES, ScaleOverrides
 from wavetally.session import small_table_session
 from wavetally.sources.codebook import read_variables
 from wavetally.sources.inputs import Sources
@@ -26,15 +27,16 @@ log = logging.getLogger(__name__)
 class Catalog:
     """The finished catalog, held in memory. Its size has been checked, so it may be broadcast."""
 
-    def __init__(self, spark: SparkSession, table: pa.Table, waves: Sequence[Wave]) -> None:
+    def __init__(self, spark: SparkSession, table: pa.Table, waves: Sequence[Wave], overrides: ScaleOverrides) -> None:
         self._spark = spark
         self._table = table
         self._waves = waves
+        self._overrides = overrides
 
     @cached_property
     def small(self) -> Catalog:
         """The same catalog in the session for small tables."""
-        return Catalog(small_table_session(self._spark), self._table, self._waves)
+        return Catalog(small_table_session(self._spark), self._table, self._waves, self._overrides)
 
     @cached_property
     def indicators(self) -> DataFrame:
@@ -50,7 +52,8 @@ class Catalog:
     @cached_property
     def items(self) -> list[Item]:
         """Every indicator in every wave that asked it."""
-        return [Item(**item) for items in self._table["items"].to_pylist() for item in items]
+        asked = (item for items in self._table["items"].to_pylist() for item in items)
+        return [Item(**item, off_scale=self._overrides.codes_off_scale(item["indicator_id"])) for item in asked]
 
     @cached_property
     def repeated_ids(self) -> list[str]:
@@ -68,8 +71,11 @@ class Definitions:
     ``ignored_rules`` names kinds of decision rule to leave out, to see what difference they make.
     """
 
-    def __init__(self, sources: Sources, ignored_rules: Collection[str] = ()) -> None:
+    def __init__(
+        self, sources: Sources, ignored_rules: Collection[str] = (), overrides: ScaleOverrides = NO_OVERRIDES
+    ) -> None:
         self.sources = sources
+        self.overrides = overrides
         self.waves = sources.waves
         self._ignored_rules = ignored_rules
 
@@ -80,7 +86,7 @@ class Definitions:
         Its frames are quicker to fetch or write, but are not meant to be joined with answers.
         """
         sources = self.sources.in_session(small_table_session(self.sources.spark))
-        return Definitions(sources, self._ignored_rules)
+        return Definitions(sources, self._ignored_rules, self.overrides)
 
     @cached_property
     def links(self) -> DataFrame:
@@ -119,7 +125,7 @@ class Definitions:
     def indicators(self) -> DataFrame:
         """The whole catalog, with its working columns."""
         return catalog.build_catalog(
-            self.links, self.taxonomy, self.declared, self.variables, self.rules, self.waves
+            self.links, self.taxonomy, self.declared, self.variables, self.rules, self.waves, self.overrides
         )
 
     @property
@@ -135,7 +141,7 @@ class Definitions:
             *("origin", "n_definitions", "items"),
         ]
         complete = catalog.publish_columns(derive_items(self.small.indicators, self.waves), columns)
-        fetched = Catalog(self.sources.spark, fetch_table(complete, "indicators"), self.waves)
+        fetched = Catalog(self.sources.spark, fetch_table(complete, "indicators"), self.waves, self.overrides)
         for indicator_id in fetched.repeated_ids:
             log.warning("%s is defined more than once; its first definition counts", indicator_id)
         return fetched

@@ -16,6 +16,7 @@ from wavetally.config import FORM_WAVES, Wave
 from wavetally.frames import derive, named
 from wavetally.functions.sql import is_in, literal, yes_no
 from wavetally.functions.text import blank_to_null, scrub_note
+from wavetally.operators.overrides import NO_OVERRIDES, ScaleOverrides
 from wavetally.operators.rules import attach_rules
 
 QUESTION_KEY = ["respondent", "area", "question_name"]
@@ -298,14 +299,19 @@ def settle_definitions(definitions: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def describe_scales(
-    indicators: DataFrame, variables: DataFrame, waves: Sequence[Wave] = FORM_WAVES
+    indicators: DataFrame,
+    variables: DataFrame,
+    waves: Sequence[Wave] = FORM_WAVES,
+    overrides: ScaleOverrides = NO_OVERRIDES,
 ) -> DataFrame:
-    """Add everything that follows from the codebook."""
+    """Add everything that follows from the codebook, as far as ``overrides`` do not correct it."""
     return (
         attach_options(indicators, variables, waves)
+        .transform(overrides.narrow_options, [options_column(wave) for wave in waves])
         .transform(complete_declared, waves)
         .transform(scale_bounds, waves)
         .transform(positive_code)
+        .transform(overrides.fix_positive_codes)
     )
 
 
@@ -326,13 +332,14 @@ def build_catalog(
     variables: DataFrame,
     rules: DataFrame,
     waves: Sequence[Wave] = FORM_WAVES,
+    overrides: ScaleOverrides = NO_OVERRIDES,
 ) -> DataFrame:
     """One row per indicator, hidden ones included, with published and working columns."""
     return (
         classify_links(links, taxonomy, waves)
         .transform(append_declared, declared, waves)
         .transform(settle_definitions, rules)
-        .transform(describe_scales, variables, waves)
+        .transform(describe_scales, variables, waves, overrides)
         .transform(apply_decisions)
     )
 

@@ -3,7 +3,7 @@
 In order:
 
 1. An unticked box becomes 0.
-2. A code without a label in its wave is removed (``undefined``).
+2. A code without a label in its wave, or one that is declared off the scale, is removed (``undefined``).
 3. An answer from outside the item's response base is removed (``off_base``).
 4. A negative amount, or a test score beyond 0 to 100, is removed (``out_of_range``).
 """
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from wavetally.frames import derive
 from wavetally.functions.numeric import nan_to_null
 from wavetally.functions.sql import is_in, literal, quoted
-from wavetally.operators.forms import passes_gate
+from wavetally.operators.forms import is_off_scale, passes_gate
 from wavetally.operators.items import Item, attach_items
 
 _RULE_COLUMNS = ("fill_zero", "allowed_codes", "gate_var", "lowest", "highest")
@@ -33,9 +33,10 @@ def clean_cells(cells: DataFrame, items: Sequence[Item], *attributes: str) -> Da
         cells, items, "indicator_id", "survey_year", "cleaning_note", *_RULE_COLUMNS, *attributes
     )
     filled = "if(fill_zero, coalesce(raw_value, 0D), raw_value)"
+    off_scale = [f"slot = {at} AND {is_in('raw_value', it.off_scale)}" for at, it in enumerate(items) if it.off_scale]
     removed_as = f"""CASE
         WHEN {filled} IS NULL THEN NULL
-        WHEN NOT array_contains(allowed_codes, {filled}) THEN 'undefined'
+        WHEN {' OR '.join([f'NOT array_contains(allowed_codes, {filled})', *off_scale])} THEN 'undefined'
         WHEN off_base AND gate_var IS NOT NULL THEN 'off_base'
         WHEN {filled} < lowest OR {filled} > highest THEN 'out_of_range'
     END"""
@@ -50,6 +51,8 @@ def cleaned_answer(item: Item) -> str:
     conditions = []
     if item.allowed_codes is not None:
         conditions.append(is_in(value, item.allowed_codes))
+    if item.off_scale:
+        conditions.append(f"NOT {is_off_scale(item)}")
     if item.gate_var:
         conditions.append(passes_gate(item))
     if item.lowest is not None:

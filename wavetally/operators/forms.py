@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wavetally.config import ID_COLUMNS
 from wavetally.frames import stack
 from wavetally.functions.numeric import nan_to_null
-from wavetally.functions.sql import array_of, literal, quoted
+from wavetally.functions.sql import array_of, is_in, literal, quoted
 from wavetally.operators.items import Item, Questionnaire
 from wavetally.sources.small import small_frame
 
@@ -70,7 +70,7 @@ def pack_forms(spark: SparkSession, read: FileReader, files: Sequence[Questionna
             if item.gate_var
         ]
         return [
-            f"{doubles([quoted(item.source_var) for item in asked.items])} AS answers",
+            f"{doubles(list(map(_packed_answer, asked.items)))} AS answers",
             f"CAST({array_of(failed_gates)} AS ARRAY<INT>) AS off_base",
             *kept,
         ]
@@ -78,6 +78,17 @@ def pack_forms(spark: SparkSession, read: FileReader, files: Sequence[Questionna
     return select_forms(spark, read, files, contents)
 
 
+def _packed_answer(item: Item) -> str:
+    """A school's off-scale answer goes before its forms are merged, so that it contradicts no other."""
+    answer = quoted(item.source_var)
+    return f"if({is_off_scale(item)}, NULL, {answer})" if item.off_scale and not item.is_personal else answer
+
+
+def is_off_scale(item: Item) -> str:
+    """Whether a wide form answers an item with a code that is declared off its scale."""
+    return f"({is_in(quoted(item.source_var), item.off_scale)} <=> true)"
+
+
 def passes_gate(item: Item) -> str:
     """Whether a wide form belongs to the response base of a gated item."""
     return f"{quoted(item.gate_var)} <=> {literal(item.gate_value)}"

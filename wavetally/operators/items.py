@@ -84,6 +84,7 @@ class Item:
     gate_text: str | None = None
     is_ordered: bool = False
     is_faulty: bool = False
+    off_scale: Sequence[float] = ()
 
     def __str__(self) -> str:
         return f"{self.source_var} ({self.indicator_id}, {self.respondent} {self.survey_year})"

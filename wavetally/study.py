@@ -20,6 +20,7 @@ from wavetally.operators.cleaning import cleaned_answer
 from wavetally.operators.forms import FileReader, doubles, pack_forms, select_forms
 from wavetally.operators.items import Item, Questionnaire, questionnaires
 from wavetally.operators.joins import Lookup
+from wavetally.operators.overrides import NO_OVERRIDES, ScaleOverrides
 from wavetally.operators.schools import collapse_duplicates, school_attributes
 from wavetally.schemas import SCHOOL_KEY
 from wavetally.session import apply_job_defaults, concurrently
@@ -40,22 +41,28 @@ class Study:
     Only the raw files and columns of those items are then read.
     """
 
-    def __init__(self, sources: Sources, ignored_rules: Collection[str] = ()) -> None:
+    def __init__(
+        self, sources: Sources, ignored_rules: Collection[str] = (), overrides: ScaleOverrides = NO_OVERRIDES
+    ) -> None:
         self.spark = sources.spark
         self.sources = sources
         self.waves = sources.waves
         self.years = [wave.year for wave in self.waves]
-        self.definitions = Definitions(sources, ignored_rules)
+        self.definitions = Definitions(sources, ignored_rules, overrides)
         self._prepared: set[str] = set()
         self._locating = Lock()
         apply_job_defaults(self.spark)
 
     @classmethod
     def from_folder(
-        cls, spark: SparkSession, folder: str, waves: Sequence[Wave] = FORM_WAVES
+        cls,
+        spark: SparkSession,
+        folder: str,
+        waves: Sequence[Wave] = FORM_WAVES,
+        overrides: ScaleOverrides = NO_OVERRIDES,
     ) -> Study:
         """The study whose tables lie in one folder, in the standard layout."""
-        return cls(Sources.from_folder(spark, folder, waves))
+        return cls(Sources.from_folder(spark, folder, waves), overrides=overrides)
 
     @cached_property
     def catalog(self) -> Catalog:
