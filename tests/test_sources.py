@@ -153,7 +153,7 @@ def test_ambiguous_local_headers_fall_back_on_the_names():
 
 
 @pytest.mark.parametrize(
-    ("last_header", "last_cell", "line_breaks", "is_split"),
+    ("last_header", "last_cell", "line_breaks", "is_read_in_place"),
     [
         ("q1", "3", True, True),
         ("remark", '"a, ""b"""', False, True),
@@ -161,17 +161,19 @@ def test_ambiguous_local_headers_fall_back_on_the_names():
         ('"q\r\n1"', "3", True, False),
     ],
 )
-def test_a_raw_csv_file_is_split_unless_a_cell_may_span_lines(
-    spark, tmp_path, setting, last_header, last_cell, line_breaks, is_split
+def test_a_raw_csv_file_is_parsed_once_if_a_cell_may_span_lines(
+    spark, tmp_path, setting, last_header, last_cell, line_breaks, is_read_in_place
 ):
     setting("spark.sql.files.maxPartitionBytes", "2000")
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     lines = [f"case_no,schid,{last_header}", *(f"{number},7,{last_cell}" for number in range(500))]
     (tmp_path / "schools.csv").write_bytes("\r\n".join(lines).encode("utf-8-sig"))
     file = RawFile("school", 2025, str(tmp_path / "schools.csv"), "csv", line_breaks)
     rows = Sources(spark, [file], {}).raw_file("school", 2025)
     assert rows_of(rows, "case_no", "schid") == [(number, 7) for number in range(500)]
     assert len({row[2] for row in rows.collect()}) == 1
-    assert (len(set(rows.selectExpr("spark_partition_id()").collect())) > 1) == is_split
+    assert all(path.endswith(".csv" if is_read_in_place else ".parquet") for path in rows.inputFiles())
+    assert len(set(rows.selectExpr("spark_partition_id()").collect())) > 1
 
 
 def test_uploaded_files_keep_their_row_order_when_they_are_split_among_tasks(spark, setting, tmp_path):

@@ -19,7 +19,6 @@ from wavetally.operators.rules import topic_notes
 from wavetally.operators.statistics import all_statistics, summary_statistics
 from wavetally.session import concurrently
 from wavetally.sources.releases import Draft, Release
-from wavetally.sources.scratch import pin
 from wavetally.sources.small import hold, pin_summary
 from wavetally.study import Study
 
@@ -52,7 +51,7 @@ class FactBuilder:
             ],
         )
         labels, notes = delivery.read("dim_value_label"), delivery.read("topic_notes")
-        return cls(indicators, labels, notes, captions, delivery.notes["years"])
+        return cls(indicators, labels, notes, captions, delivery.years)
 
     def indicator_fact(self, statistics: DataFrame) -> DataFrame:
         return facts.publish_fact(statistics, "fact_indicator_wave", self.captions)

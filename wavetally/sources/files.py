@@ -17,6 +17,7 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._hadoop = self._path(location).getFileSystem(settings)
 
@@ -26,6 +27,9 @@ class FileSystem:
     def is_folder(self, path: str) -> bool:
         return self._hadoop.getFileStatus(self._path(path)).isDirectory()
 
+    def length(self, file: str) -> int:
+        return self._hadoop.getFileStatus(self._path(file)).getLen()
+
     def absolute(self, path: str) -> str:
         """A path in full, with its scheme."""
         return self._hadoop.makeQualified(self._path(path)).toString()
@@ -58,6 +62,16 @@ class FileSystem:
         finally:
             stream.close()
 
+    def read_start(self, path: str, n_bytes: int) -> bytes:
+        """The first bytes of a file's content, which is unpacked if its name calls for that."""
+        codec = self._codecs(self._hadoop.getConf()).getCodec(self._path(path))
+        stream = self._hadoop.open(self._path(path))
+        try:
+            stream = codec.createInputStream(stream) if codec else stream
+            return bytes(stream.readNBytes(n_bytes))
+        finally:
+            stream.close()
+
     def write_text(self, path: str, text: str) -> None:
         """Write a new file that readers see either whole or not at all."""
         unfinished = f"{path}.unfinished"

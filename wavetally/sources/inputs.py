@@ -14,8 +14,10 @@ from wavetally import schemas
 from wavetally.config import FORM_WAVES, ID_COLUMNS, RAW_SOURCES, REGISTRY, Wave, waves_of
 from wavetally.errors import SourceError
 from wavetally.frames import derive, stack
-from wavetally.sources.csv_tables import read_csv, read_header
+from wavetally.sources.csv_tables import read_csv
 from wavetally.sources.files import FileSystem
+from wavetally.sources.foreign_csv import ForeignCsv, naming_misfits
+from wavetally.sources.scratch import lasting_scratch_folder
 from wavetally.sources.sheets import read_exported_workbook
 
 # The path of a Parquet table. The workbook may instead be given as a CSV file per sheet name.
@@ -40,7 +42,8 @@ class RawFile:
     """The wide file of one respondent type, or of the registry, in one wave.
 
     Several waves may share a location, whose ``survey_year`` column then tells them apart. A CSV file is
-    split among tasks if it has numbers only, or if its remarks are declared to have no ``line_breaks``.
+    read where it lies if it has numbers only, or if its remarks are declared to have no ``line_breaks``.
+    Any other is parsed on first use, by many tasks, into a Parquet table in the shared folder.
     """
 
     respondent: str
@@ -55,6 +58,11 @@ def raw_table_name(respondent: str) -> str:
     return "school_registry" if respondent == REGISTRY else f"{respondent}_answers"
 
 
+def raw_csv_schema(header: Iterable[str]) -> T.StructType:
+    """The types of a raw CSV file's columns."""
+    return T.StructType([T.StructField(name, _CSV_TYPES.get(name, T.DoubleType())) for name in header])
+
+
 class Sources:
     """The raw files and the other input tables of a study. Nothing is opened until it is needed."""
 
@@ -176,8 +184,13 @@ class Sources:
     def _read_raw(self, file: RawFile) -> DataFrame:
         if file.format != "csv":
             return self.spark.read.format(file.format).load(file.location)
-        header = read_header(self.spark, file.location)
-        fields = [T.StructField(name, _CSV_TYPES.get(name, T.DoubleType())) for name in header]
-        has_text = any(field.dataType == T.StringType() for field in fields)
-        line_breaks = (file.line_breaks and has_text) or any(mark in "".join(header) for mark in "\r\n")
-        return read_csv(self.spark, [file.location], T.StructType(fields), line_breaks=line_breaks)
+        table = ForeignCsv(self.spark, file.location)
+        schema = raw_csv_schema(table.columns)
+        has_text = any(field.dataType == T.StringType() for field in schema)
+        spans_lines = (file.line_breaks and has_text) or any(mark in "".join(table.columns) for mark in "\r\n")
+        if table.has_one_header and not spans_lines:
+            return read_csv(self.spark, [file.location], schema, line_breaks=False)
+        parsed = f"{lasting_scratch_folder(self.spark)}/parsed"
+        with naming_misfits():
+            table.read(self.spark, schema, exactly=True).write.parquet(parsed)
+        return self.spark.read.schema(schema).parquet(parsed)

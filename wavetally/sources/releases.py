@@ -29,6 +29,7 @@ from pyspark.sql.types import StructType
 
 from wavetally.errors import SourceError
 from wavetally.frames import stack
+from wavetally.functions.sql import quoted
 from wavetally.session import small_table_session
 from wavetally.sources.buckets import Buckets
 from wavetally.sources.csv_tables import csv_writer, read_csv
@@ -77,6 +78,11 @@ class Release:
         """The same release in a session tuned for small tables: all but schools and microdata."""
         return self.in_session(small_table_session(self.spark))
 
+    @property
+    def years(self) -> list[int]:
+        """The waves of a delivery."""
+        return self.notes["years"]
+
     def path(self, name: str) -> str:
         """A table's fixed path within the folder, such as ``dim_wave.csv``."""
         if name not in self.tables:
@@ -100,7 +106,8 @@ class Release:
         schema = StructType.fromJson(stored.schema)
         if stored.format == "csv":
             return read_csv(self.spark, folders, schema)
-        return stack(self.spark.read.schema(schema).format(stored.format).load(folder) for folder in folders)
+        rows = stack(self.spark.read.schema(schema).format(stored.format).load(folder) for folder in folders)
+        return rows.selectExpr(*map(quoted, schema.names))
 
 
 class _Place:
