@@ -52,7 +52,8 @@ def test_statistics_of_distinct_amounts_are_unchanged_and_store_only_brackets(sp
         *("'FEES' AS indicator_id", "2025 AS survey_year", "value", "double(NULL) AS enrollment_denominator"),
         "CASE WHEN value IS NULL THEN 3 WHEN value = 0 THEN 2 WHEN value < 50 THEN 1 END AS region_code",
     )
-    fees = small_frame(spark, [{"indicator_id": "FEES", "stat_type": "continuous"}], schemas.DIMENSIONS["dim_indicator"])
+    catalog = [{"indicator_id": "FEES", "stat_type": "continuous"}]
+    fees = small_frame(spark, catalog, schemas.DIMENSIONS["dim_indicator"])
 
     def figures():
         found = statistics.all_statistics(as_tally(micro), fees, is_stored=True)

@@ -15,18 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wavetally.config import FORM_WAVES, UPLOAD_WAVES, Wave, waves_of
 from wavetally.errors import WavetallyError
+from wavetally.operators.overrides import ScaleOverrides
 from wavetally.operators.uploads import DESTINATIONS, upload_receipts
-from wavetally.plans import delivery, exports, handover, refresh
+from wavetally.plans import delivery, exports, handover, refresh, verification, warehouse
 from wavetally.plans.audit import audit_delivery
 from wavetally.plans.denominators import audit_denominators
 from wavetally.plans.figures import audit_formulas
+from wavetally.plans.ingest import ingest_raw_csv
 from wavetally.plans.microdata import publish_answers
 from wavetally.plans.publication import check_indicator_count, check_publication_rules
-from wavetally.plans.verification import check_star_schema, coverage_by_wave, verify_delivery
 from wavetally.queries.registry import REPORTS
-from wavetally.session import session_builder
+from wavetally.session import private_session, session_builder
 from wavetally.sources.csv_tables import write_csv
-from wavetally.sources.inputs import Sources
+from wavetally.sources.inputs import RawFile, Sources
 from wavetally.sources.releases import current_release
 from wavetally.sources.uploads import read_uploaded_csv
 from wavetally.streaming import jobs, runner
@@ -42,10 +43,17 @@ ROWS_SHOWN = 50
 Command = Callable[[SparkSession, Namespace], bool | None]
 
 
+def _indicator_code(text: str) -> tuple[str, float]:
+    indicator_id, code = text.rsplit("=", 1)
+    return indicator_id, float(code)
+
+
 def _study(spark: SparkSession, args: Namespace) -> Study:
+    off_scale = {name: [code for other, code in args.off_scale if other == name] for name, _ in args.off_scale}
+    overrides = ScaleOverrides(off_scale, dict(args.positive_code))
     if args.study.endswith(".json"):
-        return Study(Sources.from_manifest(spark, args.study))
-    return Study.from_folder(spark, args.study, waves_of(args.form_years))
+        return Study(Sources.from_manifest(spark, args.study), overrides=overrides)
+    return Study.from_folder(spark, args.study, waves_of(args.form_years), overrides)
 
 
 def _uploads(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -67,6 +75,12 @@ def _all_passed(outcomes: DataFrame) -> bool:
     return False
 
 
+def ingest(spark: SparkSession, args: Namespace) -> None:
+    """Load raw CSV files into the five typed tables of a study's folder, in place of an earlier load."""
+    files = [RawFile(respondent, int(year), location, "csv") for respondent, year, location in args.file]
+    ingest_raw_csv(spark, files, args.folder)
+
+
 def build(spark: SparkSession, args: Namespace) -> None:
     """Publish the whole delivery, in place of an earlier one."""
     published = delivery.publish_delivery(_study(spark, args), args.delivery, strict=args.strict)
@@ -81,14 +95,38 @@ def catalog(spark: SparkSession, args: Namespace) -> None:
 
 def verify(spark: SparkSession, args: Namespace) -> bool:
     """Recompute a delivery's facts from its own microdata, and compare them."""
-    outcome = verify_delivery(current_release(spark, args.delivery))
+    outcome = verification.verify_delivery(current_release(spark, args.delivery))
+    _show(outcome.facts)
+    return outcome.passed(allow_repeats=not args.strict)
+
+
+def verify_folder(spark: SparkSession, args: Namespace) -> bool:
+    """Verify a bare folder of CSV tables from any producer, whose waves are those in its dim_wave."""
+    outcome = verification.verify_plain_folder(spark, args.folder)
     _show(outcome.facts)
     return outcome.passed(allow_repeats=not args.strict)
 
 
+def inventory(spark: SparkSession, args: Namespace) -> None:
+    """Show every data table anywhere below a folder, with its rows and its control total."""
+    _show(verification.folder_inventory(spark, args.folder).orderBy("path"))
+
+
+def load(spark: SparkSession, args: Namespace) -> None:
+    """Load a delivery into typed tables for SQL, in place of an earlier load."""
+    warehouse.load_warehouse(current_release(spark, args.delivery), args.warehouse)
+
+
+def sql(spark: SparkSession, args: Namespace) -> None:
+    """Show the result of a statement over the loaded tables, which it may use by name."""
+    user = private_session(spark)
+    warehouse.register_tables(current_release(user, args.warehouse))
+    _show(user.sql(args.statement))
+
+
 def coverage(spark: SparkSession, args: Namespace) -> None:
     """Show a delivery's microdata rows per respondent type and wave, beside what its facts count."""
-    _show(coverage_by_wave(current_release(spark, args.delivery)))
+    _show(verification.coverage_by_wave(current_release(spark, args.delivery)))
 
 
 def audit(spark: SparkSession, args: Namespace) -> bool:
@@ -122,7 +160,7 @@ def check_indicators(spark: SparkSession, args: Namespace) -> bool:
 
 def relationships(spark: SparkSession, args: Namespace) -> None:
     """Show the orphans and repeated parent keys in each relationship of a delivery."""
-    _show(check_star_schema(current_release(spark, args.delivery)))
+    _show(verification.check_star_schema(current_release(spark, args.delivery)))
 
 
 def export_delivery(spark: SparkSession, args: Namespace) -> None:
@@ -220,6 +258,10 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(path, metavar=path.upper())
         if "study" in paths:
             _years_option(subparser, "--form-years", FORM_WAVES, "the waves in a study's folder")
+            for flag, what in (("--off-scale", "is off the scale"), ("--positive-code", "is the positive answer")):
+                subparser.add_argument(
+                    flag, action="append", type=_indicator_code, default=[], metavar="ID=CODE", help=f"this code {what}"
+                )
         if "uploads" in paths:
             subparser.add_argument("--csv", action="store_true", help="the uploads are microdata CSV files")
             subparser.add_argument(
@@ -231,9 +273,14 @@ def _parser() -> argparse.ArgumentParser:
         "--strict", action="store_true", help="stop on absent variables and on repeated or missing ids"
     )
     add("catalog", catalog, "study", "delivery")
-    add("verify", verify, "delivery").add_argument(
-        "--strict", action="store_true", help="also fail on repeated keys in the microdata"
+    add("ingest", ingest, "folder").add_argument(
+        "--file", action="append", nargs=3, required=True, metavar=("RESPONDENT", "YEAR", "CSV"), help="a raw file"
     )
+    for subparser in (add("verify", verify, "delivery"), add("verify-folder", verify_folder, "folder")):
+        subparser.add_argument("--strict", action="store_true", help="also fail on repeated keys in the microdata")
+    add("inventory", inventory, "folder")
+    add("load", load, "delivery", "warehouse")
+    add("sql", sql, "warehouse", "statement")
     add("coverage", coverage, "delivery")
     add("audit", audit, "study", "delivery")
     add("check-rules", check_rules, "study", "delivery")

@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from wavetally.analysis.school_types import school_type_breakdown
 from wavetally.errors import ValidationError
+from wavetally.operators.overrides import NO_OVERRIDES, ScaleOverrides
 from wavetally.plans import audit, denominators, documents, exports, figures, handover, publication, verification
+from wavetally.plans.warehouse import load_warehouse, register_tables
 from wavetally.queries._support import scratch_delivery
+from wavetally.session import concurrently, private_session
 from wavetally.sources.scratch import pin, scratch_folder
 from wavetally.sources.small import in_session
 from wavetally.study import Study
 
+# One item offers "no idea" as code 9, and in two others the label of "no" has a positive word in it.
+PROPOSED_OVERRIDES = ScaleOverrides(off_scale={"ST_AIM_01": [9]}, positive={"ST_CLUB_02": 1, "ST_CLUB_03": 1})
+
 
 def delivery_build(spark: SparkSession, folder: str) -> DataFrame:
     """The tables of a whole delivery, with their rows and columns counted from the files."""
@@ -18,6 +27,28 @@ def delivery_build(spark: SparkSession, folder: str) -> DataFrame:
         return pin(delivery.read("table_list").select("table_name", "kind", "n_rows", "n_columns"))
 
 
+def delivery_scale_overrides(
+    spark: SparkSession, folder: str, overrides: ScaleOverrides = PROPOSED_OVERRIDES
+) -> DataFrame:
+    """The fact rows whose count or main value moves when the delivery is built with some overrides."""
+
+    def written_figures(chosen: ScaleOverrides) -> DataFrame:
+        with scratch_delivery(Study.from_folder(spark, folder, overrides=chosen)) as delivery:
+            return pin(figures.main_figures(delivery))
+
+    versions = concurrently(spark, [partial(written_figures, chosen) for chosen in (NO_OVERRIDES, overrides)])
+    return figures.changed_figures(*versions).where("NOT (n <=> n_before AND value <=> value_before)").drop("is_after")
+
+
+def delivery_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Every visible indicator by type of school, from the named tables that a delivery was loaded into."""
+    with scratch_delivery(Study.from_folder(spark, folder)) as delivery, scratch_folder(spark) as storage:
+        user = private_session(spark)
+        register_tables(load_warehouse(delivery, storage).in_session(user))
+        breakdown = school_type_breakdown(*map(user.table, ("micro", "dim_indicator", "dim_school")))
+        return in_session(pin(breakdown), spark)
+
+
 def column_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     """Every delivered column's type, nullability, local header, description and an example."""
     with scratch_delivery(Study.from_folder(spark, folder)) as delivery:

@@ -80,8 +80,13 @@ def bucket_join_session(spark: SparkSession) -> SparkSession:
 
 @lru_cache(maxsize=4)
 def _sibling(spark: SparkSession, settings: frozenset[tuple[str, str]]) -> SparkSession:
+    return private_session(spark, settings)
+
+
+def private_session(spark: SparkSession, settings: Iterable[tuple[str, str]] = ()) -> SparkSession:
+    """A new sibling of ``spark`` with views of its own, and with the given settings or else the same ones."""
     sibling = spark.newSession()
-    for name, value in settings:
+    for name, value in settings or spark.conf.getAll.items():
         if sibling.conf.get(name, None) != value:
             # Settings that a session may not change belong to the application, and are shared anyway.
             with suppress(AnalysisException):
