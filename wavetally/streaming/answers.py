@@ -24,16 +24,19 @@ from wavetally.operators.items import CODED_TYPES
 from wavetally.operators.micro import TALLIED_COLUMNS, as_tally, net_tally
 from wavetally.operators.statistics import STATISTICS, all_statistics, summary_statistics
 from wavetally.operators.uploads import VERSION, accepted_answers
-from wavetally.schemas import INDICATOR_KEY, MICRO, PERSON_KEY
+from wavetally.schemas import INDICATOR_KEY, MICRO
 from wavetally.sources.releases import Draft, Release
 from wavetally.streaming.runner import publish_batches
 from wavetally.streaming.state import KeyedState
 
+# An entry of the store costs about as much as a hundred lines, so up to ten neighbouring ids share one.
+_ENTRY = ("survey_year", "regexp_replace(respondent_id, '[0-9]$', '')")
+
 
 def _newest_lines(columns: Sequence[str]) -> KeyedState:
     """For each answer, some microdata columns of the line with the greatest version, whichever batch brought it."""
     schema = StructType([*(MICRO[name] for name in columns), *(StructField(name, LongType()) for name in VERSION)])
-    return KeyedState(schema, partial(max, key=itemgetter(*VERSION)), PERSON_KEY, ["indicator_id"])
+    return KeyedState(schema, partial(max, key=itemgetter(*VERSION)), _ENTRY, ["respondent_id", "indicator_id"])
 
 
 def _answer_changes(answers: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -35,8 +35,8 @@ _ENTRIES = pa.schema({"entry": pa.string(), "lines": pa.string()})
 class KeyedState:
     """Rows of a ``schema``, of which ``merge`` makes one per key, in whatever order they meet.
 
-    A key is ``entry_keys`` plus ``row_keys``. Rows that agree in the former share an entry of the
-    store, such as all answers of one respondent, so there must be a bound on how many those are.
+    A key is the expressions ``entry_keys`` plus ``row_keys``. Rows that agree in the former share an entry
+    of the store, such as all answers of one respondent, so there must be a bound on how many those are.
     """
 
     schema: StructType
@@ -94,8 +94,8 @@ class KeyedState:
             yield pd.DataFrame({"lines": [_join([*withdrawn, *(("1", after[key]) for key in changed)])]})
 
 
-def _as_text(columns: Sequence[str]) -> Column:
-    return F.to_json(F.array(*(F.col(name).cast("string") for name in columns))) if columns else F.lit("")
+def _as_text(keys: Sequence[str]) -> Column:
+    return F.to_json(F.array(*(F.expr(key).cast("string") for key in keys))) if keys else F.lit("")
 
 
 def _join(labelled_rows: Iterable[tuple[str, str]]) -> str:
