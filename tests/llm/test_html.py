@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from html.parser import HTMLParser
+from time import process_time
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import assume, given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import collect_intact, prose, table, with_clashes
+from tests.support import rows_of, sample_folder
+from wavetally.llm import queries
 from wavetally.llm.html import extract_text
-from wavetally.llm.html.layout import render
+from wavetally.llm.html.layout import LayoutLimits, render
 from wavetally.llm.html.tree import parse
 
 PAGES = {
@@ -38,6 +42,21 @@ PAGES = {
     "<style>.x > b,body>i{display:none}</style><p class=x><b>a</b><u><b>b</b></u><i>c</i></p><i>d</i>": "bc",
     "<style>.on .x{display:block}.x{display:none}</style><div class=on><p class=x>a</div><p class='on x'>b": "a",
     "<style>b+i,b~i,b>>i,>i,b>,i.,i#{display:none}</style><b>a<i>b</i></b><i>c</i>": "abc",
+    '<style media="print">p{display:none}</style><style type=text/less>p{display:none}</style><p>a': "a",
+    "<template><style>p{display:none}</style><title>t</title><body hidden></template><p>a": "a",
+    "<style>.m{display:none} body.home .m{display:block}</style><body class=home><p class=m>a<body class=b>": "a",
+    "<body hidden>a": "",
+    "<html class=js><style>.js .n,:root>body>i{display:none}</style><p class=n>a</p><i>b</i>c": "c",
+    "<style media='print, Screen'>@media only screen{@media all{b{display:none}}}@media not screen{i{display:none}}"
+    "</style><b>a</b><i>b</i>": "b",
+    "<style>b{display:none}@media (min-width: 48em){b{display:inline}}@media screen and (max-width:600px)"
+    "{i{display:none}}@keyframes x{u{display:none}}</style><b>a</b><i>b</i><u>c</u>": "abc",
+    "<style>[role=x],a[href^='#a,'],*[lang|=en],[rel~=ad],u:not(.on){display:none}</style><b role=x>a</b>"
+    "<b role=xy>b</b><a href=#a,b>c</a><i lang=en-GB>d</i><i rel='x ad'>e</i><u>f</u><u class=on>g</u>": "bg",
+    f"<table><tr><td>{'x' * 70}<td>a<tr><td>y<td>b</table>": f"{'x' * 70}  a\n{'y':72}b",
+    f"<table><tr><td colspan=70>a<td>b<tr>{'<td>x' * 70}<td>c</table>": f"{'a':210}b\n{'x  ' * 70}c",
+    "<table><tbody><tr><td rowspan=0>a<td rowspan=9>b<td>c<tr><td>d<tbody><tr><td>e": "a  b  c\n      d\ne",
+    f"{'<blockquote>' * 17}<ol><li>a<li>b</ol><table><td>c<td>d": f"{'':34}1. a\n{'':34}2. b\n\n{'':34}c  d",
     "<details>a<summary>b</summary><p>c</details><details open><summary>d</summary>e</details>": "b\nd\ne",
     "<ol reversed><li>a<li hidden>b<li>c</ol><ol reversed start=9><li>d<li>e</ol>": "2. a\n1. c\n\n9. d\n8. e",
     f"<title>&#{'9' * 5_000};</title>&#{'9' * 5_000}; &#{'0' * 5_000}65; &#{'0' * 5_000};": "\ufffd A \ufffd",
@@ -85,15 +104,71 @@ def test_nested_selectors_hide_just_the_elements_whose_ancestors_fit(path, steps
 
 @pytest.mark.parametrize("level", ["<div>x ", "<b>x </i>", "<ul><li>x ", "<table><td>x "])
 def test_deep_nesting_neither_overflows_nor_blows_up(level):
-    text = render(parse("<style>nav div, div div > nav {display:none}</style>" + level * 10_000))
+    sheet = "<style>nav div, div div > nav {display:none}</style>"
+    text = render(parse(sheet + level * 10_000), LayoutLimits(max_depth=16))
     assert text.count("x") == 10_000 and len(text) < 500_000
+    assert render(parse(sheet + level * 1_500)).count("x") == 1_500
 
 
-def test_cells_far_to_the_right_are_kept_without_endless_padding():
-    text = render(parse("<table><tr>" + "<td rowspan=9999>x" * 1_000 + "<tr><td>y" * 1_000))
+def test_cells_far_to_the_right_are_aligned_unless_padding_is_limited():
+    page = parse("<table><tr>" + "<td rowspan=9999>x" * 1_000 + "<tr><td>y" * 1_000)
+    assert render(page).splitlines()[1:] == [" " * 3_000 + "y"] * 1_000
+    text = render(page, LayoutLimits(max_padding=480))
     assert text.count("x") == text.count("y") == 1_000 and len(text) < 500_000
 
 
+def test_very_many_row_spans_take_little_time():
+    page, started = parse("<table><tr>" + "<td rowspan=0 colspan=64>" * 20_000 + "<tr><td>y" * 20_000), process_time()
+    assert render(page) == "\n".join("y" * 20_000) and process_time() - started < 10
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.lists(st.tuples(st.integers(1, 3), st.integers(1, 3)), min_size=1, max_size=4), max_size=5))
+def test_spanning_cells_lie_where_a_grid_of_slots_puts_them(rows):
+    taken, lines = set(), ["  ".join("x" * 60)]
+    for number, row in enumerate(rows):
+        line, column = "", 0
+        for n_columns, n_rows in row:
+            column = next(free for free in range(column, 60) if (number, free) not in taken)
+            slots = {(number + down, column + across) for down in range(n_rows) for across in range(n_columns)}
+            assume(taken.isdisjoint(slots))
+            taken |= slots
+            line = line.ljust(3 * column) + "y"
+        lines.append(line)
+    cells = ("".join(f"<td colspan={across} rowspan={down}>y" for across, down in row) for row in rows)
+    assert render(parse("<tr>".join(["<table>", "<td>x" * 60, *cells]))) == "\n".join(lines)
+
+
+class PlainReader(HTMLParser):
+    """Collects the visible characters of a well-formed page with Python's own parser, and lays nothing out."""
+
+    def __init__(self, html):
+        super().__init__()
+        self.text, self._hiding = "", None
+        self.feed(html)
+        self.close()
+
+    def handle_starttag(self, tag, attributes):
+        is_hidden = "hidden" in dict(attributes) or "display:none" in (dict(attributes).get("style") or "")
+        if self._hiding is None and (is_hidden or tag in ("script", "style", "title", "noscript")):
+            self._hiding = tag
+        elif self._hiding is None and tag == "li":
+            self.text += "-"
+
+    def handle_endtag(self, tag):
+        self._hiding = None if tag == self._hiding else self._hiding
+
+    def handle_data(self, data):
+        self.text += "" if self._hiding else data
+
+
+def test_the_report_has_the_characters_that_a_plain_reader_sees(spark):
+    pages = rows_of(queries.read_table(spark, sample_folder("sf0.01"), "pages"), "page_id", "html")
+    extracted = rows_of(queries.page_texts(spark, sample_folder("sf0.01")), "page_id", "text")
+    for (_, html), (_, text) in zip(pages, extracted, strict=True):
+        assert "".join(text.split()) == "".join(PlainReader(html).text.split())
+
+
 def test_odd_rows(spark):
     long = prose("long", 200_000)
     expected = [(None, None, ""), ("", None, ""), (f"<p>{long}", None, long)]

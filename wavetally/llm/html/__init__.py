@@ -2,31 +2,35 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wavetally.llm.batches import map_values
 from wavetally.llm.columns import text_of, with_fields
-from wavetally.llm.html.layout import render
+from wavetally.llm.html.layout import LayoutLimits, render
 from wavetally.llm.html.tree import parse
 
 
-def extract_text(pages: DataFrame, column: str = "html") -> DataFrame:
+def extract_text(pages: DataFrame, column: str = "html", limits: LayoutLimits = LayoutLimits()) -> DataFrame:
     """Add each page's ``title`` (null if it has none) and all its visible ``text``. Nothing is shuffled.
 
     Blocks start new lines, and paragraphs and headings have a blank line around them. List items are
     marked and indented, table cells are padded into columns, and ``pre`` keeps its white space.
     Navigation and footers are visible, and so are kept. Scripts, comments, the content of closed
-    ``details``, and whatever attributes or style rules hide, are not.
+    ``details``, and whatever attributes or style rules hide on a desktop screen, are not. Alignment is
+    exact unless ``limits`` say otherwise.
 
     Any string is a page: missing tags are implied, stray ones are ignored, and nesting may be of any
     depth. A null or empty page has the empty text, and repeated rows each get the same result.
+    The two results replace input columns of their names, and an empty table stays empty.
     """
     fields = pa.struct({"title": pa.string(), "text": pa.string()})
-    return with_fields(pages, map_values(F.make_valid_utf8(text_of(column)), _extract, fields))
+    return with_fields(pages, map_values(F.make_valid_utf8(text_of(column)), partial(_extract, limits), fields))
 
 
-def _extract(html: str) -> tuple[str | None, str]:
+def _extract(limits: LayoutLimits, html: str) -> tuple[str | None, str]:
     page = parse(html)
-    return page.title, render(page)
+    return page.title, render(page, limits)

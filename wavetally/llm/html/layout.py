@@ -8,17 +8,34 @@ from dataclasses import dataclass, replace
 
 from wavetally.llm.html import elements
 from wavetally.llm.html.styles import Styles
-from wavetally.llm.html.tables import Cell, align
+from wavetally.llm.html.tables import Cell, RowGroup, align
 from wavetally.llm.html.tree import Element, Page
 
-# Deeper lists, quotes and tables become plain blocks. Indenting on would make the text grow quadratically.
-MAX_BOX_DEPTH = 16
+# Browsers nest elements no deeper than this, and the HTML standard reads any wider column span as this one.
+BROWSER_DEPTH = 512
+WIDEST_SPAN = 1000
 
 _SPACES = re.compile(r"[ \t\n\f\r]{2,}|[\t\n\f\r]")
 _NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
 _OWN_LINE = elements.BLOCKS | elements.TABLE_PARTS | {"option"}
 
 
+@dataclass(frozen=True)
+class LayoutLimits:
+    """Bounds on white space, which on a hostile page can grow with the square of its size. No text is ever lost.
+
+    Lists, quotes and tables inside more than ``max_depth`` others become plain blocks; by default that is
+    where browsers stop nesting too. With ``max_padding``, no table cell has more spaces before it, even if it
+    then leaves its column. None is no bound.
+    """
+
+    max_depth: int | None = BROWSER_DEPTH
+    max_padding: int | None = None
+
+    def nests(self, depth: int) -> bool:
+        return self.max_depth is None or depth < self.max_depth
+
+
 class _Box:
     """Finished lines, and the text of the line that is being filled."""
 
@@ -73,11 +90,12 @@ class _Context:
 
     styles: Styles
     box: _Box
+    limits: LayoutLimits
     depth: int = 0
     visible: bool = True
     preformatted: bool = False
     numbering: _Numbering | None = None
-    rows: list[list[Cell]] | None = None
+    row_groups: list[RowGroup] | None = None
 
     def nested(self) -> _Context:
         return replace(self, box=_Box(), depth=self.depth + 1)
@@ -87,10 +105,10 @@ class _Context:
 _Step = Iterator["_Step"]
 
 
-def render(page: Page) -> str:
+def render(page: Page, limits: LayoutLimits = LayoutLimits()) -> str:
     """All visible text of a page."""
     box = _Box()
-    steps = [_content(page.body, _Context(Styles.for_body(page.style_sheets), box))]
+    steps = [_element(page.root, _Context(Styles.of_sheets(page.style_sheets), box, limits))]
     while steps:
         if (inner := next(steps[-1], None)) is None:
             steps.pop()
@@ -130,7 +148,7 @@ def _element(element: Element, context: _Context) -> _Step:
         return
     margin = name in elements.PARAGRAPHS and not (name in elements.LISTS and context.numbering)
     box.end_line(margin=margin)
-    yield (_LAYOUTS.get(name, _content) if context.depth < MAX_BOX_DEPTH else _content)(element, context)
+    yield (_LAYOUTS.get(name, _content) if context.limits.nests(context.depth) else _content)(element, context)
     box.end_line(margin=margin)
 
 
@@ -172,21 +190,27 @@ def _indented(element: Element, context: _Context, marker: str = "  ") -> _Step:
 
 def _table(element: Element, context: _Context) -> _Step:
     """The caption, and any text outside the cells, comes to stand above the rows."""
-    rows: list[list[Cell]] = []
-    yield _content(element, replace(context, rows=rows))
+    groups: list[RowGroup] = [[]]
+    yield _content(element, replace(context, row_groups=groups))
     context.box.end_line()
-    context.box.add_lines(align(rows))
+    context.box.add_lines(align(groups, context.limits.max_padding))
+
+
+def _row_group(element: Element, context: _Context) -> _Step:
+    context.row_groups.append([])
+    return _content(element, context)
 
 
 def _row(element: Element, context: _Context) -> _Step:
-    context.rows.append([])
+    context.row_groups[-1].append([])
     return _content(element, context)
 
 
 def _cell(element: Element, context: _Context) -> _Step:
     inner = context.nested()
     yield _content(element, inner)
-    context.rows[-1].append(Cell(inner.box.finish(), _number(element, "colspan", 1), _number(element, "rowspan", 1)))
+    n_columns, n_rows = min(_number(element, "colspan", 1), WIDEST_SPAN), _number(element, "rowspan", 1)
+    context.row_groups[-1][-1].append(Cell(inner.box.finish(), max(n_columns, 1), n_rows if n_rows >= 0 else 1))
 
 
 _LAYOUTS = {
@@ -195,6 +219,7 @@ _LAYOUTS = {
     "blockquote": _indented,
     "table": _table,
     "tr": _row,
+    **dict.fromkeys(elements.ROW_GROUPS, _row_group),
     **dict.fromkeys(elements.CELLS, _cell),
     **dict.fromkeys(elements.LISTS, _list),
 }

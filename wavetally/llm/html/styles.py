@@ -8,14 +8,12 @@ from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from wavetally.llm.html import elements
+from wavetally.llm.html.media import holds_on_screen
+from wavetally.llm.html.selectors import Compound, Selector, marks_of, parse_selectors
 from wavetally.llm.html.tree import Element
 
 _COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)|<!--|-->", re.DOTALL)
 _DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility|white-space)\s*+:\s*+([a-z-]++)[^;!]*+(!\s*+important)?")
-_COMPOUND = r"[.#a-zA-Z][\w-]*+(?:[.#][\w-]++)*+"
-_SELECTOR = re.compile(rf"{_COMPOUND}(?:\s*+>?\s*+{_COMPOUND})*+")
-_COMBINED = re.compile(rf"\s*+(>?)\s*+({_COMPOUND})")
-_MARK = re.compile(r"[.#][\w-]*|[\w-]+")
 
 
 class _Declaration(NamedTuple):
@@ -35,38 +33,45 @@ def _declarations(block: str, specificity: tuple[int, ...] = (), number: int = 0
         yield _Declaration(bool(important), not specificity, specificity, (number, place), name, value)
 
 
-def _outermost_rules(sheets: Iterable[str]) -> Iterator[tuple[str, str]]:
-    """Each selector outside any at-rule, with its block, if that block matters to the layout."""
+def _lets_rules_apply(prelude: str) -> bool:
+    """Whether a block is a condition that holds on screen. Every feature is taken to be supported."""
+    words = " ".join(prelude.lower().split())
+    if words.startswith("@media"):
+        return holds_on_screen(words.removeprefix("@media"))
+    return words.startswith("@supports") and not words.startswith("@supports not")
+
+
+def _applying_rules(sheets: Iterable[str]) -> Iterator[tuple[Selector, str]]:
+    """Each selector that applies on screen, with its block, if that block matters to the layout."""
     for sheet in sheets:
-        parts, opened = re.split("([{}])", _COMMENT.sub("", sheet)), []
+        parts, opened, applies = re.split("([{}])", _COMMENT.sub("", sheet)), [], True
         for text, brace in zip(parts[::2], parts[1::2]):
             if brace == "{":
-                opened.append(text.rpartition(";")[2])
+                opened.append((prelude := text.rpartition(";")[2], applies))
+                applies = applies and _lets_rules_apply(prelude)
             elif opened:
-                selectors = opened.pop()
-                if not opened and _DECLARATION.search(text.lower()):
-                    yield from ((selector.strip(), text) for selector in selectors.split(","))
+                prelude, applies = opened.pop()
+                if applies and _DECLARATION.search(text.lower()):
+                    yield from ((selector, text) for selector in parse_selectors(prelude))
 
 
 @dataclass(eq=False)
 class _Selector:
     """What a selector declares, and the longer ones that go on to a child or to any descendant.
 
-    Those are filed under the last tag, class or id that they ask of it, and then under all of them.
+    Those are filed under one mark that they ask of it, an id or class if any, and then under all that they ask.
     """
 
     declarations: list[_Declaration] = field(default_factory=list)
-    children: dict[str, dict[frozenset[str], _Selector]] = field(default_factory=dict)
-    descendants: dict[str, dict[frozenset[str], _Selector]] = field(default_factory=dict)
+    children: dict[str, dict[Compound, _Selector]] = field(default_factory=dict)
+    descendants: dict[str, dict[Compound, _Selector]] = field(default_factory=dict)
 
-    def add_rule(self, text: str, block: str, number: int) -> None:
-        selector, n_tags = self, 0
-        for is_child, compound in _COMBINED.findall(text):
-            marks = [mark if mark[0] in ".#" else mark.lower() for mark in _MARK.findall(compound)]
+    def add_rule(self, parsed: Selector, block: str, number: int) -> None:
+        selector = self
+        for is_child, compound in parsed.steps:
             longer = selector.children if is_child else selector.descendants
-            selector = longer.setdefault(marks[-1], {}).setdefault(frozenset(marks), _Selector())
-            n_tags += compound[0] not in ".#"
-        declared = _declarations(block, (text.count("#"), text.count("."), n_tags), number)
+            selector = longer.setdefault(min(compound.needed), {}).setdefault(compound, _Selector())
+        declared = _declarations(block, parsed.specificity, number)
         selector.declarations = _winners([*selector.declarations, *declared])
 
 
@@ -74,9 +79,7 @@ class _Selector:
 class Styles:
     """A page's style rules at one place in its tree: the selectors that its ancestors and its parent fit.
 
-    Selectors of tags, classes and ids are understood, with descendant and child combinators. They
-    cascade as in a browser: by ``!important``, then by specificity, then by order. Rules inside
-    ``@media`` and the like hold only at times, and are left out.
+    They cascade as in a browser: by ``!important``, then by specificity, then by order.
     """
 
     of_ancestors: frozenset[_Selector] = frozenset()
@@ -84,16 +87,14 @@ class Styles:
     has_combinators: bool = True
 
     @classmethod
-    def for_body(cls, sheets: Iterable[str]) -> Styles:
-        """The rules of some style sheets, for the children of the body."""
+    def of_sheets(cls, sheets: Iterable[str]) -> Styles:
+        """The rules of some style sheets, for the root element."""
         root = _Selector()
-        for number, (selector, block) in enumerate(_outermost_rules(sheets)):
-            if _SELECTOR.fullmatch(selector):
-                root.add_rule(selector, block, number)
+        for number, (selector, block) in enumerate(_applying_rules(sheets)):
+            root.add_rule(selector, block, number)
         firsts = [selector for alike in root.descendants.values() for selector in alike.values()]
         has_combinators = any(selector.children or selector.descendants for selector in firsts)
-        outermost = cls(frozenset([root] if firsts else []), has_combinators=has_combinators)
-        return outermost.inside(Element("html")).inside(Element("body"))
+        return cls(frozenset([root] if firsts else []), has_combinators=has_combinators)
 
     def inside(self, element: Element) -> Styles:
         """The rules for an element's children. Handing matches down spares each a search of its ancestors."""
@@ -121,12 +122,10 @@ class Styles:
     def _fitting(self, element: Element) -> list[_Selector]:
         if not self.of_ancestors:
             return []
-        marks = {element.name, *(f".{it}" for it in element.attributes.get("class", "").split())}
-        if element.attributes.get("id"):
-            marks.add(f"#{element.attributes['id']}")
+        marks = marks_of(element)
         waiting = [*(it.descendants for it in self.of_ancestors), *(it.children for it in self.of_parent)]
         filed = (entry for longer in waiting for mark in marks for entry in longer.get(mark, {}).items())
-        return [selector for needed, selector in filed if needed <= marks]
+        return [selector for compound, selector in filed if compound.fits(marks, element.attributes)]
 
 
 def _winners(declared: Iterable[_Declaration]) -> list[_Declaration]:

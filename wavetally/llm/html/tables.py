@@ -3,24 +3,25 @@
 from __future__ import annotations
 
 import unicodedata
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from itertools import pairwise
 from typing import NamedTuple
 
 GAP = 2
 
-# A wider cell is written in full and pushes its own row along, without padding all the other rows.
-MAX_COLUMN_WIDTH = 60
-MAX_COLUMN_SPAN = 64
-# A cell after very many empty columns moves closer. Padding on would make the text grow quadratically.
-MAX_PADDING = 480
-
 
 class Cell(NamedTuple):
+    """A cell spans at least one column. It spans at least one row, or with 0 all that its group has left."""
+
     lines: list[str]
     n_columns: int = 1
     n_rows: int = 1
 
 
+RowGroup = list[list[Cell]]
+
+
 def display_width(text: str) -> int:
     """East Asian wide characters take two places, and combining marks none."""
     if text.isascii():
@@ -28,16 +29,16 @@ def display_width(text: str) -> int:
     return sum(1 + (unicodedata.east_asian_width(it) in "WF") for it in text if not unicodedata.combining(it))
 
 
-def align(rows: list[list[Cell]]) -> list[str]:
-    """The lines of a table. A row has as many as its tallest cell."""
-    placed = _place(rows)
-    ending_at = defaultdict(list)
+def align(groups: list[RowGroup], max_padding: int | None = None) -> list[str]:
+    """The lines of a table. A row has as many as its tallest cell, and a column is as wide as its widest."""
+    placed = [row for group in groups for row in _place(group)]
+    ending_at, edges = defaultdict(list), {0}
     for first, stop, lines in (cell for row in placed for cell in row):
-        width = min(max(map(display_width, lines)), MAX_COLUMN_WIDTH) + GAP if lines else 0
-        ending_at[stop].append((first, width))
-    starts = [0]
-    for stop in range(1, max(ending_at, default=0) + 1):
-        starts.append(max([starts[-1], *(starts[first] + width for first, width in ending_at[stop])]))
+        ending_at[stop].append((first, max(map(display_width, lines)) + GAP if lines else 0))
+        edges.update((first, stop))
+    starts = {0: 0}
+    for before, edge in pairwise(sorted(edges)):
+        starts[edge] = max([starts[before], *(starts[first] + width for first, width in ending_at[edge])])
 
     text = []
     for row in placed:
@@ -46,26 +47,49 @@ def align(rows: list[list[Cell]]) -> list[str]:
         for first, _, lines in row:
             for number, line in enumerate(lines):
                 if line:
-                    padding = max(min(starts[first] - used[number], MAX_PADDING), GAP if used[number] else 0)
+                    padding = min(starts[first] - used[number], max_padding or starts[first])
                     parts[number].append(" " * padding + line)
                     used[number] += padding + display_width(line)
         text += map("".join, parts)
     return text
 
 
-def _place(rows: list[list[Cell]]) -> list[list[tuple[int, int, list[str]]]]:
+class _TakenColumns:
+    """Runs of columns, as a sorted list in which starts and stops take turns. Runs that touch are one."""
+
+    def __init__(self) -> None:
+        self._edges: list[int] = []
+
+    def next_free(self, column: int, width: int) -> tuple[int, int]:
+        """The first free column from one on, and where the free ones end, at most ``width`` further."""
+        at = bisect_right(self._edges, column)
+        if at % 2:
+            column, at = self._edges[at], at + 1
+        return column, min([column + width, *self._edges[at : at + 1]])
+
+    def flip(self, run: tuple[int, int]) -> None:
+        """Take a run of free columns, or free one of taken columns."""
+        for edge in run:
+            at = bisect_left(self._edges, edge)
+            if self._edges[at : at + 1] == [edge]:
+                del self._edges[at]
+            else:
+                self._edges.insert(at, edge)
+
+
+def _place(rows: RowGroup) -> list[list[tuple[int, int, list[str]]]]:
     """Give each cell its first column and the one after its last, around cells that reach down from above."""
-    free_from: dict[int, int] = {}
-    placed = []
+    taken, freed_at, placed = _TakenColumns(), defaultdict(list), []
     for number, row in enumerate(rows):
-        column, cells = 0, []
+        for run in freed_at.pop(number, ()):
+            taken.flip(run)
+        stop, cells = 0, []
         for cell in row:
-            while free_from.get(column, 0) > number:
-                column += 1
-            stop = column + min(max(cell.n_columns, 1), MAX_COLUMN_SPAN)
-            if cell.n_rows > 1:
-                free_from.update(dict.fromkeys(range(column, stop), number + cell.n_rows))
-            cells.append((column, stop, cell.lines))
-            column = stop
+            run = taken.next_free(stop, cell.n_columns)
+            if cell.n_rows != 1:
+                taken.flip(run)
+                freed_at[number + (cell.n_rows or len(rows))].append(run)
+            stop = run[0] + cell.n_columns
+            cells.append((run[0], stop, cell.lines))
         placed.append(cells)
     return placed

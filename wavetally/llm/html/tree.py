@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from html import unescape
 
 from wavetally.llm.html import elements
+from wavetally.llm.html.media import holds_on_screen
 
 # A tag, a comment or a declaration. Each may be cut off by the end of the page.
 _MARKUP = re.compile(
@@ -20,7 +21,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
 _RAW_TEXT_ENDS = {name: re.compile(rf"</{name}(?=[\s/>])", re.IGNORECASE) for name in elements.RAW_TEXT}
-# Whatever belongs in the head is hidden wherever it stands, so these tags tell nothing.
+# These are always implied, and whatever belongs in the head is hidden wherever it stands. They open nothing.
 _FRAME = frozenset({"html", "head", "body", "colgroup"})
 _PARAGRAPH_SCOPES = elements.SCOPES | {"button"}
 _STRUCTURE = elements.BLOCKS | elements.TABLE_PARTS | elements.UNRENDERED | _PARAGRAPH_SCOPES
@@ -35,7 +36,7 @@ class Element:
 
 @dataclass
 class Page:
-    body: Element
+    root: Element
     title: str | None = None
     style_sheets: list[str] = field(default_factory=list)
 
@@ -48,8 +49,9 @@ def parse(html: str) -> Page:
         builder.add_text(_resolve_references(html[position : markup.start()]))
         position, name = markup.end(), (markup["name"] or "").lower()
         if not name or name in _FRAME:
-            continue
-        if markup["closing"]:
+            if name in builder.frame and not markup["closing"]:
+                builder.add_attributes(name, markup["attributes"])
+        elif markup["closing"]:
             builder.end(name)
         elif name in elements.RAW_TEXT:
             end = found.start() if (found := _RAW_TEXT_ENDS[name].search(html, position)) else len(html)
@@ -75,8 +77,9 @@ def _parse_attributes(source: str) -> dict[str, str]:
 
 class _TreeBuilder:
     def __init__(self) -> None:
-        self.page = Page(Element("body"))
-        self._open = [self.page.body]
+        self._open = [Element("body")]
+        self.page = Page(Element("html", children=[*self._open]))
+        self.frame = {"html": self.page.root, "body": self._open[0]}
         # Where in ``_open`` each name stands, and where blocks do, so that no tag has to search it.
         self._depths: dict[str, list[int]] = {}
         self._block_depths = [0]
@@ -86,9 +89,19 @@ class _TreeBuilder:
         if text:
             self._open[-1].children.append(text)
 
+    def add_attributes(self, name: str, attributes: str) -> None:
+        """A start tag of ``html`` or ``body``, wherever it stands, adds the attributes that the element lacks."""
+        if "template" not in self._depths:
+            for attribute, value in _parse_attributes(attributes).items():
+                self.frame[name].attributes.setdefault(attribute, value)
+
     def add_raw(self, name: str, attributes: str, content: str) -> None:
+        if "template" in self._depths:
+            return
         if name == "style":
-            self.page.style_sheets.append(content)
+            given = _parse_attributes(attributes)
+            if holds_on_screen(given.get("media", "")) and given.get("type", "").lower() in ("", "text/css"):
+                self.page.style_sheets.append(content)
         elif name != "title":
             text = _resolve_references(content) if name == "textarea" else content
             self._open[-1].children.append(Element(name, _parse_attributes(attributes), [text]))
