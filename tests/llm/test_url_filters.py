@@ -69,3 +69,29 @@ def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
 def test_without_rules_every_url_gets_the_default(spark):
     judged = judge_urls(table(spark, [("http://a.org/",)], "url string"), url_rules(spark))
     assert rows_of(judged, "rule", "verdict") == [(None, "allow")]
+
+
+def test_random_site_rules_decide_as_a_plain_reading_does(spark):
+    chance = random.Random(2)
+
+    def site(n_labels, n_steps):
+        host = ".".join(chance.choices(["a", "ba", "org", "a-b"], k=chance.randint(1, n_labels)))
+        return host, "/" + "".join(chance.choices(["en", "1", "/", "E", "."], k=chance.randint(0, n_steps)))
+
+    rules = {site(2, 3): chance.choice(["allow", "block"]) for _ in range(120)}
+    pages = table(spark, [("http://{}{}?x".format(*site(3, 4)),) for _ in range(1_000)], "url string")
+    judged = judge_urls(pages, url_rules(spark, {"".join(rule): it for rule, it in rules.items()}), default="none")
+    for host, path, *outcome in rows_of(judged, "host", "path", "rule", "verdict"):
+        fitting = [
+            (len(domain + start), verdict == "block", domain + start, verdict)
+            for (domain, start), verdict in rules.items()
+            if f".{host}".endswith(f".{domain}") and path.startswith(start)
+        ]
+        assert tuple(outcome) == max(fitting, default=(0, False, None, "none"))[2:]
+
+
+def test_a_huge_url_under_the_name_of_a_result(spark):
+    path = "/" + "ads/" * 250_000
+    pages = table(spark, [(f"http://a.net{path}",), (f"http://b.net{path}track",)], "rule string")
+    judged = judge_urls(pages, url_rules(spark, patterns={"ads*ads*track": "block"}), column="rule")
+    assert rows_of(judged, "host", "path", "verdict") == [("a.net", path, "allow"), ("b.net", f"{path}track", "block")]

@@ -14,6 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wavetally.frames import unused_name
 from wavetally.llm.columns import ascii_lower, attach, broadcast_if_small, text_of
 from wavetally.sources.scratch import pin
 from wavetally.sources.small import small_frame
@@ -30,7 +31,7 @@ UNWANTED_PATTERNS = (
 )
 
 _URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
-_BOUNDARY = r"(?:[^a-z0-9]|\A|\z)"
+_BOUNDARY = r"(?:\A|[^a-z0-9]|\z)"
 # A token of a rule is of use only if no wildcard or open end lets it be part of a longer one.
 _WHOLE_TOKEN = r"(?<=[^a-z0-9*])[a-z0-9]+(?=[^a-z0-9*])"
 # Rules without such a token are filed under this one, which every URL has.
@@ -66,6 +67,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, column: str = "url", defau
     ``verdict``: the rule's, else the pattern's, else ``default``. Between rules of one length, blocking
     wins, then the later in the alphabet. A URL that is null or lacks ``://`` has an empty host and path.
     Repeated rows each get the same result. Rules that are empty or hold a null are ignored.
+    A rule's time is linear in a URL's length, however long. The five results replace input columns of
+    their names, even the URL's own, and an empty table stays empty.
     """
     url = text_of(column)
     host, path, query = host_of(url), *(F.regexp_extract(url, _URL_PARTS, group) for group in (2, 3))
@@ -84,8 +87,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, column: str = "url", defau
         pattern["rule"].alias("pattern"),
         F.coalesce(site["verdict"], pattern["verdict"]).alias("verdict"),
     )
-    judged = attach(pages, address, decided, salted=True)
-    return judged.withColumns({"host": host, "path": path, "verdict": F.coalesce("verdict", F.lit(default))})
+    parts = unused_name("parts", pages)
+    parsed = pages.withColumn(parts, F.struct(host.alias("host"), path.alias("path"), address.alias("address")))
+    judged = attach(parsed, F.col(parts).address, decided, salted=True)
+    results = {"host": F.col(parts).host, "path": F.col(parts).path, "verdict": F.coalesce("verdict", F.lit(default))}
+    return judged.withColumns(results).drop(parts)
 
 
 def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
@@ -113,5 +119,6 @@ def _site_expression(rule: Column) -> Column:
 
 def _pattern_expression(rule: Column) -> Column:
     escaped = F.regexp_replace(rule, r"[\p{Punct}&&[^*^]]", r"\\$0")
-    with_wildcards = F.regexp_replace(escaped, r"\*+", ".*")
-    return F.concat(F.lit("(?is)"), F.replace(with_wildcards, F.lit("^"), F.lit(_BOUNDARY)))
+    # Each stretch between wildcards takes its earliest match for good, as no later one could leave more room.
+    stretches = F.concat(F.lit("(?>.*?"), F.regexp_replace(escaped, r"\*+", ")(?>.*?"), F.lit(")"))
+    return F.concat(F.lit(r"(?is)\A"), F.replace(stretches, F.lit("^"), F.lit(_BOUNDARY)))
