@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import Counter
 
@@ -9,7 +10,7 @@ import pytest
 
 from tests.llm.corpus import collect_intact, prose, table, with_clashes
 from tests.support import physical_plan, rows_of
-from wavetally.llm import columns
+from wavetally.llm import columns, decontamination, queries
 from wavetally.llm.decontamination import drop_contaminated, mark_contamination, winnow
 
 ITEMS = "item_id bigint, text string"
@@ -100,3 +101,17 @@ def test_only_ascii_characters_other_than_letters_and_digits_part_words(spark):
 def test_an_empty_benchmark_hits_nothing(spark):
     marked = mark_contamination(table(spark, [(1, "two words")]), table(spark, [], ITEMS))
     assert rows_of(marked, "n_words", "n_hit", "item_ids", "contaminated") == [(2, 0, [], False)]
+
+
+def test_a_stem_that_all_items_share_meets_each_document_once(spark, corpus_folder):
+    stem = prose("stem", 21)
+    items = [(item_id, f"{stem} item{item_id} {prose(item_id, 12)}") for item_id in range(300)]
+    documents = [(doc_id, f"{stem} document{doc_id}") for doc_id in range(200)]
+    documents += [(200, prose(7, 12)), (201, f"{prose(30, 12)} and {prose(4, 12)}"), (202, "clean")]
+    matches, _ = decontamination._find_matches(table(spark, documents), table(spark, items, ITEMS), 10, 5)
+    assert matches.count() == 200 * 12 + 3 * 3
+
+    expected = [*[range(300)] * 200, [7], [30, 4], []]
+    digests = [hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest() for ids in expected]
+    report = queries.benchmark_overlap(spark, corpus_folder(documents=documents, benchmark=items))
+    assert rows_of(report, "doc_id", "n_items", "items_sha256") == list(zip(range(203), map(len, expected), digests))

@@ -37,11 +37,22 @@ def document_key() -> Column:
     return F.struct(doc_id.alias("doc_id"), F.xxhash64(text_of()).alias("text_hash"))
 
 
+def is_small(table: DataFrame) -> bool:
+    """Measure whether a pinned table may be broadcast."""
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Measure a pinned table, and mark it for broadcast if it fits. Otherwise a join shuffles it."""
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
-    size = table.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
+    return F.broadcast(table) if is_small(table) else table
+
+
+def join_evenly(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join to a pinned table with one row per key: by broadcast if it is small, and else with salted hot keys."""
+    if is_small(table):
+        return rows.join(F.broadcast(table), key, how)
+    return Salts(rows, [key]).join(rows, table, [key], how)
 
 
 def join_counted(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") -> DataFrame:

@@ -5,18 +5,21 @@ the window's own words alone, so a window that both sides have gives both the sa
 shared span of a whole window is missed. Only about two in seven k-grams reach the join. Each hit is
 then extended to the windows around it, which are compared word for word.
 
+Many items may share a window, such as the stem of an instruction. Documents therefore meet distinct
+windows only. Windows with the same items form a group, and items are listed once per set of groups.
+
 Only built-in Spark functions are used.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wavetally.frames import derive
-from wavetally.llm.columns import ascii_lower, attach, broadcast_if_small, document_key, text_of
+from wavetally.frames import derive, named
+from wavetally.llm.columns import ascii_lower, attach, broadcast_if_small, document_key, join_evenly, text_of
 from wavetally.sources.scratch import pin
 from wavetally.sources.small import fetch_rows
 
@@ -26,7 +29,12 @@ WORD = "[^{}]+".format("".join(rf"\x{code:02X}" for code in range(128) if not ch
 
 
 def mark_contamination(
-    documents: DataFrame, benchmark: DataFrame, *, window_words: int = 10, gram_words: int = 5
+    documents: DataFrame,
+    benchmark: DataFrame,
+    *,
+    window_words: int = 10,
+    gram_words: int = 5,
+    describe_items: Callable[[Column], dict[str, Column]] = lambda item_ids: {"item_ids": item_ids},
 ) -> DataFrame:
     """Tell for each of ``documents`` (doc_id, text) what it shares with ``benchmark`` (item_id, text).
 
@@ -37,34 +45,42 @@ def mark_contamination(
     Adds ``n_words``, ``n_hit``, ``hit_spans`` (word numbers from 0, the end excluded), ``item_ids``
     (sorted) and ``contaminated``. Null and empty texts have no words, and an empty benchmark hits
     nothing. Rows with null or repeated ids are each judged by their own text. A repeated item counts
-    once, and an item without an id hits words but is not listed.
+    once, and an item without an id hits words but is not listed. Texts count whole, however long. The
+    results replace input columns of their names, and an empty table stays empty.
+
+    Where the lists would be long, ``describe_items`` can make shorter columns of each in its place.
     """
-    found = _find_overlaps(documents, benchmark, window_words, gram_words)
+    matches, item_windows = _find_matches(documents, benchmark, window_words, gram_words)
+    found = pin(_summarize(matches))
+    members = item_windows.join(_window_groups(item_windows), "window").select("group", "item_id").distinct()
+    sets = found.select(F.col("groups").alias("key")).distinct().withColumn("group", F.explode("key"))
+    listed = sets.join(members, "group").groupBy("key").agg(F.array_sort(F.collect_set("item_id")).alias("item_ids"))
+    descriptions = describe_items(F.col("item_ids"))
+    described = broadcast_if_small(pin(listed.withColumns(descriptions).select("key", *descriptions)))
+    found = pin(attach(found, F.col("groups"), described).drop("groups"))
+
     # Counting first keeps the texts out of the join for callers who only want the figures.
     counted = documents.withColumn("n_words", F.regexp_count(text_of(), F.lit(WORD)).cast("long"))
     marked = attach(counted, document_key(), broadcast_if_small(found))
-    return marked.withColumns(
-        {
-            "n_hit": F.coalesce("n_hit", F.lit(0)),
-            "hit_spans": F.coalesce("hit_spans", F.array()),
-            "item_ids": F.coalesce("item_ids", F.array()),
-            "contaminated": F.col("n_hit").isNotNull(),
-        }
-    )
+    no_items = describe_items(F.array().cast(listed.schema["item_ids"].dataType))
+    defaults = {"n_hit": F.lit(0), "hit_spans": F.array(), **no_items}
+    filled = {name: F.coalesce(name, default) for name, default in defaults.items()}
+    return marked.withColumns({**filled, "contaminated": F.col("n_hit").isNotNull()})
 
 
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, *, window_words: int = 10, gram_words: int = 5
 ) -> DataFrame:
     """The documents, unchanged, in which ``mark_contamination`` finds no hit."""
-    found = broadcast_if_small(_find_overlaps(documents, benchmark, window_words, gram_words).select("key"))
+    matches, _ = _find_matches(documents, benchmark, window_words, gram_words)
+    found = broadcast_if_small(pin(matches.select("key").distinct()))
     return documents.join(found, document_key() == found["key"], "left_anti")
 
 
-def _find_overlaps(
+def _find_matches(
     documents: DataFrame, benchmark: DataFrame, window_words: int, gram_words: int
-) -> DataFrame:
-    """A pinned row for each document that has hits."""
+) -> tuple[DataFrame, DataFrame]:
+    """One row for each ``place`` of a document that has a window of the benchmark; and each item's windows."""
     if min(window_words, gram_words) < 1:
         raise ValueError("Windows and k-grams need at least one word")
     items = derive(_with_words(benchmark.select("item_id", "text")), length=f"least(size(words), {window_words})")
@@ -74,13 +90,18 @@ def _find_overlaps(
 
     keyed = documents.select(document_key().alias("key"), "text")
     wanted = pin(winnow(items.select("words"), gram_by_length).select("fingerprint").distinct())
-    hits = winnow(_with_words(keyed), gram_by_length).join(broadcast_if_small(wanted), "fingerprint", "semi")
+    hits = join_evenly(winnow(_with_words(keyed), gram_by_length), wanted, "fingerprint", "semi")
 
     suspects = _with_words(keyed.join(broadcast_if_small(pin(_extend(hits, gram_words))), "key"))
     every_place = "transform(sequence(0, size(words) - length), start -> struct(start, length))"
-    item_windows = _windows(derive(items, places=every_place), "item_id").select("item_id", "window")
-    matches = _windows(suspects, "key").join(broadcast_if_small(pin(item_windows.distinct())), "window")
-    return pin(_summarize(matches))
+    item_windows = pin(_windows(derive(items, places=every_place), "item_id").select("item_id", "window").distinct())
+    return join_evenly(_windows(suspects, "key"), pin(_window_groups(item_windows)), "window"), item_windows
+
+
+def _window_groups(item_windows: DataFrame) -> DataFrame:
+    """Each window once, with a 128-bit digest of the set of its items as its ``group``."""
+    halves = (f"bit_xor(xxhash64({seed}, item_id)) AS half_{seed}" for seed in (1, 2))
+    return item_windows.groupBy("window").agg(*named(group=f"struct({', '.join(halves)})"))
 
 
 def _with_words(rows: DataFrame) -> DataFrame:
@@ -141,9 +162,8 @@ def _windows(rows: DataFrame, owner: str) -> DataFrame:
 
 
 def _summarize(matches: DataFrame) -> DataFrame:
-    gathered = matches.groupBy("key").agg(
-        F.collect_set("place").alias("places"), F.array_sort(F.collect_set("item_id")).alias("item_ids")
-    )
+    sets = named(places="collect_set(place)", groups="sort_array(collect_set(`group`))")
+    gathered = matches.groupBy("key").agg(*sets)
     covered = "transform(places, place -> sequence(place.start, place.start + place.length - 1))"
     return derive(gathered, hit=f"sort_array(array_distinct(flatten({covered})))").selectExpr(
         "key",
@@ -152,5 +172,5 @@ def _summarize(matches: DataFrame) -> DataFrame:
             filter(hit, (word, at) -> NOT get(hit, at - 1) <=> word - 1),
             filter(hit, (word, at) -> NOT get(hit, at + 1) <=> word + 1),
             (start, last) -> struct(start, last + 1 AS end)) AS hit_spans""",
-        "item_ids",
+        "groups",
     )

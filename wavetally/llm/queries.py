@@ -71,10 +71,14 @@ def _sha256(content: Column) -> Column:
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in ten-word passages of the benchmark, and of which items."""
-    marked = mark_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
-    items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
-    n_items = F.size("item_ids").cast("long").alias("n_items")
-    return marked.select("doc_id", "n_words", "n_hit", n_items, _sha256(items).alias("items_sha256"), "contaminated")
+
+    def digest(item_ids: Column) -> dict[str, Column]:
+        listed = F.array_join(F.sort_array(item_ids.cast("array<string>")), ",")
+        return {"n_items": F.size(item_ids).cast("long"), "items_sha256": _sha256(listed)}
+
+    documents, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    marked = mark_contamination(documents, benchmark, describe_items=digest)
+    return marked.select("doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated")
 
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
