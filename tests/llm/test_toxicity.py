@@ -6,14 +6,17 @@ The abusive texts here are made up for the tests.
 from __future__ import annotations
 
 import random
+from itertools import batched, compress, product
 
 import numpy as np
 import pytest
 
 from tests.llm.corpus import collect_intact, prose, table, with_clashes
 from tests.support import rows_of
+from wavetally.errors import TooLargeError
 from wavetally.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from wavetally.llm.toxicity.label_model import fit_label_model
+from wavetally.llm.toxicity.terms import telling_terms
 from wavetally.llm.toxicity.voters import ABSTAIN, CLEAN, TOXIC
 
 LABELS = "doc_id bigint, toxic int"
@@ -79,3 +82,41 @@ def test_the_label_model_finds_accuracies_and_does_not_count_copies_twice():
     assert model.correlations[5, 6] == pytest.approx(1) and abs(model.correlations[0, 1]) < 0.05
     once, twice = 0.3 * 0.7 / (0.3 * 0.7 + 0.7 * 0.3), 0.3 * 0.7**2 / (0.3 * 0.7**2 + 0.7 * 0.3**2)
     assert model.posterior(np.array([[*[ABSTAIN] * 5, TOXIC, TOXIC]]))[0] == pytest.approx(once, abs=0.03) != twice
+
+
+def plain_posteriors(ballots, beliefs, parents):
+    """One step of expectation maximisation for the label model, text by text and vote by vote."""
+
+    def joint(ballot, shares):
+        chance = (sum(shares) + 0.5) / (len(ballots) + 1)
+        for voter, parent in enumerate(parents):
+            agrees = [other[voter] == ballot[voter] for other in ballots]
+            is_alike = [parent >= 0 and other[parent] == ballot[parent] for other in ballots]
+            estimate = (sum(agrees) + 1 / 3) / (len(ballots) + 1)
+            for weights in (shares, [share * alike for share, alike in zip(shares, is_alike)]):
+                estimate = (sum(compress(weights, agrees)) + estimate) / (sum(weights) + 1)
+            chance *= estimate
+        return chance
+
+    both = {ballot: (joint(ballot, beliefs), joint(ballot, [1 - it for it in beliefs])) for ballot in set(ballots)}
+    return [both[ballot][0] / sum(both[ballot]) * (TOXIC in ballot) for ballot in ballots]
+
+
+def test_the_fitted_label_model_is_a_fixed_point_of_plain_expectation_maximisation():
+    chance, ballots = random.Random(3), []
+    for is_toxic in (chance.random() < 0.3 for _ in range(600)):
+        votes = chance.choices([TOXIC, ABSTAIN, CLEAN], [8, 1, 1] if is_toxic else [1, 3, 12], k=4)
+        ballots.append((*votes, votes[0]))
+    votes, counts = np.unique(ballots, axis=0, return_counts=True)
+    model = fit_label_model(votes, counts, np.full(len(votes), np.nan))
+    beliefs = model.posterior(np.array(ballots)).tolist()
+    assert model.parents[4] == 0
+    assert beliefs == pytest.approx(plain_posteriors(ballots, beliefs, model.parents.tolist()), abs=1e-4)
+
+
+def test_every_telling_term_is_kept_and_too_many_are_an_error(spark):
+    words = ["".join(letters) for letters in product("abcdefghijklm", repeat=4)]
+    texts = table(spark, [(" ".join(some), 1.0) for some in batched(words, 50)] * 2, "text string, toxic double")
+    assert telling_terms(texts, len(words), 0.5).to_pylist() == words and len(words) > 25_000
+    with pytest.raises(TooLargeError, match="telling terms"):
+        telling_terms(texts, len(words) - 1, 0.5)

@@ -111,7 +111,8 @@ def telling_terms(texts: DataFrame, max_terms: int, min_share: float, judge: Jud
 
     How toxic a ``text`` is, from 0 to 1, is told by ``judge`` or else by the column ``toxic``. A term
     must be present in more than one toxic text, and have at least ``min_share`` of its presence in
-    such texts. Terms rank by the Wilson lower bound of that share.
+    such texts. Terms rank by the Wilson lower bound of that share. Every term that passes is returned;
+    more than ``max_terms`` of them are an error.
     """
     by_term = map_rows(texts, partial(_weigh_terms, judge), _WEIGHTS).groupBy("term")
     # Rounding keeps the order of summing from deciding between terms.
@@ -119,5 +120,6 @@ def telling_terms(texts: DataFrame, max_terms: int, min_share: float, judge: Jud
     presence, toxic = F.col("presence"), F.least("toxic", "presence")
     margin = _DOUBT * F.sqrt(toxic * (presence - toxic) / presence + _DOUBT**2 / 4)
     lower_bound = (toxic + _DOUBT**2 / 2 - margin) / (presence + _DOUBT**2)
-    best = sums.where((toxic > 1.5) & (toxic >= min_share * presence)).orderBy(lower_bound.desc(), "term")
-    return fetch_table(best.limit(max_terms), "terms", max_terms)["term"].cast(pa.string()).combine_chunks()
+    passing = sums.where((toxic > 1.5) & (toxic >= min_share * presence)).select("term", lower_bound.alias("bound"))
+    ranked = fetch_table(passing, "telling terms", max_terms).sort_by([("bound", "descending"), ("term", "ascending")])
+    return ranked["term"].cast(pa.string()).combine_chunks()

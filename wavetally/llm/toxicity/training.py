@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from wavetally.frames import unused_name
 from wavetally.llm.batches import map_batches, map_rows, slices_of
 from wavetally.llm.columns import broadcast_if_small, text_of
+from wavetally.llm.storage import Generations
 from wavetally.llm.toxicity.classifier import FEATURES, LinearClassifier, features_of
 from wavetally.llm.toxicity.label_model import LabelModel, fit_label_model
 from wavetally.llm.toxicity.terms import Judge, Texts, telling_terms
@@ -53,14 +54,18 @@ def fit_toxicity(
     labels: DataFrame | None = None,
     *,
     voters: Sequence[Voter] = SEED_VOTERS,
-    max_terms: int = 20_000,
+    max_terms: int = 5_000_000,
     max_training_rows: int = 50_000,
 ) -> ToxicityModel:
     """Train on ``documents`` (doc_id, text) and, if there are any, ``labels`` (doc_id, toxic: 0 or 1).
 
-    Only texts become features. Lexicons and the classifier each choose among the ``max_terms`` most
-    telling terms. The classifier is fitted to at most ``max_training_rows`` distinct texts, drawn by
-    their hash. The lexicons rest on all labelled documents, and the label model on all documents.
+    Only texts become features. Lexicons and the classifier each choose among all terms that pass their
+    test. None is ever cut: ``max_terms`` only guards memory, and more than that raise ``TooLargeError``.
+    The classifier is fitted to at most ``max_training_rows`` distinct texts, drawn by their hash. The
+    lexicons rest on all labelled documents, and the label model on all documents.
+
+    The classifier learns only terms that these documents have. Abuse in other words scores like a clean
+    text, even if a voter would match it, so train on the corpus that is to be scored.
 
     Null labels, labels without a document and documents without an id count as unlabelled. Repeated
     labels are averaged. With no documents, or no toxic ones, every text scores below the threshold.
@@ -70,7 +75,8 @@ def fit_toxicity(
         labels = small_frame(documents.sparkSession, [], "doc_id bigint, toxic int")
     averaged = labels.groupBy("doc_id").agg(F.avg(F.col("toxic").cast("double")).alias("toxic"))
     known = broadcast_if_small(pin(averaged.dropna()))
-    voters = (*voters, *induce_voters(texts.join(known, "doc_id"), max_terms))
+    with Generations() as labelled:
+        voters = (*voters, *induce_voters(labelled.advance(texts.join(known, "doc_id")), max_terms))
 
     label_model, n_documents = _fit_to_votes(texts, known, voters)
     judge = partial(_posteriors, voters, label_model)
@@ -119,7 +125,11 @@ def _training_rows(
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """Add the ``score`` of each whole ``text``, and ``predicted``: 1 from the threshold on, else 0."""
+    """Add the ``score`` of each whole ``text``, and ``predicted``: 1 from the threshold on, else 0.
+
+    Both replace input columns of their names. Texts may be of any length, and null scores as empty. Ids play
+    no part, so repeated rows each get the same score. An empty table stays empty.
+    """
     scored = documents.withColumn("score", model.score(F.col("text")))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
