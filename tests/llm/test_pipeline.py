@@ -5,8 +5,12 @@ The documents, abusive ones included, are made up for the test.
 
 from __future__ import annotations
 
+from collections import Counter
+
+import pytest
+
 import corpus_pipeline
-from tests.llm.corpus import prose
+from tests.llm.corpus import collect_intact, prose, table, with_clashes
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars", "token_ids", "n_tokens", "decodes_exactly"]
 
@@ -34,3 +38,13 @@ def test_planted_cases_are_caught(spark, corpus_folder):
 def test_an_empty_corpus_passes_through(spark, corpus_folder, tmp_path):
     result = corpus_pipeline.run(spark, corpus_folder(), str(tmp_path / "tokens"))
     assert result.columns == COLUMNS and result.isEmpty()
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_every_stage_takes_odd_rows_and_clashing_columns(spark, corpus_folder, name):
+    rows = [(1, prose("long", 40_000)), (None, prose("nameless", 30)), (2, None), *[(3, prose("twice", 30))] * 2]
+    documents = with_clashes(table(spark, rows), "score", "coded", "n_tokens")
+    result = dict(corpus_pipeline.STAGES)[name](spark, documents, corpus_folder(benchmark=[(1, prose("item", 20))]))
+    kept = Counter((row["doc_id"], row["text"]) for row in collect_intact(result))
+    assert kept == Counter(set(rows) if name == "simhash_near_dedup" else rows)
+    assert result.columns[: len(documents.columns)] == documents.columns

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import numpy as np
@@ -9,7 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import collect_intact, prose, table, with_clashes
+from tests.support import rows_of
 from wavetally.llm.quality import BetaPrior, judge_documents, measure_documents
+from wavetally.llm.queries import document_quality
 from wavetally.sources.scratch import pin
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
@@ -63,3 +66,38 @@ def test_the_prior_is_recovered_from_simulated_hosts():
 )
 def test_hosts_that_show_no_difference_are_pooled(failures, sizes, expected):
     assert fit(failures, sizes) == BetaPrior(*expected)
+
+
+def plain_counts(text):
+    """The five reported counts, whether a base rule is broken, and whether any rule is."""
+    words, lines = text.split(), [line for line in text.split("\n") if line.split()]
+    windows = [words[at : at + 5] for at in range(len(words) - 4)]
+    n_repeated = len({at + ahead for at, it in enumerate(windows) if windows.count(it) > 1 for ahead in range(5)})
+    n_words, n_chars, n_symbols = len(words), len("".join(words)), sum(map(text.count, "#*$%&|<>"))
+    n_dup_lines = sum(line in lines[:at] for at, line in enumerate(lines))
+    base_failed = n_words < 10 or 5 * n_repeated > n_words
+    is_odd = 10 * n_symbols > n_words or 10 * n_dup_lines > 3 * len(lines) or not 2 <= n_chars / n_words <= 15
+    return n_words, n_chars, n_symbols, n_dup_lines, n_repeated, base_failed, base_failed or is_odd
+
+
+def test_the_report_equals_plain_counts_and_a_plain_beta_prior(spark, corpus_folder):
+    chance, rows = random.Random(6), []
+    for host, (size, junk_share) in enumerate([(60, 0.05), (50, 0.1), (40, 0.85), (30, 0.3), (3, 0.7), (2, 0)]):
+        for _ in range(size):
+            text = prose(len(rows), 30)
+            junk = chance.choice([text[:20], f"{text}\n{text}", f"{text} ####"])
+            rows.append((len(rows), junk if chance.random() < junk_share else text, "xx", str(host)))
+    counts = [plain_counts(text) for _, text, _, _ in rows]
+    sizes, failures = Counter(row[3] for row in rows), Counter(row[3] for row, it in zip(rows, counts) if it[-1])
+
+    # Kleinman's moment estimate of the correlation between the documents of a host.
+    mean, freedom = failures.total() / len(rows), len(sizes) - 1
+    spread = sum(size * (failures[host] / size - mean) ** 2 for host, size in sizes.items()) / (mean * (1 - mean))
+    strength = (sum(size * (1 - size / len(rows)) for size in sizes.values()) - freedom) / (spread - freedom) - 1
+    strength, expected = max(strength, 2), []
+    for (doc_id, _, _, host), (*reported, _) in zip(rows, counts):
+        rate = (failures[host] + mean * strength) / (sizes[host] + strength)
+        is_accepted = rate - 1.645 * (rate * (1 - rate) / (sizes[host] + strength + 1)) ** 0.5 <= 0.5
+        expected.append((doc_id, *reported, is_accepted and not reported[-1], pytest.approx(rate)))
+    assert any(not base_failed and not kept for *_, base_failed, kept, _ in expected)
+    assert rows_of(document_quality(spark, corpus_folder(documents=rows))) == expected

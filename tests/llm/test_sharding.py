@@ -64,3 +64,16 @@ def test_written_shards_are_in_slot_order(documents, tmp_path):
     for shard, size in enumerate((51, 50)):
         files = sorted((tmp_path / "shards" / f"shard={shard}").glob("part-*"))
         assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == list(range(size))
+
+
+@pytest.mark.parametrize(("keys", "slack"), [(range(400), 3.0), ([7] * 400, 0.25)], ids=["spread", "one key"])
+def test_the_shards_are_those_of_a_ring_that_is_walked_row_by_row(spark, keys, slack):
+    """In these two cases the order in which the rows come does not matter."""
+    rows, ring = table(spark, [(key, str(at)) for at, key in enumerate(keys)]), Ring(8, 16)
+    capacity, loads, expected = math.ceil((1 + slack) * len(keys) / 8), Counter(), []
+    for key, point in rows_of(rows.select("doc_id", F.xxhash64("doc_id").alias("point"))):
+        node = bisect_left(ring.points, point)
+        shard = next(it for it in ring.shards[node:] + ring.shards if loads[it] < capacity)
+        loads[shard] += 1
+        expected.append((key, shard))
+    assert rows_of(assign_shards(rows, 8, slack=slack, virtual_nodes=16), "doc_id", "shard") == sorted(expected)

@@ -82,7 +82,8 @@ def test_nodes_equal_brute_force_however_small_the_shards(spark, setting, monkey
 
 def test_equal_conversations_are_spread_over_the_shards(spark, setting):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    roots = shards.nodes_by_shard(shards.gather_paths(*as_tables(spark, random_conversations(1, 2400)))).where("depth = 0")
+    paths = shards.gather_paths(*as_tables(spark, random_conversations(1, 2400)))
+    roots = shards.nodes_by_shard(paths).where("depth = 0")
     sizes = [size for (size,) in rows_of(roots, "n_convs")]
     assert len(sizes) == 8 and max(sizes) < 450
 

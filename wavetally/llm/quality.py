@@ -67,6 +67,7 @@ def measure_documents(documents: DataFrame, column: str = "text") -> DataFrame:
     These are ``n_words``, ``word_chars`` (code points in words), ``n_symbols``, ``n_lines`` (lines
     with a word), ``n_dup_lines`` (such lines that equal an earlier one) and ``n_repeat_words`` (words
     in a five-word window that the text has more than once). All are 0 for a null or empty text.
+    Texts count whole, however long, and the counts replace input columns of their names.
     """
     counts = pa.struct([(name, pa.int64()) for name in _COUNTS])
     return with_fields(documents, map_values(F.make_valid_utf8(text_of(column)), _measure, counts))
@@ -142,7 +143,8 @@ def judge_documents(measured: DataFrame, host: Column, verdicts: DataFrame | Non
     Adds ``base_failed``, ``host_failure_rate``, and ``kept``: no base rule is broken and the host is
     accepted. The verdicts are by default those of the same documents, which are then read three times
     and are best stored first. A document whose host is null or has no verdict is judged by the base
-    rules alone. Repeated rows each count, and an empty table stays empty.
+    rules alone. Repeated rows each count, and an empty table stays empty. The three results replace
+    input columns of their names.
     """
     verdicts = host_verdicts(measured, host) if verdicts is None else verdicts
     by_host = verdicts.selectExpr("host AS key", f"{_ANY_RULE}_rate AS host_failure_rate", "accepted AS kept")

@@ -114,7 +114,8 @@ def assign_shards(
     stored or otherwise repeatable table.
 
     Null is a key like any other. Rows that share a key, and repeated rows, get slots of their own, and
-    are parted only if their shard fills up. An empty table stays empty.
+    are parted only if their shard fills up. An empty table stays empty. The two results replace input
+    columns of their names.
     """
     ring = Ring(n_shards, virtual_nodes)
     arc, content = ring.arc_of(F.col(key)), F.xxhash64(F.struct("*").cast("string"))
