@@ -2,7 +2,8 @@
 
 A corpus folder holds the Parquet tables ``documents``, ``labels`` and ``benchmark``. Each stage takes a
 session, all documents that the stage before it kept, and that folder. All but the last return the
-columns that they were given, extra ones included. An empty table passes through every stage.
+columns that they were given, extra ones included. An empty table passes through every stage, and
+every stage judges whole texts, however long.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py CORPUS OUTPUT
 """
@@ -29,13 +30,19 @@ from wavetally.sources.scratch import lasting_scratch_folder
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Train a toxicity model on these documents, and drop those that it rejects. Null texts stay."""
+    """Train a toxicity model on these documents, and drop those that it rejects.
+
+    Null texts stay. Repeated rows and rows without an id are each judged by their text.
+    """
     limit_batches(spark)
     return drop_toxic(docs, fit_toxicity(docs, training_labels(spark, sf_dir)))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of near duplicates. All texts without words are one group."""
+    """Keep the first of each group of near duplicates, and of repeated rows one.
+
+    All texts without words are one group. A row without an id comes last in its group.
+    """
     limit_batches(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
@@ -44,6 +51,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut out passages of 50 bytes or more that an earlier document has, and recount ``n_chars``.
 
     A document goes if nothing of it is left. Null and empty texts have nothing to lose, and stay.
+    Rows without an id are left alone, and repeated rows take nothing from each other.
     """
     limit_batches(spark)
     shortened = remove_repeats(docs, min_bytes=50)
@@ -54,12 +62,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten words in a row with a benchmark item, or all of a shorter one."""
+    """Drop the documents that share ten words in a row with a benchmark item, or all of a shorter one.
+
+    Null texts stay. Repeated rows and rows without an id are each judged by their text.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), window_words=10)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``token_ids``, ``n_tokens``, and whether decoding gives the text back. Null has no tokens."""
+    """Add ``token_ids``, ``n_tokens``, and in ``decodes_exactly`` whether decoding gives the text back.
+
+    They replace input columns of their names. Null has no tokens, and every row stays, repeated or not.
+    """
     limit_batches(spark)
     coded = unused_name("coded", docs)
     ids, decoded = F.col(coded).ids, F.col(coded).decoded
