@@ -95,3 +95,10 @@ def test_files_of_others_are_never_moved(spark, second, tmp_path):
         third.publish()
     assert (tmp_path / "tables/readme.txt").exists() and (tmp_path / "tables/theirs.parquet").is_file()
     assert current_release(spark, second.root).tables.keys() == SECOND.keys()
+
+
+def test_an_outdated_table_cannot_be_kept(spark, second):
+    outdated = current_release(spark, second.root)
+    second.publish()
+    with pytest.raises(SourceError, match="table one .* has been replaced"):
+        Draft(spark, second.root).keep(outdated, ["kept", "one"])

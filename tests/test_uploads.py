@@ -53,12 +53,12 @@ def test_a_refresh_leaves_only_uploaded_answers(odd_folder, uploads, delivery):
     assert verify_delivery(refreshed).passed(allow_repeats=False)
 
 
-def test_adding_a_wave_keeps_the_earlier_ones_in_place(uploads, delivery):
+def test_adding_a_wave_keeps_the_earlier_ones_in_place(uploads, published, delivery):
     extended = refresh.add_waves(uploads, delivery.root)
     for name in micro_table_names(delivery):
         assert extended.tables[name] == delivery.tables[name]
     for name in ("fact_indicator_wave", "fact_indicator_dist", "fact_topic_wave"):
-        assert_same_rows(extended.read(name).where("survey_year < 2026"), delivery.read(name))
+        assert_same_rows(extended.read(name).where("survey_year < 2026"), published.read(name))
     waves = rows_of(extended.read("dim_wave"), "survey_year", "wave_code", "wave_label")
     assert (2026, "W3", "Wave 3") in waves
     assert set(rows_of(extended.read("fact_headline"), "prev_year", "curr_year")) == {(2025, 2026)}

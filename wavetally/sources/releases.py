@@ -168,8 +168,11 @@ class Draft(Release):
         self.tables[name] = StoredTable(format, table.schema.jsonValue(), self._name, buckets and asdict(buckets))
 
     def keep(self, earlier: Release, names: Iterable[str]) -> None:
-        """Leave tables of the folder's current release where they are."""
-        self.tables.update({name: earlier.tables[name] for name in names})
+        """Leave tables of the folder's current release where they are. One that has since been replaced is an error."""
+        for name in names:
+            if earlier.tables[name].release != self._before["tables"].get(name, {}).get("release"):
+                raise SourceError(f"The table {name} in {self.root} has been replaced since it was looked up")
+            self.tables[name] = earlier.tables[name]
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add files to a Parquet table that the draft keeps, or begin one. Returns the rows as written."""
