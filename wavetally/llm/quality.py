@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wavetally.llm.batches import map_values
-from wavetally.llm.columns import attach, text_of, with_fields
+from wavetally.llm.columns import attach, text_of
 from wavetally.sources.scratch import pin
 
-SYMBOLS = b"#*$%&|<>"
+SYMBOLS = "[#*$%&|<>]"
 REPEAT_WINDOW = 5
 
 # Conditions on the columns of ``measure_documents``. A document that meets one of these is dropped.
@@ -33,13 +33,13 @@ HOST_RULES = {
     "odd_word_length": "word_chars NOT BETWEEN 2 * n_words AND 15 * n_words",
 }
 
-_COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 _ANY_RULE = "any_rule"
 # A uniform prior is worth two documents, and no fitted one is taken to be worth fewer.
 _MIN_STRENGTH = 2.0
 
 
-def _repeated_words(words: list[bytes]) -> int:
+def _repeated_words(content: bytes) -> int:
+    words = content.split()
     windows = list(zip(*(words[offset:] for offset in range(REPEAT_WINDOW))))
     if len(set(windows)) == len(windows):
         return 0
@@ -51,16 +51,6 @@ def _repeated_words(words: list[bytes]) -> int:
     return covered
 
 
-def _measure(text: str) -> tuple[int, ...]:
-    content = text.encode()
-    words = content.split()
-    n_spaces = len(content) - sum(map(len, words))
-    n_symbols = len(content) - len(content.translate(None, SYMBOLS))
-    lines = [line for line in content.split(b"\n") if line.strip()]
-    n_dup_lines = len(lines) - len(set(lines))
-    return len(words), len(text) - n_spaces, n_symbols, len(lines), n_dup_lines, _repeated_words(words)
-
-
 def measure_documents(documents: DataFrame, column: str = "text") -> DataFrame:
     """Add the counts that the rules look at. Words are parted by ASCII white space.
 
@@ -69,8 +59,18 @@ def measure_documents(documents: DataFrame, column: str = "text") -> DataFrame:
     in a five-word window that the text has more than once). All are 0 for a null or empty text.
     Texts count whole, however long, and the counts replace input columns of their names.
     """
-    counts = pa.struct([(name, pa.int64()) for name in _COUNTS])
-    return with_fields(documents, map_values(F.make_valid_utf8(text_of(column)), _measure, counts))
+    text = F.make_valid_utf8(text_of(column))
+    words = F.regexp_extract_all(text, F.lit(r"\S+"), 0)
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
+    counts = {
+        "n_words": F.size(words),
+        "word_chars": F.length(F.concat_ws("", words)),
+        "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)),
+        "n_lines": F.size(lines),
+        "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+        "n_repeat_words": map_values(text.cast("binary"), _repeated_words, pa.int64()),
+    }
+    return documents.withColumns({name: count.cast("long") for name, count in counts.items()})
 
 
 @dataclass(frozen=True)
