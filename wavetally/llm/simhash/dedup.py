@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wavetally.frames import unused_name
 from wavetally.llm.batches import map_values
-from wavetally.llm.columns import attach, document_key
+from wavetally.llm.columns import attach, broadcast_if_small, document_key
 from wavetally.llm.simhash.components import connected_components
 from wavetally.llm.simhash.pigeonhole import BITS
 from wavetally.llm.simhash.search import near_links
@@ -51,7 +51,7 @@ def group_near_duplicates(documents: DataFrame, *, shingle_words: int = 3, max_d
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and no link is
     missed. ``component_id`` is the smallest id that links lead to, or null if all those ids are null.
     Null and empty texts are copies of each other. Rows with null or repeated ids are each placed by
-    their own text. Other columns are ignored, and an empty table stays empty.
+    their own text, which counts whole, however long. Other columns are ignored, and an empty table stays empty.
     """
     members, groups = _find_groups(documents, shingle_words, max_distance)
     smallest = groups.groupBy(F.col("root").alias("key")).agg(F.min("first.key.doc_id").alias("component_id"))
@@ -60,11 +60,22 @@ def group_near_duplicates(documents: DataFrame, *, shingle_words: int = 3, max_d
 
 
 def drop_near_duplicates(documents: DataFrame, *, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """Keep one row of each component of ``group_near_duplicates``: one with the smallest id."""
-    _, groups = _find_groups(documents, shingle_words, max_distance)
+    """Keep one row of each component of ``group_near_duplicates``: one with the smallest id.
+
+    Between different texts with that id a hash of the text decides, and of repeated rows one stays. All
+    columns are kept. As long as the keys of the affected rows can be broadcast, no other text is shuffled.
+    """
+    members, groups = _find_groups(documents, shingle_words, max_distance)
+    keepers = groups.groupBy("root").agg(F.min("first")["key"].alias("key"), F.lit(True).alias("stays")).drop("root")
+    fates = members.groupBy("key").count().join(keepers, "key", "left")
     key = unused_name("key", documents)
-    keepers = groups.groupBy("root").agg(F.min("first")["key"].alias(key)).select(key)
-    return documents.withColumn(key, document_key()).join(keepers, key, "semi").dropDuplicates([key]).drop(key)
+    affected = pin(fates.where("stays IS NULL OR count > 1").withColumnRenamed("key", key))
+
+    keyed = documents.withColumn(key, document_key())
+    kept, repeated = keyed.join(broadcast_if_small(affected.select(key)), key, "anti"), affected.where("stays")
+    if not repeated.isEmpty():
+        kept = kept.union(keyed.join(broadcast_if_small(repeated.select(key)), key, "semi").dropDuplicates([key]))
+    return kept.drop(key)
 
 
 def _find_groups(documents: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
