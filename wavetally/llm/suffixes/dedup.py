@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wavetally.frames import unused_name
 from wavetally.llm.batches import map_values
-from wavetally.llm.columns import attach, document_key, text_of
+from wavetally.llm.columns import attach, broadcast_if_small, document_key, text_of
 from wavetally.llm.storage import Generations
 from wavetally.llm.suffixes.doubling import find_first_owners, form_blocks
 from wavetally.llm.suffixes.screen import WORD_BYTES, find_stretches
@@ -33,18 +33,20 @@ def mark_repeats(documents: DataFrame, *, min_bytes: int = 50, block_bytes: int
     ``block_bytes`` sets the size of tasks, and changes no result.
 
     Null, empty and short texts have no spans. Rows with equal ids take nothing from each other, and a
-    row without an id neither loses a passage nor makes another row lose one.
+    row without an id neither loses a passage nor makes another row lose one. A very long text is ranked
+    by many tasks. The spans replace an input column of their name, and an empty table stays empty.
     """
-    return _attach_spans(documents, "repeated_spans", min_bytes, block_bytes)
+    return _attach_spans(documents, "repeated_spans", _find_spans(documents, min_bytes, block_bytes))
 
 
 def remove_repeats(documents: DataFrame, *, min_bytes: int = 50, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Cut the spans of ``mark_repeats`` out of ``text``, and drop the documents that they cover wholly.
 
     A character that a span cuts through goes as well. Documents without spans stay as they are.
+    As long as the spans can be broadcast, no text is shuffled to meet them.
     """
     spans = unused_name("spans", documents)
-    marked = _attach_spans(documents, spans, min_bytes, block_bytes)
+    marked = _attach_spans(documents, spans, broadcast_if_small(_find_spans(documents, min_bytes, block_bytes)))
     is_cut = F.size(spans) > 0
     source = _with_spans(F.when(is_cut, F.col("text")), F.col(spans))
     rest = map_values(source, _kept_text, pa.string())
@@ -72,7 +74,12 @@ def _kept_text(row: Mapping[str, Any]) -> str:
     return "".join(piece.decode(errors="ignore") for piece in _kept_pieces(row))
 
 
-def _attach_spans(documents: DataFrame, column: str, min_bytes: int, block_bytes: int) -> DataFrame:
+def _attach_spans(documents: DataFrame, column: str, spans: DataFrame) -> DataFrame:
+    attached = attach(documents, document_key(), spans.withColumnRenamed("spans", column))
+    return attached.withColumn(column, F.coalesce(column, F.array()))
+
+
+def _find_spans(documents: DataFrame, min_bytes: int, block_bytes: int) -> DataFrame:
     if min_bytes <= WORD_BYTES:
         raise ValueError(f"Repeats must be longer than {WORD_BYTES} bytes")
     keyed = documents.select(document_key().alias("key"), text_of().cast("binary").alias("content"))
@@ -87,8 +94,7 @@ def _attach_spans(documents: DataFrame, column: str, min_bytes: int, block_bytes
         covered = repeats.selectExpr(
             "struct(doc_id, text_hash) AS key", "offset + start AS start", f"offset + stop + {min_bytes - 1} AS end"
         )
-        spans = pin(_merge_spans(covered).withColumnRenamed("spans", column))
-    return attach(documents, document_key(), spans).withColumn(column, F.coalesce(column, F.array()))
+        return pin(_merge_spans(covered))
 
 
 def _merge_spans(covered: DataFrame) -> DataFrame:
