@@ -56,7 +56,14 @@ def remove_repeats(documents: DataFrame, *, min_bytes: int = 50, block_bytes: in
 
 def kept_bytes(text: Column, spans: Column) -> Column:
     """Exactly the bytes of a text that lie outside its spans; none for a null text."""
-    return map_values(_with_spans(text, spans), lambda row: b"".join(_kept_pieces(row)), pa.binary())
+
+    def between_spans(content: Column) -> Column:
+        starts, ends = F.array_prepend(spans["end"], F.lit(0)), F.array_append(spans["start"], F.length(content))
+        pieces = F.zip_with(starts, ends, lambda start, end: F.substring(content, start + 1, end - start))
+        return F.array_join(pieces.cast("array<string>"), "").cast("binary")
+
+    # As the only element of an array, the text is turned into bytes once and not for each piece.
+    return F.transform(F.array(F.coalesce(text.cast("string"), F.lit("")).cast("binary")), between_spans)[0]
 
 
 def _with_spans(text: Column, spans: Column) -> Column:
