@@ -108,6 +108,7 @@ def test_a_build_at_full_scale_shuffles_each_form_once_and_gives_the_same_tables
     for module, limit, value in (
         (joins, "MAX_BROADCAST_ROWS", 0),
         (buckets, "ROWS_PER_BUCKET", 10),
+        (buckets, "FEW_ROWS", 0),
         (studies, "MAX_BYTES_TO_COUNT", 0),
         (ranks, "MAX_ROWS_PER_SORT", 50),
     ):

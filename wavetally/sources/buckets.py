@@ -20,6 +20,9 @@ from wavetally.sources.small import fetch_rows
 # A table gets a bucket for so many rows, until it has one for each of the session's shuffle partitions.
 ROWS_PER_BUCKET = 250_000
 
+# A table of up to so many rows is written by a task per bucket. Rebalancing would merge those and idle the cores.
+FEW_ROWS = 5_000_000
+
 # A table is dealt out anew once it should have this many times as many buckets.
 OUTGROWN_FACTOR = 4
 
@@ -58,7 +61,9 @@ class Buckets:
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Bring each bucket's rows together, to be written in few files. A crowded one is split among tasks."""
-        return rows if self.count == 1 else rows.hint("rebalance", self.count, self.column)
+        if self.count == 1:
+            return rows
+        return self.align(rows) if self.n_rows <= FEW_ROWS else rows.hint("rebalance", self.count, self.column)
 
     def align(self, rows: DataFrame) -> DataFrame:
         """Give rows exactly the partitions of the table, so that a join has no reason to move the table."""
