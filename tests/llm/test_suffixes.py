@@ -9,11 +9,13 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import collect_intact, prose, table, with_clashes
 from wavetally.llm.suffixes import kept_bytes, mark_repeats, remove_repeats
-from wavetally.llm.suffixes.parcels import pack, unpack
+from wavetally.llm.suffixes.network import Network
+from wavetally.llm.suffixes.parcels import PARCELS, unpack
 from wavetally.sources.scratch import shared_folder
 
 
@@ -50,11 +52,14 @@ def awkward_corpus():
     ]
 
 
-@pytest.mark.parametrize(("min_bytes", "block_bytes"), [(50, 2 << 20), (50, 4_000), (13, 20_000)])
-def test_spans_equal_brute_force(spark, min_bytes, block_bytes):
+@pytest.mark.parametrize(
+    ("min_bytes", "block_bytes", "fan_out"), [(50, 2 << 20, 512), (50, 4_000, 512), (13, 20_000, 512), (50, 4_000, 3)]
+)
+def test_spans_equal_brute_force(spark, min_bytes, block_bytes, fan_out):
     corpus = awkward_corpus()
     expected = plain_spans(corpus, min_bytes)
-    marked = mark_repeats(with_clashes(table(spark, corpus)), min_bytes=min_bytes, block_bytes=block_bytes)
+    documents = with_clashes(table(spark, corpus))
+    marked = mark_repeats(documents, min_bytes=min_bytes, block_bytes=block_bytes, fan_out=fan_out)
     rows = collect_intact(marked.withColumn("kept", kept_bytes(marked.text, marked.repeated_spans)))
     assert Counter((row["doc_id"], row["text"]) for row in rows) == Counter(corpus)
     for row in rows:
@@ -81,8 +86,31 @@ def test_removing_leaves_valid_text_and_no_scratch_tables(spark):
 
 def test_parcels_keep_records_and_their_order():
     records, destinations = np.arange(1_000) ** 3, np.minimum(np.arange(1_000)[::-1] % 400, 2)
-    parcels = pack(records, destinations, sender=7)
-    assert parcels["destination"].to_pylist() == [0, 1, 2]
+    parcels = Network(3, fan_out=3).send(records, destinations, sender=7)
+    assert parcels["stop"].to_pylist() == [0, 1, 2]
     for destination in range(3):
-        arrived, senders = unpack(parcels.slice(destination, 1), records.dtype)
+        arrived, senders, _ = unpack(parcels.slice(destination, 1), records.dtype)
         assert np.array_equal(arrived, records[destinations == destination]) and set(senders) == {7}
+
+
+@pytest.mark.parametrize("size", [14, 200])
+def test_everyone_reaches_everyone_in_linearly_many_parcels(spark, size):
+    network, destinations = Network(size, fan_out=4), np.tile(np.arange(size), 2)
+    sent = pa.concat_tables(network.send(np.arange(2 * size) + 1_000 * at, destinations, at) for at in range(size))
+    relayed = network.relay(spark.createDataFrame(sent), np.int64).toArrow()
+    assert sent.num_rows <= 4 * size and relayed.num_rows <= 4 * size
+    for stop in range(size):
+        mail = unpack(relayed.filter(relayed["stop"].to_numpy() == stop), np.int64)
+        assert mail.records.tolist() == [1_000 * at + stop + lap for at in range(size) for lap in (0, size)]
+        assert np.array_equal(mail.senders, mail.records // 1_000) and set(mail.destinations) == {stop}
+
+
+def test_a_hundred_million_ranges_are_three_shuffles_away():
+    assert [len(Network(size, 512).widths) for size in (0, 1, 512, 513, 10**8)] == [1, 1, 1, 2, 3]
+
+
+def test_blocks_and_their_parcels_are_shuffled_once_each(spark):
+    network, blocks = Network(5, fan_out=8), spark.range(5).selectExpr("int(id) AS block")
+    parcels = spark.createDataFrame(network.send(np.arange(5), np.arange(5), sender=0))
+    delivered = network.deliver(parcels, blocks, lambda _, arrived: arrived, PARCELS)
+    assert delivered._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2

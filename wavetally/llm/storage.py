@@ -3,38 +3,52 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wavetally.sources.scratch import scratch_folder
 
+# Has Spark drop a query's shuffle files when it ends, and not at some later garbage collection.
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# A row group is the least that a task can read, and Parquet would not end one before its hundredth row.
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(4 << 20), "parquet.page.size.row.check.min": "1"}
+
 
 @contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a query's shuffle files when it ends, and not at some later garbage collection."""
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
+def scanning_with(spark: SparkSession, n_tasks: int) -> AbstractContextManager[None]:
+    """Within this block a table is read by about ``n_tasks`` or more, unless each would get under a few megabytes."""
+    return _setting(spark, "spark.sql.files.minPartitionNum", str(n_tasks))
+
 
+def write_and_read(frame: DataFrame, folder: str, *, large_rows: bool = False) -> DataFrame:
+    """Write a frame as a new Parquet table and return that table, which outlives any executor.
 
-def write_and_read(frame: DataFrame, folder: str) -> DataFrame:
-    """Write a frame as a new Parquet table and return that table, which outlives any executor."""
-    with _freeing_shuffles(frame.sparkSession):
-        frame.write.parquet(folder)
+    A table of ``large_rows`` is written so that tasks can read a few of them each.
+    """
+    with _setting(frame.sparkSession, _FREE_SHUFFLES, "true"):
+        frame.write.options(**(_SMALL_ROW_GROUPS if large_rows else {})).parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
 class Generations(ExitStack):
     """Holds the latest of a series of tables, each made from the one before, within a ``with`` block."""
 
-    def advance(self, frame: DataFrame) -> DataFrame:
+    def advance(self, frame: DataFrame, *, large_rows: bool = False) -> DataFrame:
         """Store the next table, and then remove the one before it."""
         with self.pop_all():
             folder = self.enter_context(scratch_folder(frame.sparkSession))
-            return write_and_read(frame, f"{folder}/table")
+            return write_and_read(frame, f"{folder}/table", large_rows=large_rows)

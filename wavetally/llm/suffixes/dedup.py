@@ -20,33 +20,41 @@ from wavetally.sources.scratch import pin
 # The positions that a task ranks at once. It needs about a hundred bytes of memory for each.
 BLOCK_BYTES = 1_250_000
 
+# The most shuffled rows that a block makes at once. A corpus this many times as large takes one shuffle more.
+FAN_OUT = 512
+
 # Screening keeps one record for a dozen bytes, so its blocks may be this many times as large.
 _SCREEN_FACTOR = 4
 
 
-def mark_repeats(documents: DataFrame, *, min_bytes: int = 50, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def mark_repeats(
+    documents: DataFrame, *, min_bytes: int = 50, block_bytes: int = BLOCK_BYTES, fan_out: int = FAN_OUT
+) -> DataFrame:
     """Add the ``repeated_spans`` of each of ``documents`` (doc_id, text).
 
     A byte of the UTF-8 text is repeated if a string of ``min_bytes`` covers it that also occurs in a
     document with a smaller id. The spans are the maximal runs of such bytes, in order, from ``start``
     up to ``end``. So the first document with a passage keeps it, and no match crosses documents.
-    ``block_bytes`` sets the size of tasks, and changes no result.
+    ``block_bytes`` and ``fan_out`` set the size of tasks and the number of shuffles, and change no result.
 
     Null, empty and short texts have no spans. Rows with equal ids take nothing from each other, and a
     row without an id neither loses a passage nor makes another row lose one. A very long text is ranked
     by many tasks. The spans replace an input column of their name, and an empty table stays empty.
     """
-    return _attach_spans(documents, "repeated_spans", _find_spans(documents, min_bytes, block_bytes))
+    return _attach_spans(documents, "repeated_spans", _find_spans(documents, min_bytes, block_bytes, fan_out))
 
 
-def remove_repeats(documents: DataFrame, *, min_bytes: int = 50, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def remove_repeats(
+    documents: DataFrame, *, min_bytes: int = 50, block_bytes: int = BLOCK_BYTES, fan_out: int = FAN_OUT
+) -> DataFrame:
     """Cut the spans of ``mark_repeats`` out of ``text``, and drop the documents that they cover wholly.
 
     A character that a span cuts through goes as well. Documents without spans stay as they are.
     As long as the spans can be broadcast, no text is shuffled to meet them.
     """
     spans = unused_name("spans", documents)
-    marked = _attach_spans(documents, spans, broadcast_if_small(_find_spans(documents, min_bytes, block_bytes)))
+    found = _find_spans(documents, min_bytes, block_bytes, fan_out)
+    marked = _attach_spans(documents, spans, broadcast_if_small(found))
     is_cut = F.size(spans) > 0
     source = _with_spans(F.when(is_cut, F.col("text")), F.col(spans))
     rest = map_values(source, _kept_text, pa.string())
@@ -86,16 +94,18 @@ def _attach_spans(documents: DataFrame, column: str, spans: DataFrame) -> DataFr
     return attached.withColumn(column, F.coalesce(column, F.array()))
 
 
-def _find_spans(documents: DataFrame, min_bytes: int, block_bytes: int) -> DataFrame:
+def _find_spans(documents: DataFrame, min_bytes: int, block_bytes: int, fan_out: int) -> DataFrame:
     if min_bytes <= WORD_BYTES:
         raise ValueError(f"Repeats must be longer than {WORD_BYTES} bytes")
+    if fan_out < 2:
+        raise ValueError("A block must be able to send to at least two stops")
     keyed = documents.select(document_key().alias("key"), text_of().cast("binary").alias("content"))
     identified = keyed.select("key.*", "content").where("doc_id IS NOT NULL")
     with Generations() as screened, Generations() as rounds:
-        stretches = screened.advance(find_stretches(identified, min_bytes, _SCREEN_FACTOR * block_bytes))
-        blocks = rounds.advance(form_blocks(stretches, min_bytes, block_bytes))
+        stretches = screened.advance(find_stretches(identified, min_bytes, _SCREEN_FACTOR * block_bytes, fan_out))
+        blocks = rounds.advance(form_blocks(stretches, min_bytes, block_bytes), large_rows=True)
         stretches = screened.advance(stretches.drop("signature", "content"))
-        runs = find_first_owners(blocks, min_bytes, block_bytes, rounds)
+        runs = find_first_owners(blocks, min_bytes, block_bytes, fan_out, rounds)
         # Both sides are stored, so adaptive execution splits a stretch that very many documents have.
         repeats = stretches.join(runs, "digest").where("first_doc_id < doc_id")
         covered = repeats.selectExpr(

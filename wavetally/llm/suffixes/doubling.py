@@ -7,7 +7,8 @@ is done. The last round reaches the threshold, where equal ranks mean equal wind
 
 Positions stay in blocks of about a megabyte. The sort is a sample sort: Spark orders a sample of the
 pairs into splitters, and shuffles each block's distinct pairs into the ranges between those. However
-common a string is, its range thus gets one pair per block.
+common a string is, its range thus gets one pair per block. The splitters stay in a table. A block learns
+fewer than ``fan_out`` of them, and so does each relay that takes its pairs further.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
-from itertools import count, pairwise
+from itertools import accumulate, count, pairwise
 from typing import Any
 
 import numpy as np
@@ -25,22 +26,27 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wavetally.frames import derive, named
 from wavetally.llm.batches import even_slices, map_rows, run_starts, sizes_of
-from wavetally.llm.storage import Generations
-from wavetally.llm.suffixes.parcels import PARCELS, answer, deliver, pack, restore, squeeze, unpack
+from wavetally.llm.storage import Generations, scanning_with
+from wavetally.llm.suffixes.network import Network
+from wavetally.llm.suffixes.parcels import PARCELS, restore, squeeze, unpack
 from wavetally.llm.suffixes.screen import WORD_BYTES, words_at
-from wavetally.sources.small import fetch_table
+from wavetally.sources.scratch import pin
+from wavetally.sources.small import fetch_rows, fetch_table, small_frame
 
 SAMPLES_PER_RANGE = 32
 
-# The splitters are fetched and sent to every task, as in Spark's own sort. Each takes 16 bytes.
-MAX_RANGES = 10_000_000
+# An increasing id has its partition above this many bits, and below them its row within that.
+_ROW_BITS = 33
+# As many as Spark's serialized shuffle can address. A sort has only as many as the session asks for.
+_MAX_PARTITIONS = 1 << 24
 
 # A block lists its stretches, the first document of each, and whether it stands for several documents.
 # It has either their content or, after the first round, their ranks.
 _BLOCKS = pa.schema(
     {
-        "block": pa.int64(),
+        "block": pa.int32(),
         "digests": pa.list_(pa.binary()),
         "sizes": pa.list_(pa.int64()),
         "owners": pa.list_(pa.int64()),
@@ -51,6 +57,7 @@ _BLOCKS = pa.schema(
         "sample": pa.list_(pa.binary()),
     }
 )
+_NEW_BLOCKS = _BLOCKS.set(0, pa.field("block", pa.int64()))
 _RUNS = pa.schema({"digest": pa.binary(), "start": pa.int32(), "stop": pa.int32(), "first_doc_id": pa.int64()})
 
 # The note says whether the sender already knows the pair to repeat. In the last round it is the smallest owner.
@@ -134,29 +141,47 @@ def form_blocks(stretches: DataFrame, min_bytes: int, block_bytes: int) -> DataF
         F.min("doc_id").alias("owners"), (F.min("doc_id") < F.max("doc_id")).alias("copied")
     )
     form = partial(_form_blocks, block_bytes, _offsets(min_bytes)[0], _sample_stride(block_bytes))
-    return map_rows(distinct.orderBy("signature", "digest"), form, _BLOCKS)
+    # Long stretches have small signatures, so the signatures' own order would give most bytes to the first task.
+    return map_rows(distinct.orderBy(F.xxhash64("signature"), "digest"), form, _NEW_BLOCKS)
 
 
-def find_first_owners(blocks: DataFrame, min_bytes: int, block_bytes: int, tables: Generations) -> DataFrame:
+def find_first_owners(
+    blocks: DataFrame, min_bytes: int, block_bytes: int, fan_out: int, tables: Generations
+) -> DataFrame:
     """Tell for the windows of stored ``blocks`` in which document each first occurs.
 
     Returns runs of windows from ``start`` up to ``stop`` within the stretch ``digest``, with the
     smallest ``first_doc_id`` that has the same bytes. Windows found unique on the way are in no run.
     Each round replaces the one before in ``tables``.
     """
-    offsets = _offsets(min_bytes)
-    for offset, next_offset in pairwise(offsets):
-        ranks = _sort_pairs(blocks, offset, is_last=False)
-        rerank = partial(_rerank, offset, next_offset, _sample_stride(block_bytes))
-        blocks = tables.advance(deliver(ranks, blocks.drop("ranks"), rerank, _BLOCKS))
-    owners = _sort_pairs(blocks, offsets[-1], is_last=True)
-    return tables.advance(deliver(owners, blocks.drop("ranks"), partial(_list_runs, offsets[-1]), _RUNS))
+    blocks, n_blocks = _close_gaps(blocks, "block")
+    offsets, to_blocks = _offsets(min_bytes), Network(n_blocks, fan_out)
+    with scanning_with(blocks.sparkSession, to_blocks.count_tasks(blocks.sparkSession)):
+        for offset, next_offset in pairwise(offsets):
+            ranks = _sort_pairs(blocks, to_blocks, offset, is_last=False)
+            rerank = partial(_rerank, offset, next_offset, _sample_stride(block_bytes))
+            blocks = tables.advance(to_blocks.deliver(ranks, blocks.drop("ranks"), rerank, _BLOCKS), large_rows=True)
+        owners = _sort_pairs(blocks, to_blocks, offsets[-1], is_last=True)
+        return tables.advance(to_blocks.deliver(owners, blocks.drop("ranks"), partial(_list_runs, offsets[-1]), _RUNS))
+
+
+def _close_gaps(stored: DataFrame, column: str) -> tuple[DataFrame, int]:
+    """Turn the increasing ids that rows got after a sort into 0, 1, 2 and so on, and tell how many there are."""
+    spark, partition = stored.sparkSession, f"shiftright({column}, {_ROW_BITS})"
+    counts = stored.groupBy(*named(partition=partition)).count()
+    found = fetch_rows(counts, "partitions", max_rows=_MAX_PARTITIONS)
+    sizes = dict(sorted((row["partition"], row["count"]) for row in found))
+    firsts = [{"partition": at, "first": first} for at, first in zip(sizes, accumulate(sizes.values(), initial=0))]
+    known = F.broadcast(small_frame(spark, firsts, "partition long, first long"))
+    placed = derive(stored, partition=partition).join(known, "partition")
+    numbered = derive(placed, **{column: f"int(first + {column} % {1 << _ROW_BITS})"})
+    return numbered.select(stored.columns), sum(sizes.values())
 
 
 def _form_blocks(
     block_bytes: int, offset: int, stride: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    numbers = count(TaskContext.get().partitionId() << 32)
+    numbers = count(TaskContext.get().partitionId() << _ROW_BITS)
     for batch in batches:
         sizes = sizes_of(batch["content"])
         n_blocks = sizes.sum() // block_bytes + 1
@@ -168,28 +193,48 @@ def _form_blocks(
             ]
             block = {"block": next(numbers), "sizes": sizes[part], "content": content, "sample": sample}
             listed = batch[part].select(["digest", "owners", "copied"]).rename_columns({"digest": "digests"})
-            yield pa.RecordBatch.from_pylist([block | listed.to_pydict()], _BLOCKS)
+            yield pa.RecordBatch.from_pylist([block | listed.to_pydict()], _NEW_BLOCKS)
 
 
 def _rows_of(blocks: pa.Table | pa.RecordBatch) -> Iterator[Block]:
     return (blocks.slice(row, 1).to_pylist()[0] for row in range(blocks.num_rows))
 
 
-def _sort_pairs(blocks: DataFrame, offset: int, is_last: bool) -> DataFrame:
+def _sort_pairs(blocks: DataFrame, to_blocks: Network, offset: int, is_last: bool) -> DataFrame:
     """Sort the pairs of all blocks, and return parcels with the new rank or first owner of each."""
-    sample = blocks.select(F.explode("sample").alias("pair")).distinct().orderBy("pair")
+    splitters, n_splitters = _choose_splitters(blocks)
+    to_ranges = Network(n_splitters + 1, to_blocks.fan_out)
+    coarse = fetch_table(splitters.where(f"number % {to_ranges.widths[0]} = 0"), "splitters", to_ranges.fan_out)
+    send = partial(_send_pairs, _as_pairs(sorted(coarse["sign"].to_pylist())), to_ranges, offset, is_last)
+    sent = map_rows(blocks.drop("digests", "sample"), send, PARCELS)
+    pairs = to_ranges.relay_by_signs(sent, _PAIR, splitters, _count_passed)
+    return to_blocks.relay(to_ranges.answer(pairs, partial(_rank_range, to_blocks, is_last)), np.int64)
+
+
+def _choose_splitters(blocks: DataFrame) -> tuple[DataFrame, int]:
+    """The pair, as a ``sign``, with which each range but the first begins, and its ``number``; and their count."""
+    sample = blocks.select(F.explode("sample").alias("sign")).distinct().orderBy("sign")
     chosen = sample.where(F.monotonically_increasing_id() % SAMPLES_PER_RANGE == SAMPLES_PER_RANGE // 2)
-    bounds = fetch_table(chosen, "splitters", MAX_RANGES)["pair"].to_pylist()
-    splitters = np.zeros(len(bounds), _PAIR)
-    splitters["left"], splitters["right"] = np.frombuffer(b"".join(sorted(bounds)), ">u8").reshape(-1, 2).T
-    splitters["note"] = np.iinfo(np.int64).min
+    splitters, n_splitters = _close_gaps(pin(derive(chosen, number="monotonically_increasing_id()")), "number")
+    return derive(splitters, number="number + 1"), n_splitters
 
-    pairs = map_rows(blocks.drop("digests", "sample"), partial(_send_pairs, splitters, offset, is_last), PARCELS)
-    return answer(pairs, partial(_rank_range, is_last))
+
+def _as_pairs(signs: list[bytes]) -> np.ndarray:
+    """Splitters as records, each of which sorts before every record with its pair."""
+    pairs = np.zeros(len(signs), _PAIR)
+    pairs["left"], pairs["right"] = np.frombuffer(b"".join(signs), ">u8").reshape(-1, 2).T
+    pairs["note"] = np.iinfo(np.int64).min
+    return pairs
+
+
+def _count_passed(pairs: np.ndarray, signs: list[bytes]) -> np.ndarray:
+    """How many of some sorted splitters are at most each pair. Bytes are compared much faster than records."""
+    keys = np.column_stack([pairs["left"], pairs["right"]]).astype(">u8").view(f"S{2 * WORD_BYTES}").ravel()
+    return np.searchsorted(np.array(signs, keys.dtype), keys, "right")
 
 
 def _send_pairs(
-    splitters: np.ndarray, offset: int, is_last: bool, batches: Iterable[pa.RecordBatch]
+    splitters: np.ndarray, to_ranges: Network, offset: int, is_last: bool, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for block in (block for batch in batches for block in _rows_of(batch)):
         ranking = Ranking.of(block)
@@ -201,7 +246,8 @@ def _send_pairs(
         else:
             pairs["note"] = np.bincount(pair_of, 1 + np.repeat(block["copied"], block["sizes"])[positions]) > 1
         range_sizes = np.diff(np.searchsorted(pairs, splitters), prepend=0, append=len(pairs))
-        yield from pack(pairs, np.repeat(np.arange(len(range_sizes)), range_sizes), block["block"]).to_batches()
+        ranges = np.arange(len(range_sizes), dtype=np.int32) * to_ranges.widths[0]
+        yield from to_ranges.send(pairs, ranges.repeat(range_sizes), block["block"]).to_batches()
 
 
 def _smallest(values: np.ndarray, groups: np.ndarray, n_groups: int) -> np.ndarray:
@@ -210,8 +256,8 @@ def _smallest(values: np.ndarray, groups: np.ndarray, n_groups: int) -> np.ndarr
     return smallest
 
 
-def _rank_range(is_last: bool, number: int, parcels: pa.Table) -> pa.Table:
-    pairs, senders = unpack(parcels, _PAIR)
+def _rank_range(to_blocks: Network, is_last: bool, number: int, parcels: pa.Table) -> pa.Table:
+    pairs, senders, _ = unpack(parcels, _PAIR)
     left, right = (np.unique(pairs[side], return_inverse=True)[1] for side in ("left", "right"))
     distinct, place = _number_pairs(left, right)
     if is_last:
@@ -219,14 +265,14 @@ def _rank_range(is_last: bool, number: int, parcels: pa.Table) -> pa.Table:
     else:
         is_repeated = np.bincount(place, pairs["note"] + 1) > 1
         replies = np.where(is_repeated, number << 32 | is_repeated.cumsum(), _UNIQUE)
-    return pack(replies[place], senders, number)
+    return to_blocks.send(replies[place], senders, number)
 
 
 def _rerank(offset: int, next_offset: int, stride: int, blocks: pa.Table, parcels: pa.Table) -> pa.Table:
     (block,) = _rows_of(blocks)
     before = Ranking.of(block)
     positions, _, pair_of = before.pair_up(offset)
-    replies, _ = unpack(parcels, np.uint64)
+    replies = unpack(parcels, np.uint64).records
     is_repeated = replies != _UNIQUE
     after = Ranking(np.full(len(before.slots), _DONE, np.int32), replies[is_repeated])
     after.slots[positions] = np.where(is_repeated, is_repeated.cumsum() - 1, _DONE)[pair_of]
@@ -246,7 +292,7 @@ def _rerank(offset: int, next_offset: int, stride: int, blocks: pa.Table, parcel
 def _list_runs(offset: int, blocks: pa.Table, parcels: pa.Table) -> pa.Table:
     (block,) = _rows_of(blocks)
     positions, _, pair_of = Ranking.of(block).pair_up(offset)
-    owners = unpack(parcels, np.int64)[0][pair_of]
+    owners = unpack(parcels, np.int64).records[pair_of]
     firsts = np.union1d(run_starts(owners), run_starts(positions - np.arange(len(positions))))
     bounds = np.cumsum([0, *block["sizes"]])
     stretch = np.searchsorted(bounds, positions[firsts], "right") - 1

@@ -1,30 +1,44 @@
 """Shuffle many small records as few rows.
 
 A Spark row per byte of text would take twenty times the text's space. A task therefore sends all its
-records for one destination as a single compressed row, a parcel.
+records for one stop as a single compressed row, a parcel. Its labels tell, run by run, who sent them to whom.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from wavetally.analysis.workers import ship_code_with_tasks
 from wavetally.llm.batches import run_starts
 
-PARCELS = pa.schema({"destination": pa.int64(), "sender": pa.int64(), "payload": pa.binary()})
+PARCELS = pa.schema({"stop": pa.int32(), "labels": pa.binary(), "payload": pa.binary()})
+
+_LABEL = np.dtype([("sender", "i4"), ("destination", "i4"), ("count", "i4")])
 
 _PLAIN, _COMPRESSED = b"p", b"z"
 _MIN_COMPRESSED_BYTES = 256
 _LEVEL = 1
 
 
+class Mail(NamedTuple):
+    """Records, with the sender and the destination of each."""
+
+    records: np.ndarray
+    senders: np.ndarray
+    destinations: np.ndarray
+
+    def ordered_by(self, numbers: np.ndarray) -> Mail:
+        """The same mail in the order of one of its columns of numbers. Ties stay as they are."""
+        if not (numbers[1:] < numbers[:-1]).any():
+            return self
+        order = np.argsort(numbers.astype(np.min_scalar_type(numbers.max())), kind="stable")
+        return Mail(*(column.take(order) for column in self))
+
+
 def squeeze(records: np.ndarray, compressor: zstandard.ZstdCompressor | None = None) -> bytes:
     """Compress an array. All first bytes come first, and so on, which puts similar bytes together."""
     if records.nbytes < _MIN_COMPRESSED_BYTES:
@@ -43,36 +57,28 @@ def restore(payload: bytes, dtype: np.dtype) -> np.ndarray:
     return planes.T.copy().view(dtype).ravel()
 
 
-def pack(records: np.ndarray, destinations: np.ndarray, sender: int = 0) -> pa.Table:
-    """A parcel for each destination, with its records in their order."""
-    if (destinations[1:] < destinations[:-1]).any():
-        order = np.argsort(destinations.astype(np.min_scalar_type(destinations.max())), kind="stable")
-        records, destinations = records.take(order), destinations[order]
-    starts, compressor = run_starts(destinations), zstandard.ZstdCompressor(_LEVEL)
-    payloads = [squeeze(records[start:stop], compressor) for start, stop in pairwise([*starts, len(records)])]
-    return pa.table([destinations[starts].astype(np.int64), np.full(len(starts), sender), payloads], PARCELS)
-
-
-def unpack(parcels: pa.Table, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The records of some parcels in the order of their senders, and the sender of each record."""
-    senders, payloads = parcels["sender"].to_numpy(), parcels["payload"].to_pylist()
-    order = np.argsort(senders, kind="stable")
-    parts = [restore(payloads[index], dtype) for index in order.tolist()]
-    records = np.frombuffer(b"".join(parts), dtype)
-    return records, np.repeat(senders[order], np.array([len(part) for part in parts], np.int64))
-
-
-def answer(parcels: DataFrame, reply: Callable[[int, pa.Table], pa.Table]) -> DataFrame:
-    """Bring each destination's parcels to ``reply``, which returns new parcels."""
-    ship_code_with_tasks()
-    grouped = parcels.groupBy("destination")
-    return grouped.applyInArrow(lambda key, table: reply(key[0].as_py(), table), from_arrow_schema(PARCELS))
-
-
-def deliver(
-    parcels: DataFrame, rows: DataFrame, receive: Callable[[pa.Table, pa.Table], pa.Table], returns: pa.Schema
-) -> DataFrame:
-    """Call ``receive`` with the ``rows`` of each ``block`` and the parcels that are addressed to it."""
-    ship_code_with_tasks()
-    grouped = rows.groupBy("block").cogroup(parcels.groupBy("destination"))
-    return grouped.applyInArrow(lambda own, arrived: receive(own, arrived), from_arrow_schema(returns))
+def pack(mail: Mail, origin: int = 0, width: int = 1) -> pa.Table:
+    """A parcel for every ``width`` neighbouring destinations. ``origin`` picks the one of them at which it stops."""
+    records, senders, destinations = mail.ordered_by(mail.destinations)
+    starts = np.union1d(run_starts(senders), run_starts(destinations))
+    bounds = np.append(starts, len(records))
+    labels = np.empty(len(starts), _LABEL)
+    labels["sender"], labels["destination"], labels["count"] = senders[starts], destinations[starts], np.diff(bounds)
+    stops = labels["destination"] // width * width + origin % width
+    firsts, compressor = run_starts(stops), zstandard.ZstdCompressor(_LEVEL)
+    parts = list(pairwise([*firsts, len(labels)]))
+    packed_labels = [squeeze(labels[first:end], compressor) for first, end in parts]
+    payloads = [squeeze(records[bounds[first] : bounds[end]], compressor) for first, end in parts]
+    return pa.table([stops[firsts], packed_labels, payloads], PARCELS)
+
+
+def unpack(parcels: pa.Table, dtype: np.dtype) -> Mail:
+    """The mail in some parcels, in the order of its senders."""
+    lists = [restore(packed, _LABEL) for packed in parcels["labels"].to_pylist()]
+    payloads = parcels["payload"].to_pylist()
+    # Where each parcel has a single sender, this spares sorting the records.
+    order = sorted(range(len(lists)), key=lambda index: lists[index]["sender"][0])
+    labels = np.frombuffer(b"".join(lists[index] for index in order), _LABEL)
+    records = np.frombuffer(b"".join(restore(payloads[index], dtype) for index in order), dtype)
+    mail = Mail(records, labels["sender"].repeat(labels["count"]), labels["destination"].repeat(labels["count"]))
+    return mail.ordered_by(mail.senders)

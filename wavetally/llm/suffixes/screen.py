@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wavetally.llm.batches import map_rows, run_starts, sizes_of, slices_of
-from wavetally.llm.suffixes.parcels import PARCELS, answer, deliver, pack, unpack
+from wavetally.llm.suffixes.network import Network
+from wavetally.llm.suffixes.parcels import PARCELS, unpack
 
 WORD_BYTES = 8
 
@@ -47,7 +48,7 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _WINDOWS_AT_ONCE = 1 << 15
 
 
-def find_stretches(documents: DataFrame, min_bytes: int, block_bytes: int) -> DataFrame:
+def find_stretches(documents: DataFrame, min_bytes: int, block_bytes: int, fan_out: int) -> DataFrame:
     """The stretches of ``documents`` (doc_id, text_hash, content) whose windows may occur in another one.
 
     A stretch has its ``offset`` in the document, its ``content`` and the ``digest`` of that. Similar
@@ -55,9 +56,11 @@ def find_stretches(documents: DataFrame, min_bytes: int, block_bytes: int) -> Da
     """
     documents = documents.where(F.length("content") >= min_bytes)
     n_blocks = (documents.agg(F.sum(F.length("content"))).first()[0] or 0) // block_bytes + 1
-    blocks = documents.withColumn("block", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(n_blocks)))
-    anchors = map_rows(blocks, partial(_send_anchors, min_bytes, n_blocks // 2 + 1), PARCELS)
-    return deliver(answer(anchors, _return_shared), blocks, partial(_cut_stretches, min_bytes), STRETCHES)
+    blocks = documents.withColumn("block", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(n_blocks)).cast("int"))
+    to_buckets, to_blocks = Network(n_blocks // 2 + 1, fan_out), Network(n_blocks, fan_out)
+    anchors = to_buckets.relay(map_rows(blocks, partial(_send_anchors, min_bytes, to_buckets), PARCELS), _ANCHOR)
+    shared = to_blocks.relay(to_buckets.answer(anchors, partial(_return_shared, to_blocks)), _ANCHOR)
+    return to_blocks.deliver(shared, blocks, partial(_cut_stretches, min_bytes), STRETCHES)
 
 
 def words_at(content: np.ndarray, dtype: str) -> np.ndarray:
@@ -121,7 +124,7 @@ def _find_shared(anchors: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, n
     return shared, order[starts]
 
 
-def _send_anchors(min_bytes: int, n_buckets: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _send_anchors(min_bytes: int, to_buckets: Network, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices_of(batch["content"]):
             anchors, hashes = _find_anchors(batch[part], min_bytes)
@@ -130,17 +133,18 @@ def _send_anchors(min_bytes: int, n_buckets: int, batches: Iterable[pa.RecordBat
             # any bucket on their way back, so a passage that most documents have crowds none.
             salts = np.where(anchors["shared"], _mix(anchors["doc_id"].astype(np.uint64)), np.uint64(0))
             salts[delegates] = 0
-            yield from pack(anchors, ((hashes + salts) >> np.uint64(32)) % n_buckets).to_batches()
+            buckets = ((hashes + salts) >> np.uint64(32)) % to_buckets.size
+            yield from to_buckets.send(anchors, buckets.astype(np.int32), int(anchors["block"][0])).to_batches()
 
 
-def _return_shared(bucket: int, parcels: pa.Table) -> pa.Table:
-    anchors, _ = unpack(parcels, _ANCHOR)
+def _return_shared(to_blocks: Network, bucket: int, parcels: pa.Table) -> pa.Table:
+    anchors = unpack(parcels, _ANCHOR).records
     shared = anchors.compress(_find_shared(anchors, anchors["hash"].copy())[0])
-    return pack(shared, shared["block"], bucket)
+    return to_blocks.send(shared, shared["block"].astype(np.int32), bucket)
 
 
 def _cut_stretches(min_bytes: int, documents: pa.Table, parcels: pa.Table) -> pa.Table:
-    anchors, _ = unpack(parcels, _ANCHOR)
+    anchors = unpack(parcels, _ANCHOR).records
     anchors = anchors.take(np.lexsort((anchors["start"], anchors["doc_id"])))
     doc_ids, text_hashes = documents["doc_id"].to_numpy(), documents["text_hash"].to_numpy()
     lows, highs = (np.searchsorted(anchors["doc_id"], doc_ids, side) for side in ("left", "right"))
