@@ -10,7 +10,7 @@ import shutil
 import pytest
 
 from tests.support import assert_same_rows, read_csv_files, rows_of, tables_below
-from wavetally import RawFile, Study
+from wavetally import RawFile, Study, schemas
 from wavetally.cli import BAD_INPUT, CHECK_FAILED, SUCCESS, main
 from wavetally.config import RAW_SOURCES
 from wavetally.errors import SourceError
@@ -20,6 +20,7 @@ from wavetally.plans.star import fact_tables
 from wavetally.plans.verification import folder_inventory, verify_plain_folder
 from wavetally.sources import foreign_csv
 from wavetally.sources.inputs import raw_table_name
+from wavetally.sources.uploads import read_uploaded_csv
 
 
 def write_file(path, rows, encoding="utf-8", **dialect):
@@ -135,3 +136,29 @@ def test_the_inventory_finds_a_copy_that_was_left_behind(spark, tmp_path):
         ("_old/.hidden/micro_a.csv", "micro_a", 2, 3.5),
         ("dim_wave.csv", "dim_wave", 0, None),
     ]
+
+
+def test_large_uploads_with_line_breaks_are_split_and_keep_their_order(spark, setting, monkeypatch, tmp_path):
+    sizes, notes = {"1": 300, "2": 170}, ["", 'said "no",\nthen yes', "\n2026,student,9,5,S_JOY_01,0,,1,\n" * 80]
+    for sender, size in sizes.items():
+        given = {"survey_year": 2026, "respondent_id": sender, "school_id": "5.0", "indicator_id": "S_JOY_01"}
+        answers = [given | {"value": at, "missing_fix": notes[at % 2 + (at == 99)]} for at in range(size)]
+        rows = [[answer.get(name) for name in schemas.MICRO.names] for answer in answers]
+        write_file(tmp_path / f"upload {sender}.csv", [schemas.MICRO.names, *rows], "utf-8-sig", lineterminator="\n")
+
+    whole = read_uploaded_csv(spark, str(tmp_path))
+    setting("spark.sql.files.maxPartitionBytes", "2000")
+    monkeypatch.setattr(foreign_csv, "MAX_BYTES_PER_TASK", 2000)
+    split = read_uploaded_csv(spark, str(tmp_path))
+    assert whole.inputFiles() and not split.inputFiles() and split.dtypes == whole.dtypes
+    assert_same_rows(split.drop("line_id"), whole.drop("line_id"))
+    lines = rows_of(split, "line_id", "respondent_id", "school_id", "value")
+    assert len({line[0] for line in lines}) == len(lines)
+    assert [line[1:] for line in lines] == [(sender, 5, at) for sender, size in sizes.items() for at in range(size)]
+
+
+def test_a_large_upload_with_a_misfit_names_the_file(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(foreign_csv, "MAX_BYTES_PER_TASK", 0)
+    write_file(tmp_path / "late.csv", [schemas.MICRO.names, ["next year", *[None] * (len(schemas.MICRO) - 1)]])
+    with pytest.raises(SourceError, match="type of survey_year in .*late.csv"):
+        read_uploaded_csv(spark, str(tmp_path))

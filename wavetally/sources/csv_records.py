@@ -36,17 +36,20 @@ def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The ``file`` and the text ``cells`` of every record but the headers. Blank lines are skipped.
 
     Lines end in LF or CR LF. Within quotes every character is kept as it is. Stray quotes are an error.
+    A record's ``line_id`` counts the lines of all files up to its first, and ``modified_at`` is that of its file.
     """
     lines = spark.read.text(list(paths), lineSep="\n").selectExpr(
         "_metadata.file_path AS file",
+        "_metadata.file_modification_time AS modified_at",
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS line_no",
         "value AS line",
         """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS flips""",
     )
     in_file = "PARTITION BY file ORDER BY split"
-    counted = lines.groupBy("file", "split").agg(*named(n_flips="sum(flips)"))
-    splits = pin(derive(counted, n_earlier=f"sum(n_flips) OVER ({in_file}) - n_flips"))
+    counted = lines.groupBy("file", "split").agg(*named(n_flips="sum(flips)", n_lines="count(*)"))
+    numbered = derive(counted, first_id="sum(n_lines) OVER (ORDER BY file, split) - n_lines")
+    splits = pin(derive(numbered, n_earlier=f"sum(n_flips) OVER ({in_file}) - n_flips"))
     if unclosed := splits.groupBy("file").agg(*named(n="sum(n_flips)")).where("n % 2 = 1").first():
         raise SourceError(f"A quote is never closed in {unclosed.file}")
 
@@ -60,10 +63,11 @@ def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     # A stray quote is caught before it can pull all lines up to the next one into a single record.
     checked = f"if(n_before % 2 = 1 OR {matches('line', _OPENS_CELL)}, line, {misfit('its quotes')})"
     in_order = f"sort_array(collect_list(struct(split, line_no, {checked} AS line))).line"
-    pieces = placed.where(f"NOT ({is_whole})").groupBy("file", *named(record_no="n_before div 2"))
-    joined = pieces.agg(*named(line=f"array_join({in_order}, '\\n')", is_header=f"bool_or({is_header})"))
-    records = placed.where(is_whole).selectExpr("file", "line", is_header).union(joined.drop("record_no"))
-    return _cells(records.toDF("file", "line", "is_header").where("NOT is_header AND line NOT IN ('', '\\r')"))
+    pieces = placed.where(f"NOT ({is_whole})").groupBy("file", "modified_at", *named(record_no="n_before div 2"))
+    line_id, line = "first_id + line_no", f"array_join({in_order}, '\\n')"
+    joined = pieces.agg(*named(line_id=f"min({line_id})", line=line, is_header=f"bool_or({is_header})"))
+    whole = placed.where(is_whole).select("file", "modified_at", "line", *named(line_id=line_id, is_header=is_header))
+    return _cells(whole.unionByName(joined.drop("record_no")).where("NOT is_header AND line NOT IN ('', '\\r')"))
 
 
 def _cells(records: DataFrame) -> DataFrame:
@@ -75,4 +79,4 @@ def _cells(records: DataFrame) -> DataFrame:
             THEN transform(regexp_extract_all(concat(',', line), {literal(f',({_CELL})')}), cell -> {unquoted})
         ELSE {misfit('its quotes')}
     END"""
-    return trimmed.select("file", *named(cells=cells))
+    return trimmed.select("file", "modified_at", "line_id", *named(cells=cells))

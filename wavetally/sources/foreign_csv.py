@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from wavetally.errors import SourceError
-from wavetally.frames import stack
+from wavetally.frames import derive, stack
 from wavetally.functions.numeric import nan_to_null
 from wavetally.functions.sql import quoted
 from wavetally.session import concurrently
@@ -59,12 +59,11 @@ class ForeignCsv:
         """
         parts = [small_frame(spark, [], schema)]
         for header, paths in self._paths.items():
-            if exactly or any(self._files.length(path) > MAX_BYTES_PER_TASK for path in paths):
-                cells = _cells_of_records(read_records(spark, paths), len(header))
+            if exactly or has_large_file(self._files, paths):
+                cells = cells_of_records(read_records(spark, paths), len(header))
             else:
-                texts = read_csv(spark, paths, text_schema([f"cell_{at}" for at in range(len(header))]))
-                cells = texts.selectExpr("_metadata.file_path AS file", "*")
-            parts.append(cells.selectExpr(*(f"{_typed(field, header)} AS {quoted(field.name)}" for field in schema)))
+                cells = read_csv(spark, paths, cell_schema(len(header))).selectExpr("_metadata.file_path AS file", "*")
+            parts.append(cells.selectExpr(*typed_cells(schema, header)))
         return stack(parts)
 
     def _header(self, path: str) -> tuple[str, ...]:
@@ -79,9 +78,25 @@ class ForeignCsv:
         raise SourceError(f"The header has no end in {path}")
 
 
-def _cells_of_records(records: DataFrame, width: int) -> DataFrame:
-    counted = records.selectExpr("file", f"if(size(cells) = {width}, cells, {misfit(f'{width} columns')}) AS cells")
-    return counted.selectExpr("file", *(f"nullif(cells[{at}], '') AS cell_{at}" for at in range(width)))
+def has_large_file(files: FileSystem, paths: Sequence[str]) -> bool:
+    """Whether one of some files is too large to be left to a single task."""
+    return any(files.length(path) > MAX_BYTES_PER_TASK for path in paths)
+
+
+def cell_schema(width: int) -> T.StructType:
+    """Text columns that are named by their place."""
+    return text_schema([f"cell_{at}" for at in range(width)])
+
+
+def cells_of_records(records: DataFrame, width: int) -> DataFrame:
+    """Spread the ``cells`` of records over the columns of ``cell_schema``. Any other number of them is an error."""
+    counted = derive(records, cells=f"if(size(cells) = {width}, cells, {misfit(f'{width} columns')})")
+    return derive(counted, **{f"cell_{at}": f"nullif(cells[{at}], '')" for at in range(width)}).drop("cells")
+
+
+def typed_cells(schema: T.StructType, header: Sequence[str]) -> list[str]:
+    """An expression for each column of ``schema``, over a ``file`` and its cells in the order of ``header``."""
+    return [f"{_typed(field, header)} AS {quoted(field.name)}" for field in schema]
 
 
 def _typed(field: T.StructField, header: Sequence[str]) -> str:

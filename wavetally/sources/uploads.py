@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from wavetally import schemas
 from wavetally.errors import SourceError
 from wavetally.frames import derive
+from wavetally.sources.csv_records import read_records
 from wavetally.sources.csv_tables import read_csv
+from wavetally.sources.files import FileSystem
+from wavetally.sources.foreign_csv import cell_schema, cells_of_records, has_large_file, naming_misfits, typed_cells
 from wavetally.sources.scratch import pin
 
 
@@ -16,23 +21,35 @@ def read_uploaded_csv(spark: SparkSession, location: str, *, line_breaks: bool =
     """Upload lines from CSV files in the layout of the delivered microdata, under any headers.
 
     Each file is one upload, whose version is the time at which it was last changed. Within a file,
-    a later row supersedes an earlier one. A file whose cells may hold ``line_breaks`` is read by one
-    task. Any other is split as its size calls for.
+    a later row supersedes an earlier one. Large files are parsed once, by many tasks. That is quicker
+    if their cells are known to hold no ``line_breaks``. A cell that does not fit its type is an error.
     """
+    width = len(schemas.MICRO)
     try:
-        rows = read_csv(spark, [location], schemas.MICRO, line_breaks=line_breaks)
+        rows = read_csv(spark, [location], cell_schema(width), line_breaks=line_breaks)
     except AnalysisException as error:
         raise SourceError(f"Cannot read uploads at {location}") from error
-    lines = rows.selectExpr(
-        "_metadata.file_block_start AS split_start",
+    cells = rows.selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_modification_time AS modified_at",
+        "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS line_id",
-        "xxhash64(_metadata.file_path) AS upload_id",
-        "_metadata.file_modification_time AS exported_at",
-        "_metadata.file_modification_time AS received_at",
-        *schemas.MICRO.names,
+        "*",
+    )
+    paths = list(map(unquote, rows.inputFiles()))
+    if not line_breaks:
+        # Tasks take a file's splits in any order, so its lines are numbered again after a distributed sort.
+        cells = derive(cells.orderBy("file", "split", "line_id"), line_id="monotonically_increasing_id()")
+    elif has_large_file(FileSystem(spark, location), paths):
+        cells = cells_of_records(read_records(spark, paths), width)
+    else:
+        return _as_lines(cells)
+    with naming_misfits():
+        return pin(_as_lines(cells))
+
+
+def _as_lines(cells: DataFrame) -> DataFrame:
+    return cells.selectExpr(
+        *("line_id", "xxhash64(file) AS upload_id", "modified_at AS exported_at", "modified_at AS received_at"),
+        *typed_cells(schemas.MICRO, schemas.MICRO.names),
     )
-    if line_breaks:
-        return lines.drop("split_start")
-    # Tasks take a file's splits in any order, so its lines are numbered again after a distributed sort.
-    in_file_order = lines.orderBy("upload_id", "split_start", "line_id").drop("split_start")
-    return pin(derive(in_file_order, line_id="monotonically_increasing_id()"))
