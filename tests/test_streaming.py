@@ -162,6 +162,17 @@ def test_a_batch_of_scattered_ids_costs_what_it_changes(study, tmp_path):
     assert rows_of(release.read("distribution"), "code", "n_valid") == [(2, 19_000), (5, 1_000)]
 
 
+@pytest.mark.parametrize(
+    ("job", "read"), [("ingest", intake.intake_by_day), ("activity", lambda release: release.read("activity"))]
+)
+def test_a_line_that_is_sent_very_often_does_not_crowd_the_state_store(study, tmp_path, job, read):
+    collection, lines = Fieldwork(study, tmp_path, job), upload_lines(0, range(20_000), day=1, value=2)
+    collection.send(lines.take([at for other in range(len(lines)) for at in (other, 7)]))
+    assert rows_of(read(collection.run()), "n_lines") == [(20_000,)]
+    (state,) = collection.progress.stateOperators
+    assert state.numRowsTotal == 20_000 and state.customMetrics["numDroppedDuplicateRows"] < 20
+
+
 def test_the_current_answers_can_be_followed_and_published(spark, study, tmp_path):
     collection = Fieldwork(study, tmp_path, "current-answers")
     for first_line, respondent_ids, day in ((0, [1, 2], 2), (10, [2, 3], 4)):

@@ -18,6 +18,7 @@ from wavetally.operators.uploads import DESTINATIONS, assign_verdicts
 from wavetally.sources.releases import Draft, Release
 from wavetally.sources.small import fetch_rows, small_frame
 from wavetally.streaming.runner import publish_batches
+from wavetally.streaming.state import first_arrivals
 
 # A line that takes longer than this from the sender's export to its arrival is late.
 LATE_AFTER_MICROS = MICROS_PER_DAY
@@ -35,7 +36,7 @@ def ingest_lines(
         for name in DESTINATIONS.keys() - draft.tables.keys():
             draft.append(name, small_frame(draft.spark, [], screened.schema))
 
-    return publish_batches(lines.dropDuplicates(["line_id"]), folder, update)
+    return publish_batches(first_arrivals(lines, "line_id"), folder, update)
 
 
 def intake_by_day(ingested: Release) -> DataFrame:
@@ -76,4 +77,4 @@ def track_activity(lines: DataFrame, folder: str) -> DataStreamWriter:
         f"{utc_date('exported_at')} AS export_day",
         "unix_micros(received_at) - unix_micros(exported_at) AS delay",
     )
-    return publish_batches(timed.dropDuplicates(["line_id"]), folder, update)
+    return publish_batches(first_arrivals(timed, "line_id"), folder, update)

@@ -13,8 +13,10 @@ import json
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -94,6 +96,22 @@ class KeyedState:
             yield pd.DataFrame({"lines": [_join([*withdrawn, *(("1", after[key]) for key in changed)])]})
 
 
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """One row for each value of the column ``key``, in the first batch that brings it. Null is a value like any other.
+
+    On a stream, Spark's ``dropDuplicates`` shuffles every copy to the task that holds its key. So the copies
+    that lie near each other are dropped before that, and a row that is sent very often crowds no task.
+    """
+    ship_code_with_tasks()
+    return stream.mapInArrow(partial(_without_copies, key), stream.schema).dropDuplicates([key])
+
+
+def _without_copies(key: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        codes = batch[key].dictionary_encode(null_encoding="encode").indices.to_numpy()
+        yield batch.take(np.unique(codes, return_index=True)[1])
+
+
 def _as_text(keys: Sequence[str]) -> Column:
     return F.to_json(F.array(*(F.expr(key).cast("string") for key in keys))) if keys else F.lit("")
 
