@@ -13,7 +13,8 @@ from wavetally.operators.checks import repeated_keys
 from wavetally.operators.forms import doubles
 from wavetally.operators.items import Questionnaire
 from wavetally.operators.joins import Lookup
-from wavetally.operators.ranks import quantile, rank_values
+from wavetally.operators.ranks import quantile, quantile_places
+from wavetally.operators.selection import select_ranks
 from wavetally.sources.codebook import VARIABLE_KEY
 from wavetally.sources.scratch import pin
 from wavetally.sources.small import fetch_rows, hold
@@ -64,13 +65,14 @@ def screen_forms(
             "unhex(sha2(to_json(answers), 256)) AS content",
         )
     )
-    durations = measured.groupBy(*_FILE_KEY, *named(value="duration")).agg(*named(n="count(*)"))
-    medians = rank_values(durations, _FILE_KEY).groupBy(*_FILE_KEY).agg(*named(usual=quantile(0.5)))
+    durations = measured.selectExpr(*_FILE_KEY, "duration AS value", "1L AS n")
+    middle = select_ranks(durations, _FILE_KEY, quantile_places(0.5))
+    medians = middle.groupBy(*_FILE_KEY).agg(*named(usual=quantile(0.5)))
     same_form = [*_FILE_KEY, "id_no", "content"]
     repeated = pin(repeated_keys(measured.where("id_no IS NOT NULL"), same_form, first_case="min(case_no)"))
 
     compared = Lookup(repeated, same_form).join(measured, "left")
-    timed = derive(compared.join(F.broadcast(hold(medians, "raw files")), _FILE_KEY), pace="duration / usual")
+    timed = derive(compared.join(F.broadcast(hold(medians, "raw files")), _FILE_KEY, "left"), pace="duration / usual")
     verdict = f"""CASE
         WHEN first_case < case_no THEN 'copy'
         WHEN n_trailing > {max_trailing_share}D * n_questions THEN 'broken_off'
