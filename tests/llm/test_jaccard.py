@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from fractions import Fraction
-from itertools import combinations
+from itertools import chain, combinations
 
 import pytest
 
@@ -109,6 +110,27 @@ def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch)
     assert sum(n_compared) < 20 * len(rows)
 
 
+@pytest.mark.parametrize("only_groups", [False, True])
+def test_a_task_holds_only_a_few_of_many_long_near_copies(spark, monkeypatch, only_groups):
+    chance, original, n_held, verify = random.Random(2), prose("book", 300), [], join._verify
+    rows = list(enumerate(dict.fromkeys(edited(chance, original, 3) for _ in range(150))))
+
+    def counted(pairs, *rest):
+        held = pairs.selectExpr("tile", "explode(array(node, other))").distinct().groupBy("tile").count()
+        n_held.extend(row["count"] for row in held.collect())
+        return verify(pairs, *rest)
+
+    monkeypatch.setattr(join, "_verify", counted)
+    monkeypatch.setattr(candidates, "LONG_SET", 20)
+    if only_groups:
+        assert rows_of(group_similar(table(spark, rows))) == plain_groups(rows)
+    else:
+        ends = Counter(chain(*plain_links([plain_set(text, 3) for _, text in rows], 90)))
+        members = find_similar_pairs(table(spark, rows)).members
+        assert rows_of(members, "doc_id", "n_links") == [(at, ends[at]) for at, _ in rows]
+    assert max(n_held) < len(rows) / 3
+
+
 def test_the_boundary_lies_where_the_total_cost_is_least(spark):
     def boundary(*classes):
         rows = [(size, [0] * length, length * (count - 1)) for size, length, count in classes for _ in range(count)]

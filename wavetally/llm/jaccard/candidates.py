@@ -32,6 +32,9 @@ log = logging.getLogger(__name__)
 # A crowded bucket is cut into tiles with about this many entries on each side.
 TILE_SIDE = 256
 
+# A task holds the sets of a tile. Of those longer than this it gets fewer, so a side stays near 64 MB or one set.
+LONG_SET = 1 << 15
+
 # A subset is shuffled, whereas a step along a list is a comparison within one task.
 STEPS_PER_SUBSET = 4
 
@@ -63,8 +66,8 @@ def inverted_lists(sets: DataFrame, similarity: Similarity, store: Generations)
 
 def pairs_with_hubs(postings: DataFrame, similarity: Similarity) -> DataFrame:
     """The candidates that pair a set with the hub of some of its lists; never more than there are postings."""
-    meetings = postings.where("set_no != hub").selectExpr(
-        "hub AS node", "set_no AS other", "1 AS n_shingles", f"xxhash64(key, {_own_band('count')}) AS tile"
+    meetings = _with_lanes(postings.where("set_no != hub")).selectExpr(
+        "hub AS node", "set_no AS other", "1 AS n_shingles", f"xxhash64(key, {_own_band('count')}, lane) AS tile"
     )
     return _witnessed(meetings, similarity)
 
@@ -122,12 +125,19 @@ def _every_band(count: str) -> str:
     return f"explode(sequence(0, ceil({count} / {TILE_SIDE}) - 1))"
 
 
+def _with_lanes(entries: DataFrame) -> DataFrame:
+    """Add a ``lane``, which divides a band further. Each doubling beyond ``LONG_SET`` has twice as many of its own."""
+    n_lanes = f"shiftleft(1, int(ceil(log2(size / {LONG_SET}))))"
+    return derive(entries, lane=f"if(size > {LONG_SET}, {n_lanes} + pmod(hash(set_no), {n_lanes}), 0)")
+
+
 def _meetings(entries: DataFrame) -> DataFrame:
     """Each two entries of a key, of different families and within reach, of which at least one ``seeks``.
 
     Those of the main family never visit, so a bucket that is mostly one family costs about its size and
     not the square of it. The work of a crowded bucket is spread over tiles.
     """
+    entries = _with_lanes(entries)
     visitors = derive(entries.where("family != main"), row=_own_band("n_others"), col=_every_band("count"))
     visitors = derive(visitors, seeks="explode(if(seeks, array(true, false), array(true)))")
     hosts = derive(entries, row=_every_band("n_others"), col=_own_band("count"))
@@ -138,7 +148,7 @@ def _meetings(entries: DataFrame) -> DataFrame:
         "least(a.set_no, b.set_no) AS node",
         "greatest(a.set_no, b.set_no) AS other",
         "a.n_shingles",
-        "xxhash64(key, row, col) AS tile",
+        "xxhash64(key, row, col, a.lane, b.lane) AS tile",
     )
 
 

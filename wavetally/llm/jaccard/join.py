@@ -1,7 +1,7 @@
 """Compare the candidates exactly, and return the similar pairs or the groups that they connect.
 
 A text's words are parted by ASCII white space and have A to Z lower-cased. Whole texts count, however
-long; the sets of one tile must fit into a task. Null, empty and blank texts have the empty set, which
+long; the longer, the fewer meet in one task. Null, empty and blank texts have the empty set, which
 is similar to nothing, not even to itself. Rows with null or repeated ids are each placed by their own
 text. Columns other than ``doc_id`` and ``text`` are ignored, and an empty table gives empty results.
 """
