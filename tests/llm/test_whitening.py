@@ -8,7 +8,7 @@ import pytest
 from tests.llm.corpus import collect_intact, table, with_clashes
 from tests.support import physical_plan, rows_of, sample_folder
 from wavetally.llm import queries
-from wavetally.llm.whitening import centred_moments, fit_whitening, identity_error, whiten
+from wavetally.llm.whitening import centred_moments, exact_deviation, fit_whitening, identity_error, whiten
 from wavetally.llm.whitening.eigen import leading_eigenpairs, tridiagonalize
 
 VECTORS = "vec_id bigint, embedding array<double>"
@@ -101,3 +101,30 @@ def test_odd_vectors_stay_out_of_the_fit_and_get_null(spark):
 def test_vectors_that_do_not_vary_become_zero(spark, n_rows):
     report = queries.whitening_report(table(spark, [(1, [0.1, 0.7])] * n_rows, VECTORS))
     assert rows_of(report, "component", "whitened", "explained") == [(1, 0, 0)] * n_rows + [(2, 0, 0)] * n_rows
+
+
+def deviations_of(spark, vectors):
+    rows = with_clashes(table(spark, enumerate(vectors), "vec_id bigint, embedding array<bigint>"), "deviation")
+    return [row["deviation"] for row in collect_intact(exact_deviation(rows))]
+
+
+def test_deviations_are_exact_beyond_the_digits_of_a_double(spark):
+    sound = (np.random.default_rng(2).integers(-(10**7), 10**7, (40, 3)) + 10**15).tolist()
+    sound.append(sound[0])
+    odd = [None, [], [1], [1] * 500, [1, None, 1]]
+    totals = list(map(sum, zip(*sound)))
+    expected = [sum((len(sound) * entry - total) ** 2 for entry, total in zip(vector, totals)) for vector in sound]
+    assert any(float(deviation) != deviation for deviation in expected)
+    assert deviations_of(spark, sound + odd) == expected + [None] * len(odd)
+
+
+@pytest.mark.parametrize(
+    ("vectors", "expected"), [([], []), ([[], None], [None, None]), ([[-(2**40)], [0], [2**40]], [None, 0, None])]
+)
+def test_a_deviation_is_null_rather_than_wrong(spark, vectors, expected):
+    assert deviations_of(spark, vectors) == expected
+
+
+def test_fractions_have_no_exact_deviation(spark):
+    with pytest.raises(ValueError, match="whole numbers"):
+        exact_deviation(table(spark, [(1, [0.5])], VECTORS))

@@ -27,7 +27,7 @@ from wavetally.llm.tokenizer import PieceModel, encode_and_decode
 from wavetally.llm.toxicity import fit_toxicity, score_toxicity
 from wavetally.llm.trie import build_prefix_trie
 from wavetally.llm.url_filters import ALLOW, BLOCK, UNWANTED_PATTERNS, judge_urls, url_rules
-from wavetally.llm.whitening import fit_whitening, identity_error, whiten
+from wavetally.llm.whitening import exact_deviation, fit_whitening, identity_error, whiten
 from wavetally.sources.scratch import pin
 
 SQL_FOLDER = Path(__file__).parent / "sql"
@@ -185,6 +185,12 @@ def whitening_report(vectors: DataFrame) -> DataFrame:
     return with_fields(whitened, F.explode(F.transform("whitened", entry))).withColumns(figures).drop("embedding")
 
 
+def quantised_whitening_report(vectors: DataFrame) -> DataFrame:
+    """The ``whitening_report`` on vectors of whole numbers (vec_id, embedding), with each one's exact deviation."""
+    columns = ("vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error")
+    return whitening_report(exact_deviation(vectors)).select(*columns)
+
+
 def shared_prefixes(turns: DataFrame, conv_ids: DataFrame | None = None) -> DataFrame:
     """The nodes of the conversations' trie, with a byte counted as a token and a digest of who ends at each."""
     limit_batches(turns.sparkSession)

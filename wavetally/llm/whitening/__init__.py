@@ -1,6 +1,16 @@
 """Whiten embeddings: centre them, turn them onto their principal axes, and scale each axis to variance 1."""
 
 from wavetally.llm.whitening.covariance import Moments, centred_moments, is_sound
+from wavetally.llm.whitening.deviation import exact_deviation
 from wavetally.llm.whitening.projection import Whitening, fit_whitening, identity_error, whiten
 
-__all__ = ["Moments", "Whitening", "centred_moments", "fit_whitening", "identity_error", "is_sound", "whiten"]
+__all__ = [
+    "Moments",
+    "Whitening",
+    "centred_moments",
+    "exact_deviation",
+    "fit_whitening",
+    "identity_error",
+    "is_sound",
+    "whiten",
+]
