@@ -16,6 +16,7 @@ from tests.llm.corpus import collect_intact, prose, table, with_clashes
 from wavetally.llm.suffixes import kept_bytes, mark_repeats, remove_repeats
 from wavetally.llm.suffixes.network import Network
 from wavetally.llm.suffixes.parcels import PARCELS, unpack
+from wavetally.llm.suffixes.screen import find_stretches
 from wavetally.sources.scratch import shared_folder
 
 
@@ -84,6 +85,19 @@ def test_removing_leaves_valid_text_and_no_scratch_tables(spark):
     assert texts == {1: f"é{passage}é", 2: "a  b", 4: None, 5: ""}
 
 
+def test_a_row_that_is_repeated_very_often_is_screened_once(spark):
+    passage = prose("passage", 20)
+    corpus = [(1, f"first {passage}"), *[(2, f"second {passage}")] * 3_000, *[(3, f"third {passage}")] * 2]
+    documents = table(spark, corpus)
+    keyed = documents.selectExpr("doc_id", "xxhash64(text) AS text_hash", "binary(text) AS content")
+    stretches = find_stretches(keyed, min_bytes=50, block_bytes=16_000, fan_out=512)
+    assert Counter(row["doc_id"] for row in stretches.collect()) == {1: 1, 2: 1, 3: 2}
+
+    expected, marked = plain_spans(corpus), mark_repeats(documents, block_bytes=4_000).collect()
+    assert Counter((row["doc_id"], row["text"]) for row in marked) == Counter(corpus)
+    assert all(list(map(tuple, row["repeated_spans"])) == expected[row["doc_id"], row["text"]] for row in marked)
+
+
 def test_parcels_keep_records_and_their_order():
     records, destinations = np.arange(1_000) ** 3, np.minimum(np.arange(1_000)[::-1] % 400, 2)
     parcels = Network(3, fan_out=3).send(records, destinations, sender=7)

@@ -18,8 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wavetally.llm.batches import map_rows, run_starts, sizes_of, slices_of
+from wavetally.llm.columns import broadcast_if_small
 from wavetally.llm.suffixes.network import Network
 from wavetally.llm.suffixes.parcels import PARCELS, unpack
+from wavetally.sources.scratch import pin
 
 WORD_BYTES = 8
 
@@ -54,8 +56,8 @@ def find_stretches(documents: DataFrame, min_bytes: int, block_bytes: int, fan_o
     A stretch has its ``offset`` in the document, its ``content`` and the ``digest`` of that. Similar
     stretches tend to have the same ``signature``, which is their smallest anchor.
     """
-    documents = documents.where(F.length("content") >= min_bytes)
-    n_blocks = (documents.agg(F.sum(F.length("content"))).first()[0] or 0) // block_bytes + 1
+    documents, n_bytes = _merge_crowds(documents.where(F.length("content") >= min_bytes), block_bytes)
+    n_blocks = n_bytes // block_bytes + 1
     blocks = documents.withColumn("block", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(n_blocks)).cast("int"))
     to_buckets, to_blocks = Network(n_blocks // 2 + 1, fan_out), Network(n_blocks, fan_out)
     anchors = to_buckets.relay(map_rows(blocks, partial(_send_anchors, min_bytes, to_buckets), PARCELS), _ANCHOR)
@@ -63,6 +65,21 @@ def find_stretches(documents: DataFrame, min_bytes: int, block_bytes: int, fan_o
     return to_blocks.deliver(shared, blocks, partial(_cut_stretches, min_bytes), STRETCHES)
 
 
+def _merge_crowds(documents: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """Keep one of each row whose copies would overfill their block, and count the bytes of all that remain.
+
+    Copies have the same stretches, so nothing is lost. They are merged before they are shuffled.
+    """
+    key = ["doc_id", "text_hash"]
+    counted = documents.groupBy(*key, F.length("content").alias("size")).count()
+    is_crowd = f"count > 1 AND count * size > {block_bytes}"
+    n_bytes, n_crowds = counted.selectExpr(f"sum(if({is_crowd}, 1, count) * size)", f"count_if({is_crowd})").first()
+    if n_crowds:
+        crowds = broadcast_if_small(pin(counted.where(is_crowd).select(*key)))
+        documents = documents.join(crowds, key, "anti").union(pin(documents.join(crowds, key, "semi").distinct()))
+    return documents, n_bytes or 0
+
+
 def words_at(content: np.ndarray, dtype: str) -> np.ndarray:
     """The eight bytes from each position on, as overlapping numbers."""
     return np.ndarray(len(content) - WORD_BYTES + 1, dtype, content, strides=(1,))
