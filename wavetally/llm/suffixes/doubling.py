@@ -32,6 +32,7 @@ from wavetally.llm.storage import Generations, scanning_with
 from wavetally.llm.suffixes.network import Network
 from wavetally.llm.suffixes.parcels import PARCELS, restore, squeeze, unpack
 from wavetally.llm.suffixes.screen import WORD_BYTES, words_at
+from wavetally.llm.suffixes.sorting import number_rows
 from wavetally.sources.scratch import pin
 from wavetally.sources.small import fetch_rows, fetch_table, small_frame
 
@@ -68,22 +69,6 @@ _DONE = -1
 Block = Mapping[str, Any]
 
 
-def _number_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sort pairs of small numbers. Returns where each distinct pair stands, in order, and each pair's number."""
-    keys = left.astype(np.int64) << int(right.max(initial=0)).bit_length() | right
-    index_bits = len(keys).bit_length()
-    if int(keys.max(initial=0)).bit_length() + index_bits < 64:
-        # Sorting numbers that carry their own index is several times faster than sorting indices.
-        keys = np.sort(keys << index_bits | np.arange(len(keys)))
-        keys, order = keys >> index_bits, keys & ((1 << index_bits) - 1)
-    else:
-        order = keys.argsort()
-        keys = keys[order]
-    is_new, numbers = np.diff(keys, prepend=-1) != 0, np.empty(len(keys), np.int32)
-    numbers[order] = is_new.cumsum(dtype=np.int32) - 1
-    return order[is_new], numbers
-
-
 @dataclass(frozen=True)
 class Ranking:
     """The ranks of a block's positions: ``ranks`` in ascending order, and each position's slot in that.
@@ -100,9 +85,10 @@ class Ranking:
             steps = restore(block["ranks"], np.uint64) if "ranks" in block else np.empty(0, np.uint64)
             return cls(restore(block["slots"], np.int32), steps.cumsum())
         padded = np.frombuffer(block["content"] + bytes(WORD_BYTES - 1), np.uint8)
-        ranks, slots = np.unique(words_at(padded, ">u8").astype(np.uint64), return_inverse=True)
+        words = words_at(padded, ">u8").astype(np.uint64)
+        distinct, slots = number_rows(words)
         slots[np.cumsum(block["sizes"])[:, None] - np.arange(1, WORD_BYTES)] = _DONE
-        return cls(slots.astype(np.int32), ranks)
+        return cls(slots, words.take(distinct))
 
     def open_positions(self, offset: int) -> np.ndarray:
         """The positions from which none within ``offset`` is done.
@@ -118,8 +104,8 @@ class Ranking:
     def pair_up(self, offset: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The open positions, one position for each distinct pair in ascending order, and which pair each has."""
         positions = self.open_positions(offset)
-        examples, pair_of = _number_pairs(self.slots[positions], self.slots[positions + offset])
-        return positions, positions[examples], pair_of
+        examples, pair_of = number_rows(self.slots.take(positions), self.slots[offset:].take(positions))
+        return positions, positions.take(examples), pair_of
 
 
 def _offsets(min_bytes: int) -> list[int]:
@@ -240,7 +226,8 @@ def _send_pairs(
         ranking = Ranking.of(block)
         positions, examples, pair_of = ranking.pair_up(offset)
         pairs = np.empty(len(examples), _PAIR)
-        pairs["left"], pairs["right"] = (ranking.ranks[ranking.slots[examples + ahead]] for ahead in (0, offset))
+        for side, ahead in (("left", 0), ("right", offset)):
+            pairs[side] = ranking.ranks.take(ranking.slots[ahead:].take(examples))
         if is_last:
             pairs["note"] = _smallest(np.repeat(block["owners"], block["sizes"])[positions], pair_of, len(pairs))
         else:
@@ -258,14 +245,13 @@ def _smallest(values: np.ndarray, groups: np.ndarray, n_groups: int) -> np.ndarr
 
 def _rank_range(to_blocks: Network, is_last: bool, number: int, parcels: pa.Table) -> pa.Table:
     pairs, senders, _ = unpack(parcels, _PAIR)
-    left, right = (np.unique(pairs[side], return_inverse=True)[1] for side in ("left", "right"))
-    distinct, place = _number_pairs(left, right)
+    distinct, place = number_rows(*(pairs[side] - pairs[side].min() for side in ("left", "right")))
     if is_last:
         replies = _smallest(pairs["note"].copy(), place, len(distinct))
     else:
         is_repeated = np.bincount(place, pairs["note"] + 1) > 1
         replies = np.where(is_repeated, number << 32 | is_repeated.cumsum(), _UNIQUE)
-    return to_blocks.send(replies[place], senders, number)
+    return to_blocks.send(replies.take(place), senders, number)
 
 
 def _rerank(offset: int, next_offset: int, stride: int, blocks: pa.Table, parcels: pa.Table) -> pa.Table:
@@ -274,8 +260,8 @@ def _rerank(offset: int, next_offset: int, stride: int, blocks: pa.Table, parcel
     positions, _, pair_of = before.pair_up(offset)
     replies = unpack(parcels, np.uint64).records
     is_repeated = replies != _UNIQUE
-    after = Ranking(np.full(len(before.slots), _DONE, np.int32), replies[is_repeated])
-    after.slots[positions] = np.where(is_repeated, is_repeated.cumsum() - 1, _DONE)[pair_of]
+    after = Ranking(np.full(len(before.slots), _DONE, np.int32), replies.compress(is_repeated))
+    after.slots[positions] = np.where(is_repeated, is_repeated.cumsum(dtype=np.int32) - 1, _DONE).take(pair_of)
 
     sampled = after.open_positions(next_offset)[::stride, None] + [0, next_offset]
     if not len(sampled):
@@ -292,7 +278,7 @@ def _rerank(offset: int, next_offset: int, stride: int, blocks: pa.Table, parcel
 def _list_runs(offset: int, blocks: pa.Table, parcels: pa.Table) -> pa.Table:
     (block,) = _rows_of(blocks)
     positions, _, pair_of = Ranking.of(block).pair_up(offset)
-    owners = unpack(parcels, np.int64).records[pair_of]
+    owners = unpack(parcels, np.int64).records.take(pair_of)
     firsts = np.union1d(run_starts(owners), run_starts(positions - np.arange(len(positions))))
     bounds = np.cumsum([0, *block["sizes"]])
     stretch = np.searchsorted(bounds, positions[firsts], "right") - 1
