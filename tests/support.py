@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import codecs
 import csv
+import gzip
 import io
 import os
 import shutil
@@ -113,6 +114,19 @@ def read_csv_files(folder: str) -> tuple[list[str], list[list[str]]]:
     return list(header), rows
 
 
+def read_gzip_files(folder: str) -> tuple[list[str], list[list[str]]]:
+    """The header and sorted rows of a CSV table whose parts must all be compressed."""
+    headers, rows = set(), []
+    for path in Path(folder).glob("part-*"):
+        content = gzip.decompress(path.read_bytes())
+        assert path.suffix == ".gz" and content.startswith(codecs.BOM_UTF8)
+        header, *body = csv.reader(io.StringIO(content.decode("utf-8-sig"), newline=""))
+        headers.add(tuple(header))
+        rows += body
+    (header,) = headers
+    return list(header), sorted(rows)
+
+
 def tables_below(folder: str | Path) -> list[str]:
     """The relative path of every folder with part files, however deep or hidden."""
     return sorted({str(path.parent.relative_to(folder)) for path in Path(folder).rglob("part-*")})

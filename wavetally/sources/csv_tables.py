@@ -2,6 +2,9 @@
 
 A table is a folder of part files, each complete with its own header and short enough to open
 in a spreadsheet. Text survives unchanged, except that empty text reads back as null.
+
+Long microdata is some forty times the size of the forms that it comes from, so the parts of a
+large table are gzip files, with exactly the same CSV inside.
 """
 
 from __future__ import annotations
@@ -19,6 +22,13 @@ BYTE_ORDER_MARK = "\ufeff"
 # A spreadsheet holds 2^20 rows, one of which is the header.
 ROWS_PER_FILE = 2**20 - 1
 
+# A table of more cells than this, about 100 MB of microdata, is compressed. The setting takes its place.
+MAX_PLAIN_CELLS = 20_000_000
+MAX_PLAIN_CELLS_SETTING = "spark.wavetally.csv.maxPlainCells"
+
+# This is the highest of zlib's fast levels.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "THREE"}
+
 _DIALECT = {
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
@@ -31,13 +41,16 @@ READ_OPTIONS = {"header": "true", "multiLine": "true", "mode": "FAILFAST", **_DI
 _NEEDS_QUOTES = frozenset(',"\r\n')
 
 
-def write_csv(table: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+def write_csv(table: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE, *, expected_rows: int = 0) -> None:
     """Write a table into a new folder."""
-    csv_writer(table, rows_per_file).save(folder)
+    csv_writer(table, rows_per_file, expected_rows=expected_rows).save(folder)
 
 
-def csv_writer(table: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrameWriter:
-    """What writes a table in this dialect. Whole numbers are written without a decimal point."""
+def csv_writer(table: DataFrame, rows_per_file: int = ROWS_PER_FILE, *, expected_rows: int = 0) -> DataFrameWriter:
+    """What writes a table in this dialect. Whole numbers are written without a decimal point.
+
+    ``expected_rows`` may be a rough figure. It decides only whether the parts are compressed.
+    """
     # Headers may hold anything, so expressions refer to the columns by their place.
     by_place = table.toDF(*(f"cell_{at}" for at in range(len(table.columns))))
     cells = by_place.selectExpr(*[number_text(name) if kind == "double" else name for name, kind in by_place.dtypes])
@@ -47,6 +60,9 @@ def csv_writer(table: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFram
         writer = writer.options(header=True, emptyValue="", lineSep="\n", **_DIALECT)
     else:
         writer = _quoted_lines(cells, table.columns, rows_per_file).write.format("text")
+    max_plain_cells = int(table.sparkSession.conf.get(MAX_PLAIN_CELLS_SETTING, str(MAX_PLAIN_CELLS)))
+    if expected_rows * len(table.columns) > max_plain_cells:
+        writer = writer.options(**_GZIP)
     return writer.option("maxRecordsPerFile", rows_per_file)
 
 

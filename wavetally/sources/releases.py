@@ -47,6 +47,7 @@ class StoredTable:
     schema: Mapping[str, Any]
     release: str
     buckets: Mapping[str, Any] | None = None
+    expected_rows: int = 0
 
 
 class Release:
@@ -102,6 +103,11 @@ class Release:
         layout = self.tables[name].buckets
         return Buckets(**layout) if layout else None
 
+    def expected_rows(self, name: str) -> int:
+        """About how many rows a table has, as told by its writer; 0 if that did not say."""
+        layout = self.buckets(name)
+        return layout.n_rows if layout else self.tables[name].expected_rows
+
     def _read(self, folders: Sequence[str], stored: StoredTable) -> DataFrame:
         schema = StructType.fromJson(stored.schema)
         if stored.format == "csv":
@@ -156,16 +162,22 @@ class Draft(Release):
         *,
         partition_by: Sequence[str] = (),
         buckets: Buckets | None = None,
+        expected_rows: int = 0,
     ) -> None:
-        """Store a table in full: as it is, with a subfolder for each value of ``partition_by``, or in ``buckets``."""
+        """Store a table in full: as it is, with a subfolder for each value of ``partition_by``, or in ``buckets``.
+
+        CSV is compressed if the table is large, going by its ``buckets`` or else by ``expected_rows``.
+        """
         folder = f"{self._folder}/{name}.{format}"
-        writer = csv_writer(table) if format == "csv" else table.write.format(format)
+        expected_rows = buckets.n_rows if buckets else expected_rows
+        writer = csv_writer(table, expected_rows=expected_rows) if format == "csv" else table.write.format(format)
         if buckets:
             buckets.save(table.sparkSession, writer, folder)
         else:
             writer.save(folder, partitionBy=list(partition_by) or None)
         self._unsettled[name] = [folder]
-        self.tables[name] = StoredTable(format, table.schema.jsonValue(), self._name, buckets and asdict(buckets))
+        layout = buckets and asdict(buckets)
+        self.tables[name] = StoredTable(format, table.schema.jsonValue(), self._name, layout, expected_rows)
 
     def keep(self, earlier: Release, names: Iterable[str]) -> None:
         """Leave tables of the folder's current release where they are. One that has since been replaced is an error."""
