@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.support import assert_same_rows, read_csv_files, read_gzip_files
+from wavetally.plans import handover
 from wavetally.plans.delivery import publish_delivery
 from wavetally.plans.microdata import micro_table_names, read_microdata
 from wavetally.sources.csv_tables import MAX_PLAIN_CELLS_SETTING
@@ -28,3 +29,9 @@ def test_large_microdata_is_the_same_csv_in_gzip_parts(large, published):
     assert_same_rows(read_microdata(large), read_microdata(published))
     for name in ("fact_headline", "table_list"):
         assert read_csv_files(large.folders(name)[0]) == read_csv_files(published.folders(name)[0])
+
+
+def test_a_local_export_of_large_tables_is_compressed(large, tmp_path):
+    export = handover.export_local_delivery(large, str(tmp_path))
+    for name in micro_table_names(large):
+        assert read_gzip_files(export.folders(name)[0])[1] == read_gzip_files(large.folders(name)[0])[1]
