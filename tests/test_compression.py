@@ -7,7 +7,7 @@ import pytest
 from tests.support import assert_same_rows, read_csv_files, read_gzip_files
 from wavetally.plans import handover
 from wavetally.plans.delivery import publish_delivery
-from wavetally.plans.microdata import micro_table_names, read_microdata
+from wavetally.plans.microdata import micro_table_names, publish_microdata, read_microdata
 from wavetally.sources.csv_tables import MAX_PLAIN_CELLS_SETTING
 
 
@@ -35,3 +35,9 @@ def test_a_local_export_of_large_tables_is_compressed(large, tmp_path):
     export = handover.export_local_delivery(large, str(tmp_path))
     for name in micro_table_names(large):
         assert read_gzip_files(export.folders(name)[0])[1] == read_gzip_files(large.folders(name)[0])[1]
+
+
+def test_large_microdata_is_compressed_when_published_alone(study, large, tmp_path):
+    alone = publish_microdata(study, str(tmp_path))
+    for name in micro_table_names(large):
+        assert read_gzip_files(alone.folders(name)[0]) == read_gzip_files(large.folders(name)[0])
