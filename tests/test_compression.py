@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.support import assert_same_rows, read_csv_files, read_gzip_files
-from wavetally.plans import handover
+from wavetally.plans import handover, verification
 from wavetally.plans.delivery import publish_delivery
 from wavetally.plans.microdata import micro_table_names, publish_microdata, read_microdata
 from wavetally.sources.csv_tables import MAX_PLAIN_CELLS_SETTING
@@ -41,3 +41,9 @@ def test_large_microdata_is_compressed_when_published_alone(study, large, tmp_pa
     alone = publish_microdata(study, str(tmp_path))
     for name in micro_table_names(large):
         assert read_gzip_files(alone.folders(name)[0]) == read_gzip_files(large.folders(name)[0])
+
+
+def test_a_bare_folder_with_compressed_parts_is_verified(spark, large, published):
+    compressed, plain = (verification.verify_plain_folder(spark, release.root) for release in (large, published))
+    assert_same_rows(compressed.facts, plain.facts)
+    assert compressed.microdata == plain.microdata
