@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pytest
 
 from tests.support import assert_same_rows, read_csv_files, read_gzip_files
-from wavetally.plans import handover, verification
+from wavetally import current_release
+from wavetally.plans import handover, refresh, verification
 from wavetally.plans.delivery import publish_delivery
 from wavetally.plans.microdata import micro_table_names, publish_microdata, read_microdata
 from wavetally.sources.csv_tables import MAX_PLAIN_CELLS_SETTING
@@ -47,3 +50,11 @@ def test_a_bare_folder_with_compressed_parts_is_verified(spark, large, published
     compressed, plain = (verification.verify_plain_folder(spark, release.root) for release in (large, published))
     assert_same_rows(compressed.facts, plain.facts)
     assert compressed.microdata == plain.microdata
+
+
+def test_corrections_keep_large_microdata_compressed(spark, study, large, delivery, tmp_path):
+    folder, uploads = str(shutil.copytree(large.root, tmp_path / "large")), study.sources.table("micro_uploads")
+    assert_same_rows(refresh.apply_corrections(uploads, folder), refresh.apply_corrections(uploads, delivery.root))
+    corrected = current_release(spark, folder)
+    assert_same_rows(read_microdata(corrected), read_microdata(current_release(spark, delivery.root)))
+    assert all(read_gzip_files(corrected.folders(name)[0])[1] for name in micro_table_names(corrected))
