@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import assert_same_rows, read_csv_files, read_gzip_files
 from wavetally import current_release
-from wavetally.plans import handover, refresh, verification
+from wavetally.plans import exports, handover, refresh, verification
 from wavetally.plans.delivery import publish_delivery
 from wavetally.plans.microdata import micro_table_names, publish_microdata, read_microdata
 from wavetally.sources.csv_tables import MAX_PLAIN_CELLS_SETTING
@@ -58,3 +58,9 @@ def test_corrections_keep_large_microdata_compressed(spark, study, large, delive
     corrected = current_release(spark, folder)
     assert_same_rows(read_microdata(corrected), read_microdata(current_release(spark, delivery.root)))
     assert all(read_gzip_files(corrected.folders(name)[0])[1] for name in micro_table_names(corrected))
+
+
+def test_large_microdata_under_local_headers_is_compressed(study, large, tmp_path):
+    export = exports.export_with_local_headers(study, str(tmp_path))
+    delivered = [row for name in micro_table_names(large) for row in read_gzip_files(large.folders(name)[0])[1]]
+    assert read_gzip_files(export.folders(exports.ALIASED_TABLE)[0])[1] == sorted(delivered)

@@ -16,6 +16,7 @@ from wavetally.functions.sql import array_of, is_in, literal, quoted
 from wavetally.functions.text import fits_bigint
 from wavetally.operators import raw_files
 from wavetally.operators.headers import alias_columns
+from wavetally.operators.items import questionnaires
 from wavetally.operators.raw_files import DescribedFile, Variable
 from wavetally.plans.star import write_tables
 from wavetally.session import concurrently
@@ -122,8 +123,9 @@ def export_with_local_headers(study: Study, folder: str) -> Release:
     """Publish all microdata as one CSV table under the local-language headers."""
     items = study.prepare(schools=True).items()
     micro = study.microdata(items, study.sources.spread_raw_file)
+    n_rows = sum(concurrently(study.spark, [partial(study.count_cells, asked) for asked in questionnaires(items)]))
     draft = Draft(study.spark, folder)
-    draft.write(ALIASED_TABLE, alias_columns(micro, study.definitions.code_lists), "csv")
+    draft.write(ALIASED_TABLE, alias_columns(micro, study.definitions.code_lists), "csv", expected_rows=n_rows)
     return draft.publish()
 
 

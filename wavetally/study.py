@@ -142,6 +142,10 @@ class Study:
         ]
         return sorted(readable, key=lambda it: (it.respondent, it.survey_year, it.indicator_id))
 
+    def count_cells(self, asked: Questionnaire) -> int:
+        """The cells of a questionnaire's items in its raw file, and so the most microdata rows that it gives."""
+        return self.sources.raw_file(asked.respondent, asked.survey_year).count() * len(asked.items)
+
     def forms(self, items: Sequence[Item], read: FileReader | None = None) -> DataFrame:
         """Packed forms: all those of people, and the ``school_forms``."""
         if items and not any(item.is_personal for item in items):
