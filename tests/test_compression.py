@@ -64,3 +64,9 @@ def test_large_microdata_under_local_headers_is_compressed(study, large, tmp_pat
     export = exports.export_with_local_headers(study, str(tmp_path))
     delivered = [row for name in micro_table_names(large) for row in read_gzip_files(large.folders(name)[0])[1]]
     assert read_gzip_files(export.folders(exports.ALIASED_TABLE)[0])[1] == sorted(delivered)
+
+
+def test_large_analysis_files_are_compressed(large, tmp_path):
+    export = handover.export_analysis_files(large, str(tmp_path))
+    respondents = read_microdata(large, "student").select("survey_year", "respondent_id").dropna().distinct()
+    assert len(read_gzip_files(export.folders("analysis_student")[0])[1]) == respondents.count() > 0
