@@ -102,6 +102,19 @@ def test_a_colocated_join_shuffles_nothing_and_stays_even_under_a_hot_key(spark)
     assert rows_of(joined.selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count") == [(800,)] * 8
 
 
+def test_a_colocated_table_is_not_broadcast_however_small_its_files_are(spark, monkeypatch):
+    plans, store = [], ColocatedLookup._store
+
+    def recorded(lookup, rows, layout):
+        plans.append(physical_plan(rows))
+        return store(lookup, rows, layout)
+
+    monkeypatch.setattr(ColocatedLookup, "_store", recorded)
+    table = spark.range(100).selectExpr("id AS school", "-id AS found")
+    ColocatedLookup(table, ["school"]).join(spark.range(500).selectExpr("id % 120 AS school"))
+    assert re.findall(r"(\w+Join) \[school", "".join(plans)) == ["SortMergeJoin"]
+
+
 def test_a_build_at_full_scale_shuffles_each_form_once_and_gives_the_same_tables(
     study, published, tmp_path, monkeypatch, written_plans
 ):

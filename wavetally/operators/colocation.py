@@ -38,7 +38,9 @@ class ColocatedLookup:
         lane = unused_name("lane", rows)
         lanes = Buckets(lane, self._by_key.count)
         stored = self._store(_in_lanes(rows, lanes), lanes)
-        needed = self._by_key.align(stored.select(lane, *self._keys).distinct()).join(self._table, self._keys)
+        # The table compresses so well that Spark, left to itself, would broadcast it anew for every join.
+        in_place = self._table.hint("merge")
+        needed = self._by_key.align(stored.select(lane, *self._keys).distinct()).join(in_place, self._keys)
         copies = self._store(lanes.align(needed), lanes)
         longest = copies.groupBy(lane).count().agg(F.max("count")).first()[0] or 0
         return stored.join(copies.hint(join_method(longest)), [lane, *self._keys], "left").drop(lane)
