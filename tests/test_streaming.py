@@ -7,6 +7,7 @@ import random
 from datetime import datetime, timezone
 from itertools import count
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -253,3 +254,12 @@ def test_a_replay_stops_and_resumes_however_many_files_there_are(spark, tmp_path
     tables = {"rows": replay.Recording(spark.read.parquet(location), location)}
     replay.replay(tables, "id", lambda streams: _copy_rows(streams["rows"], output))
     assert 0 < counts[0] < counts[1] < counts[2] == 60
+
+
+def test_an_entry_counts_towards_the_workers_batch_with_all_its_rows():
+    state = KeyedState(StructType.fromDDL("name string"), lambda one, other: one, ["owner"], ["name"])
+    lines = [f'{number}\t{{"name": "{number}"}}' for number in range(50)]
+    for n_known, n_changes in ((49, 1), (50, 0)):
+        entry = Mock(exists=True, get=("\n".join(lines[:n_known]),))
+        (output,) = state._update((), [pa.table({"lines": lines[-1:]}).to_pandas()], entry)
+        assert (len(output), output["lines"].count(), entry.update.call_count) == (50, n_changes, n_changes)

@@ -92,8 +92,11 @@ class KeyedState:
         changed = [key for key, row in after.items() if key not in before or not _same_row(row, before[key])]
         if changed:
             state.update((_join(after.items()),))
-            withdrawn = [("-1", before[key]) for key in changed if key in before]
-            yield pd.DataFrame({"lines": [_join([*withdrawn, *(("1", after[key]) for key in changed)])]})
+        withdrawn = [("-1", before[key]) for key in changed if key in before]
+        changes = _join([*withdrawn, *(("1", after[key]) for key in changed)])
+        # The worker holds back all output and all entries, changed or not, until it has an Arrow batch of rows.
+        # Nulls make an entry count for as many rows as it holds, so that such a batch stays small.
+        yield pd.DataFrame({"lines": [changes or None, *[None] * (len(after) - 1)]})
 
 
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
