@@ -7,6 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from wavetally.frames import derive, named, stack
+from wavetally.functions.sql import is_in
 from wavetally.operators import facts, micro
 from wavetally.operators.items import Item
 from wavetally.operators.joins import Lookup
@@ -15,7 +16,7 @@ from wavetally.operators.statistics import STATISTICS, all_statistics, summary_s
 from wavetally.operators.uploads import answer_lookup
 from wavetally.schemas import INDICATOR_KEY, TOPIC_KEY
 from wavetally.session import concurrently
-from wavetally.sources.scratch import pin
+from wavetally.sources.scratch import pin, scratch_folder
 from wavetally.study import Study
 
 # The kinds of rule that record an opinion of an item, as opposed to a fact about the files.
@@ -53,14 +54,16 @@ def rule_change_impact(study: Study, kinds: Collection[str] = EDITORIAL_KINDS) -
 
 
 def replaced_microdata(study: Study, answers: DataFrame) -> DataFrame:
-    """The microdata rows that pinned current answers would replace.
+    """The microdata rows that stored or pinned current answers would replace.
 
-    Only the forms of respondents with an upload are unpivoted and matched answer by answer.
+    Only the forms of respondents with an upload are unpivoted and matched answer by answer. Answers
+    for a wave that the study lacks replace nothing, and stay out of the joins.
     """
     person = ("respondent_id", "respondent", "survey_year")
     items = study.items()
+    answers = answers.where(is_in("survey_year", study.years))
     uploaders = Lookup(pin(answers.select(*person).distinct()), person)
-    forms = study.attach_schools(uploaders.join(study.forms(items), "left_semi"))
+    forms = uploaders.join(study.located_forms(items), "left_semi")
     return answer_lookup(answers).join(micro.microdata(forms, items, "case_no"), "left_semi")
 
 
@@ -71,18 +74,23 @@ def upload_impact(study: Study, answers: DataFrame) -> DataFrame:
     replaced, plus the answers.
     """
     indicators = study.prepare(schools=True).catalog.indicators
-    published, answers = concurrently(
-        study.spark, [lambda: pin(study.tally(study.items())), lambda: pin(answers)]
-    )
+    needed = answers.select("respondent", "respondent_id", *micro.TALLIED_COLUMNS)
 
-    def merged() -> DataFrame:
-        replaced = micro.as_tally(replaced_microdata(study, answers), "-1")
-        return micro.net_tally(stack([published, replaced, micro.as_tally(answers)]))
+    def merged(published: DataFrame, stored: DataFrame) -> DataFrame:
+        replaced = micro.as_tally(replaced_microdata(study, stored), "-1")
+        return pin(micro.net_tally(stack([published, replaced, micro.as_tally(stored)])))
 
     def statistics(tally: DataFrame) -> DataFrame:
-        return pin(all_statistics(tally, indicators).select(*INDICATOR_KEY, *STATISTICS))
-
-    sides = concurrently(study.spark, [lambda: statistics(published), lambda: statistics(merged())])
+        return pin(all_statistics(tally, indicators, is_stored=True).select(*INDICATOR_KEY, *STATISTICS))
+
+    with scratch_folder(study.spark) as scratch:
+        # As Parquet, the answers take a fraction of the room of a checkpoint.
+        folder = f"{scratch}/answers"
+        tally, _ = concurrently(
+            study.spark, [lambda: study.stored_tally(study.items()).whole, lambda: needed.write.parquet(folder)]
+        )
+        stored = study.spark.read.schema(needed.schema).parquet(folder)
+        sides = concurrently(study.spark, [lambda: statistics(tally), lambda: statistics(merged(tally, stored))])
     findings = reconcile_tables(*sides, INDICATOR_KEY, STATISTICS)
     return derive(findings, problem="replace(problem, 'recomputed', 'merged')").withColumnRenamed(
         "recomputed_value", "merged_value"
