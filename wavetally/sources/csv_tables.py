@@ -22,6 +22,9 @@ BYTE_ORDER_MARK = "\ufeff"
 # A spreadsheet holds 2^20 rows, one of which is the header.
 ROWS_PER_FILE = 2**20 - 1
 
+# Cells may hold line breaks, so one task reads a whole part. A wide table therefore has fewer rows in each.
+CELLS_PER_FILE = 10_000_000
+
 # A table of more cells than this, about 100 MB of microdata, is compressed. The setting takes its place.
 MAX_PLAIN_CELLS = 20_000_000
 MAX_PLAIN_CELLS_SETTING = "spark.wavetally.csv.maxPlainCells"
@@ -51,6 +54,7 @@ def csv_writer(table: DataFrame, rows_per_file: int = ROWS_PER_FILE, *, expected
 
     ``expected_rows`` may be a rough figure. It decides only whether the parts are compressed.
     """
+    rows_per_file = min(rows_per_file, max(CELLS_PER_FILE // len(table.columns), 1))
     # Headers may hold anything, so expressions refer to the columns by their place.
     by_place = table.toDF(*(f"cell_{at}" for at in range(len(table.columns))))
     cells = by_place.selectExpr(*[number_text(name) if kind == "double" else name for name, kind in by_place.dtypes])
