@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from wavetally.analysis.scores import topics_by_form
+from wavetally.analysis.scores import answered_count
 from wavetally.config import PEOPLE, SCHOOL
-from wavetally.frames import derive, named, stack
+from wavetally.frames import named, stack
 from wavetally.functions.sql import array_of
 from wavetally.operators.forms import unpivot
-from wavetally.operators.items import attach_items
+from wavetally.operators.items import Questionnaire, attach_items, questionnaires
 from wavetally.operators.statistics import also_overall
 from wavetally.schemas import INDICATOR_KEY
+from wavetally.sources.small import small_frame
 from wavetally.study import Study
 
 QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
@@ -41,27 +42,57 @@ def approximate_quantiles(study: Study) -> DataFrame:
     return estimates.selectExpr(*INDICATOR_KEY, "n_valid", *columns)
 
 
+def _sketches(n_items: str) -> dict[str, str]:
+    """The aggregates of one topic, over rows that each answer ``n_items`` of its items."""
+    return {
+        "n_answers": f"sum({n_items})",
+        "respondents": f"theta_sketch_agg(if({n_items} > 0, id_no, NULL), {SKETCH_BITS})",
+        "schools": f"theta_sketch_agg(if({n_items} > 0, school_id, NULL), {SKETCH_BITS})",
+    }
+
+
+def _sketches_of_people(study: Study) -> DataFrame:
+    """The ``_sketches`` of each topic of people's questionnaires, by region.
+
+    Spark sorts the rest of a task's rows once it holds sketches for 128 groups. So a form stays one short row,
+    and a group is just a questionnaire and a region, with the sketches of its topics side by side.
+    """
+    items = study.items(PEOPLE, lambda item: not item.is_hidden)
+    files = questionnaires(items)
+
+    def counts(asked: Questionnaire) -> list[str]:
+        return [f"CAST({array_of(map(answered_count, asked.topics().values()))} AS ARRAY<INT>) AS n_items"]
+
+    def topic(place: int) -> str:
+        figures = ", ".join(f"{text} AS {name}" for name, text in _sketches(f"get(n_items, {place})").items())
+        return f"struct({place} AS place, {figures})"
+
+    listed = [
+        {"first_slot": asked.first_slot, "place": place, "topic_code": code}
+        for asked in files
+        for place, code in enumerate(asked.topics())
+    ]
+    codes = small_frame(study.spark, listed, "first_slot int, place int, topic_code string")
+    n_topics = max((len(asked.topics()) for asked in files), default=1)
+    forms = study.attach_schools(study.select_forms(items, counts))
+    key = ("respondent", "survey_year", "first_slot", "region_code")
+    side_by_side = forms.groupBy(*key).agg(*named(topics=array_of(map(topic, range(n_topics)))))
+    answered = side_by_side.selectExpr(*key, "inline(topics)").where("n_answers > 0")
+    return answered.join(codes.hint("broadcast"), ["first_slot", "place"]).drop("first_slot", "place")
+
+
 def approximate_respondent_counts(study: Study) -> DataFrame:
     """How many distinct people and schools gave the answers of each visible topic.
 
     Theta sketches keep the smallest hashes, so neither order nor repetition changes an estimate.
     The regions' sketches are merged into the overall one.
     """
+    key = ("topic_code", "respondent", "survey_year", "region_code")
     own = study.items([SCHOOL], lambda item: not item.is_hidden)
-    school_cells = attach_items(unpivot(study.forms(own)), own, "topic_code")
-    of_schools = derive(school_cells.where("raw_value IS NOT NULL"), n_items="1")
-    forms = topics_by_form(study, study.items(PEOPLE, lambda item: not item.is_hidden))
-    of_people = study.attach_schools(forms).selectExpr("*", "inline_outer(topics)")
+    school_cells = attach_items(unpivot(study.attach_schools(study.forms(own))), own, "topic_code")
+    of_schools = school_cells.where("raw_value IS NOT NULL").groupBy(*key).agg(*named(**_sketches("1")))
 
-    key = ("topic_code", "respondent", "survey_year", "region_code")
-    answered = stack([of_people.where("n_items > 0"), study.attach_schools(of_schools)])
-    regional = answered.groupBy(*key).agg(
-        *named(
-            n_answers="sum(n_items)",
-            respondents=f"theta_sketch_agg(id_no, {SKETCH_BITS})",
-            schools=f"theta_sketch_agg(school_id, {SKETCH_BITS})",
-        )
-    )
+    regional = stack([_sketches_of_people(study), of_schools])
     estimates = {
         f"approx_{name}": f"theta_sketch_estimate(theta_union_agg({name}, {SKETCH_BITS}))"
         for name in ("respondents", "schools")
