@@ -40,6 +40,9 @@ _SMALL_TABLE_SETTINGS = {
     "spark.sql.leafNodeDefaultParallelism": "1",
 }
 
+# An uploaded line takes some 4 bytes in Parquet and over 100 in a sort, so a task reads about a million at a time.
+_SHORT_SPLIT_SETTINGS = {"spark.sql.files.maxPartitionBytes": "4m", "spark.sql.files.openCostInBytes": "128k"}
+
 
 def session_builder(name: str = "wavetally") -> SparkSession.Builder:
     """A builder with suitable defaults; master, memory and partitions come from the cluster."""
@@ -69,6 +72,11 @@ def small_table_session(spark: SparkSession) -> SparkSession:
     return _sibling(spark, frozenset({**spark.conf.getAll, **_SMALL_TABLE_SETTINGS}.items()))
 
 
+def short_split_session(spark: SparkSession) -> SparkSession:
+    """A sibling of ``spark`` whose tables are scanned in short splits, whichever session then plans the job."""
+    return _sibling(spark, frozenset({**spark.conf.getAll, **_SHORT_SPLIT_SETTINGS}.items()))
+
+
 def bucket_join_session(spark: SparkSession) -> SparkSession:
     """A sibling of ``spark`` in which tables with the same buckets also join in place on further keys.
 

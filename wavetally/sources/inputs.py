@@ -14,11 +14,13 @@ from wavetally import schemas
 from wavetally.config import FORM_WAVES, ID_COLUMNS, RAW_SOURCES, REGISTRY, Wave, waves_of
 from wavetally.errors import SourceError
 from wavetally.frames import derive, stack
+from wavetally.session import short_split_session
 from wavetally.sources.csv_tables import read_csv
 from wavetally.sources.files import FileSystem
 from wavetally.sources.foreign_csv import ForeignCsv, naming_misfits
 from wavetally.sources.scratch import lasting_scratch_folder
 from wavetally.sources.sheets import read_exported_workbook
+from wavetally.sources.small import in_session
 
 # The path of a Parquet table. The workbook may instead be given as a CSV file per sheet name.
 Location = str | Mapping[str, str]
@@ -160,7 +162,10 @@ class Sources:
     def _read_table(self, name: str, location: Location) -> DataFrame:
         if isinstance(location, Mapping):
             return read_exported_workbook(self.spark, location, self.waves)
-        return self.spark.read.schema(schemas.for_waves(schemas.INPUTS[name], self.waves)).parquet(location)
+        # A task sorts all the uploaded lines that it reads, to drop copies and superseded ones before a shuffle.
+        reading = short_split_session(self.spark) if name == "micro_uploads" else self.spark
+        rows = reading.read.schema(schemas.for_waves(schemas.INPUTS[name], self.waves)).parquet(location)
+        return in_session(rows, self.spark)
 
     def _rows(self, file: RawFile) -> DataFrame:
         rows = self._open(file)
