@@ -43,6 +43,9 @@ _SMALL_TABLE_SETTINGS = {
 # An uploaded line takes some 4 bytes in Parquet and over 100 in a sort, so a task reads about a million at a time.
 _SHORT_SPLIT_SETTINGS = {"spark.sql.files.maxPartitionBytes": "4m", "spark.sql.files.openCostInBytes": "128k"}
 
+# By default, shuffle files stay on the executors' disks until the driver happens to collect its garbage.
+_SINGLE_USE_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def session_builder(name: str = "wavetally") -> SparkSession.Builder:
     """A builder with suitable defaults; master, memory and partitions come from the cluster."""
@@ -77,6 +80,11 @@ def short_split_session(spark: SparkSession) -> SparkSession:
     return _sibling(spark, frozenset({**spark.conf.getAll, **_SHORT_SPLIT_SETTINGS}.items()))
 
 
+def single_use_session(spark: SparkSession) -> SparkSession:
+    """A sibling of ``spark`` for plans that run just once. Each frees its shuffle files as soon as it has ended."""
+    return _sibling(spark, frozenset({**spark.conf.getAll, **_SINGLE_USE_SETTINGS}.items()))
+
+
 def bucket_join_session(spark: SparkSession) -> SparkSession:
     """A sibling of ``spark`` in which tables with the same buckets also join in place on further keys.
 
@@ -86,7 +94,7 @@ def bucket_join_session(spark: SparkSession) -> SparkSession:
     return _sibling(spark, frozenset(settings.items()))
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=8)
 def _sibling(spark: SparkSession, settings: frozenset[tuple[str, str]]) -> SparkSession:
     return private_session(spark, settings)
 

@@ -29,8 +29,8 @@ CELLS_PER_FILE = 10_000_000
 MAX_PLAIN_CELLS = 20_000_000
 MAX_PLAIN_CELLS_SETTING = "spark.wavetally.csv.maxPlainCells"
 
-# This is the highest of zlib's fast levels.
-_GZIP = {"compression": "gzip", "zlib.compress.level": "THREE"}
+# This is the quickest of the levels at which zlib looks ahead for a longer match, which suits lines so alike.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "FOUR"}
 
 _DIALECT = {
     "escape": '"',

@@ -30,10 +30,11 @@ from pyspark.sql.types import StructType
 from wavetally.errors import SourceError
 from wavetally.frames import stack
 from wavetally.functions.sql import quoted
-from wavetally.session import small_table_session
+from wavetally.session import single_use_session, small_table_session
 from wavetally.sources.buckets import Buckets
 from wavetally.sources.csv_tables import csv_writer, read_csv
 from wavetally.sources.files import FileSystem
+from wavetally.sources.small import in_session
 
 MANIFEST = "_manifest.json"
 HISTORY_SUFFIX = ".history"
@@ -167,12 +168,14 @@ class Draft(Release):
         """Store a table in full: as it is, with a subfolder for each value of ``partition_by``, or in ``buckets``.
 
         CSV is compressed if the table is large, going by its ``buckets`` or else by ``expected_rows``.
+        What was shuffled into the buckets takes no disk space once the table is written.
         """
         folder = f"{self._folder}/{name}.{format}"
         expected_rows = buckets.n_rows if buckets else expected_rows
-        writer = csv_writer(table, expected_rows=expected_rows) if format == "csv" else table.write.format(format)
+        rows = in_session(table, single_use_session(table.sparkSession)) if buckets else table
+        writer = csv_writer(rows, expected_rows=expected_rows) if format == "csv" else rows.write.format(format)
         if buckets:
-            buckets.save(table.sparkSession, writer, folder)
+            buckets.save(rows.sparkSession, writer, folder)
         else:
             writer.save(folder, partitionBy=list(partition_by) or None)
         self._unsettled[name] = [folder]
