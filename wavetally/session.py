@@ -46,6 +46,9 @@ _SHORT_SPLIT_SETTINGS = {"spark.sql.files.maxPartitionBytes": "4m", "spark.sql.f
 # By default, shuffle files stay on the executors' disks until the driver happens to collect its garbage.
 _SINGLE_USE_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# A restarted stream repeats every logged change since the last snapshot, which for large batches is all its history.
+_BACKFILL_SETTINGS = {f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "false"}
+
 
 def session_builder(name: str = "wavetally") -> SparkSession.Builder:
     """A builder with suitable defaults; master, memory and partitions come from the cluster."""
@@ -85,6 +88,11 @@ def single_use_session(spark: SparkSession) -> SparkSession:
     return _sibling(spark, frozenset({**spark.conf.getAll, **_SINGLE_USE_SETTINGS}.items()))
 
 
+def backfill_session(spark: SparkSession) -> SparkSession:
+    """A sibling of ``spark`` for streams of a few large batches. Each batch saves the new files of its state store."""
+    return _sibling(spark, frozenset({**spark.conf.getAll, **_BACKFILL_SETTINGS}.items()))
+
+
 def bucket_join_session(spark: SparkSession) -> SparkSession:
     """A sibling of ``spark`` in which tables with the same buckets also join in place on further keys.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from wavetally.frames import derive
-from wavetally.session import concurrently
+from wavetally.session import backfill_session, concurrently
 from wavetally.sources.files import FileSystem
 from wavetally.sources.scratch import scratch_folder
 from wavetally.streaming.runner import MAX_BYTES_PER_BATCH, file_reader, read_inbox, start
@@ -67,7 +67,7 @@ def _growing_patterns(table: Recording, count: int) -> list[str]:
 
 def _in_place(table: Recording, pattern: str) -> DataFrame:
     # As a ``pathGlobFilter``, the pattern would also take files out of a stopped batch when that is repeated.
-    reader = file_reader(table.rows.sparkSession, table.rows.schema, MAX_BYTES_PER_BATCH)
+    reader = file_reader(backfill_session(table.rows.sparkSession), table.rows.schema, MAX_BYTES_PER_BATCH)
     return reader.option("basePath", table.location).parquet(pattern)
 
 
@@ -84,7 +84,7 @@ def _replay_copies(tables: Mapping[str, DataFrame], sent_by: str, job: Job, inst
                 table.write.parquet(f"{scratch}/waiting/{name}/instalment=0")
 
         streams = {
-            name: read_inbox(spark, f"{scratch}/inbox/{name}", table.schema)
+            name: read_inbox(backfill_session(spark), f"{scratch}/inbox/{name}", table.schema)
             for name, table in tables.items()
         }
         packing = [partial(pack, *entry) for entry in tables.items()]
