@@ -16,7 +16,7 @@ from wavetally.frames import derive, named, stack
 from wavetally.functions.time import MICROS_PER_DAY, MICROS_PER_SECOND, floor_divide, utc_date
 from wavetally.operators.uploads import DESTINATIONS, assign_verdicts
 from wavetally.sources.releases import Draft, Release
-from wavetally.sources.small import fetch_rows, small_frame
+from wavetally.sources.small import fetch_rows, in_session, small_frame
 from wavetally.streaming.runner import publish_batches
 from wavetally.streaming.state import first_arrivals
 
@@ -54,7 +54,8 @@ def track_activity(lines: DataFrame, folder: str) -> DataStreamWriter:
 
     def update(batch: DataFrame, draft: Draft) -> None:
         totals = named(n_lines="count(*)", n_late=f"count_if(delay > {LATE_AFTER_MICROS})", max_delay="max(delay)")
-        senders = batch.groupBy("export_day", "upload_id", "school_id").agg(*totals)
+        # A batch's own session ignores the hint to rebalance, and every task would write a file for every day.
+        senders = in_session(batch, lines.sparkSession).groupBy("export_day", "upload_id", "school_id").agg(*totals)
         added = draft.append("senders", senders.hint("rebalance", "export_day"), partition_by=["export_day"])
         days = [row["export_day"] for row in fetch_rows(added.select("export_day").distinct(), "days")]
         is_touched = F.col("export_day").isin(days)
