@@ -40,3 +40,13 @@ def test_microdata_is_packed_tighter_than_by_the_fast_levels(spark, tmp_path):
     write_csv(rows, f"{tmp_path}/micro", expected_rows=10**9)
     (packed,) = (part.read_bytes() for part in tmp_path.glob("micro/*.gz"))
     assert len(packed) < 0.95 * len(zlib.compress(gzip.decompress(packed), 3))
+
+
+@pytest.mark.parametrize("format", ["csv", "parquet"])
+def test_each_bucket_of_a_large_table_is_written_by_a_task_of_its_own(spark, tmp_path, format):
+    layout, draft = Buckets("person", 24, 10**7), Draft(spark, str(tmp_path))
+    forms = layout.gather(spark.range(1_000).selectExpr("2025 AS wave", "id AS person"))
+    draft.write("answers", forms.selectExpr("*", "explode(sequence(1, 30)) AS item"), format, buckets=layout)
+    tasks = [part.name.split("-")[1] for part in Path(draft.folders("answers")[0].removeprefix("file:")).glob("part-*")]
+    assert len(set(tasks)) == len(tasks) == layout.count
+    assert draft.read("answers").count() == 30_000
