@@ -6,9 +6,12 @@ import gzip
 import time
 import zlib
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
+from wavetally import current_release
+from wavetally.plans import delivery as building
 from wavetally.sources.buckets import Buckets
 from wavetally.sources.csv_tables import write_csv
 from wavetally.sources.releases import Draft
@@ -50,3 +53,19 @@ def test_each_bucket_of_a_large_table_is_written_by_a_task_of_its_own(spark, tmp
     tasks = [part.name.split("-")[1] for part in Path(draft.folders("answers")[0].removeprefix("file:")).glob("part-*")]
     assert len(set(tasks)) == len(tasks) == layout.count
     assert draft.read("answers").count() == 30_000
+
+
+def test_a_failed_build_removes_its_own_tables_and_no_others(spark, tiny_study, tmp_path, monkeypatch):
+    folder = str(tmp_path / "delivery")
+    for size in (1, 2):
+        draft = Draft(spark, folder)
+        draft.write("people", spark.range(size))
+        draft.publish()
+    Draft(spark, folder).write("people", spark.range(3))
+    before = sorted(tmp_path.rglob("*"))
+
+    monkeypatch.setattr(building, "fact_tables", Mock(side_effect=InterruptedError))
+    with pytest.raises(InterruptedError):
+        building.publish_delivery(tiny_study, folder)
+    assert sorted(tmp_path.rglob("*")) == before
+    assert current_release(spark, folder).read("people").count() == 2

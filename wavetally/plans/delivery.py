@@ -80,15 +80,15 @@ def publish_delivery(study: Study, folder: str, *, strict: bool = False) -> Rele
     study.prepare(RAW_SOURCES, schools=True, captions=True)
     if strict:
         require_sound_sources(study)
-    draft = Draft(study.spark, folder)
-    steps = [
-        # Profiling these at once keeps the cluster busy while the facts take their small last steps.
-        lambda: profile_tables(draft, write_microdata(study, draft)),
-        lambda: write_tables(draft, fact_tables(study)),
-        lambda: write_tables(draft, {"dim_school": school_table(study)}),
-        lambda: write_catalog(study, draft),
-        lambda: write_findings(study, draft),
-    ]
-    profiles, *_ = concurrently(study.spark, steps)
-    write_documents(draft, profiles)
+    with Draft.provisional(study.spark, folder) as draft:
+        steps = [
+            # Profiling these at once keeps the cluster busy while the facts take their small last steps.
+            lambda: profile_tables(draft, write_microdata(study, draft)),
+            lambda: write_tables(draft, fact_tables(study)),
+            lambda: write_tables(draft, {"dim_school": school_table(study)}),
+            lambda: write_catalog(study, draft),
+            lambda: write_findings(study, draft),
+        ]
+        profiles, *_ = concurrently(study.spark, steps)
+        write_documents(draft, profiles)
     return draft.publish(years=study.years, form_years=study.years)

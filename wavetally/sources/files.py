@@ -104,6 +104,20 @@ class FileSystem:
         try:
             yield folder
         finally:
-            # The JVM may be gone already, and a folder left behind is no reason to fail a job.
-            with suppress(Py4JError, ConnectionError):
-                self._hadoop.delete(self._path(folder), True)
+            self._remove_own(folder)
+
+    @contextmanager
+    def provisional_folder(self, parent: str, prefix: str) -> Iterator[str]:
+        """Make a new, uniquely named folder and give its name. It is removed again only if the block fails."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self.make_folder(f"{parent}/{name}")
+        try:
+            yield name
+        except BaseException:
+            self._remove_own(f"{parent}/{name}")
+            raise
+
+    def _remove_own(self, folder: str) -> None:
+        # The JVM may be gone already, and a folder left behind is no reason to fail a job.
+        with suppress(Py4JError, ConnectionError):
+            self._hadoop.delete(self._path(folder), True)

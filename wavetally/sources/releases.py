@@ -12,14 +12,15 @@ Only renaming is then left: first all old tables move out, then all new ones mov
 never mixes two releases. If that is cut short, ``current_release`` still finds the whole new release,
 and the next job to publish finishes the moves. One job at a time may publish into a folder.
 
-Nothing is ever deleted. How long the history is kept is for its owner to decide.
+Nothing that was published is ever deleted. How long the history is kept is for its owner to decide.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from copy import copy
 from dataclasses import asdict, dataclass, replace
 from typing import Any, Self
@@ -151,8 +152,23 @@ class Draft(Release):
         self._place = _Place(spark, root)
         self._place.settle()
         self._before = self._place.manifest_in(root) or {"number": 0, "tables": {}}
-        self._name = f"{self._before['number'] + 1:06d}-{uuid.uuid4().hex[:8]}"
-        self._folder = self._place.incoming(self._name)
+        self._number = f"{self._before['number'] + 1:06d}"
+        self._name = f"{self._number}-{uuid.uuid4().hex[:8]}"
+
+    @classmethod
+    @contextmanager
+    def provisional(cls, spark: SparkSession, root: str) -> Iterator[Self]:
+        """A draft that takes back what it wrote if the block fails, so that a retry needs no more disk space.
+
+        Publish it after the block: from then on its files count, even if moving them is cut short.
+        """
+        draft = cls(spark, root)
+        with draft._place.files.provisional_folder(draft._place.history, draft._number) as draft._name:
+            yield draft
+
+    @property
+    def _folder(self) -> str:
+        return self._place.incoming(self._name)
 
     def write(
         self,
