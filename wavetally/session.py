@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from functools import lru_cache
@@ -30,6 +30,9 @@ JOB_DEFAULTS = {
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Each row that reaches a stateful Python function brings its key's whole state, however short the row itself is.
+KEYED_STATE_DEFAULTS = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000"}
+
 # For a few hundred rows, compiling code and re-planning take far longer than the work itself.
 _SMALL_TABLE_SETTINGS = {
     "spark.sql.adaptive.enabled": "false",
@@ -69,9 +72,9 @@ def session_builder(name: str = "wavetally") -> SparkSession.Builder:
     )
 
 
-def apply_job_defaults(spark: SparkSession) -> None:
-    """Give a session those of ``JOB_DEFAULTS`` that it does not set itself."""
-    for name, value in JOB_DEFAULTS.items():
+def apply_job_defaults(spark: SparkSession, defaults: Mapping[str, str] = JOB_DEFAULTS) -> None:
+    """Give a session those of the ``defaults`` that it does not set itself."""
+    for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
 
@@ -97,7 +100,7 @@ def single_use_session(spark: SparkSession, *, merge_partitions: bool = True) ->
 
 def backfill_session(spark: SparkSession) -> SparkSession:
     """A sibling of ``spark`` for streams of a few large batches. Each batch saves the new files of its state store."""
-    return _sibling(spark, frozenset({**spark.conf.getAll, **_BACKFILL_SETTINGS}.items()))
+    return private_session(spark, {**spark.conf.getAll, **_BACKFILL_SETTINGS}.items())
 
 
 def bucket_join_session(spark: SparkSession) -> SparkSession:

@@ -8,7 +8,7 @@ from functools import partial
 from typing import NamedTuple
 from urllib.parse import unquote, urlparse
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from wavetally.frames import derive
@@ -44,8 +44,9 @@ def replay(tables: Mapping[str, Recording], sent_by: str, job: Job, instalments:
     if not all(patterns.values()):
         _replay_copies({name: table.rows for name, table in tables.items()}, sent_by, job, instalments)
         return
+    backfill = backfill_session(next(iter(tables.values())).rows.sparkSession)
     for number in range(instalments):
-        streams = {name: _in_place(table, patterns[name][number]) for name, table in tables.items()}
+        streams = {name: _in_place(backfill, table, patterns[name][number]) for name, table in tables.items()}
         start(job(streams)).awaitTermination()
 
 
@@ -65,9 +66,9 @@ def _growing_patterns(table: Recording, count: int) -> list[str]:
     return []
 
 
-def _in_place(table: Recording, pattern: str) -> DataFrame:
+def _in_place(spark: SparkSession, table: Recording, pattern: str) -> DataFrame:
     # As a ``pathGlobFilter``, the pattern would also take files out of a stopped batch when that is repeated.
-    reader = file_reader(backfill_session(table.rows.sparkSession), table.rows.schema, MAX_BYTES_PER_BATCH)
+    reader = file_reader(spark, table.rows.schema, MAX_BYTES_PER_BATCH)
     return reader.option("basePath", table.location).parquet(pattern)
 
 
@@ -83,15 +84,13 @@ def _replay_copies(tables: Mapping[str, DataFrame], sent_by: str, job: Job, inst
                 # Even an empty table makes one batch, so that the job writes its empty tables.
                 table.write.parquet(f"{scratch}/waiting/{name}/instalment=0")
 
-        streams = {
-            name: read_inbox(backfill_session(spark), f"{scratch}/inbox/{name}", table.schema)
-            for name, table in tables.items()
-        }
+        inbox, backfill = f"{scratch}/inbox", backfill_session(spark)
+        streams = {name: read_inbox(backfill, f"{inbox}/{name}", table.schema) for name, table in tables.items()}
         packing = [partial(pack, *entry) for entry in tables.items()]
         writer, *_ = concurrently(spark, [lambda: job(streams), *packing])
         for number in range(instalments):
             for name in tables:
                 waiting = f"{scratch}/waiting/{name}/instalment={number}"
                 if files.exists(waiting):
-                    files.move(waiting, f"{scratch}/inbox/{name}/{number}")
+                    files.move(waiting, f"{inbox}/{name}/{number}")
             start(writer).awaitTermination()

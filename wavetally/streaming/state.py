@@ -14,6 +14,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 from typing import Any
 
 import numpy as np
@@ -25,11 +26,15 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from wavetally.analysis.workers import ship_code_with_tasks
+from wavetally.session import KEYED_STATE_DEFAULTS, apply_job_defaults
 from wavetally.sources.releases import Release
 from wavetally.streaming.runner import checkpoint_folder
 
 Row = dict[str, Any]
 
+# So many lines are merged at a time before the shuffle, however short the Arrow batches are.
+_LINES_MERGED = 10_000
+
 _ENTRIES = pa.schema({"entry": pa.string(), "lines": pa.string()})
 
 
@@ -52,6 +57,7 @@ class KeyedState:
         Rows of a key are merged before the shuffle too, so a key that is sent very often crowds no task.
         """
         ship_code_with_tasks()
+        apply_job_defaults(stream.sparkSession, KEYED_STATE_DEFAULTS)
         line = F.concat_ws("\t", _as_text(self.row_keys), F.to_json(F.struct(*self.schema.names)))
         lines = stream.select(_as_text(self.entry_keys).alias("entry"), line.alias("lines"))
         entries = lines.mapInArrow(self._merge_batches, "entry string, lines string").groupBy("entry")
@@ -77,9 +83,10 @@ class KeyedState:
         return rows
 
     def _merge_batches(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        lines = (pair for batch in batches for pair in zip(batch["entry"].to_pylist(), batch["lines"].to_pylist()))
+        for neighbours in batched(lines, _LINES_MERGED):
             entries: dict[str, dict[str, str]] = defaultdict(dict)
-            for entry, line in zip(batch["entry"].to_pylist(), batch["lines"].to_pylist()):
+            for entry, line in neighbours:
                 self._absorb(entries[entry], line)
             yield pa.record_batch([list(entries), [_join(rows.items()) for rows in entries.values()]], schema=_ENTRIES)
 
