@@ -23,8 +23,8 @@ JOB_DEFAULTS = {
     # A projection of some 35 questions exceeds the 8,000 bytes per method that the JVM compiles.
     # Under this limit Spark splits such code into small methods instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Microdata has few splits, so a task can write to all of them without sorting its rows first.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Microdata has four splits per wave, so a task can write to all of them without sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # The state of a stream grows with the answers. It lives on disk, and a batch saves only what it changed.
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
