@@ -117,11 +117,23 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
 
 
 def _without_copies(key: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _lengthened(batches):
         codes = batch[key].dictionary_encode(null_encoding="encode").indices.to_numpy()
         yield batch.take(np.unique(codes, return_index=True)[1])
 
 
+def _lengthened(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, with short batches joined until they have ``_LINES_MERGED``."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= _LINES_MERGED:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            held = []
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+
 def _as_text(keys: Sequence[str]) -> Column:
     return F.to_json(F.array(*(F.expr(key).cast("string") for key in keys))) if keys else F.lit("")
 
