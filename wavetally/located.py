@@ -37,6 +37,17 @@ class LocatedForms:
         """The packed forms of at least one item, with the ``SCHOOL_ATTRIBUTES``."""
         return stack(map(self._packed, questionnaires(items)))
 
+    def free(self, asked: Questionnaire) -> None:
+        """Give back the disk space of one raw file's copy. A later use would co-locate that file anew."""
+        file = (asked.respondent, asked.survey_year)
+        with self._locks.setdefault(file, Lock()):
+            if file in self._files:
+                self._registry.free(self._files.pop(file))
+
+    def close(self) -> None:
+        """Give back the disk space of all copies, the registry's included."""
+        self._registry.close()
+
     def _packed(self, asked: Questionnaire) -> DataFrame:
         file = (asked.respondent, asked.survey_year)
         stored = [item for item in self._items_of(asked.respondent) if item.survey_year == asked.survey_year]

@@ -8,6 +8,7 @@ shuffled, and a key that most rows have is no heavier than any other, since it o
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from wavetally.frames import derive, named, unused_name
 from wavetally.session import bucket_join_session
 from wavetally.sources.buckets import Buckets, join_method, most_buckets
-from wavetally.sources.scratch import lasting_scratch_folder
+from wavetally.sources.scratch import scratch_folder, until_exit
 
 # Among so many numbers per bucket, one is all but certain to hash into each.
 _LABELS_TRIED = 32
@@ -30,6 +31,8 @@ class ColocatedLookup:
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
         self._spark = bucket_join_session(table.sparkSession)
         self._keys = list(keys)
+        self._folders: dict[DataFrame, ExitStack] = {}
+        self._parts: dict[DataFrame, tuple[DataFrame, ...]] = {}
         self._by_key = Buckets(keys[0], most_buckets(self._spark))
         self._table = self._store(self._by_key.align(table), self._by_key)
 
@@ -43,12 +46,27 @@ class ColocatedLookup:
         needed = self._by_key.align(stored.select(lane, *self._keys).distinct()).join(in_place, self._keys)
         copies = self._store(lanes.align(needed), lanes)
         longest = copies.groupBy(lane).count().agg(F.max("count")).first()[0] or 0
-        return stored.join(copies.hint(join_method(longest)), [lane, *self._keys], "left").drop(lane)
+        joined = stored.join(copies.hint(join_method(longest)), [lane, *self._keys], "left").drop(lane)
+        self._parts[joined] = (stored, copies)
+        return joined
+
+    def free(self, joined: DataFrame) -> None:
+        """Give back the disk space behind a result of ``join``, which can then no longer be read."""
+        for part in self._parts.pop(joined):
+            self._folders.pop(part).close()
+
+    def close(self) -> None:
+        """Give back the disk space of the table and of all its joins."""
+        while self._folders:
+            self._folders.popitem()[1].close()
 
     def _store(self, rows: DataFrame, buckets: Buckets) -> DataFrame:
-        folder = f"{lasting_scratch_folder(self._spark)}/table"
+        holder = until_exit()
+        folder = f"{holder.enter_context(scratch_folder(self._spark))}/table"
         buckets.save(rows.sparkSession, rows.write.format("parquet"), folder)
-        return buckets.load(self._spark, folder, rows.schema)
+        stored = buckets.load(self._spark, folder, rows.schema)
+        self._folders[stored] = holder
+        return stored
 
 
 def _in_lanes(rows: DataFrame, lanes: Buckets) -> DataFrame:

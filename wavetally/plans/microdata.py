@@ -25,7 +25,7 @@ from wavetally.operators.items import Questionnaire, questionnaires
 from wavetally.operators.micro import microdata
 from wavetally.operators.uploads import answer_lookup, count_matches, match_in_buckets, merge_report
 from wavetally.session import apply_job_defaults, concurrently
-from wavetally.sources.buckets import Buckets, in_buckets
+from wavetally.sources.buckets import Buckets, in_buckets, in_turns
 from wavetally.sources.releases import Draft, Release, current_release
 from wavetally.sources.scratch import pin, scratch_folder
 from wavetally.sources.small import fetch_rows, small_frame
@@ -53,25 +53,33 @@ def read_microdata(release: Release, respondent: str | None = None) -> DataFrame
 
 
 def write_microdata(
-    study: Study, draft: Draft, respondents: Sequence[str] = RESPONDENTS, format: str = "csv"
+    study: Study,
+    draft: Draft,
+    respondents: Sequence[str] = RESPONDENTS,
+    format: str = "csv",
+    on_written: Callable[[Questionnaire], None] = lambda asked: None,
 ) -> list[str]:
     """Clean each raw file that has rows into its own table, and name those.
 
     Forms go to their buckets while they are still whole, so no single cell is shuffled.
+    ``on_written`` is told of each file as soon as its table is complete.
     """
 
-    def write(asked: Questionnaire) -> str | None:
+    def write(asked: Questionnaire, forms: DataFrame, buckets: Buckets) -> str:
+        name = micro_table_name(asked.respondent, asked.survey_year)
+        draft.write(name, microdata(buckets.gather(forms), asked.items), format, buckets=buckets)
+        on_written(asked)
+        return name
+
+    def plan(asked: Questionnaire) -> tuple[int, Callable[[], str]] | None:
         n_forms = study.sources.raw_file(asked.respondent, asked.survey_year).count()
         if not n_forms:
             return None
-        name = micro_table_name(asked.respondent, asked.survey_year)
         buckets = Buckets.for_rows(study.spark, _BUCKETED_BY, n_forms * len(asked.items))
-        forms = buckets.gather(study.located_forms(asked.items))
-        draft.write(name, microdata(forms, asked.items), format, buckets=buckets)
-        return name
+        return buckets.n_rows, partial(write, asked, study.located_forms(asked.items), buckets)
 
     files = questionnaires(study.prepare(respondents, schools=True).items(respondents))
-    return [name for name in concurrently(study.spark, [partial(write, asked) for asked in files]) if name]
+    return in_turns(study.spark, filter(None, concurrently(study.spark, [partial(plan, asked) for asked in files])))
 
 
 def append_microdata(rows: DataFrame, draft: Draft) -> None:
@@ -82,7 +90,7 @@ def append_microdata(rows: DataFrame, draft: Draft) -> None:
 def publish_microdata(study: Study, folder: str, format: str = "csv") -> Release:
     """Publish the microdata alone: as CSV to hand over, or as Parquet to merge uploads into."""
     draft = Draft(study.spark, folder)
-    write_microdata(study, draft, format=format)
+    write_microdata(study, draft, format=format, on_written=study.done_with)
     return draft.publish()
 
 

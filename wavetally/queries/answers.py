@@ -57,5 +57,5 @@ def answers_cleaned(spark: SparkSession, folder: str) -> DataFrame:
 
 def micro_publish(spark: SparkSession, folder: str) -> DataFrame:
     """The microdata of all respondent types, published as CSV tables and read back as one."""
-    study = Study.from_folder(spark, folder)
-    return read_microdata(publish_microdata(study, lasting_scratch_folder(spark)))
+    with Study.from_folder(spark, folder).last_job() as study:
+        return read_microdata(publish_microdata(study, lasting_scratch_folder(spark)))

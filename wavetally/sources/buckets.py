@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import statistics
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from wavetally.frames import named
 from wavetally.functions.sql import is_in, literal
-from wavetally.session import single_use_session
+from wavetally.session import Result, concurrently, single_use_session
 from wavetally.sources.csv_tables import READ_OPTIONS
 from wavetally.sources.files import FileSystem
 from wavetally.sources.small import fetch_rows, in_session
@@ -109,6 +110,24 @@ def most_buckets(spark: SparkSession) -> int:
     return min(int(spark.conf.get(limit)) for limit in limits)
 
 
+def in_turns(spark: SparkSession, writes: Iterable[tuple[int, Callable[[], Result]]]) -> list[Result]:
+    """Run the writes of tables with so many rows each, and return their results in order.
+
+    Small tables are written side by side. A large one fills the cluster alone, so those take turns, the
+    largest first: the disk holds the shuffle of just one, and that of the smallest when it is fullest.
+    """
+    sized = list(writes)
+    by_size = sorted(range(len(sized)), key=lambda at: -sized[at][0])
+    queues = [[at for at in by_size if sized[at][0] > FEW_ROWS], *([at] for at in by_size if sized[at][0] <= FEW_ROWS)]
+
+    def work_off(queue: list[int]) -> dict[int, Result]:
+        return {at: sized[at][1]() for at in queue}
+
+    done = concurrently(spark, [partial(work_off, queue) for queue in queues])
+    results = {at: result for queue in done for at, result in queue.items()}
+    return [results[at] for at in range(len(sized))]
+
+
 def in_buckets(numbers: Collection[int]) -> str:
     """A condition on a saved table that Spark decides by file name, without opening the other files."""
     return is_in(_BUCKET_OF_FILE, numbers)

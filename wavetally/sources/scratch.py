@@ -50,8 +50,13 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
         yield f"{own}/work"
 
 
+def until_exit() -> ExitStack:
+    """A holder of scratch folders, which go when it is closed, and at the latest when the program ends."""
+    holder = ExitStack()
+    atexit.register(holder.close)
+    return holder
+
+
 def lasting_scratch_folder(spark: SparkSession) -> str:
     """A scratch folder that stays until the program ends, for results that are read lazily."""
-    until_exit = ExitStack()
-    atexit.register(until_exit.close)
-    return until_exit.enter_context(scratch_folder(spark))
+    return until_exit().enter_context(scratch_folder(spark))

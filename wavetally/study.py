@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 from functools import cached_property, partial
 from threading import Lock
@@ -51,6 +52,7 @@ class Study:
         self.definitions = Definitions(sources, ignored_rules, overrides)
         self._prepared: set[str] = set()
         self._locating = Lock()
+        self._is_last_job = False
         apply_job_defaults(self.spark)
 
     @classmethod
@@ -196,6 +198,30 @@ class Study:
             located = self._located
         return located.forms(items)
 
+    @contextmanager
+    def last_job(self) -> Iterator[Study]:
+        """A block whose job may free the copies behind ``located_forms`` as it goes. None outlasts the block.
+
+        Frames made of those copies can then no longer be read. A later job co-locates the raw files anew.
+        """
+        self._is_last_job = True
+        try:
+            yield self
+        finally:
+            self._is_last_job = False
+            if located := vars(self).pop("_located", None):
+                located.close()
+
+    @property
+    def frees_forms(self) -> bool:
+        """Whether there are copies behind ``located_forms`` that the running job may free."""
+        return self._is_last_job and "_located" in vars(self)
+
+    def done_with(self, asked: Questionnaire) -> None:
+        """Say that a job has read a file's ``located_forms`` for good. The ``last_job`` then frees their copy."""
+        if self.frees_forms:
+            self._located.free(asked)
+
     def microdata(self, items: Sequence[Item], read: FileReader | None = None) -> DataFrame:
         """The cleaned long microdata, with regions and denominators."""
         return micro.microdata(self.attach_schools(self.forms(items, read)), items)
