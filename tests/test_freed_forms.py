@@ -11,7 +11,9 @@ from tests.support import assert_same_rows
 from wavetally import Study
 from wavetally.operators import joins
 from wavetally.operators.colocation import ColocatedLookup
+from wavetally.plans import delivery as building
 from wavetally.plans.microdata import publish_microdata, read_microdata
+from wavetally.queries._support import scratch_delivery
 from wavetally.sources import buckets
 from wavetally.sources.releases import Draft
 
@@ -78,3 +80,19 @@ def test_microdata_is_written_from_the_largest_table_and_frees_its_forms(study,
     assert sizes == sorted(sizes, reverse=True) and running == [1] * 8
     assert present == list(range(17, 1, -2)) and count_present(copies) == 0
     assert_same_rows(read_microdata(release), read_microdata(published))
+
+
+def test_a_last_build_frees_each_file_of_forms_before_its_next_table(study, published, copies, turns, monkeypatch):
+    present, write = [], building.write_documents
+
+    def recorded(*args):
+        present.append(count_present(copies))
+        return write(*args)
+
+    monkeypatch.setattr(building, "write_documents", recorded)
+    with scratch_delivery(Study(study.sources)) as delivery:
+        # Each raw file was co-located just once, and only the registry's own copy lasted to the end.
+        assert (len(copies), present, count_present(copies)) == (17, [1], 0)
+        assert [left for *_, left in turns] == list(range(17, 1, -2))
+        for name in ("handover_summary", "fact_indicator_wave", "school_conflicts"):
+            assert_same_rows(delivery.read(name), published.read(name))

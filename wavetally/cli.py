@@ -83,7 +83,8 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
 
 def build(spark: SparkSession, args: Namespace) -> None:
     """Publish the whole delivery, in place of an earlier one."""
-    published = delivery.publish_delivery(_study(spark, args), args.delivery, strict=args.strict)
+    with _study(spark, args).last_job() as study:
+        published = delivery.publish_delivery(study, args.delivery, strict=args.strict)
     for name in ("unmapped_questions", "school_conflicts", "table_list"):
         _show(published.read(name))
 

@@ -6,10 +6,13 @@ complete.
 
 from __future__ import annotations
 
+from threading import Event
+
 from wavetally.config import RAW_SOURCES, SCHOOL
 from wavetally.errors import ValidationError
 from wavetally.operators.catalog import unmapped_questions
 from wavetally.operators.checks import require_none
+from wavetally.operators.items import Questionnaire
 from wavetally.operators.rules import topic_notes
 from wavetally.operators.schools import conflict_counts
 from wavetally.plans.documents import profile_tables, write_documents
@@ -75,19 +78,33 @@ def publish_delivery(study: Study, folder: str, *, strict: bool = False) -> Rele
     """Publish the whole delivery, in place of all tables of the one before.
 
     A missing source is always an error. With ``strict``, so is anything that
-    ``require_sound_sources`` finds, before a file is written.
+    ``require_sound_sources`` finds, before a file is written. As a study's ``last_job`` it needs less disk space.
     """
+    summed_up = Event()
+
+    def sum_up(draft: Draft) -> None:
+        steps = [lambda: write_tables(draft, fact_tables(study)), lambda: write_findings(study, draft)]
+        try:
+            concurrently(study.spark, steps)
+        finally:
+            summed_up.set()
+
+    def on_written(asked: Questionnaire) -> None:
+        # Facts and findings read the same forms. Unless the next table waits, their many short jobs queue behind it.
+        if study.frees_forms:
+            summed_up.wait()
+            study.done_with(asked)
+
     study.prepare(RAW_SOURCES, schools=True, captions=True)
     if strict:
         require_sound_sources(study)
     with Draft.provisional(study.spark, folder) as draft:
         steps = [
             # Profiling these at once keeps the cluster busy while the facts take their small last steps.
-            lambda: profile_tables(draft, write_microdata(study, draft)),
-            lambda: write_tables(draft, fact_tables(study)),
+            lambda: profile_tables(draft, write_microdata(study, draft, on_written=on_written)),
+            lambda: sum_up(draft),
             lambda: write_tables(draft, {"dim_school": school_table(study)}),
             lambda: write_catalog(study, draft),
-            lambda: write_findings(study, draft),
         ]
         profiles, *_ = concurrently(study.spark, steps)
         write_documents(draft, profiles)

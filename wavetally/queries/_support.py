@@ -22,7 +22,9 @@ UPLOAD_YEARS = [wave.year for wave in UPLOAD_WAVES]
 def scratch_delivery(study: Study) -> Iterator[Release]:
     """A study's whole delivery, written for the length of a ``with`` block."""
     with scratch_folder(study.spark) as output:
-        yield publish_delivery(study, output)
+        with study.last_job():
+            delivery = publish_delivery(study, output)
+        yield delivery
 
 
 def publish_in_scratch(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Release:
