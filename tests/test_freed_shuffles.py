@@ -6,6 +6,7 @@ import time
 from contextlib import contextmanager
 
 from tests.test_disk_use import shuffle_files
+from wavetally.plans import delivery as building
 
 
 @contextmanager
@@ -24,3 +25,14 @@ def test_a_stored_tally_keeps_only_its_counts(spark, study):
     with no_shuffle_left(spark):
         tally = study.stored_tally(items)
     assert tally.whole.groupBy().sum("n").first()[0] == study.microdata(items).count()
+
+
+def test_a_build_frees_what_it_shuffled_by_school(spark, study, tmp_path, monkeypatch):
+    tables = {}
+    monkeypatch.setattr(building, "write_tables", lambda _draft, some, *_: tables.update(some))
+    for step in ("write_microdata", "fact_tables", "write_documents"):
+        monkeypatch.setattr(building, step, lambda *_, **__: {})
+    building.publish_delivery(study, str(tmp_path / "delivery"))
+    with no_shuffle_left(spark):
+        for name in ("dim_school", "school_conflicts"):
+            tables[name].write.parquet(str(tmp_path / name))

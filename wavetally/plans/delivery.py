@@ -20,6 +20,7 @@ from wavetally.plans.microdata import write_microdata
 from wavetally.plans.star import catalog_tables, fact_tables, school_table, write_tables
 from wavetally.session import concurrently
 from wavetally.sources.releases import Draft, Release
+from wavetally.sources.small import single_use
 from wavetally.study import Study
 
 
@@ -61,7 +62,7 @@ def write_findings(study: Study, draft: Draft) -> None:
     school_forms = study.located_forms(items) if items else study.school_forms(items)
     findings = {
         "unmapped_questions": unmapped_questions(definitions.links, definitions.taxonomy),
-        "school_conflicts": conflict_counts(school_forms),
+        "school_conflicts": single_use(conflict_counts(school_forms)),
     }
     write_tables(draft, findings)
 
@@ -103,7 +104,7 @@ def publish_delivery(study: Study, folder: str, *, strict: bool = False) -> Rele
             # Profiling these at once keeps the cluster busy while the facts take their small last steps.
             lambda: profile_tables(draft, write_microdata(study, draft, on_written=on_written)),
             lambda: sum_up(draft),
-            lambda: write_tables(draft, {"dim_school": school_table(study)}),
+            lambda: write_tables(draft, {"dim_school": single_use(school_table(study))}),
             lambda: write_catalog(study, draft),
         ]
         profiles, *_ = concurrently(study.spark, steps)
