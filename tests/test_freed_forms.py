@@ -5,6 +5,7 @@ from __future__ import annotations
 import time
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_same_rows
@@ -96,3 +97,10 @@ def test_a_last_build_frees_each_file_of_forms_before_its_next_table(study, publ
         assert [left for *_, left in turns] == list(range(17, 1, -2))
         for name in ("handover_summary", "fact_indicator_wave", "school_conflicts"):
             assert_same_rows(delivery.read(name), published.read(name))
+
+
+def test_colocated_copies_are_packed_tightly(spark, copies):
+    table = spark.range(100).selectExpr("id AS school", "-id AS found")
+    joined = ColocatedLookup(table, ["school"]).join(spark.range(500).selectExpr("id % 125 AS school"))
+    assert joined.where("found IS NOT NULL").count() == 400
+    assert [pq.read_metadata(files[0]).row_group(0).column(0).compression for files in copies] == ["ZSTD"] * 3

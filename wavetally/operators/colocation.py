@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wavetally.frames import derive, named, unused_name
 from wavetally.session import bucket_join_session
 from wavetally.sources.buckets import Buckets, join_method, most_buckets
-from wavetally.sources.scratch import scratch_folder, until_exit
+from wavetally.sources.scratch import TIGHT_PARQUET, scratch_folder, until_exit
 
 # Among so many numbers per bucket, one is all but certain to hash into each.
 _LABELS_TRIED = 32
@@ -63,7 +63,8 @@ class ColocatedLookup:
     def _store(self, rows: DataFrame, buckets: Buckets) -> DataFrame:
         holder = until_exit()
         folder = f"{holder.enter_context(scratch_folder(self._spark))}/table"
-        buckets.save(rows.sparkSession, rows.write.format("parquet"), folder)
+        once = buckets.for_writing(rows)
+        buckets.save(once.sparkSession, once.write.format("parquet").options(**TIGHT_PARQUET), folder)
         stored = buckets.load(self._spark, folder, rows.schema)
         self._folders[stored] = holder
         return stored

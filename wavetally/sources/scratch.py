@@ -15,6 +15,9 @@ from wavetally.sources.files import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The writer options of large intermediate tables. Spark's default codec leaves their long ids much larger.
+TIGHT_PARQUET = {"compression": "zstd"}
+
 
 @cache
 def _local_folder() -> tempfile.TemporaryDirectory[str]:
