@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import time
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from tests.test_disk_use import shuffle_files
 from wavetally.plans import delivery as building
+from wavetally.plans import microdata
+from wavetally.queries._support import uploaded_answers
 
 
 @contextmanager
@@ -36,3 +38,17 @@ def test_a_build_frees_what_it_shuffled_by_school(spark, study, tmp_path, monkey
     with no_shuffle_left(spark):
         for name in ("dim_school", "school_conflicts"):
             tables[name].write.parquet(str(tmp_path / name))
+
+
+def test_uploaded_answers_are_not_kept_twice_while_they_are_published(spark, study, monkeypatch):
+    answers, fetch_rows = uploaded_answers(study), microdata.fetch_rows
+    with ExitStack() as storing:
+
+        def fetch_once_stored(*args):
+            storing.close()
+            return fetch_rows(*args)
+
+        monkeypatch.setattr(microdata, "fetch_rows", fetch_once_stored)
+        storing.enter_context(no_shuffle_left(spark))
+        with microdata.split_answers(answers) as uploaded:
+            assert uploaded.rows.count() == answers.count() > 0
