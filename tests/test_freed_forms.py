@@ -9,11 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_same_rows
+from tests.test_buckets import answers
 from wavetally import Study
+from wavetally.frames import derive
 from wavetally.operators import joins
 from wavetally.operators.colocation import ColocatedLookup
 from wavetally.plans import delivery as building
-from wavetally.plans.microdata import publish_microdata, read_microdata
+from wavetally.plans.microdata import merge_uploads, publish_answers, publish_microdata, read_microdata
 from wavetally.queries._support import scratch_delivery
 from wavetally.sources import buckets
 from wavetally.sources.releases import Draft
@@ -104,3 +106,11 @@ def test_colocated_copies_are_packed_tightly(spark, copies):
     joined = ColocatedLookup(table, ["school"]).join(spark.range(500).selectExpr("id % 125 AS school"))
     assert joined.where("found IS NOT NULL").count() == 400
     assert [pq.read_metadata(files[0]).row_group(0).column(0).compression for files in copies] == ["ZSTD"] * 3
+
+
+def test_large_tables_are_published_and_merged_in_turns(spark, turns, tmp_path):
+    stored = derive(answers(spark, 90, "id", value=1), survey_year="if(respondent_id < 30, 2021, 2025)")
+    publish_answers(stored, str(tmp_path))
+    report = merge_uploads(derive(stored.where("respondent_id % 10 = 0"), value="2D"), str(tmp_path))
+    assert [turn[:2] for turn in turns] == [(60, 1), (30, 1), (66, 1), (33, 1)]
+    assert tuple(report.groupBy().sum("n_updated", "n_kept").first()) == (9, 81)

@@ -27,8 +27,8 @@ from wavetally.operators.uploads import answer_lookup, count_matches, match_in_b
 from wavetally.session import apply_job_defaults, concurrently
 from wavetally.sources.buckets import Buckets, in_buckets, in_turns
 from wavetally.sources.releases import Draft, Release, current_release
-from wavetally.sources.scratch import TIGHT_PARQUET, pin, scratch_folder
-from wavetally.sources.small import fetch_rows, single_use, small_frame
+from wavetally.sources.scratch import TIGHT_PARQUET, scratch_folder
+from wavetally.sources.small import fetch_rows, pin_only, single_use, small_frame
 from wavetally.study import Study
 
 _PREFIX = "micro_"
@@ -187,10 +187,13 @@ def write_merged(answers: DataFrame, earlier: Release, draft: Draft) -> DataFram
         draft.write(name, merged, format, buckets=after)
         return match("left_semi")
 
+    def size(name: str, split: Split) -> int:
+        return split.n_rows + (earlier.expected_rows(name) if name in earlier else 0)
+
     with split_answers(answers) as uploaded:
-        replaced = concurrently(spark, [partial(merge, *split) for split in uploaded.splits.items()])
+        replaced = in_turns(spark, [(size(*split), partial(merge, *split)) for split in uploaded.splits.items()])
         matches = count_matches(stack([no_rows, *replaced]), uploaded.rows)
-        return pin(merge_report(matches, read_microdata(draft)))
+        return pin_only(merge_report(matches, read_microdata(draft)))
 
 
 def merge_uploads(answers: DataFrame, folder: str) -> DataFrame:
