@@ -7,7 +7,7 @@ from contextlib import ExitStack, contextmanager
 
 from tests.test_disk_use import shuffle_files
 from wavetally.plans import delivery as building
-from wavetally.plans import microdata
+from wavetally.plans import microdata, verification
 from wavetally.queries._support import uploaded_answers
 
 
@@ -52,3 +52,9 @@ def test_uploaded_answers_are_not_kept_twice_while_they_are_published(spark, stu
         storing.enter_context(no_shuffle_left(spark))
         with microdata.split_answers(answers) as uploaded:
             assert uploaded.rows.count() == answers.count() > 0
+
+
+def test_a_verification_keeps_only_its_outcome(spark, published):
+    with no_shuffle_left(spark):
+        outcome = verification.verify_delivery(published)
+    assert outcome.facts.sparkSession is spark and outcome.facts.where("passed").count() == 5
