@@ -6,8 +6,8 @@ import time
 from contextlib import ExitStack, contextmanager
 
 from tests.test_disk_use import shuffle_files
+from wavetally.plans import audit, microdata, verification
 from wavetally.plans import delivery as building
-from wavetally.plans import microdata, verification
 from wavetally.queries._support import uploaded_answers
 
 
@@ -58,3 +58,21 @@ def test_a_verification_keeps_only_its_outcome(spark, published):
     with no_shuffle_left(spark):
         outcome = verification.verify_delivery(published)
     assert outcome.facts.sparkSession is spark and outcome.facts.where("passed").count() == 5
+
+
+def test_the_source_audit_frees_the_school_cells_before_it_compares_them(spark, study, published, monkeypatch):
+    concurrently = audit.concurrently
+    with ExitStack() as merging:
+        school_values = audit.school_values
+
+        def merge(*args):
+            merging.enter_context(no_shuffle_left(spark))
+            return school_values(*args)
+
+        def compare_once_merged(*args):
+            merging.close()
+            return concurrently(*args)
+
+        monkeypatch.setattr(audit, "school_values", merge)
+        monkeypatch.setattr(audit, "concurrently", compare_once_merged)
+        assert audit.audit_delivery(study, published).where("NOT passed").isEmpty()
