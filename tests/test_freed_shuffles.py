@@ -6,7 +6,7 @@ import time
 from contextlib import ExitStack, contextmanager
 
 from tests.test_disk_use import shuffle_files
-from wavetally.plans import audit, microdata, verification
+from wavetally.plans import audit, denominators, microdata, verification
 from wavetally.plans import delivery as building
 from wavetally.queries._support import uploaded_answers
 
@@ -76,3 +76,9 @@ def test_the_source_audit_frees_the_school_cells_before_it_compares_them(spark,
         monkeypatch.setattr(audit, "school_values", merge)
         monkeypatch.setattr(audit, "concurrently", compare_once_merged)
         assert audit.audit_delivery(study, published).where("NOT passed").isEmpty()
+
+
+def test_the_denominator_audit_keeps_only_its_outcome(spark, study, published):
+    with no_shuffle_left(spark):
+        audited = denominators.audit_denominators(study, published)
+    assert audited.where("passed").count() == audited.count() > 0
